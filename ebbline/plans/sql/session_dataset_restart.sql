@@ -1,0 +1,8 @@
+-- The first run stops after the first seven of the fourteen months.
+SELECT month, count(user_id) AS sessions, count(DISTINCT user_id) AS users,
+       coalesce(sum(page_views), 0)::BIGINT AS page_views, coalesce(sum(points), 0) AS points,
+       count(*) FILTER (churned = 1) AS churned_sessions,
+       if(month < DATE '2020-08-01', 1, 2) AS written_by_run
+FROM history_months LEFT JOIN session_dataset USING (month)
+WHERE month < DATE '2021-03-01'
+GROUP BY month
