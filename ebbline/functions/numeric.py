@@ -8,7 +8,7 @@ def round_half_even(value: Column, decimals: int) -> Column:
     """Scale by a power of ten, take the nearest integer with halves to even, and scale back.
 
     This is how NumPy does it, so figures agree with what analysts compute in pandas. Spark's
-    ``round`` and ``bround`` work on decimal digits instead and differ now and then.
+    own rounding functions work on decimal digits instead and differ now and then.
     """
     scale = 10.0**decimals
     return F.rint(value * scale) / scale

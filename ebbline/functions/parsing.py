@@ -1,35 +1,61 @@
 """Strict readers for the text that the source systems write.
 
 Spark's casts forgive padding, signs and short fields, which would let damaged values through.
-Each format therefore has a pattern that says whether text is well formed, and a conversion that
-never throws. Filters use only the pattern, and conversions run only for the columns a job reads.
-Neither depends on the session's time zone or ANSI mode.
+Each format therefore has a pattern that says whether text is well formed, and a conversion that is
+right for well-formed text and never throws on any other. Filters need only the first, and the
+second runs only for the columns that a job reads. Neither depends on the session's time zone or
+ANSI mode.
+
+Parsing is the largest cost per row in most jobs. Runs of digits are therefore read as one number
+and taken apart by arithmetic, which is several times faster than a date formatter.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SECONDS_PER_DAY = 86_400
-
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class TextFormat:
-    """One way of writing a typed value as text."""
+    """One way of writing a typed value as text. Methods take a column name or a SQL expression.
+
+    ``conversion`` and ``shortcut`` are SQL with ``{text}`` in the place of the input. The shortcut
+    is a cheap test that most well-formed text passes and no other does, so that the pattern is
+    seldom needed.
+    """
 
     pattern: str
-    convert: Callable[[Column], Column]
+    conversion: str
+    shortcut: str = "false"
+
+    def matches(self, text: str) -> Column:
+        """Whether the whole text is well formed."""
+        return F.expr(self.shortcut.format(text=text)) | F.expr(text).rlike(self._anchored)
 
-    def matches(self, text: Column) -> Column:
-        """Whether the whole text is well formed; null for null."""
-        return text.rlike(rf"\A(?:{self.pattern})\z")
+    def convert(self, text: str) -> Column:
+        """The typed value of text that is known to be well formed."""
+        return F.expr(self.conversion.format(text=text))
 
-    def parse(self, text: Column) -> Column:
+    def parse(self, text: str) -> Column:
         """The typed value, or null where the text is not well formed."""
         return F.when(self.matches(text), self.convert(text))
 
+    @property
+    def _anchored(self) -> str:
+        return rf"\A(?:{self.pattern})\z"
+
+
+@dataclass(frozen=True, kw_only=True)
+class TimeFormat(TextFormat):
+    """A format of UTC times, which can also give just the date."""
+
+    day_conversion: str
+
+    def day(self, text: str) -> Column:
+        """The date of a time that is known to be well formed."""
+        return F.expr(self.day_conversion.format(text=text))
+
 
 def _day_pattern(sep: str) -> str:
     """Year, month and day of a date that exists in the Gregorian calendar."""
@@ -45,49 +71,70 @@ def _clock_pattern(sep: str) -> str:
     return rf"(?:[01]\d|2[0-3]){sep}[0-5]\d{sep}[0-5]\d"
 
 
-def compact_day(text: Column) -> Column:
-    """The date in the first eight characters, ``yyyyMMdd``."""
-    year, month, day = text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)
-    return F.concat_ws("-", year, month, day).try_cast("date")
+def _digits(length: int, start: int, width: int = 2) -> str:
+    """SQL for the number at a 0-based offset within a run of ``length`` digits."""
+    below = 10 ** (length - start - width)
+    return f"int(try_cast({{text}} AS bigint) div {below} % {10**width})"
+
 
+def _leading_date(length: int) -> str:
+    """SQL for the date that a run of digits starts with. Any month or day gives some date."""
+    year, month, day = _digits(length, 0, 4), _digits(length, 4), _digits(length, 6)
+    return f"date_add(make_date({year}, pmod({month} - 1, 12) + 1, 1), {day} - 1)"
 
-def dashed_day(text: Column) -> Column:
-    """The date in the first ten characters, ``yyyy-MM-dd``."""
-    return text.substr(1, 10).try_cast("date")
 
+def _starts_with_plain_date(length: int) -> str:
+    """SQL for a run of digits whose date is in every month of every year.
 
-def _utc_time(day: Column, text: Column, clock_positions: tuple[int, int, int]) -> Column:
-    hour, minute, second = (text.substr(at, 2).try_cast("int") for at in clock_positions)
-    midnight = F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY
-    return F.timestamp_seconds(midnight + hour * 3600 + minute * 60 + second)
+    A four-digit year leaves no room for a sign or padding, so all of the text must be digits.
+    """
+    year, month, day = _digits(length, 0, 4), _digits(length, 4), _digits(length, 6)
+    return (
+        f"octet_length({{text}}) = {length} AND {year} >= 1000"
+        f" AND pmod({month} - 1, 100) < 12 AND pmod({day} - 1, 100) < 28"
+    )
 
 
+_HOUR, _MINUTE, _SECOND = (_digits(17, start) for start in (8, 10, 12))
+
 # yyyyMMdd
-COMPACT_DATE = TextFormat(_day_pattern(""), compact_day)
+COMPACT_DATE = TextFormat(
+    pattern=_day_pattern(""), conversion=_leading_date(8), shortcut=_starts_with_plain_date(8)
+)
 
 # yyyyMMddHHmmss and three more digits, which are discarded
-COMPACT_TIME = TextFormat(
-    _day_pattern("") + _clock_pattern("") + r"\d{3}",
-    lambda text: _utc_time(compact_day(text), text, (9, 11, 13)),
+COMPACT_TIME = TimeFormat(
+    pattern=_day_pattern("") + _clock_pattern("") + r"\d{3}",
+    shortcut=(
+        f"{_starts_with_plain_date(17)} AND {_HOUR} < 24 AND {_MINUTE} < 60 AND {_SECOND} < 60"
+    ),
+    day_conversion=_leading_date(17),
+    conversion=(
+        f"timestamp_seconds(unix_date({_leading_date(17)}) * 86400L"
+        f" + {_HOUR} * 3600 + {_MINUTE} * 60 + {_SECOND})"
+    ),
 )
 
 # yyyy-MM-dd HH:mm:ss
-DASHED_TIME = TextFormat(
-    _day_pattern("-") + " " + _clock_pattern(":"),
-    lambda text: _utc_time(dashed_day(text), text, (12, 15, 18)),
+DASHED_TIME = TimeFormat(
+    pattern=_day_pattern("-") + " " + _clock_pattern(":"),
+    day_conversion="try_cast({text} AS date)",
+    conversion="try_cast({text} || 'Z' AS timestamp_ltz)",
 )
 
 # yyyy-MM, read as the first day of the month
-DASHED_MONTH = TextFormat(r"(?!0000)\d{4}-(?:0[1-9]|1[0-2])", lambda text: text.try_cast("date"))
+DASHED_MONTH = TextFormat(
+    pattern=r"(?!0000)\d{4}-(?:0[1-9]|1[0-2])", conversion="try_cast({text} AS date)"
+)
 
-# An integer, perhaps with the ".0" it gains by passing through a floating-point column
+# An integer, perhaps with the ".0" that it gains by passing through a floating-point column
 WHOLE_NUMBER = TextFormat(
-    r"-?\d{1,18}(?:\.0)?", lambda text: F.substring_index(text, ".", 1).try_cast("bigint")
+    pattern=r"-?\d{1,18}(?:\.0)?", conversion="try_cast(substring_index({text}, '.', 1) AS bigint)"
 )
 
-DECIMAL_NUMBER = TextFormat(r"-?\d+(?:\.\d+)?", lambda text: text.try_cast("double"))
+DECIMAL_NUMBER = TextFormat(pattern=r"-?\d+(?:\.\d+)?", conversion="try_cast({text} AS double)")
 
-AGE_IN_YEARS = TextFormat(r"\d{1,3}", lambda text: text.try_cast("int"))
+AGE_IN_YEARS = TextFormat(pattern=r"\d{1,3}", conversion="try_cast({text} AS int)")
 
 
 def null_sentinels(text: Column, *sentinels: str) -> Column:

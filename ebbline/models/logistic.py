@@ -34,7 +34,7 @@ class LogisticModel:
         tolerance: float = 1e-6,
         copies: str | None = None,
     ) -> Self:
-        """Minimise the mean log loss of ``churned`` plus half the penalty times the squared weights.
+        """Minimise the mean log loss of churn plus half the penalty times the squared weights.
 
         Features are penalised on the scale that they come in. The column ``copies`` says how many
         samples a row stands for. Unless both classes occur there is nothing to learn, and the

@@ -91,7 +91,7 @@ def top_categories(comparison: DataFrame, top: int = TOP_CATEGORIES) -> DataFram
 
 
 def class_contrasts(comparison: DataFrame, reach: DataFrame, scale: str = "z_score") -> DataFrame:
-    """The two classes side by side per metric and menu.
+    """The two classes side by side per metric and menu, with their signed difference.
 
     The churned class is much smaller, so reach is compared after normalising it within each
     class; ``scale`` is ``z_score`` or ``min_max``.
@@ -107,16 +107,18 @@ def class_contrasts(comparison: DataFrame, reach: DataFrame, scale: str = "z_sco
             F.max(F.when(churned == 0, value)).alias("retained_value"),
             F.max(F.when(churned == 1, value)).alias("churned_value"),
         )
+        .withColumn("retained_lead", F.col("retained_value") - F.col("churned_value"))
     )
 
 
 def rank_contrasts(contrasts: DataFrame) -> DataFrame:
     """Rank the menus on which one class leads the other, by the size of its lead."""
-    lead = F.col("retained_value") - F.col("churned_value")
+    lead = F.col("retained_lead")
     ranking = Window.partitionBy("period", "metric", "leader").orderBy(F.desc("difference"), "cat1")
     return (
         contrasts.withColumn("leader", F.when(lead > 0, "retained").otherwise("churned"))
         .withColumn("difference", round_half_even(F.abs(lead), 6))
         .where(F.col("difference") > 0)
         .withColumn("rank_no", F.row_number().over(ranking))
+        .drop("retained_lead")
     )

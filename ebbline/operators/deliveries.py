@@ -31,7 +31,7 @@ LINE_COLUMNS = ("file_name", "line_no", "line_text")
 # How the names of each kind of file begin. The rest is the month and a serial number.
 _FILE_PREFIXES = {"applog": "applog", "member": "mbr", "mission": "goal_misn"}
 _FILE_NAME = (
-    rf"\A({'|'.join(_FILE_PREFIXES.values())})_((?!0000)\d{{4}}(?:0[1-9]|1[0-2]))_\d+\.csv\z"
+    rf"\A({'|'.join(_FILE_PREFIXES.values())})_(?!0000)\d{{4}}(?:0[1-9]|1[0-2])_\d+\.csv\z"
 )
 
 _MEMBER_HEADERS = ("party_id", "mbr_scrb_dt", "fee_yn", "fcip_yn", "ip_insr_cd", "lst_vst_dt")
@@ -39,7 +39,7 @@ _MEMBER_HEADERS = ("party_id", "mbr_scrb_dt", "fee_yn", "fcip_yn", "ip_insr_cd",
 
 def _of_known_files(rows: DataFrame) -> DataFrame:
     """The rows whose file is named as a delivery, with its ``prefix`` and ``file_month``."""
-    first_day = F.concat(F.regexp_extract("file_name", _FILE_NAME, 2), F.lit("01"))
+    first_day = "split_part(file_name, '_', -2) || '01'"
     return rows.where(F.col("file_name").rlike(_FILE_NAME)).withColumns(
         {
             "prefix": F.regexp_extract("file_name", _FILE_NAME, 1),
@@ -57,8 +57,9 @@ def _holds_data() -> Column:
     return (F.col("line_no") != 1) & (F.col("line_text") != "")
 
 
-def _none_missing(fields: Iterable[Column], *more_marks: str) -> Column:
-    return ~F.arrays_overlap(F.array(*fields), text_array([*MISSING_CSV_FIELDS, *more_marks]))
+def _none_missing(fields: Iterable[str], *more_marks: str) -> Column:
+    marks = text_array([*MISSING_CSV_FIELDS, *more_marks])
+    return ~F.arrays_overlap(F.array(*map(F.expr, fields)), marks)
 
 
 def _judge(lines: DataFrame, rules: Rules, values: Mapping[str, Column]) -> DataFrame:
@@ -70,7 +71,7 @@ def _judge(lines: DataFrame, rules: Rules, values: Mapping[str, Column]) -> Data
 
 def parse_applog_lines(lines: DataFrame) -> DataFrame:
     """The lines of page-view files, whose fields are known by position."""
-    fields = [F.get("fields", index) for index in range(len(APPLOG_FIELDS))]
+    fields = [f"get(fields, {index})" for index in range(len(APPLOG_FIELDS))]
     user, time, page, dwell, session = fields[:5]
     rules = {
         "bad_shape": F.size("fields") == len(fields),
@@ -82,16 +83,16 @@ def parse_applog_lines(lines: DataFrame) -> DataFrame:
     values = {
         "user_id": WHOLE_NUMBER.convert(user),
         "visit_ts": COMPACT_TIME.convert(time),
-        "page_code": page,
+        "page_code": F.expr(page),
         "dwell": WHOLE_NUMBER.convert(dwell),
-        "session_id": session,
+        "session_id": F.expr(session),
     }
     return _judge(_lines_of(lines, "applog"), rules, values)
 
 
 def parse_mission_lines(lines: DataFrame) -> DataFrame:
     """The lines of points files, whose fields are known by position. The device may be missing."""
-    fields = [F.get("fields", index) for index in range(len(MISSION_FIELDS))]
+    fields = [f"get(fields, {index})" for index in range(len(MISSION_FIELDS))]
     user, applied, effective, points, device = fields
     rules = {
         "bad_shape": F.size("fields") == len(fields),
@@ -106,7 +107,7 @@ def parse_mission_lines(lines: DataFrame) -> DataFrame:
         "applied_date": COMPACT_DATE.convert(applied),
         "effective_date": COMPACT_DATE.convert(effective),
         "points": DECIMAL_NUMBER.convert(points),
-        "device": null_sentinels(device, *MISSING_CSV_FIELDS, MISSING_TEXT),
+        "device": null_sentinels(F.expr(device), *MISSING_CSV_FIELDS, MISSING_TEXT),
     }
     return _judge(_lines_of(lines, "mission"), rules, values)
 
@@ -124,7 +125,7 @@ def parse_member_lines(lines: DataFrame) -> DataFrame:
     """The lines of member files, whose fields are found by name in each file's own header."""
     member_lines = _lines_of(lines, "member")
     headers = _usable_member_headers(member_lines)
-    fields = [F.get("fields", F.col("places")[index]) for index in range(len(_MEMBER_HEADERS))]
+    fields = [f"get(fields, places[{index}])" for index in range(len(_MEMBER_HEADERS))]
     user, signup, fee, insurance, legacy_plan, last_login = fields
     rules = {
         "bad_shape": F.size("fields") == F.col("width"),
@@ -132,14 +133,14 @@ def parse_member_lines(lines: DataFrame) -> DataFrame:
         "bad_value": WHOLE_NUMBER.matches(user)
         & COMPACT_DATE.matches(signup)
         & COMPACT_DATE.matches(last_login),
-        "no_signup": signup != MISSING_DATE,
+        "no_signup": F.expr(signup) != MISSING_DATE,
     }
     values = {
         "user_id": WHOLE_NUMBER.convert(user),
         "signup_date": COMPACT_DATE.convert(signup),
-        "fee_unpaid": fee,
-        "paid_insurance": insurance,
-        "paid_legacy": legacy_plan,
+        "fee_unpaid": F.expr(fee),
+        "paid_insurance": F.expr(insurance),
+        "paid_legacy": F.expr(legacy_plan),
         "last_login_date": COMPACT_DATE.convert(last_login),
     }
     return _judge(lookup(member_lines, headers, ["file_name"], spread_by="line_id"), rules, values)

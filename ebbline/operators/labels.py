@@ -18,7 +18,7 @@ def stored_labels(raw: DataFrame) -> DataFrame:
     """An exported label file as ``user_id``, ``month`` and ``churned``."""
     return raw.select(
         F.col("party_id").alias("user_id"),
-        DASHED_MONTH.convert(F.col("label_month")).alias("month"),
+        DASHED_MONTH.convert("label_month").alias("month"),
         F.col("churn_class").alias("churned"),
     )
 
@@ -49,7 +49,7 @@ def next_month_churn(user_months: DataFrame, months: MonthRange) -> DataFrame:
 
 
 def with_reward_status(rows: DataFrame) -> DataFrame:
-    """Add ``reward_expiry`` and ``reward_status`` to rows with a ``month`` and a ``signup_date``."""
+    """Add ``reward_expiry`` and ``reward_status`` to rows with ``month`` and ``signup_date``."""
     with_expiry = rows.withColumn("reward_expiry", reward_expiry(F.col("signup_date")))
     status = reward_status(F.col("month"), F.col("reward_expiry"))
     return with_expiry.withColumn("reward_status", status)

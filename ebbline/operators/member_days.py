@@ -33,19 +33,26 @@ _NEEDED_COLUMNS = (
 
 def member_day_rules() -> Rules:
     """What a member row must meet to describe the member's state on its day."""
-    health_age = F.col("vtlt_age")
     return {
         "complete": is_complete(_NEEDED_COLUMNS),
-        "valid_day": COMPACT_DATE.matches(F.col("dt")),
-        "valid_signup": COMPACT_DATE.matches(F.col("mbr_scrb_dt")),
-        "valid_check_date": COMPACT_DATE.matches(F.col("vtlt_age_eff_dt")),
-        "valid_health_age": (health_age == MISSING_HEALTH_AGE) | AGE_IN_YEARS.matches(health_age),
+        "valid_day": COMPACT_DATE.matches("dt"),
+        "valid_signup": COMPACT_DATE.matches("mbr_scrb_dt"),
+        "valid_check": _is_unknown("vtlt_age_eff_dt") | COMPACT_DATE.matches("vtlt_age_eff_dt"),
+        "valid_health_age": _lacks_health_age() | AGE_IN_YEARS.matches("vtlt_age"),
         "known_tier": F.col("cur_mbrsh_rwrd_st_cd").isin(*TIER_RANKS),
     }
 
 
+def _lacks_health_age() -> Column:
+    return F.col("vtlt_age") == MISSING_HEALTH_AGE
+
+
+def _is_unknown(column: str) -> Column:
+    return F.col(column) == MISSING_DATE
+
+
 def _known_date(column: str) -> Column:
-    return F.when(F.col(column) != MISSING_DATE, COMPACT_DATE.convert(F.col(column)))
+    return F.when(~_is_unknown(column), COMPACT_DATE.convert(column))
 
 
 def valid_member_rows(raw: DataFrame) -> DataFrame:
@@ -53,16 +60,13 @@ def valid_member_rows(raw: DataFrame) -> DataFrame:
 
     A member without enough data for a health age gets 0, so their age gap is minus their age.
     """
-    health_text = F.col("vtlt_age")
-    health_age = F.when(health_text == MISSING_HEALTH_AGE, 0).otherwise(
-        AGE_IN_YEARS.convert(health_text)
-    )
+    health_age = F.when(_lacks_health_age(), 0).otherwise(AGE_IN_YEARS.convert("vtlt_age"))
     goal_rate = F.try_divide("cur_mbrsh_pd_goal_achv_cnt", "cur_mbrsh_pd_goal_alct_cnt")
     ranks = F.map_from_arrays(F.lit(list(TIER_RANKS)), F.lit(list(TIER_RANKS.values())))
     return passing(raw, member_day_rules()).select(
         "row_seq",
         F.col("party_id").alias("user_id"),
-        COMPACT_DATE.convert(F.col("dt")).alias("dt"),
+        COMPACT_DATE.convert("dt").alias("dt"),
         _known_date("mbr_scrb_dt").alias("signup_date"),
         _known_date("vtlt_age_eff_dt").alias("check_date"),
         F.col("gender_cd").alias("gender"),

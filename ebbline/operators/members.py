@@ -13,12 +13,11 @@ from ebbline.settings import MISSING_DATE
 
 def snapshot_rules() -> Rules:
     """What a member row must meet to say who is a member and whether they pay."""
-    signup, last_login = F.col("mbr_scrb_dt"), F.col("lst_vst_dt")
     needed = ["party_id", "mbr_scrb_dt", "fee_yn", "fcip_yn", "ip_insr_cd", "lst_vst_dt"]
     return {
         "complete": is_complete(needed),
-        "valid_dates": COMPACT_DATE.matches(signup) & COMPACT_DATE.matches(last_login),
-        "known_signup": signup != MISSING_DATE,
+        "valid_dates": COMPACT_DATE.matches("mbr_scrb_dt") & COMPACT_DATE.matches("lst_vst_dt"),
+        "known_signup": F.col("mbr_scrb_dt") != MISSING_DATE,
     }
 
 
@@ -32,8 +31,8 @@ def monthly_snapshots(raw: DataFrame) -> DataFrame:
         F.col("party_id").alias("user_id"),
         "file_month",
         "row_seq",
-        COMPACT_DATE.convert(F.col("mbr_scrb_dt")).alias("signup_date"),
-        COMPACT_DATE.convert(F.col("lst_vst_dt")).alias("last_login_date"),
+        COMPACT_DATE.convert("mbr_scrb_dt").alias("signup_date"),
+        COMPACT_DATE.convert("lst_vst_dt").alias("last_login_date"),
         F.col("fee_yn").alias("fee_unpaid"),
         F.when(insured, "Y").otherwise("N").alias("paid"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.months import month_of, months_apart
+from ebbline.functions.months import month_of
 from ebbline.functions.parsing import COMPACT_DATE, DECIMAL_NUMBER, null_sentinels
 from ebbline.operators.skew import slice_count
 from ebbline.operators.validation import Rules, is_complete, one_row_per, passing, rejected
@@ -15,27 +15,25 @@ _REPEAT_CHUNK = 10_000
 
 def mission_rules() -> Rules:
     """What a raw points row must meet to be a valid event."""
-    applied, effective = F.col("p_event_apl_dte"), F.col("points_effective_dte")
+    applied, effective = "p_event_apl_dte", "points_effective_dte"
     return {
-        "complete": is_complete(
-            ["party_id", "p_event_apl_dte", "points_effective_dte", "points_value"]
-        ),
+        "complete": is_complete(["party_id", applied, effective, "points_value"]),
         "valid_dates": COMPACT_DATE.matches(applied) & COMPACT_DATE.matches(effective),
-        "valid_points": DECIMAL_NUMBER.matches(F.col("points_value")),
+        "valid_points": DECIMAL_NUMBER.matches("points_value"),
     }
 
 
 def valid_missions(raw: DataFrame) -> DataFrame:
-    """The valid events, typed. Points are earned on the effective date and posted on the applied."""
-    applied = COMPACT_DATE.convert(F.col("p_event_apl_dte"))
-    effective = COMPACT_DATE.convert(F.col("points_effective_dte"))
+    """The valid events, typed. Points are earned on the effective date, posted on the applied."""
+    applied = COMPACT_DATE.convert("p_event_apl_dte")
+    effective = COMPACT_DATE.convert("points_effective_dte")
     return passing(raw, mission_rules()).select(
         F.col("party_id").alias("user_id"),
         "file_month",
         applied.alias("applied_date"),
         effective.alias("effective_date"),
         F.datediff(applied, effective).alias("lag_days"),
-        DECIMAL_NUMBER.convert(F.col("points_value")).alias("points"),
+        DECIMAL_NUMBER.convert("points_value").alias("points"),
         null_sentinels(F.col("conn_equip"), MISSING_TEXT).alias("device"),
     )
 
@@ -47,10 +45,10 @@ def filter_posting_lag(events: DataFrame, max_lag_days: int = MAX_POSTING_LAG_DA
 
 def _timeliness(max_lag_days: int) -> Rules:
     """What an event must meet to count towards its day, keyed by the reason for not counting."""
-    files_early = months_apart(F.col("applied_date"), F.col("file_month"))
+    months_served = [F.col("file_month"), F.add_months("file_month", 1)]
     return {
         "posted_late": F.col("lag_days") <= max_lag_days,
-        "other_file": files_early.between(0, 1),
+        "other_file": month_of("applied_date").isin(months_served),
     }
 
 

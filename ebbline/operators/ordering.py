@@ -15,7 +15,10 @@ _CARRY = "_carry"
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row by ``order``, whole. Every task reduces its rows before the shuffle."""
+    """Each key's last row by ``order``, whole. Every task reduces its rows before the shuffle.
+
+    Tasks sort by the keys to do so, which is fastest if the most varied key comes first.
+    """
     rest = [name for name in rows.columns if name not in (*keys, *order)]
     last = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_last"))
     return last.select(*keys, "_last.*").select(*rows.columns)

@@ -24,7 +24,7 @@ POOLED = ("user_id",)
 
 
 def session_totals(views: DataFrame, *more: Column) -> DataFrame:
-    """Each session's day, which is that of its last view, its length, and any further aggregates."""
+    """Each session's day, which is that of its last view, its length, and further aggregates."""
     return views.groupBy(*SESSION).agg(
         F.max("dt").alias("dt"), F.count("*").alias("page_views"), *more
     )
@@ -66,7 +66,7 @@ def session_profiles(views: DataFrame, scope: Sequence[str] = USER_MONTH) -> Dat
     Views are reduced per pair of menus first, so a session never gathers more cells than the
     catalog has pairs. The exit is the top menu of the last view that has one.
     """
-    key = [*scope, "session_id"]
+    key = ["session_id", *scope]
     top, sub = F.col("position_d1"), F.col("position_d2")
     cells = views.groupBy(*key, top, sub).agg(
         F.count("*").alias("views"),

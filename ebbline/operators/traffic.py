@@ -22,7 +22,7 @@ def page_month_users(usage: DataFrame) -> DataFrame:
 
 
 def page_monthly_uv(page_months: DataFrame, min_users: float = MIN_PAGE_USERS) -> DataFrame:
-    """Each categorised page's visitors, averaged over the period's months in which it was viewed."""
+    """Each categorised page's visitors, averaged over the period's months with views of it."""
     return (
         page_months.where(F.col("cat1").isNotNull())
         .groupBy("period", "page_code", "cat1")

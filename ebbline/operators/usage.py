@@ -1,8 +1,8 @@
 """The log boiled down to one row per user, month and page.
 
-The user-month matrix and the class comparison both start from this summary. It takes one pass
-over the log, and no account has more rows in it than there are months times catalog pages, so
-members and labels are joined to it and not to the views.
+The user-month matrix and the class comparison both start from this summary. No account has more
+rows in it than there are months times catalog pages, so members and labels are joined to it and
+not to the views.
 """
 
 from pyspark.sql import DataFrame
@@ -12,11 +12,12 @@ from ebbline.functions.months import Periods
 from ebbline.operators.catalog import attach_pages
 from ebbline.operators.labels import checked_labels
 from ebbline.operators.members import unpaid_members
+from ebbline.operators.ordering import keep_last
 from ebbline.operators.skew import lookup
 from ebbline.operators.views import VIEW_ORDER
 
 _USAGE_KEY = ["user_id", "period", "month", "page_code"]
-_SESSION_KEY = ["user_id", "period", "session_id"]
+_SESSION_KEY = ["session_id", "user_id", "period"]
 
 
 def in_periods(rows: DataFrame, periods: Periods) -> DataFrame:
@@ -39,20 +40,18 @@ def page_visits(views: DataFrame) -> DataFrame:
 def page_usage(views: DataFrame) -> DataFrame:
     """Per user, month and page: ``views``, ``total_dwell`` and the ``exits`` made there.
 
-    An exit is the last view of a session within a period. Grouping sets reduce the views by page
-    and by session in the same pass, and each session is then filed under its last page.
+    An exit is the last view of a session within a period. Finding it takes a sort, so it is done
+    apart from the sums, which then need only a hash table.
     """
-    groups = views.groupingSets([_USAGE_KEY, _SESSION_KEY], *_USAGE_KEY, "session_id").agg(
-        F.grouping("session_id").cast("boolean").alias("is_page"),
-        F.count("*").alias("views"),
-        F.sum("dwell").alias("dwell"),
-        F.max(F.struct(*VIEW_ORDER, "month", "page_code")).alias("last"),
+    sessions = views.select(*_SESSION_KEY, *VIEW_ORDER, "month", "page_code")
+    exits = keep_last(sessions, _SESSION_KEY, VIEW_ORDER).select(*_USAGE_KEY)
+    events = views.select(*_USAGE_KEY, "dwell", F.lit(False).alias("is_exit")).unionByName(
+        exits.withColumn("is_exit", F.lit(True)), allowMissingColumns=True
     )
-    is_page = F.col("is_page")
-    return groups.groupBy("user_id", "period", "last.month", "last.page_code").agg(
-        F.sum(F.when(is_page, F.col("views"))).alias("views"),
-        F.sum(F.when(is_page, F.col("dwell"))).alias("total_dwell"),
-        F.count_if(~is_page).alias("exits"),
+    return events.groupBy(*_USAGE_KEY).agg(
+        F.count_if(~F.col("is_exit")).alias("views"),
+        F.sum("dwell").alias("total_dwell"),
+        F.count_if("is_exit").alias("exits"),
     )
 
 

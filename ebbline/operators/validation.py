@@ -24,7 +24,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def is_complete(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null."""
-    return all_of(F.col(name).isNotNull() for name in columns)
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def rows_with_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -64,7 +64,7 @@ def one_row_per(rows: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
 
 
 def collect_few(rows: DataFrame, what: str, limit: int = 10_000) -> list[Row]:
-    """Collect a list that is short by its nature, such as menus or months, and fail if it is not."""
+    """Collect a list that is short by nature, such as menus or months, and fail if it is not."""
     found = rows.limit(limit + 1).collect()
     if len(found) > limit:
         raise DataCheckError(f"found more than {limit} {what}")

@@ -1,9 +1,9 @@
 """Cleaning the page-view log, and what can be said about a view from its neighbours."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions import parsing
@@ -27,8 +27,7 @@ class LogLayout:
     """How one export of the log writes time, and which columns hold session id and dwell."""
 
     table: str
-    time_format: parsing.TextFormat
-    day_of: Callable[[Column], Column]
+    time_format: parsing.TimeFormat
     month_format: str
     session_column: str
     dwell_column: str
@@ -37,7 +36,6 @@ class LogLayout:
 ORIGINAL = LogLayout(
     table="applog",
     time_format=parsing.COMPACT_TIME,
-    day_of=parsing.compact_day,
     month_format="%Y%m",
     session_column="sesn_id",
     dwell_column="sty_tms",
@@ -47,7 +45,6 @@ ORIGINAL = LogLayout(
 RECUT = LogLayout(
     table="applog_recut",
     time_format=parsing.DASHED_TIME,
-    day_of=parsing.dashed_day,
     month_format="%Y-%m",
     session_column="new_sesn_id",
     dwell_column="new_sty_tms",
@@ -56,11 +53,10 @@ RECUT = LogLayout(
 
 def view_rules(layout: LogLayout = ORIGINAL, *, require_session: bool = True) -> Rules:
     """What a raw log row must meet to count as a view."""
-    time = F.col("vst_dtm")
     rules = {
         "complete": is_complete(SCHEMAS[layout.table]),
-        "valid_time": layout.time_format.matches(time),
-        "not_1970": ~time.startswith(BAD_CLOCK_YEAR),
+        "valid_time": layout.time_format.matches("vst_dtm"),
+        "not_1970": ~F.col("vst_dtm").startswith(BAD_CLOCK_YEAR),
     }
     if require_session:
         rules["has_session"] = F.col(layout.session_column) != MISSING_TEXT
@@ -74,13 +70,12 @@ def clean_views(
 
     A view belongs to the day and month of its own time, whichever file delivered it.
     """
-    time = F.col("vst_dtm")
-    day = layout.day_of(time)
+    day = layout.time_format.day("vst_dtm")
     return passing(raw, view_rules(layout, require_session=require_session)).select(
         "row_seq",
         "file_month",
         F.col("party_id").alias("user_id"),
-        layout.time_format.convert(time).alias("visit_ts"),
+        layout.time_format.convert("vst_dtm").alias("visit_ts"),
         day.alias("dt"),
         month_of(day).alias("month"),
         F.col("page_cd").alias("page_code"),
@@ -90,8 +85,9 @@ def clean_views(
     )
 
 
-def session_exits(views: DataFrame, session: Sequence[str] = SESSION) -> DataFrame:
-    """The ``row_seq`` of each session's last view, found by aggregation and not by sorting."""
+def session_exits(views: DataFrame, scope: Sequence[str] = USER_MONTH) -> DataFrame:
+    """The ``row_seq`` of the last view of each session id within ``scope``."""
+    session = ["session_id", *scope]
     return keep_last(views.select(*session, *VIEW_ORDER), session, VIEW_ORDER).select("row_seq")
 
 

@@ -9,7 +9,7 @@ from ebbline.functions.parsing import COMPACT_DATE
 from ebbline.operators import member_days, quality
 from ebbline.operators.depth import pages_per_session
 from ebbline.operators.members import attach_members
-from ebbline.operators.validation import first_failure
+from ebbline.operators.validation import first_failure, rejected
 from ebbline.operators.views import USER_MONTH, view_rules
 from ebbline.plans.inputs import AppData
 from ebbline.settings import LATEST_MONTH
@@ -31,6 +31,11 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stack(profiles, "table_name")
 
 
+def rejected_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the raw log rows that cleaning sets aside, each with the first rule that it breaks."""
+    return rejected(AppData(spark, data_dir).raw("applog"), view_rules())
+
+
 def cleaning_funnel(
     spark: SparkSession, data_dir: str, *, snapshot_month: date = LATEST_MONTH
 ) -> DataFrame:
@@ -60,7 +65,7 @@ def join_cardinality_audit(
 
     entries = data.raw("page_catalog").select(F.col("page_cd").alias("page_code"))
     member_rows = data.raw("member_days").select(
-        F.col("party_id").alias("user_id"), "file_month", COMPACT_DATE.parse(F.col("dt")).alias("dt")
+        F.col("party_id").alias("user_id"), "file_month", COMPACT_DATE.parse("dt").alias("dt")
     )
     member_file = member_rows.where(F.col("file_month") == snapshot_month)
     audits = {

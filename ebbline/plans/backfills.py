@@ -4,11 +4,10 @@ Each reads a folder of stored months and writes to another place, so the old mon
 whatever happens to the run.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.errors import DataCheckError
@@ -18,29 +17,44 @@ from ebbline.operators.layout import FeatureLayout
 from ebbline.operators.skew import lookup
 from ebbline.operators.validation import collect_few, rows_with_nulls
 from ebbline.operators.views import USER_MONTH
+from ebbline.plans.inputs import AppData
+from ebbline.plans.sessions import app_menus
+from ebbline.settings import FIRST_MONTH, LATEST_MONTH
 from ebbline.sources.monthly import columns_by_month, read_months
 from ebbline.sources.outputs import OutputFolder
+from ebbline.sources.schemas import is_saved_index
+from ebbline.sources.tables import literal_table
 
-# The names under which a saved row index comes back from pandas or Spark.
-_INDEX_COLUMN = re.compile(r"Unnamed: .*|_c0|__index_level_\d+__")
 
+def consolidate_months(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Combine the stored months in a folder into one table, matching their columns by name.
 
-def consolidate_months(source: str, out: OutputFolder, name: str) -> DataFrame:
-    """Combine stored months into one table. A column that a month lacks is null there, not 0."""
-    _require_new_place(source, out.path(name))
-    return out.write_table(name, _without_index(read_months(out.spark, source)))
+    A column that a month lacks is null there, not 0.
+    """
+    name, out = "consolidated", OutputFolder(spark, out_dir)
+    return out.write_table(name, _read_source(data_dir, out, name))
 
 
 def backfill_labels(
-    source: str, out: OutputFolder, name: str, labels: DataFrame, months: MonthRange
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source_dir: str,
+    start: date = FIRST_MONTH,
+    end: date = LATEST_MONTH,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Attach labels to the stored sessions of ``months``, dropping those of unlabelled users.
+    """Attach labels to a range of stored session months, dropping sessions that have none.
 
     Other months are copied as they are. Running this on its own output changes nothing.
     """
-    _require_new_place(source, out.path(name))
-    sessions, in_range = read_months(out.spark, source), months.covers("month")
-    due = checked_labels(labels.where(in_range)).withColumnRenamed("churned", "label")
+    name, out = "labelled_sessions", OutputFolder(spark, out_dir)
+    sessions = _read_source(source_dir, out, name)
+    in_range = MonthRange(start, end).covers("month")
+    labels = checked_labels(AppData(spark, data_dir).labels.where(in_range))
+    due = labels.withColumnRenamed("churned", "label")
     earlier_label = F.col("churned") if "churned" in sessions.columns else F.lit(None)
     backfilled = (
         lookup(sessions, due, USER_MONTH, spread_by="session_id")
@@ -55,64 +69,57 @@ def backfill_labels(
 
 
 def backfill_features(
-    source: str, out: OutputFolder, name: str, layout: FeatureLayout
+    spark: SparkSession, data_dir: str, *, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Give all stored months the layout's columns in its order, with absent features as 0.
+    """Give stored session months all of the catalog's feature columns, with absent ones as 0.
 
-    Returns one row per month and feature: whether it was added, and its total in the new table.
+    The result has a row per month and feature: whether it was added, and its total once stored.
     """
-    _require_new_place(source, out.path(name))
-    present = {month: dict(types) for month, types in columns_by_month(out.spark, source).items()}
+    name, out = "aligned_sessions", OutputFolder(spark, out_dir)
+    layout = FeatureLayout.for_sessions(app_menus(AppData(spark, data_dir)))
+    unaligned = _read_source(source_dir, out, name)
+    present = {month: dict(types) for month, types in columns_by_month(spark, source_dir).items()}
     lacking = {
         feature: [month for month, columns in present.items() if feature not in columns]
         for feature in layout.types
     }
-    unaligned = _without_index(read_months(out.spark, source))
     stored = out.write_partitions(name, layout.align(unaligned, lacking))
 
-    schemas = {tuple(types) for types in columns_by_month(out.spark, out.path(name)).values()}
-    if len(schemas) > 1:
+    if len({tuple(types) for types in columns_by_month(spark, out.path(name)).values()}) > 1:
         raise DataCheckError(f"the months of {out.path(name)} still differ in their columns")
     if _rows_by_month(stored) != _rows_by_month(unaligned):
         raise DataCheckError(f"the months of {out.path(name)} did not keep their rows")
     return _feature_totals(stored, layout, lacking)
 
 
+def _read_source(source_dir: str, out: OutputFolder, target: str) -> DataFrame:
+    if str(source_dir).rstrip("/") == out.path(target):
+        raise ValueError(f"the result must go to a new place, not over its source {source_dir}")
+    months = read_months(out.spark, source_dir)
+    return months.drop(*filter(is_saved_index, months.columns))
+
+
+def _rows_by_month(rows: DataFrame) -> dict[date, int]:
+    return dict(collect_few(rows.groupBy("month").count(), "months"))
+
+
 def _feature_totals(
     aligned: DataFrame, layout: FeatureLayout, lacking: Mapping[str, Sequence[date]]
 ) -> DataFrame:
-    sums = ", ".join(f"double(sum(`{name}`))" for name in layout.types)
-    months = aligned.groupBy("month").agg(
-        F.count("*").alias("sessions"), F.expr(f"array({sums})").alias("totals")
-    )
     described = [
-        (index, f["metric"], f["depth"], f["category"], lacking[f["column"]])
-        for index, f in enumerate(layout.describe())
+        (position, entry["metric"], entry["depth"], entry["category"], lacking[entry["column"]])
+        for position, entry in enumerate(layout.describe(), start=1)
     ]
-    features = aligned.sparkSession.createDataFrame(
-        described, "index int, metric string, depth int, category string, lacking array<date>"
+    schema = "position int, metric string, depth int, category string, lacking array<date>"
+    features = literal_table(aligned.sparkSession, described, schema)
+    sums = ", ".join(f"double(sum(`{name}`))" for name in layout.types)
+    totals = (
+        aligned.groupBy("month")
+        .agg(F.count("*").alias("sessions"), F.expr(f"array({sums})").alias("totals"))
+        .select("*", F.posexplode(F.col("totals").cast("array<double>")).alias("index", "total"))
+        .withColumn("position", F.col("index") + 1)
     )
-    totals = months.select("month", "sessions", F.posexplode("totals").alias("index", "total"))
-    return totals.join(features, "index").select(
-        "month",
-        "metric",
-        "depth",
-        "category",
-        (F.col("index") + 1).alias("position"),
-        F.array_contains("lacking", F.col("month")).alias("was_added"),
-        "sessions",
-        "total",
+    was_added = F.array_contains("lacking", F.col("month")).alias("was_added")
+    return totals.join(features, "position").select(
+        "month", "metric", "depth", "category", "position", was_added, "sessions", "total"
     )
-
-
-def _without_index(rows: DataFrame) -> DataFrame:
-    return rows.drop(*[name for name in rows.columns if _INDEX_COLUMN.fullmatch(name)])
-
-
-def _rows_by_month(rows: DataFrame) -> dict[date, int]:
-    return dict(collect_few(rows.groupBy("month").count(), "months"))
-
-
-def _require_new_place(source: str, target: str) -> None:
-    if str(source).rstrip("/") == target:
-        raise ValueError(f"the result must go to a new place, not over its source {source}")

@@ -81,7 +81,7 @@ def cohort_views(spark: SparkSession, data_dir: str) -> DataFrame:
     views = in_periods(data.all_views, _SEASONS)
     described = attach_pages(views, data.pages, "cat1", "cat2")
     unpaid = keep_unpaid_with_labels(described, data.members, data.labels, spread_by="row_seq")
-    exits = session_exits(views, ["period", "user_id", "session_id"])
+    exits = session_exits(views, ["user_id", "period"])
     return flag_exits(unpaid, exits).select(
         "row_seq",
         "period",
@@ -154,15 +154,23 @@ def top_categories(spark: SparkSession, data_dir: str, *, top: int = TOP_CATEGOR
     return classes.top_categories(comparison, top)
 
 
-def ranked_class_contrasts(
-    spark: SparkSession, data_dir: str, *, reach_scale: str = "z_score"
+def class_contrasts(
+    spark: SparkSession, data_dir: str, *, reach_scale: str = "min_max"
 ) -> DataFrame:
-    """Rank the top menus on which retained members lead churned ones, and the reverse.
+    """Give the signed difference between retained and churned members for every top menu.
 
-    Reach is compared by its ``z_score`` or its ``min_max`` within each class.
+    Reach is compared by its ``min_max`` or its ``z_score`` within each class. Where only one class
+    has a value, the difference is null.
     """
     comparison, reach = _comparison_and_reach(AppData(spark, data_dir))
-    return classes.rank_contrasts(classes.class_contrasts(comparison, reach, reach_scale))
+    return classes.class_contrasts(comparison, reach, reach_scale)
+
+
+def ranked_class_contrasts(
+    spark: SparkSession, data_dir: str, *, reach_scale: str = "z_score"
+) -> DataFrame:
+    """Rank the top menus on which retained members lead churned ones, and the reverse."""
+    return classes.rank_contrasts(class_contrasts(spark, data_dir, reach_scale=reach_scale))
 
 
 def _depths(data: AppData, periods: Periods) -> DataFrame:

@@ -34,5 +34,5 @@ def expected_views_to_exit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the accounts that are connected through shared session ids, a sign of shared devices."""
+    """Group the accounts connected through shared session ids, a sign of shared devices."""
     return accounts.linked_accounts(AppData(spark, data_dir).views)

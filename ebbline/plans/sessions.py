@@ -17,6 +17,7 @@ from ebbline.operators.members import attach_members
 from ebbline.operators.missions import attach_daily_points, daily_points, filter_posting_lag
 from ebbline.operators.sessions import POOLED, USER_DAY
 from ebbline.operators.skew import lookup
+from ebbline.operators.validation import rows_with_nulls
 from ebbline.operators.views import SESSION, USER_MONTH
 from ebbline.plans.inputs import AppData
 from ebbline.settings import LATEST_MONTH, LOOKBACK_MONTHS, LOOKBACK_TARGET, SESSION_GAP_SECONDS
@@ -128,6 +129,17 @@ def uncategorised_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incomplete_session_labels(
+    spark: SparkSession, data_dir: str, *, snapshot_month: date = LATEST_MONTH
+) -> DataFrame:
+    """List the dataset's sessions that lack a label field, as those of former members do."""
+    data = AppData(spark, data_dir, snapshot_month=snapshot_month)
+    label_fields = ["churned", "reward_expiry", "reward_status"]
+    sessions = _plain_sessions(data)
+    days = rows_with_nulls(describe_days(data, sessions), label_fields)
+    return session_ops.spread_days(sessions, days).select(*SESSION, *label_fields)
+
+
 def session_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the dataset's sessions per user and per active day, to size model sequences."""
     data = AppData(spark, data_dir)
@@ -207,8 +219,7 @@ def wide_dataset(
 
 def narrow_dataset(data: AppData) -> DataFrame:
     """The dataset's sessions without category and reward columns, which is much cheaper."""
-    sessions = session_ops.drop_uncategorised_sessions(_covered_sessions(data))
-    sessions = materialize(sessions.select(*SESSION, "dt", "page_views"), "sessions")
+    sessions = _plain_sessions(data)
     return session_ops.spread_days(sessions, materialize(_days_with_points(data, sessions), "days"))
 
 
@@ -217,8 +228,13 @@ def _covered_sessions(data: AppData) -> DataFrame:
     return session_ops.session_coverage(views)
 
 
+def _plain_sessions(data: AppData) -> DataFrame:
+    sessions = session_ops.drop_uncategorised_sessions(_covered_sessions(data))
+    return materialize(sessions.select(*SESSION, "dt", "page_views"), "sessions")
+
+
 def _usable_days(data: AppData, sessions: DataFrame) -> DataFrame:
-    """The session days that have a label and a member state. Gaps are settled before any is lost."""
+    """The session days with a label and a member state. Gaps are settled before any is lost."""
     labelled = keep_labelled(session_ops.session_days(sessions), data.labels, spread_by=None)
     return session_ops.attach_member_day(labelled, data.member_states)
 

@@ -4,7 +4,8 @@ WITH arrivals AS (
                 WHEN min(file_month) <= DATE '2021-02-01' THEN 2 ELSE 3 END AS run
     FROM clean_applog GROUP BY ALL
 )
-SELECT final.*, greatest(this.run, date_diff('month', DATE '2020-11-01', final.month))::INT AS first_run,
+SELECT final.*,
+       greatest(this.run, date_diff('month', DATE '2020-11-01', final.month))::INT AS first_run,
        if(later.run <= first_run, 0, 1) AS first_churned
 FROM churn_labels final
 JOIN arrivals this USING (user_id, month)

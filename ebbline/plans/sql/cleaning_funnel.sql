@@ -13,7 +13,8 @@ WITH complete AS (
               WHERE paid = 'N'
 )
 SELECT file_month, step_no, step, count(*) FILTER (passed = step_no - 1) AS rows_in,
-       rows_in - count(*) FILTER (passed = step_no) AS rows_dropped, rows_in - rows_dropped AS rows_out
+       rows_in - count(*) FILTER (passed = step_no) AS rows_dropped,
+       rows_in - rows_dropped AS rows_out
 FROM (
     SELECT *, unnest([1, 2, 3, 4, 5, 6]) AS step_no,
            unnest(['complete', 'valid_time', 'not_1970', 'has_session', 'known_member', 'unpaid'])

@@ -12,7 +12,8 @@ WITH session_views AS (
     GROUP BY ALL
 ), described AS (
     SELECT user_id, session_id, dt, page_views, exit_category,
-           coalesce(dt - lag(dt) OVER (PARTITION BY user_id ORDER BY dt, session_id), 0) AS gap_days,
+           coalesce(dt - lag(dt) OVER (PARTITION BY user_id ORDER BY dt, session_id), 0)
+               AS gap_days,
            list(coalesce(n, 0) ORDER BY position) FILTER (depth = 1) AS views_d1,
            list(coalesce(n, 0) ORDER BY position) FILTER (depth = 2) AS views_d2,
            list(coalesce(mean, 0) ORDER BY position) FILTER (depth = 1) AS dwell_d1,
@@ -24,8 +25,8 @@ WITH session_views AS (
 ), states AS (
     SELECT user_id, dt, age_gap, tier_rank, bool_or(signup_date IS NULL) OVER pooled AS repair,
            count(DISTINCT check_date) OVER (pooled ORDER BY dt) AS assessments,
-           dt - if(bool_or(signup_date IS NULL) OVER pooled, min(signup_date) OVER pooled, signup_date)
-               AS tenure_days
+           dt - if(bool_or(signup_date IS NULL) OVER pooled,
+                   min(signup_date) OVER pooled, signup_date) AS tenure_days
     FROM valid_member_days
     WHERE month BETWEEN DATE '2020-11-01' AND DATE '2021-02-01'
     WINDOW pooled AS (PARTITION BY user_id)

@@ -1,5 +1,6 @@
 WITH history AS (
-    SELECT *, unnest(generate_series(month - INTERVAL 3 MONTH, month, INTERVAL 1 MONTH))::DATE AS past
+    SELECT *,
+           unnest(generate_series(month - INTERVAL 3 MONTH, month, INTERVAL 1 MONTH))::DATE AS past
     FROM stored_labels
 ), used AS (
     SELECT user_id, month AS past, count(*) AS n_views, count(DISTINCT session_id) AS n_sessions,

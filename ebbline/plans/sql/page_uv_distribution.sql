@@ -9,8 +9,8 @@ WITH ranged AS (
     SELECT *, low + (high - low) * 0.1 * (bin_no - 1) AS lower_edge,
            low + (high - low) * 0.1 * bin_no AS upper_edge,
            (lower_edge + upper_edge)::DOUBLE / 2 AS centre,
-           if(high > low, exp(-pow((centre - mean_uv) / width, 2) / 2) / width / sqrt(2 * pi()), NULL)
-               AS kernel
+           if(high > low, exp(-pow((centre - mean_uv) / width, 2) / 2) / width / sqrt(2 * pi()),
+              NULL) AS kernel
     FROM (SELECT *, unnest(range(1, if(high > low, 11, 2)))::INT AS bin_no FROM ranged)
 )
 SELECT period, cat1, bin_no, centre,

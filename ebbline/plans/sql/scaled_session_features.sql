@@ -10,5 +10,6 @@ WITH figures AS (
            stddev_pop(raw_value) AS spread
     FROM figures WHERE month <= DATE '2020-06-01' GROUP BY feature HAVING high > low
 )
-SELECT figures.*, (raw_value - low) / (high - low) AS min_max, (raw_value - mean) / spread AS z_score
+SELECT figures.*, (raw_value - low) / (high - low) AS min_max,
+       (raw_value - mean) / spread AS z_score
 FROM figures LEFT JOIN fitted USING (feature)

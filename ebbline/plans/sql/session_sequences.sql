@@ -9,7 +9,8 @@ WITH windows AS (
 SELECT user_id, month, churned, window_sessions, list(session_id ORDER BY step) AS session_ids,
        list((last_day(month) - dt)::INT ORDER BY step) AS days_to_month_end,
        list(gap_days ORDER BY step) AS gap_days, list(page_views ORDER BY step) AS page_views,
-       list(points ORDER BY step) AS points, list(achievement_rate ORDER BY step) AS achievement_rate
+       list(points ORDER BY step) AS points,
+       list(achievement_rate ORDER BY step) AS achievement_rate
 FROM windows
 WHERE step > window_sessions - 30
 GROUP BY user_id, month, churned, window_sessions

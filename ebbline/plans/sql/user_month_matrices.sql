@@ -4,7 +4,8 @@ WITH member_views AS (
            row_number() OVER (
                PARTITION BY user_id, month, session_id ORDER BY visit_ts DESC, row_seq DESC
            ) = 1 AS is_exit,
-           cat1 IS NULL OR count(DISTINCT user_id) OVER (PARTITION BY month, page_code) >= 50 AS timed
+           cat1 IS NULL OR count(DISTINCT user_id) OVER (PARTITION BY month, page_code) >= 50
+               AS timed
     FROM clean_applog
     JOIN member_snapshot USING (user_id)
     LEFT JOIN clean_page_catalog USING (page_code)

@@ -9,6 +9,7 @@ WITH lines AS (
     FROM (SELECT DISTINCT period FROM cohort_views) LEFT JOIN page_monthly_uv USING (period)
 )
 SELECT period, is_total, cat1, count(low_traffic) AS pages_seen,
-       count(*) FILTER (low_traffic) AS pages_removed, count(*) FILTER (NOT low_traffic) AS pages_kept
+       count(*) FILTER (low_traffic) AS pages_removed,
+       count(*) FILTER (NOT low_traffic) AS pages_kept
 FROM judged
 GROUP BY ALL

@@ -7,7 +7,8 @@ WITH cells AS (
     SELECT 'member_days', column_name, cell
     FROM member_days UNPIVOT INCLUDE NULLS (
         cell FOR column_name IN (COLUMNS(* EXCLUDE (
-            row_seq, file_month, party_id, age, cur_mbrsh_pd_goal_alct_cnt, cur_mbrsh_pd_goal_achv_cnt
+            row_seq, file_month, party_id, age,
+            cur_mbrsh_pd_goal_alct_cnt, cur_mbrsh_pd_goal_achv_cnt
         )))
     )
     UNION ALL

@@ -4,6 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Recording the Python call site of every column makes plans several times slower to build.
+_START_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,7 +21,7 @@ _SQL_DEFAULTS = {
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. ``conf`` and the cluster's own settings win over the defaults."""
-    builder = SparkSession.builder.appName("ebbline").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("ebbline").config(map=_START_OPTIONS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(conf or {})).getOrCreate()

@@ -1,7 +1,7 @@
 """Listings and small JSON documents on any file system that Spark can reach."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -54,6 +54,24 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted(entries, key=lambda entry: entry.name)
 
 
+def data_files(spark: SparkSession, path: str) -> list[Entry]:
+    """The file at a path, or the files in it if it is a folder of parts."""
+    if is_folder(spark, path):
+        return [entry for entry in list_folder(spark, path) if not entry.is_folder]
+    return [replace(entry, path=path) for entry in list_folder(spark, path)]
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 text file, without a byte order mark."""
+    file_system, located = hadoop_path(spark, path)
+    java_io = spark._jvm.java.io
+    reader = java_io.BufferedReader(java_io.InputStreamReader(file_system.open(located), "UTF-8"))
+    try:
+        return (reader.readLine() or "").removeprefix("\ufeff")
+    finally:
+        reader.close()
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small document. Dates become ISO text."""
     text = json.dumps(document, ensure_ascii=False, indent=2, default=str)

@@ -1,35 +1,73 @@
 """Tables kept as one folder per month, whose months need not have the same columns."""
 
-from collections.abc import Iterable
+import csv
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.sources.files import join_path, list_folder
+from ebbline.sources.files import data_files, first_line, join_path, list_folder
 
 _PREFIX = "month="
 
+# Quoting as pandas and spreadsheets expect it, and no trimming of text.
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def month_path(folder: str, month: date) -> str:
     """The folder of one month, named as Spark names a partition."""
     return join_path(folder, f"{_PREFIX}{month}")
 
 
+def stored_months(spark: SparkSession, folder: str) -> list[date]:
+    """The months that a table has folders for."""
+    names = [entry.name for entry in list_folder(spark, folder) if entry.name.startswith(_PREFIX)]
+    return [date.fromisoformat(name.removeprefix(_PREFIX)) for name in names]
+
+
 def columns_by_month(spark: SparkSession, folder: str) -> dict[date, list[tuple[str, str]]]:
-    """The names and types of each stored month's columns, from one file footer per month."""
-    months = [entry for entry in list_folder(spark, folder) if entry.name.startswith(_PREFIX)]
-    return {
-        date.fromisoformat(entry.name.removeprefix(_PREFIX)): spark.read.parquet(entry.path).dtypes
-        for entry in months
-    }
+    """The names and types of each Parquet month's columns, from one file footer per month."""
+    months = stored_months(spark, folder)
+    return {month: spark.read.parquet(month_path(folder, month)).dtypes for month in months}
 
 
 def read_months(spark: SparkSession, folder: str) -> DataFrame:
-    """All months as one table, matched by column name. Columns that a month lacks are null."""
+    """All Parquet months as one table, matched by name. Columns that a month lacks are null."""
     return spark.read.option("mergeSchema", True).parquet(folder)
 
 
 def union_months(months: Iterable[DataFrame]) -> DataFrame:
     """Tables below each other, matched by column name. Columns that one lacks are null."""
     return reduce(lambda done, month: done.unionByName(month, allowMissingColumns=True), months)
+
+
+def write_csv(rows: DataFrame, folder: str, *, by_month: bool = False) -> None:
+    """Store rows as CSV, replacing the whole table or, ``by_month``, only the rows' months."""
+    writer = rows.write.mode("overwrite").options(**_CSV_OPTIONS)
+    if by_month:
+        writer = writer.partitionBy("month").option("partitionOverwriteMode", "dynamic")
+    writer.csv(folder)
+
+
+def read_csv_months(spark: SparkSession, folder: str, types: Mapping[str, str]) -> DataFrame:
+    """All CSV months as one table, matched by name. Columns without a given type are text."""
+    paths_by_header: dict[str, list[str]] = {}
+    for month in stored_months(spark, folder):
+        path = month_path(folder, month)
+        header = first_line(spark, data_files(spark, path)[0].path)
+        paths_by_header.setdefault(header, []).append(path)
+    if not paths_by_header:
+        paths_by_header[",".join(types)] = []
+
+    def read(header: str, paths: list[str]) -> DataFrame:
+        names = next(csv.reader([header]))
+        schema = ", ".join(f"`{name or '_c0'}` {types.get(name, 'string')}" for name in names)
+        return spark.read.options(**_CSV_OPTIONS, basePath=folder).csv(paths, schema)
+
+    return union_months(read(header, paths) for header, paths in paths_by_header.items())

@@ -1,5 +1,6 @@
 """The declared columns of every input table, under the names that the source systems use."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -80,6 +81,11 @@ SCHEMAS: dict[str, dict[str, str]] = {
 }
 
 
+def is_saved_index(column: str) -> bool:
+    """Whether a column is a row index that pandas wrote out, under any name it comes back with."""
+    return re.fullmatch(r"|Unnamed: .*|_c0|__index_level_\d+__", column) is not None
+
+
 def as_ddl(columns: Mapping[str, str]) -> str:
     """Column names and types in the form that Spark's readers accept as a schema."""
     return ", ".join(f"{name} {dtype}" for name, dtype in columns.items())

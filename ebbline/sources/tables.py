@@ -1,6 +1,11 @@
 """The raw input tables: one Parquet file or folder per table in a data folder."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ebbline.sources.files import join_path
 from ebbline.sources.schemas import conform_columns
@@ -14,3 +19,10 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A raw table, checked against its declared schema."""
     return conform_columns(spark.read.parquet(table_path(data_dir, table)), table)
+
+
+def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A table of given rows, passed through Arrow so that Spark knows its size when it plans."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

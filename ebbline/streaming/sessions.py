@@ -87,7 +87,7 @@ def _fragments(views: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 def _absorb(stored: DataFrame, fragments: DataFrame, gap_seconds: int) -> DataFrame:
-    """The sessions that new fragments start or extend, and the stored ones thereby ``superseded``."""
+    """The sessions that new fragments start or extend, and stored ones thereby ``superseded``."""
     is_new = F.col("is_new")
     spans = stored.withColumn("is_new", F.lit(False)).unionByName(
         fragments.withColumn("is_new", F.lit(True))

@@ -7,4 +7,5 @@ WITH active AS (
 SELECT this.*, CASE WHEN later.user_id IS NOT NULL THEN 0
                     WHEN this.month < max(this.month) OVER () THEN 1 END AS churned
 FROM active this
-LEFT JOIN active later ON later.user_id = this.user_id AND later.month = this.month + INTERVAL 1 MONTH
+LEFT JOIN active later
+       ON later.user_id = this.user_id AND later.month = this.month + INTERVAL 1 MONTH
