@@ -20,6 +20,10 @@ _DEFAULTS = {HEAVY_KEY_ROWS: 200_000, BROADCAST_BYTES: 32 * 1024 * 1024}
 
 # A key at the threshold shows up about this often in the sample that looks for heavy keys.
 _SAMPLED_ROWS_PER_HEAVY_KEY = 100
+
+# A stream cannot be sampled ahead, so every key of it is dealt out over this many tasks.
+_STREAM_SLICES = 16
+
 _SLICES_PER_PARTITION = 4
 _ROW_OVERHEAD_BYTES = 32
 _SALT = "_salt"
@@ -75,10 +79,12 @@ def salted_join(
     Only the dimension rows of heavy keys are copied. The salt is a hash of ``spread_by`` and not a
     random number, so a task that runs again after a failure sends each row to the same place.
     """
-    is_heavy = heavy_key_test(rows, keys)
+    if rows.isStreaming:
+        is_heavy, slices = F.lit(True), _STREAM_SLICES
+    else:
+        is_heavy, slices = heavy_key_test(rows, keys), slice_count(rows)
     if is_heavy is None:
         return rows.join(dimension, list(keys), how)
-    slices = slice_count(rows)
     own_salt = F.when(is_heavy, F.pmod(F.xxhash64(spread_by), slices)).otherwise(0)
     all_salts = F.sequence(F.lit(0).cast("bigint"), F.when(is_heavy, slices - 1).otherwise(0))
     # Equal keys hash alike only if they have the same type.

@@ -29,6 +29,8 @@ def merge_views(out: OutputFolder, delivery: DataFrame) -> DataFrame:
     A view is known by its ``row_seq``. Only the months that gain a view are rewritten, which keeps
     their files compact however many deliveries bring late views.
     """
+    if not exists(out.spark, out.path(_VIEW_TABLE)):
+        return out.write_partitions(_VIEW_TABLE, delivery)
     delivery = materialize(delivery, "delivery")
     stored = out.read(_VIEW_TABLE, delivery.schema)
     known = stored.where(F.col("month").isin(months_in(delivery)))
