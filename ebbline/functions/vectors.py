@@ -1,10 +1,10 @@
 """Per-category vectors.
 
-A session touches a handful of some ninety categories. Vectors therefore cross shuffles as sparse
-maps from position to value, and become dense arrays only in a job's last step.
+A session touches a handful of some ninety categories. Vectors therefore cross shuffles as short
+lists of positions and values, and become dense arrays only in a job's last step.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,19 +26,8 @@ def array_total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def sparse_vector(cells: Column, position: str, value: Callable[[Column], Column]) -> Column:
-    """Turn an array of structs into a map with one entry per non-null ``position`` field.
-
-    ``value`` gets the array of the cells that share a position and returns that position's entry.
-    """
-    positions = F.array_compact(F.array_distinct(cells[position]))
-    groups = F.transform(positions, lambda at: F.filter(cells, lambda cell: cell[position] == at))
-    return F.map_from_arrays(positions, F.transform(groups, value))
-
-
-def dense_vector(sparse: Column, size: int) -> Column:
-    """The array of positions 1 to ``size`` of a sparse vector, with 0 where it has no entry."""
-    # Repeating the map evaluates it once; named inside the lambda it would be built per entry.
-    return F.transform(
-        F.array_repeat(sparse, size), lambda entries, at: F.coalesce(entries[at + 1], F.lit(0))
-    )
+def dense_vector(positions: Column, values: Column, size: int) -> Column:
+    """An array of ``size`` entries: the values at their distinct 1-based positions, else 0."""
+    # Repeating the map builds it once; named inside the lambda it would be built per entry.
+    copies = F.array_repeat(F.map_from_arrays(positions, values), size)
+    return F.transform(copies, lambda sparse, at: F.coalesce(sparse[at + 1], F.lit(0)))

@@ -1,14 +1,14 @@
 """Chronological validation, and how well a model ranks."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.concurrency import run_together
 from ebbline.functions.months import MonthRange, shift_month
 from ebbline.models.logistic import LogisticModel
 from ebbline.models.scaling import SCALINGS, fit_scalers
@@ -19,8 +19,6 @@ from ebbline.settings import FIRST_MONTH, FOLDS, LAST_TRAINING_MONTH, TEST_LEAD_
 # A sequence spans two months, so the first complete one ends in the second month on record.
 FIRST_SEQUENCE_MONTH = shift_month(FIRST_MONTH, 1)
 
-_CONCURRENT_FOLDS = 4
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -54,8 +52,7 @@ def assign_folds(samples: DataFrame, folds: Sequence[Fold]) -> DataFrame:
 def walk_forward(samples: DataFrame, columns: Sequence[str], folds: Sequence[Fold]) -> DataFrame:
     """Each fold's test samples, with a ``probability`` for every ``scaling`` of the columns.
 
-    Scalers and models see only their fold's training months. Folds are fitted side by side, since
-    one fit is a chain of short jobs that leaves much of a cluster idle.
+    Scalers and models see only their fold's training months.
     """
 
     def test_fold(fold: Fold) -> DataFrame:
@@ -70,8 +67,8 @@ def walk_forward(samples: DataFrame, columns: Sequence[str], folds: Sequence[Fol
             F.lit(fold.number).alias("fold"), *USER_MONTH, "churned", F.inline(F.array(*scores))
         )
 
-    with ThreadPoolExecutor(_CONCURRENT_FOLDS) as pool:
-        tested = reduce(lambda first, second: first.unionByName(second), pool.map(test_fold, folds))
+    results = run_together(samples.sparkSession, *[partial(test_fold, fold) for fold in folds])
+    tested = reduce(lambda first, second: first.unionByName(second), results)
     return tested.select("fold", "scaling", *USER_MONTH, "churned", "probability")
 
 

@@ -19,12 +19,13 @@ def menu_shares(menu_views: DataFrame, size: int) -> DataFrame:
 
     The input has a ``count`` of views per user and ``position_d1``.
     """
-    counts = F.map_from_entries(F.collect_list(F.struct("position_d1", "count")))
     users = menu_views.groupBy("user_id").agg(
-        F.sum("count").alias("categorised_views"), dense_vector(counts, size).alias("counts")
+        F.sum("count").alias("categorised_views"),
+        F.collect_list(F.struct("position_d1", "count")).alias("cells"),
     )
-    shares = F.transform("counts", lambda views: views / F.col("categorised_views"))
-    return users.select("user_id", "categorised_views", shares.alias("shares"))
+    shares = F.transform("cells.count", lambda views: views / F.col("categorised_views"))
+    vector = dense_vector(F.col("cells.position_d1"), shares, size)
+    return users.select("user_id", "categorised_views", vector.alias("shares"))
 
 
 def segment_users(users: DataFrame, segments: int = SEGMENTS) -> DataFrame:

@@ -4,15 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.numeric import percentage, round_half_even
-from ebbline.functions.vectors import array_total, dense_vector
+from ebbline.functions.vectors import dense_vector
 from ebbline.operators.depth import depth_ratio
 from ebbline.operators.views import USER_MONTH
 
 
 def _block(cells: Column, values: Column, size: int) -> Column:
     """The cells' values by position, with 0 elsewhere; null as a whole if there are no cells."""
-    vector = dense_vector(F.map_from_arrays(cells["position"], values), size)
-    return F.when(F.size(cells) > 0, vector)
+    return F.when(F.size(cells) > 0, dense_vector(cells["position"], values, size))
 
 
 def category_visit_flags(cells: Column, size: int) -> Column:
@@ -20,10 +19,9 @@ def category_visit_flags(cells: Column, size: int) -> Column:
     return _block(cells, F.array_repeat(F.lit(1), F.size(cells)), size)
 
 
-def user_exit_share(cells: Column, size: int) -> Column:
-    """Each category's percentage of the exits that were made on categorised pages."""
+def user_exit_share(cells: Column, all_exits: Column, size: int) -> Column:
+    """Each category's percentage of ``all_exits``, those made on categorised pages."""
     exited = F.filter(cells, lambda cell: cell["exits"] > 0)
-    all_exits = array_total(cells["exits"])
     return _block(exited, F.transform(exited["exits"], lambda n: percentage(n, all_exits)), size)
 
 
@@ -55,12 +53,13 @@ def user_month_matrix(usage: DataFrame, depth: int, size: int) -> DataFrame:
     user_months = categories.groupBy(*USER_MONTH, "churned").agg(
         depth_ratio(F.sum("views"), F.sum("exits")).alias("pages_per_session"),
         F.collect_list(cell).alias("cells"),
+        F.sum(cell["exits"]).alias("categorised_exits"),
     )
     cells = F.col("cells")
     return user_months.withColumns(
         {
             "visited": category_visit_flags(cells, size),
-            "exit_share": user_exit_share(cells, size),
+            "exit_share": user_exit_share(cells, F.col("categorised_exits"), size),
             "dwell": user_category_dwell(cells, size),
         }
-    ).drop("cells")
+    ).drop("cells", "categorised_exits")

@@ -21,13 +21,10 @@ def snapshot_rules() -> Rules:
     }
 
 
-def monthly_snapshots(raw: DataFrame) -> DataFrame:
-    """Each member's last usable row in each monthly file.
-
-    A member is paid if they hold either insurance plan; an unpaid fee does not change that.
-    """
+def _usable_rows(raw: DataFrame) -> DataFrame:
+    """The usable rows, typed. Either insurance plan makes a member paid, whatever their fee."""
     insured = (F.col("fcip_yn") == "Y") | (F.col("ip_insr_cd") == "Y")
-    usable = passing(raw, snapshot_rules()).select(
+    return passing(raw, snapshot_rules()).select(
         F.col("party_id").alias("user_id"),
         "file_month",
         "row_seq",
@@ -36,13 +33,17 @@ def monthly_snapshots(raw: DataFrame) -> DataFrame:
         F.col("fee_yn").alias("fee_unpaid"),
         F.when(insured, "Y").otherwise("N").alias("paid"),
     )
-    return keep_last(usable, ["user_id", "file_month"], ["row_seq"])
+
+
+def monthly_snapshots(raw: DataFrame) -> DataFrame:
+    """Each member's last usable row in each monthly file."""
+    return keep_last(_usable_rows(raw), ["user_id", "file_month"], ["row_seq"])
 
 
 def member_snapshot(raw: DataFrame, file_month: date) -> DataFrame:
-    """One row per member of one month's file."""
-    one_file = raw.where(F.col("file_month") == file_month)
-    return monthly_snapshots(one_file).drop("file_month", "row_seq")
+    """Each member's last usable row in one month's file."""
+    one_file = _usable_rows(raw.where(F.col("file_month") == file_month)).drop("file_month")
+    return keep_last(one_file, ["user_id"], ["row_seq"]).drop("row_seq")
 
 
 def unpaid_members(members: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def attach_members(rows: DataFrame, members: DataFrame, *columns: str) -> DataFr
 def member_records(raw: DataFrame) -> DataFrame:
     """Rows for the current-member table, from any number of monthly files."""
     return merge_member_records(
-        monthly_snapshots(raw).select(
+        _usable_rows(raw).select(
             "user_id",
             "signup_date",
             "last_login_date",

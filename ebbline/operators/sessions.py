@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.vectors import array_total, dense_vector, sparse_vector, text_array
-from ebbline.operators.layout import FeatureLayout, Menus
+from ebbline.functions.vectors import dense_vector, text_array
+from ebbline.operators.layout import Menus
 from ebbline.operators.skew import lookup
 from ebbline.operators.validation import one_row_per
 from ebbline.operators.views import SESSION, USER_MONTH, VIEW_ORDER
@@ -52,14 +52,6 @@ def drop_uncategorised_sessions(sessions: DataFrame) -> DataFrame:
     return sessions.where(~is_uncategorised()).drop("lacks_cat1", "lacks_cat2")
 
 
-def _view_count(cells: Column) -> Column:
-    return array_total(cells["views"]).cast("bigint")
-
-
-def _mean_dwell(cells: Column) -> Column:
-    return array_total(cells["dwell"]) / array_total(cells["views"])
-
-
 def session_profiles(views: DataFrame, scope: Sequence[str] = USER_MONTH) -> DataFrame:
     """Each session's day, length, exit and ``cells``: its views and dwell per pair of menus.
 
@@ -73,7 +65,9 @@ def session_profiles(views: DataFrame, scope: Sequence[str] = USER_MONTH) -> Dat
         F.sum("dwell").alias("dwell"),
         F.max(F.struct(*VIEW_ORDER, "dt")).alias("last"),
     )
-    profiles = cells.groupBy(*key).agg(
+    # A session's cells lie in different tasks, so gathering them before the shuffle gains nothing.
+    sessions = cells.repartition(*key).groupBy(*key)
+    profiles = sessions.agg(
         F.max("last.dt").alias("dt"),
         F.sum("views").alias("page_views"),
         (F.count(top) == 0).alias("lacks_cat1"),
@@ -84,18 +78,29 @@ def session_profiles(views: DataFrame, scope: Sequence[str] = USER_MONTH) -> Dat
     return one_row_per(profiles, key, "the session feature blocks")
 
 
+def _cells_by_category(depth: int) -> Column:
+    """A profile's cells summed up per category of one depth."""
+    position = f"position_d{depth}"
+    return F.expr(f"""
+        transform(array_compact(array_distinct(cells.{position})), place -> aggregate(
+            filter(cells, cell -> cell.{position} = place),
+            struct(place AS position, 0L AS views, 0L AS dwell),
+            (total, cell) -> (place, total.views + cell.views, total.dwell + cell.dwell)
+        ))
+    """)
+
+
 def with_feature_vectors(profiles: DataFrame, menus: Menus) -> DataFrame:
     """Replace a profile's cells and exit by the five arrays of the session layout."""
-    cells = F.col("cells")
-    sparse = {"exit_d1": F.create_map("exit_position", F.lit(1))}
-    for depth in (1, 2):
-        sparse[f"views_d{depth}"] = sparse_vector(cells, f"position_d{depth}", _view_count)
-        sparse[f"dwell_d{depth}"] = sparse_vector(cells, f"position_d{depth}", _mean_dwell)
-    vectors = {
-        block.column: dense_vector(sparse[block.column], len(block.categories))
-        for block in FeatureLayout.for_sessions(menus).blocks
-    }
-    return profiles.withColumns(vectors).drop("cells", "exit_position")
+    by_depth = {f"cells_d{depth}": _cells_by_category(depth) for depth in (1, 2)}
+    vectors = {"exit_d1": dense_vector(F.array("exit_position"), F.lit([1]), len(menus.top))}
+    for depth, name in enumerate(by_depth, start=1):
+        cells, size = F.col(name), len(menus.at(depth))
+        mean_dwell = F.transform(cells, lambda cell: cell["dwell"] / cell["views"])
+        vectors[f"views_d{depth}"] = dense_vector(cells["position"], cells["views"], size)
+        vectors[f"dwell_d{depth}"] = dense_vector(cells["position"], mean_dwell, size)
+    described = profiles.withColumns(by_depth).withColumns(vectors)
+    return described.drop("cells", "exit_position", *by_depth)
 
 
 def name_exit(sessions: DataFrame, menus: Menus) -> DataFrame:

@@ -44,8 +44,9 @@ def first_failure(rules: Rules) -> Column:
 
 def rejected(rows: DataFrame, rules: Rules, name: str = "failed_rule") -> DataFrame:
     """The rows that break a rule, each with the first one that it breaks."""
-    breaks_any = ~all_of(rules.values()).eqNullSafe(True)
-    return rows.where(breaks_any).withColumn(name, first_failure(rules))
+    # Unlike a filter on the failure, exploding it leaves a single copy of the rules in the plan.
+    failures = [F.when(~met.eqNullSafe(True), F.lit([rule])) for rule, met in rules.items()]
+    return rows.withColumn(name, F.explode(F.coalesce(*failures)))
 
 
 def one_row_per(rows: DataFrame, keys: Sequence[str], table: str) -> DataFrame:

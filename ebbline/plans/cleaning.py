@@ -1,10 +1,12 @@
 """Jobs that validate and type the raw inputs."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.concurrency import run_together
 from ebbline.errors import DataCheckError
 from ebbline.operators import catalog
 from ebbline.operators.member_days import member_day_rules
@@ -81,8 +83,11 @@ def member_day_features(
     Invalid rows are quarantined, and missing signup dates are repaired month by month.
     """
     data, out = AppData(spark, data_dir), OutputFolder(spark, out_dir)
-    figures = _quarantine(out, data, "member_days", member_day_rules())
-    states = out.write_table("member_day_features", data.member_states)
+    figures, states = run_together(
+        spark,
+        partial(_quarantine, out, data, "member_days", member_day_rules()),
+        partial(out.write_table, "member_day_features", data.member_states),
+    )
     out.report("member_day_features", {**figures, "rows_out": states.count()})
     return states
 
@@ -117,8 +122,12 @@ def _quarantine(out: OutputFolder, data: AppData, table: str, rules: Rules) -> d
 def _store_views(
     out: OutputFolder, name: str, data: AppData, layout: LogLayout, views: DataFrame
 ) -> DataFrame:
-    figures = _quarantine(out, data, layout.table, view_rules(layout))
-    figures |= out.write_and_measure(name, views, ["month"], F.count("*").alias("rows_out"))
+    rejects, kept = run_together(
+        data.spark,
+        partial(_quarantine, out, data, layout.table, view_rules(layout)),
+        partial(out.write_and_measure, name, views, ["month"], F.count("*").alias("rows_out")),
+    )
+    figures = rejects | kept
     out.report(name, figures)
     if figures["rows_out"] + figures["rejected"] != figures["rows_in"]:
         raise DataCheckError(f"kept and rejected rows of {layout.table} do not add up: {figures}")

@@ -5,10 +5,12 @@ All of these cover unpaid members, count views without a session id, and pool mo
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.concurrency import run_together
 from ebbline.functions.months import Periods
 from ebbline.functions.rewards import in_reward
 from ebbline.operators import classes, depth, traffic
@@ -48,31 +50,36 @@ def cohort_report(
     periods = Periods(period_months, tuple(period_starts))
     data = AppData(spark, data_dir, snapshot_month=snapshot_month, months=periods.span)
     out = OutputFolder(spark, out_dir)
-
-    def store(name: str, table: DataFrame) -> DataFrame:
-        return out.write_partitions(name, table, ["period"])
-
-    usage = materialize(data.member_usage(data.all_views, periods), "usage")
-    page_months = materialize(traffic.page_month_users(usage), "page-months")
+    usage, depths, menus = run_together(
+        spark,
+        partial(materialize, data.member_usage(data.all_views, periods), "usage"),
+        partial(materialize, _depths(data, periods), "depths"),
+        partial(Menus.of, data.pages),
+    )
+    page_months, reach = run_together(
+        spark,
+        partial(materialize, traffic.page_month_users(usage), "page-months"),
+        partial(materialize, classes.class_category_reach(usage), "reach"),
+    )
     page_uv = traffic.page_monthly_uv(page_months, min_page_users)
-    menus = Menus.of(data.pages).top
-    store("page_monthly_uv", _with_page_labels(page_uv, data))
-    store("category_page_uv", traffic.category_page_uv(page_months))
-    store("page_uv_distribution", traffic.page_uv_distribution(page_uv))
-    store("uv_threshold_report", traffic.uv_threshold_report(page_months, menus, min_page_users))
-
-    depths = materialize(_depths(data, periods), "depths")
-    store("session_depth_summary", depth.describe_by_class(depths))
-    store("session_depth_histogram", depth.session_depth_histogram(depths))
-
-    reach = materialize(classes.class_category_reach(usage), "reach")
-    comparison = classes.class_comparison(traffic.discount_quiet_pages(usage, page_uv), reach)
-    comparison = materialize(comparison, "comparison")
+    timed_usage = traffic.discount_quiet_pages(usage, page_uv)
+    comparison = materialize(classes.class_comparison(timed_usage, reach), "comparison")
     contrasts = classes.class_contrasts(comparison, reach)
-    store("class_category_reach", reach)
-    store("top_categories", classes.top_categories(comparison))
-    store("ranked_class_contrasts", classes.rank_contrasts(contrasts))
-    return store("cohort_report", comparison)
+    tables = {
+        "cohort_report": comparison,
+        "session_depth_summary": depth.describe_by_class(depths),
+        "session_depth_histogram": depth.session_depth_histogram(depths),
+        "class_category_reach": reach,
+        "page_monthly_uv": _with_page_labels(page_uv, data),
+        "category_page_uv": traffic.category_page_uv(page_months),
+        "page_uv_distribution": traffic.page_uv_distribution(page_uv),
+        "uv_threshold_report": traffic.uv_threshold_report(page_months, menus.top, min_page_users),
+        "top_categories": classes.top_categories(comparison),
+        "ranked_class_contrasts": classes.rank_contrasts(contrasts),
+    }
+    store = partial(out.write_partitions, by=["period"])
+    run_together(spark, *[partial(store, name, rows) for name, rows in tables.items()])
+    return comparison
 
 
 def cohort_views(spark: SparkSession, data_dir: str) -> DataFrame:

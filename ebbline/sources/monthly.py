@@ -3,10 +3,11 @@
 import csv
 from collections.abc import Iterable, Mapping
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbline.concurrency import run_together
 from ebbline.sources.files import data_files, first_line, join_path, list_folder
 
 _PREFIX = "month="
@@ -34,7 +35,8 @@ def stored_months(spark: SparkSession, folder: str) -> list[date]:
 def columns_by_month(spark: SparkSession, folder: str) -> dict[date, list[tuple[str, str]]]:
     """The names and types of each Parquet month's columns, from one file footer per month."""
     months = stored_months(spark, folder)
-    return {month: spark.read.parquet(month_path(folder, month)).dtypes for month in months}
+    scans = [partial(spark.read.parquet, month_path(folder, month)) for month in months]
+    return {month: scan.dtypes for month, scan in zip(months, run_together(spark, *scans))}
 
 
 def read_months(spark: SparkSession, folder: str) -> DataFrame:

@@ -138,8 +138,6 @@ def test_periods_tile_the_calendar_or_follow_given_starts(frame):
         Periods(3, (month("2020-01"), month("2020-03")))
 
 
-def test_cells_become_a_dense_vector(frame):
-    cells = [{"at": 3, "n": 1}, {"at": None, "n": 9}, {"at": 1, "n": 2}, {"at": 3, "n": 4}]
-    rows = frame("cells array<struct<at: int, n: int>>", (cells,))
-    sparse = vectors.sparse_vector(rows.cells, "at", lambda same: vectors.array_total(same["n"]))
-    assert rows.select(vectors.dense_vector(sparse, 4)).first()[0] == [2, 0, 5, 0]
+def test_positions_and_values_become_a_dense_vector(frame):
+    rows = frame("places array<int>, values array<int>", ([3, 1], [5, 2]))
+    assert rows.select(vectors.dense_vector(rows.places, rows.values, 4)).first()[0] == [2, 0, 5, 0]
