@@ -38,11 +38,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    flag = f"--{option.name.replace('_', '-')}"
+    if option.annotation is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
+        return
     value_type = (*get_args(option.annotation), option.annotation)[0]
     required = option.default is option.empty
     shown = f"{option.default:%Y-%m}" if isinstance(option.default, date) else option.default
     command.add_argument(
-        f"--{option.name.replace('_', '-')}",
+        flag,
         type=month if value_type is date else value_type,
         metavar="YYYY-MM" if value_type is date else None,
         nargs="+" if get_origin(option.annotation) is Sequence else None,

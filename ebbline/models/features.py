@@ -17,7 +17,7 @@ def _mean(values: str) -> Column:
     return array_total(F.col(values)) / F.size(values)
 
 
-def block_entries(block: FeatureBlock) -> dict[str, Column]:
+def _block_entries(block: FeatureBlock) -> dict[str, Column]:
     """A block's entries by column name; a null array counts as zeros."""
     return {
         name: F.expr(f"coalesce({block.column}[{index}], 0)")
@@ -36,7 +36,7 @@ def matrix_features(layout: FeatureLayout) -> Features:
     All are brought to ranges of about one, except breadth: as the strongest signal it keeps its
     own scale, on which the penalty hardly holds it back.
     """
-    visits, exits, dwell = (block_entries(block) for block in layout.blocks)
+    visits, exits, dwell = (_block_entries(block) for block in layout.blocks)
     return {
         "visited_categories": visited_categories(),
         "pages_per_session": _damped(F.col("pages_per_session")),

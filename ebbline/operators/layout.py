@@ -22,6 +22,9 @@ from ebbline.operators.validation import collect_few
 # Member attributes that models get as integer codes, and the columns that hold the codes.
 CODE_COLUMNS = {"gender": "gender_code", "push_enabled": "push_code"}
 
+# The sorted values of each coded attribute. A value's index in its list is its code.
+Codes = Mapping[str, Sequence[str]]
+
 
 @dataclass(frozen=True)
 class Menus:
@@ -180,8 +183,8 @@ class FeatureLayout:
         return wide.select(*others, F.inline(F.array(*entries).cast(f"array<struct<{entry}>>")))
 
 
-def fit_codes(rows: DataFrame) -> dict[str, list[str]]:
-    """The sorted values of each coded attribute. A value's index in its list is its code."""
+def fit_codes(rows: DataFrame) -> Codes:
+    """Codes for the attribute values that occur in the rows."""
     values = rows.unpivot([], list(CODE_COLUMNS), "attribute", "value").dropna().distinct()
     found = collect_few(values, "values of coded member attributes")
     return {
@@ -190,7 +193,7 @@ def fit_codes(rows: DataFrame) -> dict[str, list[str]]:
     }
 
 
-def encode_ordinal(rows: DataFrame, codes: Mapping[str, Sequence[str]]) -> DataFrame:
+def encode_ordinal(rows: DataFrame, codes: Codes) -> DataFrame:
     """Replace each coded attribute by its code; a null or unseen value gets -1."""
     encoded = {
         column: F.zeroifnull(position_in(codes[attribute], F.col(attribute))) - 1

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.months import month_of
 from ebbline.functions.parsing import COMPACT_DATE, DECIMAL_NUMBER, null_sentinels
-from ebbline.operators.skew import slice_count
+from ebbline.operators.skew import shuffle_tasks
 from ebbline.operators.validation import Rules, is_complete, one_row_per, passing, rejected
 from ebbline.settings import HABIT_GAP_DAYS, MAX_POSTING_LAG_DAYS, MISSING_TEXT
 
@@ -104,7 +104,7 @@ def _repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     chunks = (
         rows.where(total > 0)
         .withColumn("done", F.explode(F.sequence(F.lit(0), total - 1, F.lit(_REPEAT_CHUNK))))
-        .repartition(slice_count(rows), *rows.columns, "done")
+        .repartition(shuffle_tasks(rows), *rows.columns, "done")
     )
     size = F.least(total - done, F.lit(_REPEAT_CHUNK)).cast("int")
     repeated = chunks.withColumn("copy", F.explode(F.array_repeat(F.lit(True), size)))

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ebbline.operators.skew import heavy_key_test, slice_count
+from ebbline.operators.skew import find_heavy_keys
 from ebbline.sources.workspace import materialize
 
 _SLICE = "_slice"
@@ -41,17 +41,17 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Arrange rows by ascending ``order``, which must leave no ties within a key."""
-        is_heavy = heavy_key_test(rows, keys)
-        if is_heavy is None:
+        heavy = find_heavy_keys(rows, keys)
+        if heavy is None:
             return cls(keys, order, rows, None)
         slice_id = F.struct(F.struct(*keys).alias("key"), F.spark_partition_id().alias("number"))
         sliced = (
-            rows.where(is_heavy)
-            .repartitionByRange(slice_count(rows), *keys, *order)
+            rows.where(heavy.test)
+            .repartitionByRange(heavy.slices, *keys, *order)
             .withColumn(_SLICE, slice_id)
         )
         # Range bounds come from a sample, so the slices are stored to keep them fixed.
-        return cls(keys, order, rows.where(~is_heavy), materialize(sliced, "slices"))
+        return cls(keys, order, rows.where(~heavy.test), materialize(sliced, "slices"))
 
     def with_next(self, column: str, name: str) -> Self:
         """Add the next row's value of ``column``; null on a key's last row."""
@@ -98,7 +98,7 @@ class Timeline:
     def _carry(self, summary: Column, from_others: Column) -> DataFrame:
         """Summarise each slice, and hand its rows what ``from_others`` makes of the summaries.
 
-        There are at most twice ``slice_count`` summaries, whatever the size of the data.
+        The summaries are safe to broadcast: there are a few per shuffle task, whatever the data.
         """
         summaries = self.sliced.groupBy(_SLICE).agg(summary.alias(_CARRY))
         return self.sliced.join(F.broadcast(summaries.withColumn(_CARRY, from_others)), _SLICE)

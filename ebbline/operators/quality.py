@@ -24,11 +24,14 @@ def profile_values(rows: DataFrame) -> DataFrame:
     """Filled count, exact distinct count and commonest value of every text column."""
     text_columns = [name for name, dtype in rows.dtypes if dtype == "string"]
     value, count = F.col("value"), F.col("count")
-    counts = rows.unpivot([], text_columns, "column_name", "value").groupBy("column_name", value)
+    null_row = rows.sparkSession.range(1, numPartitions=1).select()
+    never_empty = rows.unionByName(null_row, allowMissingColumns=True)
     filled_count = F.when(value.isNotNull(), count).otherwise(0)
     commonest = F.min(F.struct((-filled_count).alias("rarity"), value))
     return (
-        counts.count()
+        never_empty.unpivot([], text_columns, "column_name", "value")
+        .groupBy("column_name", value)
+        .count()
         .groupBy("column_name")
         .agg(
             F.sum(filled_count).alias("non_null"),

@@ -9,6 +9,7 @@ Two session settings tune this module. They change how work is spread, never a r
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,42 +22,58 @@ _DEFAULTS = {HEAVY_KEY_ROWS: 200_000, BROADCAST_BYTES: 32 * 1024 * 1024}
 # A key at the threshold shows up about this often in the sample that looks for heavy keys.
 _SAMPLED_ROWS_PER_HEAVY_KEY = 100
 
+# Slices are kept this many times smaller than a task's fair load, so that tasks come out even.
+_SLICES_PER_TASK = 4
+
 # A stream cannot be sampled ahead, so every key of it is dealt out over this many tasks.
 _STREAM_SLICES = 16
 
-_SLICES_PER_PARTITION = 4
 _ROW_OVERHEAD_BYTES = 32
 _SALT = "_salt"
 
 
+@dataclass(frozen=True)
+class HeavyKeys:
+    """A predicate that holds for the rows of heavy keys, and how many slices those rows need."""
+
+    test: Column
+    slices: int
+
+
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def slice_count(rows: DataFrame) -> int:
-    """Into how many slices the rows of heavy keys are cut."""
-    return _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_tasks(rows: DataFrame) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate that holds for the rows of heavy keys, or None if there are none.
+def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
+    """The keys that are too large for one task, or None if there are none.
 
-    Keys are counted in a sample, and only their hashes are collected. At most ``slice_count`` of
-    them are: any further key is smaller than a slice, so splitting it would gain nothing.
+    Keys are counted in a sample, and only the hashes of a few per shuffle task are collected. Any
+    further key is smaller than a slice, so splitting it would gain nothing.
     """
+    if rows.isStreaming:
+        return HeavyKeys(F.lit(True), _STREAM_SLICES)
     threshold = _setting(rows, HEAVY_KEY_ROWS)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / threshold)
+    sampled_threshold = min(threshold, _SAMPLED_ROWS_PER_HEAVY_KEY)
+    most_slices = _SLICES_PER_TASK * shuffle_tasks(rows)
     key_hash = F.xxhash64(*keys)
-    heaviest = (
+    sizes = dict(
         rows.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(key_hash.alias("key_hash"))
+        .sample(fraction=sampled_threshold / threshold, seed=0)
+        .groupBy(key_hash)
         .count()
-        .where(F.col("count") > threshold * fraction)
+        .where(F.col("count") > sampled_threshold)
         .orderBy(F.desc("count"))
-        .take(slice_count(rows))
+        .take(most_slices)
     )
-    return key_hash.isin([key.key_hash for key in heaviest]) if heaviest else None
+    if not sizes:
+        return None
+    slices = _SLICES_PER_TASK * sum(sizes.values()) // sampled_threshold
+    return HeavyKeys(key_hash.isin(list(sizes)), min(slices, most_slices))
 
 
 def fits_broadcast(dimension: DataFrame) -> bool:
@@ -79,14 +96,11 @@ def salted_join(
     Only the dimension rows of heavy keys are copied. The salt is a hash of ``spread_by`` and not a
     random number, so a task that runs again after a failure sends each row to the same place.
     """
-    if rows.isStreaming:
-        is_heavy, slices = F.lit(True), _STREAM_SLICES
-    else:
-        is_heavy, slices = heavy_key_test(rows, keys), slice_count(rows)
-    if is_heavy is None:
+    heavy = find_heavy_keys(rows, keys)
+    if heavy is None:
         return rows.join(dimension, list(keys), how)
-    own_salt = F.when(is_heavy, F.pmod(F.xxhash64(spread_by), slices)).otherwise(0)
-    all_salts = F.sequence(F.lit(0).cast("bigint"), F.when(is_heavy, slices - 1).otherwise(0))
+    salts = F.when(heavy.test, heavy.slices).otherwise(1).cast("bigint")
+    own_salt, all_salts = F.pmod(F.xxhash64(spread_by), salts), F.sequence(F.lit(0), salts - 1)
     # Equal keys hash alike only if they have the same type.
     aligned = dimension.withColumns({k: F.col(k).try_cast(rows.schema[k].dataType) for k in keys})
     return (

@@ -72,6 +72,7 @@ def collect_few(rows: DataFrame, what: str, limit: int = 10_000) -> list[Row]:
     return found
 
 
-def months_in(rows: DataFrame) -> list[date]:
-    """The distinct values of ``month``, for filters that let a scan skip all other months."""
-    return sorted(row.month for row in collect_few(rows.select("month").distinct(), "months"))
+def in_months_of(rows: DataFrame) -> Column:
+    """A filter for the months that the rows have. Being constant, it lets scans skip the others."""
+    months = collect_few(rows.select("month").distinct(), "months", limit=12 * date.max.year)
+    return F.col("month").isin([row.month for row in months])

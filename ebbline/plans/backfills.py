@@ -18,7 +18,7 @@ from ebbline.operators.skew import lookup
 from ebbline.operators.validation import collect_few, rows_with_nulls
 from ebbline.operators.views import USER_MONTH
 from ebbline.plans.inputs import AppData
-from ebbline.plans.sessions import app_menus
+from ebbline.plans.session_tables import app_menus
 from ebbline.settings import FIRST_MONTH, LATEST_MONTH
 from ebbline.sources.monthly import columns_by_month, read_months
 from ebbline.sources.outputs import OutputFolder

@@ -25,6 +25,7 @@ def import_csv_exports(
     latest_month: date = LATEST_MONTH,
     catalog_file: str = "page_catalog.csv",
     label_file: str = "monthly_class.csv",
+    multiline: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Turn a folder of CSV exports into the data folder that all other jobs read.
@@ -32,6 +33,8 @@ def import_csv_exports(
     Importing a month again replaces it. The points file of the month before ``start`` is taken as
     well, since its points can be posted in ``start``. Exports that were not delivered are skipped;
     the result shows the rows that are now stored for each table and file month.
+
+    Set ``multiline`` if quoted fields may hold line breaks. Files can then no longer be split.
     """
     out = OutputFolder(spark, out_dir)
     stored = {}
@@ -43,11 +46,11 @@ def import_csv_exports(
             if exists(spark, export_path(data_dir, table, month))
         ]
         if delivered:
-            rows = scan_months(spark, data_dir, table, delivered)
+            rows = scan_months(spark, data_dir, table, delivered, multiline)
             stored[table] = out.write_partitions(f"{table}.parquet", rows, ["file_month"])
     for table, file in {"page_catalog": catalog_file, "monthly_class": label_file}.items():
         if exists(spark, path := join_path(data_dir, file)):
-            sheet = out.write_table(f"{table}.parquet", scan_sheet(spark, path, table))
+            sheet = out.write_table(f"{table}.parquet", scan_sheet(spark, path, table, multiline))
             stored[table] = sheet.withColumn("file_month", F.lit(None).cast("date"))
     if not stored:
         raise FileNotFoundError(f"{data_dir} holds no exports for these months")

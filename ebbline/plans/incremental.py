@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from ebbline.functions.months import MonthRange, shift_month
 from ebbline.operators.labels import active_months, churn_labels
 from ebbline.operators.members import member_records, merge_member_records
-from ebbline.operators.validation import months_in
+from ebbline.operators.validation import in_months_of
 from ebbline.operators.views import USER_MONTH
 from ebbline.plans.inputs import AppData
 from ebbline.settings import FIRST_MONTH, LATEST_MONTH
-from ebbline.sources.files import exists
+from ebbline.sources.keyed_table import KeyedTable
+from ebbline.sources.monthly import stored_months
 from ebbline.sources.outputs import OutputFolder
 from ebbline.sources.workspace import materialize
 
 _VIEW_TABLE = "clean_applog"
+_LABEL_TABLE = "labels"
 
 
 def merge_views(out: OutputFolder, delivery: DataFrame) -> DataFrame:
@@ -29,15 +31,14 @@ def merge_views(out: OutputFolder, delivery: DataFrame) -> DataFrame:
     A view is known by its ``row_seq``. Only the months that gain a view are rewritten, which keeps
     their files compact however many deliveries bring late views.
     """
-    if not exists(out.spark, out.path(_VIEW_TABLE)):
+    if not stored_months(out.spark, out.path(_VIEW_TABLE)):
         return out.write_partitions(_VIEW_TABLE, delivery)
     delivery = materialize(delivery, "delivery")
     stored = out.read(_VIEW_TABLE, delivery.schema)
-    known = stored.where(F.col("month").isin(months_in(delivery)))
+    known = stored.where(in_months_of(delivery))
     new = materialize(delivery.join(known, "row_seq", "left_anti"), "new-views")
-    if touched := months_in(new):
-        earlier = stored.where(F.col("month").isin(touched))
-        out.write_partitions(_VIEW_TABLE, earlier.unionByName(new))
+    if not new.isEmpty():
+        out.write_partitions(_VIEW_TABLE, stored.where(in_months_of(new)).unionByName(new))
     return new
 
 
@@ -54,8 +55,8 @@ def late_view_month_rewrite(
     a second time at the end, which confirms that none of its views is missing or would be doubled.
     """
     views, out = AppData(spark, data_dir).views, OutputFolder(spark, out_dir)
-    if not exists(spark, out.path(_VIEW_TABLE)):
-        out.write_partitions(_VIEW_TABLE, views.where(F.col("file_month") < file_month))
+    if not stored_months(spark, out.path(_VIEW_TABLE)):
+        merge_views(out, views.where(F.col("file_month") < file_month))
     delivery = views.where(F.col("file_month") >= file_month)
     added = merge_views(out, delivery)
     repeated = merge_views(out, delivery)
@@ -98,14 +99,16 @@ def member_table_upsert(
     file_month: date = LATEST_MONTH,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Build the current-member table by upserts, so that members who left the files are kept.
+    """Upsert member files into the current-member table, which keeps those who left the files.
 
-    The files before ``file_month`` are merged first and the rest after them. The last of the old
-    files is then merged once more, as happens when a delivery is sent again, and changes nothing.
+    A new table is first filled from the files before ``file_month``. Then the later files are
+    merged, and after them the previous month's once more, in case it was sent again since.
     """
     rows, out = AppData(spark, data_dir).raw("member_days"), OutputFolder(spark, out_dir)
     delivered = F.col("file_month")
-    upsert_members(out, rows.where(delivered < file_month))
+    if out.load("progress/members") is None:
+        upsert_members(out, rows.where(delivered < file_month))
+        out.save("progress/members", {"filled_before": file_month})
     upsert_members(out, rows.where(delivered >= file_month))
     return upsert_members(out, rows.where(delivered == shift_month(file_month, -1)))
 
@@ -126,7 +129,7 @@ def update_labels(
 
     fresh = churn_labels(activity.read(), members, months).drop("signup_date")
     history = {"first_run": F.lit(run), "first_churned": F.col("churned")}
-    table = out.keyed_table("labels", fresh.withColumns(history).schema, key)
+    table = out.keyed_table(_LABEL_TABLE, fresh.withColumns(history).schema, key)
     stored = table.read().select(*key, F.struct("churned", "reward_expiry", *history).alias("old"))
     old = F.col("old")
     overturned = (old.churned != F.col("churned")) | (old.reward_expiry != F.col("reward_expiry"))
@@ -143,17 +146,22 @@ def churn_labels_incremental(
     latest_month: date = LATEST_MONTH,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Build the labels in monthly runs, showing which of them late views added or corrected.
+    """Extend the stored labels file by file, showing which of them late views added or corrected.
 
-    The first run takes all older files at once. Each later run reads one more file, and labels
-    the month before that file's.
+    There is a run for each of the last ``runs`` months up to ``latest_month``, unless the output
+    folder has had it already. A run reads the files that no earlier run has read, up to its own
+    month or, in the last run, all of them. It then labels the months before its own.
     """
     data, out = AppData(spark, data_dir, snapshot_month=latest_month), OutputFolder(spark, out_dir)
     members = materialize(data.members, "members")
-    unread = data.views
-    for run in range(1, runs):
-        file_month = shift_month(latest_month, run - runs)
-        arrived = F.col("file_month") <= file_month
-        update_labels(out, unread.where(arrived), members, MonthRange(FIRST_MONTH, file_month), run)
-        unread = unread.where(~arrived)
-    return update_labels(out, unread, members, MonthRange(FIRST_MONTH, latest_month), runs)
+    finished = [date.fromisoformat(month) for month in out.load("progress/labels") or []]
+    delivered = F.col("file_month")
+    for month in MonthRange.lookback(latest_month, runs):
+        if finished and month <= finished[-1]:
+            continue
+        unread = data.views.where(delivered > finished[-1]) if finished else data.views
+        new_views = unread if month == latest_month else unread.where(delivered <= month)
+        update_labels(out, new_views, members, MonthRange(FIRST_MONTH, month), len(finished) + 1)
+        finished.append(month)
+        out.save("progress/labels", finished)
+    return KeyedTable.open(spark, out.path(_LABEL_TABLE)).read()

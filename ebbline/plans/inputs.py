@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbline.concurrency import run_together
 from ebbline.functions.months import MonthRange, Periods
 from ebbline.operators.catalog import attach_pages, clean_pages
 from ebbline.operators.labels import active_months, churn_labels, stored_labels
@@ -54,6 +55,10 @@ class AppData:
             self._raw[table] = read_table(self.spark, self.data_dir, table)
         return self._raw[table]
 
+    def check(self, *tables: str) -> None:
+        """Check schemas now, so that a job of several stages does not fail on one halfway."""
+        run_together(self.spark, *[partial(self.raw, table) for table in tables])
+
     @cached_property
     def views(self) -> DataFrame:
         """The clean views of the original log."""

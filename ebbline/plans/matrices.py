@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.functions.months import Periods
+from ebbline.functions.months import MonthRange, Periods
 from ebbline.operators.layout import FeatureLayout, Menus
 from ebbline.operators.matrix import user_month_matrix
 from ebbline.operators.traffic import discount_quiet_pages, page_month_users, page_monthly_uv
@@ -18,6 +18,7 @@ def user_month_matrix_depth1(
     spark: SparkSession,
     data_dir: str,
     *,
+    month: date | None = None,
     snapshot_month: date = LATEST_MONTH,
     min_page_users: int = MIN_PAGE_USERS,
     out_dir: str | None = None,
@@ -25,8 +26,10 @@ def user_month_matrix_depth1(
     """Describe each month of an unpaid member by visits, exit share and dwell per top menu.
 
     The matrix is stored by month with one column per metric and menu, and returned with arrays.
+    With ``month``, only that month is read and replaced.
     """
-    data = AppData(spark, data_dir, snapshot_month=snapshot_month)
+    months = MonthRange.of_length(month, 1) if month else None
+    data = AppData(spark, data_dir, snapshot_month=snapshot_month, months=months)
     return _store_matrix(data, OutputFolder(spark, out_dir), 1, min_page_users)
 
 
@@ -34,6 +37,7 @@ def user_month_matrix_depth2(
     spark: SparkSession,
     data_dir: str,
     *,
+    month: date | None = None,
     snapshot_month: date = LATEST_MONTH,
     min_page_users: int = MIN_PAGE_USERS,
     out_dir: str | None = None,
@@ -41,8 +45,10 @@ def user_month_matrix_depth2(
     """Describe each month of an unpaid member by visits, exit share and dwell per submenu.
 
     The matrix is stored by month with one column per metric and menu, and returned with arrays.
+    With ``month``, only that month is read and replaced.
     """
-    data = AppData(spark, data_dir, snapshot_month=snapshot_month)
+    months = MonthRange.of_length(month, 1) if month else None
+    data = AppData(spark, data_dir, snapshot_month=snapshot_month, months=months)
     return _store_matrix(data, OutputFolder(spark, out_dir), 2, min_page_users)
 
 

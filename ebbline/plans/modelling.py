@@ -1,15 +1,13 @@
 """Jobs that train, test and apply models."""
 
-import math
 from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.functions.months import shift_month
-from ebbline.functions.vectors import text_array
-from ebbline.models import evaluation, features
+from ebbline.functions.months import Periods, shift_month
+from ebbline.models import evaluation, features, odds
 from ebbline.models.logistic import Features, LogisticModel
 from ebbline.models.segments import SEGMENTS, menu_shares, segment_users
 from ebbline.operators.catalog import attach_pages
@@ -17,6 +15,7 @@ from ebbline.operators.classes import labelled
 from ebbline.operators.layout import FeatureLayout, Menus
 from ebbline.operators.members import unpaid_members
 from ebbline.operators.ordering import Timeline
+from ebbline.operators.usage import page_visits
 from ebbline.operators.views import USER_MONTH
 from ebbline.plans.inputs import AppData
 from ebbline.plans.matrices import build_matrix
@@ -80,31 +79,13 @@ def churn_model_walk_forward(
 def churn_odds_by_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how visiting each top menu goes with churn, with the other menus held equal.
 
-    An odds ratio below 1 means that visitors of the menu churn less. User-months with the same
-    visits and label are merged before the fit, so its cost hardly grows with the users.
+    An odds ratio below 1 means that visitors of the menu churn less.
     """
-    matrix, layout = _top_menu_matrix(AppData(spark, data_dir))
-    block = layout.blocks[0]
-    patterns = materialize(labelled(matrix).groupBy("visited", "churned").count(), "patterns")
-    model = LogisticModel.fit(
-        patterns, features.block_entries(block), tolerance=1e-12, copies="count"
-    )
-    both_classes = patterns.select("churned").distinct().count() == 2
-    ratios = [math.exp(weight) if both_classes else None for weight in model.weights.values()]
-
-    visits = F.col("flag") * F.col("count")
-    totals = (
-        patterns.select("*", F.posexplode("visited").alias("index", "flag"))
-        .groupBy("index")
-        .agg(F.sum(visits).alias("all"), F.sum(visits * F.col("churned")).alias("lost"))
-    )
-    menus = spark.range(1).select(F.posexplode(text_array(block.categories)).alias("index", "cat1"))
-    return menus.join(totals, "index", "left").select(
-        "cat1",
-        F.zeroifnull("all").alias("user_months"),
-        F.zeroifnull("lost").alias("churned_months"),
-        F.get(F.lit(ratios).cast("array<double>"), "index").alias("odds_ratio"),
-    )
+    data = AppData(spark, data_dir)
+    menus = Menus.of(data.pages)
+    visits = menus.locate(data.member_usage(data.views, Periods(length=1), page_visits))
+    patterns = materialize(odds.visit_patterns(labelled(visits)), "patterns")
+    return odds.odds_by_menu(patterns, menus.top)
 
 
 def churn_scoring(

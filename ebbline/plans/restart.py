@@ -1,17 +1,16 @@
 """Writing the session dataset month by month, so that a stopped run can be taken up again."""
 
-from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.months import MonthRange, shift_month
-from ebbline.operators.layout import Menus, fit_codes
+from ebbline.operators.layout import fit_codes
 from ebbline.operators.sessions import drop_uncategorised_sessions
-from ebbline.plans import sessions as session_plans
+from ebbline.plans import session_tables as tables
 from ebbline.plans.inputs import AppData
-from ebbline.plans.sessions import DATASET_TABLE
+from ebbline.plans.session_tables import DATASET_INPUTS, DATASET_TABLE
 from ebbline.settings import FIRST_MONTH, LATEST_MONTH
 from ebbline.sources.outputs import OutputFolder
 
@@ -81,16 +80,17 @@ def _prepare(
     out: OutputFolder, data_dir: str, snapshot_month: date, months: MonthRange, due: list[date]
 ) -> DataFrame:
     """The dataset for the due months. Only a run that must fit the codes reads the whole range."""
-    encoding = out.load(f"{_PROGRESS}/encoding")
-    needed = MonthRange.through(due[0], due[-1]) if encoding else months
+    menus, codes = tables.load_encoding(out)
+    needed = MonthRange.through(due[0], due[-1]) if codes else months
     data = AppData(out.spark, data_dir, snapshot_month=snapshot_month, months=needed)
-    menus = Menus(**encoding["menus"]) if encoding else session_plans.app_menus(data)
-    sessions = drop_uncategorised_sessions(session_plans.profile_sessions(data, menus))
-    days = session_plans.describe_days(data, sessions)
-    if not encoding:
-        encoding = {"menus": asdict(menus), "codes": fit_codes(days)}
-        out.save(f"{_PROGRESS}/encoding", encoding)
-    return session_plans.wide_dataset(sessions, days, menus, encoding["codes"])
+    data.check(*DATASET_INPUTS)
+    menus = menus or tables.app_menus(data)
+    sessions = drop_uncategorised_sessions(tables.profile_sessions(data, menus))
+    days = tables.describe_days(data, sessions)
+    if not codes:
+        codes = fit_codes(days)
+        tables.save_encoding(out, menus, codes)
+    return tables.wide_dataset(sessions, days, menus, codes)
 
 
 def _summarize(out: OutputFolder, months: MonthRange) -> DataFrame:

@@ -1,6 +1,5 @@
 """Jobs that describe sessions."""
 
-from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,41 +8,23 @@ from pyspark.sql import functions as F
 from ebbline.functions.months import MonthRange
 from ebbline.operators import sessions as session_ops
 from ebbline.operators import views as view_ops
-from ebbline.operators.catalog import attach_pages, drop_widget_views, without_widgets
-from ebbline.operators.labels import checked_labels, keep_labelled, with_reward_status
-from ebbline.operators.layout import FeatureLayout, Menus, encode_ordinal, fit_codes
+from ebbline.operators.catalog import attach_pages, drop_widget_views
+from ebbline.operators.labels import checked_labels
+from ebbline.operators.layout import FeatureLayout, Menus, fit_codes
 from ebbline.operators.member_days import latest_state, member_day_features
-from ebbline.operators.members import attach_members
 from ebbline.operators.missions import attach_daily_points, daily_points, filter_posting_lag
 from ebbline.operators.sessions import POOLED, USER_DAY
 from ebbline.operators.skew import lookup
 from ebbline.operators.validation import rows_with_nulls
-from ebbline.operators.views import SESSION, USER_MONTH
+from ebbline.operators.views import SESSION
+from ebbline.plans import session_tables as tables
 from ebbline.plans.inputs import AppData
+from ebbline.plans.session_tables import LABEL_COLUMNS, SESSION_COLUMNS
 from ebbline.settings import LATEST_MONTH, LOOKBACK_MONTHS, LOOKBACK_TARGET, SESSION_GAP_SECONDS
 from ebbline.sources.outputs import OutputFolder
 from ebbline.sources.workspace import materialize
 
-DATASET_TABLE = "session_dataset"
-
-_POSITIONS = ("position_d1", "position_d2")
-_SHAPE = ("dt", "gap_days", "page_views")
-_CATEGORY_FEATURES = ("views_d1", "views_d2", "dwell_d1", "dwell_d2", "exit_category")
-_DAY_FEATURES = (
-    "gender_code",
-    "push_code",
-    "age",
-    "health_age",
-    "age_gap",
-    "assessments",
-    "achievement_rate",
-    "tenure_days",
-    "tier_rank",
-    "points",
-    "churned",
-    "reward_expiry",
-    "reward_status",
-)
+_CATEGORY_COLUMNS = ("views_d1", "views_d2", "dwell_d1", "dwell_d2", "exit_category")
 
 
 def session_features(
@@ -55,13 +36,12 @@ def session_features(
     category at both depths are dropped, and the views lost that way are reported.
     """
     data, out = AppData(spark, data_dir), OutputFolder(spark, out_dir)
-    menus = app_menus(data)
-    profiles = profile_sessions(data, menus)
-    out.report("session_features", _count_lost_views(profiles, data.labels))
-    features = session_ops.name_exit(labelled_features(profiles, data.labels, menus), menus)
-    return out.write_table(
-        "session_features", features.select(*SESSION, *_SHAPE, *_CATEGORY_FEATURES)
-    )
+    menus = tables.app_menus(data)
+    profiles = tables.profile_sessions(data, menus)
+    out.report("session_features", tables.count_lost_views(profiles, data.labels))
+    features = session_ops.name_exit(tables.labelled_features(profiles, data.labels, menus), menus)
+    in_order = features.select(*SESSION, *SESSION_COLUMNS, *_CATEGORY_COLUMNS)
+    return out.write_table("session_features", in_order)
 
 
 def session_dataset(
@@ -77,15 +57,16 @@ def session_dataset(
     and returned with arrays. Sessions without a member row of exactly their day are dropped.
     """
     data = AppData(spark, data_dir, snapshot_month=snapshot_month)
+    data.check(*tables.DATASET_INPUTS)
     out = OutputFolder(spark, out_dir)
-    menus = app_menus(data)
-    layout = FeatureLayout.for_sessions(menus)
-    sessions = session_ops.drop_uncategorised_sessions(profile_sessions(data, menus))
-    days = describe_days(data, sessions)
+    menus = tables.app_menus(data)
+    sessions = session_ops.drop_uncategorised_sessions(tables.profile_sessions(data, menus))
+    days = tables.describe_days(data, sessions)
     codes = fit_codes(days)
-    stored = out.write_partitions(DATASET_TABLE, wide_dataset(sessions, days, menus, codes))
-    out.save(f"layouts/{DATASET_TABLE}", {"features": layout.describe(), "codes": codes})
-    return session_ops.name_exit(layout.pack(stored), menus)
+    tables.save_encoding(out, menus, codes)
+    dataset = tables.wide_dataset(sessions, days, menus, codes)
+    stored = out.write_partitions(tables.DATASET_TABLE, dataset)
+    return session_ops.name_exit(FeatureLayout.for_sessions(menus).pack(stored), menus)
 
 
 def lookback_session_dataset(
@@ -103,7 +84,7 @@ def lookback_session_dataset(
     """
     data = AppData(spark, data_dir, months=MonthRange.lookback(target_month, lookback_months))
     menus = Menus.of(data.pages)
-    views = attach_pages(data.views, menus.locate(data.pages), "cat1", *_POSITIONS)
+    views = attach_pages(data.views, menus.locate(data.pages), "cat1", "position_d1", "position_d2")
     profiles = session_ops.session_profiles(drop_widget_views(views), POOLED)
     sessions = materialize(session_ops.drop_uncategorised_sessions(profiles), "sessions")
 
@@ -116,15 +97,15 @@ def lookback_session_dataset(
     days = attach_daily_points(days, daily_points(with_device))
 
     described = session_ops.spread_days(sessions, materialize(days, "days"))
-    return session_ops.name_exit(session_ops.with_feature_vectors(described, menus), menus).select(
-        "user_id", "session_id", *_SHAPE, *state_columns, "points", "churned", *_CATEGORY_FEATURES
-    )
+    features = session_ops.name_exit(session_ops.with_feature_vectors(described, menus), menus)
+    columns = [*SESSION_COLUMNS, *state_columns, "points", "churned", *_CATEGORY_COLUMNS]
+    return features.select("user_id", "session_id", *columns)
 
 
 def uncategorised_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sessions that the session jobs drop for lacking a category at one of the depths."""
-    sessions = _covered_sessions(AppData(spark, data_dir)).where(session_ops.is_uncategorised())
-    return sessions.select(
+    sessions = tables.covered_sessions(AppData(spark, data_dir))
+    return sessions.where(session_ops.is_uncategorised()).select(
         *SESSION, "lacks_cat1", "lacks_cat2", "page_views", "widget_views", "unlisted_views"
     )
 
@@ -134,17 +115,16 @@ def incomplete_session_labels(
 ) -> DataFrame:
     """List the dataset's sessions that lack a label field, as those of former members do."""
     data = AppData(spark, data_dir, snapshot_month=snapshot_month)
-    label_fields = ["churned", "reward_expiry", "reward_status"]
-    sessions = _plain_sessions(data)
-    days = rows_with_nulls(describe_days(data, sessions), label_fields)
-    return session_ops.spread_days(sessions, days).select(*SESSION, *label_fields)
+    sessions = tables.plain_sessions(data)
+    days = rows_with_nulls(tables.describe_days(data, sessions), LABEL_COLUMNS)
+    return session_ops.spread_days(sessions, days).select(*SESSION, *LABEL_COLUMNS)
 
 
 def session_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the dataset's sessions per user and per active day, to size model sequences."""
     data = AppData(spark, data_dir)
-    sessions = session_ops.drop_uncategorised_sessions(_covered_sessions(data))
-    return session_ops.session_frequency(_usable_days(data, sessions))
+    sessions = session_ops.drop_uncategorised_sessions(tables.covered_sessions(data))
+    return session_ops.session_frequency(tables.usable_days(data, sessions))
 
 
 def sessions_with_latest_member_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,74 +161,3 @@ def recut_sessions_by_gap(
     """Cut the log into sessions by inactivity, so that views without a session id can be used."""
     views = AppData(spark, data_dir).all_views.select("row_seq", "user_id", "visit_ts")
     return view_ops.cut_sessions_by_gap(views, gap_seconds)
-
-
-def app_menus(data: AppData) -> Menus:
-    """The menus of the session layout, which leaves widget pages out."""
-    return Menus.of(without_widgets(data.pages))
-
-
-def profile_sessions(data: AppData, menus: Menus) -> DataFrame:
-    """The profiles of all re-cut sessions, stored so that the log is read only once."""
-    views = attach_pages(data.recut_views, menus.locate(without_widgets(data.pages)), *_POSITIONS)
-    return materialize(session_ops.session_profiles(views), "sessions")
-
-
-def labelled_features(profiles: DataFrame, labels: DataFrame, menus: Menus) -> DataFrame:
-    """The categorised sessions of labelled user-months, with gaps and feature arrays."""
-    sessions = session_ops.drop_uncategorised_sessions(profiles)
-    days = keep_labelled(session_ops.session_days(sessions), labels, spread_by=None)
-    described = session_ops.spread_days(sessions, materialize(days.drop("churned"), "days"))
-    return session_ops.with_feature_vectors(described, menus)
-
-
-def describe_days(data: AppData, sessions: DataFrame) -> DataFrame:
-    """The days of the sessions with label, member state, points and reward status, stored."""
-    days = attach_members(_days_with_points(data, sessions), data.members, "signup_date")
-    return materialize(with_reward_status(days).drop("signup_date"), "days")
-
-
-def wide_dataset(
-    sessions: DataFrame, days: DataFrame, menus: Menus, codes: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """The session dataset in its stored form."""
-    described = session_ops.spread_days(sessions, encode_ordinal(days, codes))
-    ordered = described.select(*SESSION, *_SHAPE, *_DAY_FEATURES, "cells", "exit_position")
-    return FeatureLayout.for_sessions(menus).widen(session_ops.with_feature_vectors(ordered, menus))
-
-
-def narrow_dataset(data: AppData) -> DataFrame:
-    """The dataset's sessions without category and reward columns, which is much cheaper."""
-    sessions = _plain_sessions(data)
-    return session_ops.spread_days(sessions, materialize(_days_with_points(data, sessions), "days"))
-
-
-def _covered_sessions(data: AppData) -> DataFrame:
-    views = attach_pages(data.recut_views, data.pages, "cat1", "cat2", "is_widget")
-    return session_ops.session_coverage(views)
-
-
-def _plain_sessions(data: AppData) -> DataFrame:
-    sessions = session_ops.drop_uncategorised_sessions(_covered_sessions(data))
-    return materialize(sessions.select(*SESSION, "dt", "page_views"), "sessions")
-
-
-def _usable_days(data: AppData, sessions: DataFrame) -> DataFrame:
-    """The session days with a label and a member state. Gaps are settled before any is lost."""
-    labelled = keep_labelled(session_ops.session_days(sessions), data.labels, spread_by=None)
-    return session_ops.attach_member_day(labelled, data.member_states)
-
-
-def _days_with_points(data: AppData, sessions: DataFrame) -> DataFrame:
-    """Usable days without nulls: no points is 0 points, and no goals allocated is a rate of 0."""
-    days = attach_daily_points(_usable_days(data, sessions), daily_points(data.counted_missions))
-    return days.fillna({"achievement_rate": 0.0})
-
-
-def _count_lost_views(profiles: DataFrame, labels: DataFrame) -> dict[str, int]:
-    """Labelled users' views before and after uncategorised sessions are dropped."""
-    views = F.col("page_views")
-    counts = {"views_before": views, "views_after": F.when(~session_ops.is_uncategorised(), views)}
-    per_month = profiles.groupBy(*USER_MONTH).agg(*[F.sum(v).alias(n) for n, v in counts.items()])
-    labelled = keep_labelled(per_month, labels, spread_by=None)
-    return labelled.agg(*[F.zeroifnull(F.sum(n)).alias(n) for n in counts]).first().asDict()

@@ -12,7 +12,7 @@ from ebbline.operators import sequences
 from ebbline.operators.missions import monthly_points
 from ebbline.operators.views import SESSION, USER_MONTH
 from ebbline.plans.inputs import AppData
-from ebbline.plans.sessions import narrow_dataset
+from ebbline.plans.session_tables import narrow_dataset
 from ebbline.settings import FOLDS, LAST_TRAINING_MONTH, LOOKBACK_MONTHS, SEQUENCE_SESSIONS
 from ebbline.sources.outputs import OutputFolder
 

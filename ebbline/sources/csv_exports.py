@@ -2,6 +2,9 @@
 
 An export is one file with a header, or a folder of such files whose names give their order. The
 jobs let later rows win over earlier ones, so each row gets a number that follows the file order.
+
+Large files are split among tasks at line ends. If quoted fields may hold line breaks, set
+``multiline``, at the price that each file is then read by a single task.
 """
 
 import csv
@@ -47,21 +50,23 @@ def export_fields(table: str) -> dict[str, str]:
     return {name: dtype for name, dtype in SCHEMAS[table].items() if name not in _ADDED_COLUMNS}
 
 
-def scan_months(spark: SparkSession, folder: str, table: str, months: Iterable[date]) -> DataFrame:
+def scan_months(
+    spark: SparkSession, folder: str, table: str, months: Iterable[date], multiline: bool = False
+) -> DataFrame:
     """The exports of some months, such as a range or a lookback, as one raw table."""
-    files = {month: _scan(spark, export_path(folder, table, month), table) for month in months}
+    files = {m: _scan(spark, export_path(folder, table, m), table, multiline) for m in months}
     rows = union_months(file.withColumn("file_month", F.lit(m)) for m, file in files.items())
     month_no = F.year("file_month") * 12 + F.month("file_month")
     row_seq = month_no.cast("bigint") * _NUMBERS_PER_MONTH + _row_number("file_month")
     return _typed(rows.withColumn("row_seq", row_seq), table)
 
 
-def scan_sheet(spark: SparkSession, path: str, table: str) -> DataFrame:
+def scan_sheet(spark: SparkSession, path: str, table: str, multiline: bool = False) -> DataFrame:
     """The page catalog or the label file, which are not delivered by month, as a raw table."""
-    return _typed(_scan(spark, path, table).withColumn("row_no", _row_number()), table)
+    return _typed(_scan(spark, path, table, multiline).withColumn("row_no", _row_number()), table)
 
 
-def _scan(spark: SparkSession, path: str, table: str) -> DataFrame:
+def _scan(spark: SparkSession, path: str, table: str, multiline: bool) -> DataFrame:
     """An export's fields as text, with the byte offset of each row's split and its order in it."""
     parts = data_files(spark, path)
     if not parts:
@@ -69,7 +74,7 @@ def _scan(spark: SparkSession, path: str, table: str) -> DataFrame:
     header = next(csv.reader([first_line(spark, parts[0].path)]))
     schema = ", ".join(f"field_{place} string" for place in range(len(header)))
     fields = [f"field_{place} AS {name}" for name, place in _places(header, table, path).items()]
-    rows = spark.read.csv(path, schema, header=True, escape='"').selectExpr(
+    rows = spark.read.csv(path, schema, header=True, escape='"', multiLine=multiline).selectExpr(
         *fields,
         "_metadata.file_name AS part",
         "_metadata.file_block_start AS split",

@@ -12,6 +12,7 @@ needed, and are left to the storage's own housekeeping. There must be only one w
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbline.sources.files import join_path, list_folder, read_json, write_json
+from ebbline.sources.tables import literal_table
 
 MAX_PARTS = 8
 
+_DEFINITION = "table.json"
 _REMOVED = "_removed"
 
 
@@ -41,11 +44,22 @@ class KeyedTable:
         self.schema = schema.toNullable()
         self.keys = list(keys)
         self._commit = self._last_commit()
+        if not self._commit.parts:
+            definition = {"schema": self.schema.jsonValue(), "keys": self.keys}
+            write_json(spark, join_path(folder, _DEFINITION), definition)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Self:
+        """A table that a job has made before."""
+        definition = read_json(spark, join_path(folder, _DEFINITION))
+        if definition is None:
+            raise FileNotFoundError(f"{folder} holds no keyed table")
+        return cls(spark, folder, StructType.fromJson(definition["schema"]), definition["keys"])
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, only those that match it on its key columns."""
         if not self._commit.parts:
-            return self.spark.range(0).to(self.schema).limit(0)
+            return literal_table(self.spark, [], self.schema)
         parts = [
             self._scan(part).withColumn("_age", F.lit(age))
             for age, part in enumerate(reversed(self._commit.parts))

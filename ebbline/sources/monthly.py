@@ -16,6 +16,7 @@ _PREFIX = "month="
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -21,8 +21,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform_columns(spark.read.parquet(table_path(data_dir, table)), table)
 
 
-def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType
+) -> DataFrame:
     """A table of given rows, passed through Arrow so that Spark knows its size when it plans."""
-    columns = StructType.fromDDL(schema)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(columns.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

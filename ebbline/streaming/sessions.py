@@ -8,8 +8,8 @@ from ebbline.operators.catalog import attach_pages, without_widgets
 from ebbline.operators.missions import counted_missions, valid_missions
 from ebbline.operators.sessions import USER_DAY
 from ebbline.operators.skew import lookup
-from ebbline.operators.validation import months_in
-from ebbline.operators.views import RECUT, SESSION, VIEW_ORDER, clean_views
+from ebbline.operators.validation import in_months_of
+from ebbline.operators.views import RECUT, SESSION, USER_MONTH, VIEW_ORDER, clean_views
 from ebbline.plans.inputs import AppData
 from ebbline.settings import SESSION_GAP_SECONDS
 from ebbline.sources.outputs import OutputFolder
@@ -26,7 +26,7 @@ def stream_session_summaries(
     categorised_view = F.when(F.col("cat1").isNotNull(), F.struct(*VIEW_ORDER, "cat1"))
     summaries = (
         attach_pages(views, pages, "cat1")
-        .groupBy(*SESSION)
+        .groupBy("session_id", *USER_MONTH)
         .agg(
             F.min("visit_ts").alias("first_ts"),
             F.max("visit_ts").alias("last_ts"),
@@ -34,6 +34,7 @@ def stream_session_summaries(
             F.sum("dwell").alias("total_dwell"),
             F.max(categorised_view)["cat1"].alias("exit_category"),
         )
+        .select(*SESSION, "first_ts", "last_ts", "page_views", "total_dwell", "exit_category")
     )
     table = out.keyed_table(name, summaries.schema, SESSION)
     catch_up(out, {name: on_change(summaries, table.upsert)})
@@ -140,7 +141,7 @@ def stream_sessions_with_points(
 
     def store(changed: DataFrame) -> None:
         changes = totals.upsert(changed)
-        nearby = totals.read().where(F.col("month").isin(months_in(changes)))
+        nearby = totals.read().where(in_months_of(changes))
         days = changes.select(*USER_DAY).distinct()
         affected = lookup(nearby, days, USER_DAY, "left_semi", spread_by="session_id")
         sessions.upsert(_pair_with_points(affected))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.months import months_apart
 from ebbline.operators.catalog import in_top_menus
 from ebbline.operators.members import unpaid_members
-from ebbline.operators.validation import months_in, rejected
+from ebbline.operators.validation import in_months_of, rejected
 from ebbline.operators.views import USER_MONTH, clean_views, view_rules
 from ebbline.plans.inputs import AppData
 from ebbline.settings import LATEST_MONTH
@@ -41,7 +41,7 @@ def stream_daily_category_traffic(
     """Keep daily views, visitors and dwell per top menu current; late views correct past days.
 
     Exact visitor counts cannot be added up, so the stream keeps totals per visitor, and the days
-    of the months that a batch touches are counted again from those.
+    that a batch touches are counted again from those.
     """
     name, out = "daily_category_traffic", OutputFolder(spark, out_dir)
     pages = AppData(spark, data_dir).pages
@@ -56,8 +56,9 @@ def stream_daily_category_traffic(
     days = out.keyed_table(name, _traffic_per_day(visitors.read()).schema, ["dt", "cat1"])
 
     def store(changed: DataFrame) -> None:
-        touched = F.col("month").isin(months_in(visitors.upsert(changed)))
-        days.upsert(_traffic_per_day(visitors.read().where(touched)))
+        changes = visitors.upsert(changed)
+        of_touched_days = visitors.read(among=changes.select("dt").distinct())
+        days.upsert(_traffic_per_day(of_touched_days.where(in_months_of(changes))))
 
     catch_up(out, {name: on_change(per_visitor, store)})
     return days.read()

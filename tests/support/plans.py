@@ -1,13 +1,9 @@
 """Reading query plans."""
 
-from contextlib import redirect_stdout
-from io import StringIO
-
 from pyspark.sql import DataFrame
 
 
 def physical_plan(rows: DataFrame) -> str:
-    """The text of ``explain("formatted")``."""
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """The text that ``explain("formatted")`` prints. Capturing it would not be thread-safe."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")

@@ -48,6 +48,12 @@ def test_missing_marks_and_malformed_numbers_become_null(spark, export):
     assert rows_of(rows, "party_id", "tlcom_co_cd") == [(None, "na"), (12, None)]
 
 
+def test_a_quoted_line_break_stays_in_its_field(spark, export):
+    folder = export("applog/applog_202001.csv", LOG_HEADER, log_line(1, carrier='"C\n1"'))
+    rows = csv_exports.scan_months(spark, folder, "applog", [month("2020-01")], multiline=True)
+    assert rows_of(rows, "tlcom_co_cd") == [("C\n1",)]
+
+
 def test_missing_files_and_columns_are_named(spark, export):
     folder = export("mission/goal_misn_202001.csv", "party_id,points_value", "1,5")
     with pytest.raises(SchemaError, match="lacks p_event_apl_dte"):

@@ -66,6 +66,17 @@ def test_matrix_blocks_by_hand(spark, tables, out_dir):
     assert rows_of(stored, "user_id", "exit_share_d1_beta") == [(1, 33.33), (2, 0.0), (3, None)]
 
 
+def test_one_month_of_the_matrix_can_be_rebuilt_alone(spark, tables, out_dir):
+    days = ["2020-01-05", "2020-02-05"]
+    data = tables(
+        applog=[view(1, day, "a") for day in days], member_days=[member(1)], page_catalog=catalog()
+    )
+    matrices.user_month_matrix_depth2(spark, data, out_dir=out_dir)
+    tables(applog=[view(1, day, "b") for day in days])
+    stored = matrices.user_month_matrix_depth2(spark, data, month=month("2020-02"), out_dir=out_dir)
+    assert [flags for _, flags in rows_of(stored, "month", "visited")] == [[1, 0, 0], [1, 1, 0]]
+
+
 @pytest.fixture
 def session_data(tables) -> str:
     paths = [

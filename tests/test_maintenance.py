@@ -21,6 +21,7 @@ from tests.support.rows import (
     recut_view,
     rows_of,
     view,
+    write_tables,
 )
 
 
@@ -94,6 +95,19 @@ def test_a_late_view_overturns_a_stored_label(spark, tables, out_dir):
     ]
 
 
+def test_a_monthly_label_run_needs_only_the_new_file(spark, tmp_path, out_dir):
+    for file in ("2020-01", "2020-02", "2020-04", "2020-04"):
+        rows = {"applog": [view(1, f"{file}-05")], "member_days": [member(1, f"{file}-28")]}
+        data = write_tables(tmp_path / file, **rows)
+        labels = incremental.churn_labels_incremental(
+            spark, data, runs=1, latest_month=month(file), out_dir=out_dir
+        )
+    assert rows_of(labels, "month", "churned", "first_run") == [
+        (month("2020-01"), 0, 2),
+        (month("2020-02"), 1, 3),
+    ]
+
+
 def test_loading_a_delivered_file_again_adds_nothing(spark, tables, out_dir):
     good = "7.0,20200102,20200101,12.5,#"
     data = tables(landing_lines=delivered("goal_misn_202001_1.csv", "header", good, "", "7,x"))

@@ -27,9 +27,9 @@ def dimension(spark) -> DataFrame:
 
 def test_only_heavy_keys_are_found(spark, strained):
     rows = skewed(strained)
-    heavy = rows.where(skew.heavy_key_test(rows, ["key"]))
+    heavy = rows.where(skew.find_heavy_keys(rows, ["key"]).test)
     assert rows_of(heavy.select("key").distinct()) == [(None,), (0,)]
-    assert skew.heavy_key_test(skewed(spark), ["key"]) is None
+    assert skew.find_heavy_keys(skewed(spark), ["key"]) is None
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

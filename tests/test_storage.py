@@ -35,12 +35,12 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
 
 
-def test_upserts_insert_replace_and_remove(open_table, frame):
+def test_upserts_insert_replace_and_remove(spark, open_table, frame, out_dir):
     table = open_table()
     assert table.read().isEmpty()
     table.upsert(frame(SCHEMA, (1, "a"), (2, "b"), (3, "c")))
     table.upsert(frame(SCHEMA, (2, None), (3, "c"), (4, "d")), remove_where=F.col("key") == 3)
-    assert rows_of(open_table().read()) == [(1, "a"), (2, None), (4, "d")]
+    assert rows_of(KeyedTable.open(spark, out_dir).read()) == [(1, "a"), (2, None), (4, "d")]
     assert rows_of(table.read(among=frame("key int", (3,), (4,), (4,)))) == [(4, "d")]
 
 
