@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.numeric import percentage, round_half_even
 from ebbline.functions.vectors import dense_vector
 from ebbline.operators.depth import depth_ratio
+from ebbline.operators.skew import gather_months
 from ebbline.operators.views import USER_MONTH
 
 
@@ -56,7 +57,7 @@ def user_month_matrix(usage: DataFrame, depth: int, size: int) -> DataFrame:
         F.sum(cell["exits"]).alias("categorised_exits"),
     )
     cells = F.col("cells")
-    return user_months.withColumns(
+    return gather_months(user_months).withColumns(
         {
             "visited": category_visit_flags(cells, size),
             "exit_share": user_exit_share(cells, F.col("categorised_exits"), size),

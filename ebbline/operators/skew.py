@@ -130,3 +130,11 @@ def lookup(
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
     return salted_join(rows, dimension, keys, how, spread_by)
+
+
+def gather_months(rows: DataFrame) -> DataFrame:
+    """Regroup rows so that a task holds few months, while a large month is still split.
+
+    A table stored by month then gets few, well-sized files. Do this while rows are still narrow.
+    """
+    return rows.hint("rebalance", "month")

@@ -15,6 +15,7 @@ from ebbline.operators.labels import keep_labelled, with_reward_status
 from ebbline.operators.layout import Codes, FeatureLayout, Menus, encode_ordinal
 from ebbline.operators.members import attach_members
 from ebbline.operators.missions import attach_daily_points, daily_points
+from ebbline.operators.skew import gather_months
 from ebbline.operators.views import SESSION, USER_MONTH
 from ebbline.plans.inputs import AppData
 from ebbline.sources.outputs import OutputFolder
@@ -99,7 +100,7 @@ def wide_dataset(sessions: DataFrame, days: DataFrame, menus: Menus, codes: Code
     described = session_ops.spread_days(sessions, encode_ordinal(days, codes))
     layout = FeatureLayout.for_sessions(menus)
     arrays = [block.column for block in layout.blocks]
-    dataset = session_ops.with_feature_vectors(described, menus)
+    dataset = session_ops.with_feature_vectors(gather_months(described), menus)
     return layout.widen(
         dataset.select(*SESSION, *SESSION_COLUMNS, *_DAY_COLUMNS, *LABEL_COLUMNS, *arrays)
     )
