@@ -36,16 +36,27 @@ class _Commit:
 
 
 class KeyedTable:
-    """A stored table with one row per key. Filters on keys reach the Parquet scans."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
+    """A stored table with one row per key.
+
+    Filters on keys reach the Parquet scans, and skip whole folders for keys in ``partition_by``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = schema.toNullable()
         self.keys = list(keys)
+        self.partition_by = list(partition_by)
         self._commit = self._last_commit()
         if not self._commit.parts:
-            definition = {"schema": self.schema.jsonValue(), "keys": self.keys}
+            definition = {"schema": schema.jsonValue(), "keys": keys, "partition_by": partition_by}
             write_json(spark, join_path(folder, _DEFINITION), definition)
 
     @classmethod
@@ -54,7 +65,7 @@ class KeyedTable:
         definition = read_json(spark, join_path(folder, _DEFINITION))
         if definition is None:
             raise FileNotFoundError(f"{folder} holds no keyed table")
-        return cls(spark, folder, StructType.fromJson(definition["schema"]), definition["keys"])
+        return cls(spark, folder, StructType.fromJson(definition.pop("schema")), **definition)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, only those that match it on its key columns."""
@@ -73,28 +84,26 @@ class KeyedTable:
             rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "_newest.*")
         return self._visible(rows)
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a micro-batch is already in the table, as it may be after a restart."""
-        return batch_id <= self._commit.batch_id
-
     def upsert(
         self, rows: DataFrame, *, remove_where: Column | None = None, batch_id: int | None = None
-    ) -> DataFrame:
-        """Insert or replace rows, one per key, all or nothing, and return a scan of them.
+    ) -> None:
+        """Insert or replace rows, one per key, all or nothing.
 
-        Rows that meet ``remove_where`` delete their key instead.
+        Rows that meet ``remove_where`` delete their key instead. A ``batch_id`` that is already in
+        the table, as it may be when a stream restarts, is skipped.
         """
+        if batch_id is not None and batch_id <= self._commit.batch_id:
+            return
         removed = F.lit(False) if remove_where is None else remove_where
-        part = self._write(rows, removed)
-        self._record([*self._commit.parts, part], batch_id)
+        self._record([*self._commit.parts, self._write(rows, removed)], batch_id)
         if len(self._commit.parts) > MAX_PARTS:
             self._record([self._write(self.read(), F.lit(False))], batch_id)
-        return self._visible(self._scan(part))
 
     def _write(self, rows: DataFrame, removed: Column) -> str:
         part = f"part-{self._commit.version + 1:010d}-{uuid4().hex[:8]}"
         typed = [F.col(column.name).cast(column.dataType) for column in self.schema]
-        rows.select(*typed, removed.alias(_REMOVED)).write.parquet(join_path(self.folder, part))
+        writer = rows.select(*typed, removed.alias(_REMOVED)).write.partitionBy(self.partition_by)
+        writer.parquet(join_path(self.folder, part))
         return part
 
     def _scan(self, part: str) -> DataFrame:

@@ -56,9 +56,11 @@ class OutputFolder:
         self._replace_partitions(name, rows.observe(observation, *metrics), by)
         return observation.get
 
-    def keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(
+        self, name: str, schema: StructType, keys: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> KeyedTable:
         """A table that is kept current by upserts."""
-        return KeyedTable(self.spark, self.path(name), schema, keys)
+        return KeyedTable(self.spark, self.path(name), schema, keys, partition_by)
 
     def save(self, name: str, document: Any) -> None:
         """Keep a small document as ``<name>.json``."""

@@ -4,6 +4,7 @@ A job takes a Spark session and a data folder, works through the files that it h
 returns its table. Run again with the same ``out_dir``, it resumes from its checkpoint, whether the
 last run ended or was stopped.
 
-Views can arrive months late and must still count, so no job sets a watermark. Aggregation state is
-kept in RocksDB, and each micro-batch stores only the rows that it changed.
+Views can arrive months late and must still count, so no job sets a watermark. Where a result row
+depends on one key alone, Spark aggregates it with state in RocksDB. Where it also depends on other
+rows, the stored table is the state. Either way a micro-batch writes only the rows that it changed.
 """

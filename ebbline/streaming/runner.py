@@ -55,7 +55,7 @@ def appending(rows: DataFrame, folder: str, partition: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").partitionBy(partition).option("path", folder)
 
 
-def on_change(totals: DataFrame, store: Callable[[DataFrame], object]) -> DataStreamWriter:
+def on_change(totals: DataFrame, store: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A sink that hands ``store`` the groups of an aggregation which a micro-batch changed.
 
     They come with their new totals and not with increments, so storing a batch twice is harmless.
@@ -63,6 +63,26 @@ def on_change(totals: DataFrame, store: Callable[[DataFrame], object]) -> DataSt
     return totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: store(rows))
 
 
+def on_increments(
+    rows: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame, int], None],
+) -> DataStreamWriter:
+    """A sink that reduces each micro-batch on its own, and hands that to ``merge`` with its id.
+
+    The stream keeps no state. ``merge`` adds to stored tables, and must do so once per id.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        increments = reduce(batch).persist()
+        try:
+            merge(increments, batch_id)
+        finally:
+            increments.unpersist()
+
+    return rows.writeStream.foreachBatch(handle)
+
+
 def catch_up(out: OutputFolder, sinks: Mapping[str, DataStreamWriter]) -> None:
     """Run the named sinks side by side, each from its checkpoint, until no unread file is left."""
     queries = []

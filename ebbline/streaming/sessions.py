@@ -1,19 +1,23 @@
 """Streaming jobs that keep sessions current while their views arrive out of order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.months import month_of
 from ebbline.operators.catalog import attach_pages, without_widgets
 from ebbline.operators.missions import counted_missions, valid_missions
-from ebbline.operators.sessions import USER_DAY
 from ebbline.operators.skew import lookup
 from ebbline.operators.validation import in_months_of
 from ebbline.operators.views import RECUT, SESSION, USER_MONTH, VIEW_ORDER, clean_views
 from ebbline.plans.inputs import AppData
 from ebbline.settings import SESSION_GAP_SECONDS
 from ebbline.sources.outputs import OutputFolder
-from ebbline.streaming.runner import catch_up, on_change, read_feed
+from ebbline.streaming.runner import catch_up, on_change, on_increments, read_feed
+
+_DAY = [*USER_MONTH, "dt"]
+_POINTS = ["point_events", "points"]
 
 
 def stream_session_summaries(
@@ -57,18 +61,11 @@ def stream_gap_sessions(
     views = clean_views(read_feed(out, data_dir, "applog"), require_session=False)
     table = out.keyed_table(name, _fragments(views, gap_seconds).schema, ["user_id", "first_ts"])
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            return
-        fragments = _fragments(batch, gap_seconds).persist()
-        try:
-            stored = table.read(among=fragments.select("user_id"))
-            changes = _absorb(stored, fragments, gap_seconds)
-            table.upsert(changes, remove_where=F.col("superseded"), batch_id=batch_id)
-        finally:
-            fragments.unpersist()
-
-    catch_up(out, {name: views.writeStream.foreachBatch(store)})
+    def merge(fragments: DataFrame, batch_id: int) -> None:
+        changes = _absorb(table.read(among=fragments.select("user_id")), fragments, gap_seconds)
+        table.upsert(changes, remove_where=F.col("superseded"), batch_id=batch_id)
+
+    catch_up(out, {name: on_increments(views, partial(_fragments, gap_seconds=gap_seconds), merge)})
     return table.read()
 
 
@@ -121,38 +118,57 @@ def stream_sessions_with_points(
 ) -> DataFrame:
     """Keep every re-cut session paired with the points of its day, whichever side arrives first.
 
-    One aggregation totals both streams: sessions by their id, points by their day. Whenever either
-    kind changes, the sessions of that user and day are paired anew.
+    Each micro-batch is first added to the stored daily points. Its views are then added to the
+    stored sessions, and every session whose views or points have changed is written again.
     """
     name, out = "sessions_with_points", OutputFolder(spark, out_dir)
     views = clean_views(read_feed(out, data_dir, RECUT.table), RECUT).select(*SESSION, "dt")
     day = F.col("applied_date")
     events = counted_missions(valid_missions(read_feed(out, data_dir, "missions"))).select(
-        "user_id", month_of(day).alias("month"), day.alias("dt"), day.alias("points_day"), "points"
+        "user_id", month_of(day).alias("month"), day.alias("dt"), "points"
     )
-    total_key = [*SESSION, "points_day"]
-    both = (
-        views.unionByName(events, allowMissingColumns=True)
-        .groupBy(*total_key)
-        .agg(F.max("dt").alias("dt"), F.count("*").alias("rows"), F.sum("points").alias("points"))
+    both = views.unionByName(events, allowMissingColumns=True)
+    totals = _daily_totals(both)
+    sessions = out.keyed_table(name, totals.schema, SESSION, ["month"])
+    points = out.keyed_table("day_points", totals[_DAY + _POINTS].schema, _DAY, ["month"])
+
+    def merge(increments: DataFrame, batch_id: int) -> None:
+        in_batch_months, is_session = in_months_of(increments), F.col("session_id").isNotNull()
+        earned = increments.where(~is_session).select(*_DAY, *_POINTS)
+        earlier = points.read(among=earned.select(*_DAY)).where(in_batch_months)
+        sums = [F.sum(figure).alias(figure) for figure in _POINTS]
+        points.upsert(earlier.unionByName(earned).groupBy(*_DAY).agg(*sums), batch_id=batch_id)
+
+        stored = sessions.read().where(in_batch_months)
+        current = _extend_sessions(stored, increments.where(is_session))
+        changed = _with_changed_points(current, points.read().where(in_batch_months))
+        sessions.upsert(changed, batch_id=batch_id)
+
+    catch_up(out, {name: on_increments(both, _daily_totals, merge)})
+    return sessions.read()
+
+
+def _daily_totals(views_and_points: DataFrame) -> DataFrame:
+    """Views per session and day and, in the rows without a session id, points per day."""
+    return views_and_points.groupBy(*SESSION, "dt").agg(
+        F.count("session_id").alias("page_views"),
+        F.count("points").alias("point_events"),
+        F.sum("points").alias("points"),
     )
-    totals = out.keyed_table("session_and_point_totals", both.schema, total_key)
-    sessions = out.keyed_table(name, _pair_with_points(totals.read()).schema, SESSION)
 
-    def store(changed: DataFrame) -> None:
-        changes = totals.upsert(changed)
-        nearby = totals.read().where(in_months_of(changes))
-        days = changes.select(*USER_DAY).distinct()
-        affected = lookup(nearby, days, USER_DAY, "left_semi", spread_by="session_id")
-        sessions.upsert(_pair_with_points(affected))
 
-    catch_up(out, {name: on_change(both, store)})
-    return sessions.read()
+def _extend_sessions(stored: DataFrame, new_views: DataFrame) -> DataFrame:
+    """The sessions with new views added. Those that gained none keep their ``stored_events``."""
+    parts = stored.unionByName(new_views.drop(*_POINTS), allowMissingColumns=True)
+    untouched = F.count("point_events") == F.count("*")
+    return parts.groupBy(*SESSION).agg(
+        F.max("dt").alias("dt"),
+        F.sum("page_views").alias("page_views"),
+        F.when(untouched, F.max("point_events")).alias("stored_events"),
+    )
 
 
-def _pair_with_points(totals: DataFrame) -> DataFrame:
-    is_points, rows = F.col("points_day").isNotNull(), F.col("rows")
-    sessions = totals.where(~is_points).select(*SESSION, "dt", rows.alias("page_views"))
-    points = totals.where(is_points).select(*USER_DAY, rows.alias("point_events"), "points")
-    paired = lookup(sessions, points, USER_DAY, spread_by="session_id")
-    return paired.select(*sessions.columns, "point_events", "points").fillna(0)
+def _with_changed_points(sessions: DataFrame, points: DataFrame) -> DataFrame:
+    """Sessions with their day's points, but only those that are not stored like this already."""
+    paired = lookup(sessions, points, _DAY, spread_by="session_id").fillna(0, _POINTS)
+    return paired.where(~F.col("point_events").eqNullSafe(F.col("stored_events")))

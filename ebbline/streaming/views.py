@@ -14,7 +14,11 @@ from ebbline.plans.inputs import AppData
 from ebbline.settings import LATEST_MONTH
 from ebbline.sources.outputs import OutputFolder
 from ebbline.sources.workspace import materialize
-from ebbline.streaming.runner import appending, catch_up, on_change, read_feed
+from ebbline.streaming.runner import appending, catch_up, on_change, on_increments, read_feed
+
+_MENU_DAY = ["dt", "cat1"]
+_VISITOR = ["month", *_MENU_DAY, "user_id"]
+_TRAFFIC = ["views", "users", "total_dwell", "late_views"]
 
 
 def stream_clean_applog(
@@ -40,36 +44,36 @@ def stream_daily_category_traffic(
 ) -> DataFrame:
     """Keep daily views, visitors and dwell per top menu current; late views correct past days.
 
-    Exact visitor counts cannot be added up, so the stream keeps totals per visitor, and the days
-    that a batch touches are counted again from those.
+    Exact visitor counts cannot be added up, so a second table remembers who has been counted.
     """
     name, out = "daily_category_traffic", OutputFolder(spark, out_dir)
     pages = AppData(spark, data_dir).pages
     views = in_top_menus(clean_views(read_feed(out, data_dir, "applog")), pages)
-    visitor_key = ["month", "dt", "cat1", "user_id"]
-    per_visitor = views.groupBy(*visitor_key).agg(
-        F.count("*").alias("views"),
-        F.sum("dwell").alias("total_dwell"),
-        F.count_if(F.col("file_month") > F.col("month")).alias("late_views"),
-    )
-    visitors = out.keyed_table("daily_category_visitors", per_visitor.schema, visitor_key)
-    days = out.keyed_table(name, _traffic_per_day(visitors.read()).schema, ["dt", "cat1"])
-
-    def store(changed: DataFrame) -> None:
-        changes = visitors.upsert(changed)
-        of_touched_days = visitors.read(among=changes.select("dt").distinct())
-        days.upsert(_traffic_per_day(of_touched_days.where(in_months_of(changes))))
-
-    catch_up(out, {name: on_change(per_visitor, store)})
+    totals = _traffic_per_visitor(views)
+    days = out.keyed_table(name, totals.select(*_MENU_DAY, *_TRAFFIC).schema, _MENU_DAY)
+    counted = out.keyed_table("counted_visitors", totals[_VISITOR].schema, _VISITOR, ["month"])
+
+    def merge(visits: DataFrame, batch_id: int) -> None:
+        known = counted.read().where(in_months_of(visits)).withColumn("known", F.lit(True))
+        is_new = F.col("known").isNull()
+        increments = visits.join(known, _VISITOR, "left").withColumn("users", is_new.cast("int"))
+        stored = days.read(among=visits.select(*_MENU_DAY).distinct())
+        both = stored.unionByName(increments.select(*stored.columns))
+        sums = both.groupBy(*_MENU_DAY).agg(*[F.sum(figure).alias(figure) for figure in _TRAFFIC])
+        # Days go first, so that after a stop in between no visitor is known but not counted.
+        days.upsert(sums, batch_id=batch_id)
+        counted.upsert(increments.where(is_new), batch_id=batch_id)
+
+    catch_up(out, {name: on_increments(views, _traffic_per_visitor, merge)})
     return days.read()
 
 
-def _traffic_per_day(visitors: DataFrame) -> DataFrame:
-    return visitors.groupBy("dt", "cat1").agg(
-        F.sum("views").alias("views"),
-        F.count("*").alias("users"),
-        F.sum("total_dwell").alias("total_dwell"),
-        F.sum("late_views").alias("late_views"),
+def _traffic_per_visitor(views: DataFrame) -> DataFrame:
+    return views.groupBy(*_VISITOR).agg(
+        F.count("*").alias("views"),
+        F.lit(1).cast("bigint").alias("users"),
+        F.sum("dwell").alias("total_dwell"),
+        F.count_if(F.col("file_month") > F.col("month")).alias("late_views"),
     )
 
 

@@ -66,6 +66,12 @@ def test_many_upserts_are_compacted(open_table, frame):
     for batch in range(MAX_PARTS + 1):
         table.upsert(frame(SCHEMA, (batch % 2, str(batch))), batch_id=batch)
     reopened = open_table()
+    reopened.upsert(frame(SCHEMA, (0, "replayed")), batch_id=MAX_PARTS)
     assert dict(rows_of(reopened.read())) == {n % 2: str(n) for n in range(MAX_PARTS + 1)}
     assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 1
-    assert reopened.has_batch(MAX_PARTS) and not reopened.has_batch(MAX_PARTS + 1)
+
+
+def test_a_batch_is_applied_once(open_table, frame):
+    for batch, value in [(0, "first"), (1, "second"), (1, "replayed")]:
+        open_table().upsert(frame(SCHEMA, (1, value)), batch_id=batch)
+    assert rows_of(open_table().read()) == [(1, "second")]
