@@ -3,11 +3,13 @@
 Two session settings tune this module. They change how work is spread, never a result:
 
 ``spark.ebbline.heavyKeyRows``
-    A key with more rows than this is split over several tasks.
+    A key with more rows than this is split over several tasks. If it is not set, a key is split
+    when it alone exceeds a task's fair share of the rows.
 ``spark.ebbline.broadcastBytes``
     A dimension is broadcast only if it was measured to be no larger than this.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,7 +19,10 @@ from pyspark.sql import functions as F
 HEAVY_KEY_ROWS = "spark.ebbline.heavyKeyRows"
 BROADCAST_BYTES = "spark.ebbline.broadcastBytes"
 
-_DEFAULTS = {HEAVY_KEY_ROWS: 200_000, BROADCAST_BYTES: 32 * 1024 * 1024}
+_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+
+# One task gets through this many rows faster than they could be split.
+_NEGLIGIBLE_ROWS = 20_000
 
 # A key at the threshold shows up about this often in the sample that looks for heavy keys.
 _SAMPLED_ROWS_PER_HEAVY_KEY = 100
@@ -40,8 +45,8 @@ class HeavyKeys:
     slices: int
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+def _setting(rows: DataFrame, name: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(name, str(default)))
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
@@ -57,23 +62,25 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
     """
     if rows.isStreaming:
         return HeavyKeys(F.lit(True), _STREAM_SLICES)
-    threshold = _setting(rows, HEAVY_KEY_ROWS)
-    sampled_threshold = min(threshold, _SAMPLED_ROWS_PER_HEAVY_KEY)
-    most_slices = _SLICES_PER_TASK * shuffle_tasks(rows)
-    key_hash = F.xxhash64(*keys)
-    sizes = dict(
-        rows.select(*keys)
-        .sample(fraction=sampled_threshold / threshold, seed=0)
-        .groupBy(key_hash)
-        .count()
-        .where(F.col("count") > sampled_threshold)
-        .orderBy(F.desc("count"))
-        .take(most_slices)
-    )
-    if not sizes:
+    fixed_threshold = _setting(rows, HEAVY_KEY_ROWS, 0)
+    threshold = fixed_threshold or _NEGLIGIBLE_ROWS
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / threshold)
+    tasks = shuffle_tasks(rows)
+    total, sizes = _largest_keys(rows.select(*keys), fraction, _SLICES_PER_TASK * tasks)
+    bar = fixed_threshold or max(threshold, total / tasks)
+    heavy = {key_hash: size for key_hash, size in sizes.items() if size > bar}
+    if not heavy:
         return None
-    slices = _SLICES_PER_TASK * sum(sizes.values()) // sampled_threshold
-    return HeavyKeys(key_hash.isin(list(sizes)), min(slices, most_slices))
+    tasks_needed = min(math.ceil(sum(heavy.values()) / bar), tasks)
+    return HeavyKeys(F.xxhash64(*keys).isin(list(heavy)), _SLICES_PER_TASK * tasks_needed)
+
+
+def _largest_keys(keys: DataFrame, fraction: float, count: int) -> tuple[float, dict[int, float]]:
+    """Estimates from a sample: the number of all rows, and that of the largest keys by hash."""
+    hashes = keys.sample(fraction=fraction, seed=0).select(F.xxhash64(*keys.columns).alias("key"))
+    largest = hashes.rollup("key").count().orderBy(F.desc("count"), "key").take(count + 1)
+    sizes = {key_hash: sampled / fraction for key_hash, sampled in largest}
+    return sizes.pop(None, 0), sizes
 
 
 def fits_broadcast(dimension: DataFrame) -> bool:
@@ -85,7 +92,7 @@ def fits_broadcast(dimension: DataFrame) -> bool:
         elif dtype.startswith(("array", "map", "struct")):
             row_bytes += F.zeroifnull(F.octet_length(F.col(name).cast("string")))
     total_bytes = dimension.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    return total_bytes <= _setting(dimension, BROADCAST_BYTES)
+    return total_bytes <= _setting(dimension, BROADCAST_BYTES, _DEFAULT_BROADCAST_BYTES)
 
 
 def salted_join(

@@ -32,6 +32,11 @@ class LogLayout:
     session_column: str
     dwell_column: str
 
+    @property
+    def clean_table(self) -> str:
+        """The name under which the clean views are stored."""
+        return f"clean_{self.table}"
+
 
 ORIGINAL = LogLayout(
     table="applog",

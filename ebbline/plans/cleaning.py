@@ -1,5 +1,6 @@
 """Jobs that validate and type the raw inputs."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -14,7 +15,7 @@ from ebbline.operators.members import snapshot_rules
 from ebbline.operators.missions import filter_posting_lag
 from ebbline.operators.quality import count_outcomes
 from ebbline.operators.validation import Rules, rejected
-from ebbline.operators.views import ORIGINAL, RECUT, LogLayout, view_rules
+from ebbline.operators.views import ORIGINAL, RECUT, LogLayout, clean_views, view_rules
 from ebbline.plans.inputs import AppData
 from ebbline.settings import LATEST_MONTH, MAX_POSTING_LAG_DAYS
 from ebbline.sources.outputs import OutputFolder
@@ -26,17 +27,15 @@ def clean_applog(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     A row is quarantined if it has a null, a malformed time, a time in 1970 or no session id.
     Repeated views stay. A rerun replaces the months that it has views for.
     """
-    data = AppData(spark, data_dir)
-    return _store_views(OutputFolder(spark, out_dir), "clean_applog", data, ORIGINAL, data.views)
+    return _store_views(AppData(spark, data_dir), OutputFolder(spark, out_dir), ORIGINAL)
 
 
 def clean_recut_applog(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Validate the re-cut log, adopt its new session ids and dwell, and store it by month."""
-    data = AppData(spark, data_dir)
-    views = data.recut_views.drop("file_month", "new_visit")
-    return _store_views(OutputFolder(spark, out_dir), "clean_recut_applog", data, RECUT, views)
+    data, out = AppData(spark, data_dir), OutputFolder(spark, out_dir)
+    return _store_views(data, out, RECUT, without=["file_month", "new_visit"])
 
 
 def clean_page_catalog(
@@ -85,7 +84,7 @@ def member_day_features(
     data, out = AppData(spark, data_dir), OutputFolder(spark, out_dir)
     figures, states = run_together(
         spark,
-        partial(_quarantine, out, data, "member_days", member_day_rules()),
+        partial(_quarantine, data, out, "member_days", member_day_rules()),
         partial(out.write_table, "member_day_features", data.member_states),
     )
     out.report("member_day_features", {**figures, "rows_out": states.count()})
@@ -108,7 +107,7 @@ def clean_missions(
     return events
 
 
-def _quarantine(out: OutputFolder, data: AppData, table: str, rules: Rules) -> dict[str, int]:
+def _quarantine(data: AppData, out: OutputFolder, table: str, rules: Rules) -> dict[str, int]:
     """Store the rows that break a rule, by the file that delivered them, and count them."""
     raw = data.raw(table)
     rejects = rejected(raw, rules)
@@ -120,11 +119,13 @@ def _quarantine(out: OutputFolder, data: AppData, table: str, rules: Rules) -> d
 
 
 def _store_views(
-    out: OutputFolder, name: str, data: AppData, layout: LogLayout, views: DataFrame
+    data: AppData, out: OutputFolder, layout: LogLayout, without: Sequence[str] = ()
 ) -> DataFrame:
+    name = layout.clean_table
+    views = clean_views(data.raw(layout.table), layout).drop(*without)
     rejects, kept = run_together(
         data.spark,
-        partial(_quarantine, out, data, layout.table, view_rules(layout)),
+        partial(_quarantine, data, out, layout.table, view_rules(layout)),
         partial(out.write_and_measure, name, views, ["month"], F.count("*").alias("rows_out")),
     )
     figures = rejects | kept

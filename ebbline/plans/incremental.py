@@ -13,7 +13,7 @@ from ebbline.functions.months import MonthRange, shift_month
 from ebbline.operators.labels import active_months, churn_labels
 from ebbline.operators.members import member_records, merge_member_records
 from ebbline.operators.validation import in_months_of
-from ebbline.operators.views import USER_MONTH
+from ebbline.operators.views import ORIGINAL, USER_MONTH, clean_views
 from ebbline.plans.inputs import AppData
 from ebbline.settings import FIRST_MONTH, LATEST_MONTH
 from ebbline.sources.keyed_table import KeyedTable
@@ -21,7 +21,7 @@ from ebbline.sources.monthly import stored_months
 from ebbline.sources.outputs import OutputFolder
 from ebbline.sources.workspace import materialize
 
-_VIEW_TABLE = "clean_applog"
+_VIEW_TABLE = ORIGINAL.clean_table
 _LABEL_TABLE = "labels"
 
 
@@ -54,7 +54,8 @@ def late_view_month_rewrite(
     A store that does not exist yet is first filled from the earlier files. The delivery is merged
     a second time at the end, which confirms that none of its views is missing or would be doubled.
     """
-    views, out = AppData(spark, data_dir).views, OutputFolder(spark, out_dir)
+    out = OutputFolder(spark, out_dir)
+    views = clean_views(AppData(spark, data_dir).raw(ORIGINAL.table))
     if not stored_months(spark, out.path(_VIEW_TABLE)):
         merge_views(out, views.where(F.col("file_month") < file_month))
     delivery = views.where(F.col("file_month") >= file_month)

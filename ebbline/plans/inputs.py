@@ -21,8 +21,11 @@ from ebbline.operators.usage import (
 )
 from ebbline.operators.views import ORIGINAL, RECUT, LogLayout, clean_views
 from ebbline.settings import FIRST_MONTH, LATEST_MONTH
+from ebbline.sources.files import join_path
 from ebbline.sources.tables import read_table
 
+CLEAN_DIR = "spark.ebbline.cleanDir"
+
 Summary = Callable[[DataFrame], DataFrame]
 
 
@@ -33,6 +36,9 @@ class AppData:
     file lets later purchases and cancellations decide who is analysed in earlier months.
 
     ``months`` limits views, member days and points to rows dated in those months.
+
+    If the session setting ``spark.ebbline.cleanDir`` names the output folder of the cleaning jobs,
+    clean views are read from there, and then only in the months and columns that a job needs.
     """
 
     def __init__(
@@ -62,7 +68,7 @@ class AppData:
     @cached_property
     def views(self) -> DataFrame:
         """The clean views of the original log."""
-        return clean_views(self._log(ORIGINAL))
+        return self._clean_views(ORIGINAL)
 
     @cached_property
     def all_views(self) -> DataFrame:
@@ -72,7 +78,7 @@ class AppData:
     @cached_property
     def recut_views(self) -> DataFrame:
         """The clean views of the log whose sessions were cut anew upstream."""
-        return clean_views(self._log(RECUT), RECUT)
+        return self._clean_views(RECUT)
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -125,6 +131,13 @@ class AppData:
             "signup_date"
         )
 
+    def _clean_views(self, layout: LogLayout) -> DataFrame:
+        clean_dir = self.spark.conf.get(CLEAN_DIR, None)
+        if not clean_dir:
+            return clean_views(self._log(layout), layout)
+        stored = self.spark.read.parquet(join_path(clean_dir, layout.clean_table))
+        return stored.where(self.months.covers("month")) if self.months else stored
+
     def _log(self, layout: LogLayout) -> DataFrame:
         return self._dated(layout.table, "vst_dtm", layout.month_format)
 

@@ -5,8 +5,9 @@ import re
 from ebbline.functions.months import MonthRange
 from ebbline.operators import sequences
 from ebbline.operators.sessions import session_totals
-from ebbline.plans import audits, points
-from ebbline.plans.inputs import AppData
+from ebbline.plans import audits, cleaning, estimates, points
+from ebbline.plans.inputs import CLEAN_DIR, AppData
+from tests.support.compare import DEFINITIONS, assert_matches_sql, sql_session
 from tests.support.plans import physical_plan
 from tests.support.rows import month
 
@@ -29,6 +30,20 @@ def test_a_range_of_months_reaches_the_scans(spark, awkward_dir):
         assert condition in pushed
 
 
+def test_stored_clean_views_are_read_by_month_and_column(spark, awkward_dir, out_dir):
+    session = spark.newSession()
+    session.conf.set(CLEAN_DIR, out_dir)
+    cleaning.clean_applog(session, awkward_dir, out_dir=out_dir)
+    cleaning.clean_recut_applog(session, awkward_dir, out_dir=out_dir)
+
+    plan = physical_plan(estimates.approx_monthly_churn(session, awkward_dir))
+    assert scan_details(plan, "ReadSchema") == ["struct<user_id:bigint>"]
+    assert "2021-04-01" in scan_details(plan, "PartitionFilters")[0]
+    for job in (audits.unknown_pages, audits.unlabelled_sessions):
+        result = job(session, awkward_dir).toArrow()
+        assert_matches_sql(result, sql_session(awkward_dir), DEFINITIONS.statement(job.__name__))
+
+
 def test_one_users_timeline_reads_only_that_user(spark, awkward_dir):
     plan = physical_plan(points.user_timeline(spark, awkward_dir, user_id=7))
     log_scan, points_scan = scan_details(plan, "PushedFilters")

@@ -32,6 +32,14 @@ def test_only_heavy_keys_are_found(spark, strained):
     assert skew.find_heavy_keys(skewed(spark), ["key"]) is None
 
 
+def test_by_default_a_key_is_heavy_if_it_outweighs_a_task(spark):
+    session = spark.newSession()
+    rows = session.range(900_000).selectExpr("if(id % 3 = 0, -1, if(id % 9 = 1, -2, id)) AS key")
+    for tasks, expected in {4: [(-1,)], 20: [(-2,), (-1,)]}.items():
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        assert rows_of(rows.where(skew.find_heavy_keys(rows, ["key"]).test).distinct()) == expected
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(strained, how):
     rows, other = skewed(strained), dimension(strained)
