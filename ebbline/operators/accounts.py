@@ -39,6 +39,7 @@ def _shared_session_links(uses: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("low"), F.count("*").alias("users"))
         .where(F.col("users") > 1)
     )
+    shared = materialize(shared, "shared-sessions")
     sharers = lookup(uses, shared, ["session_id"], "inner", spread_by="user_id")
     links = sharers.select(F.col("user_id").alias("high"), "low")
     return links.where(F.col("high") != F.col("low")).distinct()

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ebbline.operators.ordering import keep_last
 from ebbline.operators.skew import lookup
-from ebbline.operators.validation import one_row_per
 from ebbline.settings import WIDGET_MENU
 
 
@@ -48,8 +47,8 @@ def attach_pages(
     rows: DataFrame, pages: DataFrame, *columns: str, spread_by: str | None = "row_seq"
 ) -> DataFrame:
     """Add catalog columns by exact page code; they are null for unlisted pages."""
-    dimension = one_row_per(pages.select("page_code", *columns), ["page_code"], "the page catalog")
-    return lookup(rows, dimension, ["page_code"], spread_by=spread_by)
+    dimension = pages.select("page_code", *columns)
+    return lookup(rows, dimension, ["page_code"], spread_by=spread_by, check_as="the page catalog")
 
 
 def in_top_menus(views: DataFrame, pages: DataFrame) -> DataFrame:

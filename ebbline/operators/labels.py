@@ -13,6 +13,8 @@ from ebbline.operators.skew import lookup
 from ebbline.operators.validation import one_row_per
 from ebbline.operators.views import USER_MONTH
 
+_LABEL_TABLE = "the label table"
+
 
 def stored_labels(raw: DataFrame) -> DataFrame:
     """An exported label file as ``user_id``, ``month`` and ``churned``."""
@@ -25,12 +27,12 @@ def stored_labels(raw: DataFrame) -> DataFrame:
 
 def checked_labels(labels: DataFrame) -> DataFrame:
     """The labels, in a plan that fails if a user has two for one month."""
-    return one_row_per(labels, USER_MONTH, "the label table")
+    return one_row_per(labels, USER_MONTH, _LABEL_TABLE)
 
 
 def keep_labelled(rows: DataFrame, labels: DataFrame, *, spread_by: str | None) -> DataFrame:
     """The rows whose user has a label in their month, with the label's columns."""
-    return lookup(rows, checked_labels(labels), USER_MONTH, "inner", spread_by=spread_by)
+    return lookup(rows, labels, USER_MONTH, "inner", spread_by=spread_by, check_as=_LABEL_TABLE)
 
 
 def active_months(views: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def monthly_points(events: DataFrame) -> DataFrame:
 def attach_daily_points(user_days: DataFrame, points: DataFrame) -> DataFrame:
     """Add each day's ``points``, 0 where the user has none."""
     key = ["user_id", "dt"]
-    totals = one_row_per(points.select(*key, "points"), key, "the daily points")
+    totals = one_row_per(points.select(*key, "points"), key, "the points table")
     return user_days.join(totals, key, "left").fillna({"points": 0.0})
 
 

@@ -75,7 +75,7 @@ def session_profiles(views: DataFrame, scope: Sequence[str] = USER_MONTH) -> Dat
         F.max_by(top, F.when(top.isNotNull(), F.col("last"))).alias("exit_position"),
         F.collect_list(F.struct(top, sub, "views", "dwell")).alias("cells"),
     )
-    return one_row_per(profiles, key, "the session feature blocks")
+    return one_row_per(profiles, key, "a session feature block")
 
 
 def _cells_by_category(depth: int) -> Column:
@@ -120,7 +120,7 @@ def session_days(sessions: DataFrame, scope: Sequence[str] = USER_MONTH) -> Data
 
 def attach_member_day(days: DataFrame, member_states: DataFrame) -> DataFrame:
     """Add the member's state of exactly that day. Days without one are lost."""
-    return days.join(one_row_per(member_states, USER_DAY, "the member days"), USER_DAY)
+    return days.join(one_row_per(member_states, USER_DAY, "the member state"), USER_DAY)
 
 
 def spread_days(sessions: DataFrame, days: DataFrame) -> DataFrame:
@@ -128,8 +128,10 @@ def spread_days(sessions: DataFrame, days: DataFrame) -> DataFrame:
 
     Within a day, sessions are ordered by id, so only the first has a ``gap_days`` above 0.
     """
-    dimension = one_row_per(days.drop("month", "day_sessions"), USER_DAY, "the session days")
-    joined = lookup(sessions, dimension, USER_DAY, "inner", spread_by="session_id")
+    dimension = days.drop("month", "day_sessions")
+    joined = lookup(
+        sessions, dimension, USER_DAY, "inner", spread_by="session_id", check_as="the day table"
+    )
     gap_days = F.when(F.col("session_id") == F.col("first_session"), F.col("day_gap")).otherwise(0)
     return joined.withColumn("gap_days", gap_days).drop("first_session", "day_gap")
 

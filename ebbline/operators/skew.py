@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.operators.validation import one_row_per
+
 HEAVY_KEY_ROWS = "spark.ebbline.heavyKeyRows"
 BROADCAST_BYTES = "spark.ebbline.broadcastBytes"
 
@@ -124,18 +126,23 @@ def lookup(
     how: str = "left",
     *,
     spread_by: str | None,
+    check_as: str | None = None,
 ) -> DataFrame:
     """Join rows to a dimension: by broadcast if it measures small, else by a salted shuffle.
 
     ``spread_by`` names a column of ``rows`` that varies within a key. None declares that every
-    key has few rows already, and leaves the join to Spark.
+    key has few rows already, and leaves the join to Spark. With ``check_as``, the join fails if
+    the dimension repeats a key, and the error calls the dimension by that name.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows, as a {how} join would")
+    is_small = spread_by is not None and fits_broadcast(dimension)
+    if check_as:
+        dimension = one_row_per(dimension, keys, check_as)
+    if is_small:
+        return rows.join(F.broadcast(dimension), list(keys), how)
     if spread_by is None:
         return rows.join(dimension, list(keys), how)
-    if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), list(keys), how)
     return salted_join(rows, dimension, keys, how, spread_by)
 
 

@@ -121,7 +121,7 @@ def update_labels(
 
     Labels are derived from a stored table of active user-months, so old logs are never read. A late
     view can add a label or turn a churn into a return. Each label remembers the ``run`` that first
-    wrote it and what it said then.
+    wrote it and what it said then. Users who are no longer unpaid ``members`` lose their labels.
     """
     key = list(USER_MONTH)
     seen = active_months(new_views)
@@ -131,11 +131,14 @@ def update_labels(
     fresh = churn_labels(activity.read(), members, months).drop("signup_date")
     history = {"first_run": F.lit(run), "first_churned": F.col("churned")}
     table = out.keyed_table(_LABEL_TABLE, fresh.withColumns(history).schema, key)
-    stored = table.read().select(*key, F.struct("churned", "reward_expiry", *history).alias("old"))
-    old = F.col("old")
-    overturned = (old.churned != F.col("churned")) | (old.reward_expiry != F.col("reward_expiry"))
-    changed = fresh.join(stored, key, "left").where(old.isNull() | overturned)
-    table.upsert(changed.withColumns({n: F.coalesce(old[n], new) for n, new in history.items()}))
+    stored = table.read().where(months.covers("month"))
+    old = F.struct("churned", "reward_expiry", *history).alias("old")
+    changed = (
+        fresh.join(stored.select(*key, old), key, "full")
+        .where("NOT (churned <=> old.churned AND reward_expiry <=> old.reward_expiry)")
+        .withColumns({name: F.coalesce(f"old.{name}", new) for name, new in history.items()})
+    )
+    table.upsert(changed, remove_where=F.col("churned").isNull())
     return table.read()
 
 

@@ -127,9 +127,8 @@ class AppData:
         """Unpaid members' views summarised per user, month and page, with label and menus."""
         usage = summarize(merge_unlisted_pages(in_periods(views, periods), self.pages))
         unpaid = keep_unpaid_with_labels(usage, self.members, self.labels, spread_by=None)
-        return attach_pages(unpaid, self.pages, "cat1", "cat2", spread_by="user_id").drop(
-            "signup_date"
-        )
+        described = attach_pages(unpaid, self.pages, "cat1", "cat2", spread_by="user_id")
+        return described.drop("signup_date")
 
     def _clean_views(self, layout: LogLayout) -> DataFrame:
         clean_dir = self.spark.conf.get(CLEAN_DIR, None)

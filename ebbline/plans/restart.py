@@ -1,5 +1,6 @@
 """Writing the session dataset month by month, so that a stopped run can be taken up again."""
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,16 +43,14 @@ def write_session_months(
     """
     out = OutputFolder(spark, out_dir)
     months = MonthRange(start, end or shift_month(start, 1))
+    if months.start == months.end or (max_months is not None and max_months < 1):
+        raise ValueError("a run must be allowed at least one month")
     finished = _finished_months(out, months)
     due = [month for month in months if month not in finished][:max_months]
     if due:
         run = max(finished.values(), default=0) + 1
-        dataset = _prepare(out, data_dir, snapshot_month, months, due)
-        for at in range(0, len(due), _MONTHS_PER_STEP):
-            step = due[at : at + _MONTHS_PER_STEP]
-            out.write_partitions(DATASET_TABLE, dataset.where(F.col("month").isin(step)))
-            for month in step:
-                out.save(f"{_PROGRESS}/{month:%Y-%m}", {"run": run})
+        for written in _write_in_steps(out, data_dir, snapshot_month, months, due):
+            out.save(f"{_PROGRESS}/{written:%Y-%m}", {"run": run})
     return _summarize(out, months)
 
 
@@ -76,10 +75,13 @@ def _finished_months(out: OutputFolder, months: MonthRange) -> dict[date, int]:
     return {month: record["run"] for month, record in records.items() if record}
 
 
-def _prepare(
+def _write_in_steps(
     out: OutputFolder, data_dir: str, snapshot_month: date, months: MonthRange, due: list[date]
-) -> DataFrame:
-    """The dataset for the due months. Only a run that must fit the codes reads the whole range."""
+) -> Iterator[date]:
+    """Store the due months a few at a time, yielding each once it is safe.
+
+    Only a run that must still fit the codes reads the whole range.
+    """
     menus, codes = tables.load_encoding(out)
     needed = MonthRange.through(due[0], due[-1]) if codes else months
     data = AppData(out.spark, data_dir, snapshot_month=snapshot_month, months=needed)
@@ -90,7 +92,12 @@ def _prepare(
     if not codes:
         codes = fit_codes(days)
         tables.save_encoding(out, menus, codes)
-    return tables.wide_dataset(sessions, days, menus, codes)
+    for at in range(0, len(due), _MONTHS_PER_STEP):
+        step = due[at : at + _MONTHS_PER_STEP]
+        in_step = F.col("month").isin(step)
+        dataset = tables.wide_dataset(sessions.where(in_step), days.where(in_step), menus, codes)
+        out.write_partitions(DATASET_TABLE, dataset)
+        yield from step
 
 
 def _summarize(out: OutputFolder, months: MonthRange) -> DataFrame:

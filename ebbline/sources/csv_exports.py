@@ -34,6 +34,7 @@ MONTHLY_EXPORTS = {
 # Exports whose headers vary in wording but not in order. The others are read by name only.
 _FIXED_ORDER = ("applog", "applog_recut", "page_catalog", "monthly_class")
 
+_SHEET_ROW_NUMBER = "No"
 _ADDED_COLUMNS = ("row_seq", "row_no", "file_month")
 
 # Row numbers are byte offsets, and each month has this many to itself.
@@ -91,13 +92,16 @@ def _scan(spark: SparkSession, path: str, table: str, multiline: bool) -> DataFr
 def _places(header: list[str], table: str, path: str) -> Mapping[str, int]:
     """Where each of the table's fields stands in a header."""
     wanted = export_fields(table)
-    absent = [name for name in wanted if name not in header]
-    if not absent:
-        return {name: header.index(name) for name in wanted}
-    places = [place for place, name in enumerate(header) if not is_saved_index(name)]
-    if table in _FIXED_ORDER and len(places) >= len(wanted):
-        return dict(zip(wanted, places))
-    raise SchemaError(f"the header of {path} lacks {', '.join(absent)}")
+    named = {name: header.index(name) for name in wanted if name in header}
+    absent = [name for name in wanted if name not in named]
+    free = [
+        place
+        for place, name in enumerate(header)
+        if name not in (*named, _SHEET_ROW_NUMBER) and not is_saved_index(name)
+    ]
+    if absent and (table not in _FIXED_ORDER or len(free) < len(absent)):
+        raise SchemaError(f"the header of {path} lacks {', '.join(absent)}")
+    return named | dict(zip(absent, free))
 
 
 def _row_number(*file_key: str) -> Column:

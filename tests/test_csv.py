@@ -71,7 +71,7 @@ def test_imported_exports_feed_the_jobs(spark, export, out_dir):
     export("applog/applog_202002.csv", LOG_HEADER, log_line(7, "20200205"))
     export("mission/goal_misn_202001.csv", ",".join(MISSION_FIELDS), "7,20200201,20200131,5,#")
     export("monthly_class.csv", ",user,month,class,expiry", "0,7,2020-02,1,2020-05-17")
-    folder = export("page_catalog.csv", "No,menu_nm_1,menu_nm_2,page_nm,page_cd", '1,"x, y",,,a')
+    folder = export("page_catalog.csv", "No,top,sub,name,page_cd", '1,"x, y",,,a')
 
     stored = exchange.import_csv_exports(spark, folder, start=month("2020-02"), out_dir=out_dir)
     assert rows_of(stored) == [

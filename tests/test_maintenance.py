@@ -95,6 +95,15 @@ def test_a_late_view_overturns_a_stored_label(spark, tables, out_dir):
     ]
 
 
+def test_a_member_who_starts_paying_loses_their_stored_labels(spark, tables, out_dir):
+    out, january = OutputFolder(spark, out_dir), MonthRange.of_length(month("2020-01"), 1)
+    tables(applog=[view(user, "2020-01-05") for user in (1, 2)], member_days=[member(1)])
+    for run, pays in enumerate("NY", start=1):
+        data = AppData(spark, tables(member_days=[member(2, fcip_yn=pays)]))
+        labels = incremental.update_labels(out, data.views, data.members, january, run)
+    assert rows_of(labels, "user_id", "first_run") == [(1, 1)]
+
+
 def test_a_monthly_label_run_needs_only_the_new_file(spark, tmp_path, out_dir):
     for file in ("2020-01", "2020-02", "2020-04", "2020-04"):
         rows = {"applog": [view(1, f"{file}-05")], "member_days": [member(1, f"{file}-28")]}

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from ebbline.operators import skew
 from ebbline.operators.ordering import Timeline, keep_last
-from ebbline.operators.validation import one_row_per
 from tests.support.plans import physical_plan
 from tests.support.rows import rows_of
 
@@ -93,6 +92,6 @@ def test_keep_last_takes_the_whole_row_with_its_nulls(frame):
 
 
 def test_a_repeated_dimension_key_stops_the_join(frame):
-    checked = one_row_per(frame("key int", (1,), (2,), (2,)), ["key"], "the price list")
+    rows, prices = frame("key int", (2,)), frame("key int", (1,), (2,), (2,))
     with pytest.raises(Exception, match='the price list has more than one row for {"key":2}'):
-        frame("key int", (2,)).join(checked, "key").count()
+        skew.lookup(rows, prices, ["key"], spread_by=None, check_as="the price list").count()
