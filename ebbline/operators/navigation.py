@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbline.operators.labels import keep_labelled
 from ebbline.operators.ordering import Timeline
 from ebbline.operators.recurrence import BLOCK_PAGES, solve_recurrence
 from ebbline.operators.skew import lookup
-from ebbline.operators.views import SESSION, VIEW_ORDER
+from ebbline.operators.views import SESSION, USER_MONTH, VIEW_ORDER
 from ebbline.sources.workspace import materialize
 
 DAMPING = 0.85
@@ -23,13 +24,14 @@ def session_steps(views: DataFrame, place: str) -> DataFrame:
     return Timeline.of(located, SESSION, VIEW_ORDER).with_next("origin", "target").rows()
 
 
-def category_transitions(steps: DataFrame) -> DataFrame:
+def category_transitions(steps: DataFrame, labels: DataFrame) -> DataFrame:
     """Moves between top menus per class, and each pair's share of the moves out of its origin."""
     pair = [F.col("origin").alias("from_cat1"), F.col("target").alias("to_cat1")]
+    per_user_month = steps.where(F.col("target").isNotNull()).groupBy(*USER_MONTH, *pair).count()
     moves = (
-        steps.where(F.col("target").isNotNull())
-        .groupBy("churned", *pair)
-        .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("users"))
+        keep_labelled(per_user_month, labels, spread_by=None)
+        .groupBy("churned", "from_cat1", "to_cat1")
+        .agg(F.sum("count").alias("moves"), F.count_distinct("user_id").alias("users"))
     )
     moves_out = F.sum("moves").over(Window.partitionBy("churned", "from_cat1"))
     return moves.withColumn("share", F.col("moves") / moves_out)

@@ -17,7 +17,8 @@ from ebbline.operators.ordering import Timeline
 from ebbline.operators.skew import lookup
 from ebbline.sources.workspace import materialize
 
-BLOCK_PAGES = 1_000
+# A block's system takes 32 MB as a dense matrix.
+BLOCK_PAGES = 2_000
 
 _TOLERANCE = 1e-10
 _MAX_PASSES = 1_000

@@ -13,7 +13,7 @@ from ebbline.plans.matrices import build_matrix
 from ebbline.settings import FIRST_MONTH, LATEST_MONTH
 from ebbline.sources.csv_exports import MONTHLY_EXPORTS, export_path, scan_months, scan_sheet
 from ebbline.sources.files import exists, join_path
-from ebbline.sources.monthly import read_csv_months, write_csv
+from ebbline.sources.monthly import read_csv_months, read_months, stored_months, write_csv
 from ebbline.sources.outputs import OutputFolder
 
 
@@ -58,6 +58,19 @@ def import_csv_exports(
     return files.groupBy("table_name", "file_month").agg(F.count("*").alias("stored_rows"))
 
 
+def export_csv(spark: SparkSession, data_dir: str, *, table: str, out_dir: str) -> DataFrame:
+    """Copy a table that a job stored in ``data_dir`` to CSV, month by month if it is kept so.
+
+    CSV has no arrays, so these are written as JSON text.
+    """
+    source = join_path(data_dir, table)
+    rows = read_months(spark, source)
+    arrays = {name: F.to_json(name) for name, dtype in rows.dtypes if dtype.startswith("array")}
+    flat = rows.withColumns(arrays)
+    write_csv(flat, join_path(out_dir, "csv", table), by_month=bool(stored_months(spark, source)))
+    return flat
+
+
 def export_matrix_csv(
     spark: SparkSession,
     data_dir: str,
@@ -72,7 +85,7 @@ def export_matrix_csv(
     with other menus, and matches their columns by name.
     """
     data = AppData(spark, data_dir, snapshot_month=snapshot_month)
-    folder = OutputFolder(spark, out_dir).path("csv", f"user_month_matrix_depth{depth}")
+    folder = OutputFolder(spark, out_dir).path("csv", f"matrix_depth{depth}")
     menus = Menus.of(data.pages)
     layout = FeatureLayout.for_matrix(menus, depth)
     wide = layout.widen(build_matrix(data, menus, depth))

@@ -15,7 +15,7 @@ def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = AppData(spark, data_dir)
     steps = navigation.session_steps(in_top_menus(data.views, data.pages), "cat1")
-    return navigation.category_transitions(keep_labelled(steps, data.labels, spread_by="row_seq"))
+    return navigation.category_transitions(steps, data.labels)
 
 
 def page_importance(

@@ -8,6 +8,7 @@ from ebbline.errors import SchemaError
 from ebbline.functions.months import MonthRange
 from ebbline.plans import exchange, matrices
 from ebbline.sources import csv_exports, monthly
+from ebbline.sources.outputs import OutputFolder
 from ebbline.sources.schemas import MEMBER_FIELDS, MISSION_FIELDS
 from tests.support.rows import member, month, rows_of
 
@@ -96,3 +97,16 @@ def test_csv_months_with_different_columns_come_back_by_name(spark, frame, out_d
         (month("2020-01"), ' say "hi", ', 1, None),
         (month("2020-02"), None, None, 0.1),
     ]
+
+
+def test_stored_tables_can_be_exported(spark, frame, out_dir):
+    rows = frame("month date, views array<int>", (month("2020-01"), [1, 2]))
+    out = OutputFolder(spark, out_dir)
+    out.write_table("whole", rows)
+    out.write_partitions("monthly", rows)
+    for table in ("whole", "monthly"):
+        exchange.export_csv(spark, out_dir, table=table, out_dir=out_dir)
+    (whole,) = Path(out_dir).glob("csv/whole/*.csv")
+    (january,) = Path(out_dir).glob("csv/monthly/month=2020-01-01/*.csv")
+    assert whole.read_text() == 'month,views\n2020-01-01,"[1,2]"\n'
+    assert january.read_text() == 'views\n"[1,2]"\n'

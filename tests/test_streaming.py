@@ -1,11 +1,15 @@
 """Streams resume after a stop, and late rows correct what was stored."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.concurrency import run_together
 from ebbline.jobs import find_jobs
 from ebbline.streaming import members, sessions, views
 from tests.support.compare import DEFINITIONS, assert_matches_sql, sql_session
@@ -31,17 +35,30 @@ def forget_last_commits(out_dir: str) -> None:
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name, table", STREAMED_TABLES.items())
-def test_a_stopped_stream_neither_loses_nor_repeats_rows(spark, awkward_dir, tmp_path, name, table):
-    job, data, out_dir = find_jobs()[name], tmp_path / "data", str(tmp_path / "out")
-    later_files = sorted(file.name for file in Path(awkward_dir, f"{table}.parquet").iterdir())[1:]
-    shutil.copytree(awkward_dir, data, ignore=shutil.ignore_patterns(*later_files))
+def stop_and_resume(spark: SparkSession, name: str, source: str, folder: Path) -> pa.Table:
+    """Run a job on the first file of its table, stop it, deliver the others and run it again."""
+    job, data, out_dir = find_jobs()[name], folder / "data", str(folder / "out")
+    files = sorted(file.name for file in Path(source, f"{STREAMED_TABLES[name]}.parquet").iterdir())
+    shutil.copytree(source, data, ignore=shutil.ignore_patterns(*files[1:]))
     job(spark, str(data), out_dir=out_dir)
     forget_last_commits(out_dir)
+    shutil.copytree(source, data, dirs_exist_ok=True)
+    return job(spark, str(data), out_dir=out_dir).toArrow()
 
-    shutil.copytree(awkward_dir, data, dirs_exist_ok=True)
-    resumed = job(spark, str(data), out_dir=out_dir).toArrow()
-    assert_matches_sql(resumed, sql_session(awkward_dir), DEFINITIONS.statement(name))
+
+@pytest.fixture(scope="module")
+def resumed(spark, awkward_dir, tmp_path_factory) -> dict[str, pa.Table]:
+    folder = tmp_path_factory.mktemp("resumed")
+    runs = [
+        partial(stop_and_resume, spark.newSession(), name, awkward_dir, folder / name)
+        for name in STREAMED_TABLES
+    ]
+    return dict(zip(STREAMED_TABLES, run_together(spark, *runs)))
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_stopped_stream_neither_loses_nor_repeats_rows(resumed, awkward_dir, name):
+    assert_matches_sql(resumed[name], sql_session(awkward_dir), DEFINITIONS.statement(name))
 
 
 def test_a_late_view_joins_two_sessions_into_one(spark, tables, out_dir):
