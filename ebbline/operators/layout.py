@@ -19,6 +19,9 @@ from ebbline.functions.vectors import position_in
 from ebbline.operators.catalog import category_vocabulary
 from ebbline.operators.validation import collect_few
 
+# The columns that hold the places of a page's top menu and submenu in the vectors, from 1.
+POSITIONS = ("position_d1", "position_d2")
+
 # Member attributes that models get as integer codes, and the columns that hold the codes.
 CODE_COLUMNS = {"gender": "gender_code", "push_enabled": "push_code"}
 
@@ -47,13 +50,9 @@ class Menus:
         return self.top if depth == 1 else self.sub
 
     def locate(self, pages: DataFrame) -> DataFrame:
-        """Add ``position_d1`` and ``position_d2``, the places of a page's menus in the vectors."""
-        return pages.withColumns(
-            {
-                "position_d1": position_in(self.top, F.col("cat1")),
-                "position_d2": position_in(self.sub, F.col("cat2")),
-            }
-        )
+        """Add the ``POSITIONS`` of each page's menus; null where a page has no such menu."""
+        places = position_in(self.top, F.col("cat1")), position_in(self.sub, F.col("cat2"))
+        return pages.withColumns(dict(zip(POSITIONS, places)))
 
 
 def column_slug(category: str) -> str:

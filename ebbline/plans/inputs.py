@@ -10,6 +10,7 @@ from ebbline.concurrency import run_together
 from ebbline.functions.months import MonthRange, Periods
 from ebbline.operators.catalog import attach_pages, clean_pages
 from ebbline.operators.labels import active_months, churn_labels, stored_labels
+from ebbline.operators.layout import POSITIONS, Menus
 from ebbline.operators.member_days import member_day_features, member_days
 from ebbline.operators.members import member_snapshot
 from ebbline.operators.missions import counted_missions, valid_missions
@@ -122,12 +123,20 @@ class AppData:
         return churn_labels(active_months(self.views), self.members, labelled)
 
     def member_usage(
-        self, views: DataFrame, periods: Periods, summarize: Summary = page_usage
+        self,
+        views: DataFrame,
+        periods: Periods,
+        summarize: Summary = page_usage,
+        menus: Menus | None = None,
     ) -> DataFrame:
-        """Unpaid members' views summarised per user, month and page, with label and menus."""
+        """Unpaid members' views summarised per user, month and page, with label and top menu.
+
+        With ``menus``, each page also gets its positions in the feature vectors.
+        """
         usage = summarize(merge_unlisted_pages(in_periods(views, periods), self.pages))
         unpaid = keep_unpaid_with_labels(usage, self.members, self.labels, spread_by=None)
-        described = attach_pages(unpaid, self.pages, "cat1", "cat2", spread_by="user_id")
+        pages, positions = (menus.locate(self.pages), POSITIONS) if menus else (self.pages, ())
+        described = attach_pages(unpaid, pages, "cat1", *positions, spread_by="user_id")
         return described.drop("signup_date")
 
     def _clean_views(self, layout: LogLayout) -> DataFrame:

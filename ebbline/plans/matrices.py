@@ -56,10 +56,9 @@ def build_matrix(
     data: AppData, menus: Menus, depth: int, min_page_users: int = MIN_PAGE_USERS
 ) -> DataFrame:
     """The matrix of all months. Sessions end, and pages are judged quiet, month by month."""
-    usage = materialize(data.member_usage(data.views, Periods(length=1)), "usage")
+    usage = materialize(data.member_usage(data.views, Periods(length=1), menus=menus), "usage")
     page_uv = page_monthly_uv(page_month_users(usage), min_page_users)
-    located = menus.locate(discount_quiet_pages(usage, page_uv))
-    return user_month_matrix(located, depth, len(menus.at(depth)))
+    return user_month_matrix(discount_quiet_pages(usage, page_uv), depth, len(menus.at(depth)))
 
 
 def _store_matrix(data: AppData, out: OutputFolder, depth: int, min_page_users: int) -> DataFrame:

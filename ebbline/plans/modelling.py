@@ -83,7 +83,7 @@ def churn_odds_by_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = AppData(spark, data_dir)
     menus = Menus.of(data.pages)
-    visits = menus.locate(data.member_usage(data.views, Periods(length=1), page_visits))
+    visits = data.member_usage(data.views, Periods(length=1), page_visits, menus)
     patterns = materialize(odds.visit_patterns(labelled(visits)), "patterns")
     return odds.odds_by_menu(patterns, menus.top)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ebbline.operators import sessions as session_ops
 from ebbline.operators.catalog import attach_pages, without_widgets
 from ebbline.operators.labels import keep_labelled, with_reward_status
-from ebbline.operators.layout import Codes, FeatureLayout, Menus, encode_ordinal
+from ebbline.operators.layout import POSITIONS, Codes, FeatureLayout, Menus, encode_ordinal
 from ebbline.operators.members import attach_members
 from ebbline.operators.missions import attach_daily_points, daily_points
 from ebbline.operators.skew import gather_months
@@ -49,8 +49,7 @@ def app_menus(data: AppData) -> Menus:
 
 def profile_sessions(data: AppData, menus: Menus) -> DataFrame:
     """The profiles of all re-cut sessions, stored so that the log is read only once."""
-    located = menus.locate(without_widgets(data.pages))
-    views = attach_pages(data.recut_views, located, "position_d1", "position_d2")
+    views = attach_pages(data.recut_views, menus.locate(without_widgets(data.pages)), *POSITIONS)
     return materialize(session_ops.session_profiles(views), "sessions")
 
 

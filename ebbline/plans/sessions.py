@@ -10,7 +10,7 @@ from ebbline.operators import sessions as session_ops
 from ebbline.operators import views as view_ops
 from ebbline.operators.catalog import attach_pages, drop_widget_views
 from ebbline.operators.labels import checked_labels
-from ebbline.operators.layout import FeatureLayout, Menus, fit_codes
+from ebbline.operators.layout import POSITIONS, FeatureLayout, Menus, fit_codes
 from ebbline.operators.member_days import latest_state, member_day_features
 from ebbline.operators.missions import attach_daily_points, daily_points, filter_posting_lag
 from ebbline.operators.sessions import POOLED, USER_DAY
@@ -84,7 +84,7 @@ def lookback_session_dataset(
     """
     data = AppData(spark, data_dir, months=MonthRange.lookback(target_month, lookback_months))
     menus = Menus.of(data.pages)
-    views = attach_pages(data.views, menus.locate(data.pages), "cat1", "position_d1", "position_d2")
+    views = attach_pages(data.views, menus.locate(data.pages), "cat1", *POSITIONS)
     profiles = session_ops.session_profiles(drop_widget_views(views), POOLED)
     sessions = materialize(session_ops.drop_uncategorised_sessions(profiles), "sessions")
 
