@@ -38,6 +38,9 @@ _CATALOG = [
 ]
 _PAGES = [entry[0] for entry in _CATALOG[:11]] + ["HOME", " home", "", "#", "x" * 2000]
 
+# Dates that are real, and so are kept, although only a broken clock gives them.
+_ABSURD_DAYS = ["0001-01-01", "1582-10-10", "1969-12-31", "9999-12-31"]
+
 _BAD_DATES = ["20200230", "20210229", "20201301", "00000101", "2020011", " 2020011", "+2020011"]
 _BAD_DATES += ["2020-1-1", "20200101\n", "２０２００１０１", "202001.0", "", "#"]
 _LOG_DIRT = {
@@ -89,7 +92,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     random = Random(seed)
     visits = _visits(random)
     days = sorted({(user, time[:10]) for user, time, _, _ in visits})
-    return {
+    tables = {
         "applog": [_spoil(random, view(*visit), _LOG_DIRT, 0.1) for visit in visits],
         "applog_recut": [_spoil(random, recut_view(*visit), _LOG_DIRT, 0.1) for visit in visits],
         "member_days": _members(random, days),
@@ -103,6 +106,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "landing_lines": _landing_lines(random),
     }
+    for day in _ABSURD_DAYS:
+        digits, delivery = day.replace("-", ""), (HOT_USER, "2021-03-01")
+        tables["applog"].append(view(*delivery, vst_dtm=f"{digits}120000000"))
+        tables["applog_recut"].append(recut_view(*delivery, vst_dtm=f"{day} 12:00:00"))
+        tables["member_days"].insert(0, member(HOT_USER, "2020-01-01", dt=digits))
+        tables["monthly_class"].append(label(HOT_USER, day[:7], 1))
+    return tables
 
 
 def _spoil(random: Random, row: dict, dirt: dict[str, list], rate: float) -> dict:

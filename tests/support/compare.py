@@ -56,7 +56,12 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     flat = [field for field in table.schema if not pa.types.is_list(field.type)]
     order = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in order])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    return list(zip(*map(_values, ordered.columns)))
+
+
+def _values(column: pa.ChunkedArray) -> list:
+    """Python values. Dates become text, since Python has none before the year 1."""
+    return (column.cast(pa.string()) if pa.types.is_date(column.type) else column).to_pylist()
 
 
 def _close(got: object, wanted: object) -> bool:

@@ -41,8 +41,12 @@ def test_reach_comes_from_the_stored_sketches(spark, awkward_dir, views, out_dir
     users = views.groupby(["month", "cat1"]).user_id.agg(set).to_dict()
     expected = []
     for (last, menu), own in users.items():
-        window = [users.get((shift_month(last, -back), menu), set()) for back in range(4)]
-        expected.append((last, menu, sum(map(bool, window)), len(own), len(own.union(*window))))
+        window = [
+            visitors
+            for (other, cat1), visitors in users.items()
+            if cat1 == menu and 0 <= (last.year - other.year) * 12 + last.month - other.month < 4
+        ]
+        expected.append((last, menu, len(window), len(own), len(own.union(*window))))
     assert rows_of(estimates.approx_period_reach(spark, awkward_dir, out_dir=out_dir)) == expected
     assert parquet_files(out_dir, "visitor_sketches")
 
