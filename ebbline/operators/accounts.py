@@ -1,15 +1,9 @@
-"""Groups of accounts that are connected through shared session ids.
-
-Groups are found by alternating the large-star and small-star steps of Kiveris et al.,
-"Connected Components in MapReduce and Beyond" (2014). The number of passes grows with the
-logarithm of a group's size, and the number of links never grows.
-
-A link is a row of ``high`` and ``low``, the larger and the smaller of two user ids.
-"""
+"""Groups of accounts that are connected through shared session ids."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.operators.components import component_roots
 from ebbline.operators.skew import lookup
 from ebbline.sources.workspace import materialize
 
@@ -17,10 +11,7 @@ from ebbline.sources.workspace import materialize
 def linked_accounts(views: DataFrame) -> DataFrame:
     """Every user with the smallest user id of their group and the group's size."""
     uses = materialize(views.select("session_id", "user_id").distinct(), "session-users")
-    links = materialize(_shared_session_links(uses), "links")
-    while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
-    roots = links.select(F.col("high").alias("user_id"), F.col("low").alias("group_id"))
+    roots = component_roots(_shared_session_links(uses), "user_id", "group_id")
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     users = (
         uses.select("user_id")
@@ -41,29 +32,4 @@ def _shared_session_links(uses: DataFrame) -> DataFrame:
     )
     shared = materialize(shared, "shared-sessions")
     sharers = lookup(uses, shared, ["session_id"], "inner", spread_by="user_id")
-    links = sharers.select(F.col("user_id").alias("high"), "low")
-    return links.where(F.col("high") != F.col("low")).distinct()
-
-
-def _smallest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("smallest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the low end of each link on to that end's own smallest neighbour."""
-    onward = lookup(links, _smallest_neighbours(links, "low"), ["low"], spread_by="high")
-    return onward.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Leave each user one link, to their smallest neighbour, and link the others to it as well."""
-    known = lookup(links, _smallest_neighbours(links, "high"), ["high"], spread_by="low")
-    high = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return known.select(high.alias("high"), F.col("smallest").alias("low")).distinct()
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every user is either a group's root or has a single link, to their root."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "user_id"))
-    users = ends.groupBy("user_id").agg(F.sum("is_high").alias("down"), F.count("*").alias("links"))
-    return users.where((F.col("down") > 0) & (F.col("links") > 1)).isEmpty()
+    return sharers.select(F.col("user_id").alias("high"), "low")

@@ -5,6 +5,9 @@ executor, and later steps read only the columns they need from it.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +24,14 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ebbline-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="ebbline-")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -32,10 +39,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return join_path(_shared_folder(spark), _OWN_FOLDER, f"{label}-{uuid4().hex[:12]}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once, into a scratch table, and return a scan of that table."""
-    spark = rows.sparkSession
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that is removed again when the block ends."""
     path = scratch_folder(spark, label)
+    try:
+        yield path
+    finally:
+        file_system, own_folder = hadoop_path(spark, path)
+        file_system.delete(own_folder, True)
+
+
+def materialize(rows: DataFrame, label: str, within: str | None = None) -> DataFrame:
+    """Compute the rows once, into a scratch table, and return a scan of that table.
+
+    ``within`` is a temporary folder to put the table in, if it is needed only for a while.
+    """
+    spark = rows.sparkSession
+    name = f"{label}-{uuid4().hex[:12]}"
+    path = join_path(within, name) if within else scratch_folder(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
