@@ -65,25 +65,25 @@ class FuzzyLexicon:
 
         self._states = [frozenset(), frozenset({(_ROOT, 0)})]
         self._numbers = {state: number for number, state in enumerate(self._states)}
-        self._accepted: list[list[tuple[int, int]]] = [[], []]
+        self._accepted: list[tuple[int, int] | None] = [None, None]
         self._table = np.full((64, len(self._letters)), _UNBUILT, np.int32)
 
     def find(self, texts: Sequence[str]) -> Iterator[Match]:
-        """All matches, in the order of the texts and their words."""
+        """The words that match, in order, each with the first of the terms closest to it."""
         offsets = offsets_of([len(text) + 1 for text in texts])
         joined = " ".join([*texts, ""]).encode("utf-32-le", "surrogatepass")
         letters = self._alphabet.take(np.frombuffer(joined, np.uint32))
         edges = np.flatnonzero(np.diff(letters != _SEPARATOR, prepend=False))
         starts, ends = edges[0::2], edges[1::2]
         finals = self._run(letters, starts, ends)
-        found = np.flatnonzero(np.array([bool(terms) for terms in self._accepted])[finals])
+        found = np.flatnonzero(np.array([bool(best) for best in self._accepted])[finals])
         owners = np.searchsorted(offsets, starts[found], side="right") - 1
         places = owners, starts[found] - offsets[owners], ends[found] - offsets[owners], finals[
             found
         ]
         for text, start, end, state in zip(*(column.tolist() for column in places)):
-            for term, edits in self._accepted[state]:
-                yield Match(text, start, end, term, edits)
+            edits, term = self._accepted[state]
+            yield Match(text, start, end, term, edits)
 
     def _run(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The state that each word ends in. Past the longest term, a state no longer changes."""
@@ -125,12 +125,9 @@ class FuzzyLexicon:
         if state not in self._numbers:
             self._numbers[state] = len(self._states)
             self._states.append(state)
-            ending_here = [
-                (self._terms[node], edits) for node, edits in state if node in self._terms
-            ]
-            self._accepted.append(
-                sorted((t, edits) for (t, most), edits in ending_here if edits <= most)
-            )
+            ended = [(edits, *self._terms[node]) for node, edits in state if node in self._terms]
+            allowed = [(edits, term) for edits, term, budget in ended if edits <= budget]
+            self._accepted.append(min(allowed, default=None))
             if len(self._states) > len(self._table):
                 self._table = np.concatenate([self._table, np.full_like(self._table, _UNBUILT)])
         return self._numbers[state]

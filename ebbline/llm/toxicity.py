@@ -2,26 +2,31 @@
 
 The lexicon is a seed list and the words and stems that labelled texts show to be toxic. A hit has
 a strength: less if it is misspelled, much less if the words around it quote or report it, and more
-if they aim it at someone. A text's log odds add up each term's weight times its strongest hit.
+if they aim it at someone. A text's log odds add up each term's weight times the Euclidean norm of
+its strengths, so that repeating a term counts less than adding another.
 
 A score depends on the text alone. A null or empty text has no hits, and so the lowest score. Every
 row is scored, whatever its id. Without usable labels, the seed list decides.
 """
 
+import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.expressions import or_empty
+from ebbline.llm.expressions import bind, or_empty
 from ebbline.llm.fuzzy_lexicon import ANY_ENDING, FuzzyLexicon
 from ebbline.llm.learning import clean_labels, fit_logistic, labelled_sample, sigmoid
 from ebbline.llm.tables import store
 from ebbline.llm.words import piece_ranges
+from ebbline.operators.ordering import keep_last
 
 # Everyday English insults. Pass a fuller list for real use.
 SEED_TERMS = ("asshole", "bastard", "dumbass", "idiot", "imbecile", "moron", "scumbag", "stupid")
@@ -36,13 +41,16 @@ _CONTEXT_WORDS = 4
 _CONTEXT_CHARS = 160
 _QUOTED_STRENGTH, _AIMED_STRENGTH, _STRENGTH_PER_EDIT = 0.25, 1.25, 0.85
 
-_STEM_LENGTHS = (5, 6, 7)
+_STEM_LENGTHS = (4, 5, 6, 7)
 _LONGEST_TERM = 40
+_FULL_VOTE_CHARS = 3_000
 
 # A learned term is in this many toxic texts at least, in mostly toxic ones, and not by chance.
-_FEWEST_TOXIC_TEXTS, _LOWEST_PRECISION, _LOWEST_EVIDENCE = 3, 0.7, 6.0
+_FEWEST_TOXIC_TEXTS, _LOWEST_PRECISION, _LOWEST_EVIDENCE = 3, 0.5, 6.0
 
-_SEED_WEIGHT, _PRIOR_BIAS, _PENALTY = 6.0, -4.0, 0.2
+# Before the weights are fitted, a term with this much evidence is taken to be as sure as a seed.
+_FULL_EVIDENCE = 20.0
+_SEED_WEIGHT, _PRIOR_BIAS, _PENALTY = 6.0, -4.0, 0.5
 
 _HIT = pa.struct(
     {
@@ -63,8 +71,9 @@ _VERDICT = (
 class ToxicityModel:
     """The ``weights`` of terms, and what is known about their misspellings.
 
-    ``ordinary_words`` only look like misspelled terms. ``trust`` scales the misspellings of those
-    terms whose near misses also turn up in clean texts.
+    A word counts for the first of the terms that are closest to it. ``ordinary_words`` only look
+    like misspelled terms. ``trust`` scales the misspellings of those terms whose near misses also
+    turn up in clean texts.
     """
 
     weights: dict[str, float]
@@ -107,11 +116,11 @@ class ToxicityModel:
         return find_hits
 
     def _log_odds(self, hits: Sequence[dict]) -> float:
-        strongest: dict[str, float] = {}
+        squares = Counter()
         for hit in hits:
-            strongest[hit["term"]] = max(hit["strength"], strongest.get(hit["term"], 0.0))
+            squares[hit["term"]] += hit["strength"] ** 2
         return self.bias + sum(
-            self.weights[term] * strength for term, strength in strongest.items()
+            self.weights[term] * math.sqrt(total) for term, total in squares.items()
         )
 
 
@@ -140,45 +149,36 @@ def fit_toxicity(
     ``labels`` has a ``doc_id`` and a ``label``, which is 1 for toxic. Copies of a text count once.
     """
     picked = labelled_sample(docs, clean_labels(labels), max_rows)
-    distinct = picked.select(F.xxhash64("text", "label").alias("example"), "text", "label")
-    sample = store(distinct.dropDuplicates(["example"]), "toxicity-sample")
-    examples = sample.select("example", "label").toPandas().sort_values("example")
+    sample = store(_without_copies(picked), "toxicity-sample")
+    examples = sample.select("example", "label").toArrow().sort_by("example")
     is_toxic = examples["label"].to_numpy()
-    toxic_share = (is_toxic.sum() + 1) / (len(is_toxic) + 2)
-    priors = dict.fromkeys(_telling_terms(sample, toxic_share, max_terms), 0.0)
-    priors |= dict.fromkeys(seed_terms, _SEED_WEIGHT)
-    draft = ToxicityModel(priors, _PRIOR_BIAS, {}, frozenset())
+    learned = _telling_terms(sample, (is_toxic.sum() + 1) / (len(is_toxic) + 2), max_terms)
+    unordered = learned | dict.fromkeys(seed_terms, _SEED_WEIGHT)
+    by_preference = sorted(unordered, key=lambda term: (ANY_ENDING in term, -unordered[term], term))
+    priors = {term: unordered[term] for term in by_preference}
 
+    draft = ToxicityModel(priors, _PRIOR_BIAS, {}, frozenset())
     hits = (
         sample.select("example", "label", F.inline(draft.verdict()["hits"]))
-        .withColumn("spelling", F.when(F.col("edits") > 0, F.col("spelling")))
-        .groupBy("example", "label", "term", "spelling")
-        .agg(F.max("strength").alias("strength"))
-        .toPandas()
+        .groupBy("example", "label", "term", F.when(F.col("edits") > 0, F.col("spelling")))
+        .agg(F.sum(F.pow("strength", 2)))
+        .toDF("example", "label", "term", "misspelling", "square")
+        .toArrow()
+        .to_pandas()
     )
-    # One sighting does not make a word ordinary, so that some near misses remain to set the trust.
-    sightings = hits.drop_duplicates(["example", "spelling"]).groupby("spelling")["label"]
-    in_clean = sightings.size() - sightings.sum()
-    ordinary = frozenset(in_clean.index[(in_clean > 1) & (in_clean > sightings.sum())])
-    hits = hits[~hits["spelling"].isin(ordinary)]
-    near_misses = hits.dropna().drop_duplicates(["example", "term"]).groupby("term")["label"]
-    trust = (near_misses.sum() + 0.5) / (near_misses.size() + 0.5)
-    scaled = hits["strength"].where(
-        hits["spelling"].isna(), hits["strength"] * hits["term"].map(trust)
-    )
-    strongest = scaled.groupby([hits["term"], hits["example"]]).max()
+    ordinary, trust = _judge_misspellings(hits.dropna())
+    hits = hits[~hits["misspelling"].isin(ordinary)]
+    trusted = hits["term"].map(trust).where(hits["misspelling"].notna(), 1.0)
+    norms = np.sqrt((hits["square"] * trusted**2).groupby([hits["term"], hits["example"]]).sum())
 
     columns = {term: (np.zeros(0, int), np.zeros(0)) for term in priors}
-    for term, values in strongest.groupby(level="term"):
-        rows = examples["example"].searchsorted(values.index.get_level_values("example"))
+    for term, values in norms.groupby(level="term"):
+        rows = np.searchsorted(examples["example"], values.index.get_level_values("example"))
         columns[term] = rows, values.to_numpy()
     weights, bias = fit_logistic(
         list(columns.values()), is_toxic, list(priors.values()), _PRIOR_BIAS, _PENALTY
     )
-    weighted = {term: float(weight) for term, weight in zip(priors, weights) if weight > 0}
-    return replace(
-        draft, weights=weighted, bias=bias, trust=trust.to_dict(), ordinary_words=ordinary
-    )
+    return ToxicityModel(dict(zip(priors, weights.tolist())), bias, trust, ordinary)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -195,33 +195,80 @@ def _cues(words: Sequence[str]) -> set[str]:
     return set(re.findall(r"\w+", " ".join(words).lower()))
 
 
-def _telling_terms(sample: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The words and stems whose texts are toxic most clearly beyond chance, by likelihood ratio."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One ``example`` per label and smallest hash of three words, which most near copies share.
+
+    Otherwise every rare word of an often copied toxic text would pass for a toxic term.
+    """
+
+    def smallest_hash(words: Column) -> Column:
+        def with_next_two(word: Column, at: Column) -> Column:
+            return F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
+
+        return F.array_min(F.transform(words, with_next_two))
+
+    family = bind(F.split("text", r"\s+"), smallest_hash).alias("family")
+    examples = sample.select(F.xxhash64("text", "label").alias("example"), "text", "label", family)
+    return keep_last(examples, ["family", "label"], ["example"]).drop("family")
+
+
+def _judge_misspellings(hits: pd.DataFrame) -> tuple[frozenset[str], dict[str, float]]:
+    """The misspellings that are ordinary words, and how often a term's others are in toxic texts.
+
+    One sighting does not make a word ordinary. So the clean texts' rare words stay in the count,
+    and stand for those that the sample has not seen.
+    """
+    sightings = hits.groupby("misspelling")["label"]
+    in_clean = sightings.size() - sightings.sum()
+    ordinary = frozenset(in_clean.index[(in_clean > 1) & (in_clean > sightings.sum())])
+    others = hits[~hits["misspelling"].isin(ordinary)].groupby("term")["label"]
+    return ordinary, ((others.sum() + 0.5) / (others.size() + 0.5)).to_dict()
 
-    def stems(length: int) -> Column:
-        long_enough = F.filter("words", lambda word: F.length(word) >= length)
-        return F.transform(
-            long_enough, lambda w: F.concat(F.substring(w, 1, length), F.lit(ANY_ENDING))
-        )
 
-    spellable = F.filter("words", lambda word: F.length(word) <= _LONGEST_TERM)
-    terms = F.array_distinct(F.concat(spellable, *map(stems, _STEM_LENGTHS)))
-    toxic, texts = F.sum("label"), F.count("*")
+def _telling_terms(sample: DataFrame, toxic_share: float, limit: int) -> dict[str, float]:
+    """The words and stems whose texts are toxic most clearly beyond chance, with prior weights.
+
+    A term's evidence is the log likelihood ratio of its own share of toxic texts to the sample's.
+    """
+    toxic, texts = F.col("toxic").cast("double"), F.col("texts").cast("double")
 
     def surprise(seen: Column, share: float) -> Column:
-        return F.zeroifnull(seen * F.log(seen / texts / share))
+        return F.zeroifnull(seen * F.log(F.try_divide(seen, texts) / share))
 
     evidence = surprise(toxic, toxic_share) + surprise(texts - toxic, 1 - toxic_share)
-    is_telling = (toxic >= _FEWEST_TOXIC_TEXTS) & (
-        toxic >= max(_LOWEST_PRECISION, toxic_share) * texts
-    )
+    prior = _SEED_WEIGHT * (toxic / texts) ** 2 * F.least(evidence / _FULL_EVIDENCE, F.lit(1.0))
     ranked = (
-        sample.select("label", words.alias("words"))
-        .select("label", F.explode(terms).alias("term"))
+        _term_counts(sample)
+        .where(toxic >= F.greatest(F.lit(_FEWEST_TOXIC_TEXTS), _LOWEST_PRECISION * texts))
+        .where((toxic > toxic_share * texts) & (evidence >= _LOWEST_EVIDENCE))
+        .orderBy(F.desc(evidence), "term")
+    )
+    return dict(ranked.select("term", prior).take(limit))
+
+
+def _term_counts(sample: DataFrame) -> DataFrame:
+    """In how many ``texts`` each word or stem occurs, and in how many ``toxic`` ones.
+
+    A long text says little about any one of its words, and counts as a fraction. A stem adds up
+    its words, except for the most toxic: one word alone does not make a family.
+    """
+    spelled = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    vote = F.least(_FULL_VOTE_CHARS / (F.length("text") + 1), F.lit(1)).cast("decimal(7, 6)")
+    words = (
+        sample.select("label", "text", vote.alias("vote"))
+        .select("label", "vote", F.explode(F.array_distinct(spelled)).alias("term"))
+        .where(F.length("term") <= _LONGEST_TERM)
         .groupBy("term")
-        .agg(F.when(is_telling, evidence).alias("evidence"))
-        .where(F.col("evidence") >= _LOWEST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
+        .agg(F.sum(F.col("vote") * F.col("label")).alias("toxic"), F.sum("vote").alias("texts"))
+    )
+    word = F.col("term")
+    beginnings = [F.when(F.length(word) > n, word.substr(1, n)) for n in _STEM_LENGTHS]
+    most_toxic = F.max(F.struct("toxic", "texts"))
+    stems = (
+        words.select(
+            F.explode(F.array_compact(F.array(*beginnings))).alias("stem"), "toxic", "texts"
+        )
+        .groupBy(F.concat("stem", F.lit(ANY_ENDING)))
+        .agg(*(F.sum(count) - most_toxic[count] for count in ("toxic", "texts")))
     )
-    return [row.term for row in ranked.take(limit)]
+    return words.union(stems)
