@@ -85,9 +85,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe, copy_column: str = "copy_no") -
     counted = _count_copies(rows, _sizes(docs), recipe, ties=["doc_id", "tie"])
     number = F.explode(F.sequence(F.lit(1), "copies")).alias("number")
     copies = counted.where(F.col("copies") > 0).select("row", number)
-    others = [name for name in docs.columns if name.lower() != copy_column.lower()]
-    columns = [F.col("row")[name].alias(name) for name in others]
-    return copies.select(*columns, F.col("number").alias(copy_column))
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in docs.columns}
+    columns[copy_column.lower()] = F.col("number").alias(copy_column)
+    return copies.select(*columns.values())
 
 
 def source_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
