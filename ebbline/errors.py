@@ -5,5 +5,9 @@ class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""
 
 
+class ConvergenceError(RuntimeError):
+    """An iterative method did not reach its tolerance."""
+
+
 class DataCheckError(RuntimeError):
     """The data breaks an assumption that a job checks before it goes on."""

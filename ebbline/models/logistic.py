@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.errors import ConvergenceError
 from ebbline.functions.vectors import array_total
 
 Features = Mapping[str, Column]
@@ -32,13 +33,14 @@ class LogisticModel:
         *,
         penalty: float = DEFAULT_PENALTY,
         tolerance: float = 1e-6,
+        max_iterations: int = 10_000,
         copies: str | None = None,
     ) -> Self:
         """Minimise the mean log loss of churn plus half the penalty times the squared weights.
 
         Features are penalised on the scale that they come in. The column ``copies`` says how many
         samples a row stands for. Unless both classes occur there is nothing to learn, and the
-        model predicts the smoothed churn rate.
+        model predicts the smoothed churn rate. A fit that does not converge raises an error.
         """
         rows = samples.select(
             "churned",
@@ -55,8 +57,10 @@ class LogisticModel:
             regParam=penalty,
             standardization=False,
             tol=tolerance,
-            maxIter=500,
+            maxIter=max_iterations,
         ).fit(rows)
+        if fitted.summary.totalIterations >= max_iterations:
+            raise ConvergenceError(f"the log loss was still falling after {max_iterations} steps")
         return cls(dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept)
 
     def probability(self, features: Features) -> Column:

@@ -6,12 +6,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.errors import ConvergenceError
 from ebbline.functions.vectors import array_total, dense_vector
 
 SEGMENTS = 5
 
 _SEED = 1
-_MAX_ITERATIONS = 100
 
 
 def menu_shares(menu_views: DataFrame, size: int) -> DataFrame:
@@ -28,16 +28,20 @@ def menu_shares(menu_views: DataFrame, size: int) -> DataFrame:
     return users.select("user_id", "categorised_views", vector.alias("shares"))
 
 
-def segment_users(users: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+def segment_users(
+    users: DataFrame, segments: int = SEGMENTS, max_iterations: int = 2_000
+) -> DataFrame:
     """Replace ``shares`` by a k-means ``segment`` and the ``distance`` to that segment's mean.
 
-    Segments are numbered from 1 by falling size.
+    Segments are numbered from 1 by falling size. A fit that does not converge raises an error.
     """
     kept = [name for name in users.columns if name != "shares"]
     if users.isEmpty():
         return users.select(*kept, F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
     points = users.withColumn("features", array_to_vector(F.col("shares")))
-    model = KMeans(k=segments, seed=_SEED, maxIter=_MAX_ITERATIONS).fit(points)
+    model = KMeans(k=segments, seed=_SEED, maxIter=max_iterations).fit(points)
+    if model.summary.numIter >= max_iterations:
+        raise ConvergenceError(f"the segments were still moving after {max_iterations} steps")
     clustered = model.transform(points)
     clusters = (
         clustered.groupBy("prediction")

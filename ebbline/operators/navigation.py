@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbline.operators.labels import keep_labelled
 from ebbline.operators.ordering import Timeline
-from ebbline.operators.recurrence import BLOCK_PAGES, solve_recurrence
+from ebbline.operators.recurrence import solve_recurrence
 from ebbline.operators.skew import lookup
 from ebbline.operators.views import SESSION, USER_MONTH, VIEW_ORDER
 from ebbline.sources.workspace import materialize
@@ -55,9 +55,7 @@ def _page_graph(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pages, lookup(moves, origins, ["graph", "origin"], "inner", spread_by="target")
 
 
-def page_importance(
-    steps: DataFrame, damping: float = DAMPING, block_pages: int = BLOCK_PAGES
-) -> DataFrame:
+def page_importance(steps: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Each page's PageRank, with moves as link weights.
 
     Random jumps and dead ends both spread evenly over all pages, so they only scale the solution.
@@ -70,13 +68,13 @@ def page_importance(
         F.col("origin").alias("linked_page"),
         (damping * F.col("count") / F.col("moves_out")).alias("weight"),
     )
-    solved = solve_recurrence(pages, links, block_pages)
+    solved = solve_recurrence(pages, links)
     total = solved.agg(F.sum("value")).first()[0]
     score = F.col("value") / F.lit(total)
     return solved.select("page_code", "moves_in", "moves_out", score.alias("score"))
 
 
-def expected_views_to_exit(steps: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFrame:
+def expected_views_to_exit(steps: DataFrame) -> DataFrame:
     """Per class and page, the expected views until the session ends, this one included.
 
     Sessions are taken as a Markov chain whose steps have the frequencies seen in that class.
@@ -88,7 +86,7 @@ def expected_views_to_exit(steps: DataFrame, block_pages: int = BLOCK_PAGES) ->
         F.col("target").alias("linked_page"),
         (F.col("count") / F.col("views")).alias("weight"),
     )
-    return solve_recurrence(pages, links, block_pages).select(
+    return solve_recurrence(pages, links).select(
         F.col("graph").alias("churned"),
         "page_code",
         "views",

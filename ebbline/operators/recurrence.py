@@ -1,92 +1,102 @@
 """Solving ``value = 1 + sum(weight * value of a linked page)`` over the page graph.
 
-PageRank and the expected rest of a session both have this form. The method is block Jacobi
-iteration: pages are ranked by traffic and cut into blocks, one task solves the links within a
-block exactly, and Spark carries the flow between blocks until it stops changing. Nearly all moves
-are between the busiest pages, which share a block, so few passes are needed, while any number of
-stray page codes only adds blocks.
+PageRank and the expected rest of a session both have this form. The method is restarted GMRES
+(Saad and Schultz, 1986), which unlike plain iteration is not slowed by nearly closed loops. Vectors
+are columns of a table of pages, and a product with the matrix is a join to the links and a sum.
+Only inner products are collected, so graphs of all sizes are treated alike.
 """
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.errors import DataCheckError
-from ebbline.operators.ordering import Timeline
-from ebbline.operators.skew import lookup
-from ebbline.sources.workspace import materialize
-
-# A block's system takes 32 MB as a dense matrix.
-BLOCK_PAGES = 2_000
+from ebbline.errors import ConvergenceError
+from ebbline.operators.skew import fits_broadcast, lookup, salted_join
+from ebbline.sources.workspace import materialize, temporary_folder
 
+# The inverse of the matrix has no negative entry, so this also bounds each value's relative error.
 _TOLERANCE = 1e-10
-_MAX_PASSES = 1_000
-_NODE = ["graph", "node"]
+
+# What rounding leaves in the residual of a large value, as a share of that value.
+_ROUNDING = 1e-13
+
+# A cycle ends when it has this many basis vectors, or has cut the residual by this factor.
+_CYCLE_STEPS = 40
+_CYCLE_GAIN = 1e-13
+
+# Less of a product than this is new to the basis only by rounding.
+_SMALLEST_NOVELTY = 1e-12
 
 
-def solve_recurrence(
-    pages: DataFrame, links: DataFrame, block_pages: int = BLOCK_PAGES
-) -> DataFrame:
+def solve_recurrence(pages: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``value`` to the pages of one or more independent graphs.
 
-    ``pages`` has ``graph``, ``page_code`` and ``views``. A row of ``links`` says that the value of
+    ``pages`` has ``graph`` and ``page_code``. A row of ``links`` says that the value of
     ``page_code`` includes ``weight`` times that of ``linked_page``. Weights must not be negative
     and must leak, as damping or exits make them do.
     """
-    by_traffic = pages.withColumn("quietness", -F.col("views"))
-    ranking = Timeline.of(by_traffic, ["graph"], ["quietness", "page_code"]).with_position("node")
-    nodes = materialize(ranking.rows().drop("quietness"), "nodes")
-    edges = materialize(_number_links(links, nodes), "edges")
-    values = _iterate(nodes.select(*_NODE), edges, block_pages)
-    return nodes.join(values, _NODE).drop("node")
-
-
-def _number_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    own = nodes.select("graph", "page_code", "node")
-    other = own.toDF("graph", "linked_page", "linked_node")
-    links = lookup(links, own, ["graph", "page_code"], "inner", spread_by="linked_page")
-    links = lookup(links, other, ["graph", "linked_page"], "inner", spread_by="node")
-    return links.select(*_NODE, "linked_node", "weight")
-
-
-def _iterate(nodes: DataFrame, edges: DataFrame, block_pages: int) -> DataFrame:
-    def block_of(node: str) -> Column:
-        return F.floor((F.col(node) - 1) / block_pages)
-
-    within = edges.where(block_of("node") == block_of("linked_node"))
-    between = edges.where(block_of("node") != block_of("linked_node"))
-    inflows = nodes.withColumn("inflow", F.lit(1.0))
-    for _ in range(_MAX_PASSES):
-        solved = materialize(_solve_blocks(inflows, within, block_of("node")), "values")
-        updated = solved.join(_flow(between, solved), _NODE, "left")
-        new_inflow = 1 + F.zeroifnull("flow")
-        if updated.where(F.abs(new_inflow - F.col("inflow")) > _TOLERANCE * new_inflow).isEmpty():
-            return solved.drop("inflow")
-        inflows = updated.select(*_NODE, new_inflow.alias("inflow"))
-    raise DataCheckError(f"page values did not settle within {_MAX_PASSES} passes")
-
-
-def _flow(edges: DataFrame, values: DataFrame) -> DataFrame:
-    """What each node receives over the given edges."""
-    linked = values.select("graph", F.col("node").alias("linked_node"), "value")
-    weighted = lookup(edges, linked, ["graph", "linked_node"], "inner", spread_by="node")
-    return weighted.groupBy(*_NODE).agg(F.sum(F.col("weight") * F.col("value")).alias("flow"))
-
-
-def _solve_blocks(inflows: DataFrame, edges: DataFrame, block: Column) -> DataFrame:
-    """Add each node's ``value``, given its inflow from outside and the edges within its block."""
-
-    # A local function is shipped by value, so executors need not have this package installed.
-    def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        is_link = rows["weight"].notna()
-        nodes, links = rows[~is_link].sort_values("node"), rows[is_link]
-        ends = tuple(np.searchsorted(nodes["node"], links[end]) for end in ("node", "linked_node"))
-        system = np.eye(len(nodes))
-        system[ends] -= links["weight"].to_numpy()
-        values = np.linalg.solve(system, nodes["inflow"].to_numpy())
-        return nodes[["graph", "node", "inflow"]].assign(value=values)
-
-    schema = inflows.withColumn("value", F.lit(0.0)).schema
-    blocks = inflows.unionByName(edges, allowMissingColumns=True).groupBy("graph", block)
-    return blocks.applyInPandas(solve, schema)
+    nodes = materialize(pages.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    system = _System(nodes, links)
+    values, previous = nodes.select("node", F.lit(0.0).alias("value")), np.inf
+    while True:
+        checked = materialize(system.with_product(values, F.col("value")), "values")
+        residual = 1 - F.col("product")
+        is_off = F.abs(residual) > _TOLERANCE + _ROUNDING * F.abs("value")
+        unsettled, norm = checked.agg(F.count_if(is_off), F.sqrt(F.sum(residual**2))).first()
+        if not unsettled:
+            return nodes.join(checked.select("node", "value"), "node").drop("node")
+        if not norm < previous:
+            raise ConvergenceError(f"the residual of the page values is stuck at {norm:.3g}")
+        start = checked.select("node", "value", F.array(residual / norm).alias("basis"))
+        values, previous = _run_cycle(system, start, norm), norm
+
+
+class _System:
+    """The matrix: the identity, less the weights of the links."""
+
+    def __init__(self, nodes: DataFrame, links: DataFrame):
+        own = nodes.select("graph", "page_code", "node")
+        other = own.toDF("graph", "linked_page", "linked_node")
+        links = lookup(links, own, ["graph", "page_code"], "inner", spread_by="linked_page")
+        links = lookup(links, other, ["graph", "linked_page"], "inner", spread_by="node")
+        self._edges = materialize(links.select("node", "linked_node", "weight"), "edges")
+        self._vectors_are_small = fits_broadcast(nodes.select("node", F.lit(0.0).alias("entry")))
+
+    def with_product(self, rows: DataFrame, vector: Column) -> DataFrame:
+        """Add the ``product`` of the matrix and a vector over the rows' nodes."""
+        entries = rows.select(F.col("node").alias("linked_node"), vector.alias("entry"))
+        if self._vectors_are_small:
+            weighted = self._edges.join(F.broadcast(entries), "linked_node")
+        else:
+            weighted = salted_join(self._edges, entries, ["linked_node"], "inner", "node")
+        flows = weighted.groupBy("node").agg(F.sum(F.col("weight") * F.col("entry")).alias("flow"))
+        product = vector - F.zeroifnull("flow")
+        return rows.join(flows, "node", "left").withColumn("product", product).drop("flow")
+
+
+def _run_cycle(system: _System, rows: DataFrame, residual: float) -> DataFrame:
+    """The values moved by that combination of a Krylov basis which leaves the least residual."""
+    product, basis = F.col("product"), F.col("basis")
+    hessenberg = np.zeros((_CYCLE_STEPS + 1, _CYCLE_STEPS))
+    with temporary_folder(rows.sparkSession, "krylov") as folder:
+        for size in range(1, _CYCLE_STEPS + 1):
+            rows = materialize(system.with_product(rows, basis[size - 1]), "basis", folder)
+            inner_products = [F.sum(basis[at] * product) for at in range(size)]
+            square, *overlaps = rows.agg(F.sum(product**2), *inner_products).first()
+            new_square = max(square - np.dot(overlaps, overlaps), 0)
+            hessenberg[: size + 1, size - 1] = *overlaps, np.sqrt(new_square)
+            small, target = hessenberg[: size + 1, :size], residual * np.eye(size + 1)[0]
+            weights = np.linalg.lstsq(small, target, rcond=None)[0]
+            left = np.linalg.norm(small @ weights - target)
+            if left <= max(_TOLERANCE, _CYCLE_GAIN * residual):
+                break
+            if new_square <= _SMALLEST_NOVELTY * square:
+                break
+            direction = (product - _combined(overlaps)) / float(np.sqrt(new_square))
+            rows = rows.select("node", "value", F.array_append(basis, direction).alias("basis"))
+        moved = F.col("value") + _combined(weights.tolist())
+        return materialize(rows.select("node", moved.alias("value")), "values")
+
+
+def _combined(weights: list[float]) -> Column:
+    return sum(F.col("basis")[at] * weight for at, weight in enumerate(weights))
