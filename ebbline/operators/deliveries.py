@@ -53,6 +53,11 @@ def _lines_of(lines: DataFrame, kind: str) -> DataFrame:
     return _of_known_files(own).withColumn("fields", F.split("line_text", ","))
 
 
+def delivered_files(lines: DataFrame, kind: str) -> DataFrame:
+    """The ``file_month`` and ``file_name`` of the files of one kind, even of those without data."""
+    return _lines_of(lines, kind).select("file_month", "file_name").distinct()
+
+
 def _holds_data() -> Column:
     return (F.col("line_no") != 1) & (F.col("line_text") != "")
 

@@ -22,6 +22,14 @@ def pages_per_session(views: DataFrame) -> DataFrame:
     return totals.withColumn("pages_per_session", depth_ratio(totals.page_views, totals.sessions))
 
 
+def depth_of_usage(usage: DataFrame) -> DataFrame:
+    """The same from the labelled page summary, which spares a second pass over the log."""
+    totals = usage.groupBy(*USER_MONTH, "period", "churned").agg(
+        F.sum("views").alias("page_views"), F.sum("month_exits").alias("sessions")
+    )
+    return totals.withColumn("pages_per_session", depth_ratio(totals.page_views, totals.sessions))
+
+
 def describe_by_class(depths: DataFrame) -> DataFrame:
     """Count, mean, spread and exact quartiles of the depth in each period and class.
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.vectors import position_in
 from ebbline.operators.catalog import category_vocabulary
+from ebbline.operators.ordering import Timeline
+from ebbline.operators.skew import lookup
 from ebbline.operators.validation import collect_few
 
 # The columns that hold the places of a page's top menu and submenu in the vectors, from 1.
@@ -25,9 +27,6 @@ POSITIONS = ("position_d1", "position_d2")
 # Member attributes that models get as integer codes, and the columns that hold the codes.
 CODE_COLUMNS = {"gender": "gender_code", "push_enabled": "push_code"}
 
-# The sorted values of each coded attribute. A value's index in its list is its code.
-Codes = Mapping[str, Sequence[str]]
-
 
 @dataclass(frozen=True)
 class Menus:
@@ -49,6 +48,15 @@ class Menus:
             raise ValueError(f"menus have depth 1 or 2, not {depth}")
         return self.top if depth == 1 else self.sub
 
+    def beyond(self, other: Self) -> Self:
+        """The menus that the other ones lack."""
+        return type(self)(*([m for m in self.at(d) if m not in other.at(d)] for d in (1, 2)))
+
+    def followed_by(self, other: Self) -> Self:
+        """These menus, and after them the other ones that are not among them."""
+        rest = other.beyond(self)
+        return type(self)([*self.top, *rest.top], [*self.sub, *rest.sub])
+
     def locate(self, pages: DataFrame) -> DataFrame:
         """Add the ``POSITIONS`` of each page's menus; null where a page has no such menu."""
         places = position_in(self.top, F.col("cat1")), position_in(self.sub, F.col("cat2"))
@@ -80,10 +88,15 @@ class FeatureBlock:
     dtype: str
     categories: Sequence[str]
 
+    @property
+    def prefix(self) -> str:
+        """How the names of the block's columns begin, whatever the categories."""
+        return f"{self.metric}_d{self.depth}_"
+
     @property
     def names(self) -> list[str]:
         """The block's columns in a stored table, such as ``dwell_d1_home``."""
-        return [f"{self.metric}_d{self.depth}_{column_slug(name)}" for name in self.categories]
+        return [self.prefix + column_slug(name) for name in self.categories]
 
 
 def _quoted(names: Iterable[str]) -> list[str]:
@@ -165,6 +178,22 @@ class FeatureLayout:
             features.append(f"CAST({value} AS {types[name]}) AS {quoted}")
         return wide.selectExpr(*_quoted(c for c in wide.columns if c not in types), *features)
 
+    def adopt(self, wide: DataFrame) -> DataFrame:
+        """Bring rows that were stored under other menus into this layout.
+
+        A new feature is 0, except where its whole block is null. Features of other menus go.
+        """
+        prefixes, features = tuple(block.prefix for block in self.blocks), []
+        for block in self.blocks:
+            stored = _quoted(name for name in wide.columns if name.startswith(block.prefix))
+            zero = f"CAST(IF({(*stored, 'NULL')[0]} IS NULL, NULL, 0) AS {block.dtype})"
+            features += [
+                name if name in stored else f"{zero} AS {name}" for name in _quoted(block.names)
+            ]
+        return wide.selectExpr(
+            *_quoted(c for c in wide.columns if not c.startswith(prefixes)), *features
+        )
+
     def lengthen(self, wide: DataFrame) -> DataFrame:
         """One row per row and ``category`` that the table has columns for, with a column per block.
 
@@ -182,20 +211,27 @@ class FeatureLayout:
         return wide.select(*others, F.inline(F.array(*entries).cast(f"array<struct<{entry}>>")))
 
 
-def fit_codes(rows: DataFrame) -> Codes:
-    """Codes for the attribute values that occur in the rows."""
-    values = rows.unpivot([], list(CODE_COLUMNS), "attribute", "value").dropna().distinct()
-    found = collect_few(values, "values of coded member attributes")
-    return {
-        attribute: sorted(row.value for row in found if row.attribute == attribute)
-        for attribute in CODE_COLUMNS
-    }
+def attribute_values(rows: DataFrame) -> DataFrame:
+    """Each ``value`` that a coded ``attribute`` takes in the rows."""
+    return rows.unpivot([], list(CODE_COLUMNS), "attribute", "value").dropna().distinct()
+
 
+def fit_codes(values: DataFrame) -> DataFrame:
+    """Add each value's ``code``: its place, from 0, among its attribute's values by code point.
 
-def encode_ordinal(rows: DataFrame, codes: Codes) -> DataFrame:
-    """Replace each coded attribute by its code; a null or unseen value gets -1."""
-    encoded = {
-        column: F.zeroifnull(position_in(codes[attribute], F.col(attribute))) - 1
-        for attribute, column in CODE_COLUMNS.items()
-    }
-    return rows.withColumns(encoded).drop(*CODE_COLUMNS)
+    The values are unchecked text from a growing table, so there may be any number of them.
+    """
+    ranked = Timeline.of(values, ["attribute"], ["value"]).with_position("code").rows()
+    return ranked.withColumn("code", (F.col("code") - 1).cast("int"))
+
+
+def encode_ordinal(rows: DataFrame, codes: DataFrame, spread_by: str) -> DataFrame:
+    """Set the code column of each coded attribute; a null or unknown value gets -1."""
+    for attribute, column in CODE_COLUMNS.items():
+        own = codes.where(F.col("attribute") == attribute).select(
+            F.col("value").alias(attribute), "code"
+        )
+        coded = lookup(rows, own, [attribute], spread_by=spread_by)
+        rows = coded.select(*_quoted(rows.columns), "code")
+        rows = rows.withColumn(column, F.coalesce("code", F.lit(-1))).drop("code")
+    return rows

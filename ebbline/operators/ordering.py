@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ebbline.operators.skew import find_heavy_keys
+from ebbline.operators.skew import HeavyKeys, find_heavy_keys
 from ebbline.sources.workspace import materialize
 
 _SLICE = "_slice"
@@ -41,7 +41,13 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Arrange rows by ascending ``order``, which must leave no ties within a key."""
-        heavy = find_heavy_keys(rows, keys)
+        return cls.split(rows, keys, order, find_heavy_keys(rows, keys))
+
+    @classmethod
+    def split(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyKeys | None
+    ) -> Self:
+        """The same, where the heavy keys are known already."""
         if heavy is None:
             return cls(keys, order, rows, None)
         slice_id = F.struct(F.struct(*keys).alias("key"), F.spark_partition_id().alias("number"))

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.vectors import dense_vector, text_array
-from ebbline.operators.layout import Menus
-from ebbline.operators.skew import lookup
+from ebbline.operators.cells import session_cells
+from ebbline.operators.layout import POSITIONS, Menus
+from ebbline.operators.skew import HeavyKeys, lookup
 from ebbline.operators.validation import one_row_per
-from ebbline.operators.views import SESSION, USER_MONTH, VIEW_ORDER
+from ebbline.operators.views import SESSION, USER_MONTH
 
 USER_DAY = ["user_id", "dt"]
 POOLED = ("user_id",)
@@ -52,30 +53,27 @@ def drop_uncategorised_sessions(sessions: DataFrame) -> DataFrame:
     return sessions.where(~is_uncategorised()).drop("lacks_cat1", "lacks_cat2")
 
 
-def session_profiles(views: DataFrame, scope: Sequence[str] = USER_MONTH) -> DataFrame:
+def session_profiles(
+    views: DataFrame, heavy: HeavyKeys | None, scope: Sequence[str] = USER_MONTH
+) -> DataFrame:
     """Each session's day, length, exit and ``cells``: its views and dwell per pair of menus.
 
-    Views are reduced per pair of menus first, so a session never gathers more cells than the
-    catalog has pairs. The exit is the top menu of the last view that has one.
+    The exit is the top menu of the last view that has one.
     """
-    key = ["session_id", *scope]
-    top, sub = F.col("position_d1"), F.col("position_d2")
-    cells = views.groupBy(*key, top, sub).agg(
-        F.count("*").alias("views"),
-        F.sum("dwell").alias("dwell"),
-        F.max(F.struct(*VIEW_ORDER, "dt")).alias("last"),
+    key, top, sub = ["session_id", *scope], *POSITIONS
+    in_top_menu = F.filter("cells", lambda cell: cell[top].isNotNull())
+    figures = (F.col(f"cells.{name}").alias(name) for name in (top, sub, "views", "dwell"))
+    return session_cells(views, key, POSITIONS, heavy).select(
+        *key,
+        F.array_max("cells.last.dt").alias("dt"),
+        F.aggregate(
+            "cells.views", F.lit(0).cast("bigint"), lambda total, n: total + n
+        ).alias("page_views"),
+        F.array_max(f"cells.{top}").isNull().alias("lacks_cat1"),
+        F.array_max(f"cells.{sub}").isNull().alias("lacks_cat2"),
+        F.array_max(in_top_menu)[top].alias("exit_position"),
+        F.arrays_zip(*figures).alias("cells"),
     )
-    # A session's cells lie in different tasks, so gathering them before the shuffle gains nothing.
-    sessions = cells.repartition(*key).groupBy(*key)
-    profiles = sessions.agg(
-        F.max("last.dt").alias("dt"),
-        F.sum("views").alias("page_views"),
-        (F.count(top) == 0).alias("lacks_cat1"),
-        (F.count(sub) == 0).alias("lacks_cat2"),
-        F.max_by(top, F.when(top.isNotNull(), F.col("last"))).alias("exit_position"),
-        F.collect_list(F.struct(top, sub, "views", "dwell")).alias("cells"),
-    )
-    return one_row_per(profiles, key, "a session feature block")
 
 
 def _cells_by_category(depth: int) -> Column:
@@ -103,6 +101,31 @@ def with_feature_vectors(profiles: DataFrame, menus: Menus) -> DataFrame:
     return described.drop("cells", "exit_position", *by_depth)
 
 
+def category_entries(menus: Menus) -> Column:
+    """A profile's views and dwell as a list of ``feature``, ``category`` and ``value``.
+
+    Categories that were not viewed are left out.
+    """
+
+    def of_depth(depth: int) -> Column:
+        def both(cell: Column) -> Column:
+            category = F.get(text_array(menus.at(depth)), cell["position"] - 1)
+            figures = {"views": cell["views"], "dwell": cell["dwell"] / cell["views"]}
+            return F.array(
+                *(feature_entry(f"{m}_d{depth}", category, v) for m, v in figures.items())
+            )
+
+        return F.flatten(F.transform(_cells_by_category(depth), both))
+
+    return F.concat(of_depth(1), of_depth(2))
+
+
+def feature_entry(feature: str, category: Column, value: Column) -> Column:
+    """One element of such a list."""
+    number = value.cast("double").alias("value")
+    return F.struct(F.lit(feature).alias("feature"), category.alias("category"), number)
+
+
 def name_exit(sessions: DataFrame, menus: Menus) -> DataFrame:
     """Replace the one-hot exit by ``exit_category``, the name of its top menu."""
     index = F.array_position("exit_d1", 1).cast("int") - 1

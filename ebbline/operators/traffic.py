@@ -10,6 +10,7 @@ from ebbline.functions.numeric import round_half_even
 from ebbline.functions.vectors import text_array
 from ebbline.operators.skew import lookup
 from ebbline.settings import MIN_PAGE_USERS
+from ebbline.sources.workspace import materialize
 
 TOTAL_LABEL = "SUM"
 
@@ -50,7 +51,9 @@ def discount_quiet_pages(usage: DataFrame, page_uv: DataFrame) -> DataFrame:
     a top menu are never judged and so always count.
     """
     quiet = page_uv.where("low_traffic").select("period", "page_code", "low_traffic")
-    marked = lookup(usage, quiet, ["period", "page_code"], spread_by="user_id")
+    marked = lookup(
+        usage, materialize(quiet, "quiet-pages"), ["period", "page_code"], spread_by="user_id"
+    )
     counts = F.col("low_traffic").isNull().cast("int")
     return marked.withColumns(
         {"dwell_views": F.col("views") * counts, "dwell_seconds": F.col("total_dwell") * counts}

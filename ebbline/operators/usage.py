@@ -5,16 +5,15 @@ rows in it than there are months times catalog pages, so members and labels are
 not to the views.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.months import Periods
 from ebbline.operators.catalog import attach_pages
+from ebbline.operators.cells import session_cells
 from ebbline.operators.labels import checked_labels
 from ebbline.operators.members import unpaid_members
-from ebbline.operators.ordering import keep_last
-from ebbline.operators.skew import lookup
-from ebbline.operators.views import VIEW_ORDER
+from ebbline.operators.skew import HeavyKeys, lookup
 
 _USAGE_KEY = ["user_id", "period", "month", "page_code"]
 _SESSION_KEY = ["session_id", "user_id", "period"]
@@ -37,35 +36,46 @@ def page_visits(views: DataFrame) -> DataFrame:
     return views.select(*_USAGE_KEY).distinct()
 
 
-def page_usage(views: DataFrame) -> DataFrame:
-    """Per user, month and page: ``views``, ``total_dwell`` and the ``exits`` made there.
+def page_usage(views: DataFrame, heavy: HeavyKeys | None) -> DataFrame:
+    """Per user, month and page: ``views``, ``total_dwell``, and the sessions that end there.
 
-    An exit is the last view of a session within a period. Finding it takes a sort, so it is done
-    apart from the sums, which then need only a hash table.
+    ``exits`` counts the sessions whose last view within the period is there, and ``month_exits``
+    those whose last within the month is. A month's ``month_exits`` add up to its sessions.
     """
-    sessions = views.select(*_SESSION_KEY, *VIEW_ORDER, "month", "page_code")
-    exits = keep_last(sessions, _SESSION_KEY, VIEW_ORDER).select(*_USAGE_KEY)
-    events = views.select(*_USAGE_KEY, "dwell", F.lit(False).alias("is_exit")).unionByName(
-        exits.withColumn("is_exit", F.lit(True)), allowMissingColumns=True
-    )
-    return events.groupBy(*_USAGE_KEY).agg(
-        F.count_if(~F.col("is_exit")).alias("views"),
-        F.sum("dwell").alias("total_dwell"),
-        F.count_if("is_exit").alias("exits"),
+
+    def end_of(month: Column) -> Column:
+        return F.array_max(
+            F.filter("cells", lambda cell: cell["month"] == month)
+        )["last"]["row_seq"]
+
+    month_ends = F.transform(F.array_distinct("cells.month"), end_of)
+    ends = {"end": F.array_max("cells.last")["row_seq"], "month_ends": month_ends}
+    last_view = F.col("last.row_seq")
+    return (
+        session_cells(views, _SESSION_KEY, ["month", "page_code"], heavy)
+        .withColumns(ends)
+        .select("user_id", "period", *ends, F.inline("cells"))
+        .groupBy(*_USAGE_KEY)
+        .agg(
+            F.sum("views").alias("views"),
+            F.sum("dwell").alias("total_dwell"),
+            F.count_if(last_view == F.col("end")).alias("exits"),
+            F.count_if(F.array_contains("month_ends", last_view)).alias("month_exits"),
+        )
     )
 
 
-def keep_unpaid_with_labels(
-    rows: DataFrame, members: DataFrame, labels: DataFrame, *, spread_by: str | None
-) -> DataFrame:
-    """The rows of unpaid members, with ``signup_date`` and ``churned``; unlabelled months stay.
+def labelled_population(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The unpaid members with ``signup_date`` and ``labels``, a small map from month to label.
 
-    A member's labels travel as one small map, so the large side is joined once and not twice.
+    A large table is thus joined once and not twice.
     """
     by_month = F.map_from_entries(F.collect_list(F.struct("month", "churned")))
     histories = checked_labels(labels.repartition("user_id")).groupBy("user_id")
-    dimension = unpaid_members(members).join(
-        histories.agg(by_month.alias("labels")), "user_id", "left"
-    )
-    joined = lookup(rows, dimension, ["user_id"], "inner", spread_by=spread_by)
+    return unpaid_members(members).join(histories.agg(by_month.alias("labels")), "user_id", "left")
+
+
+def keep_population(rows: DataFrame, population: DataFrame, *, spread_by: str | None) -> DataFrame:
+    """The rows of unpaid members, with ``signup_date`` and ``churned``; unlabelled months stay."""
+    joined = lookup(rows, population, ["user_id"], "inner", spread_by=spread_by)
     return joined.withColumn("churned", F.col("labels")[F.col("month")]).drop("labels")

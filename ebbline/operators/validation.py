@@ -72,9 +72,13 @@ def collect_few(rows: DataFrame, what: str, limit: int = 10_000) -> list[Row]:
     return found
 
 
-def in_months_of(rows: DataFrame) -> Column:
-    """A filter for the months that the rows have. Being constant, it lets scans skip the others."""
+def month_names(rows: DataFrame) -> list[str]:
+    """The months that the rows have, as ISO dates."""
     # Months travel as text, because Python dates from a bad clock's year 1 do not reach the JVM.
     names = rows.select("month").distinct().select(F.col("month").cast("string"))
-    months = [row.month for row in collect_few(names, "months", limit=12 * date.max.year)]
-    return F.col("month").isin([F.lit(month).cast("date") for month in months])
+    return [row.month for row in collect_few(names, "months", limit=12 * (date.max.year + 2))]
+
+
+def in_months_of(rows: DataFrame) -> Column:
+    """A filter for the months that the rows have. Being constant, it lets scans skip the others."""
+    return F.col("month").isin([F.lit(month).cast("date") for month in month_names(rows)])

@@ -1,15 +1,16 @@
 """Cleaning the page-view log, and what can be said about a view from its neighbours."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions import parsing
 from ebbline.functions.months import month_of
 from ebbline.operators.ordering import Timeline, keep_last
-from ebbline.operators.validation import Rules, is_complete, passing
+from ebbline.operators.skew import HeavyKeys, find_heavy_keys
+from ebbline.operators.validation import Rules, first_failure, is_complete, passing
 from ebbline.settings import BAD_CLOCK_YEAR, MISSING_TEXT, SESSION_GAP_SECONDS
 from ebbline.sources.schemas import SCHEMAS
 
@@ -75,10 +76,23 @@ def clean_views(
 
     A view belongs to the day and month of its own time, whichever file delivered it.
     """
+    rules = view_rules(layout, require_session=require_session)
+    return passing(raw, rules).select(*_view_columns(layout))
+
+
+def judge_views(raw: DataFrame, layout: LogLayout = ORIGINAL) -> DataFrame:
+    """All rows of a log, typed. An unusable one has its raw values and first flaw in ``reject``."""
+    failed_rule = F.explode(F.array(first_failure(view_rules(layout))))
+    judged = raw.withColumn("failed_rule", failed_rule)
+    reject = F.when(F.col("failed_rule").isNotNull(), F.struct(*judged.columns))
+    return judged.select(*_view_columns(layout), reject.alias("reject"))
+
+
+def _view_columns(layout: LogLayout) -> list[Column]:
     day = layout.time_format.day("vst_dtm")
-    return passing(raw, view_rules(layout, require_session=require_session)).select(
-        "row_seq",
-        "file_month",
+    return [
+        F.col("row_seq"),
+        F.col("file_month"),
         F.col("party_id").alias("user_id"),
         layout.time_format.convert("vst_dtm").alias("visit_ts"),
         day.alias("dt"),
@@ -87,7 +101,7 @@ def clean_views(
         F.col(layout.dwell_column).alias("dwell"),
         F.col(layout.session_column).alias("session_id"),
         parsing.binary_flag(F.col("new_vst_yn")).alias("new_visit"),
-    )
+    ]
 
 
 def session_exits(views: DataFrame, scope: Sequence[str] = USER_MONTH) -> DataFrame:
@@ -102,17 +116,31 @@ def flag_exits(views: DataFrame, exits: DataFrame) -> DataFrame:
     return views.join(flags, "row_seq", "left").fillna({"is_exit": 0})
 
 
-def flag_run_exits(views: DataFrame) -> DataFrame:
-    """Add ``is_run_exit``: 1 unless the user-month's next view in file order is of this session."""
-    timeline = Timeline.of(views, USER_MONTH, ["row_seq"]).with_next("session_id", "next_session")
-    continues = F.col("next_session").eqNullSafe(F.col("session_id"))
-    return timeline.rows().withColumn("is_run_exit", (~continues).cast("int")).drop("next_session")
-
+def order_views(views: DataFrame) -> DataFrame:
+    """Add each view's ``view_no`` among its user's views in time, ``is_exit`` and ``is_run_exit``.
 
-def number_views(views: DataFrame) -> DataFrame:
-    """Add ``view_no``: the place of a view among all views of its user, in time order."""
-    order = ["visit_ts", "session_id", "row_seq"]
-    return Timeline.of(views, ["user_id"], order).with_position("view_no").rows()
+    A run exit is a view after which the user-month goes on, in file order, with another session.
+    Ordinary users are shuffled once, for three windows. Only heavy users are sliced and joined.
+    """
+    heavy = find_heavy_keys(views, ["user_id"])
+    ordinary = (views.where(~heavy.test) if heavy else views).repartition("user_id")
+    later_view = F.lead("row_seq").over(Window.partitionBy(*SESSION).orderBy(*VIEW_ORDER))
+    ordered = _number_and_flag(ordinary, None).withColumn(
+        "is_exit", later_view.isNull().cast("int")
+    )
+    if heavy is None:
+        return ordered
+    crowded = views.where(heavy.test)
+    sliced = _number_and_flag(crowded, replace(heavy, test=F.lit(True)))
+    return ordered.unionByName(flag_exits(sliced, session_exits(crowded)))
+
+
+def _number_and_flag(views: DataFrame, heavy: HeavyKeys | None) -> DataFrame:
+    in_files = Timeline.split(views, USER_MONTH, ["row_seq"], heavy).with_next("session_id", "next")
+    continues = F.col("next").eqNullSafe(F.col("session_id"))
+    flagged = in_files.rows().withColumn("is_run_exit", (~continues).cast("int")).drop("next")
+    in_time = Timeline.split(flagged, ["user_id"], ["visit_ts", "session_id", "row_seq"], heavy)
+    return in_time.with_position("view_no").rows()
 
 
 def cut_sessions_by_gap(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

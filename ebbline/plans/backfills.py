@@ -62,7 +62,7 @@ def backfill_labels(
         .withColumn("churned", F.coalesce("label", earlier_label))
         .drop("label")
     )
-    stored = out.write_partitions(name, backfilled)
+    stored = out.write_table(name, backfilled, ["month"])
     if not rows_with_nulls(stored.where(in_range), ["churned"]).isEmpty():
         raise DataCheckError(f"{out.path(name)} still has sessions without a label")
     return stored
@@ -83,7 +83,7 @@ def backfill_features(
         feature: [month for month, columns in present.items() if feature not in columns]
         for feature in layout.types
     }
-    stored = out.write_partitions(name, layout.align(unaligned, lacking))
+    stored = out.write_table(name, layout.align(unaligned, lacking), ["month"])
 
     if len({tuple(types) for types in columns_by_month(spark, out.path(name)).values()}) > 1:
         raise DataCheckError(f"the months of {out.path(name)} still differ in their columns")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.concurrency import run_together
@@ -14,8 +14,9 @@ from ebbline.operators.member_days import member_day_rules
 from ebbline.operators.members import snapshot_rules
 from ebbline.operators.missions import filter_posting_lag
 from ebbline.operators.quality import count_outcomes
-from ebbline.operators.validation import Rules, rejected
-from ebbline.operators.views import ORIGINAL, RECUT, LogLayout, clean_views, view_rules
+from ebbline.operators.skew import gather_months
+from ebbline.operators.validation import Rules, first_failure
+from ebbline.operators.views import ORIGINAL, RECUT, LogLayout, judge_views, view_rules
 from ebbline.plans.inputs import AppData
 from ebbline.settings import LATEST_MONTH, MAX_POSTING_LAG_DAYS
 from ebbline.sources.outputs import OutputFolder
@@ -25,7 +26,7 @@ def clean_applog(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     """Validate and type the page-view log, and store the clean views by month.
 
     A row is quarantined if it has a null, a malformed time, a time in 1970 or no session id.
-    Repeated views stay. A rerun replaces the months that it has views for.
+    Repeated views stay. A rerun replaces both the clean views and the quarantine.
     """
     return _store_views(AppData(spark, data_dir), OutputFolder(spark, out_dir), ORIGINAL)
 
@@ -84,7 +85,7 @@ def member_day_features(
     data, out = AppData(spark, data_dir), OutputFolder(spark, out_dir)
     figures, states = run_together(
         spark,
-        partial(_quarantine, data, out, "member_days", member_day_rules()),
+        partial(_quarantine_members, data, out),
         partial(out.write_table, "member_day_features", data.member_states),
     )
     out.report("member_day_features", {**figures, "rows_out": states.count()})
@@ -107,29 +108,42 @@ def clean_missions(
     return events
 
 
-def _quarantine(data: AppData, out: OutputFolder, table: str, rules: Rules) -> dict[str, int]:
+def _outcomes(failed_rule: Column, rules: Rules) -> list[Column]:
+    by_rule = [F.count_if(failed_rule == name).alias(f"failed_{name}") for name in rules]
+    return [F.count("*").alias("rows_in"), F.count(failed_rule).alias("rejected"), *by_rule]
+
+
+def _quarantine_members(data: AppData, out: OutputFolder) -> dict[str, int]:
     """Store the rows that break a rule, by the file that delivered them, and count them."""
-    raw = data.raw(table)
-    rejects = rejected(raw, rules)
-    by_rule = [F.count_if(F.col("failed_rule") == name).alias(f"failed_{name}") for name in rules]
-    failures = out.write_and_measure(
-        f"quarantine/{table}", rejects, ["file_month"], F.count("*").alias("rejected"), *by_rule
-    )
-    return {"rows_in": raw.count(), **failures}
+    rules, failed_rule, counts = member_day_rules(), F.col("failed_rule"), Observation()
+    judged = data.raw("member_days").withColumn("failed_rule", first_failure(rules))
+    rejects = judged.observe(counts, *_outcomes(failed_rule, rules)).where(failed_rule.isNotNull())
+    out.write_table("quarantine/member_days", rejects, ["file_month"])
+    return counts.get
 
 
 def _store_views(
     data: AppData, out: OutputFolder, layout: LogLayout, without: Sequence[str] = ()
 ) -> DataFrame:
-    name = layout.clean_table
-    views = clean_views(data.raw(layout.table), layout).drop(*without)
-    rejects, kept = run_together(
-        data.spark,
-        partial(_quarantine, data, out, layout.table, view_rules(layout)),
-        partial(out.write_and_measure, name, views, ["month"], F.count("*").alias("rows_out")),
-    )
-    figures = rejects | kept
+    """Read and judge the log once, and write both tables from the cached verdicts."""
+    name, reject = layout.clean_table, F.col("reject")
+    judged = judge_views(data.raw(layout.table), layout).drop(*without).persist()
+    try:
+        views = gather_months(judged.where(reject.isNull()).drop("reject"))
+        rejects = judged.where(reject.isNotNull()).select("reject.*").hint(
+            "rebalance", "file_month"
+        )
+        outcomes = judged.agg(*_outcomes(reject["failed_rule"], view_rules(layout)))
+        stored, _, counts = run_together(
+            data.spark,
+            partial(out.write_table, name, views, ["month"]),
+            partial(out.write_table, f"quarantine/{layout.table}", rejects, ["file_month"]),
+            outcomes.first,
+        )
+    finally:
+        judged.unpersist()
+    figures = counts.asDict() | {"rows_out": stored.count()}
     out.report(name, figures)
     if figures["rows_out"] + figures["rejected"] != figures["rows_in"]:
         raise DataCheckError(f"kept and rejected rows of {layout.table} do not add up: {figures}")
-    return out.read(name, views.schema)
+    return stored

@@ -16,7 +16,7 @@ from ebbline.functions.rewards import in_reward
 from ebbline.operators import classes, depth, traffic
 from ebbline.operators.catalog import attach_pages
 from ebbline.operators.layout import Menus
-from ebbline.operators.usage import in_periods, keep_unpaid_with_labels, page_visits
+from ebbline.operators.usage import in_periods, keep_population
 from ebbline.operators.views import flag_exits, session_exits
 from ebbline.plans.inputs import AppData
 from ebbline.settings import (
@@ -40,26 +40,26 @@ def cohort_report(
     period_months: int = PERIOD_MONTHS,
     snapshot_month: date = LATEST_MONTH,
     min_page_users: int = MIN_PAGE_USERS,
+    label_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Compare retained with churned members by top menu, and store the whole report by period.
 
     The comparison of reach, exit share and dwell is returned. The depth, traffic and ranking tables
-    are stored beside it. Without ``period_starts``, all periods of the log are reported.
+    are stored beside it. Without ``period_starts``, all periods of the log are reported. With
+    ``label_dir``, the labels are those that the job ``churn_labels`` stored there.
     """
     periods = Periods(period_months, tuple(period_starts))
-    data = AppData(spark, data_dir, snapshot_month=snapshot_month, months=periods.span)
-    out = OutputFolder(spark, out_dir)
-    usage, depths, menus = run_together(
-        spark,
-        partial(materialize, data.member_usage(data.all_views, periods), "usage"),
-        partial(materialize, _depths(data, periods), "depths"),
-        partial(Menus.of, data.pages),
+    data = AppData(
+        spark, data_dir, snapshot_month=snapshot_month, months=periods.span, label_dir=label_dir
     )
-    page_months, reach = run_together(
+    out = OutputFolder(spark, out_dir)
+    usage, menus = data.member_usage(data.all_views, periods)
+    page_months, reach, depths = run_together(
         spark,
         partial(materialize, traffic.page_month_users(usage), "page-months"),
         partial(materialize, classes.class_category_reach(usage), "reach"),
+        partial(materialize, depth.depth_of_usage(usage), "depths"),
     )
     page_uv = traffic.page_monthly_uv(page_months, min_page_users)
     timed_usage = traffic.discount_quiet_pages(usage, page_uv)
@@ -77,7 +77,7 @@ def cohort_report(
         "top_categories": classes.top_categories(comparison),
         "ranked_class_contrasts": classes.rank_contrasts(contrasts),
     }
-    store = partial(out.write_partitions, by=["period"])
+    store = partial(out.write_months, months=periods.starts or None, by="period")
     run_together(spark, *[partial(store, name, rows) for name, rows in tables.items()])
     return comparison
 
@@ -87,7 +87,7 @@ def cohort_views(spark: SparkSession, data_dir: str) -> DataFrame:
     data = AppData(spark, data_dir)
     views = in_periods(data.all_views, _SEASONS)
     described = attach_pages(views, data.pages, "cat1", "cat2")
-    unpaid = keep_unpaid_with_labels(described, data.members, data.labels, spread_by="row_seq")
+    unpaid = keep_population(described, data.population, spread_by="row_seq")
     exits = session_exits(views, ["user_id", "period"])
     return flag_exits(unpaid, exits).select(
         "row_seq",
@@ -182,13 +182,13 @@ def ranked_class_contrasts(
 
 def _depths(data: AppData, periods: Periods) -> DataFrame:
     user_months = in_periods(depth.pages_per_session(data.all_views), periods)
-    return keep_unpaid_with_labels(user_months, data.members, data.labels, spread_by=None).select(
+    return keep_population(user_months, data.population, spread_by=None).select(
         "user_id", "month", "period", "churned", "page_views", "sessions", "pages_per_session"
     )
 
 
 def _visits(data: AppData) -> DataFrame:
-    return data.member_usage(data.all_views, _SEASONS, page_visits)
+    return data.member_visits(data.all_views, _SEASONS)
 
 
 def _page_months(data: AppData) -> DataFrame:
@@ -202,7 +202,7 @@ def _with_page_labels(page_uv: DataFrame, data: AppData) -> DataFrame:
 
 
 def _comparison_and_reach(data: AppData) -> tuple[DataFrame, DataFrame]:
-    usage = materialize(data.member_usage(data.all_views, _SEASONS), "usage")
+    usage, _ = data.member_usage(data.all_views, _SEASONS)
     page_uv = traffic.page_monthly_uv(traffic.page_month_users(usage))
     reach = classes.class_category_reach(usage)
     return classes.class_comparison(traffic.discount_quiet_pages(usage, page_uv), reach), reach

@@ -28,7 +28,7 @@ def approx_period_reach(
     """Store a visitor sketch per month and top menu, and get each lookback's reach from those."""
     data, out = AppData(spark, data_dir), OutputFolder(spark, out_dir)
     monthly = sketches.visitor_sketches(in_top_menus(data.views, data.pages), "cat1")
-    stored = out.write_partitions("visitor_sketches", monthly)
+    stored = out.write_table("visitor_sketches", monthly, ["month"])
     return out.write_table("approx_period_reach", sketches.window_reach(stored, window_months))
 
 

@@ -20,8 +20,8 @@ def ingest_applog_files(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Store the good lines of page-view files as typed rows, and quarantine the rest."""
-    judged = deliveries.parse_applog_lines(read_table(spark, data_dir, "landing_lines"))
-    return _store_lines(OutputFolder(spark, out_dir), "applog_lines", judged)
+    lines, out = read_table(spark, data_dir, "landing_lines"), OutputFolder(spark, out_dir)
+    return _store_lines(out, lines, "applog", deliveries.parse_applog_lines(lines))
 
 
 def ingest_member_files(
@@ -31,16 +31,16 @@ def ingest_member_files(
 
     Columns are found by name, as layouts change. If a header lacks one, the whole file is rejected.
     """
-    judged = deliveries.parse_member_lines(read_table(spark, data_dir, "landing_lines"))
-    return _store_lines(OutputFolder(spark, out_dir), "member_lines", judged)
+    lines, out = read_table(spark, data_dir, "landing_lines"), OutputFolder(spark, out_dir)
+    return _store_lines(out, lines, "member", deliveries.parse_member_lines(lines))
 
 
 def ingest_mission_files(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Store the good lines of points files as typed rows, and quarantine the rest."""
-    judged = deliveries.parse_mission_lines(read_table(spark, data_dir, "landing_lines"))
-    return _store_lines(OutputFolder(spark, out_dir), "mission_lines", judged)
+    lines, out = read_table(spark, data_dir, "landing_lines"), OutputFolder(spark, out_dir)
+    return _store_lines(out, lines, "mission", deliveries.parse_mission_lines(lines))
 
 
 def month_bundle_check(
@@ -55,12 +55,14 @@ def month_bundle_check(
     return deliveries.month_bundles(lines, MonthRange.through(start, latest_month))
 
 
-def _store_lines(out: OutputFolder, name: str, judged: DataFrame) -> DataFrame:
+def _store_lines(out: OutputFolder, lines: DataFrame, kind: str, judged: DataFrame) -> DataFrame:
     """Store lines with one partition per delivered file, so that loading it again replaces it."""
+    name = f"{kind}_lines"
     judged = materialize(judged.hint("rebalance", "file_name"), "lines")
     is_ok = F.col("status") == OK
     rejects = judged.where(~is_ok).select("line_id", "file_month", *LINE_COLUMNS, "status")
-    out.write_partitions(name, judged.where(is_ok).drop("status", "line_text"), _BY_FILE)
-    out.write_partitions(f"quarantine/{name}", rejects, _BY_FILE)
+    files = deliveries.delivered_files(lines, kind).collect()
+    out.write_partitions(name, judged.where(is_ok).drop("status", "line_text"), _BY_FILE, files)
+    out.write_partitions(f"quarantine/{name}", rejects, _BY_FILE, files)
     out.report(name, dict(judged.groupBy("status").count().collect()))
     return judged.drop(*LINE_COLUMNS)

@@ -1,10 +1,10 @@
 """The cleaned inputs that jobs start from."""
 
-from collections.abc import Callable
 from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbline.concurrency import run_together
 from ebbline.functions.months import MonthRange, Periods
@@ -14,20 +14,24 @@ from ebbline.operators.layout import POSITIONS, Menus
 from ebbline.operators.member_days import member_day_features, member_days
 from ebbline.operators.members import member_snapshot
 from ebbline.operators.missions import counted_missions, valid_missions
+from ebbline.operators.skew import HeavyKeys, find_heavy_keys, fits_broadcast
 from ebbline.operators.usage import (
     in_periods,
-    keep_unpaid_with_labels,
+    keep_population,
+    labelled_population,
     merge_unlisted_pages,
     page_usage,
+    page_visits,
 )
 from ebbline.operators.views import ORIGINAL, RECUT, LogLayout, clean_views
 from ebbline.settings import FIRST_MONTH, LATEST_MONTH
 from ebbline.sources.files import join_path
+from ebbline.sources.schemas import conform_columns
 from ebbline.sources.tables import read_table
+from ebbline.sources.workspace import materialize
 
 CLEAN_DIR = "spark.ebbline.cleanDir"
-
-Summary = Callable[[DataFrame], DataFrame]
+FRESH_LABELS = "churn_labels"
 
 
 class AppData:
@@ -38,6 +42,9 @@ class AppData:
 
     ``months`` limits views, member days and points to rows dated in those months.
 
+    ``label_dir`` is an output folder of the job ``churn_labels``, whose labels then stand in for
+    the delivered label file. ``catalog`` is the path of a catalog to use instead of the folder's.
+
     If the session setting ``spark.ebbline.cleanDir`` names the output folder of the cleaning jobs,
     clean views are read from there, and then only in the months and columns that a job needs.
     """
@@ -49,12 +56,18 @@ class AppData:
         *,
         snapshot_month: date = LATEST_MONTH,
         months: MonthRange | None = None,
+        label_dir: str | None = None,
+        catalog: str | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.snapshot_month = snapshot_month
         self.months = months
+        self.label_dir = label_dir
         self._raw: dict[str, DataFrame] = {}
+        self._heavy_sessions: dict[LogLayout, HeavyKeys | None] = {}
+        if catalog:
+            self._raw["page_catalog"] = conform_columns(spark.read.parquet(catalog), "page_catalog")
 
     def raw(self, table: str) -> DataFrame:
         """A table as it was delivered."""
@@ -63,8 +76,10 @@ class AppData:
         return self._raw[table]
 
     def check(self, *tables: str) -> None:
-        """Check schemas now, so that a job of several stages does not fail on one halfway."""
-        run_together(self.spark, *[partial(self.raw, table) for table in tables])
+        """Check the labels and these tables now, so that a job does not fail on one halfway."""
+        run_together(
+            self.spark, lambda: self.labels, *[partial(self.raw, table) for table in tables]
+        )
 
     @cached_property
     def views(self) -> DataFrame:
@@ -114,6 +129,9 @@ class AppData:
     @cached_property
     def labels(self) -> DataFrame:
         """The stored churn labels."""
+        if self.label_dir:
+            fresh = self.spark.read.parquet(join_path(self.label_dir, FRESH_LABELS))
+            return fresh.select("user_id", "month", "churned")
         return stored_labels(self.raw("monthly_class"))
 
     @cached_property
@@ -122,22 +140,59 @@ class AppData:
         labelled = MonthRange(FIRST_MONTH, self.snapshot_month)
         return churn_labels(active_months(self.views), self.members, labelled)
 
-    def member_usage(
-        self,
-        views: DataFrame,
-        periods: Periods,
-        summarize: Summary = page_usage,
-        menus: Menus | None = None,
-    ) -> DataFrame:
-        """Unpaid members' views summarised per user, month and page, with label and top menu.
-
-        With ``menus``, each page also gets its positions in the feature vectors.
+    @cached_property
+    def population(self) -> DataFrame:
+        """The unpaid members, each with their labels."""
+        return labelled_population(self.members, self.labels)
+
+    def store_pages(self) -> DataFrame:
+        """Clean the catalog once, for a job that joins it several times."""
+        self.pages = materialize(self.pages, "pages")
+        return self.pages
+
+    def heavy_sessions(self, layout: LogLayout) -> HeavyKeys | None:
+        """The sessions of a log that are too long for one task, from a sample of two columns."""
+        if layout not in self._heavy_sessions:
+            key = ["user_id", "session_id"]
+            if self.spark.conf.get(CLEAN_DIR, None):
+                rows = self._clean_views(layout)
+            else:
+                rows = self._log(layout).select("party_id", layout.session_column).toDF(*key)
+            self._heavy_sessions[layout] = find_heavy_keys(rows, key)
+        return self._heavy_sessions[layout]
+
+    def member_visits(self, views: DataFrame, periods: Periods) -> DataFrame:
+        """The pages that unpaid members visited in each month, with label and top menu."""
+        visits = page_visits(merge_unlisted_pages(in_periods(views, periods), self.pages))
+        unpaid = keep_population(visits, self.population, spread_by=None).drop("signup_date")
+        return attach_pages(unpaid, self.pages, "cat1", spread_by="user_id")
+
+    def member_usage(self, views: DataFrame, periods: Periods) -> tuple[DataFrame, Menus]:
+        """Unpaid members' views summed up per user, month and page, stored; and the menus.
+
+        Each row has its label, its top menu and its positions in the feature vectors. The log is
+        read once. If the members' ids can be broadcast, other users go before it is shuffled.
         """
-        usage = summarize(merge_unlisted_pages(in_periods(views, periods), self.pages))
-        unpaid = keep_unpaid_with_labels(usage, self.members, self.labels, spread_by=None)
-        pages, positions = (menus.locate(self.pages), POSITIONS) if menus else (self.pages, ())
-        described = attach_pages(unpaid, pages, "cat1", *positions, spread_by="user_id")
-        return described.drop("signup_date")
+
+        def members_that_fit() -> DataFrame | None:
+            self.population = materialize(self.population, "population")
+            ids = self.population.select("user_id")
+            return ids if fits_broadcast(ids) else None
+
+        def with_listed_pages() -> list:
+            pages = self.store_pages()
+            merging = partial(merge_unlisted_pages, in_periods(views, periods), pages)
+            return run_together(self.spark, merging, partial(Menus.of, pages))
+
+        ids, (listed, menus), heavy = run_together(
+            self.spark, members_that_fit, with_listed_pages, partial(self.heavy_sessions, ORIGINAL)
+        )
+        if ids is not None:
+            listed = listed.join(F.broadcast(ids), "user_id", "left_semi")
+        usage = keep_population(page_usage(listed, heavy), self.population, spread_by=None)
+        pages = menus.locate(self.pages)
+        described = attach_pages(usage, pages, "cat1", *POSITIONS, spread_by="user_id")
+        return materialize(described.drop("signup_date"), "usage"), menus
 
     def _clean_views(self, layout: LogLayout) -> DataFrame:
         clean_dir = self.spark.conf.get(CLEAN_DIR, None)

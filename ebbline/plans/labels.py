@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.functions.months import MonthRange
 from ebbline.operators import labels
 from ebbline.operators.members import monthly_snapshots
-from ebbline.plans.inputs import AppData
+from ebbline.plans.inputs import FRESH_LABELS, AppData
 from ebbline.settings import FIRST_MONTH, LATEST_MONTH
 from ebbline.sources.outputs import OutputFolder
 
@@ -30,7 +30,7 @@ def churn_labels(
     data = AppData(spark, data_dir, snapshot_month=snapshot_month, months=needed)
     active = labels.active_months(data.views)
     fresh = labels.churn_labels(active, data.members, MonthRange(start, end))
-    return OutputFolder(spark, out_dir).write_table("churn_labels", fresh.drop("signup_date"))
+    return OutputFolder(spark, out_dir).write_table(FRESH_LABELS, fresh.drop("signup_date"))
 
 
 def churn_labels_all_users(

@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.functions.months import MonthRange, Periods
-from ebbline.operators.layout import FeatureLayout, Menus
+from ebbline.operators.layout import FeatureLayout
 from ebbline.operators.matrix import user_month_matrix
 from ebbline.operators.traffic import discount_quiet_pages, page_month_users, page_monthly_uv
 from ebbline.plans.inputs import AppData
 from ebbline.settings import LATEST_MONTH, MIN_PAGE_USERS
+from ebbline.sources.monthly import months_by_columns, read_some_months, stored_months
 from ebbline.sources.outputs import OutputFolder
-from ebbline.sources.workspace import materialize
 
 
 def user_month_matrix_depth1(
@@ -21,15 +21,19 @@ def user_month_matrix_depth1(
     month: date | None = None,
     snapshot_month: date = LATEST_MONTH,
     min_page_users: int = MIN_PAGE_USERS,
+    label_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Describe each month of an unpaid member by visits, exit share and dwell per top menu.
 
     The matrix is stored by month with one column per metric and menu, and returned with arrays.
-    With ``month``, only that month is read and replaced.
+    With ``month``, only that month is read and replaced, and the others gain any new menus as 0.
+    With ``label_dir``, the labels are those that the job ``churn_labels`` stored there.
     """
     months = MonthRange.of_length(month, 1) if month else None
-    data = AppData(spark, data_dir, snapshot_month=snapshot_month, months=months)
+    data = AppData(
+        spark, data_dir, snapshot_month=snapshot_month, months=months, label_dir=label_dir
+    )
     return _store_matrix(data, OutputFolder(spark, out_dir), 1, min_page_users)
 
 
@@ -40,32 +44,44 @@ def user_month_matrix_depth2(
     month: date | None = None,
     snapshot_month: date = LATEST_MONTH,
     min_page_users: int = MIN_PAGE_USERS,
+    label_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Describe each month of an unpaid member by visits, exit share and dwell per submenu.
 
     The matrix is stored by month with one column per metric and menu, and returned with arrays.
-    With ``month``, only that month is read and replaced.
+    With ``month``, only that month is read and replaced, and the others gain any new menus as 0.
+    With ``label_dir``, the labels are those that the job ``churn_labels`` stored there.
     """
     months = MonthRange.of_length(month, 1) if month else None
-    data = AppData(spark, data_dir, snapshot_month=snapshot_month, months=months)
+    data = AppData(
+        spark, data_dir, snapshot_month=snapshot_month, months=months, label_dir=label_dir
+    )
     return _store_matrix(data, OutputFolder(spark, out_dir), 2, min_page_users)
 
 
 def build_matrix(
-    data: AppData, menus: Menus, depth: int, min_page_users: int = MIN_PAGE_USERS
-) -> DataFrame:
-    """The matrix of all months. Sessions end, and pages are judged quiet, month by month."""
-    usage = materialize(data.member_usage(data.views, Periods(length=1), menus=menus), "usage")
+    data: AppData, depth: int, min_page_users: int = MIN_PAGE_USERS
+) -> tuple[DataFrame, FeatureLayout]:
+    """The matrix of all months, and its layout. Sessions end, and pages are judged, by month."""
+    usage, menus = data.member_usage(data.views, Periods(length=1))
     page_uv = page_monthly_uv(page_month_users(usage), min_page_users)
-    return user_month_matrix(discount_quiet_pages(usage, page_uv), depth, len(menus.at(depth)))
+    matrix = user_month_matrix(discount_quiet_pages(usage, page_uv), depth, len(menus.at(depth)))
+    return matrix, FeatureLayout.for_matrix(menus, depth)
 
 
 def _store_matrix(data: AppData, out: OutputFolder, depth: int, min_page_users: int) -> DataFrame:
-    name = f"user_month_matrix_depth{depth}"
-    menus = Menus.of(data.pages)
-    layout = FeatureLayout.for_matrix(menus, depth)
-    wide = layout.widen(build_matrix(data, menus, depth, min_page_users))
-    stored = out.write_partitions(name, wide)
+    """Write the run's months, and bring those of earlier runs into the same layout."""
+    name, spark = f"user_month_matrix_depth{depth}", data.spark
+    matrix, layout = build_matrix(data, depth, min_page_users)
+    wide = layout.widen(matrix)
+    out.write_months(name, wide, data.months)
+    if data.months:
+        folder = out.path(name)
+        for columns, months in months_by_columns(
+            spark, folder, stored_months(spark, folder)
+        ).items():
+            if list(columns) != wide.drop("month").columns:
+                out.write_partitions(name, layout.adopt(read_some_months(spark, folder, months)))
     out.save(f"layouts/{name}", layout.describe())
-    return layout.pack(stored)
+    return layout.pack(out.read(name, wide.schema))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.months import Periods, shift_month
+from ebbline.functions.vectors import position_in
 from ebbline.models import evaluation, features, odds
 from ebbline.models.logistic import Features, LogisticModel
 from ebbline.models.segments import SEGMENTS, menu_shares, segment_users
@@ -15,7 +16,6 @@ from ebbline.operators.classes import labelled
 from ebbline.operators.layout import FeatureLayout, Menus
 from ebbline.operators.members import unpaid_members
 from ebbline.operators.ordering import Timeline
-from ebbline.operators.usage import page_visits
 from ebbline.operators.views import USER_MONTH
 from ebbline.plans.inputs import AppData
 from ebbline.plans.matrices import build_matrix
@@ -83,7 +83,8 @@ def churn_odds_by_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = AppData(spark, data_dir)
     menus = Menus.of(data.pages)
-    visits = data.member_usage(data.views, Periods(length=1), page_visits, menus)
+    visits = data.member_visits(data.views, Periods(length=1))
+    visits = visits.withColumn("position_d1", position_in(menus.top, F.col("cat1")))
     patterns = materialize(odds.visit_patterns(labelled(visits)), "patterns")
     return odds.odds_by_menu(patterns, menus.top)
 
@@ -111,7 +112,7 @@ def churn_scoring(
     )
     by_risk = scored.withColumn("safety", -F.col("probability"))
     ranked = Timeline.of(by_risk, ["month"], ["safety", "user_id"]).with_position("risk_rank")
-    lists = out.write_partitions("churn_scoring", ranked.rows().drop("safety"))
+    lists = out.write_months("churn_scoring", ranked.rows().drop("safety"), [month])
     return lists.where(F.col("month") == month).drop("month")
 
 
@@ -136,8 +137,8 @@ def behaviour_segments(
 
 
 def _top_menu_matrix(data: AppData) -> tuple[DataFrame, FeatureLayout]:
-    menus = Menus.of(data.pages)
-    return materialize(build_matrix(data, menus, 1), "matrix"), FeatureLayout.for_matrix(menus, 1)
+    matrix, layout = build_matrix(data, 1)
+    return materialize(matrix, "matrix"), layout
 
 
 def _sequence_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:

@@ -1,18 +1,17 @@
 """Writing the session dataset month by month, so that a stopped run can be taken up again."""
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.months import MonthRange, shift_month
-from ebbline.operators.layout import fit_codes
-from ebbline.operators.sessions import drop_uncategorised_sessions
-from ebbline.plans import session_tables as tables
+from ebbline.operators.layout import Menus
 from ebbline.plans.inputs import AppData
-from ebbline.plans.session_tables import DATASET_INPUTS, DATASET_TABLE
-from ebbline.settings import FIRST_MONTH, LATEST_MONTH
+from ebbline.plans.session_store import DATASET_TABLE, SessionStore
+from ebbline.settings import LATEST_MONTH
+from ebbline.sources.files import list_folder, read_json
 from ebbline.sources.outputs import OutputFolder
 
 # The most work that a stop can waste.
@@ -30,6 +29,8 @@ def write_session_months(
     end: date | None = None,
     max_months: int | None = None,
     snapshot_month: date = LATEST_MONTH,
+    catalog: str | None = None,
+    label_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write the unfinished months of the session dataset, and summarise what is then stored.
@@ -38,66 +39,60 @@ def write_session_months(
     such as to fit a maintenance window. A month is recorded as finished only after it is stored,
     so a half-written one is replaced by the next run.
 
-    The first run fixes the menus and attribute codes, and later runs reuse them. A value that the
-    first run did not see gets the code -1.
+    Months of earlier runs are widened and recoded if new menus or attribute values have appeared.
+    ``catalog`` is the path of a catalog to use instead of the data folder's. With ``label_dir``,
+    the labels are those that the job ``churn_labels`` stored there.
     """
     out = OutputFolder(spark, out_dir)
     months = MonthRange(start, end or shift_month(start, 1))
     if months.start == months.end or (max_months is not None and max_months < 1):
         raise ValueError("a run must be allowed at least one month")
-    finished = _finished_months(out, months)
-    due = [month for month in months if month not in finished][:max_months]
-    if due:
-        run = max(finished.values(), default=0) + 1
-        for written in _write_in_steps(out, data_dir, snapshot_month, months, due):
-            out.save(f"{_PROGRESS}/{written:%Y-%m}", {"run": run})
+    store, finished = SessionStore(out), _finished_months(out)
+    unfinished = [month for month in months if month not in finished]
+    run = max((record["run"] for record in finished.values()), default=0) + 1
+
+    def record(step: Sequence[date], menus: Menus) -> None:
+        for month in step:
+            categories = len(menus.top) + len(menus.sub)
+            out.save(f"{_PROGRESS}/{month}", {"run": run, "categories": categories})
+
+    if unfinished or not store.is_settled:
+        due = unfinished[:max_months]
+        steps = [due[at : at + _MONTHS_PER_STEP] for at in range(0, len(due), _MONTHS_PER_STEP)]
+        needed = MonthRange.through(due[0], unfinished[-1]) if due else MonthRange(start, start)
+        sources = {"snapshot_month": snapshot_month, "label_dir": label_dir, "catalog": catalog}
+        store.extend(AppData(spark, data_dir, months=needed, **sources), steps, unfinished, record)
     return _summarize(out, months)
 
 
-def session_dataset_restart(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    start: date = FIRST_MONTH,
-    end: date = LATEST_MONTH,
-    out_dir: str | None = None,
-) -> DataFrame:
-    """Write the session dataset in two runs: one that stops halfway, and one that finishes it."""
-    options = {"start": start, "end": end, "out_dir": OutputFolder(spark, out_dir).folder}
-    half = (len(list(MonthRange(start, end))) + 1) // 2
-    write_session_months(spark, data_dir, max_months=half, **options)
-    return write_session_months(spark, data_dir, **options)
+def stored_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the session dataset from an output folder, with the history of each row.
 
+    ``first_run`` is the run that wrote it, and ``categories_added`` the menus it has gained since.
+    """
+    out = OutputFolder(spark, data_dir)
+    finished = _finished_months(out)
+    categories = F.size("views_d1") + F.size("views_d2")
+    history = {
+        "first_run": _of_month(finished, "run"),
+        "categories_added": categories - _of_month(finished, "categories"),
+    }
+    return SessionStore(out).read().withColumns(history)
 
-def _finished_months(out: OutputFolder, months: MonthRange) -> dict[date, int]:
-    """The finished months, each with the number of the run that wrote it."""
-    records = {month: out.load(f"{_PROGRESS}/{month:%Y-%m}") for month in months}
-    return {month: record["run"] for month, record in records.items() if record}
 
+def _of_month(finished: dict[date, dict[str, int]], figure: str) -> Column:
+    months = F.lit(list(finished)).cast("array<date>")
+    figures = F.lit([record[figure] for record in finished.values()]).cast("array<int>")
+    return F.map_from_arrays(months, figures)[F.col("month")]
 
-def _write_in_steps(
-    out: OutputFolder, data_dir: str, snapshot_month: date, months: MonthRange, due: list[date]
-) -> Iterator[date]:
-    """Store the due months a few at a time, yielding each once it is safe.
 
-    Only a run that must still fit the codes reads the whole range.
-    """
-    menus, codes = tables.load_encoding(out)
-    needed = MonthRange.through(due[0], due[-1]) if codes else months
-    data = AppData(out.spark, data_dir, snapshot_month=snapshot_month, months=needed)
-    data.check(*DATASET_INPUTS)
-    menus = menus or tables.app_menus(data)
-    sessions = drop_uncategorised_sessions(tables.profile_sessions(data, menus))
-    days = tables.describe_days(data, sessions)
-    if not codes:
-        codes = fit_codes(days)
-        tables.save_encoding(out, menus, codes)
-    for at in range(0, len(due), _MONTHS_PER_STEP):
-        step = due[at : at + _MONTHS_PER_STEP]
-        in_step = F.col("month").isin(step)
-        dataset = tables.wide_dataset(sessions.where(in_step), days.where(in_step), menus, codes)
-        out.write_partitions(DATASET_TABLE, dataset)
-        yield from step
+def _finished_months(out: OutputFolder) -> dict[date, dict[str, int]]:
+    """The finished months, with the ``run`` that wrote each and the ``categories`` known then."""
+    entries = list_folder(out.spark, out.path(_PROGRESS))
+    records = {
+        entry.name.removesuffix(".json"): read_json(out.spark, entry.path) for entry in entries
+    }
+    return {date.fromisoformat(month): record for month, record in records.items() if record}
 
 
 def _summarize(out: OutputFolder, months: MonthRange) -> DataFrame:
@@ -109,7 +104,5 @@ def _summarize(out: OutputFolder, months: MonthRange) -> DataFrame:
         F.sum("points").alias("points"),
         F.sum("churned").alias("churned_sessions"),
     )
-    finished = _finished_months(out, months)
-    runs = F.map_from_arrays(F.lit(list(finished)), F.lit(list(finished.values())))
     summary = months.as_table(out.spark).join(totals, "month", "left").fillna(0)
-    return summary.withColumn("written_by_run", runs[F.col("month")])
+    return summary.withColumn("written_by_run", _of_month(_finished_months(out), "run"))

@@ -4,25 +4,25 @@ The log is reduced to a stored table of sessions, and that to a stored table of
 takes in labels, member state and points. Joining the two gives the session dataset.
 """
 
-from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.concurrency import run_together
+from ebbline.errors import DataCheckError
 from ebbline.operators import sessions as session_ops
 from ebbline.operators.catalog import attach_pages, without_widgets
 from ebbline.operators.labels import keep_labelled, with_reward_status
-from ebbline.operators.layout import POSITIONS, Codes, FeatureLayout, Menus, encode_ordinal
+from ebbline.operators.layout import CODE_COLUMNS, POSITIONS, FeatureLayout, Menus, encode_ordinal
 from ebbline.operators.members import attach_members
 from ebbline.operators.missions import attach_daily_points, daily_points
 from ebbline.operators.skew import gather_months
-from ebbline.operators.views import SESSION, USER_MONTH
+from ebbline.operators.views import RECUT, SESSION, USER_MONTH
 from ebbline.plans.inputs import AppData
-from ebbline.sources.outputs import OutputFolder
 from ebbline.sources.workspace import materialize
 
-DATASET_TABLE = "session_dataset"
-DATASET_INPUTS = ("applog_recut", "member_days", "missions", "page_catalog", "monthly_class")
+DATASET_INPUTS = ("applog_recut", "member_days", "missions", "page_catalog")
 
 SESSION_COLUMNS = ("dt", "gap_days", "page_views")
 LABEL_COLUMNS = ("churned", "reward_expiry", "reward_status")
@@ -39,7 +39,6 @@ _DAY_COLUMNS = (
     "tier_rank",
     "points",
 )
-_ENCODING = f"layouts/{DATASET_TABLE}"
 
 
 def app_menus(data: AppData) -> Menus:
@@ -49,8 +48,13 @@ def app_menus(data: AppData) -> Menus:
 
 def profile_sessions(data: AppData, menus: Menus) -> DataFrame:
     """The profiles of all re-cut sessions, stored so that the log is read only once."""
-    views = attach_pages(data.recut_views, menus.locate(without_widgets(data.pages)), *POSITIONS)
-    return materialize(session_ops.session_profiles(views), "sessions")
+    pages = menus.locate(without_widgets(data.pages))
+    views, heavy = run_together(
+        data.spark,
+        partial(attach_pages, data.recut_views, pages, *POSITIONS),
+        partial(data.heavy_sessions, RECUT),
+    )
+    return materialize(session_ops.session_profiles(views, heavy), "sessions")
 
 
 def covered_sessions(data: AppData) -> DataFrame:
@@ -86,41 +90,49 @@ def describe_days(data: AppData, sessions: DataFrame) -> DataFrame:
     return materialize(with_reward_status(days).drop("signup_date"), "days")
 
 
-def labelled_features(profiles: DataFrame, labels: DataFrame, menus: Menus) -> DataFrame:
-    """The categorised sessions of labelled user-months, with gaps and feature arrays."""
+def labelled_days(profiles: DataFrame, labels: DataFrame) -> DataFrame:
+    """The days of the categorised sessions in labelled user-months, stored."""
     sessions = session_ops.drop_uncategorised_sessions(profiles)
     days = keep_labelled(session_ops.session_days(sessions), labels, spread_by=None)
-    described = session_ops.spread_days(sessions, materialize(days.drop("churned"), "days"))
+    return materialize(days.drop("churned"), "days")
+
+
+def features_on(days: DataFrame, profiles: DataFrame, menus: Menus) -> DataFrame:
+    """The categorised sessions of some days, with gaps and feature arrays."""
+    described = session_ops.spread_days(session_ops.drop_uncategorised_sessions(profiles), days)
     return session_ops.with_feature_vectors(described, menus)
 
 
-def wide_dataset(sessions: DataFrame, days: DataFrame, menus: Menus, codes: Codes) -> DataFrame:
-    """The session dataset in its stored form, with a column per feature."""
-    described = session_ops.spread_days(sessions, encode_ordinal(days, codes))
+def wide_dataset(sessions: DataFrame, days: DataFrame, menus: Menus, codes: DataFrame) -> DataFrame:
+    """The session dataset in its stored form, with a column per feature.
+
+    Coded attributes stay beside their codes, so that stored months can be recoded on their own.
+    """
+    described = encode_ordinal(session_ops.spread_days(sessions, days), codes, "session_id")
     layout = FeatureLayout.for_sessions(menus)
     arrays = [block.column for block in layout.blocks]
     dataset = session_ops.with_feature_vectors(gather_months(described), menus)
-    return layout.widen(
-        dataset.select(*SESSION, *SESSION_COLUMNS, *_DAY_COLUMNS, *LABEL_COLUMNS, *arrays)
+    columns = [*SESSION, *SESSION_COLUMNS, *CODE_COLUMNS, *_DAY_COLUMNS, *LABEL_COLUMNS, *arrays]
+    return layout.widen(dataset.select(*columns))
+
+
+def check_session_count(days: DataFrame, stored: DataFrame) -> None:
+    """Fail unless the joins left exactly the sessions that were counted on these days."""
+    expected, found = run_together(
+        days.sparkSession, days.agg(F.zeroifnull(F.sum("day_sessions"))).first, stored.count
     )
+    if found != expected[0]:
+        raise DataCheckError(f"{expected[0]} sessions went into the joins, but {found} came out")
 
 
 def narrow_dataset(data: AppData) -> DataFrame:
     """The dataset's sessions without category and reward columns."""
-    sessions = plain_sessions(data)
-    return session_ops.spread_days(sessions, materialize(_days_with_points(data, sessions), "days"))
-
+    return with_day_features(data, plain_sessions(data))
 
-def save_encoding(out: OutputFolder, menus: Menus, codes: Codes) -> None:
-    """Store what the dataset's feature columns and attribute codes mean."""
-    features = FeatureLayout.for_sessions(menus).describe()
-    out.save(_ENCODING, {"menus": asdict(menus), "codes": codes, "features": features})
 
-
-def load_encoding(out: OutputFolder) -> tuple[Menus, Codes] | tuple[None, None]:
-    """The menus and attribute codes that the stored dataset was written with, if there is one."""
-    saved = out.load(_ENCODING)
-    return (Menus(**saved["menus"]), saved["codes"]) if saved else (None, None)
+def with_day_features(data: AppData, sessions: DataFrame) -> DataFrame:
+    """Those of some categorised sessions that are in the dataset, with state, points and label."""
+    return session_ops.spread_days(sessions, materialize(_days_with_points(data, sessions), "days"))
 
 
 def _days_with_points(data: AppData, sessions: DataFrame) -> DataFrame:

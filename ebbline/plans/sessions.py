@@ -10,15 +10,16 @@ from ebbline.operators import sessions as session_ops
 from ebbline.operators import views as view_ops
 from ebbline.operators.catalog import attach_pages, drop_widget_views
 from ebbline.operators.labels import checked_labels
-from ebbline.operators.layout import POSITIONS, FeatureLayout, Menus, fit_codes
+from ebbline.operators.layout import POSITIONS, Menus
 from ebbline.operators.member_days import latest_state, member_day_features
 from ebbline.operators.missions import attach_daily_points, daily_points, filter_posting_lag
 from ebbline.operators.sessions import POOLED, USER_DAY
 from ebbline.operators.skew import lookup
 from ebbline.operators.validation import rows_with_nulls
-from ebbline.operators.views import SESSION
+from ebbline.operators.views import ORIGINAL, SESSION
 from ebbline.plans import session_tables as tables
 from ebbline.plans.inputs import AppData
+from ebbline.plans.session_store import SessionStore
 from ebbline.plans.session_tables import LABEL_COLUMNS, SESSION_COLUMNS
 from ebbline.settings import LATEST_MONTH, LOOKBACK_MONTHS, LOOKBACK_TARGET, SESSION_GAP_SECONDS
 from ebbline.sources.outputs import OutputFolder
@@ -39,9 +40,12 @@ def session_features(
     menus = tables.app_menus(data)
     profiles = tables.profile_sessions(data, menus)
     out.report("session_features", tables.count_lost_views(profiles, data.labels))
-    features = session_ops.name_exit(tables.labelled_features(profiles, data.labels, menus), menus)
+    days = tables.labelled_days(profiles, data.labels)
+    features = session_ops.name_exit(tables.features_on(days, profiles, menus), menus)
     in_order = features.select(*SESSION, *SESSION_COLUMNS, *_CATEGORY_COLUMNS)
-    return out.write_table("session_features", in_order)
+    stored = out.write_table("session_features", in_order)
+    tables.check_session_count(days, stored)
+    return stored
 
 
 def session_dataset(
@@ -49,24 +53,18 @@ def session_dataset(
     data_dir: str,
     *,
     snapshot_month: date = LATEST_MONTH,
+    label_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Build the modelling table: session features, the day's member state and points, the label.
 
     It is stored by month with one column per metric, depth and category, the same in all months,
     and returned with arrays. Sessions without a member row of exactly their day are dropped.
+    With ``label_dir``, the labels are those that the job ``churn_labels`` stored there.
     """
-    data = AppData(spark, data_dir, snapshot_month=snapshot_month)
-    data.check(*tables.DATASET_INPUTS)
-    out = OutputFolder(spark, out_dir)
-    menus = tables.app_menus(data)
-    sessions = session_ops.drop_uncategorised_sessions(tables.profile_sessions(data, menus))
-    days = tables.describe_days(data, sessions)
-    codes = fit_codes(days)
-    tables.save_encoding(out, menus, codes)
-    dataset = tables.wide_dataset(sessions, days, menus, codes)
-    stored = out.write_partitions(tables.DATASET_TABLE, dataset)
-    return session_ops.name_exit(FeatureLayout.for_sessions(menus).pack(stored), menus)
+    store = SessionStore(OutputFolder(spark, out_dir))
+    store.replace(AppData(spark, data_dir, snapshot_month=snapshot_month, label_dir=label_dir))
+    return store.read()
 
 
 def lookback_session_dataset(
@@ -85,7 +83,8 @@ def lookback_session_dataset(
     data = AppData(spark, data_dir, months=MonthRange.lookback(target_month, lookback_months))
     menus = Menus.of(data.pages)
     views = attach_pages(data.views, menus.locate(data.pages), "cat1", *POSITIONS)
-    profiles = session_ops.session_profiles(drop_widget_views(views), POOLED)
+    heavy = data.heavy_sessions(ORIGINAL)
+    profiles = session_ops.session_profiles(drop_widget_views(views), heavy, POOLED)
     sessions = materialize(session_ops.drop_uncategorised_sessions(profiles), "sessions")
 
     labels = checked_labels(data.labels.where(F.col("month") == target_month)).drop("month")
@@ -149,10 +148,8 @@ def session_exit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     order. They differ where sessions overlap or views arrive late.
     """
     views = AppData(spark, data_dir).views.select("row_seq", *SESSION, "visit_ts")
-    numbered = view_ops.number_views(view_ops.flag_run_exits(views))
-    return view_ops.flag_exits(numbered, view_ops.session_exits(views)).select(
-        "row_seq", *SESSION, "view_no", "is_exit", "is_run_exit"
-    )
+    ordered = view_ops.order_views(materialize(views, "views"))
+    return ordered.select("row_seq", *SESSION, "view_no", "is_exit", "is_run_exit")
 
 
 def recut_sessions_by_gap(

@@ -1,7 +1,7 @@
 """Tables kept as one folder per month, whose months need not have the same columns."""
 
 import csv
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -33,9 +33,11 @@ def stored_months(spark: SparkSession, folder: str) -> list[date]:
     return [date.fromisoformat(name.removeprefix(_PREFIX)) for name in names]
 
 
-def columns_by_month(spark: SparkSession, folder: str) -> dict[date, list[tuple[str, str]]]:
+def columns_by_month(
+    spark: SparkSession, folder: str, months: Sequence[date] | None = None
+) -> dict[date, list[tuple[str, str]]]:
     """The names and types of each Parquet month's columns, from one file footer per month."""
-    months = stored_months(spark, folder)
+    months = stored_months(spark, folder) if months is None else months
     scans = [partial(spark.read.parquet, month_path(folder, month)) for month in months]
     return {month: scan.dtypes for month, scan in zip(months, run_together(spark, *scans))}
 
@@ -45,17 +47,31 @@ def read_months(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(folder)
 
 
+def read_some_months(spark: SparkSession, folder: str, months: Iterable[date]) -> DataFrame:
+    """Some Parquet months that have the same columns, without a look at any other."""
+    paths = [month_path(folder, month) for month in months]
+    return spark.read.option("basePath", folder).parquet(*paths)
+
+
+def months_by_columns(
+    spark: SparkSession, folder: str, months: Sequence[date]
+) -> dict[tuple[str, ...], list[date]]:
+    """Some Parquet months, grouped by the names of their columns."""
+    groups: dict[tuple[str, ...], list[date]] = {}
+    for month, columns in columns_by_month(spark, folder, months).items():
+        groups.setdefault(tuple(name for name, _ in columns), []).append(month)
+    return groups
+
+
 def union_months(months: Iterable[DataFrame]) -> DataFrame:
     """Tables below each other, matched by column name. Columns that one lacks are null."""
     return reduce(lambda done, month: done.unionByName(month, allowMissingColumns=True), months)
 
 
 def write_csv(rows: DataFrame, folder: str, *, by_month: bool = False) -> None:
-    """Store rows as CSV, replacing the whole table or, ``by_month``, only the rows' months."""
-    writer = rows.write.mode("overwrite").options(**_CSV_OPTIONS)
-    if by_month:
-        writer = writer.partitionBy("month").option("partitionOverwriteMode", "dynamic")
-    writer.csv(folder)
+    """Store rows as CSV, in place of the whole table, with a folder per month if ``by_month``."""
+    writer = rows.write.mode("overwrite").options(**_CSV_OPTIONS, partitionOverwriteMode="static")
+    writer.partitionBy(["month"] if by_month else []).csv(folder)
 
 
 def read_csv_months(spark: SparkSession, folder: str, types: Mapping[str, str]) -> DataFrame:

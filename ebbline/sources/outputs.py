@@ -1,14 +1,16 @@
 """The folder in which a job keeps its tables and reports."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ebbline.sources.files import join_path, read_json, write_json
+from ebbline.sources.files import join_path, list_folder, read_json, write_json
 from ebbline.sources.keyed_table import KeyedTable
+from ebbline.sources.tables import literal_table
 from ebbline.sources.workspace import scratch_folder
 
 _log = logging.getLogger(__name__)
@@ -32,35 +34,48 @@ class OutputFolder:
         """A stored table, with its partition columns where the schema has them."""
         return self.spark.read.schema(schema).parquet(self.path(name)).to(schema.toNullable())
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store the rows in place of the table's old content, and return a scan of them."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+    def write_table(self, name: str, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Store the rows in place of all the table's old content, and return a scan of them."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*by).parquet(self.path(name))
         return self.read(name, rows.schema)
 
+    def write_months(
+        self, name: str, rows: DataFrame, months: Iterable[date] | None, by: str = "month"
+    ) -> DataFrame:
+        """Replace the months that a run covers, or all if None, and return the whole table."""
+        if months is None:
+            return self.write_table(name, rows, [by])
+        return self.write_partitions(name, rows, [by], owned=[(month,) for month in months])
+
     def write_partitions(
-        self, name: str, rows: DataFrame, by: Sequence[str] = ("month",)
+        self,
+        name: str,
+        rows: DataFrame,
+        by: Sequence[str] = ("month",),
+        owned: Iterable[Sequence] = (),
     ) -> DataFrame:
         """Replace the partitions that the rows fall in, and return a scan of the whole table.
 
+        ``owned`` lists the values of ``by`` that the run is responsible for. Those that get no rows
+        are emptied, so that nothing stale survives a rerun. Other partitions are not touched.
+
         New files are staged and swapped in only after all tasks have succeeded, so a lost
-        executor never leaves a partition half written. Other partitions are not touched.
+        executor never leaves a partition half written.
         """
-        self._replace_partitions(name, rows, by)
+        folders = [self.path(name, *map("{}={}".format, by, values)) for values in owned]
+        before = {folder: list_folder(self.spark, folder) for folder in folders}
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*by).parquet(self.path(name))
+        for folder, files in before.items():
+            if files and files == list_folder(self.spark, folder):
+                nothing = literal_table(self.spark, [], rows.drop(*by).schema)
+                nothing.write.mode("overwrite").parquet(folder)
         return self.read(name, rows.schema)
 
-    def write_and_measure(
-        self, name: str, rows: DataFrame, by: Sequence[str], *metrics: Column
-    ) -> dict[str, Any]:
-        """Replace partitions likewise, and return aggregates taken during that same pass."""
-        observation = Observation()
-        self._replace_partitions(name, rows.observe(observation, *metrics), by)
-        return observation.get
-
-    def keyed_table(
-        self, name: str, schema: StructType, keys: Sequence[str], partition_by: Sequence[str] = ()
-    ) -> KeyedTable:
+    def keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
         """A table that is kept current by upserts."""
-        return KeyedTable(self.spark, self.path(name), schema, keys, partition_by)
+        return KeyedTable(self.spark, self.path(name), schema, keys)
 
     def save(self, name: str, document: Any) -> None:
         """Keep a small document as ``<name>.json``."""
@@ -74,7 +89,3 @@ class OutputFolder:
         """Log a job's figures and keep them as ``reports/<name>.json``."""
         _log.info("%s: %s", name, figures)
         self.save(f"reports/{name}", figures)
-
-    def _replace_partitions(self, name: str, rows: DataFrame, by: Sequence[str]) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*by).parquet(self.path(name))

@@ -4,7 +4,14 @@ import unicodedata
 
 import pytest
 
-from ebbline.operators.layout import FeatureLayout, Menus, column_slug, encode_ordinal
+from ebbline.operators.layout import (
+    FeatureLayout,
+    Menus,
+    attribute_values,
+    column_slug,
+    encode_ordinal,
+    fit_codes,
+)
 from ebbline.plans import matrices, points, sessions
 from tests.support.rows import (
     document,
@@ -42,9 +49,18 @@ def test_widening_and_packing_are_inverse(frame):
 
 
 def test_unseen_attribute_values_get_minus_one(frame):
-    rows = frame("gender string, push_enabled string", ("M", "Y"), ("X", None))
-    coded = encode_ordinal(rows, {"gender": ["F", "M"], "push_enabled": ["Y"]})
-    assert rows_of(coded) == [(-1, -1), (1, 0)]
+    known = frame("gender string, push_enabled string", ("M", "Y"), ("F", "Y"))
+    rows = frame("id int, gender string, push_enabled string", (1, "M", "Y"), (2, "X", None))
+    coded = encode_ordinal(rows, fit_codes(attribute_values(known)), "id")
+    assert rows_of(coded, "gender_code", "push_code") == [(-1, -1), (1, 0)]
+
+
+def test_any_number_of_attribute_values_is_coded(strained):
+    rows = strained.range(10_001).selectExpr(
+        "id", "lpad(id, 5, '0') AS gender", "'Y' AS push_enabled"
+    )
+    coded = encode_ordinal(rows, fit_codes(attribute_values(rows)), "id")
+    assert coded.where("gender_code = id AND push_code = 0").count() == coded.count() == 10_001
 
 
 def test_matrix_blocks_by_hand(spark, tables, out_dir):

@@ -36,7 +36,7 @@ def test_a_restart_finishes_the_dataset_and_then_does_nothing(spark, tables, out
     options = {"start": month("2020-01"), "end": month("2020-05"), "out_dir": out_dir}
     stopped = restart.write_session_months(spark, data, max_months=1, **options)
     assert [run for _, run in rows_of(stopped, "month", "written_by_run")] == [1, None, None, None]
-    january = parquet_files(out_dir)
+    january = parquet_files(out_dir, "session_dataset")
     half_written = Path(month_path(f"{out_dir}/session_dataset", month("2020-02")))
     half_written.mkdir()
     (half_written / "part-0.parquet").write_bytes(b"PAR1")
@@ -44,7 +44,7 @@ def test_a_restart_finishes_the_dataset_and_then_does_nothing(spark, tables, out
     finished = restart.write_session_months(spark, data, **options)
     summary = rows_of(finished, "month", "sessions", "written_by_run")
     assert [row[1:] for row in summary] == [(1, 1), (1, 2), (0, 2), (1, 2)]
-    assert january < parquet_files(out_dir)
+    assert january < parquet_files(out_dir, "session_dataset")
     sessions.session_dataset(spark, data, out_dir=str(tmp_path))
     resumed, whole = (spark.read.parquet(f"{d}/session_dataset") for d in (out_dir, tmp_path))
     assert rows_of(resumed) == rows_of(whole)
