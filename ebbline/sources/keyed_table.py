@@ -1,17 +1,16 @@
 """Upserts into plain Parquet.
 
-An upsert writes only the changed rows, to a new folder, and then a small commit file that lists
-the folders making up the table. A reader takes the newest row per key from the folders of the last
-commit. A stop before the commit file leaves the previous table as it was. Every few upserts the
-table is written out whole, which keeps reads short.
+An upsert writes only the changed rows, as a new part, and then a small commit file that lists the
+parts of each month. A reader takes the newest row per key from the parts of the last commit. A stop
+before the commit file leaves the previous table as it was. There must be only one writer at a time.
 
-Nothing is ever overwritten or removed. Folders that the last commit does not list are no longer
-needed, and are left to the storage's own housekeeping. There must be only one writer at a time.
+When a month has too many parts, its newest and smallest are merged, so that a row is rewritten only
+a logarithmic number of times. A superseded folder is removed if this run wrote it. Those of earlier
+runs may still have readers; they are listed under ``retired`` in the commit that supersedes them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 from typing import Self
 from uuid import uuid4
 
@@ -19,44 +18,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbline.sources.files import join_path, list_folder, read_json, write_json
+from ebbline.operators.skew import lookup
+from ebbline.operators.validation import month_names
+from ebbline.sources.files import hadoop_path, join_path, list_folder, read_json, write_json
 from ebbline.sources.tables import literal_table
 
 MAX_PARTS = 8
 
 _DEFINITION = "table.json"
-_REMOVED = "_removed"
+_REMOVED, _PART, _SLICE = "_removed", "table_part", "table_slice"
+
+# The one slice of a table whose key has no month.
+_WHOLE = "all"
 
 
 @dataclass(frozen=True)
 class _Commit:
+    """``slices`` gives each month's parts, oldest first, with their sizes in bytes."""
+
     version: int = 0
     batch_id: int = -1
-    parts: list[str] = field(default_factory=list)
+    slices: dict[str, dict[str, int]] = field(default_factory=dict)
+    retired: list[str] = field(default_factory=list)
 
 
 class KeyedTable:
-    """A stored table with one row per key.
-
-    Filters on keys reach the Parquet scans, and skip whole folders for keys in ``partition_by``.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        keys: Sequence[str],
-        partition_by: Sequence[str] = (),
-    ):
+    """A stored table with one row per key. If ``month`` is part of the key, it is kept by month."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
         self.spark = spark
         self.folder = folder
         self.schema = schema.toNullable()
         self.keys = list(keys)
-        self.partition_by = list(partition_by)
         self._commit = self._last_commit()
-        if not self._commit.parts:
-            definition = {"schema": schema.jsonValue(), "keys": keys, "partition_by": partition_by}
+        self._written_here: set[str] = set()
+        if not self._commit.version:
+            definition = {"schema": schema.jsonValue(), "keys": self.keys}
             write_json(spark, join_path(folder, _DEFINITION), definition)
 
     @classmethod
@@ -65,29 +62,41 @@ class KeyedTable:
         definition = read_json(spark, join_path(folder, _DEFINITION))
         if definition is None:
             raise FileNotFoundError(f"{folder} holds no keyed table")
-        return cls(spark, folder, StructType.fromJson(definition.pop("schema")), **definition)
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, only those that match it on its key columns."""
-        if not self._commit.parts:
-            return literal_table(self.spark, [], self.schema)
-        parts = [
-            self._scan(part).withColumn("_age", F.lit(age))
-            for age, part in enumerate(reversed(self._commit.parts))
-        ]
-        rows = reduce(lambda newer, older: newer.unionByName(older), parts)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        if len(parts) > 1:
-            values = [name for name in self.schema.names if name not in self.keys]
-            newest = F.min_by(F.struct(*values, _REMOVED), "_age").alias("_newest")
-            rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "_newest.*")
-        return self._visible(rows)
+        return cls(spark, folder, StructType.fromJson(definition["schema"]), definition["keys"])
+
+    @property
+    def months(self) -> list[str]:
+        """The months that have parts, as ISO dates in order."""
+        return sorted(self._commit.slices)
+
+    def read(
+        self, among: DataFrame | None = None, months: Iterable[str] | None = None
+    ) -> DataFrame:
+        """The current rows, of all months or of some.
+
+        With ``among``, only the keys are returned that match it, or once did, on its columns. If it
+        has a ``month``, no other month is read.
+        """
+        if months is None and among is not None and "month" in set(among.columns) & set(self.keys):
+            months = month_names(among)
+        slices = self._commit.slices
+        wanted = slices.keys() if months is None else slices.keys() & set(months)
+        rows = self._scan({name: slices[name] for name in wanted})
+        if among is not None and wanted:
+            spread_by = next((key for key in self.keys if key not in among.columns), self.keys[0])
+            matching = lookup(
+                rows, among.distinct(), among.columns, "left_semi", spread_by=spread_by
+            )
+            on_keys = set(among.columns) <= set(self.keys)
+            rows = matching if on_keys else rows.join(matching, self.keys, "left_semi")
+        if any(len(slices[name]) > 1 for name in wanted):
+            rows = self._newest(rows)
+        return rows.where(~F.col(_REMOVED)).select(*self.schema.names)
 
     def upsert(
         self, rows: DataFrame, *, remove_where: Column | None = None, batch_id: int | None = None
     ) -> None:
-        """Insert or replace rows, one per key, all or nothing.
+        """Insert or replace rows, one per key, all or nothing. No rows leave the table as it is.
 
         Rows that meet ``remove_where`` delete their key instead. A ``batch_id`` that is already in
         the table, as it may be when a stream restarts, is skipped.
@@ -95,30 +104,63 @@ class KeyedTable:
         if batch_id is not None and batch_id <= self._commit.batch_id:
             return
         removed = F.lit(False) if remove_where is None else remove_where
-        self._record([*self._commit.parts, self._write(rows, removed)], batch_id)
-        if len(self._commit.parts) > MAX_PARTS:
-            self._record([self._write(self.read(), F.lit(False))], batch_id)
-
-    def _write(self, rows: DataFrame, removed: Column) -> str:
-        part = f"part-{self._commit.version + 1:010d}-{uuid4().hex[:8]}"
+        self._write(rows.withColumn(_REMOVED, removed), {}, batch_id)
+        slices = self._commit.slices
+        due = {name: _to_merge(parts) for name, parts in slices.items() if len(parts) > MAX_PARTS}
+        if due:
+            # A removal is needed only while an older part may still hold its key.
+            has_no_older = F.col(_SLICE).isin([n for n in due if len(due[n]) == len(slices[n])])
+            merged = self._newest(self._scan(due))
+            self._write(merged.where(~(F.col(_REMOVED) & has_no_older)), due, batch_id)
+
+    def _write(self, rows: DataFrame, replaced: dict[str, list[str]], batch_id: int | None) -> None:
+        version, old = self._commit.version + 1, self._commit.slices
+        part = f"{version:010d}-{uuid4().hex[:8]}"
         typed = [F.col(column.name).cast(column.dataType) for column in self.schema]
-        writer = rows.select(*typed, removed.alias(_REMOVED)).write.partitionBy(self.partition_by)
-        writer.parquet(join_path(self.folder, part))
-        return part
+        own_slice = F.col("month").cast("string") if "month" in self.keys else F.lit(_WHOLE)
+        sliced = rows.select(*typed, _REMOVED, own_slice.alias(_SLICE)).hint("rebalance", _SLICE)
+        sliced.write.partitionBy(_SLICE).parquet(self._path(part))
+
+        slices = {
+            name: {kept: size for kept, size in parts.items() if kept not in replaced.get(name, ())}
+            for name, parts in old.items()
+        }
+        for entry in list_folder(self.spark, self._path(part)):
+            size = sum(file.size for file in list_folder(self.spark, entry.path))
+            slices.setdefault(entry.name.removeprefix(f"{_SLICE}="), {})[part] = size
+            self._written_here.add(entry.path)
+        if slices == old:
+            self._remove(self._path(part))
+            return
+        superseded = {self._path(gone, name) for name, parts in replaced.items() for gone in parts}
+        last_batch = self._commit.batch_id if batch_id is None else batch_id
+        commit = _Commit(version, last_batch, slices, sorted(superseded - self._written_here))
+        write_json(
+            self.spark, join_path(self.folder, "commits", f"{version:010d}.json"), asdict(commit)
+        )
+        self._commit = commit
+        for own_folder in self._written_here & superseded:
+            self._remove(own_folder)
 
-    def _scan(self, part: str) -> DataFrame:
+    def _scan(self, slices: dict[str, Iterable[str]]) -> DataFrame:
         schema = StructType(list(self.schema)).add(_REMOVED, "boolean")
-        return self.spark.read.schema(schema).parquet(join_path(self.folder, part))
+        schema = schema.add(_PART, "string").add(_SLICE, "string")
+        paths = [self._path(part, name) for name, parts in slices.items() for part in parts]
+        if not paths:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(_REMOVED)).select(*self.schema.names)
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in self.schema.names if name not in self.keys]
+        newest = F.max_by(F.struct(*values, _REMOVED, _SLICE), _PART).alias("_newest")
+        return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "_newest.*")
 
-    def _record(self, parts: list[str], batch_id: int | None) -> None:
-        last_batch = self._commit.batch_id if batch_id is None else batch_id
-        commit = _Commit(self._commit.version + 1, last_batch, parts)
-        path = join_path(self.folder, "commits", f"{commit.version:010d}.json")
-        write_json(self.spark, path, asdict(commit))
-        self._commit = commit
+    def _path(self, part: str, *slice_name: str) -> str:
+        return join_path(self.folder, f"{_PART}={part}", *(f"{_SLICE}={n}" for n in slice_name))
+
+    def _remove(self, own_folder: str) -> None:
+        file_system, located = hadoop_path(self.spark, own_folder)
+        file_system.delete(located, True)
 
     def _last_commit(self) -> _Commit:
         for entry in reversed(list_folder(self.spark, join_path(self.folder, "commits"))):
@@ -126,3 +168,11 @@ class KeyedTable:
             if document is not None:
                 return _Commit(**document)
         return _Commit()
+
+
+def _to_merge(parts: dict[str, int]) -> list[str]:
+    """The newest parts, two at least, without those old ones that outweigh all later together."""
+    names = list(parts)
+    while len(names) > 2 and parts[names[0]] > sum(parts[name] for name in names[1:]):
+        names.pop(0)
+    return names

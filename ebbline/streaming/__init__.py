@@ -2,9 +2,11 @@
 
 A job takes a Spark session and a data folder, works through the files that it has not seen yet and
 returns its table. Run again with the same ``out_dir``, it resumes from its checkpoint, whether the
-last run ended or was stopped.
+last run ended or was stopped. Files arrive in ``feed_dir``, which is the data folder unless given,
+and are read in micro-batches of up to ``batch_bytes``.
 
-Views can arrive months late and must still count, so no job sets a watermark. Where a result row
-depends on one key alone, Spark aggregates it with state in RocksDB. Where it also depends on other
-rows, the stored table is the state. Either way a micro-batch writes only the rows that it changed.
+Views can arrive months late and must still count, so no job sets a watermark. The jobs on views
+keep no state but their stored tables, of which a micro-batch reads only the months that it touches.
+Member states and points are aggregated with state in RocksDB. Either way a micro-batch writes only
+the rows that it changed.
 """

@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from ebbline.operators.member_days import valid_member_rows
 from ebbline.operators.missions import counted_missions, daily_points, late_missions, valid_missions
 from ebbline.sources.outputs import OutputFolder
-from ebbline.streaming.runner import appending, catch_up, on_change, read_feed
+from ebbline.streaming.runner import BATCH_BYTES, appending, catch_up, on_change, read_feed
 
 
 def stream_member_state(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Keep each member's current tier, push consent, age gap and goal rate.
 
@@ -19,7 +24,7 @@ def stream_member_state(
     name, out = "member_state", OutputFolder(spark, out_dir)
     state = F.struct("dt", "row_seq", "tier_rank", "push_enabled", "age_gap", "achievement_rate")
     members = (
-        valid_member_rows(read_feed(out, data_dir, "member_days"))
+        valid_member_rows(read_feed(spark, feed_dir or data_dir, "member_days", batch_bytes))
         .groupBy("user_id")
         .agg(F.min("dt").alias("first_dt"), F.max(state).alias("state"))
         .select("user_id", "first_dt", "state.*")
@@ -31,14 +36,19 @@ def stream_member_state(
 
 
 def stream_daily_points(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Keep members' daily points current, and set aside the valid events that do not count.
 
     Whether an event is too late depends on its own dates and file, never on when it is read.
     """
     name, out = "live_daily_points", OutputFolder(spark, out_dir)
-    events = valid_missions(read_feed(out, data_dir, "missions"))
+    events = valid_missions(read_feed(spark, feed_dir or data_dir, "missions", batch_bytes))
     totals = daily_points(counted_missions(events))
     table = out.keyed_table(name, totals.schema, ["user_id", "dt"])
     uncounted = appending(late_missions(events), out.path("uncounted_missions"), "reason")

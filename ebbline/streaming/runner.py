@@ -1,6 +1,5 @@
 """Reading raw tables as streams, and running streaming queries until they have caught up."""
 
-import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,9 +11,7 @@ from ebbline.sources.outputs import OutputFolder
 from ebbline.sources.schemas import SCHEMAS, as_ddl
 from ebbline.sources.tables import read_table, table_path
 
-# A backlog is worked off in at least this many micro-batches, each of a limited number of files.
-MIN_BATCHES = 3
-MAX_FILES_PER_BATCH = 5_000
+BATCH_BYTES = 256 * 1024**3
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,30 +21,18 @@ _STATE_DEFAULTS = {
 }
 
 
-def read_feed(out: OutputFolder, data_dir: str, table: str) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, table: str, batch_bytes: int) -> DataFrame:
     """A raw table as a stream of its files, with its declared schema.
 
-    A folder is watched in place. An export that is one single file is replayed instead: it is cut
-    into a few files, once, in the output folder.
+    A micro-batch takes as many whole files as fit into ``batch_bytes``, and one at least.
     """
-    spark, folder = out.spark, table_path(data_dir, table)
-    rows = read_table(spark, data_dir, table)
-    if not is_folder(spark, folder):
-        folder = _replay_folder(out, table, rows)
-    schema = as_ddl(SCHEMAS[table])
-    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    batch_files = min(math.ceil(files / MIN_BATCHES), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files).parquet(folder)
-
-
-def _replay_folder(out: OutputFolder, table: str, rows: DataFrame) -> str:
-    name = f"replay/{table}"
-    if out.load(name) is None:
-        row_count = rows.count()
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(row_count / MIN_BATCHES))
-        writer.mode("overwrite").parquet(out.path(name))
-        out.save(name, {"rows": row_count})
-    return out.path(name)
+    read_table(spark, folder, table)
+    path = table_path(folder, table)
+    if not is_folder(spark, path):
+        # A stream can be given a single file only as a pattern.
+        path = table_path(folder, f"{{{table}}}")
+    reader = spark.readStream.schema(as_ddl(SCHEMAS[table]))
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def appending(rows: DataFrame, folder: str, partition: str) -> DataStreamWriter:

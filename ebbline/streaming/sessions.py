@@ -2,47 +2,68 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.months import month_of
 from ebbline.operators.catalog import attach_pages, without_widgets
 from ebbline.operators.missions import counted_missions, valid_missions
 from ebbline.operators.skew import lookup
-from ebbline.operators.validation import in_months_of
 from ebbline.operators.views import RECUT, SESSION, USER_MONTH, VIEW_ORDER, clean_views
 from ebbline.plans.inputs import AppData
 from ebbline.settings import SESSION_GAP_SECONDS
+from ebbline.sources.keyed_table import KeyedTable
 from ebbline.sources.outputs import OutputFolder
-from ebbline.streaming.runner import catch_up, on_change, on_increments, read_feed
+from ebbline.sources.workspace import materialize, temporary_folder
+from ebbline.streaming.runner import BATCH_BYTES, catch_up, on_increments, read_feed
 
 _DAY = [*USER_MONTH, "dt"]
 _POINTS = ["point_events", "points"]
+_LONGEST_SESSION = "progress/longest_gap_session"
+_DAY_SECONDS = 86_400
 
 
 def stream_session_summaries(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Keep each re-cut session's time span, length, dwell and exit category current."""
     name, out = "session_summaries", OutputFolder(spark, out_dir)
     pages = without_widgets(AppData(spark, data_dir).pages)
-    views = clean_views(read_feed(out, data_dir, RECUT.table), RECUT)
+    views = clean_views(read_feed(spark, feed_dir or data_dir, RECUT.table, batch_bytes), RECUT)
     categorised_view = F.when(F.col("cat1").isNotNull(), F.struct(*VIEW_ORDER, "cat1"))
-    summaries = (
-        attach_pages(views, pages, "cat1")
-        .groupBy("session_id", *USER_MONTH)
-        .agg(
-            F.min("visit_ts").alias("first_ts"),
-            F.max("visit_ts").alias("last_ts"),
-            F.count("*").alias("page_views"),
-            F.sum("dwell").alias("total_dwell"),
-            F.max(categorised_view)["cat1"].alias("exit_category"),
-        )
-        .select(*SESSION, "first_ts", "last_ts", "page_views", "total_dwell", "exit_category")
+    single_views = attach_pages(views, pages, "cat1").select(
+        *SESSION,
+        F.col("visit_ts").alias("first_ts"),
+        F.col("visit_ts").alias("last_ts"),
+        F.lit(1).alias("page_views"),
+        F.col("dwell").alias("total_dwell"),
+        categorised_view.alias("exit_view"),
+    )
+    table = out.keyed_table(name, _summarise(single_views).schema, SESSION)
+
+    def merge(parts: DataFrame, batch_id: int) -> None:
+        stored = table.read(among=parts.select(*SESSION))
+        table.upsert(_summarise(stored.unionByName(parts)), batch_id=batch_id)
+
+    catch_up(out, {name: on_increments(single_views, _summarise, merge)})
+    return table.read().drop("exit_view")
+
+
+def _summarise(parts: DataFrame) -> DataFrame:
+    """Merge the summaries of parts of sessions. ``exit_view`` is the last one that has a menu."""
+    sessions = parts.groupBy(*SESSION).agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("page_views").alias("page_views"),
+        F.sum("total_dwell").alias("total_dwell"),
+        F.max("exit_view").alias("exit_view"),
     )
-    table = out.keyed_table(name, summaries.schema, SESSION)
-    catch_up(out, {name: on_change(summaries, table.upsert)})
-    return table.read()
+    return sessions.withColumn("exit_category", F.col("exit_view.cat1"))
 
 
 def stream_gap_sessions(
@@ -50,6 +71,8 @@ def stream_gap_sessions(
     data_dir: str,
     *,
     gap_seconds: int = SESSION_GAP_SECONDS,
+    feed_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Form sessions from the live log by inactivity, without relying on supplied session ids.
@@ -58,15 +81,67 @@ def stream_gap_sessions(
     are the state, and a late view that bridges two of them joins them into one.
     """
     name, out = "gap_sessions", OutputFolder(spark, out_dir)
-    views = clean_views(read_feed(out, data_dir, "applog"), require_session=False)
-    table = out.keyed_table(name, _fragments(views, gap_seconds).schema, ["user_id", "first_ts"])
+    views = clean_views(
+        read_feed(spark, feed_dir or data_dir, "applog", batch_bytes), require_session=False
+    )
+    start_month = {"month": _utc_month(F.col("first_ts"))}
+    schema = _fragments(views, gap_seconds).withColumns(start_month).schema
+    table = out.keyed_table(name, schema, [*USER_MONTH, "first_ts"])
 
     def merge(fragments: DataFrame, batch_id: int) -> None:
-        changes = _absorb(table.read(among=fragments.select("user_id")), fragments, gap_seconds)
-        table.upsert(changes, remove_where=F.col("superseded"), batch_id=batch_id)
+        longest = _longest_session(out, table)
+        stored = _sessions_near(table, fragments, gap_seconds, longest)
+        with temporary_folder(spark, "batch") as folder:
+            changes = materialize(_absorb(stored, fragments, gap_seconds), "changes", folder)
+            # Noted first, so that no stop leaves a stored session longer than the note says.
+            out.save(_LONGEST_SESSION, {"seconds": max(longest, _longest(changes))})
+            superseded = F.col("superseded")
+            table.upsert(
+                changes.withColumns(start_month), remove_where=superseded, batch_id=batch_id
+            )
 
     catch_up(out, {name: on_increments(views, partial(_fragments, gap_seconds=gap_seconds), merge)})
-    return table.read()
+    return table.read().drop("month")
+
+
+def _utc_month(time: Column, shift_seconds: int = 0) -> Column:
+    days = F.floor((F.unix_seconds(time) + shift_seconds) / _DAY_SECONDS)
+    return month_of(F.date_from_unix_date(days.cast("int")))
+
+
+def _longest(sessions: DataFrame) -> int:
+    seconds = F.unix_seconds("last_ts") - F.unix_seconds("first_ts")
+    return sessions.agg(F.zeroifnull(F.max(seconds))).first()[0]
+
+
+def _longest_session(out: OutputFolder, table: KeyedTable) -> int:
+    noted = out.load(_LONGEST_SESSION)
+    return noted["seconds"] if noted else _longest(table.read())
+
+
+def _sessions_near(
+    table: KeyedTable, fragments: DataFrame, gap_seconds: int, longest: int
+) -> DataFrame:
+    """The stored sessions within the gap of a user's new fragments.
+
+    No session lasts over ``longest`` seconds, which tells in what months these can have begun.
+    """
+    first_month = _utc_month(F.col("first_ts"), -gap_seconds - longest)
+    last_month = _utc_month(F.col("last_ts"), gap_seconds)
+    month = F.expr("INTERVAL 1 MONTH")
+    spans = (
+        fragments.withColumn("month", F.explode(F.sequence(first_month, last_month, month)))
+        .groupBy(*USER_MONTH)
+        .agg(
+            (F.unix_seconds(F.min("first_ts")) - gap_seconds).alias("from"),
+            (F.unix_seconds(F.max("last_ts")) + gap_seconds).alias("until"),
+        )
+    )
+    of_users = table.read(among=spans.select(*USER_MONTH)).join(spans, list(USER_MONTH))
+    is_near = (F.unix_seconds("last_ts") >= F.col("from")) & (
+        F.unix_seconds("first_ts") <= F.col("until")
+    )
+    return of_users.where(is_near).select(*fragments.columns)
 
 
 def _fragments(views: DataFrame, gap_seconds: int) -> DataFrame:
@@ -114,7 +189,12 @@ def _absorb(stored: DataFrame, fragments: DataFrame, gap_seconds: int) -> DataFr
 
 
 def stream_sessions_with_points(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Keep every re-cut session paired with the points of its day, whichever side arrives first.
 
@@ -122,27 +202,31 @@ def stream_sessions_with_points(
     stored sessions, and every session whose views or points have changed is written again.
     """
     name, out = "sessions_with_points", OutputFolder(spark, out_dir)
-    views = clean_views(read_feed(out, data_dir, RECUT.table), RECUT).select(*SESSION, "dt")
+    feed = partial(read_feed, spark, feed_dir or data_dir, batch_bytes=batch_bytes)
+    views = clean_views(feed(RECUT.table), RECUT).select(*SESSION, "dt")
     day = F.col("applied_date")
-    events = counted_missions(valid_missions(read_feed(out, data_dir, "missions"))).select(
+    events = counted_missions(valid_missions(feed("missions"))).select(
         "user_id", month_of(day).alias("month"), day.alias("dt"), "points"
     )
     both = views.unionByName(events, allowMissingColumns=True)
     totals = _daily_totals(both)
-    sessions = out.keyed_table(name, totals.schema, SESSION, ["month"])
-    points = out.keyed_table("day_points", totals[_DAY + _POINTS].schema, _DAY, ["month"])
+    sessions = out.keyed_table(name, totals.schema, SESSION)
+    points = out.keyed_table("day_points", totals[_DAY + _POINTS].schema, _DAY)
 
     def merge(increments: DataFrame, batch_id: int) -> None:
-        in_batch_months, is_session = in_months_of(increments), F.col("session_id").isNotNull()
-        earned = increments.where(~is_session).select(*_DAY, *_POINTS)
-        earlier = points.read(among=earned.select(*_DAY)).where(in_batch_months)
+        is_session = F.col("session_id").isNotNull()
+        earned, viewed = increments.where(~is_session), increments.where(is_session)
+        earlier = points.read(among=earned.select(*_DAY))
+        all_earned = earlier.unionByName(earned.select(*earlier.columns)).groupBy(*_DAY)
         sums = [F.sum(figure).alias(figure) for figure in _POINTS]
-        points.upsert(earlier.unionByName(earned).groupBy(*_DAY).agg(*sums), batch_id=batch_id)
+        points.upsert(all_earned.agg(*sums), batch_id=batch_id)
 
-        stored = sessions.read().where(in_batch_months)
-        current = _extend_sessions(stored, increments.where(is_session))
-        changed = _with_changed_points(current, points.read().where(in_batch_months))
-        sessions.upsert(changed, batch_id=batch_id)
+        with_new_views = sessions.read(among=viewed.select(*SESSION))
+        touched = with_new_views.union(sessions.read(among=earned.select(*_DAY))).distinct()
+        with temporary_folder(spark, "batch") as folder:
+            current = materialize(_extend_sessions(touched, viewed), "sessions", folder)
+            changed = _with_changed_points(current, points.read(among=current.select(*_DAY)))
+            sessions.upsert(changed, batch_id=batch_id)
 
     catch_up(out, {name: on_increments(both, _daily_totals, merge)})
     return sessions.read()

@@ -8,25 +8,30 @@ from pyspark.sql import functions as F
 from ebbline.functions.months import months_apart
 from ebbline.operators.catalog import in_top_menus
 from ebbline.operators.members import unpaid_members
-from ebbline.operators.validation import in_months_of, rejected
+from ebbline.operators.validation import month_names, rejected
 from ebbline.operators.views import USER_MONTH, clean_views, view_rules
 from ebbline.plans.inputs import AppData
 from ebbline.settings import LATEST_MONTH
 from ebbline.sources.outputs import OutputFolder
 from ebbline.sources.workspace import materialize
-from ebbline.streaming.runner import appending, catch_up, on_change, on_increments, read_feed
+from ebbline.streaming.runner import BATCH_BYTES, appending, catch_up, on_increments, read_feed
 
-_MENU_DAY = ["dt", "cat1"]
-_VISITOR = ["month", *_MENU_DAY, "user_id"]
+_MENU_DAY = ["month", "dt", "cat1"]
+_VISITOR = [*_MENU_DAY, "user_id"]
 _TRAFFIC = ["views", "users", "total_dwell", "late_views"]
 
 
 def stream_clean_applog(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Clean page views as they arrive and append each once, by month; bad rows are quarantined."""
     name, out = "streamed_applog", OutputFolder(spark, out_dir)
-    raw = read_feed(out, data_dir, "applog")
+    raw = read_feed(spark, feed_dir or data_dir, "applog", batch_bytes)
     months_late = months_apart(F.col("file_month"), F.col("month"))
     views = clean_views(raw).withColumn("months_late", months_late)
     views = views.drop("file_month", "dt", "new_visit")
@@ -40,7 +45,12 @@ def stream_clean_applog(
 
 
 def stream_daily_category_traffic(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Keep daily views, visitors and dwell per top menu current; late views correct past days.
 
@@ -48,16 +58,18 @@ def stream_daily_category_traffic(
     """
     name, out = "daily_category_traffic", OutputFolder(spark, out_dir)
     pages = AppData(spark, data_dir).pages
-    views = in_top_menus(clean_views(read_feed(out, data_dir, "applog")), pages)
+    views = in_top_menus(
+        clean_views(read_feed(spark, feed_dir or data_dir, "applog", batch_bytes)), pages
+    )
     totals = _traffic_per_visitor(views)
     days = out.keyed_table(name, totals.select(*_MENU_DAY, *_TRAFFIC).schema, _MENU_DAY)
-    counted = out.keyed_table("counted_visitors", totals[_VISITOR].schema, _VISITOR, ["month"])
+    counted = out.keyed_table("counted_visitors", totals[_VISITOR].schema, _VISITOR)
 
     def merge(visits: DataFrame, batch_id: int) -> None:
-        known = counted.read().where(in_months_of(visits)).withColumn("known", F.lit(True))
+        known = counted.read(among=visits.select(*_VISITOR)).withColumn("known", F.lit(True))
         is_new = F.col("known").isNull()
         increments = visits.join(known, _VISITOR, "left").withColumn("users", is_new.cast("int"))
-        stored = days.read(among=visits.select(*_MENU_DAY).distinct())
+        stored = days.read(among=visits.select(*_MENU_DAY))
         both = stored.unionByName(increments.select(*stored.columns))
         sums = both.groupBy(*_MENU_DAY).agg(*[F.sum(figure).alias(figure) for figure in _TRAFFIC])
         # Days go first, so that after a stop in between no visitor is known but not counted.
@@ -65,7 +77,7 @@ def stream_daily_category_traffic(
         counted.upsert(increments.where(is_new), batch_id=batch_id)
 
     catch_up(out, {name: on_increments(views, _traffic_per_visitor, merge)})
-    return days.read()
+    return days.read().drop("month")
 
 
 def _traffic_per_visitor(views: DataFrame) -> DataFrame:
@@ -82,34 +94,57 @@ def stream_churn_labels(
     data_dir: str,
     *,
     snapshot_month: date = LATEST_MONTH,
+    feed_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Keep unpaid members' labels current: a month is churned until a view of the next arrives.
 
-    The newest month cannot be judged yet, so it is returned without a label.
+    The newest month cannot be judged yet, so it has no label until a later one begins.
     """
     name, out = "live_churn_labels", OutputFolder(spark, out_dir)
     data = AppData(spark, data_dir, snapshot_month=snapshot_month)
     members = materialize(unpaid_members(data.members), "members")
+    views = clean_views(read_feed(spark, feed_dir or data_dir, "applog", batch_bytes))
+
+    def last_visits(batch: DataFrame) -> DataFrame:
+        visits = batch.groupBy(*USER_MONTH).agg(F.max("visit_ts").alias("last_visit_ts"))
+        return visits.join(members, "user_id", "left_semi")
 
-    # A view shows activity in its own month, and a return for the month before.
-    back = F.col("months_back")
+    table = out.keyed_table(
+        name, last_visits(views).withColumn("churned", F.lit(0)).schema, USER_MONTH
+    )
+
+    def merge(visits: DataFrame, batch_id: int) -> None:
+        open_month = table.months[-1:]
+        newest = max([*open_month, *month_names(visits)], default=None)
+        around = F.explode(F.array(*(F.add_months("month", step) for step in (-1, 0, 1))))
+        stored = table.read(among=visits.select("user_id", around.alias("month")))
+        if open_month != [newest]:
+            stored = stored.union(table.read(months=open_month))
+        table.upsert(_changed_labels(stored, visits, newest), batch_id=batch_id)
+
+    catch_up(out, {name: on_increments(views, last_visits, merge)})
+    return table.read()
+
+
+def _changed_labels(stored: DataFrame, visits: DataFrame, newest_month: str | None) -> DataFrame:
+    """The rows that differ from the stored ones once the visits are known.
+
+    A row shows activity in its own month, and a return for the month before.
+    """
+    label, is_own = F.struct("last_visit_ts", "churned"), F.col("months_back") == 0
     evidence = (
-        clean_views(read_feed(out, data_dir, "applog"))
+        stored.withColumn("old", label)
+        .unionByName(visits, allowMissingColumns=True)
         .withColumn("months_back", F.explode(F.lit([0, 1])))
-        .groupBy("user_id", F.add_months("month", -back).alias("month"))
+        .groupBy("user_id", F.add_months("month", -F.col("months_back")).alias("month"))
         .agg(
-            F.max(F.when(back == 0, F.col("visit_ts"))).alias("last_visit_ts"),
-            (1 - F.max(back)).alias("churned"),
+            F.max(F.when(is_own, F.col("last_visit_ts"))).alias("last_visit_ts"),
+            F.max(F.when(is_own, F.col("old"))).alias("old"),
+            F.bool_or(~is_own | F.col("churned").eqNullSafe(0)).alias("returned"),
         )
     )
-    table = out.keyed_table(name, evidence.schema, USER_MONTH)
-
-    def store(changed: DataFrame) -> None:
-        active = changed.where(F.col("last_visit_ts").isNotNull())
-        table.upsert(active.join(members, "user_id", "left_semi"))
-
-    catch_up(out, {name: on_change(evidence, store)})
-    labels = table.read()
-    newest_month = labels.agg(F.max("month")).scalar()
-    return labels.withColumn("churned", F.when(F.col("month") < newest_month, F.col("churned")))
+    is_over = F.col("month") < F.lit(newest_month).cast("date")
+    judged = evidence.withColumn("churned", F.when(F.col("returned"), 0).when(is_over, 1))
+    return judged.where(F.col("last_visit_ts").isNotNull() & ~label.eqNullSafe(F.col("old")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ebbline.sources import workspace
 from ebbline.sources.keyed_table import MAX_PARTS, KeyedTable
-from tests.support.rows import parquet_files, rows_of
+from tests.support.rows import document, parquet_files, rows_of
 
 SCHEMA = "key int, value string"
 
@@ -71,6 +71,38 @@ def test_many_upserts_are_compacted(open_table, frame):
     assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 1
 
 
+def test_small_upserts_leave_other_months_and_large_parts_alone(spark, out_dir):
+    def rows(count: int, months: int, value: int):
+        first_day = f"make_date(2020, id % {months} + 1, 1)"
+        return spark.range(count).selectExpr(
+            "xxhash64(id) AS key", f"{first_day} AS month", f"{value} AS value"
+        )
+
+    table = KeyedTable(spark, out_dir, rows(0, 1, 0).schema, ["key", "month"])
+    table.upsert(rows(20_000, 2, 0))
+    large = parquet_files(out_dir)
+    table.upsert(rows(0, 1, 0))
+    assert len(list(Path(out_dir).glob("commits/*.json"))) == 1
+
+    for value in range(1, MAX_PARTS + 1):
+        table.upsert(rows(1, 1, value))
+    assert large < parquet_files(out_dir) and len(parquet_files(out_dir) - large) == 1
+    touched = table.read(among=rows(1, 1, 0).drop("value"))
+    assert rows_of(touched, "value") == [(MAX_PARTS,)]
+    assert not any("2020-02-01" in file for file in touched.inputFiles())
+    assert table.read().count() == 20_000
+
+
+def test_parts_of_an_earlier_run_are_listed_as_retired_and_not_removed(open_table, frame, out_dir):
+    open_table().upsert(frame(SCHEMA, (1, "earlier run")))
+    (earlier,) = parquet_files(out_dir)
+    table = open_table()
+    for _ in range(MAX_PARTS):
+        table.upsert(frame(SCHEMA, (1, "this run")))
+    last_commit = document(out_dir, f"commits/{MAX_PARTS + 2:010d}")
+    assert last_commit["retired"] == [str(earlier.parent)] and len(parquet_files(out_dir)) == 2
+
+
 def test_a_batch_is_applied_once(open_table, frame):
     for batch, value in [(0, "first"), (1, "second"), (1, "replayed")]:
         open_table().upsert(frame(SCHEMA, (1, value)), batch_id=batch)

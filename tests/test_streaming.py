@@ -11,9 +11,19 @@ from pyspark.sql import functions as F
 
 from ebbline.concurrency import run_together
 from ebbline.jobs import find_jobs
+from ebbline.sources.keyed_table import KeyedTable
 from ebbline.streaming import members, sessions, views
 from tests.support.compare import DEFINITIONS, assert_matches_sql, sql_session
-from tests.support.rows import member, mission, month, recut_view, rows_of, view
+from tests.support.rows import (
+    member,
+    mission,
+    month,
+    page,
+    parquet_files,
+    recut_view,
+    rows_of,
+    view,
+)
 
 STREAMED_TABLES = {
     "stream_clean_applog": "applog",
@@ -43,7 +53,7 @@ def stop_and_resume(spark: SparkSession, name: str, source: str, folder: Path) -
     job(spark, str(data), out_dir=out_dir)
     forget_last_commits(out_dir)
     shutil.copytree(source, data, dirs_exist_ok=True)
-    return job(spark, str(data), out_dir=out_dir).toArrow()
+    return job(spark, str(data), batch_bytes=1, out_dir=out_dir).toArrow()
 
 
 @pytest.fixture(scope="module")
@@ -73,12 +83,43 @@ def test_a_late_view_joins_two_sessions_into_one(spark, tables, out_dir):
 def test_a_late_view_turns_churn_into_a_return(spark, tables, out_dir):
     def labels() -> list[int | None]:
         table = views.stream_churn_labels(spark, data, out_dir=out_dir)
+        stored = KeyedTable.open(spark, f"{out_dir}/live_churn_labels").read()
+        assert rows_of(stored) == rows_of(table)
         return [churned for _, churned in rows_of(table, "month", "churned")]
 
     data = tables(applog=[view(1, "2020-01-05"), view(1, "2020-03-05")], member_days=[member(1)])
     assert labels() == [1, None]
     tables(applog=[view(1, "2020-02-05")])
     assert labels() == [0, 0, None]
+    tables(applog=[view(2, "2020-04-05")], member_days=[member(2)])
+    assert labels() == [0, 0, 1, None]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        views.stream_daily_category_traffic,
+        views.stream_churn_labels,
+        sessions.stream_gap_sessions,
+        sessions.stream_session_summaries,
+        sessions.stream_sessions_with_points,
+    ],
+)
+def test_a_one_row_batch_neither_reads_nor_rewrites_other_months(spark, tables, out_dir, job):
+    def deliver(*days: str) -> str:
+        builders = {"applog": view, "applog_recut": recut_view, "missions": mission}
+        return tables(**{table: [row(1, day) for day in days] for table, row in builders.items()})
+
+    tables(member_days=[member(1)], page_catalog=[page("home", "home", None)])
+    job(spark, deliver("2020-01-15", "2020-06-15"), out_dir=out_dir)
+    january = {file: file.read_bytes() for file in parquet_files(out_dir) if "2020-01" in str(file)}
+    for file in january:
+        file.write_bytes(b"unreadable on purpose")
+    job(spark, deliver("2020-06-15 00:10:00"), out_dir=out_dir)
+    assert {file for file in parquet_files(out_dir) if "2020-01" in str(file)} == january.keys()
+    for file, content in january.items():
+        file.write_bytes(content)
+    assert january and job(spark, tables(), out_dir=out_dir).count() == 2
 
 
 def test_a_session_that_moves_to_the_next_day_takes_that_days_points(spark, tables, out_dir):
