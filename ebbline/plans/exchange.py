@@ -1,20 +1,36 @@
 """Jobs that bring CSV exports in, and hand feature tables out as CSV."""
 
+import logging
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.concurrency import run_together
+from ebbline.errors import DataCheckError
 from ebbline.functions.months import MonthRange, shift_month
-from ebbline.operators.layout import FeatureLayout, Menus
-from ebbline.operators.quality import stack
+from ebbline.operators import exports
+from ebbline.operators.deliveries import LINE_COLUMNS, OK
+from ebbline.operators.exports import EXPORTS, Export
 from ebbline.plans.inputs import AppData
 from ebbline.plans.matrices import build_matrix
 from ebbline.settings import FIRST_MONTH, LATEST_MONTH
-from ebbline.sources.csv_exports import MONTHLY_EXPORTS, export_path, scan_months, scan_sheet
+from ebbline.sources.csv_exports import scan_lines
 from ebbline.sources.files import exists, join_path
-from ebbline.sources.monthly import read_csv_months, read_months, stored_months, write_csv
+from ebbline.sources.monthly import (
+    read_csv_months,
+    read_months,
+    stored_months,
+    union_months,
+    write_csv,
+)
 from ebbline.sources.outputs import OutputFolder
+from ebbline.sources.tables import read_table, table_path
+from ebbline.sources.workspace import materialize
+
+_log = logging.getLogger(__name__)
 
 
 def import_csv_exports(
@@ -23,39 +39,68 @@ def import_csv_exports(
     *,
     start: date = FIRST_MONTH,
     latest_month: date = LATEST_MONTH,
-    catalog_file: str = "page_catalog.csv",
-    label_file: str = "monthly_class.csv",
-    multiline: bool = False,
+    only_these_months: bool = False,
+    rename: Sequence[str] = (),
+    strict: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Turn a folder of CSV exports into the data folder that all other jobs read.
+    """Turn a set of CSV exports into the data folder that all other jobs read.
+
+    ``data_dir`` holds the files, or their lines as the table ``export_lines``. A delivered month or
+    sheet replaces the stored one. Bad lines are quarantined, and the deliveries that are absent or
+    malformed between ``start`` and ``latest_month`` are reported; if ``strict``, they stop the run
+    before anything is stored. The result is every stored row, with its values as text.
+
+    ``only_these_months`` skips the files of other months, except for the points of the month before
+    ``start``, which can be posted in it. ``rename`` takes other headings, as ``theirs=ours``.
+    """
+    out, months = OutputFolder(spark, out_dir), MonthRange.through(start, latest_month)
+    files, judged = _judge_exports(spark, data_dir, months if only_these_months else None, rename)
+    judged = materialize(judged.hint("rebalance", "target", "file_month"), "judged-lines")
+    audit = out.write_table("reports/deliveries", exports.audit_deliveries(files, judged, months))
+    out.report("import_csv_exports", _failed_deliveries(audit, strict))
+
+    delivery = F.coalesce(F.col("file_month").cast("string"), F.lit("all")).alias("delivery")
+    delivered = files.select("target", delivery).distinct().collect()
+    rejects = judged.where(F.col("status") != OK).select(
+        "target", delivery, *LINE_COLUMNS, "status"
+    )
+    out.write_partitions("quarantine/export_lines", rejects, ["target", "delivery"], delivered)
 
-    Importing a month again replaces it. The points file of the month before ``start`` is taken as
-    well, since its points can be posted in ``start``. Exports that were not delivered are skipped;
-    the result shows the rows that are now stored for each table and file month.
+    def store(export: Export) -> DataFrame:
+        name, rows = f"{export.table}.parquet", exports.raw_rows(judged, export)
+        own = [month for target, month in delivered if target == export.table]
+        if export.is_monthly:
+            stored = out.write_months(name, rows, own, by="file_month")
+        else:
+            is_due = own or not exists(spark, out.path(name))
+            sheet = out.write_table(name, rows) if is_due else out.read(name, rows.schema)
+            stored = sheet.withColumnRenamed("row_no", "row_seq")
+        values = F.array(*(F.col(field).cast("string") for field in export.fields))
+        return stored.select(F.lit(export.table).alias("target"), "row_seq", values.alias("fields"))
+
+    return union_months(run_together(spark, *(partial(store, export) for export in EXPORTS)))
+
+
+def export_delivery_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = FIRST_MONTH,
+    latest_month: date = LATEST_MONTH,
+    rename: Sequence[str] = (),
+    strict: bool = False,
+) -> DataFrame:
+    """Tell which CSV exports are absent, empty or malformed, and where the first bad line is.
 
-    Set ``multiline`` if quoted fields may hold line breaks. Files can then no longer be split.
+    If ``strict``, an expected delivery that is absent or malformed is an error.
     """
-    out = OutputFolder(spark, out_dir)
-    stored = {}
-    for table in MONTHLY_EXPORTS:
-        first = shift_month(start, -1) if table == "missions" else start
-        delivered = [
-            month
-            for month in MonthRange.through(first, latest_month)
-            if exists(spark, export_path(data_dir, table, month))
-        ]
-        if delivered:
-            rows = scan_months(spark, data_dir, table, delivered, multiline)
-            stored[table] = out.write_partitions(f"{table}.parquet", rows, ["file_month"])
-    for table, file in {"page_catalog": catalog_file, "monthly_class": label_file}.items():
-        if exists(spark, path := join_path(data_dir, file)):
-            sheet = out.write_table(f"{table}.parquet", scan_sheet(spark, path, table, multiline))
-            stored[table] = sheet.withColumn("file_month", F.lit(None).cast("date"))
-    if not stored:
-        raise FileNotFoundError(f"{data_dir} holds no exports for these months")
-    files = stack({name: rows.select("file_month") for name, rows in stored.items()}, "table_name")
-    return files.groupBy("table_name", "file_month").agg(F.count("*").alias("stored_rows"))
+    files, judged = _judge_exports(spark, data_dir, None, rename)
+    audit = exports.audit_deliveries(files, judged, MonthRange.through(start, latest_month))
+    if strict:
+        audit = materialize(audit, "deliveries")
+        _failed_deliveries(audit, strict)
+    return audit
 
 
 def export_csv(spark: SparkSession, data_dir: str, *, table: str, out_dir: str) -> DataFrame:
@@ -79,17 +124,48 @@ def export_matrix_csv(
     snapshot_month: date = LATEST_MONTH,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Write the user-month matrix as CSV for tools outside Spark, by month and consolidated.
-
-    The consolidated table takes in every month found in the folder, also those of earlier runs
-    with other menus, and matches their columns by name.
-    """
+    """Write the user-month matrix as CSV for tools outside Spark, by month and consolidated."""
     data = AppData(spark, data_dir, snapshot_month=snapshot_month)
     folder = OutputFolder(spark, out_dir).path("csv", f"matrix_depth{depth}")
-    menus = Menus.of(data.pages)
-    layout = FeatureLayout.for_matrix(menus, depth)
-    wide = layout.widen(build_matrix(data, menus, depth))
+    matrix, layout = build_matrix(data, depth)
+    wide = layout.widen(matrix)
     write_csv(wide, join_path(folder, "monthly"), by_month=True)
     months = read_csv_months(spark, join_path(folder, "monthly"), dict(wide.dtypes))
     write_csv(months, join_path(folder, "consolidated"))
     return layout.pack(months.to(wide.schema.toNullable()))
+
+
+def _judge_exports(
+    spark: SparkSession, data_dir: str, months: MonthRange | None, rename: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The files of some months, or of all, and their judged lines."""
+    is_table = exists(spark, table_path(data_dir, "export_lines"))
+    naming, wanted = exports.DELIVERED_NAME if is_table else exports.PATH_NAME, F.lit(True)
+    if months:
+        month, is_points = exports.month_of_file(naming), exports.target_of_file(
+            naming
+        ) == "missions"
+        first = F.when(is_points, f"{shift_month(months.start, -1):%Y%m}")
+        in_range = (
+            month >= first.otherwise(f"{months.start:%Y%m}")
+        ) & (month < f"{months.end:%Y%m}")
+        wanted = F.coalesce(in_range, wanted)
+    if is_table:
+        lines = read_table(spark, data_dir, "export_lines").where(wanted)
+    else:
+        lines = scan_lines(spark, data_dir, wanted)
+    renamed = dict(pair.rsplit("=", 1) for pair in rename)
+    files = materialize(exports.describe_files(lines, naming, renamed), "files")
+    return files, exports.judge_lines(lines, files)
+
+
+def _failed_deliveries(audit: DataFrame, strict: bool) -> dict[str, list[str]]:
+    """The expected deliveries that are absent or malformed, of which the calendar has few."""
+    failed = {"absent": [], "malformed": []}
+    for row in sorted(audit.where(F.col("expected") & F.col("verdict").isin(*failed)).collect()):
+        failed[row.verdict].append(f"{row.target} {row.delivery}")
+    if any(failed.values()):
+        if strict:
+            raise DataCheckError(f"some exports cannot be relied on: {failed}")
+        _log.warning("some exports cannot be relied on: %s", failed)
+    return failed

@@ -17,6 +17,12 @@ MISSING_HEALTH_AGE = "NOT_ENOUGH_DATA"
 MISSING_CSV_FIELDS = ("", "NA", "N/A", "NULL", "null", "NaN")
 BAD_CLOCK_YEAR = "1970"
 
+# Whole exports pass through spreadsheets and pandas, which have more ways to write a missing value.
+MISSING_EXPORT_FIELDS = (
+    "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "<NA>", "#NA", "#N/A",
+    "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
 # The menu of home-screen widgets, whose views do not mean that the app was opened.
 WIDGET_MENU = "위젯"
 

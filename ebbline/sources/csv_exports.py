@@ -1,121 +1,37 @@
-"""Reading the CSV exports of the source systems as raw tables.
+"""Reading a set of CSV exports as numbered lines.
 
-An export is one file with a header, or a folder of such files whose names give their order. The
-jobs let later rows win over earlier ones, so each row gets a number that follows the file order.
-
-Large files are split among tasks at line ends. If quoted fields may hold line breaks, set
-``multiline``, at the price that each file is then read by a single task.
+A record never spans lines, so files of any size are split among tasks.
 """
 
-import csv
-from collections.abc import Iterable, Mapping
-from datetime import date
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbline.errors import SchemaError
-from ebbline.functions.parsing import WHOLE_NUMBER, null_sentinels
-from ebbline.settings import MISSING_CSV_FIELDS
-from ebbline.sources.files import data_files, first_line, join_path
-from ebbline.sources.monthly import union_months
-from ebbline.sources.schemas import SCHEMAS, conform_columns, is_saved_index
-from ebbline.sources.tables import literal_table
-
-# Where each monthly export lies below the export folder.
-MONTHLY_EXPORTS = {
-    "applog": "applog/applog_{month:%Y%m}.csv",
-    "applog_recut": "applog/applog_{month:%Y%m}_new_sesn_id.csv",
-    "member_days": "member/mbr_{month:%Y%m}.csv",
-    "missions": "mission/goal_misn_{month:%Y%m}.csv",
-}
-
-# Exports whose headers vary in wording but not in order. The others are read by name only.
-_FIXED_ORDER = ("applog", "applog_recut", "page_catalog", "monthly_class")
-
-_SHEET_ROW_NUMBER = "No"
-_ADDED_COLUMNS = ("row_seq", "row_no", "file_month")
-
-# Row numbers are byte offsets, and each month has this many to itself.
-_NUMBERS_PER_MONTH = 2**46
-
-
-def export_path(folder: str, table: str, month: date) -> str:
-    """Where one month's export of a table lies."""
-    return join_path(folder, MONTHLY_EXPORTS[table].format(month=month))
-
-
-def export_fields(table: str) -> dict[str, str]:
-    """The columns of a raw table that its export holds, with their types."""
-    return {name: dtype for name, dtype in SCHEMAS[table].items() if name not in _ADDED_COLUMNS}
-
+from ebbline.operators.skew import lookup
+from ebbline.sources.workspace import materialize
 
-def scan_months(
-    spark: SparkSession, folder: str, table: str, months: Iterable[date], multiline: bool = False
-) -> DataFrame:
-    """The exports of some months, such as a range or a lookback, as one raw table."""
-    files = {m: _scan(spark, export_path(folder, table, m), table, multiline) for m in months}
-    rows = union_months(file.withColumn("file_month", F.lit(m)) for m, file in files.items())
-    month_no = F.year("file_month") * 12 + F.month("file_month")
-    row_seq = month_no.cast("bigint") * _NUMBERS_PER_MONTH + _row_number("file_month")
-    return _typed(rows.withColumn("row_seq", row_seq), table)
+_SPLIT = ["file_name", "split"]
 
 
-def scan_sheet(spark: SparkSession, path: str, table: str, multiline: bool = False) -> DataFrame:
-    """The page catalog or the label file, which are not delivered by month, as a raw table."""
-    return _typed(_scan(spark, path, table, multiline).withColumn("row_no", _row_number()), table)
+def scan_lines(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
+    """The ``file_name``, ``line_no`` and ``line_text`` of the CSV files anywhere below a folder.
 
-
-def _scan(spark: SparkSession, path: str, table: str, multiline: bool) -> DataFrame:
-    """An export's fields as text, with the byte offset of each row's split and its order in it."""
-    parts = data_files(spark, path)
-    if not parts:
-        raise FileNotFoundError(f"the export {path} is missing")
-    header = next(csv.reader([first_line(spark, parts[0].path)]))
-    schema = ", ".join(f"field_{place} string" for place in range(len(header)))
-    fields = [f"field_{place} AS {name}" for name, place in _places(header, table, path).items()]
-    rows = spark.read.csv(path, schema, header=True, escape='"', multiLine=multiline).selectExpr(
-        *fields,
-        "_metadata.file_name AS part",
+    The name is the whole path. Files whose name is not ``wanted`` are not opened.
+    """
+    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]*")
+    placed = text.selectExpr(
+        "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS order_in_split",
+        "value AS line_text",
+    )
+    lines = materialize(
+        placed.where(wanted).withColumn("id", F.monotonically_increasing_id()), "lines"
+    )
+    splits = lines.groupBy(*_SPLIT).agg(F.max("id").alias("last_id"), F.count("*").alias("lines"))
+    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = materialize(
+        splits.select(*_SPLIT, (last_line - F.col("last_id")).alias("shift")), "splits"
+    )
+    numbered = lookup(lines, shifts, _SPLIT, "inner", spread_by="id")
+    return numbered.select(
+        "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line_text"
     )
-    if len(parts) == 1:
-        return rows
-    starts = zip((part.name for part in parts), accumulate((p.size for p in parts), initial=0))
-    offsets = literal_table(spark, list(starts), "part string, part_start bigint")
-    placed = rows.join(offsets, "part").withColumn("split", F.col("part_start") + F.col("split"))
-    return placed.drop("part_start")
-
-
-def _places(header: list[str], table: str, path: str) -> Mapping[str, int]:
-    """Where each of the table's fields stands in a header."""
-    wanted = export_fields(table)
-    named = {name: header.index(name) for name in wanted if name in header}
-    absent = [name for name in wanted if name not in named]
-    free = [
-        place
-        for place, name in enumerate(header)
-        if name not in (*named, _SHEET_ROW_NUMBER) and not is_saved_index(name)
-    ]
-    if absent and (table not in _FIXED_ORDER or len(free) < len(absent)):
-        raise SchemaError(f"the header of {path} lacks {', '.join(absent)}")
-    return named | dict(zip(absent, free))
-
-
-def _row_number(*file_key: str) -> Column:
-    """A number that rises in file order. A split has fewer rows than bytes, so none repeats."""
-    in_split = Window.partitionBy(*file_key, "split").orderBy("order_in_split")
-    return F.col("split") + F.row_number().over(in_split)
-
-
-def _typed(rows: DataFrame, table: str) -> DataFrame:
-    """Missing values and malformed numbers become null. Other text is left to the cleaning jobs."""
-    typed = {
-        name: null_sentinels(F.col(name), *MISSING_CSV_FIELDS)
-        if dtype == "string"
-        else WHOLE_NUMBER.parse(name).try_cast(dtype)
-        for name, dtype in export_fields(table).items()
-    }
-    return conform_columns(rows.withColumns(typed), table)

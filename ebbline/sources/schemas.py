@@ -54,6 +54,13 @@ MISSION_FIELDS = {
     "conn_equip": "string",
 }
 
+_LINE_FIELDS = {
+    "line_id": "bigint",
+    "file_name": "string",
+    "line_no": "bigint",
+    "line_text": "string",
+}
+
 SCHEMAS: dict[str, dict[str, str]] = {
     "applog": _DELIVERY | APPLOG_FIELDS,
     "applog_recut": _DELIVERY | RECUT_FIELDS,
@@ -72,12 +79,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "label_month": "string",
         "churn_class": "int",
     },
-    "landing_lines": {
-        "line_id": "bigint",
-        "file_name": "string",
-        "line_no": "bigint",
-        "line_text": "string",
-    },
+    "landing_lines": _LINE_FIELDS,
+    "export_lines": _LINE_FIELDS,
 }
 
 

@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 from random import Random
 
 from ebbline.functions.months import MonthRange, shift_month
+from ebbline.operators.exports import EXPORTS
 from tests.support.rows import delivered, label, member, mission, page, recut_view, view
 
 HOT_USER = 7_000_000_000
@@ -105,6 +106,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             if user == HOT_USER or random.random() < 0.8
         ],
         "landing_lines": _landing_lines(random),
+        "export_lines": _export_lines(random),
     }
     for day in _ABSURD_DAYS:
         digits, delivery = day.replace("-", ""), (HOT_USER, "2021-03-01")
@@ -199,3 +201,31 @@ def _landing_lines(random: Random) -> list[dict]:
         *delivered("applog_202003_001.csv.bak", "h", log_line),
         *delivered("applog_202003.csv", "h", log_line),
     ]
+
+
+def _export_lines(random: Random) -> list[dict]:
+    good_rows = {
+        "applog_202001": view(7, "2020-01-05"),
+        "applog_201912_new_sesn_id": recut_view(7, "2019-12-05"),
+        "mbr_202002": member(7),
+        "goal_misn_202103": mission(7, "2021-03-01"),
+        "page_code_info": page("a", "home", "home", "Home"),
+        "partyid_monthly_class": label(7, "2020-01", 1),
+    }
+    dirt = [
+        *_FIELD_DIRT, '"a, ""b"""', '"7"', '""', 'a"b', '"open', "<NA>", str(2**31), str(2**63 - 1)
+    ]
+    lines = delivered("applog_202013_1.csv", "party_id", "7") + delivered("mbr_202003_1.csv", "dt")
+    for export, (stem, row) in zip(EXPORTS, good_rows.items()):
+        header = [export.headings.get(name, name) for name in export.fields]
+        fields = [str(row.get(name, "")) for name in export.fields]
+        spoilt = [
+            ",".join([*fields[:place], flaw, *fields[place + 1 :]])
+            for place in range(len(fields))
+            for flaw in random.sample(dirt, 15)
+        ]
+        turned = [",".join(["memo", *reversed(values)]) for values in (header, fields)]
+        lines += delivered(f"{stem}_1.csv", "\ufeff" + ",".join(header), *spoilt, "", fields[0])
+        lines += delivered(f"{stem}_2.csv", *turned)
+        lines += delivered(f"{stem}_3.csv", *turned, first_line_no=2)
+    return lines

@@ -4,15 +4,15 @@ from pathlib import Path
 
 import pytest
 
-from ebbline.errors import SchemaError
-from ebbline.functions.months import MonthRange
+from ebbline.errors import DataCheckError
 from ebbline.plans import exchange, matrices
-from ebbline.sources import csv_exports, monthly
+from ebbline.sources import monthly
 from ebbline.sources.outputs import OutputFolder
-from ebbline.sources.schemas import MEMBER_FIELDS, MISSION_FIELDS
-from tests.support.rows import member, month, rows_of
+from ebbline.sources.schemas import APPLOG_FIELDS, MEMBER_FIELDS, MISSION_FIELDS
+from tests.support.rows import document, member, month, rows_of
 
-LOG_HEADER = "id,time,page,dwell,session,login,new,carrier,bounce,day"
+LOG_HEADER = ",".join(APPLOG_FIELDS)
+POINTS_HEADER = ",".join(MISSION_FIELDS)
 
 
 def log_line(user: object, time: str = "20200105", carrier: str = "C1") -> str:
@@ -31,36 +31,53 @@ def export(tmp_path):
 
 
 def test_row_numbers_follow_file_order_across_splits_parts_and_months(spark, export):
-    export("applog/applog_202001.csv", LOG_HEADER, *map(log_line, range(300)))
+    export("applog/applog_202001.csv", LOG_HEADER, *map(log_line, range(300)), "cut off")
     export("applog/applog_202002.csv/part-0.csv", LOG_HEADER, *map(log_line, range(300, 400)))
     folder = export("applog/applog_202002.csv/part-1.csv", LOG_HEADER, log_line(400))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
-    lookback = MonthRange.lookback(month("2020-02"), 4)
-    rows = csv_exports.scan_months(session, folder, "applog", lookback)
-    numbered = dict(rows_of(rows, "row_seq", "party_id"))
-    assert list(numbered.values()) == list(range(401))
-
-
-def test_missing_marks_and_malformed_numbers_become_null(spark, export):
-    lines = [log_line("12.0", carrier="NA"), log_line("twelve", carrier="na")]
-    folder = export("applog/applog_202001.csv", LOG_HEADER, *lines)
-    rows = csv_exports.scan_months(spark, folder, "applog", [month("2020-01")])
-    assert rows_of(rows, "party_id", "tlcom_co_cd") == [(None, "na"), (12, None)]
-
-
-def test_a_quoted_line_break_stays_in_its_field(spark, export):
-    folder = export("applog/applog_202001.csv", LOG_HEADER, log_line(1, carrier='"C\n1"'))
-    rows = csv_exports.scan_months(spark, folder, "applog", [month("2020-01")], multiline=True)
-    assert rows_of(rows, "tlcom_co_cd") == [("C\n1",)]
+    numbered = dict(rows_of(exchange.import_csv_exports(session, folder), "row_seq", "fields"))
+    assert [int(fields[0]) for fields in numbered.values()] == list(range(401))
+    malformed = exchange.export_delivery_audit(session, folder).where("verdict = 'malformed'")
+    assert rows_of(malformed, "delivery", "ok_lines", "first_bad_line") == [("2020-01", 300, 302)]
+
+
+def test_lines_are_stored_faithfully_or_quarantined(spark, export, out_dir):
+    turned_header = ",".join(reversed(MISSION_FIELDS))
+    bad_points = ["9,20200102,20200101,1,000,w", "9,20200102", "nine,,,,", '9,,,,"open', "1e3,,,,"]
+    export(
+        "goal_misn_202001_1.csv", POINTS_HEADER, '9007199254740993.0,NA,na,,"a, ""b"""', *bad_points
+    )
+    export("goal_misn_202001_2.csv", turned_header, "", "w,50,20200101,20200102,9")
+    export("goal_misn_202001_3.csv", "party_id,points_value", "1,5")
+    export("goal_misn_202001_4.csv.tmp", POINTS_HEADER, "9,,,,")
+    labels = ["2020-01,7,0", "2020-01,7,1", "2020-13,8,1", "2020-01,8,2", "2020-01,,1"]
+    export("partyid_monthly_class_1.csv", "month,PartyId,class", *labels)
+    folder = export("partyid_monthly_class_2.csv", "when,who,what", "2020-02,7,1")
+
+    stored = exchange.import_csv_exports(
+        spark, folder, latest_month=month("2020-02"), out_dir=out_dir
+    )
+    assert [row[-1] for row in rows_of(stored)] == [
+        ["9007199254740993", None, "na", None, 'a, "b"'],
+        ["9", "20200102", "20200101", "50", "w"],
+        ["7", "2020-01", "1"],
+    ]
+    quarantine = spark.read.parquet(f"{out_dir}/quarantine/export_lines")
+    assert [row[-1] for row in rows_of(quarantine, "file_name", "line_no", "status")] == [
+        *("bad_shape", "bad_shape", "bad_value", "misquoted", "bad_value", "bad_header"),
+        *("unknown_file", "bad_value", "bad_value", "incomplete", "bad_header"),
+    ]
+    report = document(out_dir, "reports/import_csv_exports")
+    assert report["malformed"] == ["missions 2020-01", "monthly_class all"]
+    assert "missions 2020-02" in report["absent"] and "applog_recut 2020-02" not in report["absent"]
 
 
-def test_missing_files_and_columns_are_named(spark, export):
-    folder = export("mission/goal_misn_202001.csv", "party_id,points_value", "1,5")
-    with pytest.raises(SchemaError, match="lacks p_event_apl_dte"):
-        csv_exports.scan_months(spark, folder, "missions", [month("2020-01")])
-    with pytest.raises(FileNotFoundError, match="goal_misn_202002.csv"):
-        csv_exports.scan_months(spark, folder, "missions", [month("2020-02")])
+def test_a_strict_import_names_a_missing_month_and_stores_no_table(spark, export, out_dir):
+    folder = export("mission/goal_misn_202001.csv", POINTS_HEADER, "7,20200102,20200101,5,w")
+    with pytest.raises(DataCheckError, match="missions 2020-02"):
+        exchange.import_csv_exports(spark, folder, strict=True, out_dir=out_dir)
+    assert not Path(out_dir, "missions.parquet").exists()
 
 
 def test_imported_exports_feed_the_jobs(spark, export, out_dir):
@@ -69,28 +86,28 @@ def test_imported_exports_feed_the_jobs(spark, export, out_dir):
     member_lines = [",".join(str(row.get(name, "")) for name in header) for row in rows]
     export("member/mbr_202002.csv", "\ufeff" + ",".join(header), *member_lines)
     export("applog/applog_202001.csv", LOG_HEADER, log_line(7))
-    export("applog/applog_202002.csv", LOG_HEADER, log_line(7, "20200205"))
-    export("mission/goal_misn_202001.csv", ",".join(MISSION_FIELDS), "7,20200201,20200131,5,#")
-    export("monthly_class.csv", ",user,month,class,expiry", "0,7,2020-02,1,2020-05-17")
-    folder = export("page_catalog.csv", "No,top,sub,name,page_cd", '1,"x, y",,,a')
-
-    stored = exchange.import_csv_exports(spark, folder, start=month("2020-02"), out_dir=out_dir)
-    assert rows_of(stored) == [
-        ("applog", month("2020-02"), 1),
-        ("member_days", month("2020-02"), 2),
-        ("missions", month("2020-01"), 1),
-        ("monthly_class", None, 1),
-        ("page_catalog", None, 1),
-    ]
+    export(
+        "applog/applog_202002.csv", LOG_HEADER.replace("party_id", "id"), log_line(7, "20200205")
+    )
+    export("mission/goal_misn_202001.csv", POINTS_HEADER, "7,20200201,20200131,5,#")
+    export("partyid_monthly_class.csv", ",PartyId,month,class,expiry", "0,7,2020-02,1,2020-05-17")
+    folder = export("page_code_info.csv", "No,menu_nm_1,menu_nm_2,page_nm,page_cd", '1,"x, y",,,a')
+
+    options = {"start": month("2020-02"), "only_these_months": True, "rename": ["id=party_id"]}
+    stored = exchange.import_csv_exports(spark, folder, out_dir=out_dir, **options)
+    tables = ["applog", "member_days", "member_days", "missions", "monthly_class", "page_catalog"]
+    assert [target for (target,) in rows_of(stored, "target")] == tables
     matrix = matrices.user_month_matrix_depth1(spark, out_dir, snapshot_month=month("2020-02"))
     assert rows_of(matrix) == [(7, month("2020-02"), 1, 1.0, [1], [100.0], None)]
 
 
 def test_csv_months_with_different_columns_come_back_by_name(spark, frame, out_dir):
+    stale = frame("month date, a int", (month("2019-12"), 1))
     january = frame("month date, text string, a int", (month("2020-01"), ' say "hi", ', 1))
-    february = frame("b double, a int, month date", (0.1, None, month("2020-02")))
-    for rows in (january, february, february):
+    for rows in (stale, january):
         monthly.write_csv(rows, out_dir, by_month=True)
+    february = frame("b double, a int", (0.1, None))
+    monthly.write_csv(february, monthly.month_path(out_dir, month("2020-02")))
     assert len(list(Path(out_dir).rglob("*.csv"))) == 2
     both = monthly.read_csv_months(spark, out_dir, {"a": "int", "b": "double"})
     assert rows_of(both, "month", "text", "a", "b") == [
