@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.parsing import COMPACT_DATE
@@ -21,9 +21,13 @@ def snapshot_rules() -> Rules:
     }
 
 
-def _usable_rows(raw: DataFrame) -> DataFrame:
-    """The usable rows, typed. Either insurance plan makes a member paid, whatever their fee."""
+def paid_flag() -> Column:
+    """``Y`` or ``N``. Either insurance plan makes a member paid, whatever their fee."""
     insured = (F.col("fcip_yn") == "Y") | (F.col("ip_insr_cd") == "Y")
+    return F.when(insured, "Y").otherwise("N")
+
+
+def _usable_rows(raw: DataFrame) -> DataFrame:
     return passing(raw, snapshot_rules()).select(
         F.col("party_id").alias("user_id"),
         "file_month",
@@ -31,7 +35,7 @@ def _usable_rows(raw: DataFrame) -> DataFrame:
         COMPACT_DATE.convert("mbr_scrb_dt").alias("signup_date"),
         COMPACT_DATE.convert("lst_vst_dt").alias("last_login_date"),
         F.col("fee_yn").alias("fee_unpaid"),
-        F.when(insured, "Y").otherwise("N").alias("paid"),
+        paid_flag().alias("paid"),
     )
 
 

@@ -7,6 +7,9 @@ from ebbline.functions.months import MonthRange, month_of, months_apart
 from ebbline.functions.rewards import reward_days, reward_expiry
 from ebbline.operators.ordering import keep_last
 from ebbline.operators.views import USER_MONTH
+from ebbline.sources.workspace import materialize
+
+_ACTIVE_DAYS = (1, 7, 30)
 
 
 def _scheme() -> Column:
@@ -150,3 +153,43 @@ def time_to_first_churn(labels: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("reward_days").orderBy(month_no)
     surviving = 1 - F.col("churned_users") / F.col("at_risk")
     return life_table.withColumn("survival", F.product(surviving).over(so_far))
+
+
+def rolling_active_users(views: DataFrame) -> DataFrame:
+    """For every day, the exact active users of the last 1, 7 and 30 days, and who came and went.
+
+    An active day counts in a window until the user's next, or until it falls out. So it is one step
+    up and one step down, and running sums over the calendar replace all distinct counts.
+    """
+    day, in_order = F.col("dt"), Window.partitionBy("user_id").orderBy("dt")
+    since = F.datediff(day, F.lag(day).over(in_order)).alias("since")
+    until = F.datediff(F.lead(day).over(in_order), day).alias("until")
+    user_days = views.select("user_id", "dt").distinct().select(day, since, until)
+
+    def step(figure: str, days_later: Column, amount: Column) -> Column:
+        when = F.date_add(day, days_later).alias("day")
+        return F.struct(F.lit(figure).alias("figure"), when, amount.cast("int").alias("amount"))
+
+    today, longest = F.lit(0), max(_ACTIVE_DAYS)
+    levels = {f"active_{days}d": days for days in _ACTIVE_DAYS}
+    flows = {
+        "new_users": (today, F.col("since").isNull()),
+        "returned_users": (today, F.col("since") > longest),
+        "lost_users": (F.lit(longest), F.coalesce(F.col("until") > longest, F.lit(True))),
+    }
+    steps = F.array(
+        *(step(name, today, F.lit(1)) for name in levels),
+        *(step(name, F.least("until", F.lit(days)), F.lit(-1)) for name, days in levels.items()),
+        *(step(name, *flow) for name, flow in flows.items()),
+    )
+    sums = [
+        F.sum(F.when(F.col("figure") == name, F.col("amount"))).alias(name)
+        for name in (*levels, *flows)
+    ]
+    changes = user_days.select(F.inline(steps)).groupBy(F.col("day").alias("dt")).agg(*sums)
+    changes = materialize(changes, "daily-changes")
+    calendar = changes.select(F.explode(F.sequence(F.min(day), F.max(day) - longest)).alias("dt"))
+    so_far = Window.partitionBy(F.lit(0)).orderBy(day)
+    days = calendar.join(changes, "dt", "left").fillna(0)
+    counted = days.withColumns({name: F.sum(name).over(so_far) for name in levels})
+    return counted.withColumn("stickiness", F.try_divide("active_1d", "active_30d"))

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.months import MonthRange, shift_month
+from ebbline.operators import member_history
 from ebbline.operators.labels import active_months, churn_labels
-from ebbline.operators.members import member_records, merge_member_records
+from ebbline.operators.member_history import SNAPSHOT_KEY
+from ebbline.operators.members import member_records, merge_member_records, unpaid_members
+from ebbline.operators.ordering import keep_last
 from ebbline.operators.validation import in_months_of
 from ebbline.operators.views import ORIGINAL, USER_MONTH, clean_views
 from ebbline.plans.inputs import AppData
@@ -23,6 +26,7 @@ from ebbline.sources.workspace import materialize
 
 _VIEW_TABLE = ORIGINAL.clean_table
 _LABEL_TABLE = "labels"
+_LABELLED_MONTHS = "progress/labelled_months"
 
 
 def merge_views(out: OutputFolder, delivery: DataFrame) -> DataFrame:
@@ -42,26 +46,23 @@ def merge_views(out: OutputFolder, delivery: DataFrame) -> DataFrame:
     return new
 
 
-def late_view_month_rewrite(
+def merge_view_files(
     spark: SparkSession,
     data_dir: str,
     *,
-    file_month: date = LATEST_MONTH,
+    first_file: date | None = None,
+    last_file: date | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Merge the log files from ``file_month`` on into the stored views, and show what changed.
-
-    A store that does not exist yet is first filled from the earlier files. The delivery is merged
-    a second time at the end, which confirms that none of its views is missing or would be doubled.
-    """
+    """Merge the log files of some months, or all, into the stored views, and show what changed."""
     out = OutputFolder(spark, out_dir)
     views = clean_views(AppData(spark, data_dir).raw(ORIGINAL.table))
-    if not stored_months(spark, out.path(_VIEW_TABLE)):
-        merge_views(out, views.where(F.col("file_month") < file_month))
-    delivery = views.where(F.col("file_month") >= file_month)
-    added = merge_views(out, delivery)
-    repeated = merge_views(out, delivery)
-    out.report("merged_views", {"added": added.count(), "added_by_repeat": repeated.count()})
+    if first_file:
+        views = views.where(F.col("file_month") >= first_file)
+    if last_file:
+        views = views.where(F.col("file_month") <= last_file)
+    added = merge_views(out, views)
+    out.report("merged_views", {"added": added.count()})
 
     after = out.read(_VIEW_TABLE, views.schema).groupBy("month")
     totals = after.agg(
@@ -114,6 +115,50 @@ def member_table_upsert(
     return upsert_members(out, rows.where(delivered == shift_month(file_month, -1)))
 
 
+def update_state_history(out: OutputFolder, member_rows: DataFrame) -> DataFrame:
+    """Merge raw member rows into the stored history of states, and return that history.
+
+    A late row can split or join runs, so the daily snapshots are kept too. Only the months that the
+    rows touch are read from them; the rest of a member's history comes from their monthly runs.
+    """
+    incoming = materialize(member_history.state_snapshots(member_rows), "snapshots")
+    snapshots = out.keyed_table("state_snapshots", incoming.schema, SNAPSHOT_KEY)
+    known = snapshots.read(among=incoming.select(*USER_MONTH))
+    days = materialize(keep_last(known.unionByName(incoming), SNAPSHOT_KEY, ["row_seq"]), "days")
+    snapshots.upsert(days.subtract(known))
+
+    runs = member_history.monthly_runs(days)
+    months = out.keyed_table("state_months", runs.schema, USER_MONTH)
+    months.upsert(runs.subtract(months.read(among=incoming.select(*USER_MONTH))))
+
+    users = incoming.select("user_id")
+    fresh = materialize(member_history.state_history(months.read(among=users)), "history")
+    history = out.keyed_table("member_state_history", fresh.schema, ["user_id", "version"])
+    stored = history.read(among=users)
+    gone = stored.select(*history.keys).subtract(fresh.select(*history.keys))
+    changes = fresh.subtract(stored).unionByName(gone, allowMissingColumns=True)
+    history.upsert(changes, remove_where=F.col("valid_from").isNull())
+    return history.read()
+
+
+def member_state_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    file_month: date = LATEST_MONTH,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Keep a history of each member's tier, push consent and paid status, with validity ranges.
+
+    A new history is first filled from the files before ``file_month``. Then the later are merged.
+    """
+    rows, out = AppData(spark, data_dir).raw("member_days"), OutputFolder(spark, out_dir)
+    if out.load("progress/member_state_history") is None:
+        update_state_history(out, rows.where(F.col("file_month") < file_month))
+        out.save("progress/member_state_history", {"filled_before": file_month})
+    return update_state_history(out, rows.where(F.col("file_month") >= file_month))
+
+
 def update_labels(
     out: OutputFolder, new_views: DataFrame, members: DataFrame, months: MonthRange, run: int
 ) -> DataFrame:
@@ -122,16 +167,33 @@ def update_labels(
     Labels are derived from a stored table of active user-months, so old logs are never read. A late
     view can add a label or turn a churn into a return. Each label remembers the ``run`` that first
     wrote it and what it said then. Users who are no longer unpaid ``members`` lose their labels.
+
+    Only new months, months with or before a new view, and members who changed are labelled again.
     """
     key = list(USER_MONTH)
-    seen = active_months(new_views)
+    seen = materialize(active_months(new_views), "active-months")
     activity = out.keyed_table("active_months", seen.schema, key)
-    activity.upsert(seen.join(activity.read(), key, "left_anti"))
-
-    fresh = churn_labels(activity.read(), members, months).drop("signup_date")
+    activity.upsert(seen.join(activity.read(among=seen), key, "left_anti"))
+
+    unpaid = unpaid_members(members)
+    roster = out.keyed_table("labelled_members", unpaid.schema, ["user_id"])
+    known = roster.read().withColumnRenamed("signup_date", "known_signup")
+    moved = unpaid.join(known, "user_id", "full").where("NOT signup_date <=> known_signup")
+    moved = materialize(moved, "changed-members")
+    labelled = out.load(_LABELLED_MONTHS) or []
+    new_months = [month.isoformat() for month in months if month.isoformat() not in labelled]
+    with_previous = F.explode(F.array("month", F.add_months("month", -1))).alias("month")
+    due = seen.select("user_id", with_previous).union(activity.read(months=new_months))
+    if not moved.isEmpty():
+        due = due.union(activity.read(among=moved.select("user_id"), months=labelled))
+    due = materialize(due.where(months.covers("month")).distinct(), "due-labels")
+
+    with_next = F.explode(F.array("month", F.add_months("month", 1))).alias("month")
+    evidence = activity.read(among=due.select("user_id", with_next))
+    fresh = churn_labels(evidence, members, months).drop("signup_date").join(due, key, "left_semi")
     history = {"first_run": F.lit(run), "first_churned": F.col("churned")}
     table = out.keyed_table(_LABEL_TABLE, fresh.withColumns(history).schema, key)
-    stored = table.read().where(months.covers("month"))
+    stored = table.read(among=due)
     old = F.struct("churned", "reward_expiry", *history).alias("old")
     changed = (
         fresh.join(stored.select(*key, old), key, "full")
@@ -139,6 +201,8 @@ def update_labels(
         .withColumns({name: F.coalesce(f"old.{name}", new) for name, new in history.items()})
     )
     table.upsert(changed, remove_where=F.col("churned").isNull())
+    roster.upsert(moved, remove_where=F.col("signup_date").isNull())
+    out.save(_LABELLED_MONTHS, [*labelled, *new_months])
     return table.read()
 
 

@@ -1,11 +1,16 @@
 """Jobs on the paths that members take through the app, and on accounts that share devices."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ebbline.operators import accounts, navigation
+from ebbline.functions.vectors import position_in, text_array
+from ebbline.operators import accounts, navigation, paths
 from ebbline.operators.catalog import in_top_menus
 from ebbline.operators.labels import keep_labelled
+from ebbline.operators.layout import Menus
+from ebbline.operators.views import SESSION, VIEW_ORDER
 from ebbline.plans.inputs import AppData
+from ebbline.sources.workspace import materialize
 
 
 def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +23,22 @@ def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.category_transitions(steps, data.labels)
 
 
+def frequent_menu_paths(
+    spark: SparkSession, data_dir: str, *, min_percent: float = 1, min_sessions: int = 20
+) -> DataFrame:
+    """Find the routes through the top menus that are common among retained or churned members.
+
+    A route counts if both thresholds hold within one class. Other menus may lie between its steps.
+    """
+    data = AppData(spark, data_dir)
+    top_menus = Menus.of(data.pages).top
+    views = keep_labelled(in_top_menus(data.views, data.pages), data.labels, spread_by="row_seq")
+    numbered = views.withColumn("menu", position_in(top_menus, F.col("cat1")))
+    steps = materialize(numbered.select(*SESSION, *VIEW_ORDER, "menu", "churned"), "views")
+    names = F.transform("path", lambda position: text_array(top_menus)[position - 1])
+    return paths.frequent_paths(steps, min_percent, min_sessions).withColumn("path", names)
+
+
 def page_importance(
     spark: SparkSession, data_dir: str, *, damping: float = navigation.DAMPING
 ) -> DataFrame:

@@ -69,3 +69,8 @@ def time_to_first_churn(
     """Estimate how many months members stay before their first silent one, per reward scheme."""
     data = AppData(spark, data_dir, snapshot_month=latest_month)
     return retention.time_to_first_churn(data.fresh_labels)
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track daily, weekly and 30-day active users, so that churn shows before a month closes."""
+    return retention.rolling_active_users(AppData(spark, data_dir).views)

@@ -6,13 +6,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.models import drift
 from ebbline.models.evaluation import assign_folds, growing_folds
 from ebbline.models.scaling import fit_scalers, scaled_long
 from ebbline.operators import sequences
+from ebbline.operators.layout import FeatureLayout
 from ebbline.operators.missions import monthly_points
+from ebbline.operators.sessions import category_entries, drop_uncategorised_sessions, feature_entry
 from ebbline.operators.views import SESSION, USER_MONTH
 from ebbline.plans.inputs import AppData
-from ebbline.plans.session_tables import narrow_dataset
+from ebbline.plans.session_tables import (
+    app_menus,
+    narrow_dataset,
+    profile_sessions,
+    with_day_features,
+)
 from ebbline.settings import FOLDS, LAST_TRAINING_MONTH, LOOKBACK_MONTHS, SEQUENCE_SESSIONS
 from ebbline.sources.outputs import OutputFolder
 
@@ -62,6 +70,27 @@ def scaled_session_features(
     return out.write_table("scaled_session_features", scaled_long(sessions, SESSION, scalers))
 
 
+def session_feature_drift(
+    spark: SparkSession, data_dir: str, *, last_training_month: date = LAST_TRAINING_MONTH
+) -> DataFrame:
+    """Measure how far each session feature has moved since training, to tell when to retrain.
+
+    ``psi`` is the population stability index; above 0.25 is commonly read as a marked shift.
+    """
+    data = AppData(spark, data_dir)
+    menus = app_menus(data)
+    sessions = with_day_features(data, drop_uncategorised_sessions(profile_sessions(data, menus)))
+    plain = [feature_entry(name, F.lit(""), F.col(name)) for name in _SCALED_FEATURES]
+    entries = F.concat(F.array(*plain), category_entries(menus)).alias("entries")
+    vectors = [
+        block for block in FeatureLayout.for_sessions(menus).blocks if block.metric != "exit"
+    ]
+    features = [(name, "") for name in _SCALED_FEATURES]
+    features += [(block.column, category) for block in vectors for category in block.categories]
+    counts = drift.value_counts(sessions.select("month", entries), features)
+    return drift.population_stability(counts, last_training_month)
+
+
 def chronological_folds(
     spark: SparkSession,
     data_dir: str,

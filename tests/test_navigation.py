@@ -1,7 +1,7 @@
 """Page scores and account groups, against brute-force versions."""
 
 from collections import Counter
-from itertools import groupby, zip_longest
+from itertools import combinations, groupby, zip_longest
 from random import Random
 
 import numpy as np
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ebbline.operators import navigation as navigation_ops
 from ebbline.operators.accounts import linked_accounts
+from ebbline.operators.paths import frequent_paths
 from ebbline.plans import navigation
 from ebbline.sources.tables import literal_table
 from tests.support.compare import sql_result
@@ -76,12 +77,38 @@ def test_expected_views_to_exit(strained, awkward_dir):
     assert rows_of(navigation.expected_views_to_exit(strained, awkward_dir)) == expected
 
 
-def test_a_graph_of_several_blocks_has_the_same_solution(frame):
-    steps = frame("origin string, target string", *STEPS)
-    assert rows_of(navigation_ops.page_importance(steps, block_pages=2)) == page_rank(STEPS)
-    classified = steps.withColumn("churned", F.lit(1))
-    solved = navigation_ops.expected_views_to_exit(classified, block_pages=1)
-    assert rows_of(solved) == views_to_exit(1, STEPS)
+def test_thousands_of_pages_with_a_nearly_closed_loop_are_solved_alike(frame):
+    chooser = Random(0)
+    sessions = [["ping", "pong"] * 2_000 + ["a"]]
+    sessions += [[f"stray {n}", chooser.choice("abc"), f"stray {n // 2}"] for n in range(2_100)]
+    moves = STEPS + [step for pages in sessions for step in zip_longest(pages, pages[1:])]
+    steps = frame("origin string, target string", *moves)
+    assert rows_of(navigation_ops.page_importance(steps)) == page_rank(moves)
+    solved = navigation_ops.expected_views_to_exit(steps.withColumn("churned", F.lit(1)))
+    assert rows_of(solved) == views_to_exit(1, moves)
+
+
+def test_frequent_paths_equal_those_of_listing_all_subsequences(strained):
+    chooser = Random(0)
+    sessions = [chooser.choices([1, 2, 3], [5, 5, 1], k=chooser.randint(1, 11)) for _ in range(60)]
+    counts = [Counter(), Counter()]
+    for number, menus in enumerate(sessions):
+        trail = [menu for menu, _ in groupby(menus)]
+        counts[number % 2].update({p for n in range(2, 12) for p in combinations(trail, n)})
+    frequent = sorted(path for path, most in (counts[0] | counts[1]).items() if most >= 6)
+    views = literal_table(
+        strained,
+        [
+            (1, 1, n, at, 0, menu, n % 2)
+            for n, menus in enumerate(sessions)
+            for at, menu in enumerate(menus)
+        ],
+        "user_id int, month int, session_id int, visit_ts int, row_seq int, menu int, churned int",
+    )
+    found = frequent_paths(views, min_percent=20, min_sessions=2, piece_steps=2)
+    assert rows_of(found, "path", "retained_sessions", "churned_sessions") == [
+        (list(path), counts[0][path], counts[1][path]) for path in frequent
+    ]
 
 
 def test_linked_accounts(spark, awkward_dir):
