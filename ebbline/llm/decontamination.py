@@ -177,9 +177,9 @@ def _verified(sides: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     def extent(starts: Column) -> Column:
         first, last = begin + F.array_min(starts), begin + F.array_max(starts)
         found = F.struct(
-            (first + shift).alias("start"), (
-                last + shift + width
-            ).alias("end"), first.alias("item_start")
+            (first + shift).alias("start"),
+            (last + shift + width).alias("end"),
+            first.alias("item_start"),
         )
         return F.when(F.size(starts) > 0, F.array(found))
 

@@ -59,9 +59,8 @@ class FuzzyLexicon:
         every_character = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
         self._alphabet = np.strings.isalnum(every_character).astype(np.uint16) * _OTHER_LETTER
         for code, letter in enumerate(self._letters):
-            self._alphabet[
-                [ord(form) for form in (letter, letter.upper()) if len(form) == 1]
-            ] = code
+            both_cases = [ord(form) for form in (letter, letter.upper()) if len(form) == 1]
+            self._alphabet[both_cases] = code
 
         self._states = [frozenset(), frozenset({(_ROOT, 0)})]
         self._numbers = {state: number for number, state in enumerate(self._states)}

@@ -101,21 +101,18 @@ def score_documents(
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text"), is_training)
     corpus = count_bigrams(texts, task_tokens)
     words = store(_count_words(corpus.shards), "words")
-    size = words.agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("tokens", "known"))
-    ).first()
-    sampler = _Sampler(model, size.tokens, size.known)
+    size = _sums(words, "tokens", "known")
+    sampler = _Sampler(model, size.tokens, size.known, corpus.shard_count)
     with temporary_folder(docs.sparkSession, "sweeps") as folder:
         answers = store(_predict(corpus, words, sampler, folder), "log-probabilities")
-    shard_count = corpus.shard_count
-    scores = deliver(
-        answers, corpus.blocks, "block", lambda row, inbox: sampler.score(
-            row, inbox, shard_count
-        ), _SCORES
-    )
+    scores = deliver(answers, corpus.blocks, "block", sampler.score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
+def _sums(rows: DataFrame, *columns: str) -> Row:
+    return rows.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in columns)).first()
+
+
 def _count_words(shards: DataFrame) -> DataFrame:
     """The word shards, with what no sweep changes: customers, and one table for every pair."""
 
@@ -151,6 +148,7 @@ class _Sampler:
     model: PitmanYor
     train_tokens: int
     known_words: int
+    shard_count: int
 
     def first_seating(self, row: pa.Table) -> pa.Table:
         pairs = unpack(row["pairs"][0].as_py(), PAIRS)
@@ -161,11 +159,8 @@ class _Sampler:
         """Seat one range of dishes in the parent, and draw their unscaled shares of it."""
         parent, fixed = self.model.parent, unpack(row["fixed"], _WORD)
         told = receive(tallies, _TALLY)[0]
-        tables, served = (
-            fixed[name] + add_up(
-                told["key"], told[name], len(fixed)
-            ) for name in ("tables", "served")
-        )
+        tables = fixed["tables"] + add_up(told["key"], told["tables"], len(fixed))
+        served = fixed["served"] + add_up(told["key"], told["served"], len(fixed))
         # There is one parent, so all shards draw the same gamma variable for it.
         appeal = parent.draw_parent_mass(all_tables, self._random(sweep)) / (self.known_words + 1)
         random = self._random(sweep, 1, row["shard"])
@@ -222,14 +217,13 @@ class _Sampler:
         answers = records(_LOG_PROBABILITY, log10[unpack(row["read_pairs"], POSITIONS)["key"]])
         return send(answers, np.repeat(row["readers"], row["read_counts"]), row["shard"])
 
-    def score(self, row: dict, inbox: pa.Table, shard_count: int) -> pa.Table:
+    def score(self, row: dict, inbox: pa.Table) -> pa.Table:
         """Add up the log probabilities of each document of one block."""
         block = Block(row)
         context, word, pair_of_token = block.pairs()
+        asked, _ = order_by_shard(context, word, self.shard_count)
         log10 = np.empty(len(word))
-        log10[
-            order_by_shard(context, word, shard_count)[0]
-        ] = receive(inbox, _LOG_PROBABILITY)[0]["log10"]
+        log10[asked] = receive(inbox, _LOG_PROBABILITY)[0]["log10"]
         all_mass = self.train_tokens + _BASELINE_SMOOTHING * (self.known_words + 1)
         baseline = np.log10((block.counts + _BASELINE_SMOOTHING) / all_mass)
         starts = offsets_of(row["lengths"])[:-1]
@@ -309,7 +303,7 @@ def _predict(corpus: Bigrams, words: DataFrame, sampler: _Sampler, folder: str)
         parents.append(
             store(_seat_parent(seating, words, sampler, sweep, all_tables), "parent", folder)
         )
-        totals.append(parents[-1].agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in _TOTALS)).first())
+        totals.append(_sums(parents[-1], *_TOTALS))
 
     names = [f"sample_{number}" for number in range(model.samples)]
     samples = [

@@ -49,21 +49,8 @@ def find_near_duplicates(
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     sketches = store(_shingled(texts, rule, rule.sketch_size), "sketches")
     classes = store(_classes(sketches), "classes")
-    followers = store(_followers(_postings(classes, rule)), "followers")
-    suspects = followers.select("doc_id").distinct()
-    suspect_texts = lookup(texts, suspects, ["doc_id"], "left_semi", spread_by="doc_id")
-    sets = store(_shingled(suspect_texts, rule, None).drop("set_key"), "sets")
-    compared = store(_compare_with_leaders(followers, sets, rule), "compared")
-    direct = compared.where("linked").select("doc_id", "leader")
-    sideways = _compare_followers(
-        _unsettled_crowds(compared, sets, rule), sets, rule, block_shingles
-    )
-    ends = ("doc_id", "leader")
-    links = direct.union(sideways).select(
-        F.greatest(*ends).alias("high"), F.least(*ends).alias("low")
-    )
-
-    roots = component_roots(store(links, "links"), "doc_id", "root")
+    links = store(_links(classes, texts, rule, block_shingles), "links")
+    roots = component_roots(links, "doc_id", "root")
     component = F.coalesce("root", "doc_id").alias("root")
     class_roots = classes.join(roots, "doc_id", "left").select("set_key", component)
     placed = salted_join(sketches, class_roots, ["set_key"], "left", spread_by="doc_id")
@@ -79,6 +66,22 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     return kept.to(docs.schema)
 
 
+def _links(
+    classes: DataFrame, texts: DataFrame, rule: Similarity, block_shingles: int
+) -> DataFrame:
+    """Enough links to connect all linked classes. Only those on some list need their full sets."""
+    followers = store(_followers(_postings(classes, rule)), "followers")
+    suspects = followers.select("doc_id").distinct()
+    suspect_texts = lookup(texts, suspects, ["doc_id"], "left_semi", spread_by="doc_id")
+    sets = store(_shingled(suspect_texts, rule, None).drop("set_key"), "sets")
+    compared = store(_compare_with_leaders(followers, sets, rule), "compared")
+    unsettled = _unsettled_crowds(compared, sets, rule)
+    ends = ("doc_id", "leader")
+    with_leaders = compared.where("linked").select(*ends)
+    links = with_leaders.union(_compare_followers(unsettled, sets, rule, block_shingles))
+    return links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+
+
 def _shingled(texts: DataFrame, rule: Similarity, keep: int | None) -> DataFrame:
     """Each document's set size, a 128-bit digest of its set, and its ``keep`` smallest values."""
 
@@ -240,9 +243,8 @@ def _compare_followers(
         & (F.col("probe_size") <= F.col("reach"))
     )
     tiles = probes.join(extents.where(~F.col("block.is_probe")), can_meet).select(
-        F.struct("probes", "block").alias("tile"), F.explode(
-            F.array("probes", "block")
-        ).alias("block")
+        F.struct("probes", "block").alias("tile"),
+        F.explode(F.array("probes", "block")).alias("block"),
     )
     filled = tiles.join(blocked, "block").join(sets.drop("n_shingles"), "doc_id")
     return filled.groupBy("tile").applyInArrow(

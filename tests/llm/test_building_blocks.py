@@ -13,7 +13,7 @@ from ebbline.llm.tables import store
 from ebbline.llm.words import Words, piece_ranges, window_hashes
 from tests.llm.texts import words_of
 
-FRAGMENTS = ["a", "b", " ", "\t", "\x0b", "\x00", "\x1c", " ", "é", "😀", "x" * 8, "x" * 63]
+FRAGMENTS = ["a", "b", " ", "\t", "\x0b", "\x00", "\x1c", "\u00a0", "é", "😀", "x" * 8, "x" * 63]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=6)
 LAYOUT = np.dtype([("key", np.uint64), ("value", np.float32)])
 

@@ -82,7 +82,9 @@ def test_cycles_orphans_nulls_and_repeated_messages(frame):
 
 def test_any_roles_and_texts_are_read_back_exactly(frame):
     chooser = random.Random(1)
-    fragments = [*TEMPLATE.control_strings, "\\", "<", "<|im_", "|>", "$1", "\n", "😀", "﻿", "a"]
+    fragments = [
+        *TEMPLATE.control_strings, "\\", "<", "<|im_", "|>", "$1", "\n", "😀", "\ufeff", "a"
+    ]
 
     def noise() -> str:
         return "".join(chooser.choices(fragments, k=chooser.randint(0, 6)))
@@ -94,9 +96,8 @@ def test_any_roles_and_texts_are_read_back_exactly(frame):
     rows = [(n, turn, *said) for n, turns in chats.items() for turn, said in enumerate(turns)]
     found = read_back(format_reply_trees(chain_turns(frame(TURNS, *reversed(rows)))))
     assert found == {
-        n: (
-            turns, [text for role, text in turns if role == "assistant"]
-        ) for n, turns in chats.items()
+        n: (turns, [text for role, text in turns if role == "assistant"])
+        for n, turns in chats.items()
     }
 
 

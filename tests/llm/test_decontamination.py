@@ -67,9 +67,8 @@ def test_the_filter_judges_null_and_repeated_ids_by_their_own_texts(corpus, fram
 
 
 def test_an_empty_benchmark_flags_nothing(corpus, frame):
-    assert flag_contaminated(
-        corpus([(1, prose(1, 40))]), frame(ITEMS)
-    ).collect() == [(1, False, 0, 0)]
+    report = flag_contaminated(corpus([(1, prose(1, 40))]), frame(ITEMS))
+    assert report.collect() == [(1, False, 0, 0)]
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

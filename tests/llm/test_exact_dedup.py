@@ -25,7 +25,7 @@ ROWS = [
     (None, "hot text"),
     (1, " hot text"),
     (2, "Hot text"),
-    (3, "hot text"),
+    (3, "hot\u00a0text"),
     (5, None),
     (4, ""),
     (6, LONG),
@@ -43,9 +43,8 @@ def test_the_smallest_id_stays_whether_or_not_a_text_counts_as_frequent(corpus,
     assert Counter(row.keep_id for row in report) == sizes
     assert {(row.keep_id, row.group_size) for row in report} == set(sizes.items())
     assert Counter(row.doc_id for row in report if row.kept) == Counter(sizes.keys())
-    assert {
-        row.text_sha256 for row in report if row.keep_id == 20
-    } == {sha256(b"hot text").hexdigest()}
+    digests = {row.text_sha256 for row in report if row.keep_id == 20}
+    assert digests == {sha256(b"hot text").hexdigest()}
 
 
 def test_the_filter_keeps_one_unchanged_row_of_each_text(corpus):

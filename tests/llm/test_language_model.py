@@ -1,6 +1,7 @@
 """The hierarchical Pitman-Yor language model."""
 
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -35,16 +36,14 @@ def test_gibbs_sweeps_visit_seatings_as_often_as_their_posterior_says():
         for second in seatings(3):
             opening = math.prod(1.5 + 0.6 * n for n in range(len(first) + len(second)))
             joining = math.prod(n - 0.6 for size in first + second for n in range(1, size))
-            posterior[
-                len(first), len(second)
-            ] += opening * joining * 0.5 ** len(first) * 0.2 ** len(second)
-    random, chains = np.random.default_rng(0), 40_000
+            ordering = 0.5 ** len(first) * 0.2 ** len(second)
+            posterior[len(first), len(second)] += opening * joining * ordering
+    chooser, chains = np.random.default_rng(0), 40_000
     tables = np.ones((chains, 2), int)
     for _ in range(10):
-        appeal = np.outer(restaurant.draw_parent_mass(tables.sum(axis=1), random), shares)
-        tables = restaurant.draw_tables(
-            np.tile(customers, chains), appeal.ravel(), random
-        ).reshape(-1, 2)
+        appeal = np.outer(restaurant.draw_parent_mass(tables.sum(axis=1), chooser), shares)
+        drawn = restaurant.draw_tables(np.tile(customers, chains), appeal.ravel(), chooser)
+        tables = drawn.reshape(-1, 2)
     visits = Counter(map(tuple, tables.tolist()))
     for counts, weight in posterior.items():
         assert visits[counts] / chains == pytest.approx(weight / posterior.total(), abs=0.01)
@@ -52,11 +51,10 @@ def test_gibbs_sweeps_visit_seatings_as_often_as_their_posterior_says():
 
 @pytest.mark.parametrize("appeal", [2.0, 40.0, 900.0])
 def test_crowded_dishes_are_seated_like_the_largest_tabulated_ones(appeal):
-    random, restaurant = np.random.default_rng(0), Restaurant(0.85, 1.0)
+    chooser, restaurant = np.random.default_rng(0), Restaurant(0.85, 1.0)
     exact, crowded = (
-        restaurant.draw_tables(
-            np.full(3000, size), np.full(3000, appeal), random
-        ) for size in (512, 513)
+        restaurant.draw_tables(np.full(3000, size), np.full(3000, appeal), chooser)
+        for size in (512, 513)
     )
     assert crowded.mean() == pytest.approx(exact.mean(), rel=0.05)
     assert crowded.std() == pytest.approx(exact.std(), rel=0.15)
@@ -76,6 +74,21 @@ def test_a_corpus_without_repeats_has_one_seating_and_so_known_scores(corpus):
         assert (row.held_out, row.train_tokens) == (row.doc_id != 0, 3)
 
 
+def test_the_probabilities_of_all_possible_texts_add_up_to_one(corpus):
+    training = [(n, " ".join(random.Random(n).choices("aaabbc", k=n % 9))) for n in range(60)]
+    words = "abc?"
+    probes = ["", *words, *(f"{first} {second}" for first in words for second in words)]
+    docs = corpus([*training, *enumerate(probes, start=100)])
+    model = PitmanYor(burn_in=0, samples=2)
+    found = score_documents(docs, F.col("doc_id") < 100, model, task_tokens=100).collect()
+    chance = {probes[row.doc_id - 100]: 10**row.score for row in found if row.held_out}
+    # Appending a word multiplies a text's probability by a factor that depends on its last word.
+    growth = np.array([[chance[f"{last} {new}"] / chance[last] for new in words] for last in words])
+    all_lengths = np.linalg.solve(np.eye(len(words)) - growth, np.ones(len(words)))
+    total = chance[""] + np.dot([chance[word] for word in words], all_lengths)
+    assert total == pytest.approx(1, abs=1e-5)
+
+
 def test_word_order_is_learned_alike_in_one_shard_and_in_many(corpus):
     cycle = "a b c d e f g".split()
     training = [(n, " ".join((cycle * 6)[n % 7 :])) for n in range(30)]

@@ -26,13 +26,13 @@ ROWS = [
 
 @pytest.fixture
 def data_dir(tmp_path, corpus, frame) -> str:
-    corpus(ROWS).write.parquet(str(tmp_path / "documents.parquet"))
-    frame(
-        "doc_id bigint, toxic int", (10, 1), (2, 0), (3, None)
-    ).write.parquet(str(tmp_path / "labels.parquet"))
-    frame("item_id bigint, text string", (1, LEAK)).write.parquet(
-        str(tmp_path / "benchmark.parquet")
-    )
+    tables = {
+        "documents": corpus(ROWS),
+        "labels": frame("doc_id bigint, toxic int", (10, 1), (2, 0), (3, None)),
+        "benchmark": frame("item_id bigint, text string", (1, LEAK)),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
     return str(tmp_path)
 
 

@@ -60,9 +60,8 @@ def test_junk_is_learned_from_a_bounded_sample_and_odd_rows_are_scored(corpus, f
 
 def test_without_labels_every_score_is_a_half(corpus, frame):
     docs = corpus([(1, "some text"), (2, None)])
-    assert [
-        row.score for row in score_quality(docs, fit_quality(docs, frame(LABELS))).collect()
-    ] == [0.5] * 2
+    scores = score_quality(docs, fit_quality(docs, frame(LABELS))).collect()
+    assert [row.score for row in scores] == [0.5, 0.5]
 
 
 def test_held_out_documents_of_the_sample_are_told_apart(spark, sample_dir):

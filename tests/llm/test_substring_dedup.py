@@ -56,9 +56,8 @@ def test_the_sketch_never_underestimates_and_rules_out_most_single_windows():
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "too short")]])
 def test_corpora_without_windows(corpus, rows):
-    assert [
-        row.n_removed for row in remove_repeated_passages(corpus(rows)).collect()
-    ] == [0] * len(rows)
+    cleaned = remove_repeated_passages(corpus(rows)).collect()
+    assert [row.n_removed for row in cleaned] == [0] * len(rows)
 
 
 def test_the_sample_matches_its_sql(spark, sample_dir):
