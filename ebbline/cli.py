@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args, get_origin
 
@@ -21,11 +21,11 @@ def month(text: str) -> date:
     return datetime.strptime(text, "%Y-%m").date()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser of the subcommands of some jobs, or else of all analytics jobs."""
     parser = argparse.ArgumentParser(prog="ebbline", description="Engagement and churn analytics.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted((jobs or find_jobs()).items()):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -65,9 +65,9 @@ def run_job(spark: SparkSession, job: Job, data_dir: str, out_dir: str, **option
     return OutputFolder(spark, out_dir).write_table(job.__name__, job(spark, data_dir, **options))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name, and clear its scratch tables away."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     rows_to_show, clean_dir = options.pop("show"), options.pop("clean_dir")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ebbline").setLevel(logging.INFO)

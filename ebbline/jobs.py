@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,11 @@ def find_jobs() -> dict[str, Job]:
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     ]
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' public functions that take ``(spark, data_dir)`` and return a DataFrame."""
     return {
         name: function
         for module in modules
@@ -26,6 +32,7 @@ def find_jobs() -> dict[str, Job]:
         if function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(function).return_annotation is DataFrame
     }
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.months import MonthRange
+from ebbline.functions.months import MonthRange, shift_month
 from ebbline.functions.parsing import COMPACT_DATE, DASHED_MONTH, null_sentinels
 from ebbline.functions.vectors import text_array
 from ebbline.operators.deliveries import OK
@@ -82,6 +82,14 @@ def month_of_file(naming: str) -> Column:
     return F.nullif(digits, F.lit(""))
 
 
+def is_needed_for(months: MonthRange, naming: str) -> Column:
+    """Whether ``file_name`` is of these months, of none, or holds the points of the one before."""
+    is_points, month = target_of_file(naming) == "missions", month_of_file(naming)
+    start, before = f"{months.start:%Y%m}", f"{shift_month(months.start, -1):%Y%m}"
+    first = F.when(is_points, before).otherwise(start)
+    return month.isNull() | ((month >= first) & (month < f"{months.end:%Y%m}"))
+
+
 def describe_files(lines: DataFrame, naming: str, renamed: Mapping[str, str]) -> DataFrame:
     """Each file's ``target``, ``file_month``, ``width`` and the ``places`` of its columns.
 
@@ -91,9 +99,8 @@ def describe_files(lines: DataFrame, naming: str, renamed: Mapping[str, str]) ->
     """
     header = F.max(F.when(F.col("line_no") == 1, F.col("line_text")))
     files = lines.groupBy("file_name").agg(
-        F.regexp_replace(
-            header, "\\A\ufeff", ""
-        ).alias("header"), F.max("line_no").alias("last_line")
+        F.regexp_replace(header, "\\A\ufeff", "").alias("header"),
+        F.max("line_no").alias("last_line"),
     )
     usual = F.map_from_arrays(text_array(renamed.keys()), text_array(renamed.values()))
     names = F.transform(_fields(F.col("header")), lambda name: F.coalesce(usual[name], name))
@@ -159,10 +166,9 @@ def judge_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def raw_rows(judged: DataFrame, export: Export) -> DataFrame:
     """The good lines of one export as rows of its table. Of repeated labels, the last stays."""
+    texts = F.col("values")
     values = [
-        (
-            F.col("values")[at] if dtype == "string" else _integer(F.col("values")[at], dtype)
-        ).alias(name)
+        (texts[at] if dtype == "string" else _integer(texts[at], dtype)).alias(name)
         for at, (name, dtype) in enumerate(export.fields.items())
     ]
     good = judged.where((F.col("target") == export.table) & (F.col("status") == OK))
@@ -180,9 +186,8 @@ def audit_deliveries(files: DataFrame, judged: DataFrame, months: MonthRange) ->
     lags a month behind the other exports.
     """
     names = [f"{month:%Y-%m}" for month in months]
-    monthly = {
-        export.table: names for export in EXPORTS if export.is_monthly
-    } | {"applog_recut": names[:-1]}
+    monthly = {export.table: names for export in EXPORTS if export.is_monthly}
+    monthly["applog_recut"] = names[:-1]
     due = [(e.table, delivery, True) for e in EXPORTS for delivery in monthly.get(e.table, ["all"])]
     expected = literal_table(files.sparkSession, due, "target string, delivery string, due boolean")
 

@@ -7,11 +7,11 @@ Only inner products are collected, so graphs of all sizes are treated alike.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ebbline.errors import ConvergenceError
-from ebbline.operators.skew import fits_broadcast, lookup, salted_join
+from ebbline.operators.skew import find_heavy_keys, fits_broadcast, lookup, split_join
 from ebbline.sources.workspace import materialize, temporary_folder
 
 # The inverse of the matrix has no negative entry, so this also bounds each value's relative error.
@@ -61,14 +61,16 @@ class _System:
         links = lookup(links, other, ["graph", "linked_page"], "inner", spread_by="node")
         self._edges = materialize(links.select("node", "linked_node", "weight"), "edges")
         self._vectors_are_small = fits_broadcast(nodes.select("node", F.lit(0.0).alias("entry")))
+        self._heavy = None
+        if not self._vectors_are_small:
+            self._heavy = find_heavy_keys(self._edges, ["linked_node"])
 
     def with_product(self, rows: DataFrame, vector: Column) -> DataFrame:
         """Add the ``product`` of the matrix and a vector over the rows' nodes."""
         entries = rows.select(F.col("node").alias("linked_node"), vector.alias("entry"))
         if self._vectors_are_small:
-            weighted = self._edges.join(F.broadcast(entries), "linked_node")
-        else:
-            weighted = salted_join(self._edges, entries, ["linked_node"], "inner", "node")
+            entries = F.broadcast(entries)
+        weighted = split_join(self._edges, entries, ["linked_node"], "inner", "node", self._heavy)
         flows = weighted.groupBy("node").agg(F.sum(F.col("weight") * F.col("entry")).alias("flow"))
         product = vector - F.zeroifnull("flow")
         return rows.join(flows, "node", "left").withColumn("product", product).drop("flow")
@@ -80,9 +82,12 @@ def _run_cycle(system: _System, rows: DataFrame, residual: float) -> DataFrame:
     hessenberg = np.zeros((_CYCLE_STEPS + 1, _CYCLE_STEPS))
     with temporary_folder(rows.sparkSession, "krylov") as folder:
         for size in range(1, _CYCLE_STEPS + 1):
-            rows = materialize(system.with_product(rows, basis[size - 1]), "basis", folder)
-            inner_products = [F.sum(basis[at] * product) for at in range(size)]
-            square, *overlaps = rows.agg(F.sum(product**2), *inner_products).first()
+            factors = ["product", *(f"basis[{at}]" for at in range(size))]
+            inner_products = [F.expr(f"sum({f} * product)").alias(f) for f in factors]
+            seen = Observation()
+            rows = system.with_product(rows, basis[size - 1]).observe(seen, *inner_products)
+            rows = materialize(rows, "basis", folder)
+            square, *overlaps = seen.get.values()
             new_square = max(square - np.dot(overlaps, overlaps), 0)
             hessenberg[: size + 1, size - 1] = *overlaps, np.sqrt(new_square)
             small, target = hessenberg[: size + 1, :size], residual * np.eye(size + 1)[0]
@@ -99,4 +104,4 @@ def _run_cycle(system: _System, rows: DataFrame, residual: float) -> DataFrame:
 
 
 def _combined(weights: list[float]) -> Column:
-    return sum(F.col("basis")[at] * weight for at, weight in enumerate(weights))
+    return F.expr(" + ".join(f"basis[{at}] * {weight!r}D" for at, weight in enumerate(weights)))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.vectors import dense_vector, text_array
+from ebbline.functions.vectors import array_total, dense_vector, text_array
 from ebbline.operators.cells import session_cells
 from ebbline.operators.layout import POSITIONS, Menus
 from ebbline.operators.skew import HeavyKeys, lookup
@@ -66,9 +66,7 @@ def session_profiles(
     return session_cells(views, key, POSITIONS, heavy).select(
         *key,
         F.array_max("cells.last.dt").alias("dt"),
-        F.aggregate(
-            "cells.views", F.lit(0).cast("bigint"), lambda total, n: total + n
-        ).alias("page_views"),
+        array_total(F.col("cells.views")).cast("bigint").alias("page_views"),
         F.array_max(f"cells.{top}").isNull().alias("lacks_cat1"),
         F.array_max(f"cells.{sub}").isNull().alias("lacks_cat2"),
         F.array_max(in_top_menu)[top].alias("exit_position"),

@@ -105,7 +105,18 @@ def salted_join(
     Only the dimension rows of heavy keys are copied. The salt is a hash of ``spread_by`` and not a
     random number, so a task that runs again after a failure sends each row to the same place.
     """
-    heavy = find_heavy_keys(rows, keys)
+    return split_join(rows, dimension, keys, how, spread_by, find_heavy_keys(rows, keys))
+
+
+def split_join(
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: str,
+    heavy: HeavyKeys | None,
+) -> DataFrame:
+    """The same, where the heavy keys are known already."""
     if heavy is None:
         return rows.join(dimension, list(keys), how)
     salts = F.when(heavy.test, heavy.slices).otherwise(1).cast("bigint")

@@ -44,9 +44,8 @@ def page_usage(views: DataFrame, heavy: HeavyKeys | None) -> DataFrame:
     """
 
     def end_of(month: Column) -> Column:
-        return F.array_max(
-            F.filter("cells", lambda cell: cell["month"] == month)
-        )["last"]["row_seq"]
+        in_month = F.filter("cells", lambda cell: cell["month"] == month)
+        return F.array_max(in_month)["last"]["row_seq"]
 
     month_ends = F.transform(F.array_distinct("cells.month"), end_of)
     ends = {"end": F.array_max("cells.last")["row_seq"], "month_ends": month_ends}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ebbline.concurrency import run_together
 from ebbline.errors import DataCheckError
-from ebbline.functions.months import MonthRange, shift_month
+from ebbline.functions.months import MonthRange
 from ebbline.operators import exports
 from ebbline.operators.deliveries import LINE_COLUMNS, OK
 from ebbline.operators.exports import EXPORTS, Export
@@ -140,16 +140,8 @@ def _judge_exports(
 ) -> tuple[DataFrame, DataFrame]:
     """The files of some months, or of all, and their judged lines."""
     is_table = exists(spark, table_path(data_dir, "export_lines"))
-    naming, wanted = exports.DELIVERED_NAME if is_table else exports.PATH_NAME, F.lit(True)
-    if months:
-        month, is_points = exports.month_of_file(naming), exports.target_of_file(
-            naming
-        ) == "missions"
-        first = F.when(is_points, f"{shift_month(months.start, -1):%Y%m}")
-        in_range = (
-            month >= first.otherwise(f"{months.start:%Y%m}")
-        ) & (month < f"{months.end:%Y%m}")
-        wanted = F.coalesce(in_range, wanted)
+    naming = exports.DELIVERED_NAME if is_table else exports.PATH_NAME
+    wanted = exports.is_needed_for(months, naming) if months else F.lit(True)
     if is_table:
         lines = read_table(spark, data_dir, "export_lines").where(wanted)
     else:

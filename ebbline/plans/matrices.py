@@ -78,9 +78,8 @@ def _store_matrix(data: AppData, out: OutputFolder, depth: int, min_page_users:
     out.write_months(name, wide, data.months)
     if data.months:
         folder = out.path(name)
-        for columns, months in months_by_columns(
-            spark, folder, stored_months(spark, folder)
-        ).items():
+        groups = months_by_columns(spark, folder, stored_months(spark, folder))
+        for columns, months in groups.items():
             if list(columns) != wide.drop("month").columns:
                 out.write_partitions(name, layout.adopt(read_some_months(spark, folder, months)))
     out.save(f"layouts/{name}", layout.describe())

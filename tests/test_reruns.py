@@ -78,9 +78,8 @@ def test_a_month_or_period_that_becomes_empty_is_emptied_and_others_gain_new_men
     )
     assert rows_of(rerun) == rows_of(fresh)
     assert rows_of(rerun, "user_id", "visited") == [(1, [1, 0]), (3, None)]
-    assert rows_of(
-        spark.read.parquet(f"{out_dir}/cohort_report"), "period"
-    ) == [(month("2019-12"),)]
+    stored_report = spark.read.parquet(f"{out_dir}/cohort_report")
+    assert rows_of(stored_report, "period") == [(month("2019-12"),)]
 
 
 def test_a_later_month_widens_and_recodes_the_store_even_after_a_stop(
@@ -137,9 +136,8 @@ def test_everything_is_rebuilt_from_the_log_without_a_label_file(spark, tmp_path
 
 def test_late_member_rows_split_and_join_stored_runs(spark, tmp_path, out_dir):
     def merge(name: str, *rows: dict) -> list[tuple]:
-        raw = AppData(
-            spark, write_tables(tmp_path / name, member_days=list(rows))
-        ).raw("member_days")
+        data_dir = write_tables(tmp_path / name, member_days=list(rows))
+        raw = AppData(spark, data_dir).raw("member_days")
         history = incremental.update_state_history(OutputFolder(spark, out_dir), raw)
         return rows_of(history, "user_id", "version", "valid_to", "snapshots", "paid")
 

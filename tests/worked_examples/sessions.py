@@ -81,9 +81,9 @@ EXAMPLES = {
     "uncategorised_sessions": Example(
         {
             "applog_recut": [
-                recut_view(user, JAN, code) for user, codes in enumerate(
-                    ["aw", "tw", "ww?"]
-                ) for code in codes
+                recut_view(user, JAN, code)
+                for user, codes in enumerate(["aw", "tw", "ww?"])
+                for code in codes
             ],
             "page_catalog": _CATALOG,
         },
