@@ -1,22 +1,28 @@
-"""NumPy records as Spark rows: one compressed row for all that a group has to tell another.
+"""NumPy records as Spark rows: one row for all that a group has to tell another.
 
 Steps that work on every word of a corpus would shuffle many times its size at one row per word.
 They group their records by receiver instead, and Spark's ``groupBy`` and ``cogroup`` deliver them.
 Answers come in the order of the questions, so they need not repeat any key.
+
+The more groups there are, the fewer records a packet holds. Packets too small to compress are cut
+out of one array without a Python call each, so they never cost more than a row per record would.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-PACKETS = "receiver bigint, sender bigint, body binary"
+PACKETS = "receiver bigint, sender bigint, size bigint, packed binary, plain binary"
 
 # A field of this name mostly ascends, and is stored as differences.
 _ASCENDING = "key"
 
+_FEWEST_TO_COMPRESS = 32
+
 
 def records(layout: np.dtype, *columns: np.ndarray) -> np.ndarray:
     """Equally long columns as records of a layout."""
@@ -33,22 +39,42 @@ def pack(items: np.ndarray) -> bytes:
 
 def unpack(body: bytes, layout: np.dtype) -> np.ndarray:
     """The records that were packed."""
-    return _unpack_runs([body], layout)[0]
+    size = zstandard.frame_content_size(body) // layout.itemsize
+    return _unpack_runs([body], np.array([size]), layout)
 
 
 def send(items: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
     """One packet per receiver. The items must be ordered by their receivers."""
     receivers = receivers.astype(np.int64)
     starts = np.flatnonzero(np.diff(receivers, prepend=-1))
-    bodies = pa.array(_pack_runs(items, starts), pa.binary())
-    senders = np.full(len(starts), sender, np.int64)
-    return pa.table({"receiver": receivers[starts], "sender": senders, "body": bodies})
+    bounds = np.append(starts, len(items))
+    packed = plain = pa.nulls(len(starts), pa.binary())
+    if len(items) >= _FEWEST_TO_COMPRESS * len(starts):
+        packed = pa.array(_pack_runs(items, starts), pa.binary())
+    else:
+        buffers = (bounds * items.itemsize).astype(np.int32), items.tobytes()
+        plain = pa.Array.from_buffers(pa.binary(), len(starts), [None, *map(pa.py_buffer, buffers)])
+    return pa.table(
+        {
+            "receiver": receivers[starts],
+            "sender": np.full(len(starts), sender, np.int64),
+            "size": np.diff(bounds),
+            "packed": packed,
+            "plain": plain,
+        }
+    )
 
 
 def receive(packets: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The items of one receiver's packets, ordered by sender, and the sender of each item."""
     ordered = packets.sort_by("sender")
-    items, sizes = _unpack_runs(ordered["body"].to_pylist(), layout)
+    sizes, is_packed = ordered["size"].to_numpy(), ordered["packed"].is_valid().to_numpy()
+    items = _unpack_runs(ordered["packed"].drop_null().to_pylist(), sizes[is_packed], layout)
+    if not is_packed.all():
+        plain = ordered["plain"].drop_null().combine_chunks()
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(plain)], plain), b"")[0].as_py()
+        packed_before = np.repeat(np.cumsum(sizes * is_packed), sizes * ~is_packed)
+        items = np.insert(items, packed_before, np.frombuffer(joined, layout))
     return items, np.repeat(ordered["sender"].to_numpy(), sizes)
 
 
@@ -87,8 +113,7 @@ def _pack_runs(items: np.ndarray, starts: np.ndarray) -> list[bytes]:
     return [compressor.compress(np.ascontiguousarray(grid[run].T).ravel()) for run in runs]
 
 
-def _unpack_runs(bodies: list[bytes], layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.array([zstandard.frame_content_size(b) // layout.itemsize for b in bodies], np.int64)
+def _unpack_runs(bodies: list[bytes], sizes: np.ndarray, layout: np.dtype) -> np.ndarray:
     starts = np.cumsum(sizes) - sizes
     items = np.empty(sizes.sum(), layout)
     grid = items.view(np.uint8).reshape(len(items), layout.itemsize)
@@ -99,4 +124,4 @@ def _unpack_runs(bodies: list[bytes], layout: np.dtype) -> tuple[np.ndarray, np.
     if _ASCENDING in layout.names:
         sums = np.cumulative_sum(items[_ASCENDING], dtype=layout[_ASCENDING], include_initial=True)
         items[_ASCENDING] = sums[1:] - np.repeat(sums[starts], sizes)
-    return items, sizes
+    return items

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -42,16 +43,21 @@ def test_pieces_hold_every_text_once(texts):
     assert [text for part in piece_ranges(column, 20) for text in texts[part]] == texts
 
 
-@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 2**64 - 1))))
-def test_packets_come_back_as_they_were_sent(addressed):
-    addressed.sort(key=lambda item: item[0])
-    keys = np.array([key for _, key in addressed], np.uint64)
-    items = records(LAYOUT, keys, np.arange(len(keys)))
-    receivers = np.array([receiver for receiver, _ in addressed])
-    assert unpack(pack(items), LAYOUT).tolist() == items.tolist()
-    echoed = send(items, receivers, 9).rename_columns(["sender", "receiver", "body"])
-    answers, senders = receive(echoed[::-1] if addressed else echoed, LAYOUT)
-    assert (answers.tolist(), senders.tolist()) == (items.tolist(), receivers.tolist())
+@given(st.lists(st.lists(st.sampled_from([0, 1, 3, 200]), min_size=3, max_size=3), min_size=1))
+@settings(deadline=None)
+def test_large_and_small_packets_arrive_whole_and_in_the_order_of_their_senders(sizes):
+    sent, expected = [], {receiver: [] for receiver in range(3)}
+    for sender, counts in enumerate(sizes):
+        keys = np.random.default_rng(sender).integers(0, 2**64, sum(counts), np.uint64)
+        items, receivers = records(LAYOUT, keys, np.arange(len(keys))), np.repeat(range(3), counts)
+        assert unpack(pack(items), LAYOUT).tolist() == items.tolist()
+        sent.append(send(items, receivers, sender))
+        for receiver, item in zip(receivers, items.tolist()):
+            expected[receiver].append((item, sender))
+    packets = pa.concat_tables(reversed(sent))
+    for receiver, wanted in expected.items():
+        items, senders = receive(packets.filter(pc.field("receiver") == receiver), LAYOUT)
+        assert list(zip(items.tolist(), senders)) == wanted
 
 
 def test_totals_by_levels_equal_those_of_one_window(frame):
