@@ -24,8 +24,8 @@ from ebbline.llm.expressions import bind, or_empty
 from ebbline.llm.tables import store
 from ebbline.operators.skew import lookup, salted_join
 
-# The bitmap has this many 64-bit words at most, which suits a few million seeds.
-BITMAP_WORDS = 1 << 20
+# The bitmap has this many 64-bit words at most. Empty ones take no room.
+BITMAP_WORDS = 1 << 21
 
 _BITS_PER_SEED = 4
 
@@ -57,6 +57,11 @@ class SpacedSeeds:
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"no mask survives substitutions at {replaced}")
 
+    @property
+    def lead(self) -> int:
+        """How many words before a hit its window can begin."""
+        return self.window - min(map(len, self.masks))
+
 
 def find_overlaps(
     docs: DataFrame,
@@ -67,25 +72,30 @@ def find_overlaps(
     """One row per verified alignment of a ``doc`` and an ``item``, both an ``id`` and a ``digest``.
 
     ``start`` and the exclusive ``end`` count the document's words, and ``item_start`` the item's.
-    ``benchmark`` has an ``item_id`` and a ``text``.
+    A passage that either text repeats is aligned only where it first occurs. ``benchmark`` has an
+    ``item_id`` and a ``text``. The bitmap should have about as many words as the benchmark; with
+    fewer, more is shuffled but nothing is missed.
     """
-    items = benchmark.select(_identity("item_id").alias("item"), _words().alias("item_words"))
-    items = store(items.dropDuplicates(["item"]), "items")
-    item_seeds = store(_seeded(items, "item", "item_words", "item_at", seeds), "item-seeds")
-    texts = docs.select(_identity("doc_id").alias("doc"), "text")
-    doc_seeds = _seeded(texts.select("doc", _words().alias("words")), "doc", "words", "at", seeds)
-    likely = store(_pass_bitmap(doc_seeds, item_seeds, bitmap_words), "likely-seeds")
-    hits = store(
-        salted_join(likely, item_seeds, ["seed"], "inner", spread_by="doc")
-        .groupBy("doc", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.min("item_at").alias("first_hit"), F.max("item_at").alias("last_hit")),
-        "hits",
+    item_seeds = store(
+        _distinct_contexts(_seeded(benchmark, "item_id", seeds), seeds), "item-seeds"
+    )
+    likely = _pass_bitmap(_seeded(docs, "doc_id", seeds), item_seeds, bitmap_words)
+    doc_seeds = store(_distinct_contexts(likely, seeds), "doc-seeds")
+    hits = salted_join(
+        doc_seeds.select("seed", F.col("text").alias("doc"), "at", "context"),
+        item_seeds.select("seed", F.struct("text", "at", "context", "size").alias("item")),
+        ["seed"],
+        "inner",
+        spread_by="doc",
     )
-    suspects = lookup(texts, hits.select("doc").distinct(), ["doc"], "left_semi", spread_by="doc")
-    sides = lookup(hits, items, ["item"], "inner", spread_by="doc").join(
-        suspects.dropDuplicates(["doc"]).select("doc", _words().alias("words")), "doc"
+    shift = (F.col("at") - F.col("item.at")).alias("shift")
+    alignments = (
+        hits.select("doc", "item.text", shift, F.inline(_matching_windows(seeds)))
+        .groupBy("doc", F.col("text").alias("item"), "shift")
+        .agg(F.min("item_start").alias("item_start"), F.max("item_end").alias("item_end"))
     )
-    return store(_verified(sides, seeds), "overlaps")
+    ends = ((F.col(f"item_{name}") + F.col("shift")).alias(name) for name in ("start", "end"))
+    return store(alignments.select("doc", "item", *ends, "item_start"), "overlaps")
 
 
 def flag_contaminated(
@@ -127,19 +137,35 @@ def _words() -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _seeded(rows: DataFrame, key: str, words: str, at: str, seeds: SpacedSeeds) -> DataFrame:
-    """One row for each mask at each position where it fits, with the hash as ``seed``."""
+def _seeded(texts: DataFrame, id_column: str, seeds: SpacedSeeds) -> DataFrame:
+    """One row for each mask ``at`` each position where it fits, with the hash as ``seed``."""
+    words, at = F.col("words"), F.col("at")
     last = F.size(words) - min(map(len, seeds.masks))
-    placed = rows.select(
-        key, words, F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias(at)
-    )
 
     def seed(number: int, mask: str) -> Column:
-        picked = [F.col(words)[F.col(at) + offset] for offset in _counted(mask)]
-        return F.when(F.col(at) + len(mask) <= F.size(words), F.xxhash64(F.lit(number), *picked))
+        picked = [words[at + offset] for offset in _counted(mask)]
+        return F.when(at + len(mask) <= F.size(words), F.xxhash64(F.lit(number), *picked))
 
     hashes = F.array(*(seed(number, mask) for number, mask in enumerate(seeds.masks)))
-    return placed.select(key, at, F.explode(hashes).alias("seed")).where(F.col("seed").isNotNull())
+    return (
+        texts.select(_identity(id_column).alias("text"), _words().alias("words"))
+        .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .withColumn("seed", F.explode(hashes))
+        .where(F.col("seed").isNotNull())
+    )
+
+
+def _distinct_contexts(seeded: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each seed with its ``context``: the words of all windows around it, null beyond the text.
+
+    Equal contexts verify alike, so a text keeps the first. Two texts that repeat one phrase many
+    times would otherwise meet once for every pair of repeats.
+    """
+    around = (F.get("words", F.col("at") + step) for step in range(-seeds.lead, seeds.window))
+    alike = seeded.groupBy(
+        "seed", "text", F.size("words").alias("size"), F.array(*around).alias("context")
+    )
+    return alike.agg(F.min("at").alias("at"))
 
 
 def _pass_bitmap(doc_seeds: DataFrame, item_seeds: DataFrame, bitmap_words: int) -> DataFrame:
@@ -154,33 +180,24 @@ def _pass_bitmap(doc_seeds: DataFrame, item_seeds: DataFrame, bitmap_words: int)
     return looked_up.where(F.col("bits").bitwiseAND(bits) == bits).drop("slot", "bits")
 
 
-def _verified(sides: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Slide the window along the stretch around the hits, and keep alignments where it matches."""
-    item_size, shift = F.size("item_words"), F.col("shift")
-    begin = F.greatest(F.col("first_hit") - seeds.window, -shift, F.lit(0))
-    end = F.least(F.col("last_hit") + seeds.window, F.size("words") - shift, item_size)
-    width = F.least(item_size, F.lit(seeds.window))
-    tolerated = F.when(item_size >= seeds.window, seeds.substitutions).otherwise(0)
-    same = F.zip_with(
-        F.slice("item_words", begin + 1, end - begin),
-        F.slice("words", begin + shift + 1, end - begin),
-        lambda expected, found: expected == found,
-    )
-
-    def matching_starts(flags: Column) -> Column:
-        def matches(at: Column) -> Column:
-            replaced = F.size(F.array_remove(F.slice(flags, at + 1, width), True))
-            return (at + width <= F.size(flags)) & (replaced <= tolerated)
+def _matching_windows(seeds: SpacedSeeds) -> Column:
+    """The windows around a hit in which both texts agree, as positions in the item."""
+    width = F.least("item.size", F.lit(seeds.window))
+    tolerated = F.when(F.col("item.size") >= seeds.window, seeds.substitutions).otherwise(0)
 
-        return F.filter(F.sequence(F.lit(0), F.size(flags) - 1), matches)
+    def windows(same: Column) -> Column:
+        def window(offset: Column) -> Column:
+            compared = F.array_compact(F.slice(same, offset + 1, width))
+            agrees = (F.size(compared) == width) & (
+                F.size(F.array_remove(compared, True)) <= tolerated
+            )
+            start = F.col("item.at") - seeds.lead + offset
+            return F.when(
+                agrees, F.struct(start.alias("item_start"), (start + width).alias("item_end"))
+            )
 
-    def extent(starts: Column) -> Column:
-        first, last = begin + F.array_min(starts), begin + F.array_max(starts)
-        found = F.struct(
-            (first + shift).alias("start"),
-            (last + shift + width).alias("end"),
-            first.alias("item_start"),
-        )
-        return F.when(F.size(starts) > 0, F.array(found))
+        return F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(seeds.lead)), window))
 
-    return sides.select("doc", "item", F.inline(bind(bind(same, matching_starts), extent)))
+    return bind(
+        F.zip_with("context", "item.context", lambda found, wanted: found == wanted), windows
+    )

@@ -66,6 +66,12 @@ def test_the_filter_judges_null_and_repeated_ids_by_their_own_texts(corpus, fram
     assert kept.collect() == [row for row in docs.collect() if row.text != leak]
 
 
+def test_texts_that_repeat_one_phrase_do_not_meet_once_per_pair_of_repeats(corpus, frame):
+    chant = "la di " * 50_000
+    report = flag_contaminated(corpus([(1, chant)]), frame(ITEMS, (1, chant)))
+    assert report.select("contaminated", "n_items").collect() == [(True, 1)]
+
+
 def test_an_empty_benchmark_flags_nothing(corpus, frame):
     report = flag_contaminated(corpus([(1, prose(1, 40))]), frame(ITEMS))
     assert report.collect() == [(1, False, 0, 0)]
