@@ -5,15 +5,17 @@ rows in it than there are months times catalog pages, so members and labels are
 not to the views.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.months import Periods
 from ebbline.operators.catalog import attach_pages
-from ebbline.operators.cells import session_cells
 from ebbline.operators.labels import checked_labels
 from ebbline.operators.members import unpaid_members
+from ebbline.operators.ordering import Timeline
 from ebbline.operators.skew import HeavyKeys, lookup
+from ebbline.operators.views import VIEW_ORDER
+from ebbline.sources.workspace import materialize
 
 _USAGE_KEY = ["user_id", "period", "month", "page_code"]
 _SESSION_KEY = ["session_id", "user_id", "period"]
@@ -42,25 +44,17 @@ def page_usage(views: DataFrame, heavy: HeavyKeys | None) -> DataFrame:
     ``exits`` counts the sessions whose last view within the period is there, and ``month_exits``
     those whose last within the month is. A month's ``month_exits`` add up to its sessions.
     """
-
-    def end_of(month: Column) -> Column:
-        in_month = F.filter("cells", lambda cell: cell["month"] == month)
-        return F.array_max(in_month)["last"]["row_seq"]
-
-    month_ends = F.transform(F.array_distinct("cells.month"), end_of)
-    ends = {"end": F.array_max("cells.last")["row_seq"], "month_ends": month_ends}
-    last_view = F.col("last.row_seq")
-    return (
-        session_cells(views, _SESSION_KEY, ["month", "page_code"], heavy)
-        .withColumns(ends)
-        .select("user_id", "period", *ends, F.inline("cells"))
-        .groupBy(*_USAGE_KEY)
-        .agg(
-            F.sum("views").alias("views"),
-            F.sum("dwell").alias("total_dwell"),
-            F.count_if(last_view == F.col("end")).alias("exits"),
-            F.count_if(F.array_contains("month_ends", last_view)).alias("month_exits"),
-        )
+    visits = views.select(*_SESSION_KEY, *VIEW_ORDER, "month", "page_code", "dwell")
+    if heavy:
+        # Heavy and ordinary sessions go separate ways, which must not both start at the log.
+        visits = materialize(visits, "views")
+    timeline = Timeline.split(visits, _SESSION_KEY, VIEW_ORDER, heavy).with_next("month", "next")
+    pages = timeline.rows().groupBy(*_USAGE_KEY)
+    return pages.agg(
+        F.count("*").alias("views"),
+        F.sum("dwell").alias("total_dwell"),
+        F.count_if(F.col("next").isNull()).alias("exits"),
+        F.count_if(~F.col("next").eqNullSafe(F.col("month"))).alias("month_exits"),
     )
 
 

@@ -12,7 +12,7 @@ from ebbline.operators.catalog import attach_pages, clean_pages
 from ebbline.operators.labels import active_months, churn_labels, stored_labels
 from ebbline.operators.layout import POSITIONS, Menus
 from ebbline.operators.member_days import member_day_features, member_days
-from ebbline.operators.members import member_snapshot
+from ebbline.operators.members import member_snapshot, unpaid_members
 from ebbline.operators.missions import counted_missions, valid_missions
 from ebbline.operators.skew import HeavyKeys, find_heavy_keys, fits_broadcast
 from ebbline.operators.usage import (
@@ -173,23 +173,19 @@ class AppData:
         Each row has its label, its top menu and its positions in the feature vectors. The log is
         read once. If the members' ids can be broadcast, other users go before it is shuffled.
         """
-
-        def members_that_fit() -> DataFrame | None:
-            self.population = materialize(self.population, "population")
-            ids = self.population.select("user_id")
-            return ids if fits_broadcast(ids) else None
-
-        def with_listed_pages() -> list:
-            pages = self.store_pages()
-            merging = partial(merge_unlisted_pages, in_periods(views, periods), pages)
-            return run_together(self.spark, merging, partial(Menus.of, pages))
-
-        ids, (listed, menus), heavy = run_together(
-            self.spark, members_that_fit, with_listed_pages, partial(self.heavy_sessions, ORIGINAL)
+        member_file = self.raw("member_days").where(F.col("file_month") == self.snapshot_month)
+        has_few_members, menus, listed, heavy, population = run_together(
+            self.spark,
+            partial(fits_broadcast, member_file.select("party_id")),
+            partial(Menus.of, self.pages),
+            lambda: merge_unlisted_pages(in_periods(views, periods), self.store_pages()),
+            partial(self.heavy_sessions, ORIGINAL),
+            lambda: self.population,
         )
-        if ids is not None:
+        if has_few_members:
+            ids = unpaid_members(self.members).select("user_id")
             listed = listed.join(F.broadcast(ids), "user_id", "left_semi")
-        usage = keep_population(page_usage(listed, heavy), self.population, spread_by=None)
+        usage = keep_population(page_usage(listed, heavy), population, spread_by=None)
         pages = menus.locate(self.pages)
         described = attach_pages(usage, pages, "cat1", *POSITIONS, spread_by="user_id")
         return materialize(described.drop("signup_date"), "usage"), menus

@@ -6,7 +6,7 @@ any month changes and published when all agree again, so a stop never leaves a m
 that does not fit it, and the next run finishes the work.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict
 from datetime import date
 
@@ -35,6 +35,7 @@ DATASET_TABLE = "session_dataset"
 
 _LEGEND = f"layouts/{DATASET_TABLE}"
 _CODES = f"layouts/{DATASET_TABLE}_codes"
+_NO_MENUS = Menus([], [])
 
 
 class SessionStore:
@@ -60,7 +61,7 @@ class SessionStore:
 
     def replace(self, data: AppData) -> None:
         """Store all months of the data, in place of whatever was there."""
-        menus, sessions, days = self._describe(data, Menus([], []))
+        menus, sessions, days = self._describe(data, _NO_MENUS)
         self._withdraw_legend(menus)
         codes = self.out.write_table(_CODES, fit_codes(attribute_values(days)))
         dataset = tables.wide_dataset(sessions, days, menus, codes)
@@ -81,26 +82,15 @@ class SessionStore:
         have left the catalog stay, after its own. Codes take in the values of all unfinished
         months, so that a run which stops early causes no recoding later.
         """
-        known = Menus(**(self.out.load(_LEGEND) or {"menus": {"top": [], "sub": []}})["menus"])
+        legend = self.out.load(_LEGEND)
+        known = Menus(**legend["menus"]) if legend else _NO_MENUS
         menus, sessions, days = self._describe(data, known)
-        kept = [
-            month for month in stored_months(data.spark, self.folder) if month not in unfinished
-        ]
-        groups = [
-            read_some_months(data.spark, self.folder, months)
-            for months in months_by_columns(data.spark, self.folder, kept).values()
-        ]
-        values = attribute_values(days.where(F.col("month").isin(list(unfinished))))
-        tagged = [attribute_values(group).withColumn("known", F.lit(True)) for group in groups]
-        tagged.append(values.withColumn("known", F.lit(False)))
-        values = union_months(tagged).groupBy("attribute", "value").agg(
-            F.max("known").alias("known")
-        )
-        values = materialize(values, "values")
-        self._report_news(menus.beyond(known), values.where(~F.col("known")).drop("known"))
+        groups = self._groups_of_months(other_than=unfinished)
+        values = _all_values(groups, days.where(F.col("month").isin(list(unfinished))))
+        self._report_news(menus.beyond(known), values.where("is_new").drop("is_new"))
 
         self._withdraw_legend(menus)
-        codes = self.out.write_table(_CODES, fit_codes(values.drop("known")))
+        codes = self.out.write_table(_CODES, fit_codes(values.drop("is_new")))
         for group in groups:
             self._refit(group, FeatureLayout.for_sessions(menus), codes)
         dataset = tables.wide_dataset(sessions, days, menus, codes)
@@ -109,9 +99,7 @@ class SessionStore:
             stored = self.out.write_months(DATASET_TABLE, dataset.where(in_step), months)
             tables.check_session_count(days.where(in_step), stored.where(in_step))
             on_stored(months, menus)
-        settled = {*kept, *(month for months in steps for month in months)}
-        present = [month for month in stored_months(data.spark, self.folder) if month in settled]
-        if len(months_by_columns(data.spark, self.folder, present)) > 1:
+        if len(self._groups_of_months(other_than=set(unfinished).difference(*steps))) > 1:
             raise DataCheckError(f"the months of {self.folder} still differ in their columns")
         self._publish_legend(menus, dataset)
 
@@ -122,6 +110,13 @@ class SessionStore:
         sessions = drop_uncategorised_sessions(tables.profile_sessions(data, menus))
         return menus, sessions, tables.describe_days(data, sessions)
 
+    def _groups_of_months(self, other_than: Collection[date]) -> list[DataFrame]:
+        """Stored months, as one table for each set of columns."""
+        spark = self.out.spark
+        months = [month for month in stored_months(spark, self.folder) if month not in other_than]
+        groups = months_by_columns(spark, self.folder, months).values()
+        return [read_some_months(spark, self.folder, group) for group in groups]
+
     def _refit(self, stored: DataFrame, layout: FeatureLayout, codes: DataFrame) -> None:
         """Rewrite those of some alike months that lack a feature or hold an outdated code."""
         if layout.adopt(stored).drop("month").columns == stored.drop("month").columns:
@@ -146,3 +141,11 @@ class SessionStore:
         features = FeatureLayout.for_sessions(menus).describe()
         schema = dataset.schema.jsonValue()
         self.out.save(_LEGEND, {"menus": asdict(menus), "features": features, "schema": schema})
+
+
+def _all_values(stored: Sequence[DataFrame], incoming: DataFrame) -> DataFrame:
+    """The attribute values of all these rows; ``is_new`` marks those of only the incoming."""
+    tagged = [attribute_values(rows).withColumn("is_new", F.lit(False)) for rows in stored]
+    tagged.append(attribute_values(incoming).withColumn("is_new", F.lit(True)))
+    values = union_months(tagged).groupBy("attribute", "value")
+    return materialize(values.agg(F.bool_and("is_new").alias("is_new")), "values")

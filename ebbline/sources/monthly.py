@@ -16,7 +16,6 @@ _PREFIX = "month="
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -75,7 +74,10 @@ def write_csv(rows: DataFrame, folder: str, *, by_month: bool = False) -> None:
 
 
 def read_csv_months(spark: SparkSession, folder: str, types: Mapping[str, str]) -> DataFrame:
-    """All CSV months as one table, matched by name. Columns without a given type are text."""
+    """All CSV months as one table, matched by name. Columns without a given type are text.
+
+    Files are split among tasks at line ends, so no value may hold a line break.
+    """
     paths_by_header: dict[str, list[str]] = {}
     for month in stored_months(spark, folder):
         path = month_path(folder, month)

@@ -37,6 +37,8 @@ def strained(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder that holds the sample data at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
