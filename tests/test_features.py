@@ -141,7 +141,8 @@ def test_session_dataset_by_hand(spark, session_data, out_dir):
     )
     assert january.schema == february.schema
     assert january.columns[-3:] == ["dwell_d2_alpha", "exit_d1_alpha", "exit_d1_beta"]
-    assert document(out_dir, "layouts/session_dataset")["codes"]["gender"] == ["F", "M"]
+    codes = spark.read.parquet(f"{out_dir}/layouts/session_dataset_codes")
+    assert rows_of(codes.where("attribute = 'gender'"), "code", "value") == [(0, "F"), (1, "M")]
 
 
 @pytest.mark.parametrize(
