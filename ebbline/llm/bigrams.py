@@ -18,9 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ebbline.llm.packets import (
     PACKETS,
+    by_address,
     deliver,
     pack,
     receive,
@@ -31,6 +33,8 @@ from ebbline.llm.packets import (
 )
 from ebbline.llm.tables import store
 from ebbline.llm.words import Words, combine, pieces
+from ebbline.operators.ordering import Timeline
+from ebbline.operators.skew import lookup
 from ebbline.sources.workspace import temporary_folder
 
 KEYS = np.dtype([("key", np.uint64)])
@@ -60,6 +64,7 @@ class Bigrams:
     """
 
     blocks: DataFrame
+    block_count: int
     shards: DataFrame
     shard_count: int
 
@@ -80,23 +85,21 @@ class Block:
 
 def count_bigrams(texts: DataFrame, task_tokens: int) -> Bigrams:
     """Count the pairs in rows of ``doc_id``, ``text`` and ``training``."""
+    schema = f"{_DOCUMENTS}, words binary, tokens binary, size bigint"
+    spelled = texts.mapInArrow(lambda batches: _cut_blocks(batches, task_tokens), schema)
     with temporary_folder(texts.sparkSession, "spelled") as folder:
-        schema = f"{_DOCUMENTS}, words binary, tokens binary, size bigint"
-        spelled = texts.mapInArrow(lambda batches: _cut_blocks(batches, task_tokens), schema)
-        spelled = store(
-            spelled.withColumn("block", F.monotonically_increasing_id()), "blocks", folder
-        )
-        size = spelled.agg(F.zeroifnull(F.sum("size"))).first()[0]
+        spelled = store(spelled.withColumn("id", F.monotonically_increasing_id()), "blocks", folder)
+        block_count, size = spelled.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
         shard_count = max(1, math.ceil(size / task_tokens))
         word_shards = math.ceil(shard_count / _PAIR_SHARDS_PER_WORD_SHARD)
-        blocks = store(_number_words(spelled, word_shards), "blocks")
+        blocks = store(_number_words(_number_blocks(spelled), block_count, word_shards), "blocks")
     counted = send_from_each(blocks.drop("doc_ids"), lambda row: _send_pairs(row, shard_count))
-    shards = counted.groupBy("receiver").applyInArrow(
+    shards = by_address(counted, "receiver", shard_count).applyInArrow(
         _merge_pairs,
-        "shard bigint, words binary, pairs binary, repeated_words binary, repeated binary,"
-        "readers array<bigint>, read_counts array<bigint>, read_pairs binary",
+        "shard int, words binary, pairs binary, repeated_words binary, repeated binary,"
+        "readers array<int>, read_counts array<bigint>, read_pairs binary",
     )
-    return Bigrams(blocks, store(shards, "pair-shards"), shard_count)
+    return Bigrams(blocks, block_count, store(shards, "pair-shards"), shard_count)
 
 
 def order_by_shard(
@@ -168,7 +171,15 @@ def _spelled_block(documents: list[tuple], hashes: np.ndarray) -> pa.RecordBatch
     )
 
 
-def _number_words(spelled: DataFrame, word_shards: int) -> DataFrame:
+def _number_blocks(blocks: DataFrame) -> DataFrame:
+    """Replace the blocks' ids, which have gaps, by a ``block`` number from 0."""
+    ids = blocks.select("id", F.lit(0).alias("line"))
+    ranked = Timeline.of(ids, ["line"], ["id"]).with_position("rank").rows()
+    numbers = store(ranked.select("id", (F.col("rank") - 1).cast("int").alias("block")), "numbers")
+    return lookup(blocks, numbers, ["id"], "inner", spread_by="id").drop("id", "size")
+
+
+def _number_words(spelled: DataFrame, block_count: int, word_shards: int) -> DataFrame:
     """Replace each block's hashes and own counts by ids and the counts of the whole corpus.
 
     Shards are ranges of hashes, so ids ascend as the hashes do and the tokens stay as they are.
@@ -185,14 +196,15 @@ def _number_words(spelled: DataFrame, word_shards: int) -> DataFrame:
         counts = add_up(positions, words["count"], len(distinct))[positions]
         return send(records(_WORD_COUNTS, (shard << 32) + positions, counts), blocks, shard)
 
-    def gather(packets: pa.Table) -> pa.Table:
-        words = pack(receive(packets, _WORD_COUNTS)[0])
-        return pa.table({"block": packets["receiver"][:1], "words": [words]})
+    def rewrite(row: dict, packets: pa.Table) -> pa.Table:
+        numbered = row | {"words": pack(receive(packets, _WORD_COUNTS)[0])}
+        return pa.Table.from_pylist([numbered], block_schema)
 
+    columns = spelled.schema.toNullable()
+    block_schema = to_arrow_schema(columns)
     announced = send_from_each(spelled.select("block", "words"), announce)
-    numbered = announced.groupBy("receiver").applyInArrow(number, PACKETS)
-    words = numbered.groupBy("receiver").applyInArrow(gather, "block bigint, words binary")
-    return spelled.drop("words", "size").join(words, "block")
+    ids = by_address(announced, "receiver", word_shards).applyInArrow(number, PACKETS)
+    return deliver(ids, spelled.drop("words"), "block", rewrite, columns.toDDL(), block_count)
 
 
 def _distinct_pairs(context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -38,6 +38,8 @@ from ebbline.llm.bigrams import (
 from ebbline.llm.expressions import or_empty
 from ebbline.llm.packets import (
     PACKETS,
+    address,
+    by_address,
     deliver,
     pack,
     receive,
@@ -64,7 +66,7 @@ _WORD_SEATING = np.dtype([(name, np.int64) for name in ("tables", "served", "par
 _DRAWS = np.dtype([("parent_mass", np.float32), ("share", np.float32)])
 _LOG_PROBABILITY = np.dtype([("log10", np.float32)])
 
-_SEATING = "shard bigint, words binary, pairs binary, tables binary, summed_tables binary"
+_SEATING = "shard int, words binary, pairs binary, tables binary, summed_tables binary"
 _TOTALS = ("served", "parent_tables", "shares")
 
 _SCORES = (
@@ -105,7 +107,7 @@ def score_documents(
     sampler = _Sampler(model, size.tokens, size.known, corpus.shard_count)
     with temporary_folder(docs.sparkSession, "sweeps") as folder:
         answers = store(_predict(corpus, words, sampler, folder), "log-probabilities")
-    scores = deliver(answers, corpus.blocks, "block", sampler.score, _SCORES)
+    scores = deliver(answers, corpus.blocks, "block", sampler.score, _SCORES, corpus.block_count)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -134,7 +136,7 @@ def _count_words(shards: DataFrame) -> DataFrame:
         )
 
     tallies = send_from_each(shards.select("shard", "words", "pairs"), tally).groupBy("receiver")
-    return tallies.applyInArrow(merge, "shard bigint, fixed binary, tokens bigint, known bigint")
+    return tallies.applyInArrow(merge, "shard int, fixed binary, tokens bigint, known bigint")
 
 
 def _by_word(pairs: np.ndarray, tables: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +171,7 @@ class _Sampler:
         masses = self.model.context.draw_parent_mass(tables, random)
         return pa.table(
             {
-                "shard": [row["shard"]],
+                "shard": address(row["shard"]),
                 "seating": [pack(records(_WORD_SEATING, tables, served, parent_tables))],
                 "draws": [pack(records(_DRAWS, masses, shares + appeal))],
                 "served": [float(served.sum())],
@@ -246,7 +248,7 @@ class _Sampler:
 
 
 def _seating_row(row: dict, tables: np.ndarray, summed: np.ndarray) -> pa.Table:
-    kept = {name: [row[name]] for name in ("shard", "words", "pairs")}
+    kept = {"shard": address(row["shard"]), "words": [row["words"]], "pairs": [row["pairs"]]}
     counts = {"tables": tables, "summed_tables": summed}
     return pa.table(kept | {name: [pack(records(NUMBERS, n))] for name, n in counts.items()})
 
@@ -266,7 +268,7 @@ def _seat_parent(
         words,
         "shard",
         lambda row, inbox: sampler.seat_parent(row, inbox, sweep, all_tables),
-        "shard bigint, seating binary, draws binary," + ",".join(f"{n} double" for n in _TOTALS),
+        "shard int, seating binary, draws binary," + ",".join(f"{n} double" for n in _TOTALS),
     )
 
 
@@ -312,12 +314,14 @@ def _predict(corpus: Bigrams, words: DataFrame, sampler: _Sampler, folder: str)
     ]
     vocabulary = reduce(lambda some, more: some.join(more, "shard"), samples, words)
     vocabulary = vocabulary.select("shard", "fixed", F.array(*names).alias("seatings"))
+    kept_totals, count = totals[-model.samples :], corpus.shard_count
+
+    def predict(halves: pa.Table, inbox: pa.Table) -> pa.Table:
+        row = {name: halves[name].drop_null()[0].as_py() for name in halves.column_names}
+        return sampler.predict(row, inbox, kept_totals)
+
     pairs = corpus.shards.select("shard", "pairs", "readers", "read_counts", "read_pairs")
-    kept_totals = totals[-model.samples :]
-    return deliver(
-        ask_words(corpus.shards, vocabulary, sampler.describe_words),
-        pairs.join(seating.select("shard", "summed_tables"), "shard"),
-        "shard",
-        lambda row, inbox: sampler.predict(row, inbox, kept_totals),
-        PACKETS,
-    )
+    seated = pairs.unionByName(seating.select("shard", "summed_tables"), allowMissingColumns=True)
+    described = ask_words(corpus.shards, vocabulary, sampler.describe_words)
+    together = by_address(seated, "shard", count).cogroup(by_address(described, "receiver", count))
+    return together.applyInArrow(predict, PACKETS)

@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-PACKETS = "receiver bigint, sender bigint, size bigint, packed binary, plain binary"
+PACKETS = "receiver int, sender int, size bigint, packed binary, plain binary"
 
 # A field of this name mostly ascends, and is stored as differences.
 _ASCENDING = "key"
@@ -45,7 +45,7 @@ def unpack(body: bytes, layout: np.dtype) -> np.ndarray:
 
 def send(items: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
     """One packet per receiver. The items must be ordered by their receivers."""
-    receivers = receivers.astype(np.int64)
+    receivers = receivers.astype(np.int32)
     starts = np.flatnonzero(np.diff(receivers, prepend=-1))
     bounds = np.append(starts, len(items))
     packed = plain = pa.nulls(len(starts), pa.binary())
@@ -57,7 +57,7 @@ def send(items: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
     return pa.table(
         {
             "receiver": receivers[starts],
-            "sender": np.full(len(starts), sender, np.int64),
+            "sender": np.full(len(starts), sender, np.int32),
             "size": np.diff(bounds),
             "packed": packed,
             "plain": plain,
@@ -89,15 +89,29 @@ def send_from_each(rows: DataFrame, write: Callable[[dict], pa.Table]) -> DataFr
     return rows.mapInArrow(write_all, PACKETS)
 
 
+def address(number: int) -> pa.Array:
+    """A group's number as a column of one row."""
+    return pa.array([number], pa.int32())
+
+
+def by_address(rows: DataFrame, column: str, groups: int | None = None) -> GroupedData:
+    """Group rows by a number from 0. Given the number of ``groups``, each gets a task of its own.
+
+    That suits large groups, of which hashing would give some tasks many and others none.
+    """
+    return (rows.repartitionById(groups, column) if groups else rows).groupBy(column)
+
+
 def deliver(
     packets: DataFrame,
     rows: DataFrame,
-    address: str,
+    column: str,
     read: Callable[[dict, pa.Table], pa.Table],
     schema: str,
+    groups: int | None = None,
 ) -> DataFrame:
-    """What a function makes of each row and the packets sent to the row's unique ``address``."""
-    together = rows.groupBy(address).cogroup(packets.groupBy("receiver"))
+    """What a function makes of each row and the packets sent to its unique number in ``column``."""
+    together = by_address(rows, column, groups).cogroup(by_address(packets, "receiver", groups))
     return together.applyInArrow(lambda row, inbox: read(row.to_pylist()[0], inbox), schema)
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.packets import PACKETS, pack, receive, records, send, unpack
+from ebbline.llm.packets import PACKETS, by_address, pack, receive, records, send, unpack
 from ebbline.llm.tables import id_and_text, store
 from ebbline.llm.words import Words, combine, offsets_of, piece_ranges, window_hashes
 
@@ -49,27 +49,17 @@ def remove_repeated_passages(
     total_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + 1))).first()[0]
     count = max(1, math.ceil(total_bytes / block_bytes))
     steps = _Steps(window_words, stripes=count)
-    block = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), count)
-    blocks = texts.withColumn("block", block).groupBy("block")
+    block = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), count).cast("int")
+    blocks = by_address(texts.withColumn("block", block), "block", count)
 
     sketches = blocks.applyInArrow(lambda rows: steps.sketch(rows), PACKETS)
-    verdicts = sketches.groupBy("receiver").applyInArrow(_merge_stripe, PACKETS)
-    suspects = blocks.cogroup(verdicts.groupBy("receiver")).applyInArrow(
+    verdicts = by_address(sketches, "receiver", count).applyInArrow(_merge_stripe, PACKETS)
+    suspects = blocks.cogroup(by_address(verdicts, "receiver", count)).applyInArrow(
         lambda rows, inbox: steps.suspects(rows, inbox),
         "block bigint, high bigint, low bigint, doc_id bigint, start int, all_starts binary",
     )
-    suspects = store(suspects, "suspect-windows")
-
-    place = F.shiftleft("block", 32) + F.col("start")
-    firsts = (
-        suspects.where(F.col("start").isNotNull())
-        .groupBy("high", "low")
-        .agg(F.min_by(place, "doc_id").alias("place"))
-        .select(F.shiftright("place", 32).alias("block"), (F.col("place") % 2**32).alias("first"))
-    )
-    flagged = suspects.select("block", "all_starts").where(F.col("all_starts").isNotNull())
-    findings = flagged.unionByName(firsts, allowMissingColumns=True)
-    return blocks.cogroup(findings.groupBy("block")).applyInArrow(
+    findings = _with_first_occurrences(store(suspects, "suspect-windows"))
+    return blocks.cogroup(by_address(findings, "block", count)).applyInArrow(
         lambda rows, found: steps.cut(rows, found),
         "doc_id bigint, n_words bigint, n_removed bigint, text string",
     )
@@ -87,6 +77,20 @@ def count_min_estimates(keys: np.ndarray, counts: np.ndarray, width: int) -> np.
     return estimates
 
 
+def _with_first_occurrences(suspects: DataFrame) -> DataFrame:
+    """Each block's row of ``all_starts``, and one for the ``first`` of every fingerprint."""
+    place = F.col("place")
+    firsts = (
+        suspects.where(F.col("start").isNotNull())
+        .groupBy("high", "low")
+        .agg(F.min_by(F.shiftleft("block", 32) + F.col("start"), "doc_id").alias("place"))
+        .select(F.shiftright(place, 32).alias("block"), (place % 2**32).alias("first"))
+    )
+    flagged = suspects.select("block", "all_starts").where(F.col("all_starts").isNotNull())
+    both = flagged.unionByName(firsts, allowMissingColumns=True)
+    return both.withColumn("block", F.col("block").cast("int"))
+
+
 def _merge_stripe(sketches: pa.Table) -> pa.Table:
     entries, blocks = receive(sketches, _ENTRY)
     estimates = count_min_estimates(
