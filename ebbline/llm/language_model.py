@@ -16,6 +16,7 @@ Without any training document, every token is the unknown word and has probabili
 
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,18 @@ class PitmanYor:
     samples: int = 3
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if self.samples < 1 or self.burn_in < 0:
+            raise ValueError("at least one sweep must be averaged, after zero or more others")
+
+
+class _Samples(NamedTuple):
+    """The last seating of the pairs, and the parent's seating and totals in each kept sweep."""
+
+    seating: DataFrame
+    parents: list[DataFrame]
+    totals: list[Row]
+
 
 def score_documents(
     docs: DataFrame,
@@ -105,8 +118,9 @@ def score_documents(
     words = store(_count_words(corpus.shards), "words")
     size = _sums(words, "tokens", "known")
     sampler = _Sampler(model, size.tokens, size.known, corpus.shard_count)
-    with temporary_folder(docs.sparkSession, "sweeps") as folder:
-        answers = store(_predict(corpus, words, sampler, folder), "log-probabilities")
+    with temporary_folder(docs.sparkSession, "samples") as folder:
+        samples = _run_chain(corpus, words, sampler, folder)
+        answers = store(_predict(corpus, words, sampler, samples), "log-probabilities")
     scores = deliver(answers, corpus.blocks, "block", sampler.score, _SCORES, corpus.block_count)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
@@ -172,6 +186,7 @@ class _Sampler:
         return pa.table(
             {
                 "shard": address(row["shard"]),
+                "sweep": [sweep],
                 "seating": [pack(records(_WORD_SEATING, tables, served, parent_tables))],
                 "draws": [pack(records(_DRAWS, masses, shares + appeal))],
                 "served": [float(served.sum())],
@@ -268,7 +283,8 @@ def _seat_parent(
         words,
         "shard",
         lambda row, inbox: sampler.seat_parent(row, inbox, sweep, all_tables),
-        "shard int, seating binary, draws binary," + ",".join(f"{n} double" for n in _TOTALS),
+        "shard int, sweep bigint, seating binary, draws binary,"
+        "served double, parent_tables double, shares double",
     )
 
 
@@ -287,41 +303,42 @@ def _seat_contexts(
     )
 
 
-def _predict(corpus: Bigrams, words: DataFrame, sampler: _Sampler, folder: str) -> DataFrame:
-    """Run the sweeps, and return the packets that tell each block its log probabilities."""
+def _run_chain(corpus: Bigrams, words: DataFrame, sampler: _Sampler, folder: str) -> _Samples:
+    """Run the sweeps. Only the tables that predictions need are kept in the folder."""
     model = sampler.model
-    repeated = corpus.shards.select(
-        "shard", F.col("repeated_words").alias("words"), F.col("repeated").alias("pairs")
+    repeated = corpus.shards.select("shard", "repeated_words", "repeated")
+    seating = (
+        repeated.toDF("shard", "words", "pairs")
+        .groupBy("shard")
+        .applyInArrow(lambda row: sampler.first_seating(row), _SEATING)
     )
-    seating = repeated.groupBy("shard").applyInArrow(
-        lambda row: sampler.first_seating(row), _SEATING
-    )
-    parents, totals = [], []
-    for sweep in range(model.burn_in + model.samples + 1):
-        if sweep:
-            seating = _seat_contexts(seating, parents[-1], sampler, sweep, totals[-1])
-        seating = store(seating, "seating", folder)
-        all_tables = totals[-1].parent_tables if sweep else sampler.known_words
-        parents.append(
-            store(_seat_parent(seating, words, sampler, sweep, all_tables), "parent", folder)
-        )
-        totals.append(_sums(parents[-1], *_TOTALS))
-
-    names = [f"sample_{number}" for number in range(model.samples)]
-    samples = [
-        parent.select("shard", F.col("seating").alias(name))
-        for name, parent in zip(names, parents[-model.samples :])
-    ]
-    vocabulary = reduce(lambda some, more: some.join(more, "shard"), samples, words)
-    vocabulary = vocabulary.select("shard", "fixed", F.array(*names).alias("seatings"))
-    kept_totals, count = totals[-model.samples :], corpus.shard_count
+    parents, totals, last = [], [], model.burn_in + model.samples
+    with temporary_folder(words.sparkSession, "chain") as passing:
+        for sweep in range(last + 1):
+            if sweep:
+                seating = _seat_contexts(seating, parents[-1], sampler, sweep, totals[-1])
+            seating = store(seating, "seating", folder if sweep == last else passing)
+            all_tables = totals[-1].parent_tables if sweep else sampler.known_words
+            parent = _seat_parent(seating, words, sampler, sweep, all_tables)
+            parents.append(store(parent, "parent", folder if sweep > model.burn_in else passing))
+            totals.append(_sums(parents[-1], *_TOTALS))
+    return _Samples(seating, parents[-model.samples :], totals[-model.samples :])
+
+
+def _predict(corpus: Bigrams, words: DataFrame, sampler: _Sampler, samples: _Samples) -> DataFrame:
+    """The packets that tell each block its log probabilities."""
+    seatings = reduce(DataFrame.union, samples.parents).groupBy("shard")
+    in_order = F.sort_array(F.collect_list(F.struct("sweep", "seating")))["seating"]
+    vocabulary = words.join(seatings.agg(in_order.alias("seatings")), "shard")
+    totals = samples.totals
 
     def predict(halves: pa.Table, inbox: pa.Table) -> pa.Table:
         row = {name: halves[name].drop_null()[0].as_py() for name in halves.column_names}
-        return sampler.predict(row, inbox, kept_totals)
+        return sampler.predict(row, inbox, totals)
 
     pairs = corpus.shards.select("shard", "pairs", "readers", "read_counts", "read_pairs")
-    seated = pairs.unionByName(seating.select("shard", "summed_tables"), allowMissingColumns=True)
+    tables, count = samples.seating.select("shard", "summed_tables"), corpus.shard_count
+    seated = pairs.unionByName(tables, allowMissingColumns=True)
     described = ask_words(corpus.shards, vocabulary, sampler.describe_words)
     together = by_address(seated, "shard", count).cogroup(by_address(described, "receiver", count))
     return together.applyInArrow(predict, PACKETS)
