@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.expressions import cut_out, or_empty, running_sums
 from ebbline.llm.reply_trees import best_paths, message_key
+from ebbline.llm.tables import store
+from ebbline.operators.skew import find_heavy_keys
 
 
 @dataclass(frozen=True)
@@ -70,21 +72,6 @@ class ChatTemplate:
         return F.transform(cut_out(formatted, loss_spans), lambda part: self.unescape(part))
 
 
-def chain_turns(conversations: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the last.
-
-    Every row is a turn, also a repeated one. A null turn comes last, and ties are ordered by role
-    and then by a hash of the text.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy(
-        F.asc_nulls_last("turn"), "role", F.md5(or_empty("text"))
-    )
-    number = F.row_number().over(in_order).alias("message_id")
-    return conversations.select("conv_id", "role", "text", number).withColumns(
-        {"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)}
-    )
-
-
 def format_reply_trees(
     messages: DataFrame, branches: int = 1, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
@@ -92,40 +79,82 @@ def format_reply_trees(
 
     ``messages`` has a ``role`` and a ``text`` besides the columns that ``best_paths`` reads, which
     also tells how paths are chosen. A loss span gives the ``start`` and exclusive ``end``, in code
-    points, of one text of the trained role. Null roles and texts are empty. A message that is
-    repeated is written once; different texts under one id follow each other.
+    points, of one text of the trained role. Null roles and texts are empty. Of rows that share an
+    id, the one with the greatest role and text is written.
+    """
+    steps = best_paths(messages, branches).withColumnRenamed("message", "content")
+    contents = messages.select(message_key().alias("content"), or_empty("role"), or_empty("text"))
+    return _write_paths(steps, contents, template)
+
+
+def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """The same for rows of ``conv_id``, ``turn``, ``role`` and ``text``, each answering the last.
+
+    Every row is a turn, also a repeated one. A null turn comes last, and ties are ordered by role
+    and then by a digest of the text.
     """
-    contents = messages.select(message_key().alias("message"), or_empty("role"), or_empty("text"))
-    head = F.concat(F.lit(template.opening), template.escape("role"), F.lit(template.separator))
-    turn = F.struct(
-        "position",
-        head.alias("head"),
-        template.escape("text").alias("body"),
-        (F.col("role") == template.trained_role).alias("trained"),
+    digest = F.unhex(F.md5(F.to_json(F.array(or_empty("role"), or_empty("text")))))
+    known = turns.select(
+        "conv_id", "turn", or_empty("role"), or_empty("text"), digest.alias("digest")
     )
-    paths = (
-        best_paths(messages, branches)
-        .join(contents, "message")
-        .groupBy(F.col("message.conv_id").alias("conv_id"), "branch")
-        .agg(
-            F.max("path_score").alias("path_score"),
-            F.sort_array(F.collect_set(turn)).alias("turns"),
-        )
+    content = message_key("digest").alias("content")
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "digest")
+    numbered = known.select("conv_id", content, F.row_number().over(in_order).alias("message_id"))
+    chains = store(numbered, "chains").withColumns(
+        {"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)}
     )
-    written = F.transform(
-        "turns", lambda t: F.concat(t["head"], t["body"], F.lit(template.closing))
+    steps = best_paths(chains).join(
+        chains.select(message_key().alias("message"), "content"), "message"
     )
+    return _write_paths(steps, known.select(content, "role", "text"), template)
+
+
+def _write_paths(steps: DataFrame, contents: DataFrame, template: ChatTemplate) -> DataFrame:
+    def escaped(turn: Column) -> Column:
+        role = template.escape(turn["role"])
+        return F.struct(
+            F.concat(F.lit(template.opening), role, F.lit(template.separator)).alias("head"),
+            template.escape(turn["text"]).alias("body"),
+            (turn["role"] == template.trained_role).alias("trained"),
+        )
 
-    def loss_span(one: Column, turn_end: Column) -> Column:
+    def written(turn: Column) -> Column:
+        return F.concat(turn["head"], turn["body"], F.lit(template.closing))
+
+    def loss_span(turn: Column, turn_end: Column) -> Column:
         end = turn_end - len(template.closing)
-        span = F.struct((end - F.length(one["body"])).alias("start"), end.alias("end"))
-        return F.when(one["trained"], span)
+        span = F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end"))
+        return F.when(turn["trained"], span)
 
-    turn_ends = running_sums(F.transform(written, lambda one: F.length(one)))
-    return paths.select(
+    paths = _gather_turns(store(steps, "steps"), contents)
+    turn_ends = running_sums(F.transform("turns", lambda turn: F.length(written(turn))))
+    return paths.withColumn("turns", F.transform("turns", escaped)).select(
         "conv_id",
         "branch",
         "path_score",
-        F.array_join(written, "").alias("formatted"),
+        F.array_join(F.transform("turns", written), "").alias("formatted"),
         F.array_compact(F.zip_with("turns", turn_ends, loss_span)).alias("loss_spans"),
     )
+
+
+def _gather_turns(steps: DataFrame, contents: DataFrame) -> DataFrame:
+    """The ``turns`` of each path, in order. Texts are shuffled once, by conversation.
+
+    A tree that is too large for one task first loses the messages that are on no chosen path.
+    """
+    conversation = F.col("content.conv_id").alias("conv_id")
+    said = contents.select(conversation, "content", F.struct("role", "text").alias("said"))
+    if heavy := find_heavy_keys(said, ["conv_id"]):
+        on_paths = said.where(heavy.test).join(steps, "content", "left_semi")
+        said = said.where(~heavy.test).unionByName(on_paths)
+    step = F.struct("branch", "path_score", "position").alias("step")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "role", "text")))
+    return (
+        said.unionByName(steps.select(conversation, "content", step), allowMissingColumns=True)
+        .repartition("conv_id")
+        .groupBy("conv_id", "content")
+        .agg(F.max("said").alias("said"), F.collect_list("step").alias("steps"))
+        .select("conv_id", "said.*", F.inline("steps"))
+        .groupBy("conv_id", "branch", "path_score")
+        .agg(in_order.alias("turns"))
+    )

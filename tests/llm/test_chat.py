@@ -6,8 +6,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.llm.chat import ChatTemplate, chain_turns, format_reply_trees
+from ebbline.llm.chat import ChatTemplate, format_conversations, format_reply_trees
 from ebbline.llm.reply_trees import best_paths
+from ebbline.sources.tables import literal_table
 from tests.support.plans import physical_plan
 
 MESSAGES = "conv_id long, message_id long, parent_id long, score double, role string, text string"
@@ -94,7 +95,7 @@ def test_any_roles_and_texts_are_read_back_exactly(frame):
     }
     chats[150] = [("assistant", "long " * 100_000)]
     rows = [(n, turn, *said) for n, turns in chats.items() for turn, said in enumerate(turns)]
-    found = read_back(format_reply_trees(chain_turns(frame(TURNS, *reversed(rows)))))
+    found = read_back(format_conversations(frame(TURNS, *reversed(rows))))
     assert found == {
         n: (turns, [text for role, text in turns if role == "assistant"])
         for n, turns in chats.items()
@@ -105,12 +106,24 @@ def test_repeated_rows_are_turns_and_null_turns_come_last(frame):
     rows = frame(
         TURNS, (1, None, "user", "c"), (1, 5, "user", "b"), (1, 5, "user", "b"), (1, 5, None, "a")
     )
-    chained = chain_turns(rows).orderBy("message_id").select("text", "parent_id")
-    assert chained.collect() == [("a", None), ("b", 1), ("b", 2), ("c", 3)]
+    formatted = format_conversations(rows.withColumns(dict.fromkeys(["digest", "score"], F.lit(0))))
+    assert physical_plan(formatted).count("hashpartitioning") == 1
+    assert read_back(formatted) == {
+        1: ([("", "a"), ("user", "b"), ("user", "b"), ("user", "c")], [])
+    }
+
+
+def test_a_tree_with_most_of_the_rows_is_pruned_before_it_is_gathered(strained):
+    replies = [(1, n, 0, float(n % 77), "assistant", f"reply {n}") for n in range(1, 150)]
+    rows = [(1, 0, None, 0.0, "user", "post"), *replies, (2, 0, None, 0.0, "user", "other")]
+    assert read_back(format_reply_trees(literal_table(strained, rows, MESSAGES))) == {
+        1: ([("user", "post"), ("assistant", "reply 76")], ["reply 76"]),
+        2: ([("user", "other")], []),
+    }
 
 
 def test_no_messages_give_no_rows(frame):
-    assert format_reply_trees(chain_turns(frame(TURNS))).isEmpty()
+    assert format_conversations(frame(TURNS)).isEmpty()
 
 
 def test_a_control_string_that_cannot_be_escaped_is_refused():
