@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ebbline.errors import ConvergenceError
 from ebbline.functions.months import MonthRange
 from ebbline.models import evaluation
 from ebbline.models.logistic import LogisticModel
@@ -172,3 +173,13 @@ def test_fewer_distinct_users_than_segments(frame):
     rows = [(3, [0.0, 1.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0])]
     users = frame("user_id int, shares array<double>", *rows)
     assert rows_of(segment_users(users)) == [(1, 2, 0.0), (2, 1, 0.0), (3, 1, 0.0)]
+
+
+def test_fits_that_do_not_converge_say_so(frame):
+    rows = [(n, int(n % 3 == 0), [n % 7 / 7, n * n % 11 / 11]) for n in range(200)]
+    samples = frame("user_id int, churned int, shares array<double>", *rows)
+    features = {str(at): samples.shares[at] for at in range(2)}
+    with pytest.raises(ConvergenceError):
+        LogisticModel.fit(samples, features, max_iterations=1)
+    with pytest.raises(ConvergenceError):
+        segment_users(samples, max_iterations=1)
