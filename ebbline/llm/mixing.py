@@ -24,8 +24,8 @@ from ebbline.operators.skew import lookup
 # Decimal sums do not depend on the order of addition, so reruns and retried tasks agree.
 _COPIES = "decimal(28, 14)"
 
-# Documents of one source and size are dealt into this many lots, which tasks can share out.
-_LOTS = 1 << 16
+# Documents of one source and size are dealt into this many heaps, and each heap into as many lots.
+_LOTS = 256
 
 _OFFSET_STEPS = 1 << 40
 
@@ -130,17 +130,20 @@ def _count_copies(
     rates = source_targets(sized, recipe).select(
         origin, "source_size", "target", expected, shift.cast(_COPIES).alias("offset")
     )
-    lot = F.pmod(F.xxhash64(F.lit(recipe.seed), "doc_id"), _LOTS).alias("lot")
+    dealt = [
+        F.pmod(F.xxhash64(F.lit(recipe.seed), F.lit(level), "doc_id"), _LOTS).alias(level)
+        for level in ("heap", "lot")
+    ]
 
     def rated(table: DataFrame) -> DataFrame:
-        return lookup(table.select("*", origin, lot), rates, ["origin"], spread_by="doc_id")
+        return lookup(table.select("*", origin, *dealt), rates, ["origin"], spread_by="doc_id")
 
     lined_up = with_total_before(
         rated(rows),
         "expected",
         "before",
         keys=["source"],
-        levels=["size", "lot"],
+        levels=["size", "heap", "lot"],
         ties=ties,
         narrow=rated(sized),
     )
