@@ -9,11 +9,13 @@ that does not fit it, and the next run finishes the work.
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbline.concurrency import run_together
 from ebbline.errors import DataCheckError
 from ebbline.operators.layout import (
     CODE_COLUMNS,
@@ -23,7 +25,7 @@ from ebbline.operators.layout import (
     encode_ordinal,
     fit_codes,
 )
-from ebbline.operators.sessions import drop_uncategorised_sessions, name_exit
+from ebbline.operators.sessions import drop_uncategorised_sessions, name_exit, spread_days
 from ebbline.operators.validation import in_months_of
 from ebbline.plans import session_tables as tables
 from ebbline.plans.inputs import AppData
@@ -63,8 +65,12 @@ class SessionStore:
         """Store all months of the data, in place of whatever was there."""
         menus, sessions, days = self._describe(data, _NO_MENUS)
         self._withdraw_legend(menus)
-        codes = self.out.write_table(_CODES, fit_codes(attribute_values(days)))
-        dataset = tables.wide_dataset(sessions, days, menus, codes)
+        codes, described = run_together(
+            data.spark,
+            lambda: self.out.write_table(_CODES, fit_codes(attribute_values(days))),
+            partial(spread_days, sessions, days),
+        )
+        dataset = tables.wide_dataset(described, menus, codes)
         stored = self.out.write_table(DATASET_TABLE, dataset, ["month"])
         tables.check_session_count(days, stored)
         self._publish_legend(menus, stored)
@@ -93,7 +99,7 @@ class SessionStore:
         codes = self.out.write_table(_CODES, fit_codes(values.drop("is_new")))
         for group in groups:
             self._refit(group, FeatureLayout.for_sessions(menus), codes)
-        dataset = tables.wide_dataset(sessions, days, menus, codes)
+        dataset = tables.wide_dataset(spread_days(sessions, days), menus, codes)
         for months in steps:
             in_step = F.col("month").isin(list(months))
             stored = self.out.write_months(DATASET_TABLE, dataset.where(in_step), months)
@@ -107,7 +113,13 @@ class SessionStore:
     def _describe(data: AppData, known: Menus) -> tuple[Menus, DataFrame, DataFrame]:
         data.check(*tables.DATASET_INPUTS)
         menus = tables.app_menus(data).followed_by(known)
-        sessions = drop_uncategorised_sessions(tables.profile_sessions(data, menus))
+        # The plans of the member side are long, and are built while the log is being read.
+        profiles, _ = run_together(
+            data.spark,
+            partial(tables.profile_sessions, data, menus),
+            lambda: (data.member_states, data.members, data.counted_missions),
+        )
+        sessions = drop_uncategorised_sessions(profiles)
         return menus, sessions, tables.describe_days(data, sessions)
 
     def _groups_of_months(self, other_than: Collection[date]) -> list[DataFrame]:

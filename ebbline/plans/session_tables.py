@@ -103,15 +103,15 @@ def features_on(days: DataFrame, profiles: DataFrame, menus: Menus) -> DataFrame
     return session_ops.with_feature_vectors(described, menus)
 
 
-def wide_dataset(sessions: DataFrame, days: DataFrame, menus: Menus, codes: DataFrame) -> DataFrame:
-    """The session dataset in its stored form, with a column per feature.
+def wide_dataset(described: DataFrame, menus: Menus, codes: DataFrame) -> DataFrame:
+    """Sessions that have their day's columns, in the stored form with a column per feature.
 
     Coded attributes stay beside their codes, so that stored months can be recoded on their own.
     """
-    described = encode_ordinal(session_ops.spread_days(sessions, days), codes, "session_id")
+    coded = encode_ordinal(described, codes, "session_id")
     layout = FeatureLayout.for_sessions(menus)
     arrays = [block.column for block in layout.blocks]
-    dataset = session_ops.with_feature_vectors(gather_months(described), menus)
+    dataset = session_ops.with_feature_vectors(gather_months(coded), menus)
     columns = [*SESSION, *SESSION_COLUMNS, *CODE_COLUMNS, *_DAY_COLUMNS, *LABEL_COLUMNS, *arrays]
     return layout.widen(dataset.select(*columns))
 
