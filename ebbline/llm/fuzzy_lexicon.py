@@ -19,9 +19,16 @@ ANY_ENDING = "*"
 # A term may have one edit from the first of these lengths on, and two from the second.
 _LENGTHS_FOR_EDITS = (5, 9)
 
+# Symbols that writers put inside a word: some stand for the letter they look like, others for any.
+_LOOK_ALIKES = {"@": "a", "!": "i", "$": "s"}
+_BLANKS = "*#"
+_MOST_SYMBOLS_IN_A_ROW = 2
+
 _DEAD, _START, _UNBUILT = 0, 1, -1
 _ROOT = 0
-_SEPARATOR, _OTHER_LETTER = 0, 1
+
+# A trie node, and the letter that must follow if the last one was read too early to get there.
+_Place = tuple[int, str | None]
 
 
 class Match(NamedTuple):
@@ -35,7 +42,10 @@ class Match(NamedTuple):
 
 
 def allowed_edits(term: str) -> int:
-    """How many letters may be inserted, deleted or replaced. Stems must be spelled right."""
+    """How often a letter may be inserted, deleted, replaced or swapped with the next.
+
+    Stems must be spelled right.
+    """
     return 0 if term.endswith(ANY_ENDING) else sum(len(term) >= n for n in _LENGTHS_FOR_EDITS)
 
 
@@ -43,7 +53,8 @@ class FuzzyLexicon:
     """Matches lower-case terms with runs of letters and digits, in any case.
 
     The first letter must be right: writers keep it even when they disguise a word, and it is what
-    sets most ordinary words apart.
+    sets most ordinary words apart. A run that matches nothing is read again together with those
+    that symbols join to it, as in ``cr@zy`` or ``cr*zy``.
     """
 
     def __init__(self, terms: Sequence[str]):
@@ -55,14 +66,18 @@ class FuzzyLexicon:
             self._add(number, term)
         self._longest = max(map(len, terms), default=0) + len(_LENGTHS_FOR_EDITS)
 
-        self._letters = ["", "", *sorted(set("".join(terms)) - {ANY_ENDING})]
+        self._letters = ["", *sorted(set("".join(terms)) - {ANY_ENDING})]
         every_character = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
-        self._alphabet = np.strings.isalnum(every_character).astype(np.uint16) * _OTHER_LETTER
+        self._is_in_word = np.strings.isalnum(every_character)
+        self._alphabet = np.zeros(len(every_character), np.uint16)
         for code, letter in enumerate(self._letters):
             both_cases = [ord(form) for form in (letter, letter.upper()) if len(form) == 1]
-            self._alphabet[both_cases] = code
+            self._alphabet[both_cases], self._is_in_word[both_cases] = code, True
+        for symbol, letter in _LOOK_ALIKES.items():
+            if symbol not in self._letters:
+                self._alphabet[ord(symbol)] = self._alphabet[ord(letter)]
 
-        self._states = [frozenset(), frozenset({(_ROOT, 0)})]
+        self._states = [frozenset(), frozenset({((_ROOT, None), 0)})]
         self._numbers = {state: number for number, state in enumerate(self._states)}
         self._accepted: list[tuple[int, int] | None] = [None, None]
         self._table = np.full((64, len(self._letters)), _UNBUILT, np.int32)
@@ -71,19 +86,28 @@ class FuzzyLexicon:
         """The words that match, in order, each with the first of the terms closest to it."""
         offsets = offsets_of([len(text) + 1 for text in texts])
         joined = " ".join([*texts, ""]).encode("utf-32-le", "surrogatepass")
-        letters = self._alphabet.take(np.frombuffer(joined, np.uint32))
-        edges = np.flatnonzero(np.diff(letters != _SEPARATOR, prepend=False))
-        starts, ends = edges[0::2], edges[1::2]
-        finals = self._run(letters, starts, ends)
-        found = np.flatnonzero(np.array([bool(best) for best in self._accepted])[finals])
-        owners = np.searchsorted(offsets, starts[found], side="right") - 1
-        places = owners, starts[found] - offsets[owners], ends[found] - offsets[owners], finals[
-            found
-        ]
-        for text, start, end, state in zip(*(column.tolist() for column in places)):
+        starts, ends, finals = self._accepted_words(np.frombuffer(joined, np.uint32))
+        owners = np.searchsorted(offsets, starts, side="right") - 1
+        found = owners, starts - offsets[owners], ends - offsets[owners], finals
+        for text, start, end, state in zip(*(column.tolist() for column in found)):
             edits, term = self._accepted[state]
             yield Match(text, start, end, term, edits)
 
+    def _accepted_words(self, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The starts, ends and final states of the words that match."""
+        letters = self._alphabet.take(characters)
+        edges = np.flatnonzero(np.diff(self._is_in_word.take(characters), prepend=False))
+        starts, ends = edges[0::2], edges[1::2]
+        finals = self._run(letters, starts, ends)
+        first, last = _joined_runs(characters, starts, ends)
+        together = self._run(letters, starts[first], ends[last])
+        accepts = np.array([best is not None for best in self._accepted])
+        is_disguised = accepts[together] & ~accepts[finals[first]]
+        disguised = first[is_disguised]
+        finals[disguised], ends[disguised] = together[is_disguised], ends[last[is_disguised]]
+        found = np.flatnonzero(accepts[finals])
+        return starts[found], ends[found], finals[found]
+
     def _run(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The state that each word ends in. Past the longest term, a state no longer changes."""
         finals = np.full(len(starts), _START, np.int32)
@@ -101,30 +125,47 @@ class FuzzyLexicon:
         return finals
 
     def _build(self, state: int, letter: int) -> None:
-        reached: dict[int, int] = {}
-        for node, edits in self._states[state]:
-            self._reach(node, edits + (self._endings.get(node) != node), reached)
-            for expected, child in self._children[node].items():
-                is_right = expected == self._letters[letter]
-                if is_right or node != _ROOT:
-                    self._reach(child, edits + (not is_right), reached)
+        reached: dict[_Place, int] = {}
+        for (node, owed), edits in self._states[state]:
+            if owed is None:
+                self._read(self._letters[letter], node, edits, reached)
+            elif owed == self._letters[letter]:
+                self._reach(node, edits, reached)
         following = self._number(frozenset(reached.items()))
         self._table[state, letter] = following
 
-    def _reach(self, node: int, edits: int, reached: dict[int, int]) -> None:
+    def _read(self, letter: str, node: int, edits: int, reached: dict[_Place, int]) -> None:
+        """Take a letter as inserted, as right, as replaced, or as the first of a swapped pair."""
+        self._reach(node, edits + (self._endings.get(node) != node), reached)
+        for expected, child in self._children[node].items():
+            if expected == letter:
+                self._reach(child, edits, reached)
+            elif node != _ROOT:
+                self._reach(child, edits + 1, reached)
+                if letter in self._children[child]:
+                    self._note((self._children[child][letter], expected), edits + 1, reached)
+
+    def _reach(self, node: int, edits: int, reached: dict[_Place, int]) -> None:
         """Note a node, and those below it that are reached by leaving letters out."""
-        if edits <= self._budgets[node] and edits < reached.get(node, edits + 1):
-            reached[node] = edits
+        if self._note((node, None), edits, reached):
             if node in self._endings:
                 self._reach(self._endings[node], edits, reached)
             for child in self._children[node].values():
                 self._reach(child, edits + 1, reached)
 
-    def _number(self, state: frozenset[tuple[int, int]]) -> int:
+    def _note(self, place: _Place, edits: int, reached: dict[_Place, int]) -> bool:
+        """Keep a way to a place if some term below allows it and no known way is as short."""
+        is_new = edits <= self._budgets[place[0]] and edits < reached.get(place, edits + 1)
+        if is_new:
+            reached[place] = edits
+        return is_new
+
+    def _number(self, state: frozenset[tuple[_Place, int]]) -> int:
         if state not in self._numbers:
             self._numbers[state] = len(self._states)
             self._states.append(state)
-            ended = [(edits, *self._terms[node]) for node, edits in state if node in self._terms]
+            settled = [(node, edits) for (node, owed), edits in state if owed is None]
+            ended = [(edits, *self._terms[node]) for node, edits in settled if node in self._terms]
             allowed = [(edits, term) for edits, term, budget in ended if edits <= budget]
             self._accepted.append(min(allowed, default=None))
             if len(self._states) > len(self._table):
@@ -148,3 +189,14 @@ class FuzzyLexicon:
         self._children.append({})
         self._budgets.append(0)
         return len(self._children) - 1
+
+
+def _joined_runs(
+    characters: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last of each chain of runs that have only a few symbols between them."""
+    symbols = [ord(symbol) for symbol in (*_LOOK_ALIKES, *_BLANKS)]
+    joined = np.flatnonzero(np.isin(characters[ends[:-1]], symbols))
+    joined = joined[starts[joined + 1] - ends[joined] <= _MOST_SYMBOLS_IN_A_ROW]
+    joined = joined[np.isin(characters[starts[joined + 1] - 1], symbols)]
+    return np.setdiff1d(joined, joined + 1), np.setdiff1d(joined + 1, joined)

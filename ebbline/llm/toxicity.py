@@ -36,9 +36,15 @@ MAX_LEARNED_TERMS = 1_000
 
 _REPORTING_WORDS = frozenset({"called", "quote", "quoted", "said", "says", "term", "word", "wrote"})
 _ADDRESSING_WORDS = frozenset({"you", "your", "yours", "yourself"})
-_QUOTATION = re.compile(r'"[^"\n]*"|“[^”\n]*”|„[^“\n]*“|«[^»\n]*»|^>.*', re.MULTILINE)
+
+# A straight mark opens only before a word and closes only after one. Otherwise a window that
+# begins inside one quotation would take the gap before the next for another.
+_QUOTATION = re.compile(
+    r'(?<![\w.!?])"(?=[^\s,.;])[^"\n]*(?<=\S)"(?!\w)|“(?=\S)[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»'
+)
 _CONTEXT_WORDS = 4
 _CONTEXT_CHARS = 160
+_CITED_LINE_CHARS = 2_000
 _QUOTED_STRENGTH, _AIMED_STRENGTH, _STRENGTH_PER_EDIT = 0.25, 1.25, 0.85
 
 _STEM_LENGTHS = (4, 5, 6, 7)
@@ -126,12 +132,12 @@ class ToxicityModel:
 
 def context_strength(text: str, start: int, end: int) -> float:
     """How much a word counts, by whether its surroundings quote it or aim it at someone."""
-    begin = max(0, start - _CONTEXT_CHARS)
-    window = text[begin : end + _CONTEXT_CHARS]
-    if any(quote.start() < start - begin < quote.end() for quote in _QUOTATION.finditer(window)):
+    left, right = max(0, start - _CONTEXT_CHARS), end + _CONTEXT_CHARS
+    quotations = _QUOTATION.finditer(text, left, right)
+    if _is_in_cited_line(text, start) or any(q.start() < start < q.end() for q in quotations):
         return _QUOTED_STRENGTH
-    before = _cues(window[: start - begin].rsplit(None, _CONTEXT_WORDS)[-_CONTEXT_WORDS:])
-    after = _cues(window[end - begin :].split(None, _CONTEXT_WORDS)[:_CONTEXT_WORDS])
+    before = _cues(text[left:start].rsplit(None, _CONTEXT_WORDS)[-_CONTEXT_WORDS:])
+    after = _cues(text[end:right].split(None, _CONTEXT_WORDS)[:_CONTEXT_WORDS])
     if _ADDRESSING_WORDS & (before | after):
         return _AIMED_STRENGTH
     return _QUOTED_STRENGTH if _REPORTING_WORDS & before else 1.0
@@ -191,6 +197,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.verdict()["score"] < threshold)
 
 
+def _is_in_cited_line(text: str, position: int) -> bool:
+    """Whether a line that begins with ``>``, as a reply cites one, began shortly before."""
+    line = text.rfind("\n", max(0, position - _CITED_LINE_CHARS), position) + 1
+    return position - line < _CITED_LINE_CHARS and text.startswith(">", line)
+
+
 def _cues(words: Sequence[str]) -> set[str]:
     return set(re.findall(r"\w+", " ".join(words).lower()))
 

@@ -3,9 +3,11 @@
 from functools import cache
 from itertools import product
 
+import pytest
+
 from ebbline.llm.fuzzy_lexicon import FuzzyLexicon, allowed_edits
 from ebbline.llm.queries import toxicity_scores
-from ebbline.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from ebbline.llm.toxicity import context_strength, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.texts import prose
 
 LABELS = "doc_id bigint, label int"
@@ -15,9 +17,10 @@ LABELS = "doc_id bigint, label int"
 def distance(a: str, b: str) -> int:
     if not a or not b:
         return len(a) + len(b)
-    return min(
-        distance(a[1:], b) + 1, distance(a, b[1:]) + 1, distance(a[1:], b[1:]) + (a[0] != b[0])
-    )
+    ways = [distance(a[1:], b) + 1, distance(a, b[1:]) + 1, distance(a[1:], b[1:]) + (a[0] != b[0])]
+    if a[:2] == b[1::-1]:
+        ways.append(distance(a[2:], b[2:]) + 1)
+    return min(ways)
 
 
 def test_the_automaton_agrees_with_edit_distances():
@@ -33,6 +36,42 @@ def test_the_automaton_agrees_with_edit_distances():
     assert set(FuzzyLexicon(terms).find([f"😀 {word.upper()}!" for word in words])) == expected
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("an idoit", [("idoit", 1)]),
+        ("a diiot", []),
+        ("stup!d a$$hole!", [("stup!d", 0), ("a$$hole", 0)]),
+        ("st*pid b@$t*rd", [("st*pid", 1), ("b@$t*rd", 1)]),
+        ("idiot!idiot **stupid**", [("idiot", 0), ("idiot", 0), ("stupid", 0)]),
+        ("stup! d, st**id, a$$$hole, me@home 2*3", []),
+        ("!@$", []),
+    ],
+)
+def test_swapped_letters_and_symbols_do_not_hide_a_term(text, expected):
+    matches = FuzzyLexicon(["asshole", "bastard", "idiot", "stupid"]).find(["id!", text, "ot"])
+    assert [(text[match.start : match.end], match.edits) for match in matches] == expected
+
+
+@pytest.mark.parametrize(
+    ("text", "is_quoted"),
+    [
+        (f'"{"calm " * 60}end." Shut up, idiot. Then "fine" again.', False),
+        (f'"{"calm " * 60}end", no, idiot, "fine" again.', False),
+        ('A 5" nail, idiot, not a 6" one.', False),
+        ('First "fine", then ("idiot!") and "more".', True),
+        ("Dort stand „idiot“.", True),
+        (f"Hello.\n> {'calm ' * 60}idiot", True),
+        ("> Hello.\nidiot", False),
+        (f"{'a > b ' * 60}idiot", False),
+    ],
+    ids=lambda value: str(value)[-24:],
+)
+def test_only_what_lies_inside_a_quotation_counts_as_quoted(text, is_quoted):
+    start = text.index("idiot")
+    assert (context_strength(text, start, start + len("idiot")) < 1) == is_quoted
+
+
 def test_without_labels_the_seeds_catch_misspellings_and_spare_quotations(corpus, frame):
     expected = {
         "What an IDIOT!": True,
