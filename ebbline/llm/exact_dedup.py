@@ -31,12 +31,13 @@ def find_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataF
     """
     digests = _digests(docs)
     marked = _mark_frequent(digests, frequent_digests(digests, counters))
-    settled = marked.where(_is_surplus()).withColumn("kept", F.lit(False))
+    is_frequent = F.col("group_size").isNotNull()
+    settled = marked.where(is_frequent).withColumn("kept", F.col("row_no") == F.col("keep_row_no"))
     group = Window.partitionBy("text_sha256")
-    grouped = marked.where(~_is_surplus()).withColumns(
+    grouped = marked.where(~is_frequent).withColumns(
         {
             "keep_id": F.min("doc_id").over(group),
-            "group_size": F.coalesce("group_size", F.count("*").over(group)),
+            "group_size": F.count("*").over(group),
             "kept": _place_in_group() == 1,
         }
     )
@@ -45,7 +46,10 @@ def find_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataF
 
 
 def drop_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
-    """The rows that stay, unchanged."""
+    """The rows that stay, unchanged.
+
+    Rows that tie with a frequent text's winner are shuffled too, but only one from each task.
+    """
     rows = docs.select("doc_id", _digest(), F.struct("*").alias("row"))
     marked = _mark_frequent(rows, frequent_digests(_digests(docs), counters))
     placed = marked.where(~_is_surplus()).withColumn("place", _place_in_group())
@@ -55,6 +59,8 @@ def drop_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataF
 def frequent_digests(digests: DataFrame, counters: int | None = None) -> DataFrame:
     """The frequent digests with their exact ``group_size`` and ``keep_id``: ``counters`` at most.
 
+    ``keep_row_no`` is the winner's ``row_no``, which tells it from other rows with the same id.
+
     Summaries merge by addition (Agarwal et al., "Mergeable Summaries", 2012), and every frequent
     digest is among the ``counters`` largest sums.
     """
@@ -72,10 +78,15 @@ def frequent_digests(digests: DataFrame, counters: int | None = None) -> DataFra
         .orderBy(F.desc("at_least"), "text_sha256")
         .limit(counters)
     )
+    winner = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_no"))
     confirmed = (
         digests.join(F.broadcast(nominees), "text_sha256", "left_semi")
         .groupBy("text_sha256")
-        .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(
+            winner["doc_id"].alias("keep_id"),
+            winner["row_no"].alias("keep_row_no"),
+            F.count("*").alias("group_size"),
+        )
         .where(F.col("group_size") > digests.count() / (counters + 1))
     )
     return store(confirmed, "frequent-digests")
@@ -97,7 +108,9 @@ def _digest() -> Column:
 
 
 def _digests(docs: DataFrame) -> DataFrame:
-    return store(docs.select("doc_id", _digest()), "digests")
+    """Each row's id, digest and a number of its own. Being stored, the numbers never change."""
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    return store(docs.select("doc_id", _digest(), row_no), "digests")
 
 
 def _mark_frequent(rows: DataFrame, frequent: DataFrame) -> DataFrame:

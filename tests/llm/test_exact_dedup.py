@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ebbline.llm.exact_dedup import (
     drop_exact_duplicates,
@@ -17,6 +18,7 @@ from ebbline.llm.exact_dedup import (
 )
 from ebbline.llm.queries import exact_duplicates
 from tests.support.compare import DEFINITIONS, assert_matches_sql
+from tests.support.plans import physical_plan
 
 LONG = "word " * 100_000
 ROWS = [
@@ -55,9 +57,24 @@ def test_the_filter_keeps_one_unchanged_row_of_each_text(corpus):
 
 
 def test_only_confirmed_digests_are_broadcast(frame):
-    digests = [(n, "hot" if n % 3 == 0 else f"rare {n}") for n in range(3, 303)]
-    frequent = frequent_digests(frame("doc_id bigint, text_sha256 string", *digests), counters=5)
-    assert frequent.collect() == [("hot", 3, 100)]
+    digests = [(n, "hot" if n % 3 == 0 else f"rare {n}", -n) for n in range(3, 303)]
+    table = frame("doc_id bigint, text_sha256 string, row_no bigint", *digests)
+    assert frequent_digests(table, counters=5).collect() == [("hot", 3, -3, 100)]
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_is_repeated_very_often_does_not_gather_in_one_task(corpus, doc_id):
+    docs = corpus([(doc_id, "again")] * 400).repartition(4)
+    report = find_exact_duplicates(docs, counters=2)
+    rows = report.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.keep_id, row.group_size, row.kept) for row in rows) == {
+        (doc_id, 400, True): 1,
+        (doc_id, 400, False): 399,
+    }
+    assert len({row.task for row in rows}) > 1
+
+    kept = drop_exact_duplicates(docs, counters=2)
+    assert kept.count() == 1 and "row_number(), 1, Partial" in physical_plan(kept)
 
 
 @given(st.lists(st.lists(st.sampled_from("aaaaabbbcdefgh")), max_size=5), st.integers(1, 4))
