@@ -179,15 +179,14 @@ def redact_personal_data(
     Spans that overlap leave one tag each, and none of their text. A null text stays null.
     """
 
+    def gap(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
+
     def redacted(spans: Column) -> Column:
         # Sorted apart from the starts, the nth end lies before the next start only at a real gap.
         gap_starts = F.array_prepend(F.array_sort(spans["end"]), 0)
         gap_ends = F.array_append(spans["start"], F.length("text"))
-        gaps = F.zip_with(
-            gap_starts, gap_ends, lambda start, end: F.struct(
-                start.alias("start"), end.alias("end")
-            )
-        )
+        gaps = F.zip_with(gap_starts, gap_ends, gap)
         tags = F.transform(spans, lambda span: F.format_string("<%s>", F.upper(span["kind"])))
         parts = F.zip_with(cut_out(F.col("text"), gaps), tags, lambda a, b: F.concat_ws("", a, b))
         return F.when(F.size(spans) > 0, F.array_join(parts, "")).otherwise(F.col("text"))
