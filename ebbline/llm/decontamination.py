@@ -5,7 +5,8 @@ substitution at an ignored position. The hashes of documents and benchmark items
 around the hits the two texts are laid side by side and compared word for word.
 
 A bitmap of bounded size is all that is broadcast. It lets nearly all hashes of the corpus be
-dropped where they are made, so that the join shuffles little more than true hits.
+dropped where they are made, so that the join shuffles little more than true hits. It joins distinct
+wordings, so a passage that many documents and many items share is verified only once.
 
 Words are runs of letters and digits, in lower case. Null and empty texts overlap with nothing. A
 row is identified by its id and its text together, so null and repeated ids are judged by their
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.expressions import bind, or_empty
 from ebbline.llm.tables import store
-from ebbline.operators.skew import lookup, salted_join
+from ebbline.operators.skew import find_heavy_keys, lookup, salted_join, split_join
 
 # The bitmap has this many 64-bit words at most. Empty ones take no room.
 BITMAP_WORDS = 1 << 21
@@ -76,26 +77,18 @@ def find_overlaps(
     ``item_id`` and a ``text``. The bitmap should have about as many words as the benchmark; with
     fewer, more is shuffled but nothing is missed.
     """
-    item_seeds = store(
-        _distinct_contexts(_seeded(benchmark, "item_id", seeds), seeds), "item-seeds"
+    doc_seeds, item_seeds, matches = _search(docs, benchmark, seeds, bitmap_words)
+    in_docs = doc_seeds.select("wording", F.col("text").alias("doc"), "at")
+    in_items = item_seeds.select("wording", "text", "at").toDF("item_wording", "item", "item_at")
+    origins = salted_join(matches, in_items, ["item_wording"], "inner", spread_by="wording")
+    hits = salted_join(in_docs, origins, ["wording"], "inner", spread_by="doc")
+    at, item_at = F.col("at"), F.col("item_at")
+    alignments = hits.groupBy("doc", "item", (at - item_at).alias("shift")).agg(
+        F.min(at + F.col("start")).alias("start"),
+        F.max(at + F.col("end")).alias("end"),
+        F.min(item_at + F.col("start")).alias("item_start"),
     )
-    likely = _pass_bitmap(_seeded(docs, "doc_id", seeds), item_seeds, bitmap_words)
-    doc_seeds = store(_distinct_contexts(likely, seeds), "doc-seeds")
-    hits = salted_join(
-        doc_seeds.select("seed", F.col("text").alias("doc"), "at", "context"),
-        item_seeds.select("seed", F.struct("text", "at", "context", "size").alias("item")),
-        ["seed"],
-        "inner",
-        spread_by="doc",
-    )
-    shift = (F.col("at") - F.col("item.at")).alias("shift")
-    alignments = (
-        hits.select("doc", "item.text", shift, F.inline(_matching_windows(seeds)))
-        .groupBy("doc", F.col("text").alias("item"), "shift")
-        .agg(F.min("item_start").alias("item_start"), F.max("item_end").alias("item_end"))
-    )
-    ends = ((F.col(f"item_{name}") + F.col("shift")).alias(name) for name in ("start", "end"))
-    return store(alignments.select("doc", "item", *ends, "item_start"), "overlaps")
+    return store(alignments.drop("shift"), "overlaps")
 
 
 def flag_contaminated(
@@ -122,12 +115,40 @@ def flag_contaminated(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """The rows that overlap with no item, unchanged."""
-    leaking = find_overlaps(docs, benchmark, seeds).select("doc").distinct()
+    """The rows that overlap with no item, unchanged. Documents are never paired with items."""
+    doc_seeds, _, matches = _search(docs, benchmark, seeds, BITMAP_WORDS)
+    leaked = matches.select("wording").distinct()
+    hits = lookup(doc_seeds, leaked, ["wording"], "left_semi", spread_by="text")
+    leaking = store(hits.select(F.col("text").alias("doc")).distinct(), "leaking")
     rows = docs.select(_identity("doc_id").alias("doc"), F.struct("*").alias("row"))
     return lookup(rows, leaking, ["doc"], "left_anti", spread_by="doc").select("row.*")
 
 
+def _search(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, bitmap_words: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The likely seeds of the documents, all seeds of the items, and which wordings match."""
+    of_items = _seeded(benchmark, "item_id", seeds)
+    item_seeds = store(_distinct_contexts(of_items, seeds), "item-seeds")
+    likely = _pass_bitmap(_seeded(docs, "doc_id", seeds), item_seeds, bitmap_words)
+    doc_seeds = store(_distinct_contexts(likely, seeds), "doc-seeds")
+    return doc_seeds, item_seeds, store(_verify(doc_seeds, item_seeds, seeds), "matches")
+
+
+def _verify(doc_seeds: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each ``wording`` and ``item_wording`` that agree, and how far around their hit they do."""
+    found = doc_seeds.select("seed", "wording", "context").distinct()
+    wanted = item_seeds.select("seed", F.struct("wording", "context", "width").alias("item"))
+    heavy = find_heavy_keys(doc_seeds, ["seed"])
+    hits = split_join(found, wanted.distinct(), ["seed"], "inner", "wording", heavy)
+    item_wording = F.col("item.wording").alias("item_wording")
+    return (
+        hits.select("wording", item_wording, F.inline(_matching_windows(seeds)))
+        .groupBy("wording", "item_wording")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
+
+
 def _identity(id_column: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(or_empty("text")).alias("digest"))
 
@@ -159,13 +180,14 @@ def _distinct_contexts(seeded: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Each seed with its ``context``: the words of all windows around it, null beyond the text.
 
     Equal contexts verify alike, so a text keeps the first. Two texts that repeat one phrase many
-    times would otherwise meet once for every pair of repeats.
+    times would otherwise meet once for every pair of repeats. ``width`` is the length of the text's
+    windows, and ``wording`` a digest of everything that verification looks at.
     """
     around = (F.get("words", F.col("at") + step) for step in range(-seeds.lead, seeds.window))
-    alike = seeded.groupBy(
-        "seed", "text", F.size("words").alias("size"), F.array(*around).alias("context")
-    )
-    return alike.agg(F.min("at").alias("at"))
+    width = F.least(F.size("words"), F.lit(seeds.window)).alias("width")
+    alike = seeded.groupBy("seed", "text", width, F.array(*around).alias("context"))
+    wording = F.unhex(F.md5(F.struct("seed", "width", "context").cast("string")))
+    return alike.agg(F.min("at").alias("at")).withColumn("wording", wording)
 
 
 def _pass_bitmap(doc_seeds: DataFrame, item_seeds: DataFrame, bitmap_words: int) -> DataFrame:
@@ -181,9 +203,9 @@ def _pass_bitmap(doc_seeds: DataFrame, item_seeds: DataFrame, bitmap_words: int)
 
 
 def _matching_windows(seeds: SpacedSeeds) -> Column:
-    """The windows around a hit in which both texts agree, as positions in the item."""
-    width = F.least("item.size", F.lit(seeds.window))
-    tolerated = F.when(F.col("item.size") >= seeds.window, seeds.substitutions).otherwise(0)
+    """The windows around a hit in which both texts agree, counted from the hit."""
+    width = F.col("item.width")
+    tolerated = F.when(width == seeds.window, seeds.substitutions).otherwise(0)
 
     def windows(same: Column) -> Column:
         def window(offset: Column) -> Column:
@@ -191,10 +213,8 @@ def _matching_windows(seeds: SpacedSeeds) -> Column:
             agrees = (F.size(compared) == width) & (
                 F.size(F.array_remove(compared, True)) <= tolerated
             )
-            start = F.col("item.at") - seeds.lead + offset
-            return F.when(
-                agrees, F.struct(start.alias("item_start"), (start + width).alias("item_end"))
-            )
+            start = offset - seeds.lead
+            return F.when(agrees, F.struct(start.alias("start"), (start + width).alias("end")))
 
         return F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(seeds.lead)), window))
 

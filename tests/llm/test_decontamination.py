@@ -5,6 +5,7 @@ from itertools import combinations
 import pyarrow.parquet as pq
 import pytest
 
+from ebbline.llm import decontamination
 from ebbline.llm.decontamination import (
     SpacedSeeds,
     drop_contaminated,
@@ -12,6 +13,8 @@ from ebbline.llm.decontamination import (
     flag_contaminated,
 )
 from ebbline.llm.queries import benchmark_contamination
+from ebbline.llm.tables import store
+from ebbline.sources.tables import literal_table
 from tests.llm.texts import made_up_words, prose
 
 ITEMS = "item_id bigint, text string"
@@ -72,6 +75,26 @@ def test_texts_that_repeat_one_phrase_do_not_meet_once_per_pair_of_repeats(corpu
     assert report.select("contaminated", "n_items").collect() == [(True, 1)]
 
 
+def test_a_passage_that_many_documents_and_items_share_is_verified_once(strained, monkeypatch):
+    sizes = {}
+
+    def store_and_count(rows, label):
+        stored = store(rows, label)
+        sizes[label] = stored.count()
+        return stored
+
+    monkeypatch.setattr(decontamination, "store", store_and_count)
+    passage = " ".join(ITEM)
+    rows = [*((n, passage) for n in range(60)), (60, prose(2, 40))]
+    docs = literal_table(strained, rows, "doc_id bigint, text string")
+    benchmark = literal_table(strained, rows[:50], ITEMS)
+    assert drop_contaminated(docs, benchmark).collect() == rows[60:]
+    assert sizes["matches"] == sizes["item-seeds"] / 50 and sizes["leaking"] == 60
+
+    report = sorted(flag_contaminated(docs, benchmark).collect())
+    assert report == [*((n, True, 50, 40) for n in range(60)), (60, False, 0, 0)]
+
+
 def test_an_empty_benchmark_flags_nothing(corpus, frame):
     report = flag_contaminated(corpus([(1, prose(1, 40))]), frame(ITEMS))
     assert report.collect() == [(1, False, 0, 0)]
