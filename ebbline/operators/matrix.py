@@ -57,10 +57,9 @@ def user_month_matrix(usage: DataFrame, depth: int, size: int) -> DataFrame:
         F.sum(cell["exits"]).alias("categorised_exits"),
     )
     cells = F.col("cells")
-    return gather_months(user_months).withColumns(
-        {
-            "visited": category_visit_flags(cells, size),
-            "exit_share": user_exit_share(cells, F.col("categorised_exits"), size),
-            "dwell": user_category_dwell(cells, size),
-        }
-    ).drop("cells", "categorised_exits")
+    blocks = {
+        "visited": category_visit_flags(cells, size),
+        "exit_share": user_exit_share(cells, F.col("categorised_exits"), size),
+        "dwell": user_category_dwell(cells, size),
+    }
+    return gather_months(user_months).withColumns(blocks).drop("cells", "categorised_exits")

@@ -130,9 +130,8 @@ def _store_views(
     judged = judge_views(data.raw(layout.table), layout).drop(*without).persist()
     try:
         views = gather_months(judged.where(reject.isNull()).drop("reject"))
-        rejects = judged.where(reject.isNotNull()).select("reject.*").hint(
-            "rebalance", "file_month"
-        )
+        unusable = judged.where(reject.isNotNull()).select("reject.*")
+        rejects = unusable.hint("rebalance", "file_month")
         outcomes = judged.agg(*_outcomes(reject["failed_rule"], view_rules(layout)))
         stored, _, counts = run_together(
             data.spark,
