@@ -24,6 +24,29 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return last.select(*keys, "_last.*").select(*rows.columns)
 
 
+def flag_last(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyKeys | None, name: str
+) -> DataFrame:
+    """Add a column that is 1 on each key's last row and else 0. The last of ``order`` is unique.
+
+    The rows are read and shuffled once, and nothing is joined. A heavy key is dealt out over many
+    slices, and only the last row of each meets the others in a second window.
+    """
+
+    def is_last(*within: str) -> Column:
+        window = Window.partitionBy(*within).orderBy(*order)
+        return F.lead(F.lit(0), 1, 1).over(window)
+
+    if heavy is None:
+        return rows.withColumn(name, is_last(*keys))
+    sliced = rows.withColumn(_SLICE, heavy.slice_by(order[-1]))
+    flagged = sliced.withColumn(name, is_last(*keys, _SLICE))
+    # No part of a product can be pushed below the window, so both branches share its shuffle.
+    is_finalist = F.col(name) * F.col(_SLICE) > 0
+    finalists = flagged.where(is_finalist).withColumn(name, is_last(*keys))
+    return flagged.where(~is_finalist).unionByName(finalists).drop(_SLICE)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows in order within each key, with window functions that hold up under skew.
@@ -71,6 +94,20 @@ class Timeline:
         value = F.when(has_next, F.lead(column).over(window)).otherwise(F.col(_CARRY))
         return replace(self, ordinary=ordinary, sliced=carried.withColumn(name, value).drop(_CARRY))
 
+    def with_previous(self, value: Column, name: str) -> Self:
+        """Add the last ``value`` among the key's earlier rows that is not null, if there is one."""
+        earlier = (Window.unboundedPreceding, -1)
+        latest = F.last(value, ignorenulls=True)
+        in_key = latest.over(self._within(*self.keys).rowsBetween(*earlier))
+        ordinary = self.ordinary.withColumn(name, in_key)
+        if self.sliced is None:
+            return replace(self, ordinary=ordinary)
+        last_value = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
+        earlier_slices = self._across_slices().rowsBetween(*earlier)
+        carried = self._carry(last_value, F.last(_CARRY, ignorenulls=True).over(earlier_slices))
+        found = F.coalesce(latest.over(self._within(_SLICE).rowsBetween(*earlier)), _CARRY)
+        return replace(self, ordinary=ordinary, sliced=carried.withColumn(name, found).drop(_CARRY))
+
     def with_running_total(self, amount: Column, name: str) -> Self:
         """Add the sum of ``amount``, which must not be null, from the key's first row to this."""
         so_far = (Window.unboundedPreceding, Window.currentRow)

@@ -10,13 +10,15 @@ Two session settings tune this module. They change how work is spread, never a r
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from ebbline.operators.validation import one_row_per
+from ebbline.sources.workspace import materialize
 
 HEAVY_KEY_ROWS = "spark.ebbline.heavyKeyRows"
 BROADCAST_BYTES = "spark.ebbline.broadcastBytes"
@@ -35,6 +37,9 @@ _SLICES_PER_TASK = 4
 # A stream cannot be sampled ahead, so every key of it is dealt out over this many tasks.
 _STREAM_SLICES = 16
 
+# A frequent-items sketch with this many counters per task errs by a tenth of a task's fair load.
+_COUNTERS_PER_TASK, _FEWEST_COUNTERS, _MOST_COUNTERS = 32, 10_000, 1_000_000
+
 _ROW_OVERHEAD_BYTES = 32
 _SALT = "_salt"
 
@@ -46,6 +51,54 @@ class HeavyKeys:
     test: Column
     slices: int
 
+    def slice_by(self, column: str) -> Column:
+        """A slice from 1 on for the rows of heavy keys, by the hash of a column; else 0."""
+        return F.when(self.test, 1 + F.pmod(F.xxhash64(column), self.slices)).otherwise(0)
+
+
+@dataclass(frozen=True)
+class KeySizes:
+    """Estimates of a table's ``rows``, and the hashes and rows of its ``largest`` keys.
+
+    They say nothing about a cluster, so they can be stored with the table and serve any session.
+    """
+
+    keys: Sequence[str]
+    rows: float
+    largest: Sequence[tuple[int, float]]
+
+    def heavy_in(self, table: DataFrame) -> HeavyKeys | None:
+        """The keys that are too large for one task of the table's session; None if none is."""
+        tasks = shuffle_tasks(table)
+        bar = _heavy_from(table, self.rows)
+        heavy = {key_hash: size for key_hash, size in self.largest if size > bar}
+        if not heavy:
+            return None
+        tasks_needed = min(math.ceil(sum(heavy.values()) / bar), tasks)
+        return HeavyKeys(F.xxhash64(*self.keys).isin(list(heavy)), _SLICES_PER_TASK * tasks_needed)
+
+
+class KeySketch:
+    """Takes the sizes of a key in passing, while the rows are on their way somewhere else.
+
+    ``fewest_rows`` is a low guess at the number of rows. It thins out the sample that the tasks
+    sketch, so that what they send to the driver depends on the cluster and not on the table.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], row_id: str, fewest_rows: float):
+        self.keys = keys
+        self._every = max(1, int(_heavy_from(table, fewest_rows) / _SAMPLED_ROWS_PER_HEAVY_KEY))
+        tasks = shuffle_tasks(table)
+        counters = min(max(_COUNTERS_PER_TASK * tasks, _FEWEST_COUNTERS), _MOST_COUNTERS)
+        wanted = min(_SLICES_PER_TASK * tasks + 1, counters)
+        sampled = F.when(F.pmod(F.xxhash64(row_id), self._every) == 0, F.xxhash64(*keys))
+        self.aggregate = F.call_function("approx_top_k", sampled, F.lit(wanted), F.lit(counters))
+
+    def sizes(self, observed: Sequence[Row], rows: int) -> KeySizes:
+        """What the observed value of ``aggregate`` says about a table of so many rows."""
+        largest = [(key, count * self._every) for key, count in observed if key is not None]
+        return KeySizes(self.keys, rows, largest)
+
 
 def _setting(rows: DataFrame, name: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))
@@ -56,45 +109,60 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
-    """The keys that are too large for one task, or None if there are none.
+def _heavy_from(table: DataFrame, rows: float) -> float:
+    """The number of rows above which a key is heavy, in a table of so many."""
+    return _setting(table, HEAVY_KEY_ROWS, 0) or max(_NEGLIGIBLE_ROWS, rows / shuffle_tasks(table))
 
-    Keys are counted in a sample, and only the hashes of a few per shuffle task are collected. Any
-    further key is smaller than a slice, so splitting it would gain nothing.
-    """
+
+def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
+    """The keys that are too large for one task, or None if there are none."""
     if rows.isStreaming:
         return HeavyKeys(F.lit(True), _STREAM_SLICES)
-    fixed_threshold = _setting(rows, HEAVY_KEY_ROWS, 0)
-    threshold = fixed_threshold or _NEGLIGIBLE_ROWS
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / threshold)
-    tasks = shuffle_tasks(rows)
-    total, sizes = _largest_keys(rows.select(*keys), fraction, _SLICES_PER_TASK * tasks)
-    bar = fixed_threshold or max(threshold, total / tasks)
-    heavy = {key_hash: size for key_hash, size in sizes.items() if size > bar}
-    if not heavy:
-        return None
-    tasks_needed = min(math.ceil(sum(heavy.values()) / bar), tasks)
-    return HeavyKeys(F.xxhash64(*keys).isin(list(heavy)), _SLICES_PER_TASK * tasks_needed)
-
-
-def _largest_keys(keys: DataFrame, fraction: float, count: int) -> tuple[float, dict[int, float]]:
-    """Estimates from a sample: the number of all rows, and that of the largest keys by hash."""
-    hashes = keys.sample(fraction=fraction, seed=0).select(F.xxhash64(*keys.columns).alias("key"))
-    largest = hashes.rollup("key").count().orderBy(F.desc("count"), "key").take(count + 1)
-    sizes = {key_hash: sampled / fraction for key_hash, sampled in largest}
-    return sizes.pop(None, 0), sizes
+    return sample_key_sizes(rows, keys)[0].heavy_in(rows)
+
+
+def sample_key_sizes(rows: DataFrame, *key_sets: Sequence[str]) -> list[KeySizes]:
+    """The sizes of several keys, from one sample of their columns.
+
+    Only the hashes of a few keys per shuffle task are collected. Any further key is smaller than a
+    slice, so splitting it would gain nothing.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / _heavy_from(rows, 0))
+    columns = dict.fromkeys(column for keys in key_sets for column in keys)
+    hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_sets))).alias("set", "key")
+    sample = rows.select(*columns).sample(fraction=fraction, seed=0).select(hashes)
+    counts = sample.groupingSets([["set", "key"], ["set"]], "set", "key").count()
+    wanted = len(key_sets) * (_SLICES_PER_TASK * shuffle_tasks(rows) + 1)
+    found: list[dict] = [{} for _ in key_sets]
+    for number, key_hash, sampled in counts.orderBy(F.desc("count"), "key").take(wanted):
+        found[number][key_hash] = sampled / fraction
+    return [
+        KeySizes(keys, sizes.pop(None, 0), list(sizes.items()))
+        for keys, sizes in zip(key_sets, found)
+    ]
 
 
 def fits_broadcast(dimension: DataFrame) -> bool:
     """Measure a table and tell whether every executor can afford a copy of it."""
+    return dimension.agg(_is_small(dimension)).first()[0]
+
+
+def store_dimension(dimension: DataFrame, label: str) -> tuple[DataFrame, bool]:
+    """Keep a table in scratch, and tell whether it fits a broadcast, as measured on the way."""
+    measure = Observation()
+    stored = materialize(dimension.observe(measure, _is_small(dimension).alias("is_small")), label)
+    return stored, measure.get["is_small"]
+
+
+def _is_small(dimension: DataFrame) -> Column:
     row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(dimension.columns)).cast("bigint")
     for name, dtype in dimension.dtypes:
         if dtype in ("string", "binary"):
             row_bytes += F.zeroifnull(F.octet_length(name))
         elif dtype.startswith(("array", "map", "struct")):
             row_bytes += F.zeroifnull(F.octet_length(F.col(name).cast("string")))
-    total_bytes = dimension.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    return total_bytes <= _setting(dimension, BROADCAST_BYTES, _DEFAULT_BROADCAST_BYTES)
+    limit = _setting(dimension, BROADCAST_BYTES, _DEFAULT_BROADCAST_BYTES)
+    return F.zeroifnull(F.sum(row_bytes)) <= limit
 
 
 def salted_join(
@@ -138,23 +206,30 @@ def lookup(
     *,
     spread_by: str | None,
     check_as: str | None = None,
+    is_small: bool | None = None,
+    heavy_keys: Callable[[], HeavyKeys | None] | None = None,
 ) -> DataFrame:
     """Join rows to a dimension: by broadcast if it measures small, else by a salted shuffle.
 
     ``spread_by`` names a column of ``rows`` that varies within a key. None declares that every
     key has few rows already, and leaves the join to Spark. With ``check_as``, the join fails if
     the dimension repeats a key, and the error calls the dimension by that name.
+
+    ``is_small`` is the outcome of an earlier measurement. ``heavy_keys`` is asked, if the need
+    arises, in place of a sample of the rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows, as a {how} join would")
-    is_small = spread_by is not None and fits_broadcast(dimension)
+    if is_small is None:
+        is_small = spread_by is not None and fits_broadcast(dimension)
     if check_as:
         dimension = one_row_per(dimension, keys, check_as)
     if is_small:
         return rows.join(F.broadcast(dimension), list(keys), how)
     if spread_by is None:
         return rows.join(dimension, list(keys), how)
-    return salted_join(rows, dimension, keys, how, spread_by)
+    heavy_keys = heavy_keys or partial(find_heavy_keys, rows, keys)
+    return split_join(rows, dimension, keys, how, spread_by, heavy_keys())
 
 
 def gather_months(rows: DataFrame) -> DataFrame:
