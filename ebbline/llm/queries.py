@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.llm.credentials import RULES, harvest_credentials, made_up_credentials
 from ebbline.llm.decontamination import flag_contaminated
 from ebbline.llm.exact_dedup import find_exact_duplicates
 from ebbline.llm.expressions import fold_of, squeeze_white_space
@@ -11,6 +12,8 @@ from ebbline.llm.mixing import Recipe, cycled_weights, plan_mix
 from ebbline.llm.near_dedup import find_near_duplicates
 from ebbline.llm.personal_data import CORE_RECOGNIZERS, find_personal_data
 from ebbline.llm.quality import fit_quality, score_quality
+from ebbline.llm.reports import span_report
+from ebbline.llm.secret_scan import find_secrets, fit_secret_model
 from ebbline.llm.substring_dedup import remove_repeated_passages
 from ebbline.llm.tables import read_corpus_table
 from ebbline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -44,20 +47,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of the core kinds."""
     kinds = [recognizer.kind for recognizer in CORE_RECOGNIZERS]
+    return span_report(find_personal_data(_documents(spark, data_dir)), kinds)
 
-    def of_kinds(*wanted: str) -> Column:
-        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
 
-    def listed(spans: Column) -> Column:
-        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(places, ",")
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those that rules find.
 
-    return find_personal_data(_documents(spark, data_dir)).select(
-        "doc_id",
-        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
-        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
-    )
+    Formats are learned from common ones, and from the credentials that rules find in the corpus.
+    """
+    docs = _documents(spark, data_dir)
+    model = fit_secret_model(harvest_credentials(docs).union(made_up_credentials(spark)))
+    return span_report(find_secrets(docs, model), [rule.kind for rule in RULES])
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
