@@ -11,10 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Beyond this many customers of one dish, the distribution of tables is taken at its saddle point.
+from ebbline.llm.crowd_seating import TableWeights, draw_further_tables
+
+# Up to this many customers, S is cheaper from its recurrence than from an integral. Both are exact.
 _TABULATED_CUSTOMERS = 512
 
-_BISECTIONS = 60
+# The integrals of this many dishes take a few megabytes.
+_CROWDS_AT_ONCE = 1_000
 
 
 @dataclass(frozen=True)
@@ -60,22 +63,9 @@ class Restaurant:
             )
             log_odds = log_stirling[:, None] + np.outer(np.arange(size), np.log(appeal[dishes]))
             tables[dishes] = 1 + np.argmax(log_odds + random.gumbel(size=log_odds.shape), axis=0)
-        crowded = customers > _TABULATED_CUSTOMERS
-        tables[crowded] = self._draw_for_crowds(customers[crowded], appeal[crowded], random)
+        crowded = np.flatnonzero(customers > _TABULATED_CUSTOMERS)
+        for first in range(0, len(crowded), _CROWDS_AT_ONCE):
+            dishes = crowded[first : first + _CROWDS_AT_ONCE]
+            weights = TableWeights(customers[dishes].astype(float), appeal[dishes], self.discount)
+            tables[dishes] = 1 + draw_further_tables(weights, random)
         return tables
-
-    def _draw_for_crowds(
-        self, customers: np.ndarray, appeal: np.ndarray, random: np.random.Generator
-    ) -> np.ndarray:
-        """A normal draw at the saddle point z of exp(appeal / d × (1 - (1 - z)ᵈ)) / zⁿ."""
-        d = self.discount
-        low, high = np.full(len(customers), -700.0), np.zeros(len(customers))
-        for _ in range(_BISECTIONS):
-            log_gap = (low + high) / 2
-            too_many = appeal * -np.expm1(log_gap) * np.exp((d - 1) * log_gap) > customers
-            low, high = np.where(too_many, log_gap, low), np.where(too_many, high, log_gap)
-        gap = np.exp(low)
-        mean = appeal / d * -np.expm1(d * low)
-        variance = np.maximum(mean - customers * gap / (gap + (1 - d) * (1 - gap)), 0)
-        drawn = random.normal(mean + 1 - gap, np.sqrt(variance))
-        return np.clip(np.rint(drawn), 1, customers).astype(np.int64)

@@ -4,11 +4,13 @@ import math
 import random
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ebbline.llm.crowd_seating import TableWeights
 from ebbline.llm.language_model import PitmanYor, score_documents
 from ebbline.llm.queries import language_model_scores
 from ebbline.llm.seating import Restaurant
@@ -49,15 +51,38 @@ def test_gibbs_sweeps_visit_seatings_as_often_as_their_posterior_says():
         assert visits[counts] / chains == pytest.approx(weight / posterior.total(), abs=0.01)
 
 
-@pytest.mark.parametrize("appeal", [2.0, 40.0, 900.0])
-def test_crowded_dishes_are_seated_like_the_largest_tabulated_ones(appeal):
-    chooser, restaurant = np.random.default_rng(0), Restaurant(0.85, 1.0)
-    exact, crowded = (
-        restaurant.draw_tables(np.full(3000, size), np.full(3000, appeal), chooser)
-        for size in (512, 513)
-    )
-    assert crowded.mean() == pytest.approx(exact.mean(), rel=0.05)
-    assert crowded.std() == pytest.approx(exact.std(), rel=0.15)
+@cache
+def log_stirling_numbers(customers: int, discount: float) -> np.ndarray:
+    """For 1 table, 2 tables and so on, by seating one customer after the other."""
+    logs = np.zeros(1)
+    for seated in range(1, customers):
+        joining = logs + np.log(seated - discount * np.arange(1, seated + 1))
+        logs = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, logs))
+    return logs
+
+
+@pytest.mark.parametrize("appeal", [0.05, 0.5, 2.0, 40.0, 900.0, 1e6])
+@pytest.mark.parametrize(("customers", "discount"), [(513, 0.85), (5_000, 0.85), (2_000, 0.3)])
+def test_crowded_dishes_are_seated_by_the_exact_distribution(customers, discount, appeal):
+    logs = log_stirling_numbers(customers, discount) + np.arange(customers) * np.log(appeal)
+    exact = np.exp(logs - np.logaddexp.reduce(logs))
+    likely = np.flatnonzero(exact > 1e-6)
+    weights = TableWeights(np.array([customers], float), np.array([appeal]), discount)
+    assert np.ptp(weights.log_of(likely, np.zeros_like(likely)) - logs[likely]) < 1e-6
+
+    draws, restaurant = 5_000, Restaurant(discount, 1.0)
+    dishes = np.full(draws, customers), np.full(draws, appeal)
+    tables = restaurant.draw_tables(*dishes, np.random.default_rng(0))
+    drawn = np.bincount(tables - 1, minlength=customers) / draws
+    assert np.abs(np.cumsum(drawn - exact)).max() < 2 / math.sqrt(draws)
+
+
+def test_a_dish_with_a_trillion_customers_is_seated_as_fast():
+    dishes = np.full(2_000, 10**12), np.repeat([1e-300, 850.0], 1_000)
+    tables = Restaurant(0.85, 1.0).draw_tables(*dishes, np.random.default_rng(0))
+    # One table takes nearly all, and the number of others tends to a Poisson variable.
+    assert set(tables[:1_000]) == {1}
+    assert (tables[1_000:].mean(), tables[1_000:].std()) == pytest.approx((1001, 31.6), abs=4)
 
 
 def test_a_corpus_without_repeats_has_one_seating_and_so_known_scores(corpus):
