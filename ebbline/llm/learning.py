@@ -6,9 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.errors import ConvergenceError
 from ebbline.llm.tables import id_and_text
 
-_NEWTON_PASSES = 200
+MAX_PASSES = 5_000
+
 _TOLERANCE = 1e-4
 
 
@@ -37,11 +39,13 @@ def fit_logistic(
     prior_weights: Sequence[float],
     prior_bias: float,
     penalty: float,
+    max_passes: int = MAX_PASSES,
 ) -> tuple[np.ndarray, float]:
     """Weights of zero or more, and a bias, by Newton steps on one coordinate at a time.
 
     A column is the rows in which a feature occurs and its values there. ``penalty`` pulls every
-    coefficient towards its prior, which is also the result if there are no rows.
+    coefficient towards its prior, which is also the result if there are no rows. Raises
+    ``ConvergenceError`` if the weights still move after ``max_passes``.
     """
     columns = [*columns, (np.arange(len(labels)), np.ones(len(labels)))]
     priors = np.array([*prior_weights, prior_bias], float)
@@ -49,7 +53,7 @@ def fit_logistic(
     weights, margins = priors.copy(), np.zeros(len(labels))
     for (rows, values), weight in zip(columns, weights):
         margins[rows] += weight * values
-    for _ in range(_NEWTON_PASSES):
+    for _ in range(max_passes):
         before = weights.copy()
         for at, (rows, values) in enumerate(columns):
             chances = sigmoid(margins[rows])
@@ -59,5 +63,5 @@ def fit_logistic(
             weights[at] += step
             margins[rows] += step * values
         if np.abs(weights - before).max() < _TOLERANCE:
-            break
-    return weights[:-1], float(weights[-1])
+            return weights[:-1], float(weights[-1])
+    raise ConvergenceError(f"the logistic weights still move after {max_passes} passes")

@@ -9,7 +9,6 @@ A score depends on the text alone. A null or empty text has no n-grams, and is s
 Every row is scored, whatever its id. Without usable labels, all scores are 0.5.
 """
 
-import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -18,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.learning import clean_labels, fit_logistic, labelled_sample
+from ebbline.errors import ConvergenceError
+from ebbline.llm.learning import MAX_PASSES, clean_labels, fit_logistic, labelled_sample
 from ebbline.llm.tables import id_and_text, store
 from ebbline.llm.words import Words, combine, pieces, window_hashes
 from ebbline.operators.skew import lookup
@@ -32,9 +32,7 @@ _WORD_NGRAMS, _SHAPE_NGRAMS = (1, 2), (1, 2, 4)
 
 _CALIBRATION_FOLDS = 5
 _SMOOTHING = 1.0
-_TOLERANCE, _MAX_EPOCHS = 0.1, 200
-
-_LOG = logging.getLogger(__name__)
+_TOLERANCE = 0.1
 
 
 @dataclass(frozen=True)
@@ -101,17 +99,22 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def dual_coordinate_descent(
-    rows: Sequence[np.ndarray], labels: np.ndarray, ratios: np.ndarray, cost: float
+    rows: Sequence[np.ndarray],
+    labels: np.ndarray,
+    ratios: np.ndarray,
+    cost: float,
+    max_passes: int = MAX_PASSES,
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise half their squares plus ``cost`` times the hinge losses.
 
-    A row lists its features, whose values are their ratios at unit length.
+    A row lists its features, whose values are their ratios at unit length. Raises
+    ``ConvergenceError`` if the minimum is not reached in ``max_passes``.
     """
     signs = np.where(labels > 0, 1.0, -1.0)
     lengths = np.array([np.linalg.norm(ratios[row]) for row in rows])
     weights, bias, duals = np.zeros(len(ratios)), 0.0, np.zeros(len(rows))
     random = np.random.default_rng(0)
-    for _ in range(_MAX_EPOCHS):
+    for _ in range(max_passes):
         violation = 0.0
         for at in random.permutation(len(rows)):
             row, has_features = rows[at], lengths[at] > 0
@@ -124,10 +127,8 @@ def dual_coordinate_descent(
                 weights[row] += step * values
                 bias += step
         if violation < _TOLERANCE:
-            break
-    else:
-        _LOG.warning("the hinge loss is not at its minimum: a gradient of %.3f remains", violation)
-    return weights, float(bias)
+            return weights, float(bias)
+    raise ConvergenceError(f"the hinge loss is not at its minimum after {max_passes} passes")
 
 
 def _byte_kinds() -> np.ndarray:

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ebbline.errors import ConvergenceError
 from ebbline.llm.learning import fit_logistic
 from ebbline.llm.quality import dual_coordinate_descent, fit_quality, ngram_features, score_quality
 from ebbline.llm.queries import quality_scores
@@ -39,6 +40,14 @@ def test_logistic_regression_recovers_the_odds():
     assert (weights[0], bias) == pytest.approx((np.log(9), -np.log(3)), abs=1e-3)
 
 
+def test_fits_that_do_not_converge_say_so():
+    labels, rows = np.array([1, 0]), [np.array([0]), np.array([1])]
+    with pytest.raises(ConvergenceError):
+        fit_logistic([(rows[0], np.ones(1))], labels, [0.0], 0.0, penalty=0.1, max_passes=1)
+    with pytest.raises(ConvergenceError):
+        dual_coordinate_descent(rows, labels, np.ones(2), cost=1, max_passes=1)
+
+
 def test_features_of_a_text_do_not_depend_on_its_neighbours():
     owners, features = ngram_features(pa.array(["one same", "same same two", None, "two"]))
     assert features[owners == 1].tolist() == ngram_features(pa.array(["same same two"]))[1].tolist()
