@@ -52,9 +52,8 @@ def allowed_edits(term: str) -> int:
 class FuzzyLexicon:
     """Matches lower-case terms with runs of letters and digits, in any case.
 
-    The first letter must be right: writers keep it even when they disguise a word, and it is what
-    sets most ordinary words apart. A run that matches nothing is read again together with those
-    that symbols join to it, as in ``cr@zy`` or ``cr*zy``.
+    A run is also read together with those that symbols join to it, as in ``cr@zy`` or ``cr*zy``,
+    and with a look-alike before it, as in ``$illy``. The reading with the fewest edits counts.
     """
 
     def __init__(self, terms: Sequence[str]):
@@ -77,9 +76,12 @@ class FuzzyLexicon:
             if symbol not in self._letters:
                 self._alphabet[ord(symbol)] = self._alphabet[ord(letter)]
 
-        self._states = [frozenset(), frozenset({((_ROOT, None), 0)})]
+        before_any_letter: dict[_Place, int] = {}
+        self._reach(_ROOT, 0, before_any_letter)
+        self._states = [frozenset(), frozenset(before_any_letter.items())]
         self._numbers = {state: number for number, state in enumerate(self._states)}
         self._accepted: list[tuple[int, int] | None] = [None, None]
+        self._edits = np.zeros(0)
         self._table = np.full((64, len(self._letters)), _UNBUILT, np.int32)
 
     def find(self, texts: Sequence[str]) -> Iterator[Match]:
@@ -99,20 +101,38 @@ class FuzzyLexicon:
         edges = np.flatnonzero(np.diff(self._is_in_word.take(characters), prepend=False))
         starts, ends = edges[0::2], edges[1::2]
         finals = self._run(letters, starts, ends)
+
+        def read_again(runs: np.ndarray, new_starts: np.ndarray, new_ends: np.ndarray) -> None:
+            states, edits = self._run(letters, new_starts, new_ends), self._edits_by_state()
+            is_closer = edits[states] < edits[finals[runs]]
+            for column, new in ((starts, new_starts), (ends, new_ends), (finals, states)):
+                column[runs[is_closer]] = new[is_closer]
+
         first, last = _joined_runs(characters, starts, ends)
-        together = self._run(letters, starts[first], ends[last])
-        accepts = np.array([best is not None for best in self._accepted])
-        is_disguised = accepts[together] & ~accepts[finals[first]]
-        disguised = first[is_disguised]
-        finals[disguised], ends[disguised] = together[is_disguised], ends[last[is_disguised]]
-        found = np.flatnonzero(accepts[finals])
+        is_led = np.isin(characters[starts - 1], [ord(symbol) for symbol in _LOOK_ALIKES])
+        led, earlier, chain_ends = np.flatnonzero(is_led), starts - is_led, ends[last]
+        readings = [(first, starts[first], chain_ends), (first, earlier[first], chain_ends)]
+        for reading in ((led, earlier[led], ends[led]), *readings):
+            if len(reading[0]):
+                read_again(*reading)
+        found = np.flatnonzero(np.isfinite(self._edits_by_state())[finals])
+        covered_up_to = np.maximum.accumulate(np.append(0, ends[found]))[:-1]
+        found = found[starts[found] >= covered_up_to]
         return starts[found], ends[found], finals[found]
 
+    def _edits_by_state(self) -> np.ndarray:
+        """How far a word that ends in each state is from its term; infinite if it has none."""
+        fresh = [best[0] if best else np.inf for best in self._accepted[len(self._edits) :]]
+        self._edits = np.append(self._edits, fresh)
+        return self._edits
+
     def _run(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The state that each word ends in. Past the longest term, a state no longer changes."""
         finals = np.full(len(starts), _START, np.int32)
         alive = np.arange(len(starts))
         for step in range(self._longest + 1):
+            if not len(alive):
+                break
             states, read = finals[alive], letters[starts[alive] + step]
             following = self._table[states, read]
             unbuilt = np.flatnonzero(following == _UNBUILT)
@@ -140,7 +160,7 @@ class FuzzyLexicon:
         for expected, child in self._children[node].items():
             if expected == letter:
                 self._reach(child, edits, reached)
-            elif node != _ROOT:
+            else:
                 self._reach(child, edits + 1, reached)
                 if letter in self._children[child]:
                     self._note((self._children[child][letter], expected), edits + 1, reached)
@@ -174,6 +194,7 @@ class FuzzyLexicon:
 
     def _add(self, number: int, term: str) -> None:
         node, budget = _ROOT, allowed_edits(term)
+        self._budgets[_ROOT] = max(self._budgets[_ROOT], budget)
         for letter in term.removesuffix(ANY_ENDING):
             if letter not in self._children[node]:
                 self._children[node][letter] = self._new_node()

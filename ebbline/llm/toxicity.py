@@ -26,13 +26,12 @@ from ebbline.llm.fuzzy_lexicon import ANY_ENDING, FuzzyLexicon
 from ebbline.llm.learning import clean_labels, fit_logistic, labelled_sample, sigmoid
 from ebbline.llm.tables import store
 from ebbline.llm.words import piece_ranges
-from ebbline.operators.ordering import keep_last
 
 # Everyday English insults. Pass a fuller list for real use.
 SEED_TERMS = ("asshole", "bastard", "dumbass", "idiot", "imbecile", "moron", "scumbag", "stupid")
 
 MAX_TRAINING_ROWS = 20_000
-MAX_LEARNED_TERMS = 1_000
+FULL_VOTE_CHARS = 3_000
 
 _REPORTING_WORDS = frozenset({"called", "quote", "quoted", "said", "says", "term", "word", "wrote"})
 _ADDRESSING_WORDS = frozenset({"you", "your", "yours", "yourself"})
@@ -47,9 +46,13 @@ _CONTEXT_CHARS = 160
 _CITED_LINE_CHARS = 2_000
 _QUOTED_STRENGTH, _AIMED_STRENGTH, _STRENGTH_PER_EDIT = 0.25, 1.25, 0.85
 
+# Writers seldom disguise a word by another first letter, which is what sets many plain words apart.
+_OTHER_INITIAL_STRENGTH = 0.7
+
 _STEM_LENGTHS = (4, 5, 6, 7)
-_LONGEST_TERM = 40
-_FULL_VOTE_CHARS = 3_000
+
+# Two sightings of a word are taken for copies of each other if this much around them is the same.
+_SURROUNDING_WORDS, _SURROUNDING_CHARS = (-2, -1, 1, 2), 12
 
 # A learned term is in this many toxic texts at least, in mostly toxic ones, and not by chance.
 _FEWEST_TOXIC_TEXTS, _LOWEST_PRECISION, _LOWEST_EVIDENCE = 3, 0.5, 6.0
@@ -79,12 +82,12 @@ class ToxicityModel:
 
     A word counts for the first of the terms that are closest to it. ``ordinary_words`` only look
     like misspelled terms. ``trust`` scales the misspellings of those terms whose near misses also
-    turn up in clean texts.
+    turn up in clean texts, by term and by whether they begin with another letter.
     """
 
     weights: dict[str, float]
     bias: float
-    trust: dict[str, float]
+    trust: dict[tuple[str, bool], float]
     ordinary_words: frozenset[str]
 
     def verdict(self) -> Column:
@@ -115,7 +118,9 @@ class ToxicityModel:
                     continue
                 strength = context_strength(texts[at], start, end)
                 if edits:
-                    strength *= _STRENGTH_PER_EDIT**edits * self.trust.get(term, 1.0)
+                    is_apart = _has_other_initial(term, spelling)
+                    strength *= _STRENGTH_PER_EDIT**edits * _OTHER_INITIAL_STRENGTH**is_apart
+                    strength *= self.trust.get((term, is_apart), 1.0)
                 hits[at].append(dict(zip(_HIT.names, (term, spelling, start, edits, strength))))
             return hits
 
@@ -148,39 +153,36 @@ def fit_toxicity(
     labels: DataFrame,
     seed_terms: Sequence[str] = SEED_TERMS,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_LEARNED_TERMS,
+    full_vote_chars: int = FULL_VOTE_CHARS,
 ) -> ToxicityModel:
-    """Learn up to ``max_terms`` further terms, and all weights, from up to ``max_rows`` texts.
+    """Learn all further terms that the evidence supports, and all weights, from labelled texts.
 
-    ``labels`` has a ``doc_id`` and a ``label``, which is 1 for toxic. Copies of a text count once.
+    ``labels`` has a ``doc_id`` and a ``label``, which is 1 for toxic; up to ``max_rows`` are used.
+    What texts copy from each other counts once, and what each adds counts in full. A long text says
+    little about any one of its words, so beyond ``full_vote_chars`` it proposes them by a fraction.
     """
     picked = labelled_sample(docs, clean_labels(labels), max_rows)
-    sample = store(_without_copies(picked), "toxicity-sample")
-    examples = sample.select("example", "label").toArrow().sort_by("example")
-    is_toxic = examples["label"].to_numpy()
-    learned = _telling_terms(sample, (is_toxic.sum() + 1) / (len(is_toxic) + 2), max_terms)
+    sample = store(_with_families(picked), "toxicity-sample")
+    examples = sample.drop("text").toArrow().sort_by("example").to_pandas()
+    toxic_share = (examples["label"].sum() + 1) / (len(examples) + 2)
+    learned = _telling_terms(_term_counts(sample, full_vote_chars), toxic_share)
     unordered = learned | dict.fromkeys(seed_terms, _SEED_WEIGHT)
     by_preference = sorted(unordered, key=lambda term: (ANY_ENDING in term, -unordered[term], term))
     priors = {term: unordered[term] for term in by_preference}
 
-    draft = ToxicityModel(priors, _PRIOR_BIAS, {}, frozenset())
-    hits = (
-        sample.select("example", "label", F.inline(draft.verdict()["hits"]))
-        .groupBy("example", "label", "term", F.when(F.col("edits") > 0, F.col("spelling")))
-        .agg(F.sum(F.pow("strength", 2)))
-        .toDF("example", "label", "term", "misspelling", "square")
-        .toArrow()
-        .to_pandas()
-    )
+    hits = _hits_of(sample, ToxicityModel(priors, _PRIOR_BIAS, {}, frozenset()))
+    examples = _without_echoes(examples, hits)
+    hits = hits[hits["example"].isin(examples["example"])]
     ordinary, trust = _judge_misspellings(hits.dropna())
     hits = hits[~hits["misspelling"].isin(ordinary)]
-    trusted = hits["term"].map(trust).where(hits["misspelling"].notna(), 1.0)
+    trusted = np.array([trust.get(sort, 1.0) for sort in hits["sort"]])
     norms = np.sqrt((hits["square"] * trusted**2).groupby([hits["term"], hits["example"]]).sum())
 
     columns = {term: (np.zeros(0, int), np.zeros(0)) for term in priors}
     for term, values in norms.groupby(level="term"):
         rows = np.searchsorted(examples["example"], values.index.get_level_values("example"))
         columns[term] = rows, values.to_numpy()
+    is_toxic = examples["label"].to_numpy()
     weights, bias = fit_logistic(
         list(columns.values()), is_toxic, list(priors.values()), _PRIOR_BIAS, _PENALTY
     )
@@ -207,10 +209,15 @@ def _cues(words: Sequence[str]) -> set[str]:
     return set(re.findall(r"\w+", " ".join(words).lower()))
 
 
-def _without_copies(sample: DataFrame) -> DataFrame:
-    """One ``example`` per label and smallest hash of three words, which most near copies share.
+def _has_other_initial(term: str, spelling: str) -> bool:
+    return spelling[0].isalpha() and spelling[0] != term[0]
+
 
-    Otherwise every rare word of an often copied toxic text would pass for a toxic term.
+def _with_families(sample: DataFrame) -> DataFrame:
+    """One ``example`` per distinct text and label, with its ``family``.
+
+    That is its smallest hash of three words, which texts with much in common mostly share. It only
+    tells where to look for copied wording; no text is left out for it.
     """
 
     def smallest_hash(words: Column) -> Column:
@@ -221,10 +228,33 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
     family = bind(F.split("text", r"\s+"), smallest_hash).alias("family")
     examples = sample.select(F.xxhash64("text", "label").alias("example"), "text", "label", family)
-    return keep_last(examples, ["family", "label"], ["example"]).drop("family")
+    return examples.dropDuplicates(["example"])
 
 
-def _judge_misspellings(hits: pd.DataFrame) -> tuple[frozenset[str], dict[str, float]]:
+def _hits_of(sample: DataFrame, draft: ToxicityModel) -> pd.DataFrame:
+    """Per example, term and ``misspelling``: its squared strengths, and a digest of its places."""
+    before = F.greatest(F.col("start") - _SURROUNDING_CHARS, F.lit(1))
+    around = F.substring("text", before, 3 * _SURROUNDING_CHARS)
+    hits = (
+        sample.select("example", "label", "text", F.inline(draft.verdict()["hits"]))
+        .groupBy("example", "label", "term", F.when(F.col("edits") > 0, F.col("spelling")))
+        .agg(F.sum(F.pow("strength", 2)), F.sum(F.hash(around)))
+        .toDF("example", "label", "term", "misspelling", "square", "surroundings")
+        .toArrow()
+    )
+    spelled = zip(hits["term"].to_pylist(), hits["misspelling"].to_pylist())
+    sorts = [word and (term, _has_other_initial(term, word)) for term, word in spelled]
+    return hits.to_pandas().assign(sort=pd.Series(sorts, dtype=object))
+
+
+def _without_echoes(examples: pd.DataFrame, hits: pd.DataFrame) -> pd.DataFrame:
+    """Of a family's examples with one label and the same hits amid the same words, the first."""
+    digests = hits.groupby("example")["surroundings"].sum()
+    described = examples.assign(hits=examples["example"].map(digests))
+    return examples[described["hits"].isna() | ~described.duplicated(["family", "label", "hits"])]
+
+
+def _judge_misspellings(hits: pd.DataFrame) -> tuple[frozenset[str], dict[tuple, float]]:
     """The misspellings that are ordinary words, and how often a term's others are in toxic texts.
 
     One sighting does not make a word ordinary. So the clean texts' rare words stay in the count,
@@ -233,11 +263,11 @@ def _judge_misspellings(hits: pd.DataFrame) -> tuple[frozenset[str], dict[str, f
     sightings = hits.groupby("misspelling")["label"]
     in_clean = sightings.size() - sightings.sum()
     ordinary = frozenset(in_clean.index[(in_clean > 1) & (in_clean > sightings.sum())])
-    others = hits[~hits["misspelling"].isin(ordinary)].groupby("term")["label"]
+    others = hits[~hits["misspelling"].isin(ordinary)].groupby("sort")["label"]
     return ordinary, ((others.sum() + 0.5) / (others.size() + 0.5)).to_dict()
 
 
-def _telling_terms(sample: DataFrame, toxic_share: float, limit: int) -> dict[str, float]:
+def _telling_terms(counts: DataFrame, toxic_share: float) -> dict[str, float]:
     """The words and stems whose texts are toxic most clearly beyond chance, with prior weights.
 
     A term's evidence is the log likelihood ratio of its own share of toxic texts to the sample's.
@@ -249,30 +279,53 @@ def _telling_terms(sample: DataFrame, toxic_share: float, limit: int) -> dict[st
 
     evidence = surprise(toxic, toxic_share) + surprise(texts - toxic, 1 - toxic_share)
     prior = _SEED_WEIGHT * (toxic / texts) ** 2 * F.least(evidence / _FULL_EVIDENCE, F.lit(1.0))
-    ranked = (
-        _term_counts(sample)
-        .where(toxic >= F.greatest(F.lit(_FEWEST_TOXIC_TEXTS), _LOWEST_PRECISION * texts))
-        .where((toxic > toxic_share * texts) & (evidence >= _LOWEST_EVIDENCE))
-        .orderBy(F.desc(evidence), "term")
+    is_mostly_toxic = toxic >= F.greatest(F.lit(_FEWEST_TOXIC_TEXTS), _LOWEST_PRECISION * texts)
+    is_beyond_chance = (toxic > toxic_share * texts) & (evidence >= _LOWEST_EVIDENCE)
+    return dict(counts.where(is_mostly_toxic & is_beyond_chance).select("term", prior).collect())
+
+
+def _word_votes(sample: DataFrame, full_vote_chars: int) -> DataFrame:
+    """How many independent texts of each family and label hold each word.
+
+    That is the inverse of the chance that two of them have the word in the same surroundings: 1 for
+    copies, hardly more if a few are edited there, and the number of texts if each has its own.
+    """
+
+    def sightings(words: Column) -> Column:
+        def sighting(word: Column, at: Column) -> Column:
+            around = F.hash(*(F.get(words, at + step) for step in _SURROUNDING_WORDS))
+            return F.struct(word.alias("term"), around.alias("around"))
+
+        return F.transform(words, sighting)
+
+    spelled = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    vote = F.least(full_vote_chars / (F.length("text") + 1), F.lit(1)).cast("decimal(7, 6)")
+    word, votes = ["family", "label", "term"], F.col("votes")
+    independent = F.try_divide(F.pow(F.sum(votes), 2), F.sum(votes * F.col("texts")))
+    return (
+        sample.repartition("family")
+        .withColumn("vote", vote)
+        .select("family", "label", "example", "vote", F.inline(bind(spelled, sightings)))
+        .groupBy(*word, "example", "vote")
+        .agg(F.min("around").alias("around"))
+        .groupBy(*word, "around")
+        .agg(F.sum("vote").alias("votes"), F.count("*").alias("texts"))
+        .groupBy(*word)
+        .agg(independent.cast("decimal(18, 6)").alias("vote"))
     )
-    return dict(ranked.select("term", prior).take(limit))
 
 
-def _term_counts(sample: DataFrame) -> DataFrame:
+def _term_counts(sample: DataFrame, full_vote_chars: int) -> DataFrame:
     """In how many ``texts`` each word or stem occurs, and in how many ``toxic`` ones.
 
-    A long text says little about any one of its words, and counts as a fraction. A stem adds up
-    its words, except for the most toxic: one word alone does not make a family.
+    A stem adds up its words, except for the most toxic: one word alone does not make a family.
     """
-    spelled = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    vote = F.least(_FULL_VOTE_CHARS / (F.length("text") + 1), F.lit(1)).cast("decimal(7, 6)")
     words = (
-        sample.select("label", "text", vote.alias("vote"))
-        .select("label", "vote", F.explode(F.array_distinct(spelled)).alias("term"))
-        .where(F.length("term") <= _LONGEST_TERM)
+        _word_votes(sample, full_vote_chars)
         .groupBy("term")
         .agg(F.sum(F.col("vote") * F.col("label")).alias("toxic"), F.sum("vote").alias("texts"))
     )
+    words = store(words, "toxicity-words")
     word = F.col("term")
     beginnings = [F.when(F.length(word) > n, word.substr(1, n)) for n in _STEM_LENGTHS]
     most_toxic = F.max(F.struct("toxic", "texts"))

@@ -8,7 +8,7 @@ import pytest
 from ebbline.llm.fuzzy_lexicon import FuzzyLexicon, allowed_edits
 from ebbline.llm.queries import toxicity_scores
 from ebbline.llm.toxicity import context_strength, drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.texts import prose
+from tests.llm.texts import made_up_words, prose
 
 LABELS = "doc_id bigint, label int"
 
@@ -29,8 +29,8 @@ def test_the_automaton_agrees_with_edit_distances():
     words += [f"{word[:3]}x{word[4:]}" for word in words[:2000]] + ["ééa" + "x" * 500]
     closest = {}
     for (at, word), (number, term) in product(enumerate(words), enumerate(terms)):
-        edits = int(not word.startswith(term[:-1])) if "*" in term else distance(word[1:], term[1:])
-        if word[0] == term[0] and edits <= allowed_edits(term):
+        edits = int(not word.startswith(term[:-1])) if "*" in term else distance(word, term)
+        if edits <= allowed_edits(term):
             closest[at] = min((edits, number), closest.get(at, (edits, number)))
     expected = {(at, 2, 2 + len(words[at]), term, edits) for at, (edits, term) in closest.items()}
     assert set(FuzzyLexicon(terms).find([f"😀 {word.upper()}!" for word in words])) == expected
@@ -40,7 +40,10 @@ def test_the_automaton_agrees_with_edit_distances():
     ("text", "expected"),
     [
         ("an idoit", [("idoit", 1)]),
-        ("a diiot", []),
+        ("a diiot", [("diiot", 1)]),
+        ("1diot 5tupid tupid xidiot", [("1diot", 1), ("5tupid", 1), ("tupid", 1), ("xidiot", 1)]),
+        ("$tupid @sshole", [("$tupid", 0), ("@sshole", 0)]),
+        ("$tup!d @idiot s*tupid", [("$tup!d", 0), ("idiot", 0), ("s*tupid", 1)]),
         ("stup!d a$$hole!", [("stup!d", 0), ("a$$hole", 0)]),
         ("st*pid b@$t*rd", [("st*pid", 1), ("b@$t*rd", 1)]),
         ("idiot!idiot **stupid**", [("idiot", 0), ("idiot", 0), ("stupid", 0)]),
@@ -76,6 +79,9 @@ def test_without_labels_the_seeds_catch_misspellings_and_spare_quotations(corpus
     expected = {
         "What an IDIOT!": True,
         "you utter idi0t": True,
+        "what a 1diot": True,
+        "How $tupid.": True,
+        "Glass holds boron.": False,
         "he is an imbecille": True,
         'The sign read "idiot" in red.': False,
         "> only an idiot would\nThat was unkind.": False,
@@ -110,6 +116,23 @@ def test_labels_teach_new_terms_and_ordinary_look_alikes(corpus, frame):
     assert [row.score >= 0.5 for row in scores] == [True, True, False, True]
 
 
+def test_every_telling_term_is_learned_however_many_and_long(corpus, frame):
+    terms = [f"t{n}x" for n in range(1_500)] + ["long" * 20]
+    rows = [(n, f" {prose(n, 1)} ".join(terms[n % 100 :: 100])) for n in range(800)]
+    rows += [(n, prose(n, 5)) for n in range(800, 8_000)]
+    model = fit_toxicity(corpus(rows), frame(LABELS, *((n, int(n < 800)) for n, _ in rows)))
+    assert model.weights.keys() >= set(terms)
+
+
+def test_shared_wording_counts_once_and_hides_no_term(corpus, frame):
+    footer, copied = prose(1_000, 300), made_up_words(1_001, 300)
+    rows = [(n, f"{prose(n, 24)} {'grumpkin' * (n % 5 == 0)} {footer}") for n in range(300)]
+    rows += [(n, " ".join([*copied, f"copy{n}"])) for n in range(300, 500, 5)]
+    model = fit_toxicity(corpus(rows), frame(LABELS, *((n, int(n % 5 == 0)) for n, _ in rows)))
+    assert not model.weights.keys() & set(copied[:-2])
+    assert score_toxicity(corpus([(1, "a grumpkin")]), model).first().score > 0.9
+
+
 def test_held_out_documents_of_the_sample_are_told_apart(spark, sample_root):
     folder = str(sample_root / "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
