@@ -1,94 +1,64 @@
 """Finding benchmark passages in documents by spaced seeds, with Spark's built-in functions only.
 
 A mask picks some words out of a short stretch and ignores the others, so its hash survives a
-substitution at an ignored position. The hashes of documents and benchmark items are joined, and
-around the hits the two texts are laid side by side and compared word for word.
+substitution at an ignored position. The hashes of documents and benchmark items are joined, after a
+Bloom filter of fixed size has dropped nearly all of the corpus's where they are made.
 
-A bitmap of bounded size is all that is broadcast. It lets nearly all hashes of the corpus be
-dropped where they are made, so that the join shuffles little more than true hits. It joins distinct
-wordings, so a passage that many documents and many items share is verified only once.
+The windows around the hits are then verified. Two agree if they are equal but for some positions
+that may be replaced, so each distinct window is hashed once without every such set of positions,
+and the hashes are joined again. Documents are thus never paired with items: a phrase that many of
+both share costs their sum and not their product, whatever words surround it.
 
 Words are runs of letters and digits, in lower case. Null and empty texts overlap with nothing. A
 row is identified by its id and its text together, so null and repeated ids are judged by their
 own texts, and repeated rows alike.
 """
 
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.llm.expressions import bind, or_empty
+from ebbline.llm.expressions import or_empty
+from ebbline.llm.spaced_seeds import SpacedSeeds, counted
 from ebbline.llm.tables import store
-from ebbline.operators.skew import find_heavy_keys, lookup, salted_join, split_join
+from ebbline.operators.bloom import bloom_semi_join
+from ebbline.operators.skew import lookup
 
-# The bitmap has this many 64-bit words at most. Empty ones take no room.
-BITMAP_WORDS = 1 << 21
+# Up to this many items that share a hash are listed with it. More are named together, as a crowd.
+_LISTED_ITEMS = 16
 
-_BITS_PER_SEED = 4
+_log = logging.getLogger(__name__)
 
 
-def _counted(mask: str) -> list[int]:
-    return [at for at, symbol in enumerate(mask) if symbol == "#"]
+class _Shape(NamedTuple):
+    """A mask, and the width of the windows that it is to find."""
 
-
-@dataclass(frozen=True)
-class SpacedSeeds:
-    """An overlap is ``window`` consecutive words with at most ``substitutions`` replaced.
-
-    In a mask, ``#`` is a word that counts and ``-`` one that is ignored. The masks must leave no
-    such overlap without a hit. An item shorter than the window overlaps only as a whole and
-    unchanged; one shorter than every mask cannot be told from chance and is not searched for.
-    """
-
-    masks: Sequence[str] = ("#######", "###-#--###", "##--###-#-#")
-    window: int = 13
-    substitutions: int = 2
-
-    def __post_init__(self) -> None:
-        placements = [
-            {shift + at for at in _counted(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"no mask survives substitutions at {replaced}")
+    mask: str
+    width: int
 
     @property
-    def lead(self) -> int:
+    def slack(self) -> int:
         """How many words before a hit its window can begin."""
-        return self.window - min(map(len, self.masks))
+        return self.width - len(self.mask)
 
 
 def find_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
     seeds: SpacedSeeds = SpacedSeeds(),
-    bitmap_words: int = BITMAP_WORDS,
+    filter_blocks: int | None = None,
 ) -> DataFrame:
-    """One row per verified alignment of a ``doc`` and an ``item``, both an ``id`` and a ``digest``.
+    """One row per stretch of a ``doc`` that verified windows cover, each sharing words with one.
 
-    ``start`` and the exclusive ``end`` count the document's words, and ``item_start`` the item's.
-    A passage that either text repeats is aligned only where it first occurs. ``benchmark`` has an
-    ``item_id`` and a ``text``. The bitmap should have about as many words as the benchmark; with
-    fewer, more is shuffled but nothing is missed.
+    ``start`` and the exclusive ``end`` count the document's words. ``item`` is the least of those
+    that hold the stretch's first window, and ``item_start`` the place of that. Both texts are named
+    by an ``id`` and a ``digest``. ``benchmark`` has an ``item_id`` and a ``text``. With fewer
+    ``filter_blocks``, more is shuffled but nothing is missed.
     """
-    doc_seeds, item_seeds, matches = _search(docs, benchmark, seeds, bitmap_words)
-    in_docs = doc_seeds.select("wording", F.col("text").alias("doc"), "at")
-    in_items = item_seeds.select("wording", "text", "at").toDF("item_wording", "item", "item_at")
-    origins = salted_join(matches, in_items, ["item_wording"], "inner", spread_by="wording")
-    hits = salted_join(in_docs, origins, ["wording"], "inner", spread_by="doc")
-    at, item_at = F.col("at"), F.col("item_at")
-    alignments = hits.groupBy("doc", "item", (at - item_at).alias("shift")).agg(
-        F.min(at + F.col("start")).alias("start"),
-        F.max(at + F.col("end")).alias("end"),
-        F.min(item_at + F.col("start")).alias("item_start"),
-    )
-    return store(alignments.drop("shift"), "overlaps")
+    return _stretches(_search(docs, benchmark, seeds, filter_blocks)[0])
 
 
 def flag_contaminated(
@@ -96,15 +66,16 @@ def flag_contaminated(
 ) -> DataFrame:
     """Every row's ``doc_id``, whether it is ``contaminated``, and by what.
 
-    ``n_items`` counts the items that it overlaps with, and ``longest_overlap`` is in words.
+    ``n_items`` counts the items that it overlaps with, and ``longest_overlap`` the words of its
+    longest stretch.
     """
-    found = find_overlaps(docs, benchmark, seeds).groupBy("doc")
-    totals = found.agg(
-        F.count_distinct("item").alias("n_items"),
-        F.max(F.col("end") - F.col("start")).cast("bigint").alias("longest_overlap"),
-    )
+    verified, item_hashes = _search(docs, benchmark, seeds)
+    verified = store(verified, "verified")
+    length = F.max(F.col("end") - F.col("start")).cast("bigint").alias("longest_overlap")
+    totals = _stretches(verified).groupBy("doc").agg(length)
+    totals = totals.join(_count_items(verified, item_hashes), "doc")
     rows = docs.select("doc_id", _identity("doc_id").alias("doc"))
-    return rows.join(totals, "doc", "left").select(
+    return rows.join(store(totals, "totals"), "doc", "left").select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.zeroifnull("n_items").alias("n_items"),
@@ -115,38 +86,115 @@ def flag_contaminated(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """The rows that overlap with no item, unchanged. Documents are never paired with items."""
-    doc_seeds, _, matches = _search(docs, benchmark, seeds, BITMAP_WORDS)
-    leaked = matches.select("wording").distinct()
-    hits = lookup(doc_seeds, leaked, ["wording"], "left_semi", spread_by="text")
-    leaking = store(hits.select(F.col("text").alias("doc")).distinct(), "leaking")
+    """The rows that overlap with no item, unchanged."""
+    leaking = store(_search(docs, benchmark, seeds)[0].select("doc").distinct(), "leaking")
     rows = docs.select(_identity("doc_id").alias("doc"), F.struct("*").alias("row"))
     return lookup(rows, leaking, ["doc"], "left_anti", spread_by="doc").select("row.*")
 
 
+def unsearched_items(benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """The rows of a benchmark that have too few words to be searched for."""
+    return benchmark.where(F.size(_words()) < seeds.min_words)
+
+
 def _search(
-    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, bitmap_words: int
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The likely seeds of the documents, all seeds of the items, and which wordings match."""
-    of_items = _seeded(benchmark, "item_id", seeds)
-    item_seeds = store(_distinct_contexts(of_items, seeds), "item-seeds")
-    likely = _pass_bitmap(_seeded(docs, "doc_id", seeds), item_seeds, bitmap_words)
-    doc_seeds = store(_distinct_contexts(likely, seeds), "doc-seeds")
-    return doc_seeds, item_seeds, store(_verify(doc_seeds, item_seeds, seeds), "matches")
-
-
-def _verify(doc_seeds: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Each ``wording`` and ``item_wording`` that agree, and how far around their hit they do."""
-    found = doc_seeds.select("seed", "wording", "context").distinct()
-    wanted = item_seeds.select("seed", F.struct("wording", "context", "width").alias("item"))
-    heavy = find_heavy_keys(doc_seeds, ["seed"])
-    hits = split_join(found, wanted.distinct(), ["seed"], "inner", "wording", heavy)
-    item_wording = F.col("item.wording").alias("item_wording")
-    return (
-        hits.select("wording", item_wording, F.inline(_matching_windows(seeds)))
-        .groupBy("wording", "item_wording")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, filter_blocks: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The verified windows of each ``doc``, and the hashes of the item windows that they match."""
+    widths = _window_widths(benchmark, seeds)
+    shapes = [_Shape(mask, width) for width in widths for mask in seeds.masks_for(width)]
+    items = benchmark.where(F.size(_words()) >= seeds.min_words)
+    own_width = _of_shape([shape.width for shape in shapes]) == _width(F.col("words"), seeds)
+    item_seeds = _with_contexts(_seeded(items, "item_id", shapes).where(own_width), shapes)
+    likely = bloom_semi_join(_seeded(docs, "doc_id", shapes), item_seeds, ["seed"], filter_blocks)
+    doc_seeds = store(_with_contexts(likely, shapes), "doc-seeds")
+
+    shared = store(doc_seeds.select("seed").distinct().intersect(item_seeds.select("seed")), "hits")
+    doc_windows, item_windows = (
+        store(_windows(lookup(of, shared, ["seed"], "inner", spread_by="text"), shapes), "windows")
+        for of in (doc_seeds, item_seeds)
+    )
+    matches, item_hashes = _verify(doc_windows, item_windows, seeds, widths)
+    places = doc_windows.select(F.col("text").alias("doc"), "start", "end", "wording")
+    return lookup(places, matches, ["wording"], "inner", spread_by="doc"), item_hashes
+
+
+def _window_widths(benchmark: DataFrame, seeds: SpacedSeeds) -> list[int]:
+    """The full width, and that of each shorter item. Items that are left out are logged."""
+    width = F.when(F.size("words") >= seeds.min_words, _width(F.col("words"), seeds))
+    counts = dict(benchmark.select(_words().alias("words")).groupBy(width).count().collect())
+    if skipped := counts.pop(None, 0):
+        _log.warning("%d items of under %d words are not searched for", skipped, seeds.min_words)
+    return sorted({*counts, seeds.window})
+
+
+def _verify(
+    doc_windows: DataFrame, item_windows: DataFrame, seeds: SpacedSeeds, widths: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``wording`` that agrees with some items, and the hashes by which any of them does.
+
+    The items are given as a list of ``items`` and one of ``crowds``, and the least as ``origin``.
+    """
+    first_places = item_windows.groupBy("text", "words").agg(F.min("start").alias("start"))
+    of_items = _tolerant_hashes(first_places, seeds, widths)
+    of_docs = _tolerant_hashes(doc_windows.select("wording", "words").distinct(), seeds, widths)
+    likely = store(bloom_semi_join(of_docs, of_items, ["hash"]).select("wording", "hash"), "hashes")
+
+    alike, item = Window.partitionBy("hash"), F.xxhash64("text").alias("item")
+    crowd = F.when(F.count("*").over(alike) > _LISTED_ITEMS, F.bit_xor("item").over(alike))
+    holders = (
+        bloom_semi_join(of_items, likely, ["hash"])
+        .groupBy("hash", "text")
+        .agg(F.min("start").alias("start"))
+        .select("hash", item, F.struct("text", "start").alias("origin"))
+    )
+    item_hashes = store(holders.withColumn("crowd", crowd), "item-hashes")
+    by_hash = item_hashes.groupBy("hash", "crowd").agg(
+        F.collect_list(F.when(F.col("crowd").isNull(), F.col("item"))).alias("items"),
+        F.min("origin").alias("origin"),
     )
+    matches = (
+        lookup(likely, by_hash, ["hash"], "inner", spread_by="wording")
+        .groupBy("wording")
+        .agg(_united("items"), F.collect_set("crowd").alias("crowds"), F.min("origin"))
+    )
+    return store(matches.toDF("wording", "items", "crowds", "origin"), "matches"), item_hashes
+
+
+def _stretches(verified: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("doc").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = verified.withColumn("is_first", F.col("start") >= F.zeroifnull(reach))
+    numbered = marked.withColumn("stretch", F.count_if("is_first").over(in_order))
+    first = F.min(F.struct("start", "origin"))
+    stretches = numbered.groupBy("doc", "stretch").agg(
+        first["start"].alias("start"),
+        F.max("end").alias("end"),
+        first["origin"]["text"].alias("item"),
+        first["origin"]["start"].alias("item_start"),
+    )
+    return stretches.drop("stretch")
+
+
+def _count_items(verified: DataFrame, item_hashes: DataFrame) -> DataFrame:
+    """Each document's ``n_items``. A set of crowds is spelled out once, for all who match it."""
+    found = verified.groupBy("doc").agg(_united("items"), _united("crowds"))
+    found = store(found.withColumn("profile", F.xxhash64("crowds")), "found")
+    profiles = found.select("profile", F.explode("crowds").alias("crowd")).distinct()
+    members = item_hashes.where(F.col("crowd").isNotNull()).select("crowd", "item").distinct()
+    covered = lookup(profiles, members, ["crowd"], "inner", spread_by="profile")
+    covered = store(covered.select("profile", "item").distinct(), "crowd-items")
+
+    listed = found.select("doc", "profile", F.explode("items").alias("item"))
+    others = lookup(listed, covered, ["profile", "item"], "left_anti", spread_by="doc")
+    sizes = covered.groupBy("profile").count()
+    in_crowds = lookup(found, sizes, ["profile"], "inner", spread_by="doc")
+    parts = in_crowds.select("doc", "count").union(others.select("doc", F.lit(1)))
+    return parts.groupBy("doc").agg(F.sum("count").alias("n_items"))
+
+
+def _united(column: str) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(column)))).alias(column)
 
 
 def _identity(id_column: str) -> Column:
@@ -158,66 +206,59 @@ def _words() -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _seeded(texts: DataFrame, id_column: str, seeds: SpacedSeeds) -> DataFrame:
-    """One row for each mask ``at`` each position where it fits, with the hash as ``seed``."""
+def _width(words: Column, seeds: SpacedSeeds) -> Column:
+    return F.least(F.size(words), F.lit(seeds.window))
+
+
+def _of_shape(values: Sequence[int]) -> Column:
+    return F.lit(list(values))[F.col("shape")]
+
+
+def _seeded(texts: DataFrame, id_column: str, shapes: Sequence[_Shape]) -> DataFrame:
+    """One row for each ``shape`` ``at`` each position where it fits, with its hash as ``seed``."""
     words, at = F.col("words"), F.col("at")
-    last = F.size(words) - min(map(len, seeds.masks))
+    last = F.size(words) - min(len(shape.mask) for shape in shapes)
 
     def seed(number: int, mask: str) -> Column:
-        picked = [words[at + offset] for offset in _counted(mask)]
+        picked = [words[at + offset] for offset in counted(mask)]
         return F.when(at + len(mask) <= F.size(words), F.xxhash64(F.lit(number), *picked))
 
-    hashes = F.array(*(seed(number, mask) for number, mask in enumerate(seeds.masks)))
+    hashes = F.array(*(seed(number, shape.mask) for number, shape in enumerate(shapes)))
     return (
         texts.select(_identity(id_column).alias("text"), _words().alias("words"))
         .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .withColumn("seed", F.explode(hashes))
+        .select("*", F.posexplode(hashes).alias("shape", "seed"))
         .where(F.col("seed").isNotNull())
     )
 
 
-def _distinct_contexts(seeded: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Each seed with its ``context``: the words of all windows around it, null beyond the text.
+def _with_contexts(seeded: DataFrame, shapes: Sequence[_Shape]) -> DataFrame:
+    """Each seed with its ``context``, the words of all windows around it, and where that begins."""
+    first = F.greatest(F.col("at") - _of_shape([shape.slack for shape in shapes]), F.lit(0))
+    length = F.col("at") + _of_shape([shape.width for shape in shapes]) - first
+    context = F.slice("words", first + 1, length).alias("context")
+    return seeded.select("text", "shape", "seed", first.alias("first"), context)
 
-    Equal contexts verify alike, so a text keeps the first. Two texts that repeat one phrase many
-    times would otherwise meet once for every pair of repeats. ``width`` is the length of the text's
-    windows, and ``wording`` a digest of everything that verification looks at.
-    """
-    around = (F.get("words", F.col("at") + step) for step in range(-seeds.lead, seeds.window))
-    width = F.least(F.size("words"), F.lit(seeds.window)).alias("width")
-    alike = seeded.groupBy("seed", "text", width, F.array(*around).alias("context"))
-    wording = F.unhex(F.md5(F.struct("seed", "width", "context").cast("string")))
-    return alike.agg(F.min("at").alias("at")).withColumn("wording", wording)
-
-
-def _pass_bitmap(doc_seeds: DataFrame, item_seeds: DataFrame, bitmap_words: int) -> DataFrame:
-    """The seeds that a blocked Bloom filter of the benchmark cannot rule out."""
-    slot = F.pmod(F.shiftright("seed", 6 * _BITS_PER_SEED), bitmap_words)
-    single_bits = [
-        F.expr(f"shiftleft(1L, int(shiftright(seed, {6 * n}) & 63))") for n in range(_BITS_PER_SEED)
-    ]
-    bits = reduce(lambda some, more: some.bitwiseOR(more), single_bits)
-    bitmap = item_seeds.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
-    looked_up = doc_seeds.join(F.broadcast(bitmap), slot == F.col("slot"))
-    return looked_up.where(F.col("bits").bitwiseAND(bits) == bits).drop("slot", "bits")
-
-
-def _matching_windows(seeds: SpacedSeeds) -> Column:
-    """The windows around a hit in which both texts agree, counted from the hit."""
-    width = F.col("item.width")
-    tolerated = F.when(width == seeds.window, seeds.substitutions).otherwise(0)
-
-    def windows(same: Column) -> Column:
-        def window(offset: Column) -> Column:
-            compared = F.array_compact(F.slice(same, offset + 1, width))
-            agrees = (F.size(compared) == width) & (
-                F.size(F.array_remove(compared, True)) <= tolerated
-            )
-            start = offset - seeds.lead
-            return F.when(agrees, F.struct(start.alias("start"), (start + width).alias("end")))
-
-        return F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(seeds.lead)), window))
-
-    return bind(
-        F.zip_with("context", "item.context", lambda found, wanted: found == wanted), windows
-    )
+
+def _windows(hits: DataFrame, shapes: Sequence[_Shape]) -> DataFrame:
+    """The windows that hold a hit, each once, with their ``words`` and a digest of those."""
+    width = _of_shape([shape.width for shape in shapes])
+    last = F.size("context") - width
+    shifted = hits.withColumn("shift", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    start = (F.col("first") + F.col("shift")).alias("start")
+    words = F.slice("context", F.col("shift") + 1, width).alias("words")
+    described = {"end": F.col("start") + F.size("words"), "wording": F.xxhash64("words")}
+    return shifted.select("text", start, words).distinct().withColumns(described)
+
+
+def _tolerant_hashes(windows: DataFrame, seeds: SpacedSeeds, widths: Sequence[int]) -> DataFrame:
+    """Each window once for every set of replaceable positions, with the ``hash`` of the rest."""
+
+    def as_bits(width: int) -> str:
+        sets = (f"{sum(1 << at for at in replaced)}L" for replaced in seeds.replaceable(width))
+        return f"{width}, array({', '.join(sets)})"
+
+    ignored = F.expr(f"explode(map({', '.join(map(as_bits, widths))})[size(words)])")
+    rest = (f"IF(getbit(ignored, {at}) = 0, get(words, {at}), NULL)" for at in range(seeds.window))
+    hashed = F.expr(f"xxhash64(ignored, size(words), {', '.join(rest)})")
+    return windows.withColumn("ignored", ignored).withColumn("hash", hashed)

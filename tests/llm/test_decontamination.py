@@ -1,19 +1,22 @@
 """Benchmark passages in documents."""
 
-from itertools import combinations
+import random
+from itertools import combinations, product
 
 import pyarrow.parquet as pq
 import pytest
 
 from ebbline.llm import decontamination
 from ebbline.llm.decontamination import (
-    SpacedSeeds,
     drop_contaminated,
     find_overlaps,
     flag_contaminated,
+    unsearched_items,
 )
 from ebbline.llm.queries import benchmark_contamination
+from ebbline.llm.spaced_seeds import SpacedSeeds
 from ebbline.llm.tables import store
+from ebbline.operators.skew import HEAVY_KEY_ROWS
 from ebbline.sources.tables import literal_table
 from tests.llm.texts import made_up_words, prose
 
@@ -25,19 +28,19 @@ def with_replaced(words: list[str], places: tuple[int, ...]) -> str:
     return " ".join("other" if at in places else word for at, word in enumerate(words))
 
 
-@pytest.mark.parametrize("bitmap_words", [1, 1 << 20])
-def test_any_two_substitutions_are_tolerated_and_no_three(corpus, frame, bitmap_words):
+@pytest.mark.parametrize("filter_blocks", [1, 1 << 20])
+def test_any_two_substitutions_are_tolerated_and_no_three(corpus, frame, filter_blocks):
     changes = [places for count in range(4) for places in combinations(range(13), count)]
     docs = corpus(
         [(n, f"x y {with_replaced(ITEM[9:22], places)} z") for n, places in enumerate(changes)]
     )
     benchmark = frame(ITEMS, (7, " ".join(ITEM)))
-    found = find_overlaps(docs, benchmark, bitmap_words=bitmap_words).collect()
+    found = find_overlaps(docs, benchmark, filter_blocks=filter_blocks).collect()
     assert sorted(row.doc.id for row in found) == [n for n, p in enumerate(changes) if len(p) <= 2]
     assert {(row.item.id, row.item_start - row.start) for row in found} == {(7, 7)}
 
 
-def test_case_and_punctuation_do_not_hide_a_leak_and_short_items_count_only_whole(corpus, frame):
+def test_case_and_punctuation_do_not_hide_a_leak_and_short_items_count_whole(corpus, frame):
     short = made_up_words(2, 9)
     items = [
         (1, " ".join(ITEM)),
@@ -49,7 +52,7 @@ def test_case_and_punctuation_do_not_hide_a_leak_and_short_items_count_only_whol
     texts = [
         f"{prose(3, 30_000)} {'!! '.join(ITEM).upper().replace('SS', 'ß')}",
         f"{' '.join(ITEM)}. {' '.join(short)}",
-        with_replaced(short, (8,)),
+        with_replaced(short, (2, 8)),
         " ".join(ITEM[:10]),
         "too short",
         "",
@@ -75,24 +78,66 @@ def test_texts_that_repeat_one_phrase_do_not_meet_once_per_pair_of_repeats(corpu
     assert report.select("contaminated", "n_items").collect() == [(True, 1)]
 
 
-def test_a_passage_that_many_documents_and_items_share_is_verified_once(strained, monkeypatch):
-    sizes = {}
+def by_sliding_windows(words: list[str], items: list[list[str]]) -> tuple:
+    """The report's columns after the id, from every window of the text against every item's."""
+    found, covered = set(), []
+    for number, item in enumerate(items):
+        width = min(len(item), 13)
+        for at, item_at in product(range(len(words) - width + 1), range(len(item) - width + 1)):
+            replaced = sum(map(str.__ne__, words[at : at + width], item[item_at:]))
+            if width >= 5 and replaced <= (2 if width == 13 else width >= 7):
+                found.add(number)
+                covered.append(set(range(at, at + width)))
+    stretches = [set()]
+    for window in sorted(covered, key=min):
+        stretches.append(window | stretches.pop() if window & stretches[-1] else window)
+    return bool(found), len(found), max(map(len, stretches))
+
+
+def test_the_report_equals_sliding_windows_for_items_of_every_length(corpus, frame):
+    chooser, openings = random.Random(0), [made_up_words(seed, 14) for seed in (100, 101)]
+    items = [made_up_words(size, size) for size in [*range(3, 16), 30, 60]]
+    texts = [items[-1][:13] + made_up_words(0, 34) + items[-1][-13:]]
+    for seed in range(200, 280):
+        items.append([*openings[seed % 2], chooser.choice("ab"), *made_up_words(seed, 13)])
+    for _ in range(150):
+        words = []
+        for item in chooser.choices(items[:20], k=chooser.randint(1, 3)):
+            part = item[chooser.choice([0, 0, 0, 1, 5]) :][: chooser.choice([99, 99, 15])]
+            words += [chooser.choices([word, "x"], [12, 1])[0] for word in part]
+            words += chooser.choices("abc", k=chooser.randint(0, 3))
+        texts.append(words)
+    benchmark = frame(ITEMS, *enumerate(map(" ".join, items)))
+    report = flag_contaminated(corpus(list(enumerate(map(" ".join, texts)))), benchmark)
+    expected = [(n, *by_sliding_windows(words, items)) for n, words in enumerate(texts)]
+    assert sorted(report.collect()) == expected and expected[0] == (0, True, 1, 15)
+    assert [row.item_id for row in unsearched_items(benchmark).collect()] == [0, 1]
+
+
+def test_a_phrase_that_documents_and_items_share_costs_their_sum(strained, monkeypatch):
+    stored_rows = []
 
     def store_and_count(rows, label):
         stored = store(rows, label)
-        sizes[label] = stored.count()
+        stored_rows.append(stored.count())
         return stored
 
+    def around_phrase(seed: int) -> tuple[int, str]:
+        return seed, f"before{seed} just{seed} {' '.join(ITEM[:14])} then{seed} after{seed}"
+
     monkeypatch.setattr(decontamination, "store", store_and_count)
-    passage = " ".join(ITEM)
-    rows = [*((n, passage) for n in range(60)), (60, prose(2, 40))]
+    strained.conf.set(HEAVY_KEY_ROWS, 500)
+    rows = [*map(around_phrase, range(2_000)), (2_000, prose(2, 40))]
     docs = literal_table(strained, rows, "doc_id bigint, text string")
-    benchmark = literal_table(strained, rows[:50], ITEMS)
-    assert drop_contaminated(docs, benchmark).collect() == rows[60:]
-    assert sizes["matches"] == sizes["item-seeds"] / 50 and sizes["leaking"] == 60
-
+    benchmark = literal_table(strained, list(map(around_phrase, range(3_000, 4_000))), ITEMS)
     report = sorted(flag_contaminated(docs, benchmark).collect())
-    assert report == [*((n, True, 50, 40) for n in range(60)), (60, False, 0, 0)]
+    assert report == [*((n, True, 1_000, 18) for n in range(2_000)), (2_000, False, 0, 0)]
+    assert sum(stored_rows) < 150 * (2_000 + 1_000)
+
+
+def test_every_shorter_width_gets_a_mask_that_cannot_miss():
+    masks = [SpacedSeeds().masks_for(width) for width in (5, 6, 7, 12)]
+    assert masks == [["#####"], ["######"], ["##-##"], ["####-###"]]
 
 
 def test_an_empty_benchmark_flags_nothing(corpus, frame):
