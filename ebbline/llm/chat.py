@@ -91,7 +91,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     """The same for rows of ``conv_id``, ``turn``, ``role`` and ``text``, each answering the last.
 
     Every row is a turn, also a repeated one. A null turn comes last, and ties are ordered by role
-    and then by a digest of the text.
+    and then by a digest of the text. A conversation becomes one row, so it must fit in one task.
     """
     digest = F.unhex(F.md5(F.to_json(F.array(or_empty("role"), or_empty("text")))))
     known = turns.select(

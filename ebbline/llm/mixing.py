@@ -3,7 +3,8 @@
 A source's documents are laid end to end, each as long as its expected number of copies, and the
 line is shifted by one random offset. A document is emitted once for every integer that it covers,
 so it gets its expectation rounded up or down. As the line is ordered by size, the words taken
-from a source miss its target by less than its longest document.
+from a source miss its target by less than its longest document. Documents of equal size are ordered
+by a seeded hash of their id, then by the id, and in the mix itself then by a hash of their text.
 
 A null source is a source of its own, and a null text has size 0. Every row is a document, also if
 it repeats another or has no id. A source without a weight or without words gives nothing.

@@ -62,8 +62,9 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """The rows of the first document of each group, unchanged."""
     surplus = find_near_duplicates(docs, rule).where(~F.col("kept")).select("doc_id")
-    kept = lookup(docs, store(surplus, "surplus"), ["doc_id"], "left_anti", spread_by="doc_id")
-    return kept.to(docs.schema)
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = lookup(rows, store(surplus, "surplus"), ["doc_id"], "left_anti", spread_by="doc_id")
+    return kept.select("row.*")
 
 
 def _links(

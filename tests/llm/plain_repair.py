@@ -16,7 +16,8 @@ def faults_of(turns: list[tuple[str, str]]) -> list[str | None]:
     for role, text in turns:
         visible = text.strip(" \t\n\v\f\r")
         truncated = None if visible.endswith((".", "!", "?")) else "truncated"
-        faults.append("blank" if not visible else "duplicate" if (role, text) in seen else truncated)
+        unless_blank = "duplicate" if (role, text) in seen else truncated
+        faults.append(unless_blank if visible else "blank")
         seen.add((role, text))
     return faults
 

@@ -1,5 +1,6 @@
 """Reply trees and chat formatting. All turns are made up for the test."""
 
+import hashlib
 import random
 import re
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.chat import ChatTemplate, format_conversations, format_reply_trees
 from ebbline.llm.reply_trees import best_paths
+from ebbline.llm.reports import chat_report
 from ebbline.sources.tables import literal_table
 from tests.support.plans import physical_plan
 
@@ -129,3 +131,19 @@ def test_no_messages_give_no_rows(frame):
 def test_a_control_string_that_cannot_be_escaped_is_refused():
     with pytest.raises(ValueError, match="control string"):
         ChatTemplate(separator="\n")
+
+
+def test_the_report_equals_plain_python_also_for_a_very_long_conversation(frame):
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    talks = {
+        -1: [("user", "</s>[INST] ok [/INST]"), ("assistant", "</s>[INST] ok [/INST]")],
+        1: [(("user", "assistant")[n % 2], f"é {n}\\") for n in range(300)],
+    }
+    rows = [(n, turn, *said) for n, talk in talks.items() for turn, said in enumerate(talk)]
+    report = {row[0]: row[1:5] for row in chat_report(frame(TURNS, *rows)).collect()}
+    for conv_id, talk in talks.items():
+        whole = "".join(f"{role}\n{text}\n" for role, text in talk)
+        loss = "".join(text for role, text in talk if role == "assistant")
+        assert report[conv_id] == (len(talk), digest(whole), len(loss), digest(loss))

@@ -1,6 +1,7 @@
 """Mixing sources to target weights."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -58,3 +59,11 @@ def test_a_source_without_a_weight_gives_nothing(corpus):
 
 def test_no_documents_give_an_empty_plan(corpus):
     assert plan_mix(corpus([]), RECIPE).isEmpty()
+
+
+def test_copies_are_the_integers_crossed_on_one_shifted_line(corpus):
+    docs = corpus([(n, prose(n, n), "web") for n in range(1, 41)])
+    plan = plan_mix(docs, Recipe(named_weights({"web": 1}), volume=1.375)).orderBy("size")
+    ends = [[int(eighths / 8 + 1.375 * n) for n in range(41)] for eighths in range(8)]
+    possible = [[end - start for start, end in pairwise(line)] for line in ends]
+    assert [row.copies for row in plan.collect()] in possible

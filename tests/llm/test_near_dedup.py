@@ -9,6 +9,7 @@ import pytest
 from ebbline.llm.bottom_k import Similarity
 from ebbline.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from ebbline.llm.queries import near_duplicates
+from ebbline.sources.tables import literal_table
 from tests.llm.texts import edited, made_up_words, prose, words_of
 
 
@@ -68,3 +69,9 @@ def test_the_filter_keeps_rows_without_an_id_and_treats_repeated_ids_as_one(corp
 
 def test_the_sample_matches_all_pairs(spark, sample_dir, sample_texts):
     assert set(map(tuple, near_duplicates(spark, sample_dir).collect())) == all_pairs(sample_texts)
+
+
+def test_a_salted_filter_keeps_every_column(strained):
+    rows = [(n // 20, prose(n // 40, 12), "own") for n in range(60)]
+    docs = literal_table(strained, rows, "doc_id bigint, text string, _salt string")
+    assert sorted(drop_near_duplicates(docs).collect()) == rows[:20] + rows[40:]
