@@ -9,12 +9,13 @@ Two session settings tune this module. They change how work is spread, never a r
     A dimension is broadcast only if it was measured to be no larger than this.
 """
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.operators.validation import one_row_per
@@ -60,17 +61,16 @@ class HeavyKeys:
 class KeySizes:
     """Estimates of a table's ``rows``, and the hashes and rows of its ``largest`` keys.
 
-    They say nothing about a cluster, so they can be stored with the table and serve any session.
+    They can be stored with the table, and serve any session with up to four times as many tasks.
     """
 
     keys: Sequence[str]
     rows: float
     largest: Sequence[tuple[int, float]]
 
-    def heavy_in(self, table: DataFrame) -> HeavyKeys | None:
-        """The keys that are too large for one task of the table's session; None if none is."""
-        tasks = shuffle_tasks(table)
-        bar = _heavy_from(table, self.rows)
+    def heavy_in(self, spark: SparkSession) -> HeavyKeys | None:
+        """The keys that are too large for one task of a session; None if there are none."""
+        tasks, bar = _shuffle_tasks(spark), _heavy_from(spark, self.rows)
         heavy = {key_hash: size for key_hash, size in self.largest if size > bar}
         if not heavy:
             return None
@@ -85,40 +85,52 @@ class KeySketch:
     sketch, so that what they send to the driver depends on the cluster and not on the table.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], row_id: str, fewest_rows: float):
+    def __init__(self, spark: SparkSession, keys: Sequence[str], row_id: str, fewest_rows: float):
         self.keys = keys
-        self._every = max(1, int(_heavy_from(table, fewest_rows) / _SAMPLED_ROWS_PER_HEAVY_KEY))
-        tasks = shuffle_tasks(table)
+        self._every = max(1, int(_heavy_from(spark, fewest_rows) / _SAMPLED_ROWS_PER_HEAVY_KEY))
+        tasks = _shuffle_tasks(spark)
         counters = min(max(_COUNTERS_PER_TASK * tasks, _FEWEST_COUNTERS), _MOST_COUNTERS)
         wanted = min(_SLICES_PER_TASK * tasks + 1, counters)
         sampled = F.when(F.pmod(F.xxhash64(row_id), self._every) == 0, F.xxhash64(*keys))
-        self.aggregate = F.call_function("approx_top_k", sampled, F.lit(wanted), F.lit(counters))
+        largest = F.call_function("approx_top_k", sampled, F.lit(wanted), F.lit(counters))
+        self.aggregate = F.to_json(largest)
 
-    def sizes(self, observed: Sequence[Row], rows: int) -> KeySizes:
+    def sizes(self, observed: str, rows: int) -> KeySizes:
         """What the observed value of ``aggregate`` says about a table of so many rows."""
-        largest = [(key, count * self._every) for key, count in observed if key is not None]
+        found = [key for key in json.loads(observed) if key.get("item") is not None]
+        largest = [(key["item"], key["count"] * self._every) for key in found]
         return KeySizes(self.keys, rows, largest)
 
 
-def _setting(rows: DataFrame, name: str, default: int) -> int:
-    return int(rows.sparkSession.conf.get(name, str(default)))
+def _setting(spark: SparkSession, name: str, default: int) -> int:
+    return int(spark.conf.get(name, str(default)))
+
+
+def _shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """How many tasks the session spreads a shuffle over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _shuffle_tasks(rows.sparkSession)
 
 
-def _heavy_from(table: DataFrame, rows: float) -> float:
+def _heavy_from(spark: SparkSession, rows: float) -> float:
     """The number of rows above which a key is heavy, in a table of so many."""
-    return _setting(table, HEAVY_KEY_ROWS, 0) or max(_NEGLIGIBLE_ROWS, rows / shuffle_tasks(table))
+    return _setting(spark, HEAVY_KEY_ROWS, 0) or max(_NEGLIGIBLE_ROWS, rows / _shuffle_tasks(spark))
 
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
     """The keys that are too large for one task, or None if there are none."""
     if rows.isStreaming:
         return HeavyKeys(F.lit(True), _STREAM_SLICES)
-    return sample_key_sizes(rows, keys)[0].heavy_in(rows)
+    return sample_key_sizes(rows, keys)[0].heavy_in(rows.sparkSession)
+
+
+def as_one_key(spark: SparkSession, rows: int) -> HeavyKeys | None:
+    """How to split a table of a known size whose rows all have one key; None if it is small."""
+    tasks_needed = min(math.ceil(rows / _heavy_from(spark, rows)), _shuffle_tasks(spark))
+    return HeavyKeys(F.lit(True), _SLICES_PER_TASK * tasks_needed) if tasks_needed > 1 else None
 
 
 def sample_key_sizes(rows: DataFrame, *key_sets: Sequence[str]) -> list[KeySizes]:
@@ -127,7 +139,7 @@ def sample_key_sizes(rows: DataFrame, *key_sets: Sequence[str]) -> list[KeySizes
     Only the hashes of a few keys per shuffle task are collected. Any further key is smaller than a
     slice, so splitting it would gain nothing.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / _heavy_from(rows, 0))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / _heavy_from(rows.sparkSession, 0))
     columns = dict.fromkeys(column for keys in key_sets for column in keys)
     hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_sets))).alias("set", "key")
     sample = rows.select(*columns).sample(fraction=fraction, seed=0).select(hashes)
@@ -161,7 +173,7 @@ def _is_small(dimension: DataFrame) -> Column:
             row_bytes += F.zeroifnull(F.octet_length(name))
         elif dtype.startswith(("array", "map", "struct")):
             row_bytes += F.zeroifnull(F.octet_length(F.col(name).cast("string")))
-    limit = _setting(dimension, BROADCAST_BYTES, _DEFAULT_BROADCAST_BYTES)
+    limit = _setting(dimension.sparkSession, BROADCAST_BYTES, _DEFAULT_BROADCAST_BYTES)
     return F.zeroifnull(F.sum(row_bytes)) <= limit
 
 

@@ -72,17 +72,36 @@ def first_line(spark: SparkSession, path: str) -> str:
         reader.close()
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Store a small document. Dates become ISO text."""
-    text = json.dumps(document, ensure_ascii=False, indent=2, default=str)
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, located = hadoop_path(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that is still free."""
+    (file_system, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file."""
     file_system, located = hadoop_path(spark, path)
     stream = file_system.create(located, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Store a small document. Dates become ISO text."""
+    text = json.dumps(document, ensure_ascii=False, indent=2, default=str)
+    write_bytes(spark, path, text.encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any | None:
     """A stored document, or None if it is absent or its writer stopped halfway."""
     file_system, located = hadoop_path(spark, path)

@@ -8,7 +8,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.concurrency import run_together
-from ebbline.sources.files import data_files, first_line, join_path, list_folder
+from ebbline.sources.files import data_files, exists, first_line, join_path, list_folder
+from ebbline.sources.routing import SUMMARY_FILE
+from ebbline.sources.staging import replacing
 
 _PREFIX = "month="
 
@@ -43,7 +45,8 @@ def columns_by_month(
 
 def read_months(spark: SparkSession, folder: str) -> DataFrame:
     """All Parquet months as one table, matched by name. Columns that a month lacks are null."""
-    return spark.read.option("mergeSchema", True).parquet(folder)
+    is_declared = exists(spark, join_path(folder, SUMMARY_FILE))
+    return spark.read.option("mergeSchema", not is_declared).parquet(folder)
 
 
 def read_some_months(spark: SparkSession, folder: str, months: Iterable[date]) -> DataFrame:
@@ -69,8 +72,8 @@ def union_months(months: Iterable[DataFrame]) -> DataFrame:
 
 def write_csv(rows: DataFrame, folder: str, *, by_month: bool = False) -> None:
     """Store rows as CSV, in place of the whole table, with a folder per month if ``by_month``."""
-    writer = rows.write.mode("overwrite").options(**_CSV_OPTIONS, partitionOverwriteMode="static")
-    writer.partitionBy(["month"] if by_month else []).csv(folder)
+    with replacing(rows.sparkSession, folder) as staged:
+        rows.write.options(**_CSV_OPTIONS).partitionBy(["month"] if by_month else []).csv(staged)
 
 
 def read_csv_months(spark: SparkSession, folder: str, types: Mapping[str, str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The folder in which a job keeps its tables and reports."""
 
 import logging
+import re
 from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import Any
@@ -8,8 +9,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ebbline.sources.files import join_path, list_folder, read_json, write_json
+from ebbline.sources.files import exists, join_path, list_folder, read_json, write_json
 from ebbline.sources.keyed_table import KeyedTable
+from ebbline.sources.staging import recover, replacing
 from ebbline.sources.tables import literal_table
 from ebbline.sources.workspace import scratch_folder
 
@@ -32,12 +34,17 @@ class OutputFolder:
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A stored table, with its partition columns where the schema has them."""
+        if not exists(self.spark, self.path(name)):
+            recover(self.spark, self.path(name))
         return self.spark.read.schema(schema).parquet(self.path(name)).to(schema.toNullable())
 
     def write_table(self, name: str, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Store the rows in place of all the table's old content, and return a scan of them."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*by).parquet(self.path(name))
+        """Store the rows in place of all the table's old content, and return a scan of them.
+
+        The old table stays readable until the new one is complete, and is then retired.
+        """
+        with replacing(self.spark, self.path(name)) as staged:
+            rows.write.partitionBy(*by).parquet(staged)
         return self.read(name, rows.schema)
 
     def write_months(
@@ -63,14 +70,7 @@ class OutputFolder:
         New files are staged and swapped in only after all tasks have succeeded, so a lost
         executor never leaves a partition half written.
         """
-        folders = [self.path(name, *map("{}={}".format, by, values)) for values in owned]
-        before = {folder: list_folder(self.spark, folder) for folder in folders}
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*by).parquet(self.path(name))
-        for folder, files in before.items():
-            if files and files == list_folder(self.spark, folder):
-                nothing = literal_table(self.spark, [], rows.drop(*by).schema)
-                nothing.write.mode("overwrite").parquet(folder)
+        replace_partitions(rows, self.path(name), by, owned)
         return self.read(name, rows.schema)
 
     def keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
@@ -89,3 +89,29 @@ class OutputFolder:
         """Log a job's figures and keep them as ``reports/<name>.json``."""
         _log.info("%s: %s", name, figures)
         self.save(f"reports/{name}", figures)
+
+
+def replace_partitions(
+    rows: DataFrame, table: str, by: Sequence[str], owned: Iterable[Sequence]
+) -> None:
+    """``OutputFolder.write_partitions`` for the table at any path."""
+    spark = rows.sparkSession
+    recover(spark, table)
+    folders = [join_path(table, *map(_partition_name, by, values)) for values in owned]
+    before = {folder: list_folder(spark, folder) for folder in folders}
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*by).parquet(table)
+    for folder, files in before.items():
+        if files and files == list_folder(spark, folder):
+            nothing = literal_table(spark, [], rows.drop(*by).schema)
+            nothing.write.mode("overwrite").parquet(folder)
+
+
+def _partition_name(column: str, value: Any) -> str:
+    """A partition's folder, with the characters escaped that Spark escapes."""
+    escaped = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", _percent_code, str(value))
+    return f"{column}={escaped}"
+
+
+def _percent_code(character: re.Match) -> str:
+    return f"%{ord(character[0]):02X}"

@@ -83,6 +83,14 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "export_lines": _LINE_FIELDS,
 }
 
+# The column that says which month a row is about, in the tables that are delivered month by month.
+DATED_BY = {
+    "applog": "vst_dtm",
+    "applog_recut": "vst_dtm",
+    "member_days": "dt",
+    "missions": "p_event_apl_dte",
+}
+
 
 def is_saved_index(column: str) -> bool:
     """Whether a column is a row index that pandas wrote out, under any name it comes back with."""

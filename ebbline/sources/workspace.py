@@ -5,7 +5,7 @@ executor, and later steps read only the columns they need from it.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
@@ -62,6 +62,25 @@ def materialize(rows: DataFrame, label: str, within: str | None = None) -> DataF
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(
+    rows: DataFrame, keys: Sequence[str], buckets: int, label: str
+) -> DataFrame:
+    """The same, in a table that remembers how its rows are dealt out.
+
+    Grouping it by these keys and more needs no shuffle, nor does joining it on exactly these keys
+    to a table bucketed alike. Spark learns of buckets only through its catalog, so the table has an
+    entry there until its scan is resolved. Dropping the entry leaves the files.
+    """
+    spark, name = rows.sparkSession, f"ebbline_scratch_{uuid4().hex}"
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    file_system, folder = hadoop_path(spark, scratch_folder(spark, label))
+    writer.saveAsTable(name, "parquet", path=file_system.makeQualified(folder).toString())
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch tables that this process made. Results that read them become invalid."""
     file_system, own_folder = hadoop_path(spark, join_path(_shared_folder(spark), _OWN_FOLDER))

@@ -1,9 +1,42 @@
 """Reading query plans."""
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import takewhile
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def physical_plan(rows: DataFrame) -> str:
     """The text that ``explain("formatted")`` prints. Capturing it would not be thread-safe."""
     utilities = rows.sparkSession._jvm.PythonSQLUtils
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query, and give the plan that it ended with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, has the formatted plan of every query that ran in it."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def queries() -> Iterator:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        newest_first = history.executionsList().reverseIterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last = next((query.executionId() for query in queries()), -1)
+    yield plans
+    later = takewhile(lambda query: query.executionId() > last, queries())
+    plans += [query.physicalPlanDescription() for query in later][::-1]
+
+
+def scans_of(column: str, plans: list[str]) -> int:
+    """How many file scans in some plans read a column."""
+    return len(re.findall(rf"^ReadSchema: .*[<,]{column}:", "\n".join(plans), re.MULTILINE))
