@@ -1,19 +1,21 @@
 """Judging the lines of a whole set of CSV exports, and typing the good ones.
 
-Columns are found by name in each file's own header. A field either has no comma and no quote, or
-stands wholly between quotes with its own quotes doubled. Empty lines are skipped. Any other line
-after the header has the ``status`` ``ok``, or the first of these that applies: ``unknown_file``,
-``bad_header``, ``misquoted``, ``bad_shape``, ``incomplete`` (labels only) and ``bad_value``.
+A line is a whole record here, and columns are found by name in each file's own header. Empty lines
+are skipped. Any other line after the header has the ``status`` ``ok``, or the first of these that
+applies: ``unknown_file``, ``bad_header``, ``misquoted``, ``bad_shape``, ``incomplete`` (labels
+only) and ``bad_value``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbline.functions.csv_text import csv_fields
 from ebbline.functions.months import MonthRange, shift_month
-from ebbline.functions.parsing import COMPACT_DATE, DASHED_MONTH, null_sentinels
+from ebbline.functions.parsing import COMPACT_DATE, DASHED_MONTH, WHOLE_NUMBER, null_sentinels
 from ebbline.functions.vectors import text_array
 from ebbline.operators.deliveries import OK
 from ebbline.operators.ordering import keep_last
@@ -30,7 +32,6 @@ DELIVERED_NAME = r"\A{}_[0-9]+\.csv\z"
 PATH_NAME = r"/{}(?:_[0-9]+)?\.csv(?:/[^/]+)?\z"
 
 _MONTH = r"((?!0000)[0-9]{4}(?:0[1-9]|1[0-2]))"
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 
 # Each month has this many row numbers to itself, so importing one again never renumbers another.
 _NUMBERS_PER_MONTH = 2**46
@@ -38,11 +39,20 @@ _NUMBERS_PER_MONTH = 2**46
 
 @dataclass(frozen=True, eq=False)
 class Export:
-    """The raw table that a kind of file fills, the stem of its name, and its own column names."""
+    """The table that a kind of file fills, the stem of its name, and its own column names.
+
+    ``columns`` gives the types of a table that is not one of the raw ones.
+    """
 
     table: str
     stem: str
     headings: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] | None = None
+
+    @classmethod
+    def monthly(cls, table: str, columns: Mapping[str, str]) -> Self:
+        """Files of any name that ends in ``_yyyyMM``."""
+        return cls(table, f"[^/]*?_{_MONTH}", columns=columns)
 
     @property
     def is_monthly(self) -> bool:
@@ -52,8 +62,8 @@ class Export:
     @property
     def fields(self) -> dict[str, str]:
         """The table's columns that the files hold, with their types."""
-        added = ("row_seq", "row_no", "file_month")
-        return {name: dtype for name, dtype in SCHEMAS[self.table].items() if name not in added}
+        added, declared = ("row_seq", "row_no", "file_month"), self.columns or SCHEMAS[self.table]
+        return {name: dtype for name, dtype in declared.items() if name not in added}
 
 
 _LABEL_HEADINGS = {"party_id": "PartyId", "label_month": "month", "churn_class": "class"}
@@ -68,16 +78,16 @@ EXPORTS = (
 )
 
 
-def target_of_file(naming: str) -> Column:
+def target_of_file(naming: str, kinds: Sequence[Export] = EXPORTS) -> Column:
     """The table that ``file_name`` is meant for."""
     name = F.col("file_name")
-    choices = [F.when(name.rlike(naming.format(export.stem)), export.table) for export in EXPORTS]
+    choices = [F.when(name.rlike(naming.format(export.stem)), export.table) for export in kinds]
     return F.coalesce(*choices, F.lit(UNKNOWN))
 
 
-def month_of_file(naming: str) -> Column:
+def month_of_file(naming: str, kinds: Sequence[Export] = EXPORTS) -> Column:
     """The ``yyyyMM`` in ``file_name``; null for sheets and unknown files."""
-    monthly = [naming.format(export.stem) for export in EXPORTS if export.is_monthly]
+    monthly = [naming.format(export.stem) for export in kinds if export.is_monthly]
     digits = F.concat(*(F.regexp_extract("file_name", pattern, 1) for pattern in monthly))
     return F.nullif(digits, F.lit(""))
 
@@ -90,7 +100,9 @@ def is_needed_for(months: MonthRange, naming: str) -> Column:
     return month.isNull() | ((month >= first) & (month < f"{months.end:%Y%m}"))
 
 
-def describe_files(lines: DataFrame, naming: str, renamed: Mapping[str, str]) -> DataFrame:
+def describe_files(
+    lines: DataFrame, naming: str, renamed: Mapping[str, str], kinds: Sequence[Export] = EXPORTS
+) -> DataFrame:
     """Each file's ``target``, ``file_month``, ``width`` and the ``places`` of its columns.
 
     ``places`` is null if the header is lost, misquoted or lacks a name; of a repeated name, the
@@ -103,19 +115,15 @@ def describe_files(lines: DataFrame, naming: str, renamed: Mapping[str, str]) ->
         F.max("line_no").alias("last_line"),
     )
     usual = F.map_from_arrays(text_array(renamed.keys()), text_array(renamed.values()))
-    names = F.transform(_fields(F.col("header")), lambda name: F.coalesce(usual[name], name))
-    wanted = _by_target(
-        {
-            export: text_array([export.headings.get(n, n) for n in export.fields])
-            for export in EXPORTS
-        }
-    )
+    names = F.transform(csv_fields(F.col("header")), lambda name: F.coalesce(usual[name], name))
+    wanted = _by_target({k: text_array([k.headings.get(n, n) for n in k.fields]) for k in kinds})
     places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     in_order = Window.partitionBy("target", "file_month").orderBy("file_name")
     month_no = F.zeroifnull(F.year("file_month") * 12 + F.month("file_month")).cast("bigint")
     lines_before = F.sum("last_line").over(in_order) - F.col("last_line")
+    named = {"target": target_of_file(naming, kinds), "digits": month_of_file(naming, kinds)}
     return (
-        files.withColumns({"target": target_of_file(naming), "digits": month_of_file(naming)})
+        files.withColumns(named)
         .withColumns({"file_month": COMPACT_DATE.convert("digits || '01'"), "names": names})
         .select(
             "file_name",
@@ -128,26 +136,26 @@ def describe_files(lines: DataFrame, naming: str, renamed: Mapping[str, str]) ->
     )
 
 
-def judge_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The data lines with their ``status`` and ``row_seq``, and their ``values`` in table order."""
+def judge_lines(lines: DataFrame, files: DataFrame, kinds: Sequence[Export] = EXPORTS) -> DataFrame:
+    """The data lines with their ``status``, ``row_seq``, ``line_count`` and ``values``."""
     data = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-    most_fields = max(len(export.fields) for export in EXPORTS)
+    most_fields = max(len(export.fields) for export in kinds)
     texts = [F.get("fields", F.get("places", at)) for at in range(most_fields)]
     split = (
         lookup(data, files, ["file_name"], "inner", spread_by="line_no")
-        .withColumn("fields", _fields(F.col("line_text")))
+        .withColumn("fields", csv_fields(F.col("line_text")))
         .withColumn("values", F.array(*(null_sentinels(t, *MISSING_EXPORT_FIELDS) for t in texts)))
     )
     is_label = F.col("target") == "monthly_class"
-    label_values = [F.col("values")[at] for at in range(len(_LABEL_HEADINGS))]
-    is_valid_label = DASHED_MONTH.matches("values[1]") & _integer(label_values[2], "int").isin(0, 1)
+    label_values = [F.get("values", at) for at in range(len(_LABEL_HEADINGS))]
+    is_valid_label = DASHED_MONTH.matches("get(values, 1)") & _integer(2, "int").isin(0, 1)
     rules = {
         "unknown_file": F.col("target") != UNKNOWN,
         "bad_header": F.col("places").isNotNull(),
         "misquoted": F.col("fields").isNotNull(),
         "bad_shape": F.size("fields") == F.col("width"),
         "incomplete": ~is_label | all_of(value.isNotNull() for value in label_values),
-        "bad_value": _by_target({export: _integers_fit(export) for export in EXPORTS})
+        "bad_value": _by_target({export: _integers_fit(export) for export in kinds})
         & (~is_label | is_valid_label),
     }
     judged = split.withColumn("status", F.coalesce(first_failure(rules), F.lit(OK)))
@@ -159,18 +167,23 @@ def judge_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         "line_no",
         "status",
         (F.col("first_row") + F.col("line_no")).alias("row_seq"),
+        (F.regexp_count("line_text", F.lit("\n")) + 1).alias("line_count"),
         F.when(is_ok, F.col("values")).alias("values"),
         F.when(~is_ok, F.col("line_text")).alias("line_text"),
     )
 
 
-def raw_rows(judged: DataFrame, export: Export) -> DataFrame:
-    """The good lines of one export as rows of its table. Of repeated labels, the last stays."""
-    texts = F.col("values")
-    values = [
-        (texts[at] if dtype == "string" else _integer(texts[at], dtype)).alias(name)
+def typed_values(export: Export) -> list[Column]:
+    """The ``values`` of a good line as the columns of its table."""
+    return [
+        (F.get("values", at) if dtype == "string" else _integer(at, dtype)).alias(name)
         for at, (name, dtype) in enumerate(export.fields.items())
     ]
+
+
+def raw_rows(judged: DataFrame, export: Export) -> DataFrame:
+    """The good lines of one export as rows of its table. Of repeated labels, the last stays."""
+    values = typed_values(export)
     good = judged.where((F.col("target") == export.table) & (F.col("status") == OK))
     if export.is_monthly:
         return good.select("row_seq", "file_month", *values)
@@ -226,30 +239,15 @@ def _by_target(choices: Mapping[Export, Column]) -> Column:
     return F.coalesce(*(F.when(F.col("target") == e.table, value) for e, value in choices.items()))
 
 
-def _fields(line: Column) -> Column:
-    """A line's values without their quoting; null if it is misquoted."""
-
-    def unquoted(text: Column) -> Column:
-        inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-        return F.when(text.startswith('"'), inner).otherwise(text)
-
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(written, unquoted)
-    )
-
-
-def _integer(text: Column, dtype: str) -> Column:
-    """Digits, perhaps with a minus sign or a ``.0``, as an exact integer; else null."""
-    return F.when(
-        text.rlike(r"\A-?[0-9]+(?:\.0)?\z"), F.substring_index(text, ".", 1).try_cast(dtype)
-    )
+def _integer(at: int, dtype: str) -> Column:
+    """The value at a place as an exact integer; null if it is none, or too large for its type."""
+    return WHOLE_NUMBER.parse(f"get(values, {at})").try_cast(dtype)
 
 
 def _integers_fit(export: Export) -> Column:
     values = F.col("values")
     return all_of(
-        values[at].isNull() | _integer(values[at], dtype).isNotNull()
+        values[at].isNull() | _integer(at, dtype).isNotNull()
         for at, dtype in enumerate(export.fields.values())
         if dtype != "string"
     )

@@ -14,6 +14,7 @@ from ebbline.functions.months import MonthRange
 from ebbline.operators import exports
 from ebbline.operators.deliveries import LINE_COLUMNS, OK
 from ebbline.operators.exports import EXPORTS, Export
+from ebbline.operators.records import join_quoted_lines
 from ebbline.plans.inputs import AppData
 from ebbline.plans.matrices import build_matrix
 from ebbline.settings import FIRST_MONTH, LATEST_MONTH
@@ -51,6 +52,8 @@ def import_csv_exports(
     malformed between ``start`` and ``latest_month`` are reported; if ``strict``, they stop the run
     before anything is stored. The result is every stored row, with its values as text.
 
+    In files, a quoted field may hold line breaks; in ``export_lines``, every line is a record.
+
     ``only_these_months`` skips the files of other months, except for the points of the month before
     ``start``, which can be posted in it. ``rename`` takes other headings, as ``theirs=ours``.
     """
@@ -145,7 +148,7 @@ def _judge_exports(
     if is_table:
         lines = read_table(spark, data_dir, "export_lines").where(wanted)
     else:
-        lines = scan_lines(spark, data_dir, wanted)
+        lines = join_quoted_lines(scan_lines(spark, data_dir, wanted))
     renamed = dict(pair.rsplit("=", 1) for pair in rename)
     files = materialize(exports.describe_files(lines, naming, renamed), "files")
     return files, exports.judge_lines(lines, files)

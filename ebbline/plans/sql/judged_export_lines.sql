@@ -49,7 +49,7 @@ WITH kinds(target, pattern, headings, bigints, ints) AS (
            ] AS texts,
            list_transform(texts, lambda value, place: CASE
                WHEN NOT list_contains(bigints || ints, place) THEN value
-               WHEN NOT regexp_full_match(value, '-?\d+(\.0)?') THEN NULL
+               WHEN NOT regexp_full_match(value, '-?\d{1,18}(\.0)?') THEN NULL
                WHEN list_contains(ints, place) THEN try_cast(split_part(value, '.', 1) AS INT)::TEXT
                ELSE try_cast(split_part(value, '.', 1) AS BIGINT)::TEXT
            END) AS typed

@@ -23,6 +23,9 @@ MISSING_EXPORT_FIELDS = (
     "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+# A quote in a CSV file that is still open after this many lines is taken for a stray one.
+MAX_RECORD_LINES = 100_000
+
 # The menu of home-screen widgets, whose views do not mean that the app was opened.
 WIDGET_MENU = "위젯"
 

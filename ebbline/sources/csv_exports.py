@@ -1,7 +1,4 @@
-"""Reading a set of CSV exports as numbered lines.
-
-A record never spans lines, so files of any size are split among tasks.
-"""
+"""Reading a set of CSV exports as numbered lines. Files of any size are split among tasks."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,9 +12,11 @@ _SPLIT = ["file_name", "split"]
 def scan_lines(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
     """The ``file_name``, ``line_no`` and ``line_text`` of the CSV files anywhere below a folder.
 
-    The name is the whole path. Files whose name is not ``wanted`` are not opened.
+    The name is the whole path. Files whose name is not ``wanted`` are not opened. Lines end at
+    LF and keep any CR, which may belong to a quoted field.
     """
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]*")
+    files = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]*"}
+    text = spark.read.text(folder, lineSep="\n", **files)
     placed = text.selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split",
