@@ -1,8 +1,11 @@
 """One member's sessions and points events side by side."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from ebbline.operators.ordering import Timeline
+from ebbline.operators.skew import as_one_key
+
 # On one day, points come before sessions, as the two words sort.
 _ENTRY_ORDER = ("dt", "kind", "session_id", "points")
 
@@ -25,9 +28,35 @@ def busiest_user(entries: DataFrame) -> int | None:
 
 
 def timeline_page(entries: DataFrame, user_id: int | None, offset: int, limit: int) -> DataFrame:
-    """A page of one user's entries, numbered from the start of their timeline."""
-    own = entries.where(F.col("user_id") == F.lit(user_id))
-    leading = own.orderBy(*_ENTRY_ORDER).limit(offset + limit)
-    entry_no = F.row_number().over(Window.partitionBy("user_id").orderBy(*_ENTRY_ORDER))
-    numbered = leading.select(entry_no.cast("bigint").alias("entry_no"), "*")
-    return numbered.where(F.col("entry_no") > offset)
+    """A page of one user's entries, numbered from the start of their timeline.
+
+    The entries are counted per day, which tells the days that the page touches and how many come
+    before them. Only those days are sorted, in slices if they are crowded, whatever the offset.
+    """
+    own, day = entries.where(F.col("user_id") == F.lit(user_id)), F.unix_date("dt")
+    seek = _seek(own.groupBy("user_id", day.alias("day")).count(), offset, limit)
+    touched = own.where(day.between(seek.first_day, seek.last_day))
+    heavy = as_one_key(entries.sparkSession, seek.entries)
+    # Equal entries could not be told apart into slices, so they travel as one row with a count.
+    distinct = touched.groupBy(*own.columns).count()
+    timeline = Timeline.split(distinct, ["user_id"], _ENTRY_ORDER, heavy)
+    placed = timeline.with_running_total(F.col("count"), "so_far").rows()
+    end = F.col("so_far") + seek.skipped
+    first = F.greatest(end - F.col("count"), F.lit(offset)) + 1
+    last = F.least(end, F.lit(offset + limit))
+    entry_no = F.explode(F.when(first <= last, F.sequence(first, last))).alias("entry_no")
+    return placed.select(entry_no, *own.columns)
+
+
+def _seek(days: DataFrame, offset: int, limit: int) -> Row:
+    """The days that a page touches, their ``entries``, and the entries ``skipped`` before them."""
+    so_far = F.sum("count").over(Window.partitionBy("user_id").orderBy("day"))
+    placed = days.withColumn("before", so_far - F.col("count"))
+    before = F.col("before")
+    touched = placed.where((before < offset + limit) & (before + F.col("count") > offset))
+    return touched.agg(
+        F.coalesce(F.min("day"), F.lit(1)).alias("first_day"),
+        F.zeroifnull(F.max("day")).alias("last_day"),
+        F.zeroifnull(F.sum("count")).alias("entries"),
+        F.zeroifnull(F.min(before)).alias("skipped"),
+    ).first()

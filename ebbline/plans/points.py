@@ -7,6 +7,7 @@ from ebbline.operators.sessions import session_totals
 from ebbline.operators.user_history import busiest_user, timeline_entries, timeline_page
 from ebbline.plans.inputs import AppData
 from ebbline.settings import HABIT_GAP_DAYS, MAX_POSTING_LAG_DAYS
+from ebbline.sources.workspace import materialize
 
 
 def daily_points(
@@ -47,5 +48,7 @@ def user_timeline(
     data = AppData(spark, data_dir)
     events = missions.filter_posting_lag(data.missions)
     entries = timeline_entries(session_totals(data.views), events)
-    shown_user = busiest_user(entries) if user_id is None else user_id
-    return timeline_page(entries, shown_user, offset, limit)
+    if user_id is None:
+        entries = materialize(entries, "entries")
+        user_id = busiest_user(entries)
+    return timeline_page(entries, user_id, offset, limit)
