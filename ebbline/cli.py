@@ -10,7 +10,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.jobs import Job, find_jobs, options_of
-from ebbline.plans.inputs import CLEAN_DIR
+from ebbline.plans.inputs import CLEAN_DIR, INDEX_DIR
 from ebbline.session import build_session
 from ebbline.sources.outputs import OutputFolder
 from ebbline.sources.workspace import release_scratch
@@ -32,6 +32,7 @@ def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentPars
         command.add_argument("--data-dir", required=True, help="the folder of input tables")
         command.add_argument("--out-dir", required=True, help="the folder for results")
         command.add_argument("--clean-dir", help="start from the clean views stored in this folder")
+        command.add_argument("--index-dir", help="skip raw files by a month index in this folder")
         command.add_argument("--show", type=int, default=0, metavar="N", help="print N result rows")
         for option in options_of(job).values():
             if option.name != "out_dir":
@@ -68,10 +69,11 @@ def run_job(spark: SparkSession, job: Job, data_dir: str, out_dir: str, **option
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name, and clear its scratch tables away."""
     options = vars(build_parser(jobs).parse_args(arguments))
-    rows_to_show, clean_dir = options.pop("show"), options.pop("clean_dir")
+    rows_to_show = options.pop("show")
+    folders = {CLEAN_DIR: options.pop("clean_dir"), INDEX_DIR: options.pop("index_dir")}
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ebbline").setLevel(logging.INFO)
-    spark = build_session(conf={CLEAN_DIR: clean_dir} if clean_dir else None)
+    spark = build_session(conf={setting: folder for setting, folder in folders.items() if folder})
     try:
         result = run_job(spark, **options)
         if rows_to_show:

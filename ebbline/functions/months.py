@@ -103,6 +103,12 @@ class Periods:
             if second < shift_month(first, self.length):
                 raise ValueError(f"the periods starting {first} and {second} overlap")
 
+    @classmethod
+    def around(cls, month: date, length: int = PERIOD_MONTHS) -> Self:
+        """Of the periods that follow each other without a gap, only that which holds a month."""
+        since_anchor = 12 * (month.year - PERIOD_ANCHOR.year) + month.month - PERIOD_ANCHOR.month
+        return cls(length, (shift_month(month, -(since_anchor % length)),))
+
     @property
     def span(self) -> MonthRange | None:
         """The months from the first period to the last; None if the periods have no end."""

@@ -1,5 +1,7 @@
 """The page catalog: each page's top menu (``cat1``) and submenu (``cat2``)."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,12 +45,10 @@ def drop_widget_views(views: DataFrame) -> DataFrame:
     return views.where(~F.col("cat1").eqNullSafe(WIDGET_MENU))
 
 
-def attach_pages(
-    rows: DataFrame, pages: DataFrame, *columns: str, spread_by: str | None = "row_seq"
-) -> DataFrame:
-    """Add catalog columns by exact page code; they are null for unlisted pages."""
-    dimension = pages.select("page_code", *columns)
-    return lookup(rows, dimension, ["page_code"], spread_by=spread_by, check_as="the page catalog")
+def attach_pages(rows: DataFrame, pages: DataFrame, *columns: str, **options: Any) -> DataFrame:
+    """Add catalog columns by exact page code, null for unlisted pages; options as ``lookup``."""
+    options = {"spread_by": "row_seq", "check_as": "the page catalog"} | options
+    return lookup(rows, pages.select("page_code", *columns), ["page_code"], **options)
 
 
 def in_top_menus(views: DataFrame, pages: DataFrame) -> DataFrame:
@@ -56,15 +56,12 @@ def in_top_menus(views: DataFrame, pages: DataFrame) -> DataFrame:
     return attach_pages(views, pages, "cat1").where(F.col("cat1").isNotNull())
 
 
-def category_vocabulary(pages: DataFrame) -> DataFrame:
-    """The categories of both depths, numbered in the order in which the catalog first names them.
-
-    ``session_position`` is the same numbering with widget pages left out.
-    """
+def category_mentions(pages: DataFrame) -> DataFrame:
+    """Each depth's categories with their ``pages``, and where the catalog first names them."""
     entries = pages.select(
         "row_no", "is_widget", F.posexplode(F.array("cat1", "cat2")).alias("index", "category")
     )
-    categories = (
+    return (
         entries.where(F.col("category").isNotNull())
         .groupBy((F.col("index") + 1).alias("depth"), "category")
         .agg(
@@ -73,10 +70,17 @@ def category_vocabulary(pages: DataFrame) -> DataFrame:
             F.min(F.when(~F.col("is_widget"), F.col("row_no"))).alias("first_app_row"),
         )
     )
+
+
+def category_vocabulary(pages: DataFrame) -> DataFrame:
+    """The categories of both depths, numbered in the order in which the catalog first names them.
+
+    ``session_position`` is the same numbering with widget pages left out.
+    """
     depth = Window.partitionBy("depth")
     app_position = F.row_number().over(depth.orderBy(F.asc_nulls_last("first_app_row")))
     app_depths = F.count("first_app_row").over(Window.partitionBy("category"))
-    return categories.select(
+    return category_mentions(pages).select(
         "depth",
         "category",
         "pages",

@@ -5,33 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.operators.skew import HeavyKeys
+from ebbline.operators.skew import HeavyKeys, shuffle_tasks
 from ebbline.operators.views import VIEW_ORDER
 from ebbline.sources.workspace import materialize
 
 
 def session_cells(
-    views: DataFrame, session: Sequence[str], by: Sequence[str], heavy: HeavyKeys | None
+    views: DataFrame, owner: Sequence[str], by: Sequence[str], heavy: HeavyKeys | None
 ) -> DataFrame:
     """One row per session, with ``cells``: its ``views``, ``dwell`` and ``last`` view per ``by``.
 
-    An ordinary session is shuffled once. A ``heavy`` one is dealt out over many tasks, and only its
-    reduced cells are shuffled again. The catalog bounds the cells of any session.
+    A session is a ``session_id`` within ``owner``, by which its views are shuffled, once. A
+    ``heavy`` one is dealt out over many tasks, and only its reduced cells are shuffled again. The
+    catalog bounds the cells of any session.
     """
     last = F.struct(*VIEW_ORDER, "dt").alias("last")
-    rows = views.select(*session, *by, F.lit(1).alias("views"), "dwell", last)
+    rows = views.select("session_id", *owner, *by, F.lit(1).alias("views"), "dwell", last)
     if heavy is None:
-        return _gather(rows, session, by)
-    part = F.when(heavy.test, F.pmod(F.xxhash64("last.row_seq"), heavy.slices))
-    parts = materialize(_gather(rows.withColumn("part", part), [*session, "part"], by), "cells")
-    is_whole = F.col("part").isNull()
-    scattered = parts.where(~is_whole).select(*session, F.inline("cells"))
-    return parts.where(is_whole).drop("part").unionByName(_gather(scattered, session, by))
+        return _gather(rows, owner, by)
+    dealt = rows.withColumn("part", heavy.slice_by("last.row_seq"))
+    parts = materialize(_gather(dealt, [*owner, "part"], by), "cells")
+    is_whole = F.col("part") == 0
+    scattered = parts.where(~is_whole).select("session_id", *owner, F.inline("cells"))
+    return parts.where(is_whole).drop("part").unionByName(_gather(scattered, owner, by))
 
 
-def _gather(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _gather(rows: DataFrame, owner: Sequence[str], by: Sequence[str]) -> DataFrame:
+    key = ["session_id", *owner]
     return (
-        rows.repartition(*key)
+        rows.repartition(shuffle_tasks(rows), *owner)
         .groupBy(*key, *by)
         .agg(
             F.sum("views").alias("views"),

@@ -38,11 +38,17 @@ def for_every_class(figures: DataFrame, item: str) -> DataFrame:
 
 def class_category_reach(usage: DataFrame) -> DataFrame:
     """Mean monthly visitors of each menu in each class, also normalised within the class."""
-    monthly = (
-        _classified(usage)
-        .groupBy(*_CLASS_MENU, "month")
-        .agg(F.count_distinct("user_id").alias("users"))
-    )
+    return _reach(_classified(usage).select(*_CLASS_MENU, "month", "user_id").distinct())
+
+
+def reach_of_user_months(user_months: DataFrame) -> DataFrame:
+    """The same from one row per user and month, with the ``top_menus`` visited."""
+    return _reach(labelled(user_months).withColumn("cat1", F.explode("top_menus")))
+
+
+def _reach(visitors: DataFrame) -> DataFrame:
+    counts = visitors.groupBy(*_CLASS_MENU, "month").agg(F.count("*").alias("users"))
+    monthly = counts.repartition("period")
     reach = monthly.groupBy(*_CLASS_MENU).agg(
         F.count("*").cast("int").alias("months"),
         round_half_even(F.avg("users"), 1).alias("mean_uv"),

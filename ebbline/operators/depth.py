@@ -23,9 +23,11 @@ def pages_per_session(views: DataFrame) -> DataFrame:
 
 
 def depth_of_usage(usage: DataFrame) -> DataFrame:
-    """The same from the labelled page summary, which spares a second pass over the log."""
+    """The same from the labelled page summary, with the ``top_menus`` that each user visited."""
     totals = usage.groupBy(*USER_MONTH, "period", "churned").agg(
-        F.sum("views").alias("page_views"), F.sum("month_exits").alias("sessions")
+        F.sum("views").alias("page_views"),
+        F.sum("month_exits").alias("sessions"),
+        F.collect_set("cat1").alias("top_menus"),
     )
     return totals.withColumn("pages_per_session", depth_ratio(totals.page_views, totals.sessions))
 

@@ -1,6 +1,7 @@
 """Churn labels. A user churns in a month if they are active in it and absent in the next."""
 
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,9 +31,9 @@ def checked_labels(labels: DataFrame) -> DataFrame:
     return one_row_per(labels, USER_MONTH, _LABEL_TABLE)
 
 
-def keep_labelled(rows: DataFrame, labels: DataFrame, *, spread_by: str | None) -> DataFrame:
-    """The rows whose user has a label in their month, with the label's columns."""
-    return lookup(rows, labels, USER_MONTH, "inner", spread_by=spread_by, check_as=_LABEL_TABLE)
+def keep_labelled(rows: DataFrame, labels: DataFrame, **options: Any) -> DataFrame:
+    """The rows whose user has a label in their month, with its columns; options as ``lookup``."""
+    return lookup(rows, labels, USER_MONTH, "inner", check_as=_LABEL_TABLE, **options)
 
 
 def active_months(views: DataFrame) -> DataFrame:

@@ -15,10 +15,11 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.errors import DataCheckError
 from ebbline.functions.vectors import position_in
-from ebbline.operators.catalog import category_vocabulary
+from ebbline.operators.catalog import category_mentions
 from ebbline.operators.ordering import Timeline
-from ebbline.operators.skew import lookup
+from ebbline.operators.skew import find_heavy_keys, lookup
 from ebbline.operators.validation import collect_few
 
 # The columns that hold the places of a page's top menu and submenu in the vectors, from 1.
@@ -38,8 +39,8 @@ class Menus:
     @classmethod
     def of(cls, pages: DataFrame) -> Self:
         """Read the menus off a clean catalog."""
-        vocabulary = category_vocabulary(pages).select("depth", "position", "category")
-        found = sorted(collect_few(vocabulary, "menus in the page catalog"))
+        first_mentions = category_mentions(pages).select("depth", "first_row", "category")
+        found = sorted(collect_few(first_mentions, "menus in the page catalog"))
         return cls(*([row.category for row in found if row.depth == depth] for depth in (1, 2)))
 
     def at(self, depth: int) -> Sequence[str]:
@@ -181,9 +182,12 @@ class FeatureLayout:
     def adopt(self, wide: DataFrame) -> DataFrame:
         """Bring rows that were stored under other menus into this layout.
 
-        A new feature is 0, except where its whole block is null. Features of other menus go.
+        A new feature is 0, except where its whole block is null. A stored feature that the layout
+        lacks would be lost, and so is an error.
         """
         prefixes, features = tuple(block.prefix for block in self.blocks), []
+        if lost := {c for c in wide.columns if c.startswith(prefixes)} - self.types.keys():
+            raise DataCheckError(f"the layout has no place for the stored {sorted(lost)}")
         for block in self.blocks:
             stored = _quoted(name for name in wide.columns if name.startswith(block.prefix))
             zero = f"CAST(IF({(*stored, 'NULL')[0]} IS NULL, NULL, 0) AS {block.dtype})"
@@ -216,22 +220,26 @@ def attribute_values(rows: DataFrame) -> DataFrame:
     return rows.unpivot([], list(CODE_COLUMNS), "attribute", "value").dropna().distinct()
 
 
-def fit_codes(values: DataFrame) -> DataFrame:
+def fit_codes(values: DataFrame, is_small: bool = False) -> DataFrame:
     """Add each value's ``code``: its place, from 0, among its attribute's values by code point.
 
-    The values are unchecked text from a growing table, so there may be any number of them.
+    The values are unchecked text from a growing table, so there may be any number of them, unless
+    they were measured and found few.
     """
-    ranked = Timeline.of(values, ["attribute"], ["value"]).with_position("code").rows()
+    heavy = None if is_small else find_heavy_keys(values, ["attribute"])
+    ranked = Timeline.split(values, ["attribute"], ["value"], heavy).with_position("code").rows()
     return ranked.withColumn("code", (F.col("code") - 1).cast("int"))
 
 
-def encode_ordinal(rows: DataFrame, codes: DataFrame, spread_by: str) -> DataFrame:
+def encode_ordinal(
+    rows: DataFrame, codes: DataFrame, spread_by: str, is_small: bool | None = None
+) -> DataFrame:
     """Set the code column of each coded attribute; a null or unknown value gets -1."""
     for attribute, column in CODE_COLUMNS.items():
         own = codes.where(F.col("attribute") == attribute).select(
             F.col("value").alias(attribute), "code"
         )
-        coded = lookup(rows, own, [attribute], spread_by=spread_by)
+        coded = lookup(rows, own, [attribute], spread_by=spread_by, is_small=is_small)
         rows = coded.select(*_quoted(rows.columns), "code")
         rows = rows.withColumn(column, F.coalesce("code", F.lit(-1))).drop("code")
     return rows

@@ -151,6 +151,7 @@ def member_day_features(
     group = _member_window(per_month)
     return repair_signup(days.withColumn("month", month_of("dt")), group, min_known).select(
         "user_id",
+        "month",
         "dt",
         "gender",
         "push_enabled",

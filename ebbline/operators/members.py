@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.parsing import COMPACT_DATE
+from ebbline.operators.bloom import bloom_semi_join
 from ebbline.operators.ordering import keep_last
 from ebbline.operators.validation import Rules, is_complete, one_row_per, passing
 from ebbline.settings import MISSING_DATE
@@ -56,12 +57,28 @@ def unpaid_members(members: DataFrame) -> DataFrame:
     return checked.where(F.col("paid") == "N").select("user_id", "signup_date")
 
 
+def drop_most_other_users(rows: DataFrame, member_file: DataFrame) -> DataFrame:
+    """Drop nearly all rows of paid and unknown users where they are read, without a shuffle.
+
+    A user stays if any raw row of the file shows them unpaid, so no unpaid member is lost. The
+    exact join can then wait until the rows are reduced.
+    """
+    maybe_unpaid = member_file.where(paid_flag() == "N").select(F.col("party_id").alias("user_id"))
+    return bloom_semi_join(rows, maybe_unpaid, ["user_id"])
+
+
 def attach_members(rows: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
     """Add member columns to rows that are few per user; they are null for unknown users."""
     dimension = one_row_per(members.select("user_id", *columns), ["user_id"], "the member snapshot")
     return rows.join(dimension, "user_id", "left")
 
 
+def cancelled_members(raw: DataFrame) -> DataFrame:
+    """The ``user_id`` of everyone who has a real day of cancellation on any row."""
+    has_cancelled = COMPACT_DATE.matches("cancelled_dt") & (F.col("cancelled_dt") != MISSING_DATE)
+    return raw.where(has_cancelled).select(F.col("party_id").alias("user_id")).dropna().distinct()
+
+
 def member_records(raw: DataFrame) -> DataFrame:
     """Rows for the current-member table, from any number of monthly files."""
     return merge_member_records(

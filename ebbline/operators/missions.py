@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.months import month_of
 from ebbline.functions.parsing import COMPACT_DATE, DECIMAL_NUMBER, null_sentinels
+from ebbline.operators.buckets import join_on_day
 from ebbline.operators.skew import shuffle_tasks
-from ebbline.operators.validation import Rules, is_complete, one_row_per, passing, rejected
+from ebbline.operators.validation import Rules, is_complete, passing, rejected
 from ebbline.settings import HABIT_GAP_DAYS, MAX_POSTING_LAG_DAYS, MISSING_TEXT
 
 # The most equal rows that one task writes out for a single user and day.
@@ -77,9 +78,9 @@ def monthly_points(events: DataFrame) -> DataFrame:
 
 def attach_daily_points(user_days: DataFrame, points: DataFrame) -> DataFrame:
     """Add each day's ``points``, 0 where the user has none."""
-    key = ["user_id", "dt"]
-    totals = one_row_per(points.select(*key, "points"), key, "the points table")
-    return user_days.join(totals, key, "left").fillna({"points": 0.0})
+    totals = points.select("user_id", month_of("dt").alias("month"), "dt", "points")
+    by_month = totals.repartition("user_id", "month")
+    return join_on_day(user_days, by_month, "left", "the points table").fillna({"points": 0.0})
 
 
 def mission_gaps(events: DataFrame, below_days: int = HABIT_GAP_DAYS) -> DataFrame:

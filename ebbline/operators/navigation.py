@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ebbline.operators.labels import keep_labelled
 from ebbline.operators.ordering import Timeline
 from ebbline.operators.recurrence import solve_recurrence
-from ebbline.operators.skew import lookup
+from ebbline.operators.skew import HeavyKeys, lookup
 from ebbline.operators.views import SESSION, USER_MONTH, VIEW_ORDER
 from ebbline.sources.workspace import materialize
 
@@ -15,13 +15,16 @@ DAMPING = 0.85
 _PAGE = ["graph", "page_code"]
 
 
-def session_steps(views: DataFrame, place: str) -> DataFrame:
+def session_steps(views: DataFrame, place: str, heavy: HeavyKeys | None) -> DataFrame:
     """One row per view: the column ``place`` as ``origin``, and the next view's as ``target``.
 
     The target is null on a session's last view.
     """
     located = views.select(*SESSION, *VIEW_ORDER, F.col(place).alias("origin"))
-    return Timeline.of(located, SESSION, VIEW_ORDER).with_next("origin", "target").rows()
+    if heavy:
+        # Heavy and ordinary sessions go separate ways, which must not both start at the log.
+        located = materialize(located, "views")
+    return Timeline.split(located, SESSION, VIEW_ORDER, heavy).with_next("origin", "target").rows()
 
 
 def category_transitions(steps: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Everything that a session gets from outside (label, member state, points, gap to the previous
 session) depends only on its user and day. It is worked out on a table of days, where no account
-has more rows than the calendar has days, and joined to the sessions once.
+has more rows than there are days times lanes, and joined to the sessions once, bucket by bucket.
 
 ``scope`` is what a session id is unique within: a user and month, or just a user when months are
 pooled.
@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.vectors import array_total, dense_vector, text_array
+from ebbline.operators.buckets import LANE, bucket_key, join_on_day
 from ebbline.operators.cells import session_cells
 from ebbline.operators.layout import POSITIONS, Menus
-from ebbline.operators.skew import HeavyKeys, lookup
-from ebbline.operators.validation import one_row_per
+from ebbline.operators.skew import HeavyKeys
 from ebbline.operators.views import SESSION, USER_MONTH
 
 USER_DAY = ["user_id", "dt"]
@@ -60,11 +60,12 @@ def session_profiles(
 
     The exit is the top menu of the last view that has one.
     """
-    key, top, sub = ["session_id", *scope], *POSITIONS
+    owner, top, sub = bucket_key(views, scope), *POSITIONS
     in_top_menu = F.filter("cells", lambda cell: cell[top].isNotNull())
     figures = (F.col(f"cells.{name}").alias(name) for name in (top, sub, "views", "dwell"))
-    return session_cells(views, key, POSITIONS, heavy).select(
-        *key,
+    return session_cells(views, owner, POSITIONS, heavy).select(
+        "session_id",
+        *owner,
         F.array_max("cells.last.dt").alias("dt"),
         array_total(F.col("cells.views")).cast("bigint").alias("page_views"),
         F.array_max(f"cells.{top}").isNull().alias("lacks_cat1"),
@@ -131,30 +132,31 @@ def name_exit(sessions: DataFrame, menus: Menus) -> DataFrame:
 
 
 def session_days(sessions: DataFrame, scope: Sequence[str] = USER_MONTH) -> DataFrame:
-    """The days with sessions: how many, which is first, and the days since the previous one."""
-    days = sessions.groupBy(*scope, "dt").agg(
+    """The days with sessions: how many, which is first, and the days since the previous one.
+
+    Of a day's lanes, that with the first session has the gap.
+    """
+    days = sessions.groupBy(*bucket_key(sessions), "dt").agg(
         F.count("*").alias("day_sessions"), F.min("session_id").alias("first_session")
     )
-    previous_day = F.lag("dt").over(Window.partitionBy(*scope).orderBy("dt"))
+    previous_day = F.lag("dt").over(Window.partitionBy(*scope).orderBy("dt", "first_session"))
     return days.withColumn("day_gap", F.zeroifnull(F.datediff("dt", previous_day)))
 
 
 def attach_member_day(days: DataFrame, member_states: DataFrame) -> DataFrame:
     """Add the member's state of exactly that day. Days without one are lost."""
-    return days.join(one_row_per(member_states, USER_DAY, "the member state"), USER_DAY)
+    return join_on_day(days, member_states, "inner", "the member state")
 
 
 def spread_days(sessions: DataFrame, days: DataFrame) -> DataFrame:
     """Give each session the columns of its day, dropping sessions whose day is not there.
 
-    Within a day, sessions are ordered by id, so only the first has a ``gap_days`` above 0.
+    Both tables are stored by user. Within a day, sessions are ordered by id, so only the first has
+    a ``gap_days`` above 0.
     """
-    dimension = days.drop("month", "day_sessions")
-    joined = lookup(
-        sessions, dimension, USER_DAY, "inner", spread_by="session_id", check_as="the day table"
-    )
+    joined = join_on_day(sessions, days.drop("day_sessions"), "inner", "the day table")
     gap_days = F.when(F.col("session_id") == F.col("first_session"), F.col("day_gap")).otherwise(0)
-    return joined.withColumn("gap_days", gap_days).drop("first_session", "day_gap")
+    return joined.withColumn("gap_days", gap_days).drop("first_session", "day_gap", LANE)
 
 
 def session_frequency(days: DataFrame) -> DataFrame:

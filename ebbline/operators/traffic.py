@@ -8,18 +8,30 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.numeric import round_half_even
 from ebbline.functions.vectors import text_array
-from ebbline.operators.skew import lookup
+from ebbline.operators.skew import lookup, store_dimension
 from ebbline.settings import MIN_PAGE_USERS
-from ebbline.sources.workspace import materialize
 
 TOTAL_LABEL = "SUM"
 
+_PAGE_MONTH = ("period", "month", "page_code", "cat1")
+
 _NEGLIGIBLE_DENSITY = 1e-12
 
 
 def page_month_users(usage: DataFrame) -> DataFrame:
     """Exact visitors per page and month, from rows that are unique per user, month and page."""
-    return usage.groupBy("period", "month", "page_code", "cat1").agg(F.count("*").alias("users"))
+    return usage.groupBy(*_PAGE_MONTH).agg(F.count("*").alias("users"))
+
+
+def page_class_totals(usage: DataFrame) -> DataFrame:
+    """Visitors, views, dwell and exits per page, month and class; the catalog bounds the rows."""
+    sums = (F.sum(name).alias(name) for name in ("views", "total_dwell", "exits"))
+    return usage.groupBy(*_PAGE_MONTH, "churned").agg(F.count("*").alias("users"), *sums)
+
+
+def of_all_classes(class_totals: DataFrame) -> DataFrame:
+    """``page_month_users`` from those totals. A user has one class in a month, so they add up."""
+    return class_totals.groupBy(*_PAGE_MONTH).agg(F.sum("users").alias("users"))
 
 
 def page_monthly_uv(page_months: DataFrame, min_users: float = MIN_PAGE_USERS) -> DataFrame:
@@ -48,12 +60,12 @@ def discount_quiet_pages(usage: DataFrame, page_uv: DataFrame) -> DataFrame:
     """Add ``dwell_views`` and ``dwell_seconds``: views and dwell, but 0 on low-traffic pages.
 
     The rows themselves stay, because the threshold applies to dwell statistics only. Pages without
-    a top menu are never judged and so always count.
+    a top menu are never judged and so always count. The rows may also be sums over users.
     """
     quiet = page_uv.where("low_traffic").select("period", "page_code", "low_traffic")
-    marked = lookup(
-        usage, materialize(quiet, "quiet-pages"), ["period", "page_code"], spread_by="user_id"
-    )
+    quiet, is_small = store_dimension(quiet, "quiet-pages")
+    spread_by = "user_id" if "user_id" in usage.columns else None
+    marked = lookup(usage, quiet, ["period", "page_code"], spread_by=spread_by, is_small=is_small)
     counts = F.col("low_traffic").isNull().cast("int")
     return marked.withColumns(
         {"dwell_views": F.col("views") * counts, "dwell_seconds": F.col("total_dwell") * counts}

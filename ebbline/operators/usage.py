@@ -5,17 +5,16 @@ rows in it than there are months times catalog pages, so members and labels are
 not to the views.
 """
 
-from pyspark.sql import DataFrame
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbline.functions.months import Periods
-from ebbline.operators.catalog import attach_pages
 from ebbline.operators.labels import checked_labels
 from ebbline.operators.members import unpaid_members
-from ebbline.operators.ordering import Timeline
 from ebbline.operators.skew import HeavyKeys, lookup
 from ebbline.operators.views import VIEW_ORDER
-from ebbline.sources.workspace import materialize
 
 _USAGE_KEY = ["user_id", "period", "month", "page_code"]
 _SESSION_KEY = ["session_id", "user_id", "period"]
@@ -27,10 +26,10 @@ def in_periods(rows: DataFrame, periods: Periods) -> DataFrame:
     return with_period.where(F.col("period").isNotNull()) if periods.starts else with_period
 
 
-def merge_unlisted_pages(views: DataFrame, pages: DataFrame) -> DataFrame:
-    """Set the codes that the catalog does not list to null, so that they count as one page."""
+def merge_unlisted_pages(views: DataFrame) -> DataFrame:
+    """Set the codes without a catalog ``row_no`` to null, so that they count as one page."""
     listed = F.when(F.col("row_no").isNotNull(), F.col("page_code"))
-    return attach_pages(views, pages, "row_no").withColumn("page_code", listed).drop("row_no")
+    return views.withColumn("page_code", listed).drop("row_no")
 
 
 def page_visits(views: DataFrame) -> DataFrame:
@@ -43,19 +42,37 @@ def page_usage(views: DataFrame, heavy: HeavyKeys | None) -> DataFrame:
 
     ``exits`` counts the sessions whose last view within the period is there, and ``month_exits``
     those whose last within the month is. A month's ``month_exits`` add up to its sessions.
+
+    A ``heavy`` session is dealt out over many slices. The last view of each slice and month stays
+    apart in the sums as a finalist, and a second window over these few picks the true exits.
     """
-    visits = views.select(*_SESSION_KEY, *VIEW_ORDER, "month", "page_code", "dwell")
-    if heavy:
-        # Heavy and ordinary sessions go separate ways, which must not both start at the log.
-        visits = materialize(visits, "views")
-    timeline = Timeline.split(visits, _SESSION_KEY, VIEW_ORDER, heavy).with_next("month", "next")
-    pages = timeline.rows().groupBy(*_USAGE_KEY)
-    return pages.agg(
-        F.count("*").alias("views"),
-        F.sum("dwell").alias("total_dwell"),
-        F.count_if(F.col("next").isNull()).alias("exits"),
-        F.count_if(~F.col("next").eqNullSafe(F.col("month"))).alias("month_exits"),
-    )
+    visits = views.withColumns({"views": F.lit(1), "total_dwell": F.col("dwell")})
+    if heavy is None:
+        in_session = Window.partitionBy(*_SESSION_KEY).orderBy(*VIEW_ORDER)
+        return _sum_up(visits.withColumns(_exit_marks(in_session)))
+    in_slice = Window.partitionBy(*_SESSION_KEY, "slice").orderBy(*VIEW_ORDER)
+    sliced = visits.withColumn("slice", heavy.slice_by("row_seq"))
+    place = F.when(F.col("slice") * F.col("month_exits") > 0, F.struct("session_id", *VIEW_ORDER))
+    sums = _sum_up(sliced.withColumns(_exit_marks(in_slice)), place.alias("finalist"))
+    in_final = Window.partitionBy("user_id", "period", "finalist.session_id").orderBy("finalist")
+    settled = {
+        name: F.when(F.col("finalist").isNull(), F.col(name)).otherwise(mark)
+        for name, mark in _exit_marks(in_final).items()
+    }
+    return _sum_up(sums.repartition("user_id").withColumns(settled))
+
+
+def _exit_marks(session: WindowSpec) -> dict[str, Column]:
+    next_month = F.lead("month").over(session)
+    return {
+        "exits": next_month.isNull().cast("int"),
+        "month_exits": (~next_month.eqNullSafe(F.col("month"))).cast("int"),
+    }
+
+
+def _sum_up(rows: DataFrame, *more_keys: Column) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("views", "total_dwell", "exits", "month_exits"))
+    return rows.groupBy(*_USAGE_KEY, *more_keys).agg(*totals)
 
 
 def labelled_population(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -68,7 +85,10 @@ def labelled_population(members: DataFrame, labels: DataFrame) -> DataFrame:
     return unpaid_members(members).join(histories.agg(by_month.alias("labels")), "user_id", "left")
 
 
-def keep_population(rows: DataFrame, population: DataFrame, *, spread_by: str | None) -> DataFrame:
-    """The rows of unpaid members, with ``signup_date`` and ``churned``; unlabelled months stay."""
-    joined = lookup(rows, population, ["user_id"], "inner", spread_by=spread_by)
+def keep_population(rows: DataFrame, population: DataFrame, **options: Any) -> DataFrame:
+    """The rows of unpaid members, with ``signup_date`` and ``churned``; unlabelled months stay.
+
+    The options are those of ``lookup``.
+    """
+    joined = lookup(rows, population, ["user_id"], "inner", **options)
     return joined.withColumn("churned", F.col("labels")[F.col("month")]).drop("labels")

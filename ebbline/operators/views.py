@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions import parsing
 from ebbline.functions.months import month_of
-from ebbline.operators.ordering import Timeline, keep_last
-from ebbline.operators.skew import HeavyKeys, find_heavy_keys
+from ebbline.operators.ordering import Timeline, flag_last
+from ebbline.operators.skew import HeavyKeys
 from ebbline.operators.validation import Rules, first_failure, is_complete, passing
 from ebbline.settings import BAD_CLOCK_YEAR, MISSING_TEXT, SESSION_GAP_SECONDS
 from ebbline.sources.schemas import SCHEMAS
@@ -22,6 +22,11 @@ SESSION = (*USER_MONTH, "session_id")
 # Views can share a second; their place in the files then decides.
 VIEW_ORDER = ("visit_ts", "row_seq")
 
+VIEW_COLUMNS = (
+    "row_seq", "file_month", "user_id", "visit_ts", "dt", "month", "page_code", "dwell",
+    "session_id", "new_visit",
+)
+
 
 @dataclass(frozen=True)
 class LogLayout:
@@ -38,6 +43,11 @@ class LogLayout:
         """The name under which the clean views are stored."""
         return f"clean_{self.table}"
 
+    @property
+    def quarantine(self) -> str:
+        """The name under which the rejected rows are stored."""
+        return f"quarantine/{self.table}"
+
 
 ORIGINAL = LogLayout(
     table="applog",
@@ -70,22 +80,27 @@ def view_rules(layout: LogLayout = ORIGINAL, *, require_session: bool = True) ->
 
 
 def clean_views(
-    raw: DataFrame, layout: LogLayout = ORIGINAL, *, require_session: bool = True
+    raw: DataFrame, layout: LogLayout = ORIGINAL, *further: str, require_session: bool = True
 ) -> DataFrame:
     """The usable rows of a log, typed. Works on tables and streams alike, without a shuffle.
 
-    A view belongs to the day and month of its own time, whichever file delivered it.
+    A view belongs to the day and month of its own time, whichever file delivered it. ``further``
+    names raw columns to keep.
     """
     rules = view_rules(layout, require_session=require_session)
-    return passing(raw, rules).select(*_view_columns(layout))
+    return passing(raw, rules).select(*_view_columns(layout), *further)
 
 
 def judge_views(raw: DataFrame, layout: LogLayout = ORIGINAL) -> DataFrame:
-    """All rows of a log, typed. An unusable one has its raw values and first flaw in ``reject``."""
+    """All rows of a log, typed. An unusable one also has its raw values and its ``failed_rule``."""
     failed_rule = F.explode(F.array(first_failure(view_rules(layout))))
-    judged = raw.withColumn("failed_rule", failed_rule)
-    reject = F.when(F.col("failed_rule").isNotNull(), F.struct(*judged.columns))
-    return judged.select(*_view_columns(layout), reject.alias("reject"))
+    is_rejected = F.col("failed_rule").isNotNull()
+    fields = [name for name in raw.columns if name not in ("row_seq", "file_month")]
+    return raw.withColumn("failed_rule", failed_rule).select(
+        *_view_columns(layout),
+        *(F.when(is_rejected, F.col(name)).alias(name) for name in fields),
+        "failed_rule",
+    )
 
 
 def _view_columns(layout: LogLayout) -> list[Column]:
@@ -104,35 +119,25 @@ def _view_columns(layout: LogLayout) -> list[Column]:
     ]
 
 
-def session_exits(views: DataFrame, scope: Sequence[str] = USER_MONTH) -> DataFrame:
-    """The ``row_seq`` of the last view of each session id within ``scope``."""
-    session = ["session_id", *scope]
-    return keep_last(views.select(*session, *VIEW_ORDER), session, VIEW_ORDER).select("row_seq")
-
-
-def flag_exits(views: DataFrame, exits: DataFrame) -> DataFrame:
-    """Add ``is_exit``, 1 or 0. The join is on a unique column, so no long session can skew it."""
-    flags = exits.withColumn("is_exit", F.lit(1))
-    return views.join(flags, "row_seq", "left").fillna({"is_exit": 0})
+def flag_exits(
+    views: DataFrame, heavy: HeavyKeys | None, scope: Sequence[str] = USER_MONTH
+) -> DataFrame:
+    """Add ``is_exit``: 1 on the last view of each session id within ``scope``, else 0."""
+    return flag_last(views, ["session_id", *scope], VIEW_ORDER, heavy, "is_exit")
 
 
-def order_views(views: DataFrame) -> DataFrame:
+def order_views(views: DataFrame, heavy_users: HeavyKeys | None) -> DataFrame:
     """Add each view's ``view_no`` among its user's views in time, ``is_exit`` and ``is_run_exit``.
 
     A run exit is a view after which the user-month goes on, in file order, with another session.
-    Ordinary users are shuffled once, for three windows. Only heavy users are sliced and joined.
+    Ordinary users are shuffled once, for three windows. Only heavy users are sliced.
     """
-    heavy = find_heavy_keys(views, ["user_id"])
-    ordinary = (views.where(~heavy.test) if heavy else views).repartition("user_id")
-    later_view = F.lead("row_seq").over(Window.partitionBy(*SESSION).orderBy(*VIEW_ORDER))
-    ordered = _number_and_flag(ordinary, None).withColumn(
-        "is_exit", later_view.isNull().cast("int")
-    )
-    if heavy is None:
+    ordinary = (views.where(~heavy_users.test) if heavy_users else views).repartition("user_id")
+    ordered = _number_and_flag(flag_exits(ordinary, None), None)
+    if heavy_users is None:
         return ordered
-    crowded = views.where(heavy.test)
-    sliced = _number_and_flag(crowded, replace(heavy, test=F.lit(True)))
-    return ordered.unionByName(flag_exits(sliced, session_exits(crowded)))
+    crowded = flag_exits(views.where(heavy_users.test), heavy_users)
+    return ordered.unionByName(_number_and_flag(crowded, replace(heavy_users, test=F.lit(True))))
 
 
 def _number_and_flag(views: DataFrame, heavy: HeavyKeys | None) -> DataFrame:
@@ -143,7 +148,9 @@ def _number_and_flag(views: DataFrame, heavy: HeavyKeys | None) -> DataFrame:
     return in_time.with_position("view_no").rows()
 
 
-def cut_sessions_by_gap(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def cut_sessions_by_gap(
+    views: DataFrame, heavy_users: HeavyKeys | None, gap_seconds: int = SESSION_GAP_SECONDS
+) -> DataFrame:
     """Add ``session_no`` and ``new_dwell``, ending a session at each pause above ``gap_seconds``.
 
     The new dwell is the time until the session's next view, and null on its last.
@@ -152,7 +159,7 @@ def cut_sessions_by_gap(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
     new_dwell = F.when(pause <= gap_seconds, pause)
     ends_session = new_dwell.isNull().cast("int")
     timeline = (
-        Timeline.of(views, ["user_id"], VIEW_ORDER)
+        Timeline.split(views, ["user_id"], VIEW_ORDER, heavy_users)
         .with_next("visit_ts", "next_ts")
         .with_running_total(ends_session, "ended")
     )

@@ -1,6 +1,7 @@
 """Jobs that validate and type the raw inputs."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
 from functools import partial
 
@@ -8,25 +9,38 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.concurrency import run_together
-from ebbline.errors import DataCheckError
 from ebbline.operators import catalog
 from ebbline.operators.member_days import member_day_rules
 from ebbline.operators.members import snapshot_rules
 from ebbline.operators.missions import filter_posting_lag
 from ebbline.operators.quality import count_outcomes
-from ebbline.operators.skew import gather_months
+from ebbline.operators.skew import KeySketch
 from ebbline.operators.validation import Rules, first_failure
-from ebbline.operators.views import ORIGINAL, RECUT, LogLayout, judge_views, view_rules
-from ebbline.plans.inputs import AppData
+from ebbline.operators.views import (
+    ORIGINAL,
+    RECUT,
+    VIEW_COLUMNS,
+    LogLayout,
+    judge_views,
+    view_rules,
+)
+from ebbline.plans.inputs import KEY_SIZES_FILE, VIEW_KEYS, AppData
 from ebbline.settings import LATEST_MONTH, MAX_POSTING_LAG_DAYS
+from ebbline.sources.files import total_bytes, write_json
 from ebbline.sources.outputs import OutputFolder
+from ebbline.sources.routing import Route, write_routed
+from ebbline.sources.tables import table_path
+
+# A raw log row takes fewer bytes than this in Parquet, so a log's size bounds its rows from below.
+_MOST_ROW_BYTES = 64
 
 
 def clean_applog(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Validate and type the page-view log, and store the clean views by month.
 
     A row is quarantined if it has a null, a malformed time, a time in 1970 or no session id.
-    Repeated views stay. A rerun replaces both the clean views and the quarantine.
+    Repeated views stay. The log is read once, and nothing is cached. A rerun replaces both the
+    clean views and the quarantine, once it has written all of both.
     """
     return _store_views(AppData(spark, data_dir), OutputFolder(spark, out_dir), ORIGINAL)
 
@@ -86,7 +100,7 @@ def member_day_features(
     figures, states = run_together(
         spark,
         partial(_quarantine_members, data, out),
-        partial(out.write_table, "member_day_features", data.member_states),
+        partial(out.write_table, "member_day_features", data.member_states.drop("month")),
     )
     out.report("member_day_features", {**figures, "rows_out": states.count()})
     return states
@@ -125,24 +139,26 @@ def _quarantine_members(data: AppData, out: OutputFolder) -> dict[str, int]:
 def _store_views(
     data: AppData, out: OutputFolder, layout: LogLayout, without: Sequence[str] = ()
 ) -> DataFrame:
-    """Read and judge the log once, and write both tables from the cached verdicts."""
-    name, reject = layout.clean_table, F.col("reject")
-    judged = judge_views(data.raw(layout.table), layout).drop(*without).persist()
-    try:
-        views = gather_months(judged.where(reject.isNull()).drop("reject"))
-        unusable = judged.where(reject.isNotNull()).select("reject.*")
-        rejects = unusable.hint("rebalance", "file_month")
-        outcomes = judged.agg(*_outcomes(reject["failed_rule"], view_rules(layout)))
-        stored, _, counts = run_together(
-            data.spark,
-            partial(out.write_table, name, views, ["month"]),
-            partial(out.write_table, f"quarantine/{layout.table}", rejects, ["file_month"]),
-            outcomes.first,
-        )
-    finally:
-        judged.unpersist()
-    figures = counts.asDict() | {"rows_out": stored.count()}
+    """Fill the clean table and the quarantine in one write, which also counts rows and keys."""
+    raw, name, failed_rule = data.raw(layout.table), layout.clean_table, F.col("failed_rule")
+    judged = judge_views(raw, layout)
+    columns = [column for column in VIEW_COLUMNS if column not in without]
+    with_reason = [*raw.columns, "failed_rule"]
+    routes = [
+        Route(out.path(name), failed_rule.isNull(), columns, "month"),
+        Route(out.path(layout.quarantine), failed_rule.isNotNull(), with_reason, "file_month"),
+    ]
+    fewest_rows = total_bytes(data.spark, table_path(data.data_dir, layout.table)) / _MOST_ROW_BYTES
+    sketches = {n: KeySketch(data.spark, k, "row_seq", fewest_rows) for n, k in VIEW_KEYS.items()}
+    figures = write_routed(
+        judged,
+        routes,
+        *_outcomes(failed_rule, view_rules(layout)),
+        F.count_if(failed_rule.isNull()).alias("rows_out"),
+        *(sketch.aggregate.alias(key) for key, sketch in sketches.items()),
+    )
+    rows_in = figures["rows_in"]
+    sizes = {key: asdict(of.sizes(figures.pop(key), rows_in)) for key, of in sketches.items()}
+    write_json(data.spark, out.path(name, KEY_SIZES_FILE), sizes)
     out.report(name, figures)
-    if figures["rows_out"] + figures["rejected"] != figures["rows_in"]:
-        raise DataCheckError(f"kept and rejected rows of {layout.table} do not add up: {figures}")
-    return stored
+    return out.read(name, judged.select(*columns).schema)

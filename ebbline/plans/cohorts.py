@@ -17,7 +17,7 @@ from ebbline.operators import classes, depth, traffic
 from ebbline.operators.catalog import attach_pages
 from ebbline.operators.layout import Menus
 from ebbline.operators.usage import in_periods, keep_population
-from ebbline.operators.views import flag_exits, session_exits
+from ebbline.operators.views import flag_exits
 from ebbline.plans.inputs import AppData
 from ebbline.settings import (
     LATEST_MONTH,
@@ -27,10 +27,13 @@ from ebbline.settings import (
     TOP_CATEGORIES,
 )
 from ebbline.sources.outputs import OutputFolder
-from ebbline.sources.workspace import materialize
+from ebbline.sources.workspace import materialize, materialize_bucketed
 
 _SEASONS = Periods()
 
+# A period has no more page totals than the catalog allows, so a few tasks can take all periods.
+_PERIOD_BUCKETS = 4
+
 
 def cohort_report(
     spark: SparkSession,
@@ -53,43 +56,69 @@ def cohort_report(
     data = AppData(
         spark, data_dir, snapshot_month=snapshot_month, months=periods.span, label_dir=label_dir
     )
-    out = OutputFolder(spark, out_dir)
+    return store_report(data, OutputFolder(spark, out_dir), periods, min_page_users)
+
+
+def store_report(
+    data: AppData, out: OutputFolder, periods: Periods, min_page_users: int = MIN_PAGE_USERS
+) -> DataFrame:
+    """Replace some periods in all ten tables of the report, and return their comparison.
+
+    The usage table is read twice: into totals per page, and into a row per user and month. The
+    totals are bucketed by period, within which the traffic tables need no shuffle.
+    """
     usage, menus = data.member_usage(data.all_views, periods)
-    page_months, reach, depths = run_together(
+    spark, starts = data.spark, list(periods.starts)
+    by_page = traffic.page_class_totals(usage)
+    totals, user_months = run_together(
         spark,
-        partial(materialize, traffic.page_month_users(usage), "page-months"),
-        partial(materialize, classes.class_category_reach(usage), "reach"),
-        partial(materialize, depth.depth_of_usage(usage), "depths"),
+        partial(materialize_bucketed, by_page, ["period"], _PERIOD_BUCKETS, "page-totals"),
+        partial(materialize, depth.depth_of_usage(usage), "user-months"),
     )
+    page_months = traffic.of_all_classes(totals)
     page_uv = traffic.page_monthly_uv(page_months, min_page_users)
-    timed_usage = traffic.discount_quiet_pages(usage, page_uv)
-    comparison = materialize(classes.class_comparison(timed_usage, reach), "comparison")
-    contrasts = classes.class_contrasts(comparison, reach)
-    tables = {
-        "cohort_report": comparison,
-        "session_depth_summary": depth.describe_by_class(depths),
-        "session_depth_histogram": depth.session_depth_histogram(depths),
-        "class_category_reach": reach,
-        "page_monthly_uv": _with_page_labels(page_uv, data),
-        "category_page_uv": traffic.category_page_uv(page_months),
-        "page_uv_distribution": traffic.page_uv_distribution(page_uv),
-        "uv_threshold_report": traffic.uv_threshold_report(page_months, menus.top, min_page_users),
-        "top_categories": classes.top_categories(comparison),
-        "ranked_class_contrasts": classes.rank_contrasts(contrasts),
-    }
-    store = partial(out.write_months, months=periods.starts or None, by="period")
-    run_together(spark, *[partial(store, name, rows) for name, rows in tables.items()])
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        stored = out.write_months(name, rows, starts or None, by="period")
+        return stored.where(F.col("period").isin(starts)) if starts else stored
+
+    def compare_classes() -> DataFrame:
+        reach, timed = run_together(
+            spark,
+            lambda: store("class_category_reach", classes.reach_of_user_months(user_months)),
+            lambda: traffic.discount_quiet_pages(totals, page_uv),
+        )
+        comparison = store("cohort_report", classes.class_comparison(timed, reach))
+        contrasts = classes.class_contrasts(comparison.repartition("period"), reach)
+        run_together(
+            spark,
+            lambda: store("top_categories", classes.top_categories(comparison)),
+            lambda: store("ranked_class_contrasts", classes.rank_contrasts(contrasts)),
+        )
+        return comparison
+
+    thresholds = partial(traffic.uv_threshold_report, page_months, menus.top, min_page_users)
+    comparison, *_ = run_together(
+        spark,
+        compare_classes,
+        lambda: store("session_depth_summary", depth.describe_by_class(user_months)),
+        lambda: store("session_depth_histogram", depth.session_depth_histogram(user_months)),
+        lambda: store("page_monthly_uv", _with_page_labels(page_uv, data)),
+        lambda: store("category_page_uv", traffic.category_page_uv(page_months)),
+        lambda: store("page_uv_distribution", traffic.page_uv_distribution(page_uv)),
+        lambda: store("uv_threshold_report", thresholds()),
+    )
     return comparison
 
 
 def cohort_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the views behind the report, each with period, label, menus, reward and exit marks."""
     data = AppData(spark, data_dir)
-    views = in_periods(data.all_views, _SEASONS)
-    described = attach_pages(views, data.pages, "cat1", "cat2")
-    unpaid = keep_population(described, data.population, spread_by="row_seq")
-    exits = session_exits(views, ["user_id", "period"])
-    return flag_exits(unpaid, exits).select(
+    views = in_periods(data.likely_unpaid(data.all_views), _SEASONS)
+    described = data.attach_pages(views, data.pages, "cat1", "cat2")
+    spreading = {"spread_by": "row_seq", "heavy_keys": data.heavy_users}
+    unpaid = keep_population(described, data.population, **spreading)
+    return flag_exits(unpaid, data.heavy_sessions(), ["user_id", "period"]).select(
         "row_seq",
         "period",
         "month",
@@ -181,7 +210,7 @@ def ranked_class_contrasts(
 
 
 def _depths(data: AppData, periods: Periods) -> DataFrame:
-    user_months = in_periods(depth.pages_per_session(data.all_views), periods)
+    user_months = in_periods(depth.pages_per_session(data.likely_unpaid(data.all_views)), periods)
     return keep_population(user_months, data.population, spread_by=None).select(
         "user_id", "month", "period", "churned", "page_views", "sessions", "pages_per_session"
     )

@@ -4,6 +4,7 @@ Every merge here can be repeated, after a stop or by mistake, without changing t
 comes as a function that merges one delivery, and as a job that feeds it the files of a data folder.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,16 @@ from ebbline.operators.labels import active_months, churn_labels
 from ebbline.operators.member_history import SNAPSHOT_KEY
 from ebbline.operators.members import member_records, merge_member_records, unpaid_members
 from ebbline.operators.ordering import keep_last
-from ebbline.operators.validation import in_months_of
+from ebbline.operators.validation import collect_few, in_months_of
 from ebbline.operators.views import ORIGINAL, USER_MONTH, clean_views
-from ebbline.plans.inputs import AppData
+from ebbline.plans.inputs import KEY_SIZES_FILE, AppData
 from ebbline.settings import FIRST_MONTH, LATEST_MONTH
+from ebbline.sources.erasure import without_erased
+from ebbline.sources.files import write_json
 from ebbline.sources.keyed_table import KeyedTable
 from ebbline.sources.monthly import stored_months
 from ebbline.sources.outputs import OutputFolder
+from ebbline.sources.staging import recover
 from ebbline.sources.workspace import materialize
 
 _VIEW_TABLE = ORIGINAL.clean_table
@@ -33,8 +37,10 @@ def merge_views(out: OutputFolder, delivery: DataFrame) -> DataFrame:
     """Add clean views to the stored log, and return those that were new to it.
 
     A view is known by its ``row_seq``. Only the months that gain a view are rewritten, which keeps
-    their files compact however many deliveries bring late views.
+    their files compact however many deliveries bring late views. Erased users stay out.
     """
+    delivery = without_erased(out, delivery)
+    recover(out.spark, out.path(_VIEW_TABLE))
     if not stored_months(out.spark, out.path(_VIEW_TABLE)):
         return out.write_partitions(_VIEW_TABLE, delivery)
     delivery = materialize(delivery, "delivery")
@@ -42,6 +48,8 @@ def merge_views(out: OutputFolder, delivery: DataFrame) -> DataFrame:
     known = stored.where(in_months_of(delivery))
     new = materialize(delivery.join(known, "row_seq", "left_anti"), "new-views")
     if not new.isEmpty():
+        # The sizes of the keys, and the quarantine, no longer cover all that the table holds.
+        write_json(out.spark, out.path(_VIEW_TABLE, KEY_SIZES_FILE), None)
         out.write_partitions(_VIEW_TABLE, stored.where(in_months_of(new)).unionByName(new))
     return new
 
@@ -87,7 +95,7 @@ def upsert_members(out: OutputFolder, member_rows: DataFrame) -> DataFrame:
 
     Only members whose record changes are written, and nobody is ever removed.
     """
-    incoming = materialize(member_records(member_rows), "member-records")
+    incoming = materialize(without_erased(out, member_records(member_rows)), "member-records")
     table = out.keyed_table("members", incoming.schema, ["user_id"])
     stored = table.read(among=incoming.select("user_id"))
     table.upsert(merge_member_records(stored.unionByName(incoming)).subtract(stored))
@@ -103,16 +111,12 @@ def member_table_upsert(
 ) -> DataFrame:
     """Upsert member files into the current-member table, which keeps those who left the files.
 
-    A new table is first filled from the files before ``file_month``. Then the later files are
-    merged, and after them the previous month's once more, in case it was sent again since.
+    First come the files before ``file_month`` that no earlier run has merged. Then the later files
+    are merged, and after them the previous month's once more, in case it was sent again since.
     """
     rows, out = AppData(spark, data_dir).raw("member_days"), OutputFolder(spark, out_dir)
-    delivered = F.col("file_month")
-    if out.load("progress/members") is None:
-        upsert_members(out, rows.where(delivered < file_month))
-        out.save("progress/members", {"filled_before": file_month})
-    upsert_members(out, rows.where(delivered >= file_month))
-    return upsert_members(out, rows.where(delivered == shift_month(file_month, -1)))
+    _merge_in_rounds(out, "progress/members", upsert_members, rows, file_month)
+    return upsert_members(out, rows.where(F.col("file_month") == shift_month(file_month, -1)))
 
 
 def update_state_history(out: OutputFolder, member_rows: DataFrame) -> DataFrame:
@@ -121,7 +125,8 @@ def update_state_history(out: OutputFolder, member_rows: DataFrame) -> DataFrame
     A late row can split or join runs, so the daily snapshots are kept too. Only the months that the
     rows touch are read from them; the rest of a member's history comes from their monthly runs.
     """
-    incoming = materialize(member_history.state_snapshots(member_rows), "snapshots")
+    allowed = without_erased(out, member_history.state_snapshots(member_rows))
+    incoming = materialize(allowed, "snapshots")
     snapshots = out.keyed_table("state_snapshots", incoming.schema, SNAPSHOT_KEY)
     known = snapshots.read(among=incoming.select(*USER_MONTH))
     days = materialize(keep_last(known.unionByName(incoming), SNAPSHOT_KEY, ["row_seq"]), "days")
@@ -150,13 +155,32 @@ def member_state_history(
 ) -> DataFrame:
     """Keep a history of each member's tier, push consent and paid status, with validity ranges.
 
-    A new history is first filled from the files before ``file_month``. Then the later are merged.
+    First come the files before ``file_month`` that no earlier run has merged, and then the later.
     """
     rows, out = AppData(spark, data_dir).raw("member_days"), OutputFolder(spark, out_dir)
-    if out.load("progress/member_state_history") is None:
-        update_state_history(out, rows.where(F.col("file_month") < file_month))
-        out.save("progress/member_state_history", {"filled_before": file_month})
-    return update_state_history(out, rows.where(F.col("file_month") >= file_month))
+    progress = "progress/member_state_history"
+    return _merge_in_rounds(out, progress, update_state_history, rows, file_month)
+
+
+def _merge_in_rounds(
+    out: OutputFolder,
+    progress: str,
+    merge: Callable[[OutputFolder, DataFrame], DataFrame],
+    rows: DataFrame,
+    file_month: date,
+) -> DataFrame:
+    """Merge the earlier files that are due, and then all from ``file_month`` on.
+
+    Each earlier file is recorded with its number of rows once it is merged. So one that a skipped
+    run would have taken, that arrives late, or that has grown since, is still due.
+    """
+    delivered = F.col("file_month")
+    sizes = rows.where(delivered < file_month).groupBy(delivered.cast("string")).count()
+    found, merged = dict(collect_few(sizes, "monthly files")), out.load(progress) or {}
+    if due := [month for month, size in found.items() if merged.get(month) != size]:
+        merge(out, rows.where(delivered.isin([F.lit(month).cast("date") for month in due])))
+        out.save(progress, merged | found)
+    return merge(out, rows.where(delivered >= file_month))
 
 
 def update_labels(

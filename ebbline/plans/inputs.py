@@ -12,9 +12,9 @@ from ebbline.operators.catalog import attach_pages, clean_pages
 from ebbline.operators.labels import active_months, churn_labels, stored_labels
 from ebbline.operators.layout import POSITIONS, Menus
 from ebbline.operators.member_days import member_day_features, member_days
-from ebbline.operators.members import member_snapshot, unpaid_members
+from ebbline.operators.members import drop_most_other_users, member_snapshot
 from ebbline.operators.missions import counted_missions, valid_missions
-from ebbline.operators.skew import HeavyKeys, find_heavy_keys, fits_broadcast
+from ebbline.operators.skew import HeavyKeys, KeySizes, sample_key_sizes, store_dimension
 from ebbline.operators.usage import (
     in_periods,
     keep_population,
@@ -23,16 +23,23 @@ from ebbline.operators.usage import (
     page_usage,
     page_visits,
 )
+from ebbline.operators.validation import one_row_per
 from ebbline.operators.views import ORIGINAL, RECUT, LogLayout, clean_views
 from ebbline.settings import FIRST_MONTH, LATEST_MONTH
-from ebbline.sources.files import join_path
-from ebbline.sources.schemas import conform_columns
+from ebbline.sources.files import join_path, read_json
+from ebbline.sources.month_index import MonthIndex
+from ebbline.sources.schemas import DATED_BY, conform_columns
 from ebbline.sources.tables import read_table
 from ebbline.sources.workspace import materialize
 
 CLEAN_DIR = "spark.ebbline.cleanDir"
+INDEX_DIR = "spark.ebbline.indexDir"
 FRESH_LABELS = "churn_labels"
 
+# The keys that jobs shuffle views by, and the file in a clean table that holds their sizes.
+VIEW_KEYS = {"user": ["user_id"], "session": ["user_id", "session_id"], "page": ["page_code"]}
+KEY_SIZES_FILE = "_key_sizes.json"
+
 
 class AppData:
     """The tables of a data folder, each checked against its schema and cleaned lazily.
@@ -40,13 +47,16 @@ class AppData:
     ``snapshot_month`` names the member file that decides who counts as an unpaid member. A late
     file lets later purchases and cancellations decide who is analysed in earlier months.
 
-    ``months`` limits views, member days and points to rows dated in those months.
+    ``months`` limits views, member days, points and labels to rows dated in those months.
 
     ``label_dir`` is an output folder of the job ``churn_labels``, whose labels then stand in for
     the delivered label file. ``catalog`` is the path of a catalog to use instead of the folder's.
 
     If the session setting ``spark.ebbline.cleanDir`` names the output folder of the cleaning jobs,
-    clean views are read from there, and then only in the months and columns that a job needs.
+    views and the sizes of their keys are read from there, only in the months and columns needed.
+
+    With an ``index``, or a folder for one in ``spark.ebbline.indexDir``, only those raw files are
+    opened that hold rows of the ``months`` or of the snapshot.
     """
 
     def __init__(
@@ -58,14 +68,20 @@ class AppData:
         months: MonthRange | None = None,
         label_dir: str | None = None,
         catalog: str | None = None,
+        index: MonthIndex | None = None,
     ):
+        index_dir = spark.conf.get(INDEX_DIR, None)
         self.spark = spark
         self.data_dir = data_dir
         self.snapshot_month = snapshot_month
         self.months = months
         self.label_dir = label_dir
+        self._index = index or (MonthIndex(spark, data_dir, index_dir) if index_dir else None)
+        self._clean_dir = spark.conf.get(CLEAN_DIR, None)
         self._raw: dict[str, DataFrame] = {}
-        self._heavy_sessions: dict[LogLayout, HeavyKeys | None] = {}
+        self._needed: dict[str, DataFrame] = {}
+        self._heavy: dict[LogLayout, dict[str, HeavyKeys | None]] = {}
+        self._catalog_options: dict[str, bool | None] = {}
         if catalog:
             self._raw["page_catalog"] = conform_columns(spark.read.parquet(catalog), "page_catalog")
 
@@ -77,9 +93,8 @@ class AppData:
 
     def check(self, *tables: str) -> None:
         """Check the labels and these tables now, so that a job does not fail on one halfway."""
-        run_together(
-            self.spark, lambda: self.labels, *[partial(self.raw, table) for table in tables]
-        )
+        opening = [partial(self._needed_files, table) for table in tables]
+        run_together(self.spark, lambda: self.labels, *opening)
 
     @cached_property
     def views(self) -> DataFrame:
@@ -89,7 +104,13 @@ class AppData:
     @cached_property
     def all_views(self) -> DataFrame:
         """The clean views, together with those whose only flaw is a missing session id."""
-        return clean_views(self._log(ORIGINAL), require_session=False)
+        # Only a table that still has its key sizes was written together with its quarantine.
+        if not self._stored_key_sizes(ORIGINAL):
+            return clean_views(self._log(ORIGINAL), require_session=False)
+        rejects = self.spark.read.parquet(join_path(self._clean_dir, ORIGINAL.quarantine))
+        only_session = rejects.where(F.col("failed_rule") == "has_session")
+        without_id = clean_views(only_session, require_session=False)
+        return self.views.unionByName(self._in_months(without_id))
 
     @cached_property
     def recut_views(self) -> DataFrame:
@@ -101,15 +122,22 @@ class AppData:
         """The catalog with one row per page."""
         return clean_pages(self.raw("page_catalog"))
 
+    @cached_property
+    def member_file(self) -> DataFrame:
+        """The raw rows of the snapshot month's member file."""
+        table, month = "member_days", self.snapshot_month
+        rows = self._index.delivered_in(table, month) if self._index else self.raw(table)
+        return rows.where(F.col("file_month") == month)
+
     @cached_property
     def members(self) -> DataFrame:
         """One row per member of the snapshot month's file."""
-        return member_snapshot(self.raw("member_days"), self.snapshot_month)
+        return member_snapshot(self.member_file, self.snapshot_month)
 
     @cached_property
     def member_days(self) -> DataFrame:
         """One valid row per member and day, before signup dates are repaired."""
-        return member_days(self._dated("member_days", "dt"))
+        return member_days(self._dated("member_days"))
 
     @cached_property
     def member_states(self) -> DataFrame:
@@ -119,7 +147,7 @@ class AppData:
     @cached_property
     def missions(self) -> DataFrame:
         """All valid points events, timely or not."""
-        return valid_missions(self._dated("missions", "p_event_apl_dte"))
+        return valid_missions(self._dated("missions"))
 
     @cached_property
     def counted_missions(self) -> DataFrame:
@@ -130,9 +158,10 @@ class AppData:
     def labels(self) -> DataFrame:
         """The stored churn labels."""
         if self.label_dir:
-            fresh = self.spark.read.parquet(join_path(self.label_dir, FRESH_LABELS))
-            return fresh.select("user_id", "month", "churned")
-        return stored_labels(self.raw("monthly_class"))
+            reader = self.spark.read.schema("user_id bigint, churned int, month date")
+            fresh = reader.parquet(join_path(self.label_dir, FRESH_LABELS))
+            return self._in_months(fresh.select("user_id", "month", "churned"))
+        return self._in_months(stored_labels(self.raw("monthly_class")))
 
     @cached_property
     def fresh_labels(self) -> DataFrame:
@@ -145,61 +174,109 @@ class AppData:
         """The unpaid members, each with their labels."""
         return labelled_population(self.members, self.labels)
 
-    def store_pages(self) -> DataFrame:
-        """Clean the catalog once, for a job that joins it several times."""
-        self.pages = materialize(self.pages, "pages")
-        return self.pages
-
-    def heavy_sessions(self, layout: LogLayout) -> HeavyKeys | None:
-        """The sessions of a log that are too long for one task, from a sample of two columns."""
-        if layout not in self._heavy_sessions:
-            key = ["user_id", "session_id"]
-            if self.spark.conf.get(CLEAN_DIR, None):
-                rows = self._clean_views(layout)
-            else:
-                rows = self._log(layout).select("party_id", layout.session_column).toDF(*key)
-            self._heavy_sessions[layout] = find_heavy_keys(rows, key)
-        return self._heavy_sessions[layout]
+    def store_pages(self) -> None:
+        """Clean, check and measure the catalog once, for a job that joins it several times."""
+        if not self._catalog_options:
+            checked = one_row_per(self.pages, ["page_code"], "the page catalog")
+            self.pages, is_small = store_dimension(checked, "pages")
+            self._catalog_options = {"is_small": is_small, "check_as": None}
+
+    def attach_pages(
+        self, rows: DataFrame, pages: DataFrame, *columns: str, layout: LogLayout = ORIGINAL
+    ) -> DataFrame:
+        """Add columns of some of the catalog's pages to a log's views, or to sums of them."""
+        return attach_pages(
+            rows,
+            pages,
+            *columns,
+            spread_by="row_seq" if "row_seq" in rows.columns else "user_id",
+            heavy_keys=partial(self._heavy_keys, layout, "page"),
+            **self._catalog_options,
+        )
+
+    def heavy_users(self, layout: LogLayout = ORIGINAL) -> HeavyKeys | None:
+        """The users of a log who have too many views for one task."""
+        return self._heavy_keys(layout, "user")
+
+    def heavy_sessions(self, layout: LogLayout = ORIGINAL) -> HeavyKeys | None:
+        """The sessions of a log that are too long for one task."""
+        return self._heavy_keys(layout, "session")
+
+    def likely_unpaid(self, views: DataFrame) -> DataFrame:
+        """The views of unpaid members and of few others, picked without a shuffle of the views."""
+        return drop_most_other_users(views, self.member_file)
 
     def member_visits(self, views: DataFrame, periods: Periods) -> DataFrame:
         """The pages that unpaid members visited in each month, with label and top menu."""
-        visits = page_visits(merge_unlisted_pages(in_periods(views, periods), self.pages))
+        self.store_pages()
+        visits = page_visits(self._listed(views, periods))
         unpaid = keep_population(visits, self.population, spread_by=None).drop("signup_date")
-        return attach_pages(unpaid, self.pages, "cat1", spread_by="user_id")
+        return self.attach_pages(unpaid, self.pages, "cat1")
 
     def member_usage(self, views: DataFrame, periods: Periods) -> tuple[DataFrame, Menus]:
         """Unpaid members' views summed up per user, month and page, stored; and the menus.
 
         Each row has its label, its top menu and its positions in the feature vectors. The log is
-        read once. If the members' ids can be broadcast, other users go before it is shuffled.
+        read once. If no user is heavy, one shuffle serves the exits, the sums and the member join.
         """
-        member_file = self.raw("member_days").where(F.col("file_month") == self.snapshot_month)
-        has_few_members, menus, listed, heavy, population = run_together(
+        menus, heavy_users, population, _ = run_together(
             self.spark,
-            partial(fits_broadcast, member_file.select("party_id")),
             partial(Menus.of, self.pages),
-            lambda: merge_unlisted_pages(in_periods(views, periods), self.store_pages()),
-            partial(self.heavy_sessions, ORIGINAL),
+            self.heavy_users,
             lambda: self.population,
+            self.store_pages,
         )
-        if has_few_members:
-            ids = unpaid_members(self.members).select("user_id")
-            listed = listed.join(F.broadcast(ids), "user_id", "left_semi")
-        usage = keep_population(page_usage(listed, heavy), population, spread_by=None)
-        pages = menus.locate(self.pages)
-        described = attach_pages(usage, pages, "cat1", *POSITIONS, spread_by="user_id")
-        return materialize(described.drop("signup_date"), "usage"), menus
+        listed = self._listed(views, periods)
+        arranged = listed if heavy_users else listed.repartition("user_id")
+        usage = page_usage(arranged, self.heavy_sessions())
+        unpaid = keep_population(usage, population, spread_by=None).drop("signup_date")
+        described = self.attach_pages(unpaid, menus.locate(self.pages), "cat1", *POSITIONS)
+        return materialize(described, "usage"), menus
+
+    def _listed(self, views: DataFrame, periods: Periods) -> DataFrame:
+        wanted = in_periods(self.likely_unpaid(views), periods)
+        return merge_unlisted_pages(self.attach_pages(wanted, self.pages, "row_no"))
+
+    def _heavy_keys(self, layout: LogLayout, key: str) -> HeavyKeys | None:
+        if layout not in self._heavy:
+            sizes = self._stored_key_sizes(layout) or self._sampled_key_sizes(layout)
+            self._heavy[layout] = {name: of.heavy_in(self.spark) for name, of in sizes.items()}
+        return self._heavy[layout][key]
+
+    def _stored_key_sizes(self, layout: LogLayout) -> dict[str, KeySizes]:
+        if not self._clean_dir:
+            return {}
+        path = join_path(self._clean_dir, layout.clean_table, KEY_SIZES_FILE)
+        return {key: KeySizes(**of) for key, of in (read_json(self.spark, path) or {}).items()}
+
+    def _sampled_key_sizes(self, layout: LogLayout) -> dict[str, KeySizes]:
+        """From three columns of the log, which is not cleaned for this."""
+        if self._clean_dir:
+            rows = self._clean_views(layout)
+        else:
+            keys = self._log(layout).select("party_id", layout.session_column, "page_cd")
+            rows = keys.toDF("user_id", "session_id", "page_code")
+        return dict(zip(VIEW_KEYS, sample_key_sizes(rows, *VIEW_KEYS.values())))
 
     def _clean_views(self, layout: LogLayout) -> DataFrame:
-        clean_dir = self.spark.conf.get(CLEAN_DIR, None)
-        if not clean_dir:
+        if not self._clean_dir:
             return clean_views(self._log(layout), layout)
-        stored = self.spark.read.parquet(join_path(clean_dir, layout.clean_table))
-        return stored.where(self.months.covers("month")) if self.months else stored
+        stored = self.spark.read.parquet(join_path(self._clean_dir, layout.clean_table))
+        return self._in_months(stored)
 
-    def _log(self, layout: LogLayout) -> DataFrame:
-        return self._dated(layout.table, "vst_dtm", layout.month_format)
+    def _in_months(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.months.covers("month")) if self.months else rows
 
-    def _dated(self, table: str, column: str, month_format: str = "%Y%m") -> DataFrame:
-        rows = self.raw(table)
-        return rows.where(self.months.covers_text(column, month_format)) if self.months else rows
+    def _log(self, layout: LogLayout) -> DataFrame:
+        return self._dated(layout.table, layout.month_format)
+
+    def _dated(self, table: str, month_format: str = "%Y%m") -> DataFrame:
+        rows, months = self._needed_files(table), self.months
+        return rows.where(months.covers_text(DATED_BY[table], month_format)) if months else rows
+
+    def _needed_files(self, table: str) -> DataFrame:
+        if not (self._index and self.months and table in DATED_BY):
+            return self.raw(table)
+        if table not in self._needed:
+            self._needed[table] = self._index.dated_in(table, self.months)
+        return self._needed[table]

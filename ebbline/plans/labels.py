@@ -28,9 +28,15 @@ def churn_labels(
     """
     needed = MonthRange.through(start, end)
     data = AppData(spark, data_dir, snapshot_month=snapshot_month, months=needed)
-    active = labels.active_months(data.views)
-    fresh = labels.churn_labels(active, data.members, MonthRange(start, end))
-    return OutputFolder(spark, out_dir).write_table(FRESH_LABELS, fresh.drop("signup_date"))
+    return store_labels(data, OutputFolder(spark, out_dir), MonthRange(start, end), replaced=None)
+
+
+def store_labels(
+    data: AppData, out: OutputFolder, months: MonthRange, replaced: MonthRange | None
+) -> DataFrame:
+    """Label some months, in place of the ``replaced`` ones or of all, and return the table."""
+    fresh = labels.churn_labels(labels.active_months(data.views), data.members, months)
+    return out.write_months(FRESH_LABELS, fresh.drop("signup_date"), replaced)
 
 
 def churn_labels_all_users(

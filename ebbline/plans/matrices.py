@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.functions.months import MonthRange, Periods
-from ebbline.operators.layout import FeatureLayout
+from ebbline.operators.layout import FeatureLayout, Menus
 from ebbline.operators.matrix import user_month_matrix
 from ebbline.operators.traffic import discount_quiet_pages, page_month_users, page_monthly_uv
 from ebbline.plans.inputs import AppData
@@ -27,14 +27,16 @@ def user_month_matrix_depth1(
     """Describe each month of an unpaid member by visits, exit share and dwell per top menu.
 
     The matrix is stored by month with one column per metric and menu, and returned with arrays.
-    With ``month``, only that month is read and replaced, and the others gain any new menus as 0.
+    With ``month``, only that month is read and replaced. The others gain any new menus as 0, and
+    keep those that have left the catalog.
     With ``label_dir``, the labels are those that the job ``churn_labels`` stored there.
     """
     months = MonthRange.of_length(month, 1) if month else None
     data = AppData(
         spark, data_dir, snapshot_month=snapshot_month, months=months, label_dir=label_dir
     )
-    return _store_matrix(data, OutputFolder(spark, out_dir), 1, min_page_users)
+    usage, menus = matrix_usage(data, min_page_users)
+    return store_matrix(OutputFolder(spark, out_dir), usage, menus, 1, months)
 
 
 def user_month_matrix_depth2(
@@ -50,37 +52,57 @@ def user_month_matrix_depth2(
     """Describe each month of an unpaid member by visits, exit share and dwell per submenu.
 
     The matrix is stored by month with one column per metric and menu, and returned with arrays.
-    With ``month``, only that month is read and replaced, and the others gain any new menus as 0.
+    With ``month``, only that month is read and replaced. The others gain any new menus as 0, and
+    keep those that have left the catalog.
     With ``label_dir``, the labels are those that the job ``churn_labels`` stored there.
     """
     months = MonthRange.of_length(month, 1) if month else None
     data = AppData(
         spark, data_dir, snapshot_month=snapshot_month, months=months, label_dir=label_dir
     )
-    return _store_matrix(data, OutputFolder(spark, out_dir), 2, min_page_users)
+    usage, menus = matrix_usage(data, min_page_users)
+    return store_matrix(OutputFolder(spark, out_dir), usage, menus, 2, months)
 
 
 def build_matrix(
     data: AppData, depth: int, min_page_users: int = MIN_PAGE_USERS
 ) -> tuple[DataFrame, FeatureLayout]:
-    """The matrix of all months, and its layout. Sessions end, and pages are judged, by month."""
+    """The matrix of all months, and its layout."""
+    usage, menus = matrix_usage(data, min_page_users)
+    matrix = user_month_matrix(usage, depth, len(menus.at(depth)))
+    return matrix, FeatureLayout.for_matrix(menus, depth)
+
+
+def matrix_usage(data: AppData, min_page_users: int = MIN_PAGE_USERS) -> tuple[DataFrame, Menus]:
+    """What the matrices of both depths start from. Sessions end, and pages are judged, by month."""
     usage, menus = data.member_usage(data.views, Periods(length=1))
     page_uv = page_monthly_uv(page_month_users(usage), min_page_users)
-    matrix = user_month_matrix(discount_quiet_pages(usage, page_uv), depth, len(menus.at(depth)))
-    return matrix, FeatureLayout.for_matrix(menus, depth)
+    return discount_quiet_pages(usage, page_uv), menus
 
 
-def _store_matrix(data: AppData, out: OutputFolder, depth: int, min_page_users: int) -> DataFrame:
-    """Write the run's months, and bring those of earlier runs into the same layout."""
-    name, spark = f"user_month_matrix_depth{depth}", data.spark
-    matrix, layout = build_matrix(data, depth, min_page_users)
-    wide = layout.widen(matrix)
-    out.write_months(name, wide, data.months)
-    if data.months:
-        folder = out.path(name)
-        groups = months_by_columns(spark, folder, stored_months(spark, folder))
-        for columns, months in groups.items():
-            if list(columns) != wide.drop("month").columns:
-                out.write_partitions(name, layout.adopt(read_some_months(spark, folder, months)))
+def store_matrix(
+    out: OutputFolder, usage: DataFrame, menus: Menus, depth: int, months: MonthRange | None
+) -> DataFrame:
+    """Replace some months of a stored matrix, or all of it, and return the whole.
+
+    A run over some months keeps every menu that the others were stored with, after its own.
+    """
+    name, spark = f"user_month_matrix_depth{depth}", out.spark
+    if months:
+        known = list(dict.fromkeys(f["category"] for f in out.load(f"layouts/{name}") or []))
+        menus = menus.followed_by(Menus(known, known))
+    layout = FeatureLayout.for_matrix(menus, depth)
+    wide = layout.widen(user_month_matrix(usage, depth, len(menus.at(depth))))
+    if not months:
+        stored = out.write_table(name, wide, ["month"])
+        out.save(f"layouts/{name}", layout.describe())
+        return layout.pack(stored)
+
+    # Saved first, the wider layout tells a later run of every menu, wherever this one stops.
     out.save(f"layouts/{name}", layout.describe())
+    out.write_months(name, wide, months)
+    folder = out.path(name)
+    for columns, alike in months_by_columns(spark, folder, stored_months(spark, folder)).items():
+        if list(columns) != wide.drop("month").columns:
+            out.write_partitions(name, layout.adopt(read_some_months(spark, folder, alike)))
     return layout.pack(out.read(name, wide.schema))

@@ -19,7 +19,7 @@ def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     Uncategorised views are skipped, so the views around them count as neighbours.
     """
     data = AppData(spark, data_dir)
-    steps = navigation.session_steps(in_top_menus(data.views, data.pages), "cat1")
+    steps = _steps(data, in_top_menus(data.views, data.pages), "cat1")
     return navigation.category_transitions(steps, data.labels)
 
 
@@ -43,17 +43,22 @@ def page_importance(
     spark: SparkSession, data_dir: str, *, damping: float = navigation.DAMPING
 ) -> DataFrame:
     """Rank pages by how central they are in members' navigation, beyond their view counts."""
-    steps = navigation.session_steps(AppData(spark, data_dir).views, "page_code")
-    return navigation.page_importance(steps, damping)
+    data = AppData(spark, data_dir)
+    return navigation.page_importance(_steps(data, data.views, "page_code"), damping)
 
 
 def expected_views_to_exit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per class how many views a session has left from each page."""
     data = AppData(spark, data_dir)
-    steps = navigation.session_steps(data.views, "page_code")
-    return navigation.expected_views_to_exit(keep_labelled(steps, data.labels, spread_by="row_seq"))
+    steps = _steps(data, data.views, "page_code")
+    labelled = keep_labelled(steps, data.labels, spread_by="row_seq", heavy_keys=data.heavy_users)
+    return navigation.expected_views_to_exit(labelled)
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts connected through shared session ids, a sign of shared devices."""
     return accounts.linked_accounts(AppData(spark, data_dir).views)
+
+
+def _steps(data: AppData, views: DataFrame, place: str) -> DataFrame:
+    return navigation.session_steps(views, place, data.heavy_sessions())

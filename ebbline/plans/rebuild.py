@@ -41,8 +41,13 @@ def rebuild_from_fresh_labels(
     builds = [
         partial(job, spark, data_dir, label_dir=folder, **options) for job in _BUILT_FROM_LABELS
     ]
-    by_top_menu, by_submenu, dataset, report = run_together(spark, *builds)
+    return member_month_overview(*run_together(spark, *builds))
 
+
+def member_month_overview(
+    by_top_menu: DataFrame, by_submenu: DataFrame, dataset: DataFrame, report: DataFrame
+) -> DataFrame:
+    """The rows of the top-menu matrix, each with totals from the three other tables."""
     submenus = F.zeroifnull(F.array_size(F.array_remove("visited", 0))).alias("submenus")
     session_totals = dataset.groupBy(*USER_MONTH).agg(
         F.count("*").alias("sessions"),

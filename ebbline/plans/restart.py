@@ -1,13 +1,15 @@
 """Writing the session dataset month by month, so that a stopped run can be taken up again."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.months import MonthRange, shift_month
 from ebbline.operators.layout import Menus
+from ebbline.operators.validation import month_names
 from ebbline.plans.inputs import AppData
 from ebbline.plans.session_store import DATASET_TABLE, SessionStore
 from ebbline.settings import LATEST_MONTH
@@ -17,6 +19,7 @@ from ebbline.sources.outputs import OutputFolder
 # The most work that a stop can waste.
 _MONTHS_PER_STEP = 4
 
+_NO_MONTHS = MonthRange.of_length(LATEST_MONTH, 0)
 _PROGRESS = f"progress/{DATASET_TABLE}"
 _SUMMARISED_COLUMNS = "user_id bigint, page_views bigint, points double, churned int, month date"
 
@@ -47,22 +50,58 @@ def write_session_months(
     months = MonthRange(start, end or shift_month(start, 1))
     if months.start == months.end or (max_months is not None and max_months < 1):
         raise ValueError("a run must be allowed at least one month")
-    store, finished = SessionStore(out), _finished_months(out)
-    unfinished = [month for month in months if month not in finished]
-    run = max((record["run"] for record in finished.values()), default=0) + 1
+    sources = {"snapshot_month": snapshot_month, "label_dir": label_dir, "catalog": catalog}
+    unfinished = sorted(set(months) - _finished_months(out).keys())
+    store_session_months(partial(AppData, spark, data_dir, **sources), out, unfinished, max_months)
+    return _summarize(out, months)
+
+
+def write_labelled_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    end: date | None = None,
+    snapshot_month: date = LATEST_MONTH,
+    catalog: str | None = None,
+    label_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Add every unfinished month that has labels to the session dataset, and return all of it.
+
+    Only such months can have sessions. ``end`` leaves out those from that month on. The other
+    options are those of ``write_session_months``.
+    """
+    out = OutputFolder(spark, out_dir)
+    sources = {"snapshot_month": snapshot_month, "label_dir": label_dir, "catalog": catalog}
+    reading = partial(AppData, spark, data_dir, **sources)
+    labelled = set(map(date.fromisoformat, month_names(reading().labels)))
+    unfinished = sorted(labelled - _finished_months(out).keys())
+    store_session_months(reading, out, [month for month in unfinished if not end or month < end])
+    return stored_sessions(spark, out.folder)
+
+
+def store_session_months(
+    reading: Callable[..., AppData],
+    out: OutputFolder,
+    months: Sequence[date],
+    max_months: int | None = None,
+) -> None:
+    """Write some months, or the first of them, step by step, and record each as finished.
+
+    ``reading`` gives the input of a range of ``months``.
+    """
+    store, due = SessionStore(out), months[:max_months]
+    run = max((record["run"] for record in _finished_months(out).values()), default=0) + 1
 
     def record(step: Sequence[date], menus: Menus) -> None:
         for month in step:
             categories = len(menus.top) + len(menus.sub)
             out.save(f"{_PROGRESS}/{month}", {"run": run, "categories": categories})
 
-    if unfinished or not store.is_settled:
-        due = unfinished[:max_months]
+    if due or not store.is_settled:
         steps = [due[at : at + _MONTHS_PER_STEP] for at in range(0, len(due), _MONTHS_PER_STEP)]
-        needed = MonthRange.through(due[0], unfinished[-1]) if due else MonthRange(start, start)
-        sources = {"snapshot_month": snapshot_month, "label_dir": label_dir, "catalog": catalog}
-        store.extend(AppData(spark, data_dir, months=needed, **sources), steps, unfinished, record)
-    return _summarize(out, months)
+        needed = MonthRange.through(due[0], months[-1]) if due else _NO_MONTHS
+        store.extend(reading(months=needed), steps or [[]], months, record)
 
 
 def stored_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

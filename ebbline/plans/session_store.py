@@ -26,12 +26,13 @@ from ebbline.operators.layout import (
     fit_codes,
 )
 from ebbline.operators.sessions import drop_uncategorised_sessions, name_exit, spread_days
+from ebbline.operators.skew import store_dimension
 from ebbline.operators.validation import in_months_of
 from ebbline.plans import session_tables as tables
 from ebbline.plans.inputs import AppData
 from ebbline.sources.monthly import months_by_columns, read_some_months, stored_months, union_months
 from ebbline.sources.outputs import OutputFolder
-from ebbline.sources.workspace import materialize
+from ebbline.sources.staging import recover, replacing
 
 DATASET_TABLE = "session_dataset"
 
@@ -62,18 +63,18 @@ class SessionStore:
         return name_exit(FeatureLayout.for_sessions(menus).pack(stored), menus).drop(*CODE_COLUMNS)
 
     def replace(self, data: AppData) -> None:
-        """Store all months of the data, in place of whatever was there."""
+        """Store all months of the data. What was there stays readable until they are checked."""
         menus, sessions, days = self._describe(data, _NO_MENUS)
-        self._withdraw_legend(menus)
-        codes, described = run_together(
-            data.spark,
-            lambda: self.out.write_table(_CODES, fit_codes(attribute_values(days))),
-            partial(spread_days, sessions, days),
-        )
-        dataset = tables.wide_dataset(described, menus, codes)
-        stored = self.out.write_table(DATASET_TABLE, dataset, ["month"])
-        tables.check_session_count(days, stored)
-        self._publish_legend(menus, stored)
+        values, are_few = store_dimension(attribute_values(days), "values")
+        codes = fit_codes(values, are_few)
+        described = spread_days(sessions, tables.coded_days(days, codes, are_few))
+        dataset = tables.wide_dataset(described, menus)
+        with replacing(data.spark, self.folder) as staged:
+            dataset.write.partitionBy("month").parquet(staged)
+            tables.check_session_count(days, data.spark.read.schema("dt date").parquet(staged))
+            self._withdraw_legend(menus.followed_by(self._known_menus()))
+        self.out.write_table(_CODES, codes)
+        self._publish_legend(menus, dataset)
 
     def extend(
         self,
@@ -88,18 +89,19 @@ class SessionStore:
         have left the catalog stay, after its own. Codes take in the values of all unfinished
         months, so that a run which stops early causes no recoding later.
         """
-        legend = self.out.load(_LEGEND)
-        known = Menus(**legend["menus"]) if legend else _NO_MENUS
+        recover(data.spark, self.folder)
+        known = self._known_menus()
         menus, sessions, days = self._describe(data, known)
         groups = self._groups_of_months(other_than=unfinished)
-        values = _all_values(groups, days.where(F.col("month").isin(list(unfinished))))
+        values, are_few = _all_values(groups, days.where(F.col("month").isin(list(unfinished))))
         self._report_news(menus.beyond(known), values.where("is_new").drop("is_new"))
 
         self._withdraw_legend(menus)
-        codes = self.out.write_table(_CODES, fit_codes(values.drop("is_new")))
+        codes = self.out.write_table(_CODES, fit_codes(values.drop("is_new"), are_few))
         for group in groups:
             self._refit(group, FeatureLayout.for_sessions(menus), codes)
-        dataset = tables.wide_dataset(spread_days(sessions, days), menus, codes)
+        described = spread_days(sessions, tables.coded_days(days, codes, are_few))
+        dataset = tables.wide_dataset(described, menus)
         for months in steps:
             in_step = F.col("month").isin(list(months))
             stored = self.out.write_months(DATASET_TABLE, dataset.where(in_step), months)
@@ -122,6 +124,10 @@ class SessionStore:
         sessions = drop_uncategorised_sessions(profiles)
         return menus, sessions, tables.describe_days(data, sessions)
 
+    def _known_menus(self) -> Menus:
+        legend = self.out.load(_LEGEND)
+        return Menus(**legend["menus"]) if legend else _NO_MENUS
+
     def _groups_of_months(self, other_than: Collection[date]) -> list[DataFrame]:
         """Stored months, as one table for each set of columns."""
         spark = self.out.spark
@@ -155,9 +161,9 @@ class SessionStore:
         self.out.save(_LEGEND, {"menus": asdict(menus), "features": features, "schema": schema})
 
 
-def _all_values(stored: Sequence[DataFrame], incoming: DataFrame) -> DataFrame:
-    """The attribute values of all these rows; ``is_new`` marks those of only the incoming."""
+def _all_values(stored: Sequence[DataFrame], incoming: DataFrame) -> tuple[DataFrame, bool]:
+    """All these rows' attribute values, ``is_new`` if only incoming; and whether they are few."""
     tagged = [attribute_values(rows).withColumn("is_new", F.lit(False)) for rows in stored]
     tagged.append(attribute_values(incoming).withColumn("is_new", F.lit(True)))
     values = union_months(tagged).groupBy("attribute", "value")
-    return materialize(values.agg(F.bool_and("is_new").alias("is_new")), "values")
+    return store_dimension(values.agg(F.bool_and("is_new").alias("is_new")), "values")

@@ -1,7 +1,8 @@
 """The stages from which the session jobs are put together.
 
 The log is reduced to a stored table of sessions, and that to a stored table of user-days which
-takes in labels, member state and points. Joining the two gives the session dataset.
+takes in labels, member state and points. Both are bucketed alike, and joining the two gives the
+session dataset.
 """
 
 from functools import partial
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from ebbline.concurrency import run_together
 from ebbline.errors import DataCheckError
 from ebbline.operators import sessions as session_ops
+from ebbline.operators.buckets import store_by_user, with_lane
 from ebbline.operators.catalog import attach_pages, without_widgets
 from ebbline.operators.labels import keep_labelled, with_reward_status
 from ebbline.operators.layout import CODE_COLUMNS, POSITIONS, FeatureLayout, Menus, encode_ordinal
@@ -20,7 +22,6 @@ from ebbline.operators.missions import attach_daily_points, daily_points
 from ebbline.operators.skew import gather_months
 from ebbline.operators.views import RECUT, SESSION, USER_MONTH
 from ebbline.plans.inputs import AppData
-from ebbline.sources.workspace import materialize
 
 DATASET_INPUTS = ("applog_recut", "member_days", "missions", "page_catalog")
 
@@ -47,14 +48,14 @@ def app_menus(data: AppData) -> Menus:
 
 
 def profile_sessions(data: AppData, menus: Menus) -> DataFrame:
-    """The profiles of all re-cut sessions, stored so that the log is read only once."""
-    pages = menus.locate(without_widgets(data.pages))
-    views, heavy = run_together(
-        data.spark,
-        partial(attach_pages, data.recut_views, pages, *POSITIONS),
-        partial(data.heavy_sessions, RECUT),
+    """The profiles of all re-cut sessions, stored by user as the log's one shuffle leaves them."""
+    views, heavy_users, _ = run_together(
+        data.spark, lambda: data.recut_views, partial(data.heavy_users, RECUT), data.store_pages
     )
-    return materialize(session_ops.session_profiles(views, heavy), "sessions")
+    pages = menus.locate(without_widgets(data.pages))
+    located = with_lane(data.attach_pages(views, pages, *POSITIONS, layout=RECUT), heavy_users)
+    profiles = session_ops.session_profiles(located, data.heavy_sessions(RECUT))
+    return store_by_user(profiles, "sessions")
 
 
 def covered_sessions(data: AppData) -> DataFrame:
@@ -66,7 +67,8 @@ def covered_sessions(data: AppData) -> DataFrame:
 def plain_sessions(data: AppData) -> DataFrame:
     """The day and length of each categorised session, stored."""
     sessions = session_ops.drop_uncategorised_sessions(covered_sessions(data))
-    return materialize(sessions.select(*SESSION, "dt", "page_views"), "sessions")
+    plain = sessions.select(*SESSION, "dt", "page_views")
+    return store_by_user(with_lane(plain, data.heavy_users(RECUT)), "sessions")
 
 
 def count_lost_views(profiles: DataFrame, labels: DataFrame) -> dict[str, int]:
@@ -78,23 +80,23 @@ def count_lost_views(profiles: DataFrame, labels: DataFrame) -> dict[str, int]:
     return labelled.agg(*[F.zeroifnull(F.sum(n)).alias(n) for n in counts]).first().asDict()
 
 
-def usable_days(data: AppData, sessions: DataFrame) -> DataFrame:
+def usable_days(data: AppData, sessions: DataFrame, labels: DataFrame) -> DataFrame:
     """The session days with a label and a member state. Gaps are settled before any is lost."""
-    labelled = keep_labelled(session_ops.session_days(sessions), data.labels, spread_by=None)
+    labelled = keep_labelled(session_ops.session_days(sessions), labels, spread_by=None)
     return session_ops.attach_member_day(labelled, data.member_states)
 
 
 def describe_days(data: AppData, sessions: DataFrame) -> DataFrame:
     """The usable days with points and reward status, stored."""
-    days = attach_members(_days_with_points(data, sessions), data.members, "signup_date")
-    return materialize(with_reward_status(days).drop("signup_date"), "days")
+    labels = with_reward_status(attach_members(data.labels, data.members, "signup_date"))
+    return _store_days(data, sessions, labels.drop("signup_date"))
 
 
 def labelled_days(profiles: DataFrame, labels: DataFrame) -> DataFrame:
     """The days of the categorised sessions in labelled user-months, stored."""
     sessions = session_ops.drop_uncategorised_sessions(profiles)
     days = keep_labelled(session_ops.session_days(sessions), labels, spread_by=None)
-    return materialize(days.drop("churned"), "days")
+    return store_by_user(days.drop("churned"), "days")
 
 
 def features_on(days: DataFrame, profiles: DataFrame, menus: Menus) -> DataFrame:
@@ -103,15 +105,20 @@ def features_on(days: DataFrame, profiles: DataFrame, menus: Menus) -> DataFrame
     return session_ops.with_feature_vectors(described, menus)
 
 
-def wide_dataset(described: DataFrame, menus: Menus, codes: DataFrame) -> DataFrame:
+def coded_days(days: DataFrame, codes: DataFrame, are_few: bool) -> DataFrame:
+    """Stored days with their attribute codes, still in buckets. Only a broadcast keeps those."""
+    coded = encode_ordinal(days, codes, "user_id", are_few)
+    return coded if are_few else store_by_user(coded, "days")
+
+
+def wide_dataset(described: DataFrame, menus: Menus) -> DataFrame:
     """Sessions that have their day's columns, in the stored form with a column per feature.
 
     Coded attributes stay beside their codes, so that stored months can be recoded on their own.
     """
-    coded = encode_ordinal(described, codes, "session_id")
     layout = FeatureLayout.for_sessions(menus)
     arrays = [block.column for block in layout.blocks]
-    dataset = session_ops.with_feature_vectors(gather_months(coded), menus)
+    dataset = session_ops.with_feature_vectors(gather_months(described), menus)
     columns = [*SESSION, *SESSION_COLUMNS, *CODE_COLUMNS, *_DAY_COLUMNS, *LABEL_COLUMNS, *arrays]
     return layout.widen(dataset.select(*columns))
 
@@ -132,10 +139,11 @@ def narrow_dataset(data: AppData) -> DataFrame:
 
 def with_day_features(data: AppData, sessions: DataFrame) -> DataFrame:
     """Those of some categorised sessions that are in the dataset, with state, points and label."""
-    return session_ops.spread_days(sessions, materialize(_days_with_points(data, sessions), "days"))
+    return session_ops.spread_days(sessions, _store_days(data, sessions, data.labels))
 
 
-def _days_with_points(data: AppData, sessions: DataFrame) -> DataFrame:
+def _store_days(data: AppData, sessions: DataFrame, labels: DataFrame) -> DataFrame:
     """Usable days without nulls: no points is 0 points, and no goals allocated is a rate of 0."""
-    days = attach_daily_points(usable_days(data, sessions), daily_points(data.counted_missions))
-    return days.fillna({"achievement_rate": 0.0})
+    points = daily_points(data.counted_missions)
+    days = attach_daily_points(usable_days(data, sessions, labels), points)
+    return store_by_user(days.fillna({"achievement_rate": 0.0}), "days")

@@ -5,18 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.functions.months import MonthRange
+from ebbline.functions.months import MonthRange, month_of
 from ebbline.operators import sessions as session_ops
 from ebbline.operators import views as view_ops
+from ebbline.operators.buckets import store_by_user, with_lane
 from ebbline.operators.catalog import attach_pages, drop_widget_views
 from ebbline.operators.labels import checked_labels
 from ebbline.operators.layout import POSITIONS, Menus
 from ebbline.operators.member_days import latest_state, member_day_features
 from ebbline.operators.missions import attach_daily_points, daily_points, filter_posting_lag
 from ebbline.operators.sessions import POOLED, USER_DAY
-from ebbline.operators.skew import lookup
+from ebbline.operators.skew import HeavyKeys, lookup
 from ebbline.operators.validation import rows_with_nulls
-from ebbline.operators.views import ORIGINAL, SESSION
+from ebbline.operators.views import SESSION
 from ebbline.plans import session_tables as tables
 from ebbline.plans.inputs import AppData
 from ebbline.plans.session_store import SessionStore
@@ -83,19 +84,20 @@ def lookback_session_dataset(
     data = AppData(spark, data_dir, months=MonthRange.lookback(target_month, lookback_months))
     menus = Menus.of(data.pages)
     views = attach_pages(data.views, menus.locate(data.pages), "cat1", *POSITIONS)
-    heavy = data.heavy_sessions(ORIGINAL)
-    profiles = session_ops.session_profiles(drop_widget_views(views), heavy, POOLED)
-    sessions = materialize(session_ops.drop_uncategorised_sessions(profiles), "sessions")
+    views = with_lane(drop_widget_views(views), data.heavy_users())
+    profiles = session_ops.session_profiles(views, data.heavy_sessions(), POOLED)
+    ended = session_ops.drop_uncategorised_sessions(profiles).withColumn("month", month_of("dt"))
+    sessions = store_by_user(ended, "sessions")
 
     labels = checked_labels(data.labels.where(F.col("month") == target_month)).drop("month")
     state_columns = ["age_gap", "assessments", "tenure_days", "tier_rank"]
     states = member_day_features(data.member_days, per_month=False)
     with_device = filter_posting_lag(data.missions).where(F.col("device").isNotNull())
     days = session_ops.session_days(sessions, POOLED).join(labels, "user_id")
-    days = session_ops.attach_member_day(days, states.select(*USER_DAY, *state_columns))
+    days = session_ops.attach_member_day(days, states.select(*USER_DAY, "month", *state_columns))
     days = attach_daily_points(days, daily_points(with_device))
 
-    described = session_ops.spread_days(sessions, materialize(days, "days"))
+    described = session_ops.spread_days(sessions, store_by_user(days, "days"))
     features = session_ops.name_exit(session_ops.with_feature_vectors(described, menus), menus)
     columns = [*SESSION_COLUMNS, *state_columns, "points", "churned", *_CATEGORY_COLUMNS]
     return features.select("user_id", "session_id", *columns)
@@ -123,7 +125,7 @@ def session_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the dataset's sessions per user and per active day, to size model sequences."""
     data = AppData(spark, data_dir)
     sessions = session_ops.drop_uncategorised_sessions(tables.covered_sessions(data))
-    return session_ops.session_frequency(tables.usable_days(data, sessions))
+    return session_ops.session_frequency(tables.usable_days(data, sessions, data.labels))
 
 
 def sessions_with_latest_member_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +149,8 @@ def session_exit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     ``is_exit`` marks a session's last view in time, ``is_run_exit`` each change of session in file
     order. They differ where sessions overlap or views arrive late.
     """
-    views = AppData(spark, data_dir).views.select("row_seq", *SESSION, "visit_ts")
-    ordered = view_ops.order_views(materialize(views, "views"))
+    data = AppData(spark, data_dir)
+    ordered = view_ops.order_views(*_to_split_by_user(data, data.views, *SESSION))
     return ordered.select("row_seq", *SESSION, "view_no", "is_exit", "is_run_exit")
 
 
@@ -156,5 +158,14 @@ def recut_sessions_by_gap(
     spark: SparkSession, data_dir: str, *, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """Cut the log into sessions by inactivity, so that views without a session id can be used."""
-    views = AppData(spark, data_dir).all_views.select("row_seq", "user_id", "visit_ts")
-    return view_ops.cut_sessions_by_gap(views, gap_seconds)
+    data = AppData(spark, data_dir)
+    views, heavy_users = _to_split_by_user(data, data.all_views, "user_id")
+    return view_ops.cut_sessions_by_gap(views, heavy_users, gap_seconds)
+
+
+def _to_split_by_user(
+    data: AppData, views: DataFrame, *keys: str
+) -> tuple[DataFrame, HeavyKeys | None]:
+    """Narrow views and the heavy users. If these go a way of their own, the views are stored."""
+    narrow, heavy_users = views.select("row_seq", *keys, "visit_ts"), data.heavy_users()
+    return materialize(narrow, "views") if heavy_users else narrow, heavy_users
