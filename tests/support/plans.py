@@ -16,7 +16,7 @@ def physical_plan(rows: DataFrame) -> str:
 
 def executed_plan(rows: DataFrame) -> str:
     """Run a query, and give the plan that it ended with."""
-    rows.collect()
+    rows.toArrow()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 

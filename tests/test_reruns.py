@@ -19,6 +19,7 @@ from ebbline.plans import (
 from ebbline.plans.inputs import AppData
 from ebbline.plans.session_store import SessionStore
 from ebbline.sources.outputs import OutputFolder
+from tests.support.compare import DEFINITIONS, assert_matches_sql, sql_session
 from tests.support.rows import (
     delivered,
     document,
@@ -82,6 +83,34 @@ def test_a_month_or_period_that_becomes_empty_is_emptied_and_others_gain_new_men
     assert rows_of(stored_report, "period") == [(month("2019-12"),)]
 
 
+def test_a_menu_that_leaves_the_catalog_keeps_its_values_in_other_months(spark, tables, out_dir):
+    data = tables(
+        applog=[view(1, "2020-01-05", "a"), view(1, "2020-02-05", "a")],
+        member_days=[member(1)],
+        page_catalog=[page("a", "old name", None)],
+    )
+    matrix = partial(matrices.user_month_matrix_depth1, spark, data, out_dir=out_dir)
+    matrix()
+    tables(page_catalog=[page("a", "new name", None)])
+    assert rows_of(matrix(month=FEBRUARY), "month", "visited", "exit_share") == [
+        (JANUARY, [0, 1], [0.0, 100.0]),
+        (FEBRUARY, [1, 0], [100.0, 0.0]),
+    ]
+    layout = document(out_dir, "layouts/user_month_matrix_depth1")
+    assert [feature["category"] for feature in layout] == 3 * ["new name", "old name"]
+
+
+@pytest.mark.parametrize("job", [incremental.member_table_upsert, incremental.member_state_history])
+def test_member_files_of_skipped_runs_and_late_ones_are_merged(spark, tables, out_dir, job):
+    data = tables(member_days=[member(1, "2020-01-05"), member(2, "2020-02-05")])
+    job(spark, data, file_month=FEBRUARY, out_dir=out_dir)
+    days = ("2019-12-05", "2020-01-06", "2020-02-06", "2020-03-05", "2020-06-05")
+    tables(member_days=[member(user, day) for user, day in enumerate(days, start=3)])
+    result = job(spark, data, file_month=month("2020-06"), out_dir=out_dir).toArrow()
+    assert result.num_rows == 7
+    assert_matches_sql(result, sql_session(data), DEFINITIONS.statement(job.__name__))
+
+
 def test_a_later_month_widens_and_recodes_the_store_even_after_a_stop(
     spark, tables, out_dir, monkeypatch
 ):

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from ebbline.jobs import find_jobs
 from tests.support.rows import write_tables
-from tests.worked_examples import audits, report, retention, sessions
+from tests.worked_examples import audits, comparisons, report, retention, sessions
 
-EXAMPLES = audits.EXAMPLES | report.EXAMPLES | retention.EXAMPLES | sessions.EXAMPLES
+EXAMPLES = {
+    name: example
+    for topic in (audits, comparisons, report, retention, sessions)
+    for name, example in topic.EXAMPLES.items()
+}
 
 
 @pytest.fixture(scope="module")
