@@ -7,7 +7,9 @@ second runs only for the columns that a job reads. Neither depends on the sessio
 ANSI mode.
 
 Parsing is the largest cost per row in most jobs. Runs of digits are therefore read as one number
-and taken apart by arithmetic, which is several times faster than a date formatter.
+and taken apart by arithmetic, which is several times faster than a date formatter. The expressions
+must also stay short: a scan's rules become one Java method, and above 8,000 bytes the JVM never
+compiles that.
 """
 
 from dataclasses import dataclass
@@ -37,6 +39,10 @@ class TextFormat:
         """The typed value of text that is known to be well formed."""
         return F.expr(self.conversion.format(text=text))
 
+    def key(self, text: str) -> Column:
+        """``convert`` for a date that rows are joined on."""
+        return _never_null(self.convert(text))
+
     def parse(self, text: str) -> Column:
         """The typed value, or null where the text is not well formed."""
         return F.when(self.matches(text), self.convert(text))
@@ -54,7 +60,12 @@ class TimeFormat(TextFormat):
 
     def day(self, text: str) -> Column:
         """The date of a time that is known to be well formed."""
-        return F.expr(self.day_conversion.format(text=text))
+        return _never_null(F.expr(self.day_conversion.format(text=text)))
+
+
+def _never_null(day: Column) -> Column:
+    """Spark would push a test for null down from each join, with a copy of the whole conversion."""
+    return F.coalesce(day, F.expr("DATE '1970-01-01'"))
 
 
 def _day_pattern(sep: str) -> str:
@@ -88,13 +99,24 @@ def _starts_with_plain_date(length: int) -> str:
 
     A four-digit year leaves no room for a sign or padding, so all of the text must be digits.
     """
-    year, month, day = _digits(length, 0, 4), _digits(length, 4), _digits(length, 6)
-    return (
-        f"octet_length({{text}}) = {length} AND {year} >= 1000"
-        f" AND pmod({month} - 1, 100) < 12 AND pmod({day} - 1, 100) < 28"
+    return " AND ".join(
+        [
+            f"octet_length({{text}}) = {length}",
+            f"try_cast({{text}} AS bigint) >= {10 ** (length - 1)}",
+            _digits_within(length, 4, 1, 12),
+            _digits_within(length, 6, 1, 28),
+        ]
     )
 
 
+def _digits_within(length: int, start: int, least: int, most: int) -> str:
+    """SQL for whether two digits of a run lie in a range, without taking them out of it."""
+    unit = 10 ** (length - start - 2)
+    number = "try_cast({text} AS bigint)" + (f" - {least * unit}" if least else "")
+    return f"({number}) % {100 * unit} < {(most + 1 - least) * unit}"
+
+
+_CLOCK_LIMITS = [_digits_within(17, at, 0, most) for at, most in ((8, 23), (10, 59), (12, 59))]
 _HOUR, _MINUTE, _SECOND = (_digits(17, start) for start in (8, 10, 12))
 
 # yyyyMMdd
@@ -105,9 +127,7 @@ COMPACT_DATE = TextFormat(
 # yyyyMMddHHmmss and three more digits, which are discarded
 COMPACT_TIME = TimeFormat(
     pattern=_day_pattern("") + _clock_pattern("") + r"\d{3}",
-    shortcut=(
-        f"{_starts_with_plain_date(17)} AND {_HOUR} < 24 AND {_MINUTE} < 60 AND {_SECOND} < 60"
-    ),
+    shortcut=" AND ".join([_starts_with_plain_date(17), *_CLOCK_LIMITS]),
     day_conversion=_leading_date(17),
     conversion=(
         f"timestamp_seconds(unix_date({_leading_date(17)}) * 86400L"

@@ -12,7 +12,7 @@ broadcast, and more keys only let more strangers through.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FILTER_BLOCKS = "spark.ebbline.filterBlocks"
@@ -20,26 +20,35 @@ FILTER_BLOCKS = "spark.ebbline.filterBlocks"
 _DEFAULT_BLOCKS = 1 << 20
 _WORDS = range(8)
 
+# With this many keys a block, about one stranger in a thousand gets through.
+_ROOMY_KEYS_PER_BLOCK = 32
+
 
 def bloom_semi_join(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], blocks: int | None = None
 ) -> DataFrame:
     """All rows whose key is among the others', and a few more: an exact join must follow."""
-    blocks = blocks or int(rows.sparkSession.conf.get(FILTER_BLOCKS, str(_DEFAULT_BLOCKS)))
+    blocks = blocks or _most_blocks(rows.sparkSession)
+    block, low, high = (F.hash(F.lit(seed), *keys) for seed in range(3))
+    hashes = {"_block": F.pmod(block, blocks), "_hash0": low, "_hash1": high}
     # Equal keys hash alike only if they have the same type.
     aligned = others.select(*(F.col(k).try_cast(rows.schema[k].dataType).alias(k) for k in keys))
-    words = [F.expr(f"bit_or({_bit(keys, word)}) AS _word{word}") for word in _WORDS]
-    bitmap = aligned.groupBy(_block(keys, blocks).alias("_block")).agg(*words)
-    all_set = F.expr(" AND ".join(f"(_word{word} & {_bit(keys, word)}) != 0" for word in _WORDS))
-    is_known = (_block(keys, blocks) == F.col("_block")) & all_set
-    return rows.join(F.broadcast(bitmap), is_known, "left_semi")
+    words = [F.expr(f"bit_or(shiftleft(1L, {_bit(word)})) AS _word{word}") for word in _WORDS]
+    bitmap = aligned.withColumns(hashes).groupBy("_block").agg(*words)
+    all_set = " & ".join(f"shiftright(_word{word}, {_bit(word)})" for word in _WORDS)
+    probed = rows.withColumns(hashes).join(F.broadcast(bitmap), "_block")
+    return probed.where(f"({all_set} & 1) = 1").drop(*hashes, *bitmap.columns)
+
+
+def blocks_for(spark: SparkSession, most_keys: int) -> int:
+    """A size for a filter that gets no more than so many keys, within the session's own."""
+    return min(1 + most_keys // _ROOMY_KEYS_PER_BLOCK, _most_blocks(spark))
 
 
-def _block(keys: Sequence[str], blocks: int) -> Column:
-    return F.pmod(F.hash(*keys), blocks)
+def _most_blocks(spark: SparkSession) -> int:
+    return int(spark.conf.get(FILTER_BLOCKS, str(_DEFAULT_BLOCKS)))
 
 
-def _bit(keys: Sequence[str], word: int) -> str:
-    """SQL for a key's bit in one word, chosen by six bits of a second hash."""
-    hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    return f"shiftleft(1L, int(shiftright({hashed}, {6 * word}) & 63))"
+def _bit(word: int) -> str:
+    """SQL for the place of a key's bit in one word. A shift uses only its lowest six bits."""
+    return f"shiftright(_hash{word % 2}, {6 * (word // 2)})"

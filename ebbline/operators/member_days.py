@@ -66,7 +66,7 @@ def valid_member_rows(raw: DataFrame) -> DataFrame:
     return passing(raw, member_day_rules()).select(
         "row_seq",
         F.col("party_id").alias("user_id"),
-        COMPACT_DATE.convert("dt").alias("dt"),
+        COMPACT_DATE.key("dt").alias("dt"),
         _known_date("mbr_scrb_dt").alias("signup_date"),
         _known_date("vtlt_age_eff_dt").alias("check_date"),
         F.col("gender_cd").alias("gender"),

@@ -26,7 +26,7 @@ def mission_rules() -> Rules:
 
 def valid_missions(raw: DataFrame) -> DataFrame:
     """The valid events, typed. Points are earned on the effective date, posted on the applied."""
-    applied = COMPACT_DATE.convert("p_event_apl_dte")
+    applied = COMPACT_DATE.key("p_event_apl_dte")
     effective = COMPACT_DATE.convert("points_effective_dte")
     return passing(raw, mission_rules()).select(
         F.col("party_id").alias("user_id"),

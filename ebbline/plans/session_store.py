@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from ebbline.concurrency import run_together
 from ebbline.errors import DataCheckError
+from ebbline.operators.catalog import without_widgets
 from ebbline.operators.layout import (
     CODE_COLUMNS,
     FeatureLayout,
@@ -28,6 +29,7 @@ from ebbline.operators.layout import (
 from ebbline.operators.sessions import drop_uncategorised_sessions, name_exit, spread_days
 from ebbline.operators.skew import store_dimension
 from ebbline.operators.validation import in_months_of
+from ebbline.operators.views import RECUT
 from ebbline.plans import session_tables as tables
 from ebbline.plans.inputs import AppData
 from ebbline.sources.monthly import months_by_columns, read_some_months, stored_months, union_months
@@ -114,7 +116,13 @@ class SessionStore:
     @staticmethod
     def _describe(data: AppData, known: Menus) -> tuple[Menus, DataFrame, DataFrame]:
         data.check(*tables.DATASET_INPUTS)
-        menus = tables.app_menus(data).followed_by(known)
+        menus, *_ = run_together(
+            data.spark,
+            partial(Menus.of, without_widgets(data.pages)),
+            partial(data.heavy_users, RECUT),
+            data.store_pages,
+        )
+        menus = menus.followed_by(known)
         # The plans of the member side are long, and are built while the log is being read.
         profiles, _ = run_together(
             data.spark,

@@ -37,6 +37,11 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [query.physicalPlanDescription() for query in later][::-1]
 
 
-def scans_of(column: str, plans: list[str]) -> int:
-    """How many file scans in some plans read a column."""
-    return len(re.findall(rf"^ReadSchema: .*[<,]{column}:", "\n".join(plans), re.MULTILINE))
+def scans_of(detail: str, plans: list[str]) -> int:
+    """How many file scans that ran mention a column or a path. Abandoned plans do not count."""
+    total = 0
+    for plan in plans:
+        final_tree = re.split("== Initial Plan ==|\n\n", plan)[0]
+        for node in re.findall(r"Scan parquet .*?\((\d+)\)", final_tree):
+            total += detail in re.search(rf"(?ms)^\({node}\) Scan.*?\n\n", plan)[0]
+    return total

@@ -106,5 +106,4 @@ def test_sessions_meet_their_days_without_a_shuffle_and_a_heavy_user_is_split(se
 def test_the_report_reads_the_log_once_and_the_usage_table_twice(spark, awkward_dir):
     with recorded_plans(spark) as plans:
         cohorts.cohort_report(spark, awkward_dir).toArrow()
-    assert scans_of("vst_dtm", plans) == 1
-    assert len(re.findall(r"^Location: .*/usage-", "\n".join(plans), re.MULTILINE)) == 2
+    assert (scans_of("vst_dtm", plans), scans_of("/usage-", plans)) == (1, 2)
