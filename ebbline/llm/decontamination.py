@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ebbline.llm.expressions import or_empty
 from ebbline.llm.spaced_seeds import SpacedSeeds, counted
 from ebbline.llm.tables import store
-from ebbline.operators.bloom import bloom_semi_join
+from ebbline.operators.bloom import blocks_for, bloom_semi_join
 from ebbline.operators.skew import lookup
 
 # Up to this many items that share a hash are listed with it. More are named together, as a crowd.
@@ -138,12 +138,15 @@ def _verify(
     first_places = item_windows.groupBy("text", "words").agg(F.min("start").alias("start"))
     of_items = _tolerant_hashes(first_places, seeds, widths)
     of_docs = _tolerant_hashes(doc_windows.select("wording", "words").distinct(), seeds, widths)
-    likely = store(bloom_semi_join(of_docs, of_items, ["hash"]).select("wording", "hash"), "hashes")
+    most_hashes = item_windows.count() * len(seeds.replaceable(seeds.window))
+    blocks = blocks_for(doc_windows.sparkSession, most_hashes)
+    likely = bloom_semi_join(of_docs, of_items, ["hash"], blocks).select("wording", "hash")
+    likely = store(likely, "hashes")
 
     alike, item = Window.partitionBy("hash"), F.xxhash64("text").alias("item")
     crowd = F.when(F.count("*").over(alike) > _LISTED_ITEMS, F.bit_xor("item").over(alike))
     holders = (
-        bloom_semi_join(of_items, likely, ["hash"])
+        bloom_semi_join(of_items, likely, ["hash"], blocks)
         .groupBy("hash", "text")
         .agg(F.min("start").alias("start"))
         .select("hash", item, F.struct("text", "start").alias("origin"))
