@@ -3,12 +3,14 @@
 The users are written to a ledger first, and every erasure covers the whole ledger, so a rerun
 finishes what a stop left undone. Only months that hold such users are replaced, in the table and in
 each of its retired versions. Their other rows are first copied aside: a month that a stop catches
-in the middle of its replacement is restored from that copy by the next run.
+in the middle of its replacement is restored from that copy by the next run, which must therefore
+come before any other job writes to the table.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +19,16 @@ from pyspark.sql.types import StructType
 from ebbline.concurrency import run_together
 from ebbline.operators.skew import lookup
 from ebbline.operators.validation import month_names
-from ebbline.sources.files import exists, join_path, list_folder, read_json, rename, write_json
+from ebbline.sources.files import exists, hadoop_path, join_path, list_folder, read_json, write_json
 from ebbline.sources.monthly import read_months, union_months
 from ebbline.sources.outputs import OutputFolder, replace_partitions
-from ebbline.sources.staging import beside, recover, retire, retired_versions, staging_folder
+from ebbline.sources.staging import beside, recover, retire, retired_versions
 from ebbline.sources.tables import literal_table
 from ebbline.sources.workspace import materialize
 
 LEDGER = "erased_users"
 
-_PLAN = "_plan.json"
+_ASIDE, _PLAN = "_erasing", "_plan.json"
 _IS_ERASED, _SPREAD = "_is_erased", "_spread"
 
 
@@ -67,10 +69,10 @@ def count_stored(out: OutputFolder, stores: Sequence[UserStore]) -> DataFrame:
 def _erase(out: OutputFolder, store: UserStore) -> DataFrame:
     spark, table = out.spark, out.path(store.name)
     recover(spark, table)
-    if exists(spark, aside := beside(table, "_erasing")):
-        _put_back(spark, aside, store)
+    for copy in list_folder(spark, beside(table, _ASIDE)):
+        _put_back(spark, copy.path, store)
         # A copy of an earlier run is not this run's to remove. As a version it stays erasable.
-        retire(spark, aside, table)
+        retire(spark, copy.path, table)
     for version in retired_versions(spark, table):
         _erase_version(out, version, store)
     return _erase_version(out, table, store)
@@ -89,21 +91,21 @@ def _erase_version(out: OutputFolder, folder: str, store: UserStore) -> DataFram
     if due := month_names(counts.where(F.col("rows_erased") > 0)):
         rows = read_months(spark, folder).where(F.col(store.month).cast("string").isin(due))
         plan = {"folder": folder, "months": due, "schema": rows.schema.jsonValue()}
-        with staging_folder(spark, table) as staged:
-            without_erased(out, rows, store.user).write.partitionBy(store.month).parquet(staged)
-            write_json(spark, join_path(staged, _PLAN), plan)
-            # Under this name the copy outlives a failure. It comes back once it is not needed.
-            rename(spark, staged, aside := beside(table, "_erasing"))
-            _put_back(spark, aside, store)
-            rename(spark, aside, staged)
+        aside = join_path(beside(table, _ASIDE), uuid4().hex)
+        without_erased(out, rows, store.user).write.partitionBy(store.month).parquet(aside)
+        write_json(spark, join_path(aside, _PLAN), plan)
+        _put_back(spark, aside, store)
+        file_system, own_folder = hadoop_path(spark, aside)
+        file_system.delete(own_folder, True)
     return counts
 
 
 def _put_back(spark: SparkSession, aside: str, store: UserStore) -> None:
-    """Replace the months that a complete copy stands for by what it holds of them."""
-    plan = read_json(spark, join_path(aside, _PLAN))
-    kept = spark.read.schema(StructType.fromJson(plan["schema"])).parquet(aside)
-    replace_partitions(kept, plan["folder"], [store.month], list(zip(plan["months"])))
+    """Replace some months by their copy. That has a plan from when it is whole until it is used."""
+    if plan := read_json(spark, join_path(aside, _PLAN)):
+        kept = spark.read.schema(StructType.fromJson(plan["schema"])).parquet(aside)
+        replace_partitions(kept, plan["folder"], [store.month], list(zip(plan["months"])))
+        write_json(spark, join_path(aside, _PLAN), None)
 
 
 def _keys(spark: SparkSession, folder: str, store: UserStore) -> DataFrame:
