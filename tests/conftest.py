@@ -15,7 +15,7 @@ from tests.support.rows import write_tables
 from tests.support.sessions import strained_session
 
 # The tests' many tiny queries are over before the JVM's optimising compiler would pay off.
-_SHORT_LIVED_CODE = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_SHORT_LIVED_CODE = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": _SHORT_LIVED_CODE,
         "spark.sql.shuffle.partitions": "2",
+        "spark.sql.ui.retainedExecutions": "200",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
