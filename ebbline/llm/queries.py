@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.llm.conversation_repair import repair_conversations, repaired_turns
 from ebbline.llm.credentials import RULES, harvest_credentials, made_up_credentials
 from ebbline.llm.decontamination import flag_contaminated
 from ebbline.llm.exact_dedup import find_exact_duplicates
@@ -10,6 +11,7 @@ from ebbline.llm.expressions import fold_of, squeeze_white_space
 from ebbline.llm.language_model import score_documents
 from ebbline.llm.mixing import Recipe, cycled_weights, plan_mix
 from ebbline.llm.near_dedup import find_near_duplicates
+from ebbline.llm.periodic_runs import find_periodic_runs
 from ebbline.llm.personal_data import CORE_RECOGNIZERS, find_personal_data
 from ebbline.llm.quality import fit_quality, score_quality
 from ebbline.llm.reports import span_report
@@ -83,6 +85,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", kept)
 
 
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loops in each document, and its text with each cut to one period."""
+    return find_periodic_runs(_documents(spark, data_dir))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after the cheapest edits that make their roles alternate."""
+    return repaired_turns(repair_conversations(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be of good quality."""
     docs = _documents(spark, data_dir)

@@ -1,5 +1,6 @@
 """Exact deduplication."""
 
+import re
 from collections import Counter
 from hashlib import sha256
 
@@ -97,3 +98,15 @@ def test_the_sample_matches_its_sql(spark, sample_dir):
     session.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
     result = exact_duplicates(spark, sample_dir).toArrow()
     assert_matches_sql(result, session, DEFINITIONS.statement("exact_duplicates"))
+
+
+def test_the_sample_equals_grouping_in_plain_python(spark, sample_dir, sample_texts):
+    groups = {}
+    for doc_id, text in sorted(sample_texts.items()):
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", text or ""), []).append(doc_id)
+    expected = [
+        (doc_id, ids[0], len(ids), doc_id == ids[0], sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    ]
+    assert sorted(exact_duplicates(spark, sample_dir).collect()) == sorted(expected)

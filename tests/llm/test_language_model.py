@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 from functools import cache
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -99,6 +100,35 @@ def test_a_corpus_without_repeats_has_one_seating_and_so_known_scores(corpus):
         assert (row.held_out, row.train_tokens) == (row.doc_id != 0, 3)
 
 
+def test_with_repeats_the_scores_are_those_of_one_possible_seating(corpus):
+    model = PitmanYor(Restaurant(0.6, 1.5), Restaurant(0.4, 2.0), burn_in=0, samples=1)
+    texts = ["a a a a b a b", "b a a", "c a b"]
+    bigrams = [list(pairwise([END, *text.split(), END])) for text in texts]
+    customers = Counter(bigrams[0])
+
+    def scores_under(tables: Counter, served: Counter, parent_tables: Counter) -> list[float]:
+        def chance(context: str, word: str) -> float:
+            opening = (2.0 + 0.4 * parent_tables.total()) / (len(served) + 1)
+            in_parent = (served[word] - 0.4 * parent_tables[word] + opening) / (2 + served.total())
+            own = [pair for pair in customers if pair[0] == context]
+            backoff = (1.5 + 0.6 * sum(map(tables.get, own))) * in_parent
+            joining = customers[context, word] - 0.6 * tables[context, word]
+            return (joining + backoff) / (1.5 + sum(map(customers.get, own)))
+
+        return [sum(math.log10(chance(*pair)) for pair in pairs) for pairs in bigrams]
+
+    def table_counts(dishes: Counter) -> list[Counter]:
+        choices = product(*(range(1, count + 1) for count in dishes.values()))
+        return [Counter(dict(zip(dishes, counts))) for counts in choices]
+
+    possible = []
+    for tables in table_counts(customers):
+        served = Counter(word for _, word in tables.elements())
+        possible += [scores_under(tables, served, parents) for parents in table_counts(served)]
+    found = score_documents(corpus(list(enumerate(texts))), F.col("doc_id") == 0, model)
+    assert pytest.approx([row.score for row in sorted(found.collect())], rel=1e-5) in possible
+
+
 def test_the_probabilities_of_all_possible_texts_add_up_to_one(corpus):
     training = [(n, " ".join(random.Random(n).choices("aaabbc", k=n % 9))) for n in range(60)]
     words = "abc?"

@@ -6,7 +6,13 @@ import pytest
 
 from ebbline.errors import ConvergenceError
 from ebbline.llm.learning import fit_logistic
-from ebbline.llm.quality import dual_coordinate_descent, fit_quality, ngram_features, score_quality
+from ebbline.llm.quality import (
+    QualityModel,
+    dual_coordinate_descent,
+    fit_quality,
+    ngram_features,
+    score_quality,
+)
 from ebbline.llm.queries import quality_scores
 from tests.llm.texts import prose
 
@@ -67,6 +73,19 @@ def test_junk_is_learned_from_a_bounded_sample_and_odd_rows_are_scored(corpus, f
     assert score_quality(corpus([]), model).isEmpty()
 
 
+def test_scores_equal_the_formula_on_dense_vectors(corpus):
+    ratios, weights = np.random.default_rng(0).normal(size=(2, 1 << 19))
+    texts, expected = [prose(n, 1 + 7 * n) + " Again! again" * n for n in range(20)], []
+    for text in texts:
+        vector = np.zeros(len(ratios))
+        vector[ngram_features(pa.array([text]))[1]] = 1
+        margin = weights @ (vector * ratios) / np.linalg.norm(vector * ratios) + 0.25
+        expected.append(1 / (1 + np.exp(1 - 2 * margin)))
+    model = QualityModel(ratios, weights, bias=0.25, slope=2.0, shift=-1.0)
+    scores = score_quality(corpus(list(enumerate(texts))), model).collect()
+    assert [row.score for row in scores] == pytest.approx(expected, rel=1e-5)
+
+
 def test_without_labels_every_score_is_a_half(corpus, frame):
     docs = corpus([(1, "some text"), (2, None)])
     scores = score_quality(docs, fit_quality(docs, frame(LABELS))).collect()

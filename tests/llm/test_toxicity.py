@@ -1,5 +1,7 @@
 """Toxicity. The insults and their misspellings are made up for the test."""
 
+import math
+import random
 from functools import cache
 from itertools import product
 
@@ -7,7 +9,13 @@ import pytest
 
 from ebbline.llm.fuzzy_lexicon import FuzzyLexicon, allowed_edits
 from ebbline.llm.queries import toxicity_scores
-from ebbline.llm.toxicity import context_strength, drop_toxic, fit_toxicity, score_toxicity
+from ebbline.llm.toxicity import (
+    ToxicityModel,
+    context_strength,
+    drop_toxic,
+    fit_toxicity,
+    score_toxicity,
+)
 from tests.llm.texts import made_up_words, prose
 
 LABELS = "doc_id bigint, label int"
@@ -106,6 +114,27 @@ def test_without_labels_the_seeds_catch_misspellings_and_spare_quotations(corpus
     ]
 
 
+def test_scores_equal_plain_edit_distances_and_weights(corpus):
+    weights, chooser = {"grumpkin": 3.0, "snarlwort": 2.0}, random.Random(0)
+
+    def misspelled() -> str:
+        letters = chooser.choice(list(weights))
+        return "".join(chooser.choices([c, "", "z", c + "z"], [20, 1, 1, 1])[0] for c in letters)
+
+    def plain_score(words: list[str]) -> float:
+        log_odds = -4
+        for term, weight in weights.items():
+            near = [word for word in words if distance(word, term) <= 1 + (len(term) > 8)]
+            strengths = [0.85 ** distance(w, term) * (1 if w[0] == term[0] else 0.7) for w in near]
+            log_odds += weight * math.hypot(*strengths)
+        return 1 / (1 + math.exp(-log_odds))
+
+    texts = [[misspelled() for _ in range(n % 5)] for n in range(300)]
+    docs = corpus(list(enumerate(map(" ".join, texts))))
+    scores = score_toxicity(docs, ToxicityModel(weights, -4.0, {}, frozenset())).collect()
+    assert [row.score for row in scores] == pytest.approx(list(map(plain_score, texts)))
+
+
 def test_labels_teach_new_terms_and_ordinary_look_alikes(corpus, frame):
     rows = [(n, f"{prose(n, 8)} {'grumpkin' if n % 5 == 0 else 'idiom'}") for n in range(100)]
     odd_labels = [(None, 1), (1, None), (2, 7), (3, 0), (4, 1)]
