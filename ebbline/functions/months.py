@@ -1,6 +1,6 @@
 """Months, month ranges and report periods. A month is always the date of its first day."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from itertools import pairwise
@@ -18,6 +18,16 @@ def shift_month(month: date, by: int) -> date:
     return date(year, index + 1, 1)
 
 
+def day_literal(day: date) -> Column:
+    """A constant date. It travels as text, as Python's dates before the year 1000 cannot."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
+def is_among(months: Iterable[date]) -> Column:
+    """Whether a row's ``month`` is one of these."""
+    return F.col("month").isin([day_literal(month) for month in months])
+
+
 def month_of(day: Column | str) -> Column:
     """The month that a date lies in."""
     return F.trunc(day, "month")
@@ -64,11 +74,12 @@ class MonthRange:
 
     def covers(self, day: str) -> Column:
         """Whether a date column lies in the range; on a partition column this prunes folders."""
-        return (F.col(day) >= self.start) & (F.col(day) < self.end)
+        return (F.col(day) >= day_literal(self.start)) & (F.col(day) < day_literal(self.end))
 
     def covers_text(self, column: str, month_format: str = "%Y%m") -> Column:
         """``covers`` for a date still written as text, so that Parquet can skip row groups."""
-        start, end = self.start.strftime(month_format), self.end.strftime(month_format)
+        width = len(date.max.strftime(month_format))
+        start, end = (day.strftime(month_format).zfill(width) for day in (self.start, self.end))
         return (F.col(column) >= start) & (F.col(column) < end)
 
     def as_table(self, spark: SparkSession) -> DataFrame:

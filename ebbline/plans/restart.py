@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.functions.months import MonthRange, shift_month
+from ebbline.functions.months import MonthRange, day_literal, shift_month
 from ebbline.operators.layout import Menus
 from ebbline.operators.validation import month_names
 from ebbline.plans.inputs import AppData
@@ -19,7 +19,6 @@ from ebbline.sources.outputs import OutputFolder
 # The most work that a stop can waste.
 _MONTHS_PER_STEP = 4
 
-_NO_MONTHS = MonthRange.of_length(LATEST_MONTH, 0)
 _PROGRESS = f"progress/{DATASET_TABLE}"
 _SUMMARISED_COLUMNS = "user_id bigint, page_views bigint, points double, churned int, month date"
 
@@ -100,8 +99,7 @@ def store_session_months(
 
     if due or not store.is_settled:
         steps = [due[at : at + _MONTHS_PER_STEP] for at in range(0, len(due), _MONTHS_PER_STEP)]
-        needed = MonthRange.through(due[0], months[-1]) if due else _NO_MONTHS
-        store.extend(reading(months=needed), steps or [[]], months, record)
+        store.extend(reading(months=_span_of(months)), steps or [[]], months, record)
 
 
 def stored_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +117,16 @@ def stored_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return SessionStore(out).read().withColumns(history)
 
 
+def _span_of(months: Sequence[date]) -> MonthRange | None:
+    """A range around some months in order; None, for all, if no month can follow the last."""
+    if not months:
+        return MonthRange.of_length(LATEST_MONTH, 0)
+    has_end = months[-1] < date.max.replace(day=1)
+    return MonthRange.through(months[0], months[-1]) if has_end else None
+
+
 def _of_month(finished: dict[date, dict[str, int]], figure: str) -> Column:
-    months = F.lit(list(finished)).cast("array<date>")
+    months = F.array(*map(day_literal, finished)).cast("array<date>")
     figures = F.lit([record[figure] for record in finished.values()]).cast("array<int>")
     return F.map_from_arrays(months, figures)[F.col("month")]
 

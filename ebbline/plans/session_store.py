@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from ebbline.concurrency import run_together
 from ebbline.errors import DataCheckError
+from ebbline.functions.months import is_among
 from ebbline.operators.catalog import without_widgets
 from ebbline.operators.layout import (
     CODE_COLUMNS,
@@ -95,7 +96,7 @@ class SessionStore:
         known = self._known_menus()
         menus, sessions, days = self._describe(data, known)
         groups = self._groups_of_months(other_than=unfinished)
-        values, are_few = _all_values(groups, days.where(F.col("month").isin(list(unfinished))))
+        values, are_few = _all_values(groups, days.where(is_among(unfinished)))
         self._report_news(menus.beyond(known), values.where("is_new").drop("is_new"))
 
         self._withdraw_legend(menus)
@@ -105,7 +106,7 @@ class SessionStore:
         described = spread_days(sessions, tables.coded_days(days, codes, are_few))
         dataset = tables.wide_dataset(described, menus)
         for months in steps:
-            in_step = F.col("month").isin(list(months))
+            in_step = is_among(months)
             stored = self.out.write_months(DATASET_TABLE, dataset.where(in_step), months)
             tables.check_session_count(days.where(in_step), stored.where(in_step))
             on_stored(months, menus)
