@@ -20,6 +20,7 @@ from ebbline.plans.matrices import build_matrix
 from ebbline.settings import FIRST_MONTH, LATEST_MONTH
 from ebbline.sources.csv_exports import scan_lines
 from ebbline.sources.files import exists, join_path
+from ebbline.sources.month_index import MonthIndex
 from ebbline.sources.monthly import (
     read_csv_months,
     read_months,
@@ -52,7 +53,8 @@ def import_csv_exports(
     malformed between ``start`` and ``latest_month`` are reported; if ``strict``, they stop the run
     before anything is stored. The result is every stored row, with its values as text.
 
-    In files, a quoted field may hold line breaks; in ``export_lines``, every line is a record.
+    In files, a quoted field may hold line breaks; in ``export_lines``, every line is a record. The
+    new files are entered in the folder's month index, so that runs over some months can skip files.
 
     ``only_these_months`` skips the files of other months, except for the points of the month before
     ``start``, which can be posted in it. ``rename`` takes other headings, as ``theirs=ours``.
@@ -75,6 +77,8 @@ def import_csv_exports(
         own = [month for target, month in delivered if target == export.table]
         if export.is_monthly:
             stored = out.write_months(name, rows, own, by="file_month")
+            if own:
+                MonthIndex(spark, out.folder, out.folder).refresh(export.table)
         else:
             is_due = own or not exists(spark, out.path(name))
             sheet = out.write_table(name, rows) if is_due else out.read(name, rows.schema)

@@ -55,8 +55,8 @@ class AppData:
     If the session setting ``spark.ebbline.cleanDir`` names the output folder of the cleaning jobs,
     views and the sizes of their keys are read from there, only in the months and columns needed.
 
-    With an ``index``, or a folder for one in ``spark.ebbline.indexDir``, only those raw files are
-    opened that hold rows of the ``months`` or of the snapshot.
+    With an ``index``, only those raw files are opened that hold rows of the ``months`` or of the
+    snapshot. By default it is that in ``spark.ebbline.indexDir``, or else the data folder's own.
     """
 
     def __init__(
@@ -70,13 +70,12 @@ class AppData:
         catalog: str | None = None,
         index: MonthIndex | None = None,
     ):
-        index_dir = spark.conf.get(INDEX_DIR, None)
         self.spark = spark
         self.data_dir = data_dir
         self.snapshot_month = snapshot_month
         self.months = months
         self.label_dir = label_dir
-        self._index = index or (MonthIndex(spark, data_dir, index_dir) if index_dir else None)
+        self._index = index or _find_index(spark, data_dir, months)
         self._clean_dir = spark.conf.get(CLEAN_DIR, None)
         self._raw: dict[str, DataFrame] = {}
         self._needed: dict[str, DataFrame] = {}
@@ -280,3 +279,12 @@ class AppData:
         if table not in self._needed:
             self._needed[table] = self._index.dated_in(table, self.months)
         return self._needed[table]
+
+
+def _find_index(spark: SparkSession, data_dir: str, months: MonthRange | None) -> MonthIndex | None:
+    """A run over all months opens every file anyhow, and needs no index."""
+    if months is None:
+        return None
+    if index_dir := spark.conf.get(INDEX_DIR, None):
+        return MonthIndex(spark, data_dir, index_dir)
+    return MonthIndex.within(spark, data_dir)

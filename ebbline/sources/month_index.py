@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from threading import Lock
-from uuid import uuid4
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,21 +32,43 @@ _ENTRY = (
 
 
 class MonthIndex:
-    """The index of a data folder, kept below ``index_dir`` and brought up to date on first use."""
+    """The index of a data folder, kept below ``index_dir`` and brought up to date on first use.
 
-    def __init__(self, spark: SparkSession, data_dir: str, index_dir: str):
+    If it is ``read_only``, what new files hold is found out as well, but not recorded.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, index_dir: str, read_only: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.folder = join_path(index_dir, "month_index")
+        self.read_only = read_only
         self._contents: dict[str, DataFrame] = {}
         self._locks = {table: Lock() for table in DATED_BY}
         self._requests: dict[str, list[Column]] = defaultdict(list)
 
+    @classmethod
+    def within(cls, spark: SparkSession, data_dir: str) -> Self | None:
+        """The index that a data folder carries itself, if any. Jobs never write to their input."""
+        index = cls(spark, data_dir, data_dir, read_only=True)
+        return index if exists(spark, index.folder) else None
+
+    def refresh(self, table: str) -> DataFrame:
+        """Index the files that are new, and give the contents of all that are there now."""
+        files, entries = self._listing(table), self._entries(table)
+        new = files.join(entries, _IDENTITY, "left_anti")
+        if paths := _paths(new):
+            found = new.join(self._count_months(table, paths), "file", "left").drop("path")
+            # A file's entry is one row, so a stop can leave it unknown but never half known.
+            kept_in = None if self.read_only else join_path(self.folder, table)
+            entries = entries.unionByName(materialize(found, "entries", kept_in))
+        known = files.join(entries.dropDuplicates(_IDENTITY), _IDENTITY)
+        return known.select("path", F.inline("contents"))
+
     def contents(self, table: str) -> DataFrame:
         """The ``rows`` of a table by ``path``, ``file_month`` and ``month``; null if undated."""
         with self._locks[table]:
             if table not in self._contents:
-                self._contents[table] = materialize(self._refresh(table), "month-index")
+                self._contents[table] = materialize(self.refresh(table), "month-index")
         return self._contents[table]
 
     def dated_in(self, table: str, months: MonthRange) -> DataFrame:
@@ -78,17 +100,6 @@ class MonthIndex:
         self._requests[table].append(condition)
         return self._read(table, _paths(self.contents(table).where(condition)))
 
-    def _refresh(self, table: str) -> DataFrame:
-        """Index the files that are new, and give the contents of all that are there now."""
-        files = self._listing(table)
-        new = files.join(self._entries(table), _IDENTITY, "left_anti")
-        if paths := _paths(new):
-            entries = new.join(self._count_months(table, paths), "file", "left").drop("path")
-            # A file's entry is one row, so a stop can leave it unknown but never half known.
-            entries.write.parquet(join_path(self.folder, table, uuid4().hex))
-        known = files.join(self._entries(table).dropDuplicates(_IDENTITY), _IDENTITY)
-        return known.select("path", F.inline("contents"))
-
     def _listing(self, table: str) -> DataFrame:
         """A table's files, none of which is opened."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)

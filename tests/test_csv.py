@@ -1,15 +1,18 @@
 """CSV exports in, and CSV tables out. All file content is made up for the test."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
 from ebbline.errors import DataCheckError
+from ebbline.functions.months import MonthRange
 from ebbline.plans import exchange, matrices
+from ebbline.plans.inputs import AppData
 from ebbline.sources import monthly
 from ebbline.sources.outputs import OutputFolder
 from ebbline.sources.schemas import APPLOG_FIELDS, MEMBER_FIELDS, MISSION_FIELDS
-from tests.support.rows import document, member, month, rows_of
+from tests.support.rows import document, member, month, parquet_files, rows_of
 
 LOG_HEADER = ",".join(APPLOG_FIELDS)
 POINTS_HEADER = ",".join(MISSION_FIELDS)
@@ -101,6 +104,21 @@ def test_imported_exports_feed_the_jobs(spark, export, out_dir):
     assert rows_of(matrix) == [(7, month("2020-02"), 1, 1.0, [1], [100.0], None)]
 
 
+def test_an_imported_folder_carries_an_index_that_jobs_use_and_leave_alone(spark, export, out_dir):
+    export("applog_202001.csv", LOG_HEADER, log_line(1), log_line(2, "19700101"))
+    export("applog_202002.csv", LOG_HEADER, log_line(3, "20200205"), log_line(4, "19700101"))
+    folder = export("applog_202003.csv", LOG_HEADER, log_line(5, "20200305"), log_line(6))
+    exchange.import_csv_exports(spark, folder, out_dir=out_dir)
+    log = Path(out_dir, "applog.parquet")
+    shutil.copytree(log / "file_month=2020-01-01", log / "file_month=2020-04-01")
+    files = parquet_files(out_dir)
+
+    views = AppData(spark, out_dir, months=MonthRange.lookback(month("2020-01"), 4)).views
+    assert rows_of(views, "user_id") == [(1,), (1,), (6,)] and parquet_files(out_dir) == files
+    opened = {Path(file).parent.name for file in views.inputFiles()}
+    assert opened == {f"file_month=2020-0{number}-01" for number in (1, 3, 4)}
+
+
 def test_csv_months_with_different_columns_come_back_by_name(spark, frame, out_dir):
     stale = frame("month date, a int", (month("2019-12"), 1))
     january = frame("month date, text string, a int", (month("2020-01"), ' say "hi", ', 1))
