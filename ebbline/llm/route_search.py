@@ -7,7 +7,6 @@ two prefixes that reach a node at the same cost, the first to arrive is the bett
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
 
@@ -30,33 +29,33 @@ class Route(NamedTuple):
 
 NO_ROUTE = Route(math.inf, (), ())
 
+_Branches = dict[int, list[Move]]
+
 
 def cheapest_route(steps: Sequence[Sequence[Move]], start: int, goal: int) -> Route:
     """The best route from one state to another, or ``NO_ROUTE``. Steps list moves by audit.
 
-    A prefix is given up if even the cheapest move of every later step would leave it dearer than
-    the incumbent, or if its node's table shows a prefix that got there as cheaply. When the stack
-    is empty, the incumbent is proved the best.
+    A prefix is given up if a lower bound for the rest would leave it dearer than the incumbent, or
+    if its node's table shows a prefix that got there as cheaply. When the stack is empty, the
+    incumbent is proved the best.
     """
-    least_costs = [min(move.cost for move in step) for step in steps[1:]]
-    suffix_bounds = list(accumulate(reversed(least_costs), initial=0))[::-1]
+    branches = _branches_towards(steps, goal)
+    if start not in branches[0]:
+        return NO_ROUTE
+    suffix_bounds = _suffix_bounds(branches, goal)
     cheapest_arrivals: list[dict[int, int]] = [{} for _ in steps]
-    incumbent, prefix = _greedy_route(steps, start, goal), []
-
-    def branches(at: int, state: int, spent: int) -> list[tuple[int, Move, int]]:
-        return [(at, move, spent + move.cost) for move in steps[at][::-1] if move.entry == state]
-
-    stack = branches(0, start, 0)
+    incumbent, prefix = _greedy_route(branches, suffix_bounds, start), []
+    stack = [(0, move, move.cost) for move in reversed(branches[0][start])]
     while stack:
         at, move, spent = stack.pop()
         is_dominated = cheapest_arrivals[at].get(move.exit, math.inf) <= spent
-        if is_dominated or spent + suffix_bounds[at] > incumbent.cost:
+        if is_dominated or spent + suffix_bounds[at][move.exit] > incumbent.cost:
             continue
         cheapest_arrivals[at][move.exit] = spent
         prefix[at:] = [move]
         if at + 1 < len(steps):
-            stack += branches(at + 1, move.exit, spent)
-        elif move.exit == goal:
+            stack += [(at + 1, m, spent + m.cost) for m in reversed(branches[at + 1][move.exit])]
+        else:
             incumbent = min(incumbent, _route_of(prefix))
     return incumbent
 
@@ -73,14 +72,37 @@ def condense(steps: Sequence[Sequence[Move]]) -> list[Move]:
     return [Move(*ends, cost, rank) for rank, (_, ends, cost) in enumerate(found)]
 
 
-def _greedy_route(steps: Sequence[Sequence[Move]], start: int, goal: int) -> Route:
-    """A first incumbent, which takes the cheapest move at each step without looking ahead."""
+def _branches_towards(steps: Sequence[Sequence[Move]], goal: int) -> list[_Branches]:
+    """Each step's moves by the state they leave, without those after which the goal is lost."""
+    branches, viable = [], {goal}
+    for step in reversed(steps):
+        by_entry: _Branches = {}
+        for move in step:
+            if move.exit in viable:
+                by_entry.setdefault(move.entry, []).append(move)
+        branches.append(by_entry)
+        viable = by_entry.keys()
+    return branches[::-1]
+
+
+def _suffix_bounds(branches: Sequence[_Branches], goal: int) -> list[dict[int, int]]:
+    """A least cost of the rest, for each state after each step.
+
+    It is the cheapest move out of that state, and then the cheapest of every later step, whether
+    or not these fit together.
+    """
+    bounds = [{goal: 0}]
+    for step in reversed(branches[1:]):
+        later = min(bounds[-1].values())
+        bounds.append({state: later + min(m.cost for m in moves) for state, moves in step.items()})
+    return bounds[::-1]
+
+
+def _greedy_route(branches: Sequence[_Branches], bounds: Sequence[dict], start: int) -> Route:
+    """A first incumbent, which takes the move with the best bound at each step."""
     moves, state = [], start
-    for left, step in enumerate(steps, start=1 - len(steps)):
-        possible = [move for move in step if move.entry == state and (left or move.exit == goal)]
-        if not possible:
-            return NO_ROUTE
-        moves.append(min(possible, key=lambda move: move.cost))
+    for step, bound in zip(branches, bounds):
+        moves.append(min(step[state], key=lambda move: move.cost + bound[move.exit]))
         state = moves[-1].exit
     return _route_of(moves)
 
