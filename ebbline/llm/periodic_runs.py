@@ -3,13 +3,15 @@
 Every run has a period that is a Lyndon word, and the longest one at its position, under one of two
 opposite orders of the words (Bannai and others, "The Runs Theorem", 2017). So a text has two
 candidates per word, whatever the periods. Each is extended to the right by the suffix tree of the
-text, and to the left by that of its reversal.
+text, and to the left by that of its reversal. To keep the trees small, each stretch that cannot
+be part of a run enters them as a single symbol.
 
 Texts are independent, so nothing is shuffled or broadcast, and a task holds the trees of one text
 at a time: up to some 700 bytes per word. Words are runs of anything but white space, compared
 exactly. A null text counts as empty. Every row is judged alone, whatever its id.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
@@ -24,7 +26,7 @@ from ebbline.llm.batches import map_values
 from ebbline.llm.expressions import or_empty
 from ebbline.llm.suffix_tree import CommonExtensions
 from ebbline.llm.tables import id_and_text
-from ebbline.llm.words import Words
+from ebbline.llm.words import Words, window_hashes
 
 # Closes a sequence of numbered words, and comes before all of them in either order.
 _END = -1
@@ -76,17 +78,23 @@ def collapse_periodic_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFr
 
 
 def runs_of(words: Sequence[bytes], rule: RunRule) -> list[Run]:
-    """The runs of one text that count, by start and period.
+    """The runs of one text that count, by start and period."""
+    numbered = np.fromiter(map({}.setdefault, words, count()), np.int64, len(words))
+    symbols, places = _compact(numbered, rule)
+    return [run._replace(start=places.item(run.start)) for run in runs_by_trees(symbols, rule)]
+
+
+def runs_by_trees(text: np.ndarray, rule: RunRule) -> list[Run]:
+    """Extend the longest Lyndon word at each position, under both orders, in both directions.
 
     A run's first Lyndon root has less than a period to its left. So the reversal's tree is needed
     only once some candidate has reached far enough to the right.
     """
-    size = len(words)
+    symbols, size = text.tolist(), len(text)
     if size < max(rule.min_words, 2):
         return []
-    symbols = list(map({}.setdefault, words, count()))
     forward = CommonExtensions([*symbols, _END])
-    orders = symbols, [size - symbol for symbol in symbols]
+    orders = symbols, (text.max() - text).tolist()
     roots = [_promising_roots(_lyndon_ends(ranks, forward), forward, rule) for ranks in orders]
     starts, periods, to_the_right = np.concatenate(roots, axis=1)
     if not len(starts):
@@ -100,6 +108,24 @@ def runs_of(words: Sequence[bytes], rule: RunRule) -> list[Run]:
     return sorted(runs, key=lambda run: (run.start, run.period))
 
 
+def _compact(symbols: np.ndarray, rule: RunRule) -> tuple[np.ndarray, np.ndarray]:
+    """A shorter spelling of a text with exactly the same runs, and where each symbol came from.
+
+    A run without its first period equals the run without its last. So each of its words lies in a
+    long window that the text has twice. A stretch of other words can do nothing but end extensions,
+    and one fresh symbol does that as well. Colliding hashes only leave more spelled out.
+    """
+    width = max(1, math.floor(rule.min_words * (1 - 1 / rule.min_repeats)))
+    windows = window_hashes(symbols.view(np.uint64) + 1, width)
+    order = windows.argsort()
+    repeats = np.flatnonzero(np.diff(windows[order]) == 0)
+    recurs = np.zeros(len(symbols) + 1)
+    recurs[order[repeats] + 1] = recurs[order[repeats + 1] + 1] = 1
+    is_spelled = np.convolve(recurs, np.ones(width))[: len(recurs)] > 0
+    places = np.flatnonzero(is_spelled[1:] | is_spelled[:-1])
+    return np.where(is_spelled[places + 1], symbols[places], len(symbols) + places), places
+
+
 def _promising_roots(ends: Sequence[int], forward: CommonExtensions, rule: RunRule) -> np.ndarray:
     """The starts, periods and right extensions of those Lyndon words that may begin a run."""
     starts, ends = np.arange(len(ends)), np.fromiter(ends, np.int64, len(ends))

@@ -7,7 +7,13 @@ from itertools import permutations, product
 import numpy as np
 import pytest
 
-from ebbline.llm.periodic_runs import RunRule, collapse_periodic_runs, find_periodic_runs, runs_of
+from ebbline.llm.periodic_runs import (
+    RunRule,
+    collapse_periodic_runs,
+    find_periodic_runs,
+    runs_by_trees,
+    runs_of,
+)
 from ebbline.llm.reports import periodic_run_report
 from ebbline.llm.suffix_tree import CommonExtensions
 from tests.llm.plain_runs import expected_report, runs_by_every_period
@@ -36,13 +42,15 @@ def test_extensions_are_the_common_prefixes_of_all_pairs_of_suffixes():
 @pytest.mark.parametrize("rule", [(2, 2), (5, 3), (24, 3)])
 def test_runs_equal_those_found_by_trying_every_period(rule):
     chooser = random.Random(1)
-    texts = [fibonacci_word(700), *product("ab", repeat=10)]
+    texts = ["", "a", fibonacci_word(700), *product("ab", repeat=10)]
     for _ in range(300):
         units = ("".join(chooser.choices("abc", k=chooser.randint(1, 9))) for _ in range(4))
         text = "".join(unit * chooser.randint(1, 9) for unit in units)
         texts.append(text * chooser.randint(1, 3))
     for text in texts:
-        assert runs_of(text, RunRule(*rule)) == runs_by_every_period(list(text), *rule)
+        expected = runs_by_every_period(list(text), *rule)
+        assert runs_of(text, RunRule(*rule)) == expected
+        assert runs_by_trees(np.array([ord(c) for c in text], int), RunRule(*rule)) == expected
 
 
 def test_the_report_equals_plain_python_on_odd_rows(corpus):
