@@ -21,7 +21,7 @@ from ebbline.operators.skew import lookup
 from ebbline.operators.validation import month_names
 from ebbline.sources.files import exists, hadoop_path, join_path, list_folder, read_json, write_json
 from ebbline.sources.monthly import read_months, union_months
-from ebbline.sources.outputs import OutputFolder, replace_partitions
+from ebbline.sources.outputs import OutputFolder, overwrite_partitions
 from ebbline.sources.staging import beside, recover, retire, retired_versions
 from ebbline.sources.tables import literal_table
 from ebbline.sources.workspace import materialize
@@ -104,7 +104,7 @@ def _put_back(spark: SparkSession, aside: str, store: UserStore) -> None:
     """Replace some months by their copy. That has a plan from when it is whole until it is used."""
     if plan := read_json(spark, join_path(aside, _PLAN)):
         kept = spark.read.schema(StructType.fromJson(plan["schema"])).parquet(aside)
-        replace_partitions(kept, plan["folder"], [store.month], list(zip(plan["months"])))
+        overwrite_partitions(kept, plan["folder"], [store.month], list(zip(plan["months"])))
         write_json(spark, join_path(aside, _PLAN), None)
 
 

@@ -48,7 +48,8 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     entries = []
     for status in file_system.listStatus(located):
         name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
+        is_hidden = name.startswith(".") or (name.startswith("_") and "=" not in name)
+        if not is_hidden:
             path = join_path(folder, name)
             entries.append(Entry(path, name, status.getLen(), status.isDirectory()))
     return sorted(entries, key=lambda entry: entry.name)

@@ -9,9 +9,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ebbline.sources.files import exists, join_path, list_folder, read_json, write_json
+from ebbline.sources.files import join_path, list_folder, read_json, write_json
 from ebbline.sources.keyed_table import KeyedTable
-from ebbline.sources.staging import recover, replacing
+from ebbline.sources.staging import recover, replacing, replacing_partitions
 from ebbline.sources.tables import literal_table
 from ebbline.sources.workspace import scratch_folder
 
@@ -33,9 +33,11 @@ class OutputFolder:
         return join_path(self.folder, *names)
 
     def read(self, name: str, schema: StructType) -> DataFrame:
-        """A stored table, with its partition columns where the schema has them."""
-        if not exists(self.spark, self.path(name)):
-            recover(self.spark, self.path(name))
+        """A stored table, with its partition columns where the schema has them.
+
+        A swap that was cut short is finished first, so no other job may be writing the table.
+        """
+        recover(self.spark, self.path(name))
         return self.spark.read.schema(schema).parquet(self.path(name)).to(schema.toNullable())
 
     def write_table(self, name: str, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -67,10 +69,18 @@ class OutputFolder:
         ``owned`` lists the values of ``by`` that the run is responsible for. Those that get no rows
         are emptied, so that nothing stale survives a rerun. Other partitions are not touched.
 
-        New files are staged and swapped in only after all tasks have succeeded, so a lost
-        executor never leaves a partition half written.
+        The partitions are staged and then committed together. Wherever a run stops, the next
+        finds either all of them as they were or all of them new. The old ones are retired.
         """
-        replace_partitions(rows, self.path(name), by, owned)
+        if not by:
+            raise ValueError("partitions need a column; write_table replaces a whole table")
+        spark, table = self.spark, self.path(name)
+        with replacing_partitions(spark, table) as staged:
+            rows.write.partitionBy(*by).parquet(staged)
+            for values in owned:
+                old, new = (_partition_folder(root, by, values) for root in (table, staged))
+                if not list_folder(spark, new) and list_folder(spark, old):
+                    _no_rows(rows, by).write.parquet(new)
         return self.read(name, rows.schema)
 
     def keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
@@ -91,20 +101,31 @@ class OutputFolder:
         self.save(f"reports/{name}", figures)
 
 
-def replace_partitions(
+def overwrite_partitions(
     rows: DataFrame, table: str, by: Sequence[str], owned: Iterable[Sequence]
 ) -> None:
-    """``OutputFolder.write_partitions`` for the table at any path."""
+    """Like ``OutputFolder.write_partitions``, for old rows that must not be kept anywhere.
+
+    A stop in the middle can lose a partition, so the caller must be able to write it again.
+    """
     spark = rows.sparkSession
     recover(spark, table)
-    folders = [join_path(table, *map(_partition_name, by, values)) for values in owned]
+    folders = [_partition_folder(table, by, values) for values in owned]
     before = {folder: list_folder(spark, folder) for folder in folders}
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*by).parquet(table)
     for folder, files in before.items():
         if files and files == list_folder(spark, folder):
-            nothing = literal_table(spark, [], rows.drop(*by).schema)
-            nothing.write.mode("overwrite").parquet(folder)
+            _no_rows(rows, by).write.mode("overwrite").parquet(folder)
+
+
+def _no_rows(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The content of an emptied partition, which still tells readers its columns."""
+    return literal_table(rows.sparkSession, [], rows.drop(*by).schema)
+
+
+def _partition_folder(table: str, by: Sequence[str], values: Sequence) -> str:
+    return join_path(table, *map(_partition_name, by, values))
 
 
 def _partition_name(column: str, value: Any) -> str:

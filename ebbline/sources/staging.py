@@ -1,8 +1,12 @@
-"""Replacing a whole table so that a failure never leaves less than the old one.
+"""Replacing a table, or some of its partitions, so that a failure never loses a row.
 
 The new table is written under ``_staging`` beside the old, and takes its place by two renames once
 it is complete. The old one is not deleted: it moves to ``_retired``, from where it can be put back
 by hand, and its owner removes it when no reader needs it. There must be only one writer at a time.
+
+Partitions are staged in the same way. One rename, to ``_incoming``, commits all of them together,
+and they then change places with the old ones. What is left in that folder is what remains to be
+done, so ``recover`` can finish a swap that stopped at any point, without computing anything again.
 """
 
 from collections.abc import Iterator
@@ -14,6 +18,8 @@ from pyspark.sql import SparkSession
 
 from ebbline.sources.files import exists, hadoop_path, join_path, list_folder, rename
 
+_INCOMING, _NEW = "_incoming", "_new"
+
 
 def beside(table: str, area: str) -> str:
     """A table's own place in a hidden folder next to it, and so on the same file system."""
@@ -28,8 +34,7 @@ def staging_folder(spark: SparkSession, table: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, own_folder = hadoop_path(spark, path)
-        file_system.delete(own_folder, True)
+        _discard(spark, path)
 
 
 @contextmanager
@@ -40,6 +45,27 @@ def replacing(spark: SparkSession, table: str) -> Iterator[str]:
         publish(spark, staged, table)
 
 
+@contextmanager
+def replacing_partitions(spark: SparkSession, table: str) -> Iterator[str]:
+    """A folder for partitions, which replace the table's if the block ends without an error.
+
+    The partitions that they displace are retired together, as one version.
+    """
+    recover(spark, table)
+    with staging_folder(spark, table) as staged:
+        yield join_path(staged, _NEW)
+        if not exists(spark, table):
+            rename(spark, join_path(staged, _NEW), table)
+            return
+        incoming = beside(table, _INCOMING)
+        rename(spark, staged, incoming)
+    _swap_partitions(spark, incoming, table)
+    if list_folder(spark, incoming):
+        retire(spark, incoming, table)
+    else:
+        _discard(spark, incoming)
+
+
 def publish(spark: SparkSession, staged: str, table: str) -> None:
     """Put a complete folder in a table's place."""
     recover(spark, table)
@@ -52,13 +78,16 @@ def publish(spark: SparkSession, staged: str, table: str) -> None:
 
 
 def recover(spark: SparkSession, table: str) -> None:
-    """Finish a swap that was cut short: retire the old table, or put it back if none came after."""
-    outgoing = beside(table, "_outgoing")
+    """Finish a swap that was cut short. An old table is put back if no new one came after it."""
+    outgoing, incoming = beside(table, "_outgoing"), beside(table, _INCOMING)
     if exists(spark, outgoing):
         if exists(spark, table):
             retire(spark, outgoing, table)
         else:
             rename(spark, outgoing, table)
+    if exists(spark, incoming):
+        _swap_partitions(spark, incoming, table)
+        retire(spark, incoming, table)
 
 
 def retire(spark: SparkSession, folder: str, table: str) -> None:
@@ -70,3 +99,26 @@ def retire(spark: SparkSession, folder: str, table: str) -> None:
 def retired_versions(spark: SparkSession, table: str) -> list[str]:
     """The folders of a table's old versions, oldest first."""
     return [entry.path for entry in list_folder(spark, beside(table, "_retired"))]
+
+
+def _swap_partitions(spark: SparkSession, incoming: str, table: str) -> None:
+    """Move each new partition into the table, after moving the old one out to ``incoming``."""
+    new = join_path(incoming, _NEW)
+    for partition in _partitions(spark, new):
+        place = join_path(table, partition)
+        if exists(spark, place):
+            rename(spark, place, join_path(incoming, partition))
+        rename(spark, join_path(new, partition), place)
+
+
+def _partitions(spark: SparkSession, root: str, *within: str) -> list[str]:
+    """The folders below ``root`` that hold data files, as relative paths."""
+    entries = list_folder(spark, join_path(root, *within))
+    if not all(entry.is_folder for entry in entries):
+        return ["/".join(within)]
+    return [found for entry in entries for found in _partitions(spark, root, *within, entry.name)]
+
+
+def _discard(spark: SparkSession, own_folder: str) -> None:
+    file_system, located = hadoop_path(spark, own_folder)
+    file_system.delete(located, True)

@@ -8,7 +8,7 @@ from ebbline.plans.incremental import merge_view_files
 from ebbline.plans.privacy import erase_cancelled
 from ebbline.sources import erasure
 from ebbline.sources.erasure import UserStore, erase_users
-from ebbline.sources.outputs import OutputFolder, replace_partitions
+from ebbline.sources.outputs import OutputFolder, overwrite_partitions
 from tests.support.rows import member, month, parquet_files, rows_of, view
 
 JANUARY, FEBRUARY, MARCH = map(month, ("2020-01", "2020-02", "2020-03"))
@@ -50,14 +50,14 @@ def test_cancelled_members_leave_every_file_and_stay_out(spark, tables, out_dir)
 
 def test_a_stop_that_loses_a_month_is_mended_by_the_next_run(spark, frame, out_dir, monkeypatch):
     def stop_halfway(rows, *where):
-        replace_partitions(rows.limit(0), *where)
+        overwrite_partitions(rows.limit(0), *where)
         raise RuntimeError("stopped")
 
     out, stores = OutputFolder(spark, out_dir), [UserStore("visits")]
     rows = frame("user_id bigint, month date", (1, JANUARY), (2, JANUARY), (3, JANUARY))
     out.write_table("visits", rows, ["month"])
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(erasure, "replace_partitions", stop_halfway)
+        patch.setattr(erasure, "overwrite_partitions", stop_halfway)
         erase_users(out, frame("user_id bigint", (1,)), stores)
     assert out.read("visits", rows.schema).isEmpty()
 

@@ -1,10 +1,12 @@
-"""Replacing a whole table never leaves less than the old one."""
+"""Replacing a table, or some of its partitions, never loses a row."""
 
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from ebbline.sources import staging
+from ebbline.sources.files import rename
 from ebbline.sources.outputs import OutputFolder
 from tests.support.rows import parquet_files, rows_of
 
@@ -45,3 +47,54 @@ def test_a_stop_between_the_two_renames_is_mended_by_the_next_reader(frame, out)
     Path(out.path("_outgoing")).mkdir()
     Path(out.path("table")).rename(out.path("_outgoing/table"))
     assert rows_of(out.read("table", old.schema)) == [(1, "old")]
+
+
+def stop_at_rename(patch: pytest.MonkeyPatch, number: int) -> None:
+    calls = count()
+
+    def rename_or_stop(*arguments) -> None:
+        if next(calls) >= number:
+            raise InterruptedError
+        rename(*arguments)
+
+    patch.setattr(staging, "rename", rename_or_stop)
+
+
+# The swap renames seven times: to commit, twice each for keys 1 and 2, for key 4, and to retire.
+@pytest.mark.parametrize("renames_done", range(7))
+def test_partitions_change_all_or_none_wherever_a_run_stops(frame, out, monkeypatch, renames_done):
+    before = [(1, "old"), (2, "old"), (3, "old")]
+    old = out.write_table("table", frame(SCHEMA, *before), ["key"])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at_rename(patch, renames_done)
+        out.write_partitions("table", frame(SCHEMA, (1, "new"), (4, "new")), ["key"], [(2,)])
+    expected = [(1, "new"), (3, "old"), (4, "new")] if renames_done else before
+    assert rows_of(out.read("table", old.schema)) == expected
+    versions = staging.retired_versions(out.spark, out.path("table"))
+    kept = [rows_of(out.spark.read.parquet(version), "key", "value") for version in versions]
+    assert kept == ([before[:2]] if renames_done else [])
+
+
+def test_nested_partitions_survive_a_recovery_that_stops_too(frame, out, monkeypatch):
+    schema, by = "_kind string, file string, value string", ["_kind", "file"]
+    before = [("a", "x/1", "old"), ("a", "y", "old"), ("b", "z", "old")]
+    out.write_table("table", frame(schema, *before), by)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at_rename(patch, 2)
+        out.write_partitions("table", frame(schema, ("a", "x/1", "new"), ("b", "z", "new")), by)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at_rename(patch, 2)
+        staging.recover(out.spark, out.path("table"))
+    stored = out.write_partitions("table", frame(schema, ("c", "w", "later")), by)
+    assert rows_of(stored) == [
+        ("a", "x/1", "new"), ("a", "y", "old"), ("b", "z", "new"), ("c", "w", "later")
+    ]
+
+
+def test_adding_partitions_retires_nothing_and_leaves_other_files_alone(spark, frame, out):
+    out.write_partitions("table", frame(SCHEMA), ["key"])
+    out.write_partitions("table", frame(SCHEMA, (1, "a")), ["key"])
+    files = parquet_files(out.folder)
+    stored = out.write_partitions("table", frame(SCHEMA, (2, "b")), ["key"], [(2,), (3,)])
+    assert rows_of(stored) == [(1, "a"), (2, "b")] and files < parquet_files(out.folder)
+    assert not staging.retired_versions(spark, out.path("table"))
