@@ -10,6 +10,7 @@ from ebbline.sources.files import is_folder
 from ebbline.sources.outputs import OutputFolder
 from ebbline.sources.schemas import SCHEMAS, as_ddl
 from ebbline.sources.tables import read_table, table_path
+from ebbline.sources.workspace import materialize, temporary_folder
 
 BATCH_BYTES = 256 * 1024**3
 
@@ -55,15 +56,13 @@ def on_increments(
 ) -> DataStreamWriter:
     """A sink that reduces each micro-batch on its own, and hands that to ``merge`` with its id.
 
-    The stream keeps no state. ``merge`` adds to stored tables, and must do so once per id.
+    The stream keeps no state. ``merge`` adds to stored tables, and must do so once per id. It may
+    read the increments often: they are in a scratch table, which outlives any executor.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        increments = reduce(batch).persist()
-        try:
-            merge(increments, batch_id)
-        finally:
-            increments.unpersist()
+        with temporary_folder(batch.sparkSession, "micro-batch") as folder:
+            merge(materialize(reduce(batch), "increments", folder), batch_id)
 
     return rows.writeStream.foreachBatch(handle)
 
