@@ -5,8 +5,10 @@
    its most common values as it can without losing a partner, so boilerplate draws no crowds.
 3. The most typical member leads each list, and is compared with the others: by the union sketch
    first, then on the full sets. That settles a group of copies with one comparison per member.
-4. Members that are not yet connected with their leader are compared with its other followers, in
-   tiles of bounded size. Sizes and private shingles rule out most of them beforehand.
+4. A crowd with many members that its leader does not settle, such as texts from one template, is
+   regrouped by the rarest shingles of the full sets, under new leaders. This loses no link.
+5. Members that are still not connected with their leader are compared with its other followers,
+   in tiles of bounded size. Sizes and private shingles rule out most of them beforehand.
 
 Lists are never expanded into pairs, and only links that join something new leave a task.
 
@@ -37,6 +39,9 @@ _SMALLEST_LOAD = 256
 
 _LOTS = 1024
 
+# Comparing so few unsettled followers with all of their crowd costs less than regrouping it.
+_FEW_UNSETTLED = 32
+
 
 def find_near_duplicates(
     docs: DataFrame, rule: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
@@ -71,16 +76,54 @@ def _links(
     classes: DataFrame, texts: DataFrame, rule: Similarity, block_shingles: int
 ) -> DataFrame:
     """Enough links to connect all linked classes. Only those on some list need their full sets."""
-    followers = store(_followers(_postings(classes, rule)), "followers")
+    followers = store(_followers(_sketch_postings(classes, rule)), "followers")
     suspects = followers.select("doc_id").distinct()
     suspect_texts = lookup(texts, suspects, ["doc_id"], "left_semi", spread_by="doc_id")
     sets = store(_shingled(suspect_texts, rule, None).drop("set_key"), "sets")
+    compared = store(_with_anchors(_compare_with_leaders(followers, sets, rule)), "compared")
+    members = _unsettled_crowds(compared, sets, rule)
+    members, links = _regroup(members, _as_links(compared.where("linked"), "leader"), sets, rule)
+    return links.union(_as_links(_compare_followers(members, sets, rule, block_shingles), "other"))
+
+
+def _as_links(pairs: DataFrame, other: str) -> DataFrame:
+    ends = ("doc_id", other)
+    return pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+
+
+def _regroup(
+    members: DataFrame, links: DataFrame, sets: DataFrame, rule: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """The members with their large crowds broken up, and the links with those of the new leaders.
+
+    Crowds stay as they are if the new ones would hold no fewer pairs.
+    """
+    unsettled = F.count_if(~F.col("settled")).alias("unsettled")
+    crowds = members.groupBy("leader").agg(unsettled, F.count("*").alias("count"))
+    large = store(crowds.where(F.col("unsettled") > _FEW_UNSETTLED), "large-crowds")
+    if large.isEmpty():
+        return members, links
+
+    def in_large(how: str) -> DataFrame:
+        return lookup(members, large.select("leader"), ["leader"], how, spread_by="doc_id")
+
+    postings = _prefix_postings(sets.join(in_large("left_semi"), "doc_id", "left_semi"), rule)
+    followers = store(_followers(postings), "followers")
+    if _pairs(followers.groupBy("leader").count(), "count") >= _pairs(large, "unsettled"):
+        return members, links
     compared = store(_compare_with_leaders(followers, sets, rule), "compared")
-    unsettled = _unsettled_crowds(compared, sets, rule)
-    ends = ("doc_id", "leader")
-    with_leaders = compared.where("linked").select(*ends)
-    links = with_leaders.union(_compare_followers(unsettled, sets, rule, block_shingles))
-    return links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    links = links.union(_as_links(compared.where("linked"), "leader"))
+    roots = component_roots(links, "doc_id", "root")
+    anchored = compared.join(roots, "doc_id", "left").select(
+        *compared.columns, F.coalesce("root", "doc_id").alias("anchor")
+    )
+    regrouped = _unsettled_crowds(anchored, sets, rule)
+    return in_large("left_anti").unionByName(regrouped), _as_links(roots, "root")
+
+
+def _pairs(crowds: DataFrame, probes: str) -> float:
+    """How many pairs crowds of some ``count`` hold, if each has so many probes."""
+    return crowds.agg(F.sum(F.col(probes).cast("double") * F.col("count"))).first()[0] or 0.0
 
 
 def _shingled(texts: DataFrame, rule: Similarity, keep: int | None) -> DataFrame:
@@ -108,24 +151,66 @@ def _classes(sketches: DataFrame) -> DataFrame:
     return alike.agg(F.min("doc_id").alias("doc_id"), F.first("values").alias("values"))
 
 
-def _postings(classes: DataFrame, rule: Similarity) -> DataFrame:
+def _sketch_postings(classes: DataFrame, rule: Similarity) -> DataFrame:
     """The entries of the inverted lists, with each class's ``weight`` as a leader.
 
     Partners agree on at least n sketch values. The rarest of those is therefore not among the
     n - 1 most common values of either, and these need no entries.
     """
-    entries = classes.select("doc_id", "n_shingles", F.explode("values").alias("value"))
+    value = F.explode(_all_but_commonest(_fewest_common_values(rule) - 1)).alias("value")
+    return store(_shared_values(classes).select("doc_id", "weight", value), "postings")
+
+
+def _prefix_postings(sets: DataFrame, rule: Similarity) -> DataFrame:
+    """The same for full sets, where it is exact: partners meet at their rarest common shingle.
+
+    They have no more in common than what follows that shingle in either. So an entry is needed only
+    if some set on its list is small enough for that, and has enough left itself. The shingles of a
+    template come too late in texts that differ by more than the threshold allows.
+    """
+    size = F.col("n_shingles")
+    prefix = _all_but_commonest(F.ceil(size * rule.percent / 100) - 1)
+    ranked = _shared_values(sets).withColumn("shared", F.size("values"))
+    entries = ranked.select("*", F.posexplode(prefix).alias("rank", "value")).select(
+        "doc_id",
+        "n_shingles",
+        "value",
+        F.floor(F.col("weight") / size).alias("weight"),
+        _reach(F.col("shared") - F.col("rank"), rule).alias("reach"),
+    )
+    entries = store(entries, "prefixes")
+    lists = entries.groupBy("value").agg(
+        F.min(size).alias("smallest"),
+        F.max("reach").alias("furthest"),
+        F.count("*").alias("length"),
+    )
+    shared = lists.where(F.col("length") > 1)
+    listed = salted_join(entries, shared, ["value"], "inner", spread_by="doc_id")
+    can_meet = (F.col("smallest") <= F.col("reach")) & (size <= F.col("furthest"))
+    return store(listed.where(can_meet).select("doc_id", "weight", "value"), "postings")
+
+
+def _shared_values(sets: DataFrame) -> DataFrame:
+    """The ``values`` that a set shares with others, rarest first. ``weight`` sums their counts."""
+    entries = sets.select("doc_id", "n_shingles", F.explode("values").alias("value"))
     lengths = entries.groupBy("value").agg(F.count("*").alias("length"))
     shared = store(lengths.where(F.col("length") > 1), "shared-values")
     rarest_first = F.sort_array(F.collect_list(F.struct("length", "value")))
-    sharing = (
+    return (
         salted_join(entries, shared, ["value"], "inner", spread_by="doc_id")
         .groupBy("doc_id", "n_shingles")
         .agg(rarest_first["value"].alias("values"), F.sum("length").alias("weight"))
     )
-    needed = F.greatest(F.size("values") - _fewest_common_values(rule) + 1, F.lit(0))
-    value = F.explode(F.slice("values", 1, needed.cast("int"))).alias("value")
-    return store(sharing.select("doc_id", "weight", value), "postings")
+
+
+def _all_but_commonest(count: Column) -> Column:
+    return F.slice("values", 1, F.greatest(F.size("values") - count, F.lit(0)).cast("int"))
+
+
+def _reach(common: Column, rule: Similarity) -> Column:
+    """The size of the largest set that can be linked with this one through so many shingles."""
+    both_sizes = F.floor(common.cast("bigint") * (100 + rule.percent) / rule.percent)
+    return both_sizes - F.col("n_shingles")
 
 
 def _fewest_common_values(rule: Similarity) -> Column:
@@ -145,11 +230,7 @@ def _followers(postings: DataFrame) -> DataFrame:
 
 
 def _compare_with_leaders(followers: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Whether each follower is ``linked`` with its leader, and its ``anchor``.
-
-    The anchor is the weightiest leader that a class is linked with, or the class itself. Classes
-    with the same anchor are connected.
-    """
+    """Whether each follower is ``linked`` with its leader."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,12 +241,19 @@ def _compare_with_leaders(followers: DataFrame, sets: DataFrame, rule: Similarit
 
     is_leader = F.col("doc_id") == F.col("leader")
     leading = sets.select(F.col("doc_id").alias("leader"), F.col("values").alias("leading"))
-    compared = (
+    return (
         salted_join(followers.where(~is_leader), leading, ["leader"], "inner", spread_by="doc_id")
         .join(sets.drop("n_shingles"), "doc_id")
         .mapInArrow(compare, "leader bigint, weight bigint, doc_id bigint, linked boolean")
         .unionByName(followers.where(is_leader).withColumn("linked", F.lit(True)))
     )
+
+
+def _with_anchors(compared: DataFrame) -> DataFrame:
+    """Add the weightiest leader that each class is linked with, or the class itself, as ``anchor``.
+
+    Classes with the same anchor are connected.
+    """
     best = F.max(F.when(F.col("linked"), F.struct("weight", "leader")))
     anchor = best.over(Window.partitionBy("doc_id"))["leader"]
     return compared.withColumn("anchor", F.coalesce(anchor, "doc_id"))
@@ -207,7 +295,7 @@ def _unsettled_crowds(compared: DataFrame, sets: DataFrame, rule: Similarity) ->
             "doc_id",
             "n_shingles",
             (F.col("linked") | (F.col("anchor") == F.col("home"))).alias("settled"),
-            (F.floor(common * (100 + rule.percent) / rule.percent) - size).alias("reach"),
+            _reach(common, rule).alias("reach"),
         )
     )
     return store(hopeful, "unsettled")

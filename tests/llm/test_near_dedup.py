@@ -1,14 +1,17 @@
 """Near-duplicate groups, against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from ebbline.llm import near_dedup
 from ebbline.llm.bottom_k import Similarity
 from ebbline.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from ebbline.llm.queries import near_duplicates
+from ebbline.llm.tables import store
 from ebbline.sources.tables import literal_table
 from tests.llm.texts import edited, made_up_words, prose, words_of
 
@@ -75,3 +78,52 @@ def test_a_salted_filter_keeps_every_column(strained):
     rows = [(n // 20, prose(n // 40, 12), "own") for n in range(60)]
     docs = literal_table(strained, rows, "doc_id bigint, text string, _salt string")
     assert sorted(drop_near_duplicates(docs).collect()) == rows[:20] + rows[40:]
+
+
+def form_letters(count: int) -> list[str]:
+    """Texts of one template with three fields, each of whose values four texts share.
+
+    Two texts have a similarity of 0.65, of 0.74 if one field agrees, and are linked if two do.
+    """
+    parts = [prose(part, 44) for part in range(4)]
+    fields = [random.Random(field).sample(range(count), count) for field in range(3)]
+    return [
+        " ".join(f"{parts[k]} {prose(10_000 * (k + 1) + v // 4, 11)}" for k, v in enumerate(values))
+        + f" {parts[3]}"
+        for values in zip(*fields)
+    ]
+
+
+def test_doubling_a_crowd_just_below_the_threshold_about_doubles_the_work(corpus, monkeypatch):
+    work = Counter()
+
+    def counting_store(rows, label):
+        stored = store(rows, label)
+        if label == "compared":
+            work.update(comparisons=stored.count(), sets_sent=stored.count())
+        if label == "blocks":
+            sides = Counter(map(tuple, stored.select("leader", "is_probe").collect()))
+            pairs = sum(n * sides[leader, False] for (leader, probes), n in sides.items() if probes)
+            work.update(comparisons=pairs, sets_sent=sides.total())
+        return stored
+
+    def work_for(count: int) -> Counter:
+        work.clear()
+        texts = dict(enumerate(form_letters(count)))
+        found = find_near_duplicates(corpus(list(texts.items()))).collect()
+        assert set(map(tuple, found)) == all_pairs(texts)
+        assert 0 < sum(not row.kept for row in found) < count / 4
+        return work.copy()
+
+    monkeypatch.setattr(near_dedup, "store", counting_store)
+    single, double = work_for(300), work_for(600)
+    assert all(double[measure] < 2.3 * single[measure] for measure in ("comparisons", "sets_sent"))
+
+
+def test_a_regrouped_crowd_of_mixed_sizes_and_copies_matches_all_pairs(corpus):
+    chooser, forms = random.Random(1), form_letters(240)
+    letters = [f"{text} {prose(n, chooser.randrange(9))}" for n, text in enumerate(forms)]
+    copies = [edited(letters[n % 3].split(), 90_000 + n, n % 8) for n in range(60)]
+    texts = dict(enumerate([*letters, *copies, *(text[:-150] for text in letters[:20])]))
+    found = find_near_duplicates(corpus(list(texts.items())), block_shingles=4000).collect()
+    assert set(map(tuple, found)) == all_pairs(texts)
