@@ -1,7 +1,9 @@
 """Finding and redacting personal data, with Spark's built-in functions only.
 
 A regular expression proposes spans of each kind, leftmost and without overlap. A validator, such
-as a checksum, confirms a span or drops it, and the words around it raise or lower its score.
+as a checksum or a measure of entropy, confirms a span or drops it, and the words around it raise or
+lower its score.
+
 Spans of different kinds may overlap. Positions count code points from 0, and ends are exclusive.
 
 Every row is judged alone, whatever its id. A null or empty text has no spans. The patterns never
@@ -25,6 +27,14 @@ _DOUBT = 0.2
 # Words that introduce numbers and addresses which belong to nobody.
 _DOUBTING_WORDS = ("example", "invoice", "isbn", "order", "serial", "sku", "version")
 
+# Access keys and tokens whose issuers mark them with a published prefix.
+_MARKED_TOKEN = (
+    r"(?<![\w-])(?:AIza|AKIA|ASIA|gh[oprsu]_|glpat-|[rs]k_live_|xox[abp]-)[\w-]{16,}+"
+)
+
+# Bits per character below which a token is a filler, such as a row of x's.
+_MIN_ENTROPY = 3.0
+
 # Encloses matches. Where a text has one of its own, it is swapped for another control character.
 _FENCE, _FENCE_STAND_IN = "\x00", "\x01"
 
@@ -51,6 +61,16 @@ def passes_mod_97(account: Column) -> Column:
     return F.aggregate(values, F.lit(0), append) == 1
 
 
+def entropy(token: Column) -> Column:
+    """The Shannon entropy of the characters of a text that is not empty, in bits per character."""
+
+    def add(bits: Column, symbol: Column) -> Column:
+        share = 1 - F.length(F.replace(token, symbol)) / F.length(token)
+        return bits - share * F.log2(share)
+
+    return F.aggregate(F.array_distinct(F.split(token, "")), F.lit(0.0), add)
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -81,6 +101,16 @@ def _is_social_security_number(match: Column) -> Column:
     return ~match.rlike(r"^(000|666|9)|-00-|-0000$")
 
 
+def _is_no_filler(match: Column) -> Column:
+    return entropy(match) >= _MIN_ENTROPY
+
+
+def _is_unmarked_secret(match: Column) -> Column:
+    """Random tokens change between digits and cases in ways that words and identifiers do not."""
+    changes = F.regexp_count(match, F.lit("[0-9][A-Za-z]|[a-z][A-Z](?![a-z]{2})"))
+    return F.when((changes >= 2) & ~match.rlike(_MARKED_TOKEN), _is_no_filler(match))
+
+
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of personal data.
@@ -158,7 +188,17 @@ FURTHER_RECOGNIZERS = (
     ),
 )
 
-RECOGNIZERS = (*CORE_RECOGNIZERS, *FURTHER_RECOGNIZERS)
+_SECRET_WORDS = ("apikey", "bearer", "credential", "key", "passwd", "password", "secret", "token")
+
+# A marked token is a secret anywhere. Any other needs a supporting word, as it may be a digest.
+SECRET_RECOGNIZERS = (
+    Recognizer("secret", _MARKED_TOKEN, _is_no_filler, 0.8, _SECRET_WORDS),
+    Recognizer(
+        "secret", r"(?<![\w+/-])[\w+/-]{16,}+={0,2}", _is_unmarked_secret, 0.4, _SECRET_WORDS
+    ),
+)
+
+RECOGNIZERS = (*CORE_RECOGNIZERS, *FURTHER_RECOGNIZERS, *SECRET_RECOGNIZERS)
 
 
 def find_personal_data(
@@ -239,7 +279,7 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
     context = F.concat_ws(" ", F.substr(before, -reach), F.substr(after, F.lit(1), reach))
 
     def mentions(words: Sequence[str]) -> Column:
-        return context.rlike(rf"(?iu)\b({'|'.join(words)})\b").cast("int")
+        return context.rlike(rf"(?iu)(\b|_)({'|'.join(words)})(\b|_)").cast("int")
 
     change = _SUPPORT * mentions(recognizer.supporting_words) - _DOUBT * mentions(_DOUBTING_WORDS)
     return F.round(F.least(recognizer.score + change, F.lit(1.0)), 2)

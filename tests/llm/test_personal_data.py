@@ -1,10 +1,20 @@
-"""Personal data. Every address, card, account and number here is made up for the test."""
+"""Personal data. Every address, card, account, number and secret here is made up for the test."""
 
+import math
 import random
 import re
+from collections import Counter
 from hashlib import sha256
 
-from ebbline.llm.personal_data import CORE_RECOGNIZERS, find_personal_data, redact_personal_data
+import pytest
+from pyspark.sql import functions as F
+
+from ebbline.llm.personal_data import (
+    CORE_RECOGNIZERS,
+    entropy,
+    find_personal_data,
+    redact_personal_data,
+)
 from ebbline.llm.queries import personal_data_spans
 from tests.support.plans import physical_plan
 
@@ -102,3 +112,35 @@ def test_the_sample_matches_plain_patterns_without_python_or_a_shuffle(
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == sha256(listed.encode()).hexdigest()
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
+        for secret in re.finditer(r'(?i)token = "(\w{40})"', sample_texts[row.doc_id]):
+            assert "secret:{}:{}".format(*secret.span(1)) in row.spans.split(",")
+
+
+def test_secrets_need_entropy_and_either_a_prefix_or_a_supporting_word(corpus):
+    token, digest = "q7Zp2Lk9XwB4mT1vRc8Yd3Hs", sha256(b"made up").hexdigest()
+    expected = {
+        f'token = "{digest}"': 'token = "<SECRET>"',
+        f"é MY_SERVICE_KEY={token}== 😀": "é MY_SERVICE_KEY=<SECRET> 😀",
+        f"example password: {token}": "example password: <SECRET>",
+        f"see ghp_{token}.": "see <SECRET>.",
+        f"token ghp_{token}": "token <SECRET>",
+    }
+    harmless = [
+        f"commit {digest}",
+        f"monkey {token}",
+        "ghp_" + "x" * 36,
+        "token = " + "1a" * 20,
+        "token = getAccessTokenFromTheCache",
+        "key " + "1a" * 150_000,
+    ]
+    expected |= {text: text for text in harmless}
+    redacted = redact_personal_data(corpus(list(enumerate(expected)))).collect()
+    assert [row.text for row in redacted] == list(expected.values())
+
+
+def test_entropy_equals_its_definition(frame):
+    tokens = ["a", "aaaa", "abab", "abcdefgh", "aab+/=é😀"]
+    found = frame("token string", *zip(tokens)).select(entropy(F.col("token"))).collect()
+    shares = [[n / len(token) for n in Counter(token).values()] for token in tokens]
+    expected = [-sum(share * math.log2(share) for share in own) for own in shares]
+    assert [row[0] for row in found] == pytest.approx(expected)
