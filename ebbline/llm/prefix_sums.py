@@ -23,7 +23,10 @@ def with_total_before(
     one cell's rows, or the distinct values of one level. If the same rows can be read more cheaply
     with fewer columns, pass those as ``narrow`` for the totals.
     """
-    placed = rows.withColumn("_cell", F.struct(*keys, *levels))
+    # If the sides of the join differed in nullability, it would cast its key, and the window could
+    # not share its shuffle.
+    cell = F.struct(*keys, *levels).cast(rows.select(*keys, *levels).schema.simpleString())
+    placed = rows.withColumn("_cell", cell)
     earlier = Window.partitionBy("_cell").orderBy(*ties).rowsBetween(Window.unboundedPreceding, -1)
     total = F.coalesce(F.sum(amount).over(earlier), F.lit(0))
     exact_type = rows.schema[amount].dataType
@@ -33,6 +36,6 @@ def with_total_before(
         starts = with_total_before(
             cells, amount, name, keys=keys, levels=levels[:-1], ties=levels[-1:]
         )
-        starts = starts.select(F.struct(*keys, *levels).alias("_cell"), F.col(name).alias("_start"))
+        starts = starts.select(cell.alias("_cell"), F.col(name).alias("_start"))
         placed, total = placed.join(starts, "_cell"), total.cast(exact_type) + F.col("_start")
     return placed.withColumn(name, total.cast(exact_type)).drop("_cell", "_start")

@@ -1,5 +1,6 @@
 """Mixing sources to target weights."""
 
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -7,7 +8,9 @@ import pytest
 
 from ebbline.llm.mixing import Recipe, mix_sources, named_weights, plan_mix
 from ebbline.llm.queries import RECIPE, source_mix
+from ebbline.llm.tables import read_corpus_table
 from tests.llm.texts import prose
+from tests.support.plans import physical_plan
 
 
 def test_targets_stop_at_the_ceiling_and_the_excess_is_shared_again(corpus):
@@ -67,3 +70,10 @@ def test_copies_are_the_integers_crossed_on_one_shifted_line(corpus):
     ends = [[int(eighths / 8 + 1.375 * n) for n in range(41)] for eighths in range(8)]
     possible = [[end - start for start, end in pairwise(line)] for line in ends]
     assert [row.copies for row in plan.collect()] in possible
+
+
+def test_the_mix_shuffles_its_texts_once(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = physical_plan(mix_sources(read_corpus_table(session, sample_dir, "documents"), RECIPE))
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", plan)) == 1
