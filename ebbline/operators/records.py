@@ -7,8 +7,16 @@ since. Both are running windows, which are carried across the slices of a large
 
 Unlike a count of quotes, this recovers from a stray one, which costs its own line and not the rest
 of the file. Only lines with a quote enter the windows, and without their text.
+
+A settling line also makes all before it irrelevant. Most records are therefore joined in the batch
+in which they are read, and only the lines that a batch cannot judge alone are ever shuffled.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,34 +36,77 @@ def join_quoted_lines(lines: DataFrame, max_lines: int = MAX_RECORD_LINES) -> Da
     that is not properly closed within ``max_lines`` is stray: its line and those after it remain
     single, to be judged each on its own.
     """
-    quoted = materialize(_quoted_lines(lines), "quoted-lines")
+    pieces = materialize(_join_in_batches(_with_quote_states(lines), max_lines), "record-pieces")
+    records, loose = pieces.select(*_LINE, "line_text"), pieces.where("is_loose")
+    with_quote = loose.where(F.col("line_text").contains('"'))
+    quoted = materialize(with_quote.select(*_LINE, "opens", "resumes"), "quoted-lines")
     if not quoted.where("opens = 1").isEmpty():
         parts, is_small = store_dimension(_record_parts(quoted, max_lines), "record-parts")
         single, joining = (
-            lookup(lines, parts, _LINE, how, spread_by=None, is_small=is_small)
-            for how in ("left_anti", "inner")
+            lookup(rows, parts, _LINE, how, spread_by=None, is_small=is_small)
+            for rows, how in ((records, "left_anti"), (loose, "inner"))
         )
         in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-        joined = joining.groupBy("file_name", "first_line").agg(F.array_join(in_order, "\n"))
-        lines = single.select(*_LINE, "line_text").union(joined)
-    return lines.withColumn("line_text", _without_final_return(F.col("line_text")))
+        text = F.array_join(in_order, "\n").alias("line_text")
+        joined = joining.groupBy("file_name", "first_line").agg(text)
+        records = single.union(materialize(joined, "cut-records"))
+    return records.withColumn("line_text", _without_final_return(F.col("line_text")))
 
 
 def _without_final_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _quoted_lines(lines: DataFrame) -> DataFrame:
-    """Whether each line with a quote ends inside a field, as 1 or 0.
+def _with_quote_states(lines: DataFrame) -> DataFrame:
+    """Add whether each line ends inside a field, as 1 or 0.
 
     ``opens`` holds if it begins outside of one, and ``resumes`` if inside; null where it cannot.
     """
-    text = _without_final_return(F.col("line_text"))
+    text, is_plain = _without_final_return(F.col("line_text")), ~F.col("line_text").contains('"')
     reopened = F.concat(F.lit('"'), text)
-    resumes = F.when(is_open_record(reopened), 1).when(is_whole_record(reopened), 0)
-    return lines.where(F.col("line_text").contains('"')).select(
-        *_LINE, is_open_record(text).cast("int").alias("opens"), resumes.alias("resumes")
-    )
+    opens = F.when(is_plain, 0).otherwise(is_open_record(text).cast("int"))
+    resumes = F.when(is_plain | is_open_record(reopened), 1).when(is_whole_record(reopened), 0)
+    return lines.select(*_LINE, "line_text", opens.alias("opens"), resumes.alias("resumes"))
+
+
+def _join_in_batches(lines: DataFrame, max_lines: int) -> DataFrame:
+    """Join the records that lie between two sure record ends in a run of consecutive lines.
+
+    Every other line stays as it is, and ``is_loose``. Lines may come in any order.
+    """
+
+    def latest(holds: np.ndarray) -> np.ndarray:
+        return np.maximum.accumulate(np.where(holds, np.arange(len(holds)), -1))
+
+    def join(batch: pa.RecordBatch) -> pa.RecordBatch:
+        names, texts, at = batch["file_name"], batch["line_text"], np.arange(len(batch))
+        opens, resumes = (batch[name].fill_null(-1).to_numpy() for name in ("opens", "resumes"))
+        same_file = pc.equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)
+        breaks = ~same_file | (np.diff(batch["line_no"].to_numpy()) != 1)
+        run_start = latest(np.r_[True, breaks])
+
+        from_inside = np.where(resumes < 0, opens, resumes)
+        swaps, settled = np.cumsum(opens > from_inside), latest(opens == from_inside)
+        ends_inside = (opens[settled] + swaps - swaps[settled]) % 2 == 1
+        is_sure_end = (settled >= run_start) & ~ends_inside
+        after_an_end = np.r_[-1, latest(is_sure_end)[:-1]] >= run_start
+        before_an_end = (latest(is_sure_end[::-1]) >= latest(np.r_[True, breaks[::-1]]))[::-1]
+        is_judged = after_an_end & before_an_end
+
+        continues = is_judged & np.roll(ends_inside, 1) & (resumes >= 0)
+        first = latest(~continues)
+        closed = first[continues & (resumes == 0) & (at - first < max_lines)]
+        heads = np.flatnonzero(~(continues & np.isin(first, closed)))
+        own_lines = pa.ListArray.from_arrays(np.r_[heads, len(batch)].astype("int32"), texts)
+        joined = pc.binary_join(own_lines, pa.scalar("\n", texts.type))
+        kept = batch.drop_columns("line_text").take(heads).append_column("line_text", joined)
+        return kept.append_column("is_loose", pa.array(~is_judged[heads]))
+
+    def join_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (join(batch) for batch in batches if len(batch))
+
+    pieces = lines.select(*_LINE, "opens", "resumes", "line_text", F.lit(True).alias("is_loose"))
+    return lines.mapInArrow(join_all, pieces.schema.toNullable())
 
 
 def _record_parts(quoted: DataFrame, max_lines: int) -> DataFrame:

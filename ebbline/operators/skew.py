@@ -1,12 +1,14 @@
 """Finding heavy keys, and joining large tables to dimensions in spite of them.
 
-Two session settings tune this module. They change how work is spread, never a result:
+Three session settings tune this module. They change how work is spread, never a result:
 
 ``spark.ebbline.heavyKeyRows``
     A key with more rows than this is split over several tasks. If it is not set, a key is split
     when it alone exceeds a task's fair share of the rows.
 ``spark.ebbline.broadcastBytes``
     A dimension is broadcast only if it was measured to be no larger than this.
+``spark.ebbline.taskRows``
+    Steps that sort or count their rows in memory get a task for about this many.
 """
 
 import json
@@ -23,8 +25,10 @@ from ebbline.sources.workspace import materialize
 
 HEAVY_KEY_ROWS = "spark.ebbline.heavyKeyRows"
 BROADCAST_BYTES = "spark.ebbline.broadcastBytes"
+TASK_ROWS = "spark.ebbline.taskRows"
 
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+_DEFAULT_TASK_ROWS = 500_000
 
 # One task gets through this many rows faster than they could be split.
 _NEGLIGIBLE_ROWS = 20_000
@@ -115,6 +119,27 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return _shuffle_tasks(rows.sparkSession)
 
 
+def task_rows(spark: SparkSession) -> int:
+    """How many rows a task should have to hold."""
+    return _setting(spark, TASK_ROWS, _DEFAULT_TASK_ROWS)
+
+
+def tasks_for(spark: SparkSession, count: float) -> int:
+    """The session's shuffle tasks, or more if these could not hold so many rows."""
+    return max(_shuffle_tasks(spark), math.ceil(count / task_rows(spark)))
+
+
+def deal_out(rows: DataFrame, keys: Sequence[str], count: float) -> DataFrame:
+    """Shuffle about ``count`` rows by their keys, into tasks that do not grow with the table.
+
+    Spark would size the tasks by compressed bytes, of which a row in memory takes many times more.
+    """
+    spark = rows.sparkSession
+    if count <= task_rows(spark):
+        return rows.repartition(*keys)
+    return rows.repartition(tasks_for(spark, count), *keys)
+
+
 def _heavy_from(spark: SparkSession, rows: float) -> float:
     """The number of rows above which a key is heavy, in a table of so many."""
     return _setting(spark, HEAVY_KEY_ROWS, 0) or max(_NEGLIGIBLE_ROWS, rows / _shuffle_tasks(spark))

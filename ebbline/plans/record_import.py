@@ -1,6 +1,7 @@
 """Importing monthly CSV files of any layout, such as exports with free text in a column."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,9 +10,8 @@ from ebbline.errors import DataCheckError
 from ebbline.operators import exports
 from ebbline.operators.deliveries import OK
 from ebbline.operators.exports import PATH_NAME, Export
-from ebbline.operators.ordering import Timeline
 from ebbline.operators.records import join_quoted_lines
-from ebbline.operators.skew import lookup
+from ebbline.operators.skew import deal_out, lookup, store_dimension
 from ebbline.settings import MAX_RECORD_LINES
 from ebbline.sources.csv_exports import scan_lines
 from ebbline.sources.outputs import OutputFolder
@@ -20,6 +20,9 @@ from ebbline.sources.workspace import materialize
 _FILE = ["file_month", "file_name"]
 _RECORD = [*_FILE, "file_record_no", "line_count"]
 
+# Records are numbered within blocks of this many lines, so that no window spans a file.
+_BLOCK_LINES = 65_536
+
 
 def import_csv_records(
     spark: SparkSession,
@@ -41,18 +44,22 @@ def import_csv_records(
     out, export = OutputFolder(spark, out_dir), Export.monthly(table, _types(fields))
     is_known = exports.target_of_file(PATH_NAME, [export]) == table
     records = join_quoted_lines(scan_lines(spark, data_dir, is_known), max_record_lines)
-    numbered = _number_records(materialize(records.where(F.col("line_text") != ""), "records"))
-    files = materialize(exports.describe_files(numbered, PATH_NAME, {}, [export]), "files")
+    numbered, headers = _number_records(records.where(F.col("line_text") != ""))
+    files = materialize(exports.describe_files(headers, PATH_NAME, {}, [export]), "files")
 
     # A file is known by its own name, wherever it is loaded from.
     own_name = F.regexp_extract("file_name", PATH_NAME.format(export.stem), 0)
-    renamed = {"file_name": F.ltrim(own_name, F.lit("/"))}
-    judged = exports.judge_lines(numbered, files, [export]).withColumns(renamed)
-    judged = judged.withColumn("file_record_no", F.col("line_no") - 1)
-    loaded = files.withColumns(renamed).select(*_FILE).collect()
+    files = files.withColumn("own_name", F.ltrim(own_name, F.lit("/")))
+    judged, names = exports.judge_lines(numbered, files, [export]), files["file_name", "own_name"]
+    judged = lookup(judged, names, ["file_name"], spread_by="line_no", is_small=True).withColumns(
+        {"file_name": F.col("own_name"), "file_record_no": F.col("line_no") - 1}
+    )
+    loaded = files.select("file_month", "own_name").collect()
     if len(set(loaded)) < len(loaded):
         raise DataCheckError(f"some files below {data_dir} have the same name")
 
+    # Stored first, as a filter on the status would split each record anew for every rule.
+    judged = materialize(judged.select(*_RECORD, "status", "values", "line_text"), "judged-records")
     is_ok = F.col("status") == OK
     typed = judged.where(is_ok).select(*_RECORD, *exports.typed_values(export))
     rejects = judged.where(~is_ok).select(*_RECORD, "status", F.col("line_text").alias("text"))
@@ -69,10 +76,21 @@ def _types(fields: Sequence[str]) -> dict[str, str]:
     return types
 
 
-def _number_records(records: DataFrame) -> DataFrame:
-    """Let ``line_no`` count each file's records, and no longer its lines."""
-    placed = Timeline.of(records, ["file_name"], ["line_no"]).with_position("place").rows()
-    return materialize(placed.drop("line_no").withColumnRenamed("place", "line_no"), "numbered")
+def _number_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records with a ``line_no`` that counts records and not lines; and each file's first."""
+    block, line = ["block", "file_name"], ["file_name", "line_no"]
+    in_blocks = records.withColumn("block", F.expr(f"line_no div {_BLOCK_LINES}"))
+    sizes = in_blocks.groupBy(*block).agg(F.count("*").alias("size"), F.min("line_no").alias("top"))
+    before = F.sum("size").over(Window.partitionBy("file_name").orderBy("block")) - F.col("size")
+    blocks, are_few = store_dimension(sizes.withColumn("before", before), "record-blocks")
+    joining = partial(lookup, spread_by=None, is_small=are_few)
+
+    first_lines = blocks.where("before = 0").select("file_name", F.col("top").alias("line_no"))
+    headers = joining(records, first_lines, line, "left_semi").withColumn("line_no", F.lit(1))
+    count = blocks.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    placed = joining(deal_out(in_blocks, block, count), blocks, block, "inner")
+    place = F.col("before") + F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
+    return placed.select("file_name", place.alias("line_no"), "line_text"), headers
 
 
 def _number_by_month(records: DataFrame) -> DataFrame:

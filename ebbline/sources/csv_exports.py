@@ -22,9 +22,12 @@ def scan_lines(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
         "_metadata.file_block_start AS split",
         "value AS line_text",
     )
-    lines = materialize(
-        placed.where(wanted).withColumn("id", F.monotonically_increasing_id()), "lines"
-    )
+    # Names are judged in the listing. As a filter on the scan, ``wanted`` would run for every line.
+    listing = spark.read.load(folder, "binaryFile", **files)
+    names = listing.selectExpr("_metadata.file_path AS file_name").withColumn("is_wanted", wanted)
+    if unwanted := [name for name, is_wanted in names.collect() if not is_wanted]:
+        placed = placed.where(~F.col("file_name").isin(unwanted))
+    lines = materialize(placed.withColumn("id", F.monotonically_increasing_id()), "lines")
     splits = lines.groupBy(*_SPLIT).agg(F.max("id").alias("last_id"), F.count("*").alias("lines"))
     last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = materialize(

@@ -3,9 +3,11 @@
 import csv
 import random
 
+from ebbline.operators.ordering import Timeline
 from ebbline.operators.records import join_quoted_lines
 from ebbline.plans.exchange import import_csv_exports
 from ebbline.plans.record_import import import_csv_records
+from ebbline.sources.tables import literal_table
 from tests.support.rows import month, rows_of
 
 
@@ -58,3 +60,37 @@ def test_a_file_loaded_again_replaces_its_records_and_no_others(spark, tmp_path,
         (january, 1, 1, "ok", 1, None),
         (january, 2, 2, "ok", 3, " a\n"),
     ]
+
+
+def test_only_the_lines_at_a_batch_s_edges_enter_the_windows(frame, monkeypatch):
+    records = [f'{n},"two\nlines"' for n in range(500)]
+    lines = [("a", n, line) for n, line in enumerate("\n".join(records).split("\n"), start=1)]
+    table = frame("file_name string, line_no bigint, line_text string", *lines).coalesce(1)
+    arrange, windowed = Timeline.of, []
+
+    def count_and_arrange(rows, *keys):
+        windowed.append(rows.count())
+        return arrange(rows, *keys)
+
+    monkeypatch.setattr(Timeline, "of", count_and_arrange)
+    assert [text for _, _, text in rows_of(join_quoted_lines(table))] == records
+    assert windowed == [2]
+
+
+def test_batches_join_damaged_lines_as_the_windows_alone_do(spark):
+    chooser, parts = random.Random(1), ['"', '"', '""', ",", "a", "\r"]
+    lines = [
+        (name, n, "".join(chooser.choices(parts, k=chooser.randint(0, 4))))
+        for name, numbers in (("a", range(1, 400)), ("b", range(400, 800)))
+        for n in numbers
+    ]
+
+    def joined(batch_lines: int) -> list[tuple]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_lines)
+        schema = "file_name string, line_no bigint, line_text string"
+        table = literal_table(session, lines[130:] + lines[:130], schema).coalesce(1)
+        return rows_of(join_quoted_lines(table, max_lines=3))
+
+    alone = joined(1)
+    assert len(alone) < len(lines) and joined(37) == alone
