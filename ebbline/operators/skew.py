@@ -74,7 +74,7 @@ class KeySizes:
 
     def heavy_in(self, spark: SparkSession) -> HeavyKeys | None:
         """The keys that are too large for one task of a session; None if there are none."""
-        tasks, bar = _shuffle_tasks(spark), _heavy_from(spark, self.rows)
+        tasks, bar = tasks_for(spark, self.rows), _heavy_from(spark, self.rows)
         heavy = {key_hash: size for key_hash, size in self.largest if size > bar}
         if not heavy:
             return None
@@ -142,7 +142,8 @@ def deal_out(rows: DataFrame, keys: Sequence[str], count: float) -> DataFrame:
 
 def _heavy_from(spark: SparkSession, rows: float) -> float:
     """The number of rows above which a key is heavy, in a table of so many."""
-    return _setting(spark, HEAVY_KEY_ROWS, 0) or max(_NEGLIGIBLE_ROWS, rows / _shuffle_tasks(spark))
+    fair_share = rows / tasks_for(spark, rows)
+    return _setting(spark, HEAVY_KEY_ROWS, 0) or max(_NEGLIGIBLE_ROWS, fair_share)
 
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ebbline.functions import parsing
 from ebbline.functions.months import month_of
 from ebbline.operators.ordering import Timeline, flag_last
-from ebbline.operators.skew import HeavyKeys
+from ebbline.operators.skew import HeavyKeys, deal_out
 from ebbline.operators.validation import Rules, first_failure, is_complete, passing
 from ebbline.settings import BAD_CLOCK_YEAR, MISSING_TEXT, SESSION_GAP_SECONDS
 from ebbline.sources.schemas import SCHEMAS
@@ -126,14 +126,15 @@ def flag_exits(
     return flag_last(views, ["session_id", *scope], VIEW_ORDER, heavy, "is_exit")
 
 
-def order_views(views: DataFrame, heavy_users: HeavyKeys | None) -> DataFrame:
+def order_views(views: DataFrame, heavy_users: HeavyKeys | None, count: int = 0) -> DataFrame:
     """Add each view's ``view_no`` among its user's views in time, ``is_exit`` and ``is_run_exit``.
 
     A run exit is a view after which the user-month goes on, in file order, with another session.
-    Ordinary users are shuffled once, for three windows. Only heavy users are sliced.
+    Ordinary users are shuffled once, for three windows. Only heavy users are sliced. ``count``,
+    a rough number of the views, decides how many tasks share the sorting.
     """
-    ordinary = (views.where(~heavy_users.test) if heavy_users else views).repartition("user_id")
-    ordered = _number_and_flag(flag_exits(ordinary, None), None)
+    ordinary = views.where(~heavy_users.test) if heavy_users else views
+    ordered = _number_and_flag(flag_exits(deal_out(ordinary, ["user_id"], count), None), None)
     if heavy_users is None:
         return ordered
     crowded = flag_exits(views.where(heavy_users.test), heavy_users)

@@ -79,7 +79,7 @@ class AppData:
         self._clean_dir = spark.conf.get(CLEAN_DIR, None)
         self._raw: dict[str, DataFrame] = {}
         self._needed: dict[str, DataFrame] = {}
-        self._heavy: dict[LogLayout, dict[str, HeavyKeys | None]] = {}
+        self._sizes: dict[LogLayout, dict[str, KeySizes]] = {}
         self._catalog_options: dict[str, bool | None] = {}
         if catalog:
             self._raw["page_catalog"] = conform_columns(spark.read.parquet(catalog), "page_catalog")
@@ -201,6 +201,10 @@ class AppData:
         """The sessions of a log that are too long for one task."""
         return self._heavy_keys(layout, "session")
 
+    def log_rows(self, layout: LogLayout = ORIGINAL) -> int:
+        """About how many rows a log has."""
+        return round(self._key_sizes(layout)["user"].rows)
+
     def likely_unpaid(self, views: DataFrame) -> DataFrame:
         """The views of unpaid members and of few others, picked without a shuffle of the views."""
         return drop_most_other_users(views, self.member_file)
@@ -237,10 +241,12 @@ class AppData:
         return merge_unlisted_pages(self.attach_pages(wanted, self.pages, "row_no"))
 
     def _heavy_keys(self, layout: LogLayout, key: str) -> HeavyKeys | None:
-        if layout not in self._heavy:
-            sizes = self._stored_key_sizes(layout) or self._sampled_key_sizes(layout)
-            self._heavy[layout] = {name: of.heavy_in(self.spark) for name, of in sizes.items()}
-        return self._heavy[layout][key]
+        return self._key_sizes(layout)[key].heavy_in(self.spark)
+
+    def _key_sizes(self, layout: LogLayout) -> dict[str, KeySizes]:
+        if layout not in self._sizes:
+            self._sizes[layout] = self._stored_key_sizes(layout) or self._sampled_key_sizes(layout)
+        return self._sizes[layout]
 
     def _stored_key_sizes(self, layout: LogLayout) -> dict[str, KeySizes]:
         if not self._clean_dir:

@@ -150,7 +150,8 @@ def session_exit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     order. They differ where sessions overlap or views arrive late.
     """
     data = AppData(spark, data_dir)
-    ordered = view_ops.order_views(*_to_split_by_user(data, data.views, *SESSION))
+    views, heavy_users = _to_split_by_user(data, data.views, *SESSION)
+    ordered = view_ops.order_views(views, heavy_users, data.log_rows())
     return ordered.select("row_seq", *SESSION, "view_no", "is_exit", "is_run_exit")
 
 
