@@ -2,9 +2,9 @@
 
 The users are written to a ledger first, and every erasure covers the whole ledger, so a rerun
 finishes what a stop left undone. Only months that hold such users are replaced, in the table and in
-each of its retired versions. Their other rows are first copied aside: a month that a stop catches
-in the middle of its replacement is restored from that copy by the next run, which must therefore
-come before any other job writes to the table.
+each of its retired versions. Their other rows are first copied aside; then the months are emptied and
+take in the copy's files. A month that a stop catches in between is restored from that copy by the
+next run, which must therefore come before any other job uses the table.
 """
 
 from collections.abc import Sequence
@@ -19,16 +19,25 @@ from pyspark.sql.types import StructType
 from ebbline.concurrency import run_together
 from ebbline.operators.skew import lookup
 from ebbline.operators.validation import month_names
-from ebbline.sources.files import exists, hadoop_path, join_path, list_folder, read_json, write_json
+from ebbline.sources.files import (
+    exists,
+    hadoop_path,
+    join_path,
+    list_folder,
+    read_json,
+    rename,
+    write_bytes,
+    write_json,
+)
 from ebbline.sources.monthly import read_months, union_months
-from ebbline.sources.outputs import OutputFolder, overwrite_partitions
+from ebbline.sources.outputs import OutputFolder, overwrite_partitions, write_apart
 from ebbline.sources.staging import beside, recover, retire, retired_versions
 from ebbline.sources.tables import literal_table
 from ebbline.sources.workspace import materialize
 
 LEDGER = "erased_users"
 
-_ASIDE, _PLAN = "_erasing", "_plan.json"
+_ASIDE, _PLAN, _EMPTIED = "_erasing", "_plan.json", "_emptied"
 _IS_ERASED, _SPREAD = "_is_erased", "_spread"
 
 
@@ -88,11 +97,11 @@ def _erase_version(out: OutputFolder, folder: str, store: UserStore) -> DataFram
         F.count_distinct(erased_user).alias("users_erased"),
     )
     counts = materialize(counts, "erasure-counts")
-    if due := month_names(counts.where(F.col("rows_erased") > 0)):
-        rows = read_months(spark, folder).where(F.col(store.month).cast("string").isin(due))
+    if due := month_names(counts.where(F.col("rows_erased") > 0).dropna(subset="month")):
+        rows = read_months(spark, folder)
         plan = {"folder": folder, "months": due, "schema": rows.schema.jsonValue()}
         aside = join_path(beside(table, _ASIDE), uuid4().hex)
-        without_erased(out, rows, store.user).write.partitionBy(store.month).parquet(aside)
+        write_apart(without_erased(out, rows, store.user), aside, store.month, due)
         write_json(spark, join_path(aside, _PLAN), plan)
         _put_back(spark, aside, store)
         file_system, own_folder = hadoop_path(spark, aside)
@@ -102,15 +111,24 @@ def _erase_version(out: OutputFolder, folder: str, store: UserStore) -> DataFram
 
 def _put_back(spark: SparkSession, aside: str, store: UserStore) -> None:
     """Replace some months by their copy. That has a plan from when it is whole until it is used."""
-    if plan := read_json(spark, join_path(aside, _PLAN)):
-        kept = spark.read.schema(StructType.fromJson(plan["schema"])).parquet(aside)
-        overwrite_partitions(kept, plan["folder"], [store.month], list(zip(plan["months"])))
-        write_json(spark, join_path(aside, _PLAN), None)
+    plan = read_json(spark, join_path(aside, _PLAN))
+    if not plan:
+        return
+    # Once the mark is set, the months may hold files that are nowhere else.
+    if not exists(spark, join_path(aside, _EMPTIED)):
+        no_rows = literal_table(spark, [], StructType.fromJson(plan["schema"]))
+        overwrite_partitions(no_rows, plan["folder"], [store.month], list(zip(plan["months"])))
+        write_bytes(spark, join_path(aside, _EMPTIED), b"")
+    for month in list_folder(spark, aside):
+        for file in list_folder(spark, month.path):
+            rename(spark, file.path, join_path(plan["folder"], month.name, file.name))
+    write_json(spark, join_path(aside, _PLAN), None)
 
 
 def _keys(spark: SparkSession, folder: str, store: UserStore) -> DataFrame:
     """The ``store``, ``month`` and ``user_id`` of each row in a folder."""
-    if not list_folder(spark, folder):
+    entries = list_folder(spark, folder)
+    if all(entry.is_folder and not list_folder(spark, entry.path) for entry in entries):
         return literal_table(spark, [], "store string, month date, user_id bigint")
     rows = read_months(spark, folder).select(F.lit(store.name), store.month, store.user)
     return rows.toDF("store", "month", "user_id")

@@ -4,11 +4,14 @@ import logging
 import re
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbline.concurrency import run_together
 from ebbline.sources.files import join_path, list_folder, read_json, write_json
 from ebbline.sources.keyed_table import KeyedTable
 from ebbline.sources.staging import recover, replacing, replacing_partitions
@@ -17,6 +20,8 @@ from ebbline.sources.workspace import scratch_folder
 
 _log = logging.getLogger(__name__)
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class OutputFolder:
     """Named Parquet tables and JSON documents below one folder.
@@ -101,6 +106,21 @@ class OutputFolder:
         self.save(f"reports/{name}", figures)
 
 
+def write_apart(rows: DataFrame, folder: str, by: str, values: Sequence[str | None]) -> None:
+    """Write some partitions, given as text, of rows that are read from a table partitioned alike.
+
+    Each gets a write of its own. One partitioned write would first sort all of a task's rows.
+    """
+
+    def write(value: str | None) -> None:
+        own = rows.where(F.col(by).cast("string").eqNullSafe(value)).drop(by)
+        own.write.parquet(_partition_folder(folder, [by], [value or _NULL_PARTITION]))
+
+    if not values:
+        rows.limit(0).write.partitionBy(by).parquet(folder)
+    run_together(rows.sparkSession, *(partial(write, value) for value in values))
+
+
 def overwrite_partitions(
     rows: DataFrame, table: str, by: Sequence[str], owned: Iterable[Sequence]
 ) -> None:

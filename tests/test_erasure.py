@@ -8,6 +8,7 @@ from ebbline.plans.incremental import merge_view_files
 from ebbline.plans.privacy import erase_cancelled
 from ebbline.sources import erasure
 from ebbline.sources.erasure import UserStore, erase_users
+from ebbline.sources.files import rename
 from ebbline.sources.outputs import OutputFolder, overwrite_partitions
 from tests.support.rows import member, month, parquet_files, rows_of, view
 
@@ -64,3 +65,25 @@ def test_a_stop_that_loses_a_month_is_mended_by_the_next_run(spark, frame, out_d
     erase_users(out, frame("user_id bigint", (2,)), stores)
     assert rows_of(out.read("visits", rows.schema)) == [(3, JANUARY)]
     assert users_in_any_file(out_dir) == {3}
+
+
+def test_kept_rows_are_written_once_and_survive_a_stop_on_their_way_back(
+    spark, frame, out_dir, monkeypatch
+):
+    def move_and_stop(*where):
+        rename(*where)
+        raise RuntimeError("stopped")
+
+    out, stores = OutputFolder(spark, out_dir), [UserStore("visits")]
+    visits = [(user, day) for user in (1, 2) for day in (JANUARY, FEBRUARY)]
+    rows, users = frame("user_id bigint, month date", *visits), frame("user_id bigint", (1,))
+    out.write_table("visits", rows.coalesce(1), ["month"])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(erasure, "rename", move_and_stop, raising=False)
+        erase_users(out, users, stores)
+    waiting = {file.name for file in parquet_files(out_dir, "_erasing")}
+
+    erase_users(out, users, stores)
+    assert rows_of(out.read("visits", rows.schema)) == [(2, JANUARY), (2, FEBRUARY)]
+    assert waiting and waiting <= {file.name for file in parquet_files(out_dir, "visits")}
+    assert users_in_any_file(out_dir) == {2}
