@@ -1,6 +1,6 @@
 """A member's state from day to day: health checks, goals, tenure and tier.
 
-Rows are first reduced to one per member and day, so every window here spans no more rows than
+Rows are first reduced to one per member and day, so every later window spans no more rows than
 its months have days.
 """
 
@@ -79,11 +79,30 @@ def valid_member_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def member_attributes(raw: DataFrame) -> DataFrame:
+    """The ``gender`` and ``push_enabled`` of all rows, valid or not, which takes no parsing."""
+    return raw.select("gender_cd", "push_alarm_yn").toDF("gender", "push_enabled")
+
+
 def member_days(raw: DataFrame) -> DataFrame:
     """One valid row per member and day; a correction replaces the row that it corrects."""
     return keep_last(valid_member_rows(raw), ["user_id", "dt"], ["row_seq"]).drop("row_seq")
 
 
+def member_days_in(raw: DataFrame, user_months: DataFrame) -> DataFrame:
+    """``member_days`` of some users' months, with ``month``.
+
+    One shuffle serves the choice of months, the corrections and the monthly features after them.
+    """
+    key = ["user_id", "month"]
+    # Exploding the day keeps later filters on it from copying its conversion into the scan.
+    rows = valid_member_rows(raw).withColumn("dt", F.explode(F.array("dt")))
+    wanted = rows.withColumn("month", month_of("dt")).join(user_months.select(key).distinct(), key)
+    next_day = F.lead("dt").over(Window.partitionBy(*key).orderBy("dt", "row_seq"))
+    newest = wanted.withColumn("is_newest", ~next_day.eqNullSafe(F.col("dt"))).where("is_newest")
+    return newest.drop("row_seq", "is_newest")
+
+
 def _member_window(per_month: bool) -> WindowSpec:
     return Window.partitionBy("user_id", "month") if per_month else Window.partitionBy("user_id")
 
@@ -149,7 +168,8 @@ def member_day_features(
     false, which pools all the given days of a member.
     """
     group = _member_window(per_month)
-    return repair_signup(days.withColumn("month", month_of("dt")), group, min_known).select(
+    in_months = days if "month" in days.columns else days.withColumn("month", month_of("dt"))
+    return repair_signup(in_months, group, min_known).select(
         "user_id",
         "month",
         "dt",

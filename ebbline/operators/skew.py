@@ -273,6 +273,7 @@ def lookup(
 def gather_months(rows: DataFrame) -> DataFrame:
     """Regroup rows so that a task holds few months, while a large month is still split.
 
-    A table stored by month then gets few, well-sized files. Do this while rows are still narrow.
+    A table stored by month then gets few, well-sized files. Do this while rows are still narrow:
+    they come out in the order that the write needs, so it does not sort them again once wide.
     """
-    return rows.hint("rebalance", "month")
+    return rows.hint("rebalance", "month").sortWithinPartitions("month")

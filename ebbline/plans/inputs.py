@@ -11,7 +11,12 @@ from ebbline.functions.months import MonthRange, Periods
 from ebbline.operators.catalog import attach_pages, clean_pages
 from ebbline.operators.labels import active_months, churn_labels, stored_labels
 from ebbline.operators.layout import POSITIONS, Menus
-from ebbline.operators.member_days import member_day_features, member_days
+from ebbline.operators.member_days import (
+    member_attributes,
+    member_day_features,
+    member_days,
+    member_days_in,
+)
 from ebbline.operators.members import drop_most_other_users, member_snapshot
 from ebbline.operators.missions import counted_missions, valid_missions
 from ebbline.operators.skew import HeavyKeys, KeySizes, sample_key_sizes, store_dimension
@@ -133,6 +138,11 @@ class AppData:
         """One row per member of the snapshot month's file."""
         return member_snapshot(self.member_file, self.snapshot_month)
 
+    @cached_property
+    def member_attributes(self) -> DataFrame:
+        """The coded attributes of every member row, valid or not."""
+        return member_attributes(self._dated("member_days"))
+
     @cached_property
     def member_days(self) -> DataFrame:
         """One valid row per member and day, before signup dates are repaired."""
@@ -143,6 +153,11 @@ class AppData:
         """The features of each member-day."""
         return member_day_features(self.member_days)
 
+    @cached_property
+    def labelled_states(self) -> DataFrame:
+        """The ``member_states`` of the months in which a member has a label."""
+        return member_day_features(member_days_in(self._dated("member_days"), self.labels))
+
     @cached_property
     def missions(self) -> DataFrame:
         """All valid points events, timely or not."""

@@ -99,7 +99,9 @@ def store_session_months(
 
     if due or not store.is_settled:
         steps = [due[at : at + _MONTHS_PER_STEP] for at in range(0, len(due), _MONTHS_PER_STEP)]
-        store.extend(reading(months=_span_of(months)), steps or [[]], months, record)
+        later = months[len(due) :]
+        postponed = reading(months=_span_of(later)) if later else None
+        store.extend(reading(months=_span_of(due)), steps or [[]], months, record, postponed)
 
 
 def stored_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

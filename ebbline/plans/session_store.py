@@ -85,18 +85,23 @@ class SessionStore:
         steps: Sequence[Sequence[date]],
         unfinished: Sequence[date],
         on_stored: Callable[[Sequence[date], Menus], None],
+        postponed: AppData | None = None,
     ) -> None:
         """Write some of the ``unfinished`` months step by step, and make all others fit them.
 
         Stored months gain new menus as 0 and are recoded, without a look at the log. Menus that
         have left the catalog stay, after its own. Codes take in the values of all unfinished
-        months, so that a run which stops early causes no recoding later.
+        months, so that a run which stops early causes no recoding later. ``postponed`` is the input
+        of those that ``data`` leaves out; its log is read only if its members have other values.
         """
         recover(data.spark, self.folder)
         known = self._known_menus()
         menus, sessions, days = self._describe(data, known)
         groups = self._groups_of_months(other_than=unfinished)
         values, are_few = _all_values(groups, days.where(is_among(unfinished)))
+        if postponed and _has_other_values(postponed.member_attributes, values):
+            all_days = union_months([days, self._describe(postponed, known)[-1]])
+            values, are_few = _all_values(groups, all_days.where(is_among(unfinished)))
         self._report_news(menus.beyond(known), values.where("is_new").drop("is_new"))
 
         self._withdraw_legend(menus)
@@ -128,7 +133,7 @@ class SessionStore:
         profiles, _ = run_together(
             data.spark,
             partial(tables.profile_sessions, data, menus),
-            lambda: (data.member_states, data.members, data.counted_missions),
+            lambda: (data.labelled_states, data.members, data.counted_missions),
         )
         sessions = drop_uncategorised_sessions(profiles)
         return menus, sessions, tables.describe_days(data, sessions)
@@ -170,6 +175,10 @@ class SessionStore:
         self.out.save(_LEGEND, {"menus": asdict(menus), "features": features, "schema": schema})
 
 
+def _has_other_values(rows: DataFrame, values: DataFrame) -> bool:
+    return not attribute_values(rows).join(values, ["attribute", "value"], "left_anti").isEmpty()
+
+
 def _all_values(stored: Sequence[DataFrame], incoming: DataFrame) -> tuple[DataFrame, bool]:
     """All these rows' attribute values, ``is_new`` if only incoming; and whether they are few."""
     tagged = [attribute_values(rows).withColumn("is_new", F.lit(False)) for rows in stored]

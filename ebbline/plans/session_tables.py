@@ -83,7 +83,7 @@ def count_lost_views(profiles: DataFrame, labels: DataFrame) -> dict[str, int]:
 def usable_days(data: AppData, sessions: DataFrame, labels: DataFrame) -> DataFrame:
     """The session days with a label and a member state. Gaps are settled before any is lost."""
     labelled = keep_labelled(session_ops.session_days(sessions), labels, spread_by=None)
-    return session_ops.attach_member_day(labelled, data.member_states)
+    return session_ops.attach_member_day(labelled, data.labelled_states)
 
 
 def describe_days(data: AppData, sessions: DataFrame) -> DataFrame:
