@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbline.functions.months import Periods
+from ebbline.operators.buckets import LANE, bucket_key
 from ebbline.operators.labels import checked_labels
 from ebbline.operators.members import unpaid_members
 from ebbline.operators.skew import HeavyKeys, lookup
@@ -45,11 +46,15 @@ def page_usage(views: DataFrame, heavy: HeavyKeys | None) -> DataFrame:
 
     A ``heavy`` session is dealt out over many slices. The last view of each slice and month stays
     apart in the sums as a finalist, and a second window over these few picks the true exits.
+    Views that are dealt out by user and lane are summed up within their lane before they move on.
     """
     visits = views.withColumns({"views": F.lit(1), "total_dwell": F.col("dwell")})
     if heavy is None:
-        in_session = Window.partitionBy(*_SESSION_KEY).orderBy(*VIEW_ORDER)
-        return _sum_up(visits.withColumns(_exit_marks(in_session)))
+        in_session = Window.partitionBy(*bucket_key(views, _SESSION_KEY)).orderBy(*VIEW_ORDER)
+        marked = visits.withColumns(_exit_marks(in_session))
+        if LANE in views.columns:
+            marked = _sum_up(marked, F.col(LANE)).repartition("user_id")
+        return _sum_up(marked)
     in_slice = Window.partitionBy(*_SESSION_KEY, "slice").orderBy(*VIEW_ORDER)
     sliced = visits.withColumn("slice", heavy.slice_by("row_seq"))
     place = F.when(F.col("slice") * F.col("month_exits") > 0, F.struct("session_id", *VIEW_ORDER))

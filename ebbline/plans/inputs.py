@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ebbline.concurrency import run_together
 from ebbline.functions.months import MonthRange, Periods
+from ebbline.operators.buckets import bucket_key, with_lane
 from ebbline.operators.catalog import attach_pages, clean_pages
 from ebbline.operators.labels import active_months, churn_labels, stored_labels
 from ebbline.operators.layout import POSITIONS, Menus
@@ -19,7 +20,7 @@ from ebbline.operators.member_days import (
 )
 from ebbline.operators.members import drop_most_other_users, member_snapshot
 from ebbline.operators.missions import counted_missions, valid_missions
-from ebbline.operators.skew import HeavyKeys, KeySizes, sample_key_sizes, store_dimension
+from ebbline.operators.skew import HeavyKeys, KeySizes, deal_out, sample_key_sizes, store_dimension
 from ebbline.operators.usage import (
     in_periods,
     keep_population,
@@ -244,9 +245,11 @@ class AppData:
             lambda: self.population,
             self.store_pages,
         )
-        listed = self._listed(views, periods)
-        arranged = listed if heavy_users else listed.repartition("user_id")
-        usage = page_usage(arranged, self.heavy_sessions())
+        listed, heavy_sessions = self._listed(views, periods), self.heavy_sessions()
+        if not heavy_sessions:
+            in_lanes = with_lane(listed, heavy_users)
+            listed = deal_out(in_lanes, bucket_key(in_lanes, ["user_id"]), self.log_rows())
+        usage = page_usage(listed, heavy_sessions)
         unpaid = keep_population(usage, population, spread_by=None).drop("signup_date")
         described = self.attach_pages(unpaid, menus.locate(self.pages), "cat1", *POSITIONS)
         return materialize(described, "usage"), menus

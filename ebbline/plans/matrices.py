@@ -1,9 +1,11 @@
 """Jobs that build the user-month feature matrix."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbline.concurrency import run_together
 from ebbline.functions.months import MonthRange, Periods
 from ebbline.operators.layout import FeatureLayout, Menus
 from ebbline.operators.matrix import user_month_matrix
@@ -64,6 +66,20 @@ def user_month_matrix_depth2(
     return store_matrix(OutputFolder(spark, out_dir), usage, menus, 2, months)
 
 
+def user_month_matrices(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    snapshot_month: date = LATEST_MONTH,
+    label_dir: str | None = None,
+    out_dir: str | None = None,
+) -> list[DataFrame]:
+    """Store the matrices of both depths in full, from one pass over the log."""
+    data = AppData(spark, data_dir, snapshot_month=snapshot_month, label_dir=label_dir)
+    store = partial(store_matrix, OutputFolder(spark, out_dir), *matrix_usage(data))
+    return run_together(spark, *(partial(store, depth, None) for depth in (1, 2)))
+
+
 def build_matrix(
     data: AppData, depth: int, min_page_users: int = MIN_PAGE_USERS
 ) -> tuple[DataFrame, FeatureLayout]:

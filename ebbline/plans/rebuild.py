@@ -15,13 +15,6 @@ from ebbline.plans import cohorts, labels, matrices, sessions
 from ebbline.settings import LATEST_MONTH
 from ebbline.sources.outputs import OutputFolder
 
-_BUILT_FROM_LABELS = (
-    matrices.user_month_matrix_depth1,
-    matrices.user_month_matrix_depth2,
-    sessions.session_dataset,
-    cohorts.cohort_report,
-)
-
 
 def rebuild_from_fresh_labels(
     spark: SparkSession,
@@ -38,10 +31,14 @@ def rebuild_from_fresh_labels(
     folder = OutputFolder(spark, out_dir).folder
     options = {"snapshot_month": latest_month, "out_dir": folder}
     labels.churn_labels(spark, data_dir, end=latest_month, **options)
-    builds = [
-        partial(job, spark, data_dir, label_dir=folder, **options) for job in _BUILT_FROM_LABELS
-    ]
-    return member_month_overview(*run_together(spark, *builds))
+    on_labels = {"label_dir": folder, **options}
+    both_matrices, dataset, report = run_together(
+        spark,
+        partial(matrices.user_month_matrices, spark, data_dir, **on_labels),
+        partial(sessions.session_dataset, spark, data_dir, **on_labels),
+        partial(cohorts.cohort_report, spark, data_dir, **on_labels),
+    )
+    return member_month_overview(*both_matrices, dataset, report)
 
 
 def member_month_overview(

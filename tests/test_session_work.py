@@ -42,3 +42,11 @@ def test_codes_take_in_just_the_values_of_postponed_sessions(spark, data, tables
     JOBS["write_session_months"](spark, data, **options)
     stored = spark.read.parquet(f"{out_dir}/session_dataset")
     assert rows_of(stored, "gender", "gender_code") == [("M", 1)]
+
+
+def test_a_rebuild_reads_the_log_once_for_both_matrices(spark, data):
+    with recorded_plans(spark) as plans:
+        overview = JOBS["rebuild_from_fresh_labels"](spark, data)
+    # One summary of the log is the matrices', the other the report's.
+    assert len(work.sorts_before_writing("/usage-", plans)) == 2
+    assert rows_of(overview, "month", "churned", "submenus") == [(JANUARY, 0, 1), (FEBRUARY, 1, 1)]
