@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from ebbline.functions.vectors import position_in, text_array
 from ebbline.operators.catalog import attach_pages
 from ebbline.operators.members import attach_members
-from ebbline.operators.skew import lookup
+from ebbline.operators.skew import deal_out, find_heavy_keys, lookup, task_rows
 from ebbline.operators.validation import Rules, first_failure, rows_with_nulls
 from ebbline.operators.views import USER_MONTH
 
+_VALUE = ("column_name", "value")
+
 
 def stack(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """Tables of one shape below each other, each row led by the name of its table."""
@@ -29,9 +31,7 @@ def profile_values(rows: DataFrame) -> DataFrame:
     filled_count = F.when(value.isNotNull(), count).otherwise(0)
     commonest = F.min(F.struct((-filled_count).alias("rarity"), value))
     return (
-        never_empty.unpivot([], text_columns, "column_name", "value")
-        .groupBy("column_name", value)
-        .count()
+        _count_values(never_empty, text_columns)
         .groupBy("column_name")
         .agg(
             F.sum(filled_count).alias("non_null"),
@@ -42,6 +42,27 @@ def profile_values(rows: DataFrame) -> DataFrame:
     )
 
 
+def _count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The exact ``count`` of each ``column_name`` and ``value``, null included.
+
+    Counting before the shuffle takes memory for every distinct value that a task reads. The rare
+    values of varied columns, such as times and ids, are therefore dealt out first. The estimates
+    only choose a value's way.
+    """
+    estimates = rows.agg(*(F.approx_count_distinct(name, 0.2) for name in columns)).first()
+    few = task_rows(rows.sparkSession) / len(columns)
+    varied = {name: distinct for name, distinct in zip(columns, estimates) if distinct > few}
+    values = rows.unpivot([], list(columns), *_VALUE)
+    if not varied:
+        return values.groupBy(*_VALUE).count()
+    of_varied = rows.unpivot([], list(varied), *_VALUE)
+    is_rare = F.col("column_name").isin(*varied)
+    if heavy := find_heavy_keys(of_varied, _VALUE):
+        is_rare &= ~heavy.test
+    rare = deal_out(of_varied.where(is_rare), _VALUE, sum(varied.values()))
+    return values.where(~is_rare).groupBy(*_VALUE).count().union(rare.groupBy(*_VALUE).count())
+
+
 def profile_nulls(rows: DataFrame, by: str) -> DataFrame:
     """Type and filled count of every other column, for each value of the column ``by``."""
     columns = [
