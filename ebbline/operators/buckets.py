@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.operators.skew import HeavyKeys, shuffle_tasks
+from ebbline.operators.skew import HeavyKeys, tasks_for
 from ebbline.operators.validation import all_of, one_row_per
 from ebbline.operators.views import USER_MONTH
 from ebbline.sources.workspace import materialize_bucketed
@@ -28,9 +28,13 @@ def bucket_key(rows: DataFrame, scope: Sequence[str] = USER_MONTH) -> list[str]:
     return [*scope, LANE] if LANE in rows.columns else list(scope)
 
 
-def store_by_user(rows: DataFrame, label: str) -> DataFrame:
-    """Keep a table in scratch, in buckets. Rows that are dealt out so already are not shuffled."""
-    return materialize_bucketed(rows, bucket_key(rows), shuffle_tasks(rows), label)
+def store_by_user(rows: DataFrame, label: str, log_rows: int = 0) -> DataFrame:
+    """Keep a table in scratch, in buckets. Rows that are dealt out so already are not shuffled.
+
+    The buckets grow in number with ``log_rows``, the size of the log that the table comes from.
+    """
+    buckets = tasks_for(rows.sparkSession, log_rows)
+    return materialize_bucketed(rows, bucket_key(rows), buckets, label)
 
 
 def join_on_day(rows: DataFrame, days: DataFrame, how: str, check_as: str) -> DataFrame:

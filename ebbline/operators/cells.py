@@ -5,35 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.operators.skew import HeavyKeys, shuffle_tasks
+from ebbline.operators.skew import HeavyKeys, tasks_for
 from ebbline.operators.views import VIEW_ORDER
 from ebbline.sources.workspace import materialize
 
 
 def session_cells(
-    views: DataFrame, owner: Sequence[str], by: Sequence[str], heavy: HeavyKeys | None
+    views: DataFrame,
+    owner: Sequence[str],
+    by: Sequence[str],
+    heavy: HeavyKeys | None,
+    log_rows: int = 0,
 ) -> DataFrame:
     """One row per session, with ``cells``: its ``views``, ``dwell`` and ``last`` view per ``by``.
 
     A session is a ``session_id`` within ``owner``, by which its views are shuffled, once. A
     ``heavy`` one is dealt out over many tasks, and only its reduced cells are shuffled again. The
-    catalog bounds the cells of any session.
+    catalog bounds the cells of any session. The tasks grow in number with ``log_rows``.
     """
+    tasks = tasks_for(views.sparkSession, log_rows)
     last = F.struct(*VIEW_ORDER, "dt").alias("last")
     rows = views.select("session_id", *owner, *by, F.lit(1).alias("views"), "dwell", last)
     if heavy is None:
-        return _gather(rows, owner, by)
+        return _gather(rows, owner, by, tasks)
     dealt = rows.withColumn("part", heavy.slice_by("last.row_seq"))
-    parts = materialize(_gather(dealt, [*owner, "part"], by), "cells")
+    parts = materialize(_gather(dealt, [*owner, "part"], by, tasks), "cells")
     is_whole = F.col("part") == 0
     scattered = parts.where(~is_whole).select("session_id", *owner, F.inline("cells"))
-    return parts.where(is_whole).drop("part").unionByName(_gather(scattered, owner, by))
+    return parts.where(is_whole).drop("part").unionByName(_gather(scattered, owner, by, tasks))
 
 
-def _gather(rows: DataFrame, owner: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _gather(rows: DataFrame, owner: Sequence[str], by: Sequence[str], tasks: int) -> DataFrame:
     key = ["session_id", *owner]
     return (
-        rows.repartition(shuffle_tasks(rows), *owner)
+        rows.repartition(tasks, *owner)
         .groupBy(*key, *by)
         .agg(
             F.sum("views").alias("views"),

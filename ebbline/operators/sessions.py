@@ -54,7 +54,7 @@ def drop_uncategorised_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def session_profiles(
-    views: DataFrame, heavy: HeavyKeys | None, scope: Sequence[str] = USER_MONTH
+    views: DataFrame, heavy: HeavyKeys | None, scope: Sequence[str] = USER_MONTH, log_rows: int = 0
 ) -> DataFrame:
     """Each session's day, length, exit and ``cells``: its views and dwell per pair of menus.
 
@@ -63,7 +63,7 @@ def session_profiles(
     owner, top, sub = bucket_key(views, scope), *POSITIONS
     in_top_menu = F.filter("cells", lambda cell: cell[top].isNotNull())
     figures = (F.col(f"cells.{name}").alias(name) for name in (top, sub, "views", "dwell"))
-    return session_cells(views, owner, POSITIONS, heavy).select(
+    return session_cells(views, owner, POSITIONS, heavy, log_rows).select(
         "session_id",
         *owner,
         F.array_max("cells.last.dt").alias("dt"),

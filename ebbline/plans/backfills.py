@@ -15,14 +15,15 @@ from ebbline.functions.months import MonthRange
 from ebbline.operators.labels import checked_labels
 from ebbline.operators.layout import FeatureLayout
 from ebbline.operators.skew import lookup
-from ebbline.operators.validation import collect_few, rows_with_nulls
+from ebbline.operators.validation import collect_few, month_names, rows_with_nulls
 from ebbline.operators.views import USER_MONTH
 from ebbline.plans.inputs import AppData
 from ebbline.plans.session_tables import app_menus
 from ebbline.settings import FIRST_MONTH, LATEST_MONTH
 from ebbline.sources.monthly import columns_by_month, read_months
-from ebbline.sources.outputs import OutputFolder
+from ebbline.sources.outputs import OutputFolder, write_apart
 from ebbline.sources.schemas import is_saved_index
+from ebbline.sources.staging import replacing
 from ebbline.sources.tables import literal_table
 
 
@@ -83,7 +84,10 @@ def backfill_features(
         feature: [month for month, columns in present.items() if feature not in columns]
         for feature in layout.types
     }
-    stored = out.write_table(name, layout.align(unaligned, lacking), ["month"])
+    aligned = layout.align(unaligned, lacking)
+    with replacing(spark, out.path(name)) as staged:
+        write_apart(aligned, staged, "month", month_names(unaligned))
+    stored = out.read(name, aligned.schema)
 
     if len({tuple(types) for types in columns_by_month(spark, out.path(name)).values()}) > 1:
         raise DataCheckError(f"the months of {out.path(name)} still differ in their columns")

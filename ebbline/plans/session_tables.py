@@ -54,8 +54,9 @@ def profile_sessions(data: AppData, menus: Menus) -> DataFrame:
     )
     pages = menus.locate(without_widgets(data.pages))
     located = with_lane(data.attach_pages(views, pages, *POSITIONS, layout=RECUT), heavy_users)
-    profiles = session_ops.session_profiles(located, data.heavy_sessions(RECUT))
-    return store_by_user(profiles, "sessions")
+    log_rows = data.log_rows(RECUT)
+    profiles = session_ops.session_profiles(located, data.heavy_sessions(RECUT), log_rows=log_rows)
+    return store_by_user(profiles, "sessions", log_rows)
 
 
 def covered_sessions(data: AppData) -> DataFrame:
@@ -67,8 +68,8 @@ def covered_sessions(data: AppData) -> DataFrame:
 def plain_sessions(data: AppData) -> DataFrame:
     """The day and length of each categorised session, stored."""
     sessions = session_ops.drop_uncategorised_sessions(covered_sessions(data))
-    plain = sessions.select(*SESSION, "dt", "page_views")
-    return store_by_user(with_lane(plain, data.heavy_users(RECUT)), "sessions")
+    plain = with_lane(sessions.select(*SESSION, "dt", "page_views"), data.heavy_users(RECUT))
+    return store_by_user(plain, "sessions", data.log_rows(RECUT))
 
 
 def count_lost_views(profiles: DataFrame, labels: DataFrame) -> dict[str, int]:
@@ -92,17 +93,23 @@ def describe_days(data: AppData, sessions: DataFrame) -> DataFrame:
     return _store_days(data, sessions, labels.drop("signup_date"))
 
 
-def labelled_days(profiles: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_days(profiles: DataFrame, labels: DataFrame, log_rows: int = 0) -> DataFrame:
     """The days of the categorised sessions in labelled user-months, stored."""
     sessions = session_ops.drop_uncategorised_sessions(profiles)
     days = keep_labelled(session_ops.session_days(sessions), labels, spread_by=None)
-    return store_by_user(days.drop("churned"), "days")
+    return store_by_user(days.drop("churned"), "days", log_rows)
 
 
-def features_on(days: DataFrame, profiles: DataFrame, menus: Menus) -> DataFrame:
-    """The categorised sessions of some days, with gaps and feature arrays."""
+def features_on(
+    days: DataFrame, profiles: DataFrame, menus: Menus, *, by_month: bool = False
+) -> DataFrame:
+    """The categorised sessions of some days, with gaps and feature arrays.
+
+    ``by_month`` arranges them for a table that is stored by month.
+    """
     described = session_ops.spread_days(session_ops.drop_uncategorised_sessions(profiles), days)
-    return session_ops.with_feature_vectors(described, menus)
+    arranged = gather_months(described) if by_month else described
+    return session_ops.with_feature_vectors(arranged, menus)
 
 
 def coded_days(days: DataFrame, codes: DataFrame, are_few: bool) -> DataFrame:
@@ -146,4 +153,4 @@ def _store_days(data: AppData, sessions: DataFrame, labels: DataFrame) -> DataFr
     """Usable days without nulls: no points is 0 points, and no goals allocated is a rate of 0."""
     points = daily_points(data.counted_missions)
     days = attach_daily_points(usable_days(data, sessions, labels), points)
-    return store_by_user(days.fillna({"achievement_rate": 0.0}), "days")
+    return store_by_user(days.fillna({"achievement_rate": 0.0}), "days", data.log_rows(RECUT))

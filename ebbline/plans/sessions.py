@@ -41,7 +41,7 @@ def session_features(
     menus = tables.app_menus(data)
     profiles = tables.profile_sessions(data, menus)
     out.report("session_features", tables.count_lost_views(profiles, data.labels))
-    days = tables.labelled_days(profiles, data.labels)
+    days = tables.labelled_days(profiles, data.labels, data.log_rows(view_ops.RECUT))
     features = session_ops.name_exit(tables.features_on(days, profiles, menus), menus)
     in_order = features.select(*SESSION, *SESSION_COLUMNS, *_CATEGORY_COLUMNS)
     stored = out.write_table("session_features", in_order)
@@ -85,9 +85,9 @@ def lookback_session_dataset(
     menus = Menus.of(data.pages)
     views = attach_pages(data.views, menus.locate(data.pages), "cat1", *POSITIONS)
     views = with_lane(drop_widget_views(views), data.heavy_users())
-    profiles = session_ops.session_profiles(views, data.heavy_sessions(), POOLED)
+    profiles = session_ops.session_profiles(views, data.heavy_sessions(), POOLED, data.log_rows())
     ended = session_ops.drop_uncategorised_sessions(profiles).withColumn("month", month_of("dt"))
-    sessions = store_by_user(ended, "sessions")
+    sessions = store_by_user(ended, "sessions", data.log_rows())
 
     labels = checked_labels(data.labels.where(F.col("month") == target_month)).drop("month")
     state_columns = ["age_gap", "assessments", "tenure_days", "tier_rank"]
@@ -97,7 +97,7 @@ def lookback_session_dataset(
     days = session_ops.attach_member_day(days, states.select(*USER_DAY, "month", *state_columns))
     days = attach_daily_points(days, daily_points(with_device))
 
-    described = session_ops.spread_days(sessions, store_by_user(days, "days"))
+    described = session_ops.spread_days(sessions, store_by_user(days, "days", data.log_rows()))
     features = session_ops.name_exit(session_ops.with_feature_vectors(described, menus), menus)
     columns = [*SESSION_COLUMNS, *state_columns, "points", "churned", *_CATEGORY_COLUMNS]
     return features.select("user_id", "session_id", *columns)

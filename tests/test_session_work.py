@@ -50,3 +50,12 @@ def test_a_rebuild_reads_the_log_once_for_both_matrices(spark, data):
     # One summary of the log is the matrices', the other the report's.
     assert len(work.sorts_before_writing("/usage-", plans)) == 2
     assert rows_of(overview, "month", "churned", "submenus") == [(JANUARY, 0, 1), (FEBRUARY, 1, 1)]
+
+
+def test_months_are_aligned_without_a_sort(spark, data, frame, out_dir):
+    rows = frame("views_d1_alpha bigint, month date", (2, JANUARY), (3, FEBRUARY))
+    rows.write.partitionBy("month").parquet(out_dir)
+    with recorded_plans(spark) as plans:
+        totals = JOBS["backfill_features"](spark, data, source_dir=out_dir)
+    assert set(work.sorts_before_writing("aligned_sessions", plans)) == {False}
+    assert rows_of(totals.where("total > 0"), "month", "total") == [(JANUARY, 2), (FEBRUARY, 3)]
