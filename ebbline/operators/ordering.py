@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ebbline.operators.skew import HeavyKeys, find_heavy_keys
+from ebbline.operators.skew import HeavyKeys, deal_out, sample_key_sizes, task_rows
 from ebbline.sources.workspace import materialize
 
 _SLICE = "_slice"
@@ -64,7 +64,11 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Arrange rows by ascending ``order``, which must leave no ties within a key."""
-        return cls.split(rows, keys, order, find_heavy_keys(rows, keys))
+        spark, (sizes,) = rows.sparkSession, sample_key_sizes(rows, keys)
+        timeline = cls.split(rows, keys, order, sizes.heavy_in(spark))
+        if sizes.rows <= task_rows(spark):
+            return timeline
+        return replace(timeline, ordinary=deal_out(timeline.ordinary, keys, sizes.rows))
 
     @classmethod
     def split(

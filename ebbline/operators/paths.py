@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.operators.ordering import Timeline
-from ebbline.operators.skew import lookup
+from ebbline.operators.skew import deal_out, lookup
 from ebbline.operators.views import SESSION, VIEW_ORDER
 from ebbline.sources.workspace import materialize
 
 PIECE_STEPS = 1_024
 
 _COUNTS = ("retained_sessions", "churned_sessions")
+_PROJECTION = ("path", "rest", "piece")
 
 
 def frequent_paths(
@@ -33,6 +34,7 @@ def frequent_paths(
     pieces = materialize(_trail_pieces(views, piece_steps), "trails")
     beyond = materialize(_next_occurrences(pieces.where("is_cut")), "later-pieces")
     projections = pieces.where(F.col("number") == 0).select(
+        F.xxhash64(*SESSION).alias("session"),
         F.slice("steps", 1, 0).alias("path"),
         F.col("steps").alias("rest"),
         F.when(F.col("is_cut"), _piece()).alias("piece"),
@@ -42,20 +44,27 @@ def frequent_paths(
         ),
     )
     sums = [F.sum(name).alias(name) for name in _COUNTS]
-    totals = projections.agg(*sums).first()
+    *totals, count = projections.agg(*sums, F.count("*")).first()
     retained, churned = (
         (F.col(name) >= min_sessions) & (100 * F.col(name) >= min_percent * (total or 0))
         for name, total in zip(_COUNTS, totals)
     )
-    levels = []
-    while not levels or not levels[-1].isEmpty():
-        if levels:
-            frequent = levels[-1].select("path")
-            projections = lookup(projections, frequent, ["path"], "left_semi", spread_by="rest")
-        longer = _extend(projections, beyond).groupBy("path", "rest", "piece").agg(*sums)
-        projections = materialize(longer, "projections")
-        counted = projections.groupBy("path").agg(*sums)
-        levels.append(materialize(counted.where(retained | churned), "paths"))
+    # Equal trails are counted in tasks of even size, as one trail can be that of most sessions.
+    trails = deal_out(projections, ["session"], count).groupBy(*_PROJECTION).agg(*sums)
+    projections = materialize(trails, "projections")
+    extensions = F.zeroifnull(F.sum(F.size(F.array_distinct("rest")))).alias("extensions")
+    (count,), levels = projections.agg(extensions).first(), []
+    while True:
+        longer = deal_out(_extend(projections, beyond), _PROJECTION, count)
+        projections = materialize(longer.groupBy(*_PROJECTION).agg(*sums), "projections")
+        counted = projections.groupBy("path").agg(*sums, extensions)
+        frequent = materialize(counted.where(retained | churned), "paths")
+        levels.append(frequent.drop("extensions"))
+        (count,) = frequent.agg(F.sum("extensions")).first()
+        if count is None:
+            break
+        paths = frequent.select("path")
+        projections = lookup(projections, paths, ["path"], "left_semi", spread_by="rest")
     shares = {
         name.replace("sessions", "share"): F.try_divide(name, F.lit(total or 0))
         for name, total in zip(_COUNTS, totals)
