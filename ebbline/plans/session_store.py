@@ -29,13 +29,13 @@ from ebbline.operators.layout import (
 )
 from ebbline.operators.sessions import drop_uncategorised_sessions, name_exit, spread_days
 from ebbline.operators.skew import store_dimension
-from ebbline.operators.validation import in_months_of
+from ebbline.operators.validation import in_months_of, month_names
 from ebbline.operators.views import RECUT
 from ebbline.plans import session_tables as tables
 from ebbline.plans.inputs import AppData
 from ebbline.sources.monthly import months_by_columns, read_some_months, stored_months, union_months
-from ebbline.sources.outputs import OutputFolder
-from ebbline.sources.staging import recover, replacing
+from ebbline.sources.outputs import OutputFolder, write_apart
+from ebbline.sources.staging import recover, replacing, replacing_partitions
 
 DATASET_TABLE = "session_dataset"
 
@@ -157,9 +157,12 @@ class SessionStore:
             outdated = encode_ordinal(coded, codes, "old").where(own_codes != F.col("old"))
             stored = stored.where(in_months_of(outdated))
         if rows := stored.count():
-            its_months = in_months_of(stored)
+            months = month_names(stored)
             refitted = layout.adopt(encode_ordinal(stored, codes, "session_id"))
-            if self.out.write_partitions(DATASET_TABLE, refitted).where(its_months).count() != rows:
+            with replacing_partitions(self.out.spark, self.folder) as staged:
+                write_apart(refitted, staged, "month", months)
+            its_months = F.col("month").cast("string").isin(months)
+            if self.out.read(DATASET_TABLE, refitted.schema).where(its_months).count() != rows:
                 raise DataCheckError(f"the months of {self.folder} did not keep their rows")
 
     def _report_news(self, menus: Menus, values: DataFrame) -> None:

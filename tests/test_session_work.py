@@ -59,3 +59,12 @@ def test_months_are_aligned_without_a_sort(spark, data, frame, out_dir):
         totals = JOBS["backfill_features"](spark, data, source_dir=out_dir)
     assert set(work.sorts_before_writing("aligned_sessions", plans)) == {False}
     assert rows_of(totals.where("total > 0"), "month", "total") == [(JANUARY, 2), (FEBRUARY, 3)]
+
+
+def test_stored_months_gain_menus_without_a_sort(spark, data, tables, out_dir):
+    JOBS["write_labelled_sessions"](spark, data, end=FEBRUARY, out_dir=out_dir)
+    tables(page_catalog=[page("b", "beta", "two") | {"row_no": 0}])
+    with recorded_plans(spark) as plans:
+        stored = JOBS["write_labelled_sessions"](spark, data, out_dir=out_dir)
+    assert work.sorts_before_writing("_staging/session_dataset-", plans) == [False, False]
+    assert rows_of(stored, "month", "views_d1") == [(JANUARY, [0, 1]), (FEBRUARY, [0, 1])]
