@@ -216,13 +216,14 @@ def stream_sessions_with_points(
     def merge(increments: DataFrame, batch_id: int) -> None:
         is_session = F.col("session_id").isNotNull()
         earned, viewed = increments.where(~is_session), increments.where(is_session)
-        earlier = points.read(among=earned.select(*_DAY))
-        all_earned = earlier.unionByName(earned.select(*earlier.columns)).groupBy(*_DAY)
-        sums = [F.sum(figure).alias(figure) for figure in _POINTS]
-        points.upsert(all_earned.agg(*sums), batch_id=batch_id)
+        touched = sessions.read(among=viewed.select(*SESSION))
+        if not earned.isEmpty():
+            earlier = points.read(among=earned.select(*_DAY))
+            all_earned = earlier.unionByName(earned.select(*earlier.columns)).groupBy(*_DAY)
+            sums = [F.sum(figure).alias(figure) for figure in _POINTS]
+            points.upsert(all_earned.agg(*sums), batch_id=batch_id)
+            touched = touched.union(sessions.read(among=earned.select(*_DAY))).distinct()
 
-        with_new_views = sessions.read(among=viewed.select(*SESSION))
-        touched = with_new_views.union(sessions.read(among=earned.select(*_DAY))).distinct()
         with temporary_folder(spark, "batch") as folder:
             current = materialize(_extend_sessions(touched, viewed), "sessions", folder)
             changed = _with_changed_points(current, points.read(among=current.select(*_DAY)))
